@@ -19,8 +19,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-_LOCAL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
-_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def text_schema(paths: Iterable[str]) -> str:
@@ -74,13 +74,12 @@ def read_fractional_epoch(text: Column) -> Column:
 
 def read_iso_time(text: Column) -> Column:
     """An ISO date and time, joined by ``T`` or a space. Without a zone it is UTC."""
-    zoned = F.when(text.rlike(_LOCAL_TIME + _ZONE + r"\z"), text).when(
-        text.rlike(_LOCAL_TIME + r"\z"), F.concat(text, F.lit("Z"))
-    )
+    # The added Z serves as the zone of a time that has none, and is left out otherwise.
+    zoned = F.regexp_extract(F.concat(text, F.lit("Z")), rf"\A({_LOCAL_TIME}{_ZONE})Z?\z", 1)
     # Spark reads a zone only after the seconds, which ISO lets a time leave out.
     return F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00").try_cast("timestamp")
 
 
-def read_json(text: Column) -> Column:
-    """JSON held inside a string."""
-    return F.when(is_well_formed(text), text)
+def read_json(text: Column, paths: Iterable[str]) -> Column:
+    """Some fields of JSON that is held inside a string, as a struct of text."""
+    return F.when(is_well_formed(text), parse(text, text_schema(paths)))

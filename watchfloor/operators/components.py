@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.operators import joins
+from watchfloor.operators.sizing import ROWS_PER_TASK
 from watchfloor.sources import scratch
 
 # Ships this module's functions with their tasks, so executors need no copy of the package.
@@ -61,7 +62,7 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = joins.ROWS_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each ``node`` of the edges between ``left`` and ``right``, with a ``root`` in its component.
 
     Nodes are non-null text. A node whose only edge leads to itself is left out.

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, FEEDS, Feed
 from watchfloor.functions import utc
-from watchfloor.operators import payloads, records, staging, timelines
+from watchfloor.operators import records, staging, timelines
+from watchfloor.operators.payloads import unreadable_fields
 from watchfloor.operators.records import RECORD_COLUMNS, RECORD_KEY
+from watchfloor.operators.sizing import spread
 
 # What decides between versions of a record: the later poll, then the later delivery.
 VERSION = ("extracted_at", "delivery_id")
@@ -26,7 +28,7 @@ ALERT_STATE = ("severity", "triage_status", "resolution", "reviewed_by")
 
 def payload_type_errors(deliveries: DataFrame) -> DataFrame:
     """One row per delivery and payload ``field`` whose value would make a rebuild fail."""
-    checked = payloads.with_unreadable_fields(deliveries.where(records.is_known_feed()), FEEDS)
+    checked = spread(deliveries, "delivery_id").select("*", unreadable_fields(FEEDS))
     # Nesting the conditions leaves the second parse to the few payloads that have a fault.
     faults = F.when(
         F.array_size("unreadable_fields") > 0,
@@ -44,7 +46,7 @@ def screen(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         .when(records.has_invalid_json(), records.INVALID_JSON)
         .when(F.array_size("unreadable_fields") > 0, "unreadable_value")
     )
-    checked = payloads.with_unreadable_fields(deliveries, feeds)
+    checked = deliveries.select("*", unreadable_fields(tuple(feeds)))
     return checked.select(*deliveries.columns, reason.alias("reason"))
 
 
@@ -56,7 +58,8 @@ def without_copies(deliveries: DataFrame) -> DataFrame:
 def accepted(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The deliveries of these feeds that can be loaded."""
     wanted = deliveries.where(F.col("feed").isin([feed.name for feed in feeds]))
-    return screen(wanted, feeds).where(F.col("reason").isNull()).drop("reason")
+    screened = screen(spread(wanted, "delivery_id"), feeds)
+    return screened.where(F.col("reason").isNull()).drop("reason")
 
 
 def staged(deliveries: DataFrame, feed: Feed, *columns: str) -> DataFrame:
@@ -122,7 +125,7 @@ def alert_state_history(raw_alerts: DataFrame, deliveries: DataFrame) -> DataFra
     stored row wins, then the later delivery.
     """
     key = ["source_alert_id"]
-    stored = staging.stage(ALERTS, raw_alerts, *ALERT_STATE, keep=["extracted_at"])
+    stored = staging.stage(ALERTS, spread(raw_alerts, *key), *ALERT_STATE, keep=["extracted_at"])
     versions = (
         stored.unionByName(staged(deliveries, ALERTS, *ALERT_STATE), allowMissingColumns=True)
         .withColumnRenamed("extracted_at", "valid_from")

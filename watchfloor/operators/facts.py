@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,52 @@ from watchfloor.functions.labels import shift_name
 from watchfloor.operators import joins
 from watchfloor.rules import DEFAULT_RULES, Rules
 
+# The published tables' columns, in order.
+INCIDENT_COLUMNS = (
+    "source_case_id",
+    "tenant_id",
+    "severity",
+    "status",
+    "occurred_at",
+    "opened_at",
+    "closed_at",
+    "case_outcome",
+    "assigned_team",
+    "assigned_analyst",
+    "closed_by",
+    "auto_closed_by_run_id",
+    "closure_mode",
+    "first_alert_at",
+    "mttd_minutes",
+    "mttr_minutes",
+)
+ALERT_COLUMNS = (
+    "source_alert_id",
+    "tenant_id",
+    "source_product",
+    "system_id",
+    "detection_name",
+    "severity",
+    "event_at",
+    "triage_status",
+    "resolution",
+    "linked_case_id",
+    "reviewed_at",
+    "reviewed_by_analyst",
+    "review_shift_name",
+    "review_shift_date",
+    "event_date_utc",
+    "metric_month",
+    "escalated_to_incident",
+)
+
+
+def _arrange(rows: DataFrame, order: Sequence[str], derived: Mapping[str, Column]) -> DataFrame:
+    """Those of a table's columns that are derived or already there."""
+    columns = {name: name for name in rows.columns}
+    columns |= {name: column.alias(name) for name, column in derived.items()}
+    return rows.select(*(columns[name] for name in order if name in columns))
+
 
 def closure_mode(rules: Rules = DEFAULT_RULES) -> Column:
     """Who closed a staged case, going by its audit trail alone: automation, analyst or open."""
@@ -21,16 +69,15 @@ def closure_mode(rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
-def first_alerts(cases: DataFrame, alerts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """When each case was detected: the time of its alert, unless that precedes the occurrence."""
-    citations = cases.withColumnRenamed("source_alert_ref", "source_alert_id")
-    keys = rules.match_on("source_alert_id")
-    return (
-        citations.join(alerts.select(*keys, "event_at"), keys)
-        .where(F.col("event_at") >= F.col("occurred_at"))
-        .groupBy("source_case_id")
-        .agg(F.min("event_at").alias("first_alert_at"))
-    )
+def with_first_alert(cases: DataFrame, alerts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``first_alert_at``: the time of the cited alert, unless it precedes the occurrence.
+
+    A case cites one alert and alert ids are unique, so this takes a join but no aggregate.
+    """
+    keys = rules.match_on("source_alert_ref")
+    cited = alerts.withColumnRenamed("source_alert_id", "source_alert_ref").select(*keys, "event_at")
+    detected = F.when(F.col("event_at") >= F.col("occurred_at"), F.col("event_at"))
+    return cases.join(cited, keys, "left").select(*cases.columns, detected.alias("first_alert_at"))
 
 
 def auto_close_runs(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -48,55 +95,36 @@ def auto_close_runs(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def fact_incidents(
-    cases: DataFrame, alerts: DataFrame, runs: DataFrame, rules: Rules = DEFAULT_RULES
+    cases: DataFrame, alerts: DataFrame | None, runs: DataFrame | None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per case, with how it was closed and the minutes to detect and to resolve it.
 
-    A case that was reopened after its last closing has a negative time to resolve. Both joins
-    are to one row per case, so Catalyst drops either when a query doesn't use its columns.
+    A case that was reopened after its last closing has a negative time to resolve. Without
+    ``alerts`` the detection columns are left out, and without ``runs`` the closing run.
     """
     mode = closure_mode(rules)
-    return (
-        cases.join(first_alerts(cases, alerts, rules), "source_case_id", "left")
-        .join(auto_close_runs(runs, rules), rules.match_on("source_case_id"), "left")
-        .select(
-            "source_case_id",
-            "tenant_id",
-            "severity",
-            "status",
-            "occurred_at",
-            "opened_at",
-            "closed_at",
-            "case_outcome",
-            "assigned_team",
-            "assigned_analyst",
-            F.col("close_principal").alias("closed_by"),
-            F.when(mode == "automation", F.col("closing_run_id")).alias("auto_closed_by_run_id"),
-            mode.alias("closure_mode"),
-            "first_alert_at",
-            utc.minutes_between("occurred_at", "first_alert_at").alias("mttd_minutes"),
-            utc.minutes_between("opened_at", "closed_at").alias("mttr_minutes"),
-        )
-    )
+    derived = {
+        "closed_by": F.col("close_principal"),
+        "closure_mode": mode,
+        "mttr_minutes": utc.minutes_between("opened_at", "closed_at"),
+    }
+    if alerts is not None:
+        cases = with_first_alert(cases, alerts, rules)
+        derived["mttd_minutes"] = utc.minutes_between("occurred_at", "first_alert_at")
+    if runs is not None:
+        cases = cases.join(auto_close_runs(runs, rules), rules.match_on("source_case_id"), "left")
+        derived["auto_closed_by_run_id"] = F.when(mode == "automation", F.col("closing_run_id"))
+    return _arrange(cases, INCIDENT_COLUMNS, derived)
 
 
 def attach_cases(alerts: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per alert and case that cites it, with ``linked_case_id`` null if none does.
-
-    FortiEDR doesn't record reviews, so its alerts count as reviewed by the case's owner when
-    the case was opened.
-    """
+    """One row per alert and case that cites it, with ``linked_case_id`` null if none does."""
     keys = rules.match_on("source_alert_id")
     citations = cases.withColumnsRenamed(
         {"source_alert_ref": "source_alert_id", "source_case_id": "linked_case_id"}
-    ).select(*keys, "linked_case_id", "opened_at", "assigned_analyst")
-    inherits = F.col("source_product") == FORTI_EDR
-    review = {
-        "reviewed_at": F.when(inherits, F.col("opened_at")).otherwise(F.col("reviewed_at")),
-        "reviewed_by": F.when(inherits, F.col("assigned_analyst")).otherwise(F.col("reviewed_by")),
-    }
-    linked = joins.expand(alerts, citations, keys)
-    return linked.withColumns(review).drop("opened_at", "assigned_analyst")
+    )
+    for_review = ["opened_at", "assigned_analyst"] if "reviewed_at" in alerts.columns else []
+    return joins.expand(alerts, citations.select(*keys, "linked_case_id", *for_review), keys)
 
 
 def resolve_systems(
@@ -107,30 +135,44 @@ def resolve_systems(
     return joins.expand(alerts, systems.select(*keys, "system_id"), keys)
 
 
+def effective_review(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """When, by whom and in which shift an alert with its case attached was reviewed.
+
+    FortiEDR doesn't record reviews, so its alerts count as reviewed by the case's owner when
+    the case was opened.
+    """
+    inherits = F.col("source_product") == FORTI_EDR
+    time = F.when(inherits, F.col("opened_at")).otherwise(F.col("reviewed_at"))
+    analyst = F.when(inherits, F.col("assigned_analyst")).otherwise(F.col("reviewed_by"))
+    return {
+        "reviewed_at": time,
+        "reviewed_by_analyst": analyst,
+        "review_shift_name": shift_name(time, rules),
+        "review_shift_date": utc.date_of(time),
+    }
+
+
+def alert_calendar() -> dict[str, Column]:
+    return {"event_date_utc": utc.date_of("event_at"), "metric_month": utc.month_of("event_at")}
+
+
 def fact_alerts(
     alerts: DataFrame, cases: DataFrame, systems: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per alert, citing case and matching system: two of each give four rows."""
+    """One row per alert, citing case and matching system: two of each give four rows.
+
+    Alerts that were staged with fewer columns give only the columns that follow from those.
+    """
     escalated = F.col("linked_case_id").isNotNull()
-    return resolve_systems(attach_cases(alerts, cases, rules), systems, rules).select(
-        "source_alert_id",
-        "tenant_id",
-        "source_product",
-        "system_id",
-        "detection_name",
-        "severity",
-        "event_at",
-        F.when(escalated, "escalated").otherwise(F.col("triage_status")).alias("triage_status"),
-        "resolution",
-        "linked_case_id",
-        "reviewed_at",
-        F.col("reviewed_by").alias("reviewed_by_analyst"),
-        shift_name("reviewed_at", rules).alias("review_shift_name"),
-        utc.date_of("reviewed_at").alias("review_shift_date"),
-        utc.date_of("event_at").alias("event_date_utc"),
-        utc.month_of("event_at").alias("metric_month"),
-        escalated.alias("escalated_to_incident"),
-    )
+    derived = {"escalated_to_incident": escalated}
+    if "triage_status" in alerts.columns:
+        derived["triage_status"] = F.when(escalated, "escalated").otherwise(F.col("triage_status"))
+    if "event_at" in alerts.columns:
+        derived |= alert_calendar()
+    if "reviewed_at" in alerts.columns:
+        derived |= effective_review(rules)
+    matched = resolve_systems(attach_cases(alerts, cases, rules), systems, rules)
+    return _arrange(matched, ALERT_COLUMNS, derived)
 
 
 def fact_automation_runs(runs: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -149,10 +191,8 @@ def fact_automation_runs(runs: DataFrame, incidents: DataFrame) -> DataFrame:
         "result_status",
         F.col("alert_id").alias("related_alert_id"),
         F.col("case_id").alias("related_case_id"),
-        # Subtracting timestamps would compare wall clocks in the session's time zone.
-        (F.expr("INTERVAL '0.000001' SECOND") * runtime)
-        .cast("interval day to second")
-        .alias("runtime_interval"),
+        # Subtracting the timestamps would compare wall clocks in the session's time zone.
+        (F.expr("INTERVAL '0.000001' SECOND") * runtime).alias("runtime_interval"),
         (runtime / utc.MICROS_PER_SECOND).alias("runtime_seconds"),
         F.col("credited").isNotNull().alias("auto_closed_incident"),
     )

@@ -12,21 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.operators.sizing import ROWS_PER_TASK, fits_broadcast
 from watchfloor.sources import scratch
 
-ROWS_PER_TASK = 1_000_000
-
 # Bounds the broadcast list of hot keys. Any key left off it holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= settings.autoBroadcastJoinThreshold()
-
-
 def look_up(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

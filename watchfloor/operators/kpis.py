@@ -78,14 +78,17 @@ def ratio(name: str, total: Callable[[str], Column] = F.col) -> Column:
 
 def incident_monthly(incidents: DataFrame) -> DataFrame:
     """Incident measures per tenant and month. All of them fall in the month of the opening."""
+    spans = {"mttd": ("occurred_at", "first_alert_at"), "mttr": ("opened_at", "closed_at")}
+    durations = []
+    for metric, span in spans.items():
+        if f"{metric}_minutes" in incidents.columns:
+            durations.append(F.count(f"{metric}_minutes").alias(f"{metric}_incident_count"))
+            durations.append(utc.total_minutes(*span).alias(f"total_{metric}_minutes"))
     return incidents.groupBy(utc.month_of("opened_at").alias("metric_month"), "tenant_id").agg(
         F.count("*").alias("incidents_per_month"),
         F.count_if(F.col("case_outcome") == TRUE_POSITIVE).alias("true_positive_incidents"),
         F.count_if(F.col("closure_mode") == "automation").alias("automatically_closed_incidents"),
-        F.count("mttd_minutes").alias("mttd_incident_count"),
-        utc.total_minutes("occurred_at", "first_alert_at").alias("total_mttd_minutes"),
-        F.count("mttr_minutes").alias("mttr_incident_count"),
-        utc.total_minutes("opened_at", "closed_at").alias("total_mttr_minutes"),
+        *durations,
     )
 
 
@@ -101,6 +104,11 @@ def alert_monthly(alerts: DataFrame) -> DataFrame:
     )
 
 
+def alerting_months(alerts: DataFrame) -> DataFrame:
+    """The tenants and months of staged alerts, for a grid that doesn't count the alerts."""
+    return alerts.select(utc.month_of("event_at").alias("metric_month"), "tenant_id").distinct()
+
+
 def inventory_changes(systems: DataFrame) -> DataFrame:
     """Each system as a +1 in the month of its enrolment and a -1 in that of its retirement.
 
@@ -132,7 +140,7 @@ def monthly_grid(
 ) -> DataFrame:
     """The measures for every tenant in every month from the first activity to the last.
 
-    Naming only the measures that are needed lets Catalyst drop the joins behind the others.
+    The three inputs are stacked and summed, which does the work of outer joins in one shuffle.
     """
     amounts = [name for name in measures if name != SYSTEMS_MEASURE]
     amounts += ["system_change", "change_after_month_end"]

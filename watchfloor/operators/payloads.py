@@ -6,10 +6,12 @@ values that ``unreadable_fields`` reports, so a record that passes screening can
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import operator
+from collections.abc import Callable, Iterable
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES, FORTI_EDR, FORTI_SIEM, RUNS, SENTINEL_ONE, SYSTEMS, Feed
@@ -24,8 +26,6 @@ from watchfloor.functions.json_text import (
     read_json,
 )
 
-_PARSED = "parsed_payload"
-
 
 class TypedField(NamedTuple):
     feed: Feed
@@ -33,9 +33,9 @@ class TypedField(NamedTuple):
     read: Callable[[Column], Column]
     alert_format: str | None = None
 
-    def is_present(self) -> Column:
-        """Whether a record of this field's feed holds a value that has to be read."""
-        present = _text(self.path).isNotNull()
+    def applies_to(self, text: Column) -> Column:
+        """Whether a record of this field's feed holds a value here that has to be read."""
+        present = text.isNotNull()
         return present & has_format(self.alert_format) if self.alert_format else present
 
 
@@ -56,7 +56,7 @@ TYPED_FIELDS = (
     TypedField(CASES, "modification_history", read_trail),
     TypedField(RUNS, "started_at", read_epoch_seconds),
     TypedField(RUNS, "completed_at", read_epoch_seconds),
-    TypedField(RUNS, "execution_argument", read_json),
+    TypedField(RUNS, "execution_argument", partial(read_json, paths=["alert_id", "case_id"])),
     TypedField(SYSTEMS, "enrolled_at", read_iso_time),
     TypedField(SYSTEMS, "retired_at", read_iso_time),
 )
@@ -73,58 +73,63 @@ def has_format(product: str) -> Column:
 class Payload:
     """A feed's payload fields as columns, by dotted path.
 
-    Index it while building expressions, then ``attach`` it to the raw rows: only the fields
+    Index it while building expressions, then select its ``fields`` ahead of them: only those
     that were asked for are parsed, all in one pass over the text.
     """
 
     def __init__(self, feed: Feed) -> None:
         self._feed = feed
         self._typed = {field.path: field for field in TYPED_FIELDS if field.feed == feed}
-        self._values: dict[str, Column] = {}
+        self._names: dict[str, str] = {}
 
     def __getitem__(self, path: str) -> Column:
-        name = "/" + path.replace(".", "/")
-        if path not in self._values:
-            self._values[path] = self._value(path).alias(name)
-        return F.col(name)
-
-    def attach(self, raw: DataFrame) -> DataFrame:
-        if not self._values:
-            return raw
-        return _with_parsed_payload(raw, self._values).select("*", *self._values.values())
-
-    def _value(self, path: str) -> Column:
-        text = _text(path)
+        return F.col(self._names.setdefault(path, "/" + path.replace(".", "/")))
+
+    def fields(self) -> list[Column]:
+        """What to select from the raw rows to provide the fields that were asked for."""
+
+        def values(parsed: Column) -> list[Column]:
+            return [self._value(parsed, path).alias(name) for path, name in self._names.items()]
+
+        return [_from_payload(self._names, values)] if self._names else []
+
+    def _value(self, parsed: Column, path: str) -> Column:
+        text = _text(parsed, path)
         if path not in self._typed:
             return text
         field = self._typed[path]
         message = F.lit(f"Unreadable {path} in {self._feed.name} record ")
         failure = F.raise_error(F.concat(message, F.col(self._feed.id_column)))
-        return F.when(field.is_present(), F.coalesce(field.read(text), failure))
+        return F.when(field.applies_to(text), F.coalesce(field.read(text), failure))
 
 
-def with_unreadable_fields(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add ``unreadable_fields``: the paths that would fail staging, given each row's ``feed``."""
+@cache
+def unreadable_fields(feeds: tuple[Feed, ...]) -> Column:
+    """The column ``unreadable_fields``: the paths that would fail staging in each row's ``feed``."""
     fields = [field for field in TYPED_FIELDS if field.feed in feeds]
-    faults = [
-        F.when(
-            (F.col("feed") == field.feed.name)
-            & field.is_present()
-            & field.read(_text(field.path)).isNull(),
-            field.path,
-        )
-        for field in fields
-    ]
-    parsed = _with_parsed_payload(records, [field.path for field in fields])
-    return parsed.withColumn("unreadable_fields", F.array_compact(F.array(*faults))).drop(_PARSED)
-
-
-def _with_parsed_payload(rows: DataFrame, paths: Iterable[str]) -> DataFrame:
+
+    def fault(parsed: Column, field: TypedField) -> Column:
+        text = _text(parsed, field.path)
+        in_feed = F.col("feed") == field.feed.name
+        return F.when(field.applies_to(text) & in_feed & field.read(text).isNull(), field.path)
+
+    def faults(parsed: Column) -> list[Column]:
+        listed = F.array(*(fault(parsed, field) for field in fields))
+        return [F.array_compact(listed).alias("unreadable_fields")]
+
+    return _from_payload([field.path for field in fields], faults)
+
+
+def _from_payload(paths: Iterable[str], derive: Callable[[Column], list[Column]]) -> Column:
+    """Parse each payload once and generate the columns that ``derive`` makes of the result.
+
+    As a projection, the parse would be copied into every filter that Catalyst pushes down, and
+    the readers would swell the stage's generated method past what the JVM compiles. Inside a
+    generator neither happens.
+    """
     parsed = json_text.parse(F.col("payload"), json_text.text_schema(paths))
-    # Catalyst copies a projected expression into every filter that it pushes down, which would
-    # parse the payload once per condition. Filters on a generator's output stay above it.
-    return rows.withColumn(_PARSED, F.explode(F.array(parsed)))
+    return F.inline(F.transform(F.array(parsed), lambda fields: F.struct(*derive(fields))))
 
 
-def _text(path: str) -> Column:
-    return F.col(f"{_PARSED}.{path}")
+def _text(parsed: Column, path: str) -> Column:
+    return reduce(operator.getitem, path.split("."), parsed)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions import utc
@@ -67,25 +67,25 @@ def approx_noisiest_hosts(alerts: DataFrame, share: float = 0.002) -> DataFrame:
     Only frequent-item summaries are shuffled, never the hosts. A summary that tracks k hosts is
     off by at most 3.5 / k of all alerts, which is kept under a quarter of the share.
     """
-    tracked = math.ceil(16 / share)
-    host = F.when(F.col("hostname").isNotNull(), F.to_json(F.struct(*HOST)))
-    merged = F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked))
-    return (
-        alerts.select(host.alias("host"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+    tracked = F.lit(math.ceil(16 / share))
+
+    def top_k(step: str, argument: Column) -> Column:
+        return F.call_function(f"approx_top_k_{step}", argument, tracked)
+
+    host = F.when(F.col("hostname").isNotNull(), F.to_json(F.struct(*HOST))).alias("host")
+    summaries = (
+        alerts.select(host, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("host"), F.lit(tracked)).alias("summary"),
-            F.count("host").alias("alerts"),
-        )
-        .agg(
-            F.call_function("approx_top_k_estimate", merged, F.lit(tracked)).alias("top"),
-            F.sum("alerts").alias("total_alerts"),
-        )
-        .select(F.inline("top"), "total_alerts")
+        .agg(top_k("accumulate", F.col("host")).alias("summary"), F.count("host").alias("alerts"))
+    )
+    # Unlike a global aggregate, a group isn't evaluated without input, which combine can't take.
+    merged = summaries.groupBy(F.lit("all")).agg(
+        top_k("estimate", top_k("combine", F.col("summary"))).alias("top"),
+        F.sum("alerts").alias("total_alerts"),
+    )
+    return (
+        merged.select(F.inline("top"), "total_alerts")
         .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("total_alerts")))
-        .select(
-            F.inline(F.array(F.from_json("item", "tenant_id string, hostname string"))),
-            F.col("count").alias("alert_estimate"),
-            "total_alerts",
-        )
+        .withColumn("host", F.from_json("item", "tenant_id string, hostname string"))
+        .select("host.*", F.col("count").alias("alert_estimate"), "total_alerts")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES, FORTI_EDR, FORTI_SIEM, RUNS, SYSTEMS, Feed
-from watchfloor.functions import audit_trail, json_text
+from watchfloor.functions import audit_trail
 from watchfloor.functions.labels import FALSE_POSITIVE, TRUE_POSITIVE, UNDETERMINED, band, decode
 from watchfloor.operators.payloads import Payload, has_format
 
@@ -129,8 +129,7 @@ def alert_review_analyst(payload: Payload) -> Column:
 
 def run_targets(payload: Payload) -> Column:
     """The ``alert_id`` and ``case_id`` that a run was started for."""
-    targets = json_text.text_schema(["alert_id", "case_id"])
-    return json_text.parse(payload["execution_argument"], targets)
+    return payload["execution_argument"]
 
 
 _Columns = Mapping[str, Callable[[Payload], Column]]
@@ -183,17 +182,21 @@ _EXTRA_COLUMNS: dict[Feed, _Columns] = {
 
 
 @cache
-def _expressions(feed: Feed, names: tuple[str, ...]) -> tuple[Payload, list[Column]]:
-    """Cached because building them takes hundreds of calls into the JVM; they hold no data."""
+def _expressions(feed: Feed, names: tuple[str, ...]) -> tuple[list[Column], list[Column]]:
+    """The payload fields behind some columns, and the columns themselves.
+
+    They are cached because building them takes hundreds of calls into the JVM.
+    """
     builders = {**_TABLE_COLUMNS[feed], **_EXTRA_COLUMNS.get(feed, {})}
     payload = Payload(feed)
-    return payload, [builders[name](payload).alias(name) for name in names or _TABLE_COLUMNS[feed]]
+    columns = [builders[name](payload).alias(name) for name in names or _TABLE_COLUMNS[feed]]
+    return payload.fields(), columns
 
 
 def stage(feed: Feed, raw: DataFrame, *columns: str, keep: Sequence[str] = ()) -> DataFrame:
     """Stage a feed's raw rows. ``keep`` names input columns to carry along unchanged."""
-    payload, expressions = _expressions(feed, columns)
-    return payload.attach(raw).select(feed.id_column, "tenant_id", *expressions, *keep)
+    fields, expressions = _expressions(feed, tuple(dict.fromkeys(columns)))
+    return raw.select("*", *fields).select(feed.id_column, "tenant_id", *expressions, *keep)
 
 
 def stg_cases(raw_cases: DataFrame, *columns: str) -> DataFrame:

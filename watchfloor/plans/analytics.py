@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import cached_property
+from collections import ChainMap
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.feeds import ALERTS, CASES, RUNS, SYSTEMS, Feed
 from watchfloor.operators import facts, kpis, staging
+from watchfloor.operators.sizing import spread
 from watchfloor.rules import DEFAULT_RULES, Rules
-from watchfloor.sources import readers
+from watchfloor.sources import readers, scratch
 
 STAGING_TABLE = {CASES: "stg_cases", ALERTS: "stg_alerts", RUNS: "stg_runs", SYSTEMS: "stg_systems"}
 STAGING = (*STAGING_TABLE.values(), "stg_case_alert_links")
@@ -19,12 +20,17 @@ ROLLUPS = ("kpi_monthly", "alert_volume_by_source_monthly", "alert_reviews_by_sh
 LAYERS = {"staging": STAGING, "fact": FACTS, "rollup": ROLLUPS}
 TABLES = (*STAGING, *FACTS, *ROLLUPS)
 
+# The staged columns from which an alert's review is taken.
+ALERT_REVIEW = ("reviewed_at", "reviewed_by")
+_CASE_REVIEW = ("opened_at", "assigned_analyst")
+
 
 class Analytics:
     """The analytics tables by name. Those that aren't given are derived when asked for.
 
-    Given only raw tables, this answers a question without storing anything. A build gives it
-    each layer as soon as that is stored, so that the next layer reads files and not payloads.
+    Given only raw tables, this answers a question without publishing anything, and parses only
+    the payload fields that the answer depends on. A build gives it each layer as soon as that is
+    stored, so that the next layer reads files and not payloads.
     """
 
     def __init__(self, given: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> None:
@@ -37,66 +43,85 @@ class Analytics:
         return cls(readers.RawFolder(spark, folder), rules)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
-        for feed, table in STAGING_TABLE.items():
-            if name == table:
-                return self.staged(feed)
-        if name not in TABLES:
-            raise KeyError(name)
-        return getattr(self, f"_{name}")
+        return self._given[name] if name in self._given else _DEFINITIONS[name](self)
+
+    def given(self, **tables: DataFrame) -> Analytics:
+        """The same analytics with some tables at hand, such as one stored for several uses."""
+        return Analytics(ChainMap(tables, self._given), self._rules)
 
     def staged(self, feed: Feed, *columns: str) -> DataFrame:
-        """A feed's staging table. If it has to be derived, only the named columns are parsed."""
+        """A feed's staging table with at least the named columns; by default all."""
         if STAGING_TABLE[feed] in self._given:
-            return self._given[STAGING_TABLE[feed]]
-        return staging.stage(feed, self._given[feed.name], *columns)
+            stored = self._given[STAGING_TABLE[feed]]
+            if set(columns) <= set(stored.columns):
+                return stored
+        return staging.stage(feed, spread(self._given[feed.name], feed.id_column), *columns)
 
-    def monthly(self, *measures: str) -> DataFrame:
-        """The rows of ``kpi_monthly`` with only these additive measures, which costs less."""
-        if "kpi_monthly" in self._given:
-            return self._given["kpi_monthly"].select(*kpis.KPI_KEY, *measures)
-        return kpis.monthly_grid(
-            kpis.incident_monthly(self["fact_incidents"]),
-            kpis.alert_monthly(self["fact_alerts"]),
-            self["fact_customer_systems"],
-            measures,
+    def staged_once(self, feed: Feed, *columns: str) -> Analytics:
+        """The same analytics with a feed staged and stored, for a plan that reads it twice."""
+        if STAGING_TABLE[feed] in self._given:
+            return self
+        return self.given(**{STAGING_TABLE[feed]: scratch.spool(self.staged(feed, *columns))})
+
+    def alert_facts(self, *columns: str) -> DataFrame:
+        """The alert facts with at least what follows from these staged columns; by default all."""
+        if "fact_alerts" in self._given:
+            return self._given["fact_alerts"]
+        reviewed = not columns or "reviewed_at" in columns
+        return facts.fact_alerts(
+            self.staged(ALERTS, *(("source_product", "hostname", *columns) if columns else ())),
+            self.staged(CASES, "source_alert_ref", *(_CASE_REVIEW if reviewed else ())),
+            self.staged(SYSTEMS, "hostname"),
+            self._rules,
         )
 
-    @cached_property
-    def _stg_case_alert_links(self) -> DataFrame:
-        return staging.stg_case_alert_links(self.staged(CASES, "source_alert_ref"))
-
-    @cached_property
-    def _fact_incidents(self) -> DataFrame:
-        alerts = self.staged(ALERTS, "event_at")
-        runs = self.staged(RUNS, "workflow_name", "result_status", "case_id")
-        return facts.fact_incidents(self["stg_cases"], alerts, runs, self._rules)
-
-    @cached_property
-    def _fact_alerts(self) -> DataFrame:
-        cases = self.staged(CASES, "source_alert_ref", "opened_at", "assigned_analyst")
-        systems = self.staged(SYSTEMS, "hostname")
-        return facts.fact_alerts(self["stg_alerts"], cases, systems, self._rules)
-
-    @cached_property
-    def _fact_automation_runs(self) -> DataFrame:
-        return facts.fact_automation_runs(self["stg_runs"], self["fact_incidents"])
-
-    @cached_property
-    def _fact_customer_systems(self) -> DataFrame:
-        return facts.fact_customer_systems(self["stg_systems"])
-
-    @cached_property
-    def _kpi_monthly(self) -> DataFrame:
-        return kpis.kpi_monthly(
-            self["fact_incidents"], self["fact_alerts"], self["fact_customer_systems"]
+    def incident_facts(self, *, detection: bool = False, closing_run: bool = False) -> DataFrame:
+        """The incident facts, with the columns that need alerts or runs only if asked for."""
+        if "fact_incidents" in self._given:
+            return self._given["fact_incidents"]
+        return facts.fact_incidents(
+            self.staged(CASES),
+            self.staged(ALERTS, "event_at") if detection else None,
+            self.staged(RUNS, "workflow_name", "result_status", "case_id") if closing_run else None,
+            self._rules,
         )
 
-    @cached_property
-    def _alert_volume_by_source_monthly(self) -> DataFrame:
-        return kpis.alert_volume_by_source_monthly(self["fact_alerts"])
+    def run_facts(self) -> DataFrame:
+        tables = self.staged_once(RUNS)
+        return facts.fact_automation_runs(tables["stg_runs"], tables.incident_facts(closing_run=True))
 
-    @cached_property
-    def _alert_reviews_by_shift(self) -> DataFrame:
-        return kpis.alert_reviews_by_shift(self["fact_alerts"])
+    def monthly(self, *measures: str) -> DataFrame:
+        """The rows of ``kpi_monthly`` with only these additive measures, which takes fewer joins."""
+        if "kpi_monthly" in self._given:
+            return self._given["kpi_monthly"].select(*kpis.KPI_KEY, *measures)
+        detection = not set(measures).isdisjoint(kpis.RATIOS["mean_mttd_minutes"])
+        counted = ("event_at", "resolution")
+        tables = self.staged_once(ALERTS, "source_product", "hostname", *counted) if detection else self
+        if set(measures).isdisjoint(kpis.ALERT_MEASURES):
+            alert_months = kpis.alerting_months(tables.staged(ALERTS, "event_at"))
+        else:
+            alert_months = kpis.alert_monthly(tables.alert_facts(*counted))
+        incident_months = kpis.incident_monthly(tables.incident_facts(detection=detection))
+        return kpis.monthly_grid(incident_months, alert_months, tables["stg_systems"], measures)
+
+
+_DEFINITIONS: dict[str, Callable[[Analytics], DataFrame]] = {
+    "stg_cases": lambda tables: tables.staged(CASES),
+    "stg_alerts": lambda tables: tables.staged(ALERTS),
+    "stg_runs": lambda tables: tables.staged(RUNS),
+    "stg_systems": lambda tables: tables.staged(SYSTEMS),
+    "stg_case_alert_links": lambda tables: staging.stg_case_alert_links(
+        tables.staged(CASES, "source_alert_ref")
+    ),
+    "fact_incidents": lambda tables: tables.incident_facts(detection=True, closing_run=True),
+    "fact_alerts": Analytics.alert_facts,
+    "fact_automation_runs": Analytics.run_facts,
+    "fact_customer_systems": lambda tables: facts.fact_customer_systems(tables["stg_systems"]),
+    "kpi_monthly": lambda tables: kpis.with_ratios(tables.monthly(*kpis.MEASURES)),
+    "alert_volume_by_source_monthly": lambda tables: kpis.alert_volume_by_source_monthly(
+        tables.alert_facts("event_at")
+    ),
+    "alert_reviews_by_shift": lambda tables: kpis.alert_reviews_by_shift(
+        tables.alert_facts(*ALERT_REVIEW)
+    ),
+}

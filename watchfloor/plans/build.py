@@ -11,9 +11,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.feeds import FEEDS
+from watchfloor.parallel import run_each
 from watchfloor.plans.analytics import FACTS, ROLLUPS, STAGING_TABLE, TABLES, Analytics
 from watchfloor.plans.ingest import reload_raw
-from watchfloor.plans.parallel import run_each
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import DEFAULT_RULES, Rules
 from watchfloor.sources import readers
@@ -31,6 +31,7 @@ _STEPS = {
 # The column by which an incremental refresh replaces a table's rows.
 UPSERT_KEYS = {
     **{table: [feed.id_column] for feed, table in STAGING_TABLE.items()},
+    "stg_case_alert_links": ["source_case_id"],
     "fact_incidents": ["source_case_id"],
     "fact_alerts": ["source_alert_id"],
     "fact_automation_runs": ["source_run_id"],

@@ -7,22 +7,22 @@ tables receive just those rows. The result equals a full rebuild from the same r
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES, FEEDS, RUNS, SYSTEMS, Feed
-from watchfloor.operators import deliveries, facts, kpis, records, staging
+from watchfloor.operators import deliveries, facts, joins, kpis, records, staging
 from watchfloor.operators.inventory import HOST
-from watchfloor.operators.joins import restrict
 from watchfloor.operators.kpis import KPI_KEY, SHIFT_KEY, VOLUME_KEY
+from watchfloor.parallel import run_all, run_each
 from watchfloor.plans.analytics import STAGING_TABLE
 from watchfloor.plans.build import UPSERT_KEYS, build_analytics
 from watchfloor.plans.ingest import CHANGES
-from watchfloor.plans.parallel import run_all, run_each
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import Rules
 from watchfloor.sources import scratch
@@ -35,7 +35,7 @@ def refresh_analytics(warehouse: Warehouse) -> Release:
     """Apply every merge that the published analytics haven't seen, and publish the result.
 
     The rules of the published build carry over. If the raw tables were fully reloaded since, or
-    the analytics weren't built from them, there is nothing to build on and everything is rebuilt.
+    the analytics weren't built from them, there is nothing to build on and all is rebuilt.
     """
     raw, before = warehouse.published_raw(), warehouse.analytics.current()
     built_from = before.notes.get("raw_release")
@@ -48,13 +48,14 @@ def refresh_analytics(warehouse: Warehouse) -> Release:
 
     draft = warehouse.analytics.amendment(before, raw_release=raw.number, rules=asdict(rules))
     if not changes.isEmpty():
-        _Refresh(before, draft, rules, changes).run()
-    log.info("Refreshed the analytics from raw release %d to %d", built_from, raw.number)
-    return draft.publish()
+        _Refresh(before, draft, rules).apply(changes)
+    release = draft.publish()
+    log.info("Brought the analytics from raw release %d up to %d", built_from, raw.number)
+    return release
 
 
 def _changes_since(warehouse: Warehouse, seen: int, latest: int) -> DataFrame | None:
-    """The last state of each record merged after one raw release; None if a reload came between."""
+    """The last state of each record merged after a raw release; None if a reload came between."""
     releases = [warehouse.raw.release(number) for number in range(seen + 1, latest + 1)]
     if not releases or not all(CHANGES in release for release in releases):
         return None
@@ -64,132 +65,136 @@ def _changes_since(warehouse: Warehouse, seen: int, latest: int) -> DataFrame |
     return scratch.spool(deliveries.newest(changes, records.RECORD_KEY, F.col("extracted_at")))
 
 
-def _adjusted(
-    published: DataFrame, removed: DataFrame, added: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Published counts, less the removed and plus the added. Groups left with nothing go."""
-    counts = [name for name in added.columns if name not in keys]
-    taken_back = removed.withColumns({name: -F.col(name) for name in counts})
-    return (
-        published.select(*added.columns)
-        .unionByName(taken_back)
-        .unionByName(added)
-        .groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .where(F.col(counts[0]) > 0)
-    )
+class _RedoneAlerts(NamedTuple):
+    """The fact rows of the affected alerts, before and after."""
+
+    old: DataFrame
+    new: DataFrame
+
+    def adjust(
+        self, published: DataFrame, rollup: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+    ) -> DataFrame:
+        """Take the old rows out of published counts and put the new ones in."""
+        added = rollup(self.new)
+        counts = [name for name in added.columns if name not in keys]
+        removed = rollup(self.old).withColumns({name: -F.col(name) for name in counts})
+        return (
+            published.select(*added.columns)
+            .unionByName(removed)
+            .unionByName(added)
+            .groupBy(*keys)
+            .agg(*(F.sum(name).alias(name) for name in counts))
+            .where(sum(map(F.col, counts)) > 0)
+        )
 
 
 class _Refresh:
-    """One refresh, from the release ``before`` to its successor ``draft``."""
+    """The way from the release ``before`` to its successor ``draft``."""
 
-    def __init__(self, before: Release, draft: Draft, rules: Rules, changes: DataFrame) -> None:
-        self.spark = changes.sparkSession
+    def __init__(self, before: Release, draft: Draft, rules: Rules) -> None:
+        self.spark = draft.root.spark
         self.before = before
         self.draft = draft
         self.rules = rules
-        self.changes = changes
-
-    def run(self) -> None:
-        staged = dict(zip(FEEDS, run_each(self.spark, self._stage, FEEDS)))
-        (old_alerts, new_alerts), *_ = run_all(
-            self.spark,
-            lambda: self._alert_facts(staged),
-            lambda: self._incident_and_run_facts(staged),
-            lambda: self._upsert("fact_customer_systems", facts.fact_customer_systems(staged[SYSTEMS])),
-            self._links,
-        )
-        run_all(
-            self.spark,
-            lambda: self._monthly_rollups(old_alerts, new_alerts),
-            lambda: self._adjust(kpis.alert_reviews_by_shift, SHIFT_KEY, old_alerts, new_alerts),
+        self.changed: dict[Feed, DataFrame] = {}
+
+    def apply(self, changes: DataFrame) -> None:
+        def stage(feed: Feed) -> None:
+            staged = staging.stage(feed, records.as_raw(changes, feed))
+            self.changed[feed] = self._upsert(STAGING_TABLE[feed], staged)
+
+        run_each(self.spark, stage, FEEDS)
+        alerts, *_ = run_all(
+            self.spark, self._alerts, self._incidents_and_runs, self._systems, self._links
         )
+        run_all(self.spark, lambda: self._monthly(alerts), lambda: self._shifts(alerts))
 
     def _upsert(self, name: str, rows: DataFrame) -> DataFrame:
         return self.draft.upsert(name, rows, UPSERT_KEYS[name])
 
-    def _stage(self, feed: Feed) -> DataFrame:
-        changed = staging.stage(feed, records.as_raw(self.changes, feed))
-        return self._upsert(STAGING_TABLE[feed], changed)
+    def _both_versions(self, feed: Feed) -> DataFrame:
+        """A feed's changed records as they were staged before, and as they are now."""
+        new = self.changed[feed]
+        old = self.before[STAGING_TABLE[feed]].join(new, feed.id_column, "left_semi")
+        return old.unionByName(new)
 
     def _links(self) -> None:
-        # A case can stop citing its alert, which no upsert expresses; the table is two columns.
-        self.draft.write("stg_case_alert_links", staging.stg_case_alert_links(self.draft["stg_cases"]))
+        name, cases = "stg_case_alert_links", self.changed[CASES]
+        self.draft.upsert(name, staging.stg_case_alert_links(cases), UPSERT_KEYS[name], cases)
 
-    def _both_versions(self, feed: Feed, staged: Mapping[Feed, DataFrame]) -> DataFrame:
-        """The changed records of a feed as they were staged before, and as they are now."""
-        old = self.before[STAGING_TABLE[feed]].join(staged[feed], feed.id_column, "left_semi")
-        return old.unionByName(staged[feed])
+    def _systems(self) -> None:
+        self._upsert("fact_customer_systems", facts.fact_customer_systems(self.changed[SYSTEMS]))
 
-    def _alert_facts(self, staged: Mapping[Feed, DataFrame]) -> tuple[DataFrame, DataFrame]:
-        """Redo alerts that changed, that a changed case cites or cited, or whose host gained or
-        lost a system. Returns their fact rows before and after.
-        """
+    def _alerts(self) -> _RedoneAlerts:
+        """Redo changed alerts, those that changed cases cite or cited, and those on moved hosts."""
         key = "source_alert_id"
-        alerts = self.draft["stg_alerts"]
-        placements = self._both_versions(SYSTEMS, staged).groupBy("system_id", *HOST).count()
-        moved_systems = placements.where(F.col("count") == 1)
+        alerts, cases = self.draft["stg_alerts"], self.draft["stg_cases"]
+        # A system whose two versions have the same host changes nothing for any alert.
+        placements = self._both_versions(SYSTEMS).groupBy("system_id", *HOST).count()
+        moved = placements.where(F.col("count") == 1)
         affected = scratch.spool(
-            staged[ALERTS]
+            self.changed[ALERTS]
             .select(key)
-            .union(self._both_versions(CASES, staged).select("source_alert_ref"))
-            .union(restrict(alerts, moved_systems, ["hostname"]).select(key))
+            .union(self._both_versions(CASES).select("source_alert_ref"))
+            .union(joins.restrict(alerts, moved, ["hostname"]).select(key))
             .distinct()
         )
         redone = facts.fact_alerts(
             alerts.join(affected, key, "left_semi"),
-            self.draft["stg_cases"],
+            cases.join(affected.toDF("source_alert_ref"), "source_alert_ref", "left_semi"),
             self.draft["stg_systems"],
             self.rules,
         )
-        old, new = run_all(
-            self.spark,
-            lambda: scratch.spool(self.before["fact_alerts"].join(affected, key, "left_semi")),
-            lambda: self._upsert("fact_alerts", redone),
+        old = self.before["fact_alerts"].join(affected, key, "left_semi")
+        return _RedoneAlerts(
+            *run_all(
+                self.spark, lambda: scratch.spool(old), lambda: self._upsert("fact_alerts", redone)
+            )
         )
-        return old, new
 
-    def _incident_and_run_facts(self, staged: Mapping[Feed, DataFrame]) -> None:
-        """Redo cases that changed, that cite a changed alert, or that a changed run names or
-        named; then the runs that changed or that name one of those cases.
-        """
+    def _incidents_and_runs(self) -> None:
+        """Redo changed cases and those reached by changed alerts or runs, and then their runs."""
         key = "source_case_id"
-        cases, runs = self.draft["stg_cases"], self.draft["stg_runs"]
-        changed_alerts = staged[ALERTS].select(F.col("source_alert_id").alias("source_alert_ref"))
+        cases = self.draft["stg_cases"]
+        cited = self.changed[ALERTS].select(F.col("source_alert_id").alias("source_alert_ref"))
         affected = scratch.spool(
-            staged[CASES]
+            self.changed[CASES]
             .select(key)
-            .union(cases.join(changed_alerts, "source_alert_ref", "left_semi").select(key))
-            .union(self._both_versions(RUNS, staged).select("case_id"))
+            .union(cases.join(cited, "source_alert_ref", "left_semi").select(key))
+            .union(self._both_versions(RUNS).select("case_id"))
             .distinct()
         )
-        their_runs = runs.join(affected.toDF("case_id"), "case_id", "left_semi")
-        redone = facts.fact_incidents(
-            cases.join(affected, key, "left_semi"), self.draft["stg_alerts"], their_runs, self.rules
+        cases = scratch.spool(cases.join(affected, key, "left_semi"))
+        links = staging.stg_case_alert_links(cases)
+        alerts = joins.restrict(self.draft["stg_alerts"], links, ["source_alert_id"])
+        runs = self.draft["stg_runs"].join(affected.toDF("case_id"), "case_id", "left_semi")
+        incidents = self._upsert(
+            "fact_incidents", facts.fact_incidents(cases, alerts, runs, self.rules)
         )
-        incidents = self._upsert("fact_incidents", redone)
-        affected_runs = their_runs.unionByName(staged[RUNS].where(F.col("case_id").isNull()))
-        self._upsert("fact_automation_runs", facts.fact_automation_runs(affected_runs, incidents))
+        runs = runs.unionByName(self.changed[RUNS].where(F.col("case_id").isNull()))
+        self._upsert("fact_automation_runs", facts.fact_automation_runs(runs, incidents))
 
-    def _adjust(self, rollup, keys: Sequence[str], old: DataFrame, new: DataFrame) -> DataFrame:
-        name = rollup.__name__
-        return self.draft.write(name, _adjusted(self.before[name], rollup(old), rollup(new), keys))
+    def _shifts(self, alerts: _RedoneAlerts) -> None:
+        name = "alert_reviews_by_shift"
+        reviews = alerts.adjust(self.before[name], kpis.alert_reviews_by_shift, SHIFT_KEY)
+        self.draft.write(name, reviews)
 
-    def _monthly_rollups(self, old: DataFrame, new: DataFrame) -> None:
-        """Adjust the alert counts by the difference that the redone alerts make.
+    def _monthly(self, alerts: _RedoneAlerts) -> None:
+        """Adjust the monthly alert counts by the difference that the redone alerts make.
 
-        Minute totals can't be adjusted without rounding errors piling up, so the incident and
-        system measures are summed again from their facts, which are far smaller.
+        Minute totals can't be adjusted without floating-point errors piling up, so the incident
+        and system measures are summed again from their facts, which are far smaller.
         """
-        volume = self._adjust(kpis.alert_volume_by_source_monthly, VOLUME_KEY, old, new)
-        dated = _adjusted(
-            self.before["kpi_monthly"], kpis.alert_monthly(old), kpis.alert_monthly(new), KPI_KEY
-        ).dropna(subset="metric_month")
+        name = "alert_volume_by_source_monthly"
+        volume = self.draft.write(
+            name, alerts.adjust(self.before[name], kpis.alert_volume_by_source_monthly, VOLUME_KEY)
+        )
+        counted = alerts.adjust(self.before["kpi_monthly"], kpis.alert_monthly, KPI_KEY)
         # A tenant whose alerts all lack a time has no counts, but still has its rows.
         undated = volume.where(F.col("metric_month").isNull()).select(*KPI_KEY)
         grid = kpis.monthly_grid(
             kpis.incident_monthly(self.draft["fact_incidents"]),
-            dated.unionByName(undated, allowMissingColumns=True),
+            counted.unionByName(undated, allowMissingColumns=True),
             self.draft["fact_customer_systems"],
         )
         self.draft.write("kpi_monthly", kpis.with_ratios(grid))

@@ -13,10 +13,11 @@ from watchfloor.feeds import FEEDS, Feed
 from watchfloor.functions import utc
 from watchfloor.operators import deliveries as delivery_ops
 from watchfloor.operators import records
-from watchfloor.plans.parallel import run_each
+from watchfloor.operators.sizing import spread
+from watchfloor.parallel import run_each
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources import scratch
-from watchfloor.sources.store import Draft, Release
+from watchfloor.sources.store import Release
 
 log = logging.getLogger(__name__)
 
@@ -99,25 +100,18 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> Release:
     """
     stored = warehouse.published_raw()
     draft = warehouse.raw.amendment(stored)
-    screened = scratch.spool(delivery_ops.screen(deliveries))
-    loadable = screened.where(F.col("reason").isNull()).drop("reason")
-    changes = draft.write(CHANGES, delivery_ops.changes(stored, loadable))
-    _upsert_by_feed(draft, changes, _rejected(screened).distinct())
+    screened = scratch.spool(delivery_ops.screen(spread(deliveries, "delivery_id")))
+    loadable = F.col("reason").isNull()
+    changes = draft.write(CHANGES, delivery_ops.changes(stored, screened.where(loadable)))
+
+    upserts = [(feed.name, records.as_raw(changes, feed), [feed.id_column]) for feed in FEEDS]
+    upserts.append((QUARANTINE, screened.where(~loadable).distinct(), ["delivery_id"]))
+    run_each(warehouse.spark, lambda upsert: draft.upsert(*upsert), upserts)
     release = draft.publish()
     log.info("Merged %d new or changed records", release.rows_written(CHANGES))
     return release
 
 
-def _rejected(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col("reason").isNotNull())
-
-
-def _upsert_by_feed(draft: Draft, changes: DataFrame, rejected: DataFrame) -> None:
-    upserts = [(feed.name, records.as_raw(changes, feed), [feed.id_column]) for feed in FEEDS]
-    upserts.append((QUARANTINE, rejected, ["delivery_id"]))
-    run_each(draft.root.spark, lambda arguments: draft.upsert(*arguments), upserts)
-
-
 def merge_outcomes(release: Release) -> DataFrame:
     """Every record of a merged release, with whether it was inserted, updated or kept."""
     outcomes = release[CHANGES].select(*records.RECORD_KEY, "outcome")

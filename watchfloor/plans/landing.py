@@ -44,17 +44,21 @@ def land_deliveries(deliveries: DataFrame, root: str) -> None:
     adds exactly the rows that are still missing. Copies share their extraction date, so only
     the folders of the batch's own dates are searched.
     """
-    spark = deliveries.sparkSession
-    fresh = deliveries.withColumn("extracted_date", utc.date_of("extracted_at"))
-    if Location(spark, root).exists():
-        dates = [row.extracted_date for row in fresh.select("extracted_date").distinct().collect()]
-        landed = read_landed(spark, root).where(F.col("extracted_date").isin(dates))
-    else:
-        landed = None
-    fresh = delivery_ops.without_copies(fresh)
-    if landed is not None:
+    dated = deliveries.withColumn("extracted_date", utc.date_of("extracted_at"))
+    fresh = delivery_ops.without_copies(dated)
+    if folders := _folders_in_use(dated, root):
+        landed = deliveries.sparkSession.read.schema("delivery_id long").parquet(*folders)
         fresh = fresh.join(landed, "delivery_id", "left_anti")
     destination = F.when(F.col("reason").isNull(), F.col("feed")).otherwise(QUARANTINE)
     routed = delivery_ops.screen(fresh).withColumn("destination", destination)
     # Rebalancing gives each folder few files, yet still splits a folder that gets most rows.
     routed.hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS).parquet(root, mode="append")
+
+
+def _folders_in_use(batch: DataFrame, root: str) -> list[str]:
+    """The existing folders of the batch's extraction dates."""
+    zone = Location(batch.sparkSession, root)
+    if not zone.names("destination=*"):
+        return []
+    dates = [str(day) for (day,) in batch.select("extracted_date").distinct().collect()]
+    return zone.glob(f"destination=*/extracted_date={{{','.join(dates)}}}")

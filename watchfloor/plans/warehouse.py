@@ -35,6 +35,13 @@ class Warehouse:
     def published_analytics(self) -> Release:
         return self._published(self.analytics, "analytics tables")
 
+    def raw_behind(self, analytics: Release) -> Release:
+        """The raw tables as they were when an analytics release was built from them."""
+        number = analytics.notes.get("raw_release")
+        if number is None:
+            raise NothingPublished(f"These analytics weren't built from raw tables in {self.root}")
+        return self.raw.release(number)
+
     def register_views(self) -> None:
         """Make the fact and rollup tables of the current release queryable by name in SQL.
 

@@ -37,13 +37,13 @@ def scorecard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall false-positive, true-positive and escalation rates."""
-    months = kpis.alert_monthly(Analytics.over(spark, data_dir)["fact_alerts"])
-    return dashboard.scorecard_rates(months.dropna(subset="metric_month"))
+    alerts = Analytics.over(spark, data_dir).alert_facts("event_at", "resolution")
+    return dashboard.scorecard_rates(kpis.alert_monthly(alerts).dropna(subset="metric_month"))
 
 
 def scorecard_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall mean minutes to detect and to resolve."""
-    months = kpis.incident_monthly(Analytics.over(spark, data_dir)["fact_incidents"])
+    months = kpis.incident_monthly(Analytics.over(spark, data_dir).incident_facts(detection=True))
     return dashboard.scorecard_response_times(months.dropna(subset="metric_month"))
 
 

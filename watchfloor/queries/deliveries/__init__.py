@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS
-from watchfloor.operators import dashboard, deliveries, records
-from watchfloor.plans import build, incremental, ingest, landing
-from watchfloor.plans.parallel import run_all
+from watchfloor.operators import deliveries, records
+from watchfloor.parallel import run_all
+from watchfloor.plans import build, incremental, ingest, landing, restatements
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources import readers, scratch
 from watchfloor.sources.readers import RawFolder
-from watchfloor.sources.store import Release
 
 
 def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,29 +58,21 @@ def upsert_raw_tables(spark: SparkSession, data_dir: str, root: str | None = Non
     return ingest.merge_outcomes(ingest.merge_deliveries(warehouse, _delivered(spark, data_dir)))
 
 
-def _build_then_refresh(
-    spark: SparkSession, data_dir: str, root: str | None
-) -> tuple[Release, Release]:
+def incremental_kpi_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Build the analytics, apply the deliveries incrementally and return the published KPIs."""
     warehouse = Warehouse(spark, root)
     raw = ingest.adopt_raw(warehouse, RawFolder(spark, data_dir))
     # The build reads a fixed raw release, so the merge doesn't have to wait for it.
-    built, _ = run_all(
+    run_all(
         spark,
         lambda: build.build_analytics(warehouse, raw),
         lambda: ingest.merge_deliveries(warehouse, _delivered(spark, data_dir)),
     )
-    return built, incremental.refresh_analytics(warehouse)
-
-
-def incremental_kpi_refresh(
-    spark: SparkSession, data_dir: str, root: str | None = None
-) -> DataFrame:
-    """Build the analytics, apply the deliveries incrementally and return the published KPIs."""
-    _, refreshed = _build_then_refresh(spark, data_dir, root)
-    return refreshed["kpi_monthly"]
+    return incremental.refresh_analytics(warehouse)["kpi_monthly"]
 
 
 def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly KPI values that the deliveries would alter."""
-    built, refreshed = _build_then_refresh(spark, data_dir, None)
-    return dashboard.kpi_restatements(built["kpi_monthly"], refreshed["kpi_monthly"])
+    """The monthly KPI values that merging the deliveries alters."""
+    return restatements.preview(RawFolder(spark, data_dir), _delivered(spark, data_dir))

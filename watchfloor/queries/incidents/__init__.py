@@ -21,7 +21,8 @@ def case_rework(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the minutes to detect and to resolve, per tenant and month."""
-    return incidents.response_time_percentiles(Analytics.over(spark, data_dir)["fact_incidents"])
+    timed = Analytics.over(spark, data_dir).incident_facts(detection=True)
+    return incidents.response_time_percentiles(timed)
 
 
 def open_incident_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

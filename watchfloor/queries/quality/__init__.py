@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections import ChainMap
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,10 @@ from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES, RUNS
 from watchfloor.operators import kpis, profiling, quality, records
-from watchfloor.plans.analytics import Analytics
+from watchfloor.operators.sizing import spread
+from watchfloor.plans import audit, build
+from watchfloor.plans.analytics import ALERT_REVIEW, Analytics
+from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources import scratch
 from watchfloor.sources.readers import RawFolder
 
@@ -20,12 +22,12 @@ log = logging.getLogger(__name__)
 
 def check_system_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of alert facts, and of those whose host isn't in the inventory."""
-    return quality.check_system_resolution(Analytics.over(spark, data_dir)["fact_alerts"])
+    return quality.check_system_resolution(Analytics.over(spark, data_dir).alert_facts("hostname"))
 
 
 def check_mttd(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incidents have a time to detect, and its range."""
-    return quality.check_mttd(Analytics.over(spark, data_dir)["fact_incidents"])
+    return quality.check_mttd(Analytics.over(spark, data_dir).incident_facts(detection=True))
 
 
 def check_case_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +37,14 @@ def check_case_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_review_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert facts with a review time but no analyst, or the other way about."""
-    return quality.check_review_completeness(Analytics.over(spark, data_dir)["fact_alerts"])
+    alerts = Analytics.over(spark, data_dir).alert_facts(*ALERT_REVIEW)
+    return quality.check_review_completeness(alerts)
 
 
 def check_auto_close_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents closed by automation that no successful closing run accounts for."""
-    return quality.check_auto_close_linkage(Analytics.over(spark, data_dir)["fact_incidents"])
+    incidents = Analytics.over(spark, data_dir).incident_facts(closing_run=True)
+    return quality.check_auto_close_linkage(incidents)
 
 
 def check_system_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +64,10 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_alert_facts(spark: SparkSession, data_dir: str, *columns: str) -> Analytics:
-    """Analytics whose alert facts are stored once, for both sides of a reconciliation to read."""
-    raw = RawFolder(spark, data_dir)
-    alerts = scratch.spool(Analytics(raw)["fact_alerts"].select(*columns))
-    return Analytics(ChainMap({"fact_alerts": alerts}, raw))
-
-
-_KPI_INPUTS = (*kpis.KPI_KEY, "resolution", "escalated_to_incident")
+    """Analytics whose alert facts are stored once, for both sides of a reconciliation to count."""
+    tables = Analytics.over(spark, data_dir)
+    alerts = tables.alert_facts(*columns).drop("source_alert_id", "system_id", "linked_case_id")
+    return tables.given(fact_alerts=scratch.spool(alerts))
 
 
 def _reported(subject: str, comparison: DataFrame) -> DataFrame:
@@ -80,15 +81,14 @@ def _reported(subject: str, comparison: DataFrame) -> DataFrame:
 
 def reconcile_alert_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table's alert volume beside the per-product rollup's. Logs the mismatches."""
-    tables = _with_alert_facts(spark, data_dir, *_KPI_INPUTS, "source_product")
+    tables = _with_alert_facts(spark, data_dir, "event_at", "resolution")
     kpi, volume = tables.monthly("total_alert_volume"), tables["alert_volume_by_source_monthly"]
     return _reported("Alert volume", quality.reconcile_alert_volume(kpi, volume))
 
 
 def reconcile_shift_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shift rollup beside a recount from the alert facts. Logs the mismatches."""
-    review = ("reviewed_at", "reviewed_by_analyst", "review_shift_date", "review_shift_name")
-    tables = _with_alert_facts(spark, data_dir, "tenant_id", *review)
+    tables = _with_alert_facts(spark, data_dir, *ALERT_REVIEW)
     reviews, alerts = tables["alert_reviews_by_shift"], tables["fact_alerts"]
     return _reported("Shift reviews", quality.reconcile_shift_reviews(reviews, alerts))
 
@@ -102,19 +102,26 @@ def reconcile_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_kpis_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant, every difference between the raw record counts and the KPI totals."""
-    tables = _with_alert_facts(spark, data_dir, *_KPI_INPUTS, "event_at")
+    tables = _with_alert_facts(spark, data_dir, "event_at", "resolution")
     return quality.reconcile_kpis_to_raw(
         tables.monthly("total_alert_volume", "incidents_per_month"),
         tables["fact_alerts"],
-        tables["fact_incidents"],
+        tables.staged(CASES, "opened_at"),
         tables[ALERTS.name],
         tables[CASES.name],
     )
 
 
+def quality_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the analytics and count what every check and reconciliation finds in them."""
+    raw = RawFolder(spark, data_dir)
+    return audit.quality_summary({**raw, **build.build_analytics(Warehouse(spark, root), raw)})
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in each feed's and product's payloads."""
-    return profiling.payload_field_profile(records.as_records(RawFolder(spark, data_dir)))
+    raw = records.as_records(RawFolder(spark, data_dir))
+    return profiling.payload_field_profile(spread(raw, "record_id"))
 
 
 def lookup_payloads(

@@ -39,7 +39,8 @@ def first_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each detected case first raised an alert."""
     tables = Analytics.over(spark, data_dir)
     cases = tables.staged(CASES, "source_alert_ref", "occurred_at")
-    return facts.first_alerts(cases, tables.staged(ALERTS, "event_at"))
+    detected = facts.with_first_alert(cases, tables.staged(ALERTS, "event_at"))
+    return detected.select("source_case_id", "first_alert_at").dropna()
 
 
 def auto_close_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +76,12 @@ def fact_customer_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident measures for the months that have any, with never-opened cases in a null month."""
-    return kpis.incident_monthly(Analytics.over(spark, data_dir)["fact_incidents"])
+    return kpis.incident_monthly(Analytics.over(spark, data_dir).incident_facts(detection=True))
 
 
 def alert_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert measures for the months that have any, with undated alerts in a null month."""
-    return kpis.alert_monthly(Analytics.over(spark, data_dir)["fact_alerts"])
+    return kpis.alert_monthly(Analytics.over(spark, data_dir).alert_facts("event_at", "resolution"))
 
 
 def kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ UNION ALL
 SELECT source_alert_id, tenant_id, source_product,
        payload ->> '$.threatInfo.threatName',
        if((payload ->> '$.threatInfo.confidenceLevel') = 'malicious', 'high', 'medium'),
-       make_timestamp(epoch_us((payload ->> 'createdAt')::TIMESTAMPTZ)),
+       make_timestamp(epoch_us(try_cast(payload ->> 'createdAt' AS TIMESTAMPTZ))),
        coalesce(MAP {'in_progress': 'in_progress', 'resolved': 'closed'}
                     [payload ->> '$.threatInfo.incidentStatus'], 'new'),
        if((payload ->> '$.threatInfo.analystVerdict') IN ('true_positive', 'false_positive'),

@@ -5,6 +5,7 @@ Results don't depend on any of them, so the library also works in a session made
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,8 @@ def create_session(name: str = "watchfloor", settings: Mapping[str, str] | None
     """Get or create a session. ``settings`` and the cluster's own override the SQL defaults."""
     at_start = {
         "spark.ui.enabled": "false",
+        # Recording the call site of every column expression takes longer than building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         **(settings or {}),
     }
@@ -31,3 +34,7 @@ def create_session(name: str = "watchfloor", settings: Mapping[str, str] | None
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

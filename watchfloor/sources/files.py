@@ -33,6 +33,10 @@ class Location:
         """The sorted names in this folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths under this folder that match a glob pattern."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest matching name, without fetching the others from the JVM."""
         matches = self._matches(pattern)

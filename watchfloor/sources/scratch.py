@@ -5,7 +5,6 @@ Everything goes under the shared folder that the cluster names in ``spark.checkp
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -13,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from watchfloor.session import is_single_machine
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="watchfloor-")
     if context.getCheckpointDir() is None:

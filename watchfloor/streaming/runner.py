@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from watchfloor.session import is_single_machine
+
 # No record is ever too late to count, so state is never evicted and has to live on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,6 +18,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_FEWEST_CLUSTER_PARTITIONS = 200
+_STARTING = threading.Lock()
 
 
 def start(
@@ -39,18 +44,23 @@ def start(
         .foreachBatch(lambda batch, _: write_batch(batch))
         .trigger(**trigger)
     )
-    with _defaults(rows.sparkSession, _STATE_SETTINGS):
+    with _state_defaults(rows.sparkSession):
         return writer.start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a while. A query keeps those that it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset state settings for a moment. A query keeps those that it started with."""
+    # The number of state partitions is fixed for good, and on one machine each is a database.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_machine(spark) else max(cores, _FEWEST_CLUSTER_PARTITIONS)
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    with _STARTING:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
