@@ -49,7 +49,11 @@ def worked_example() -> DataSet:
             retired_at=iso("2024-01-31 23:59:59"),
         ),
         system(
-            "sys3", "b", hostname="h3", sensor="SentinelOne", enrolled_at=iso("2024-01-31 23:59:59.5")
+            "sys3",
+            "b",
+            hostname="h3",
+            sensor="SentinelOne",
+            enrolled_at=iso("2024-01-31 23:59:59.5"),
         ),
     ]
     alerts = [
@@ -108,7 +112,9 @@ def worked_example() -> DataSet:
             status_id=4,
             case_soc_id="al1",
             owner={"user_name": "ana"},
-            custom_attributes={"soc": {"occurred_at": iso("2024-01-15 09:40"), "assigned_team": "blue"}},
+            custom_attributes={
+                "soc": {"occurred_at": iso("2024-01-15 09:40"), "assigned_team": "blue"}
+            },
             modification_history=trail(
                 ("2024-01-15 10:30", "ana", OPENED), ("2024-01-15 12:00", "shuffle-bot", CLOSED)
             ),
@@ -120,7 +126,9 @@ def worked_example() -> DataSet:
             status_id=0,
             case_soc_id="al2",
             owner={"user_name": "ben"},
-            custom_attributes={"soc": {"occurred_at": iso("2024-01-31 23:45"), "assigned_team": "blue"}},
+            custom_attributes={
+                "soc": {"occurred_at": iso("2024-01-31 23:45"), "assigned_team": "blue"}
+            },
             modification_history=trail(("2024-02-01 00:10", "ben", OPENED)),
         ),
     ]
@@ -208,7 +216,9 @@ class _Awkward:
             payload |= {
                 "createdAt": self.iso_time(),
                 "threatInfo": self.sometimes_null(threat),
-                "agentRealtimeInfo": {"agentComputerName": host, "more": {"a.b": [1], "a": {"b": 2}}},
+                "agentRealtimeInfo": {
+                    "agentComputerName": host, "more": {"a.b": [1], "a": {"b": 2}}
+                },
                 "threatTimeline": self.pick(review, review, None, "text", [review]),
             }
         return alert(record_id, product, tenant, **payload)
@@ -274,7 +284,9 @@ class _Awkward:
             "execution_argument": self.pick("", "{} {}"),
             "retired_at": "2024-05-01",
         }
-        column = self.pick("record_id", "tenant_id", "source_product", "source_event_time", "payload")
+        column = self.pick(
+            "record_id", "tenant_id", "source_product", "source_event_time", "payload"
+        )
         return self.pick(
             {column: None},
             {"feed": self.pick("heartbeat", content["feed"].upper())},

@@ -11,12 +11,16 @@ def test_a_day_in_the_life_of_a_warehouse(spark, worked_dir, tmp_path, capsys):
     late = delivery(1, "2025-02-02", sighting("late", "2024-01-03", "stranger"))
     deliveries = ["--deliveries", write_deliveries([late], tmp_path / "deliveries.parquet")]
 
-    assert main(["refresh", "--exports", worked_dir, "--extracted-at", "2025-02-01", *warehouse]) == 0
+    assert main(
+        ["refresh", "--exports", worked_dir, "--extracted-at", "2025-02-01", *warehouse]
+    ) == 0
     assert main(["merge", *deliveries, *warehouse]) == 0
     assert "total_alert_volume" in capsys.readouterr().out
 
     assert main(["check", *warehouse]) == 0
-    assert ["source", "unresolved_hosts", "2"] in map(str.split, capsys.readouterr().out.splitlines())
+    assert ["source", "unresolved_hosts", "2"] in map(
+        str.split, capsys.readouterr().out.splitlines()
+    )
 
     statement = "SELECT sum(total_alert_volume) AS alerts FROM kpi_monthly"
     assert main(["sql", statement, *warehouse, "--output", str(tmp_path / "answer")]) == 0
@@ -33,7 +37,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, worked_dir, tmp_path, capsys):
 def test_rebuilding_needs_a_load(spark, worked_dir, tmp_path, capsys):
     warehouse = ["--warehouse", str(tmp_path)]
     assert main(["rebuild", *warehouse]) == 1
-    assert "No raw tables" in capsys.readouterr().err
+    assert "Nothing has been published" in capsys.readouterr().err
     assert main(["load", "--exports", worked_dir, *warehouse]) == 0
     assert main(["rebuild", *warehouse, "--tenant-scoped"]) == 0
 

@@ -27,7 +27,10 @@ def tables(spark, worked_dir):
     [
         (Filters(), {"alert_volume": 4, "source_mix": 4, "workload": 3}),
         (Filters(products=["FortiEDR"]), {"alert_volume": 4, "source_mix": 1, "workload": 3}),
-        (Filters(analysts=["ben"], shifts=["night"]), {"alert_volume": 4, "source_mix": 4, "workload": 1}),
+        (
+            Filters(analysts=["ben"], shifts=["night"]),
+            {"alert_volume": 4, "source_mix": 4, "workload": 1},
+        ),
         (Filters(tenants=["b"]), {"alert_volume": 1, "source_mix": 1, "workload": 1}),
         (Filters(date(2024, 2, 20), date(2024, 2, 21)), {"alert_volume": 0, "workload": 1}),
         (Filters(tenants=[]), {}),
@@ -61,7 +64,9 @@ def test_drill_filters_are_optional(tables):
     assert dashboard.drill_alerts(tables["fact_alerts"]).count() == 4
     assert dashboard.drill_incidents(tables["fact_incidents"]).count() == 2
     assert dashboard.drill_runs(tables["fact_automation_runs"]).count() == 3
-    assert dashboard.drill_systems(tables["fact_customer_systems"], still_monitored=False).count() == 1
+    assert dashboard.drill_systems(
+        tables["fact_customer_systems"], still_monitored=False
+    ).count() == 1
     with pytest.raises(TypeError, match="collection"):
         dashboard.drill_runs(tables["fact_automation_runs"], tenants="a")
 
@@ -93,9 +98,12 @@ def test_reviews_without_an_analyst_reconcile_and_are_listed(analyse):
     unnamed = sighting("al", None)
     unnamed["payload"]["threatTimeline"] = {"updatedAt": "2024-03-05T07:00:00Z"}
     facts = analyse(unnamed)
-    comparison = quality.reconcile_shift_reviews(facts["alert_reviews_by_shift"], facts["fact_alerts"])
+    comparison = quality.reconcile_shift_reviews(
+        facts["alert_reviews_by_shift"], facts["fact_alerts"]
+    )
     assert_rows(comparison, [(date(2024, 3, 5), "day", "a", None, 1, 1, False)])
-    assert rows_of(quality.check_review_completeness(facts["fact_alerts"]), "missing") == [("reviewer",)]
+    incomplete = quality.check_review_completeness(facts["fact_alerts"])
+    assert rows_of(incomplete, "missing") == [("reviewer",)]
 
 
 def test_a_day_exactly_at_the_threshold_is_no_spike(analyse):

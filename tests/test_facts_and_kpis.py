@@ -34,7 +34,9 @@ def test_incident_facts(spark, worked_dir):
 def test_alert_facts(spark, worked_dir):
     alerts = tables.fact_alerts(spark, worked_dir)
     review = ("reviewed_at", "reviewed_by_analyst", "review_shift_name")
-    assert by_key(alerts, "source_alert_id", "system_id", "linked_case_id", "triage_status", *review) == {
+    assert by_key(
+        alerts, "source_alert_id", "system_id", "linked_case_id", "triage_status", *review
+    ) == {
         "al1": ("sys1", "case1", "escalated", at("2024-01-15 13:59"), "ana", "day"),
         "al2": ("sys2", "case2", "escalated", at("2024-02-01 00:10"), "ben", "night"),
         "al3": ("sys3", None, "in_progress", at("2024-03-05 14:00"), "ben", "evening"),
@@ -52,7 +54,8 @@ def test_the_smallest_successful_run_id_gets_the_credit_not_the_earliest_run(spa
 
 
 def test_a_runtime_across_a_change_of_the_clocks_is_elapsed_time(analyse):
-    runs = analyse(closing_run("r", "FINISHED", "2024-03-10 05:00", 3600, "c"))["fact_automation_runs"]
+    run = closing_run("r", "FINISHED", "2024-03-10 05:00", 3600, "c")
+    runs = analyse(run)["fact_automation_runs"]
     assert rows_of(runs, "runtime_interval", "runtime_seconds") == [(timedelta(hours=1), 3600)]
 
 
@@ -120,11 +123,17 @@ def test_a_reopened_case_has_a_negative_time_to_resolve(analyse, data):
 @pytest.mark.parametrize("scoped", [False, True])
 def test_records_match_across_tenants_unless_scoped(analyse, data, scoped):
     data["case1"]["tenant_id"] = "b"
-    facts = analyse(*data.stored, system("twin", "b", hostname="h1"), rules=Rules(tenant_scoped=scoped))
+    facts = analyse(
+        *data.stored, system("twin", "b", hostname="h1"), rules=Rules(tenant_scoped=scoped)
+    )
 
-    matches = rows_of(facts["fact_alerts"].where("source_alert_id = 'al1'"), "system_id", "linked_case_id")
+    matches = rows_of(
+        facts["fact_alerts"].where("source_alert_id = 'al1'"), "system_id", "linked_case_id"
+    )
     assert matches == ([("sys1", None)] if scoped else [("sys1", "case1"), ("twin", "case1")])
-    timing = by_key(facts["fact_incidents"], "source_case_id", "mttd_minutes", "auto_closed_by_run_id")
+    timing = by_key(
+        facts["fact_incidents"], "source_case_id", "mttd_minutes", "auto_closed_by_run_id"
+    )
     assert timing["case1"] == ((None, None) if scoped else (20, "run2"))
 
 
@@ -132,7 +141,10 @@ def test_records_match_across_tenants_unless_scoped(analyse, data, scoped):
     ("rules", "shifts"),
     [
         (Rules(), ["night", "day", "day", "evening", "evening", "night"]),
-        (Rules(day_starts=0, evening_starts=8, night_starts=16), ["day"] * 2 + ["evening"] * 2 + ["night"] * 2),
+        (
+            Rules(day_starts=0, evening_starts=8, night_starts=16),
+            ["day"] * 2 + ["evening"] * 2 + ["night"] * 2,
+        ),
     ],
 )
 def test_shift_boundaries(analyse, rules, shifts):

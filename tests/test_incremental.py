@@ -45,14 +45,16 @@ def merge(spark, tmp_path):
 
 
 def assert_equals_rebuild(warehouse, rules=DEFAULT_RULES):
-    refreshed = warehouse.published_analytics()
-    rebuilt = build_analytics(Warehouse(warehouse.spark), warehouse.published_raw(), rules=rules)
+    refreshed = warehouse.analytics.published()
+    rebuilt = build_analytics(Warehouse(warehouse.spark), warehouse.raw.published(), rules=rules)
     for name in TABLES:
         assert refreshed[name].dtypes == rebuilt[name].dtypes
         assert_rows(refreshed[name], rows_of(rebuilt[name]))
 
 
-@pytest.mark.parametrize("rules", [DEFAULT_RULES, Rules(tenant_scoped=True)], ids=["plain", "scoped"])
+@pytest.mark.parametrize(
+    "rules", [DEFAULT_RULES, Rules(tenant_scoped=True)], ids=["plain", "scoped"]
+)
 def test_refreshes_equal_a_rebuild_in_all_tables(built, merge, write, rules):
     data = samples.awkward(seed=2 + rules.tenant_scoped)
     warehouse = built(write(data), rules)
@@ -74,7 +76,10 @@ def test_months_tenants_and_links_can_disappear(built, merge, worked_dir):
     data["case1"]["payload"]["case_soc_id"] = None
     data["run2"]["payload"]["execution_argument"] = "{}"
     changed = ("al3", "sys3", "case1", "run2")
-    merge(warehouse, [delivery(n, "2025-01-02", data[name], tenant_id="a") for n, name in enumerate(changed)])
+    merge(
+        warehouse,
+        [delivery(n, "2025-01-02", data[name], tenant_id="a") for n, name in enumerate(changed)],
+    )
 
     release = refresh_analytics(warehouse)
     assert_equals_rebuild(warehouse)
@@ -85,7 +90,7 @@ def test_months_tenants_and_links_can_disappear(built, merge, worked_dir):
 
 def test_a_small_merge_writes_only_the_rows_it_affects(built, merge, awkward_dir):
     warehouse = built(awkward_dir)
-    before = warehouse.published_analytics()
+    before = warehouse.analytics.published()
     raw = merge(warehouse, [delivery(1, "2025-01-02", sighting("new", "2024-05-01", "unlisted"))])
     after = refresh_analytics(warehouse)
 
@@ -101,7 +106,7 @@ def test_merging_the_same_deliveries_again_changes_nothing(built, merge, awkward
     warehouse, deliveries = built(awkward_dir), samples.awkward(seed=1).deliveries
     once = merge(warehouse, deliveries)
     refresh_analytics(warehouse)
-    refreshed = warehouse.published_analytics()
+    refreshed = warehouse.analytics.published()
     twice = merge(warehouse, deliveries[::-1])
 
     assert twice[ingest.CHANGES].count() == 0

@@ -30,11 +30,15 @@ def area_under_roc(scores, positive):
     return (ranks[positive].sum() - count * (count + 1) / 2) / (count * (~positive).sum())
 
 
-def test_false_positive_scores_beat_each_detections_own_history(spark, sample_dir, tmp_path, caplog):
+def test_false_positive_scores_beat_each_detections_own_history(
+    spark, sample_dir, tmp_path, caplog
+):
     with caplog.at_level(logging.INFO, "watchfloor"):
         scored = models.predict_false_positives(spark, sample_dir, str(tmp_path)).toPandas()
     alerts = frame("stg_alerts", sample_dir)
-    assert sorted(scored.source_alert_id) == sorted(alerts.source_alert_id[alerts.event_at >= CUTOFF])
+    assert sorted(scored.source_alert_id) == sorted(
+        alerts.source_alert_id[alerts.event_at >= CUTOFF]
+    )
     assert scored.false_positive_probability.between(0, 1).all()
 
     alerts = alerts[alerts.resolution != "undetermined"].assign(
@@ -55,10 +59,14 @@ def test_false_positive_scores_beat_each_detections_own_history(spark, sample_di
 def test_later_verdicts_do_not_leak_into_the_scores(spark, write):
     def scores(later_verdict):
         verdicts = ["false_positive"] * 5 + ["true_positive"]
-        history = [sighting(f"old{n}", "2024-05-01", verdict=verdict) for n, verdict in enumerate(verdicts)]
+        history = [
+            sighting(f"old{n}", "2024-05-01", verdict=verdict) for n, verdict in enumerate(verdicts)
+        ]
         later = [
             sighting("known", CUTOFF, verdict=later_verdict),
-            sighting("unseen", CUTOFF, None, name=None, product="X", tenant="z", verdict=later_verdict),
+            sighting(
+                "unseen", CUTOFF, None, name=None, product="X", tenant="z", verdict=later_verdict
+            ),
         ]
         scored = models.predict_false_positives(spark, write(DataSet(history + later)))
         return by_key(scored, "source_alert_id", "false_positive_probability")
@@ -74,7 +82,9 @@ def test_resolution_times_beat_the_mean_of_the_severity(spark, sample_dir):
     opened_later = incidents[incidents.opened_at >= CUTOFF]
     assert len(opened_later.merge(scored)) == len(opened_later) == len(scored)
 
-    resolved = incidents[incidents.mttr_minutes > 0].assign(log=lambda rows: np.log(rows.mttr_minutes))
+    resolved = incidents[incidents.mttr_minutes > 0].assign(
+        log=lambda rows: np.log(rows.mttr_minutes)
+    )
     training, held_out = resolved[resolved.closed_at < CUTOFF], resolved.merge(scored)
     baseline = held_out.severity.map(training.groupby("severity").log.mean())
     error = (np.log(held_out.predicted_minutes) - held_out.log).abs().mean()
@@ -86,7 +96,9 @@ def test_resolution_times_are_positive_with_little_or_no_history(spark, write, c
     same_hour = trail(("2024-05-01", "ana", OPENED), ("2024-05-01 01:00", "ana", CLOSED))
     cases = [case(f"old{n}", modification_history=same_hour) for n in range(closed_before)]
     cases.append(case("new", "z", modification_history=trail((CUTOFF, "ana", OPENED))))
-    ((name, actual, predicted),) = rows_of(models.predict_resolution_time(spark, write(DataSet(cases))))
+    ((name, actual, predicted),) = rows_of(
+        models.predict_resolution_time(spark, write(DataSet(cases)))
+    )
     assert (name, actual) == ("new", None) and 30 < predicted < 24 * 60
 
 
@@ -111,7 +123,9 @@ def test_neither_one_storm_nor_later_alerts_bend_a_forecast(spark, write):
     steady = [sighting(f"day{n}", at("2024-12-03") - timedelta(n)) for n in range(70)]
     storm = [sighting(f"storm{n}", "2024-11-05") for n in range(70)]
     later = [sighting(f"later{n}", "2024-12-04", tenant=tenant) for n, tenant in enumerate("aaz")]
-    forecast = models.forecast_alert_volume(spark, write(DataSet(steady + storm + later))).toPandas()
+    forecast = models.forecast_alert_volume(
+        spark, write(DataSet(steady + storm + later))
+    ).toPandas()
     assert set(forecast.tenant_id) == {"a"} and forecast.actual_alerts.sum() == 2
     assert forecast.forecast_alerts.mean() == pytest.approx(2)
     assert forecast.forecast_alerts.max() < 2.5
@@ -143,7 +157,9 @@ def test_hosts_are_nearest_to_their_own_clusters_mean(spark, sample_dir, tmp_pat
 @pytest.mark.parametrize("profiles", [1, 3, 5, 6])
 def test_every_cluster_is_used_as_far_as_there_are_profiles(spark, write, profiles):
     alerts = [
-        sighting(f"{host}{severe}-{number}", "2024-05-01", f"{host}{severe}", severe=number < severe)
+        sighting(
+            f"{host}{severe}-{number}", "2024-05-01", f"{host}{severe}", severe=number < severe
+        )
         for severe in range(profiles)
         for host in ("one", "twin")
         for number in range(5)
@@ -163,7 +179,9 @@ def test_planted_days_get_the_highest_scores_for_the_right_reasons(spark, write)
         for number in range(30 if host == "busy" else 2)
     ]
     alerts += [sighting(f"flood{number}", odd_day, "flooded") for number in range(28)]
-    alerts += [sighting(f"severe{number}", odd_day, "escalating", severe=True) for number in range(2)]
+    alerts += [
+        sighting(f"severe{number}", odd_day, "escalating", severe=True) for number in range(2)
+    ]
     alerts += [sighting(f"night{number}", "2024-03-01 03:00", "nocturnal") for number in range(2)]
     alerts += [sighting("new", odd_day, "novel", name="never seen")]
     inventory = [system(host, hostname=host, enrolled_at=iso("2023-06-01")) for host in hosts]

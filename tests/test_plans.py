@@ -15,7 +15,9 @@ from watchfloor.sources.readers import RawFolder
 
 @pytest.fixture
 def plan(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "999"})
+    configure(
+        {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "999"}
+    )
 
     def explain(result):
         result.explain()
@@ -53,7 +55,9 @@ def test_parsing_neither_shuffles_nor_leaves_the_jvm(spark, worked_dir, plan, qu
 )
 def test_each_payload_is_parsed_once(spark, worked_dir, plan, query, tables_read):
     text = plan(query(spark, worked_dir))
-    assert text.count("FileScan") == text.count("Generate inline(transform(array(from_json") == tables_read
+    assert text.count("FileScan") == text.count(
+        "Generate inline(transform(array(from_json"
+    ) == tables_read
     assert not any("from_json" in line for line in text.splitlines() if "- Filter" in line)
     assert "Cartesian" not in text and "NestedLoop" not in text
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, by_key, rows_of
-from watchfloor.operators import components, joins, series, timelines
+from watchfloor.operators import components, facts, joins, kpis, series, timelines
 from watchfloor.operators.percentiles import exact_percentiles
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -40,8 +40,12 @@ def test_expand_spreads_a_hot_key_of_the_right_side(spark, without_broadcast, co
 
 def test_expand_adds_no_row_for_a_slice_that_came_out_empty(spark, without_broadcast):
     left = spark.range(2).toDF("key")
-    copies = spark.range(50).select(F.lit(0).cast("long").alias("key"), F.lit("same").alias("match"))
-    assert_rows(joins.expand(left, copies, ["key"], rows_per_task=5), [(0, "same")] * 50 + [(1, None)])
+    copies = spark.range(50).select(
+        F.lit(0).cast("long").alias("key"), F.lit("same").alias("match")
+    )
+    assert_rows(
+        joins.expand(left, copies, ["key"], rows_per_task=5), [(0, "same")] * 50 + [(1, None)]
+    )
 
 
 def test_look_up_lets_spark_split_a_hot_key_of_the_left_side(spark, without_broadcast, configure):
@@ -72,13 +76,14 @@ def test_exact_percentiles(spark):
         "pair": [-5, 10],
         "copies": [3] * 500 + [4],
         "narrow": [10**12 + chance.randrange(50) for _ in range(401)],
-        "wide": [int(chance.lognormvariate(15, 4)) * chance.choice([1, 1, -1, 0]) for _ in range(2000)],
+        "wide": [
+            int(chance.lognormvariate(15, 4)) * chance.choice([1, 1, -1, 0]) for _ in range(2000)
+        ],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     percents = {"least": 0, "median": 50, "tail": 95, "most": 100}
-    result = exact_percentiles(
-        spark.createDataFrame([*rows, ("none", None)], "name string, value long"), ["name"], "value", percents
-    )
+    table = spark.createDataFrame([*rows, ("none", None)], "name string, value long")
+    result = exact_percentiles(table, ["name"], "value", percents)
     assert_rows(
         result,
         [
@@ -92,11 +97,17 @@ def random_timelines(seed, rows):
     """Distinct instants of three keys, on days that hold none, one or many."""
     chance, start = random.Random(seed), datetime(2024, 1, 1, tzinfo=UTC)
     instants = {
-        (chance.choice("aaab"), start + timedelta(chance.choice([0, 1, 2, 5, 9, 30]), hours=chance.randrange(24)))
+        (
+            chance.choice("aaab"),
+            start + timedelta(chance.choice([0, 1, 2, 5, 9, 30]), hours=chance.randrange(24)),
+        )
         for _ in range(rows)
     }
     instants.add(("c", start))
-    return [(key, time, chance.choice([None, 1, 1, 2, chance.randrange(99)])) for key, time in sorted(instants)]
+    return [
+        (key, time, chance.choice([None, 1, 1, 2, chance.randrange(99)]))
+        for key, time in sorted(instants)
+    ]
 
 
 TIMELINE = "key string, since timestamp, value int"
@@ -104,7 +115,9 @@ TIMELINE = "key string, since timestamp, value int"
 
 def test_keep_changes(spark):
     rows = random_timelines(seed=1, rows=150)
-    kept = timelines.keep_changes(spark.createDataFrame(rows, TIMELINE), ["key"], "since", F.struct("value"))
+    kept = timelines.keep_changes(
+        spark.createDataFrame(rows, TIMELINE), ["key"], "since", F.struct("value")
+    )
     assert_rows(kept, [next(run) for _, run in groupby(rows, lambda row: (row[0], row[2]))])
 
 
@@ -127,12 +140,13 @@ def test_each_event_finds_the_period_it_falls_in(spark):
     periods = timelines.as_periods(spark.createDataFrame(rows, TIMELINE), ["key"], "since", "until")
     start = datetime(2023, 12, 30, tzinfo=UTC)
     events = [(key, start + timedelta(hours=hours)) for key in "abcd" for hours in range(0, 840, 3)]
-    found = timelines.join_period(
-        spark.createDataFrame(events, "key string, time timestamp"), periods, ["key"], "time", "since", "until"
-    )
+    table = spark.createDataFrame(events, "key string, time timestamp")
+    found = timelines.join_period(table, periods, ["key"], "time", "since", "until")
 
     def period_start(key, time):
-        return max((since for other, since, _ in rows if other == key and since <= time), default=None)
+        return max(
+            (since for other, since, _ in rows if other == key and since <= time), default=None
+        )
 
     assert_rows(
         found.select("key", "time", "has_periods", "since"),
@@ -160,6 +174,21 @@ def test_connected_components_of_a_chain_a_hub_and_a_tangle(spark, edges_per_tas
         old, new = expected[left], expected[right]
         expected = {node: new if label == old else label for node, label in expected.items()}
 
-    graph = spark.createDataFrame([*edges, ("loop", "loop"), ("spoke-1", "hub")], "left string, right string")
+    graph = spark.createDataFrame(
+        [*edges, ("loop", "loop"), ("spoke-1", "hub")], "left string, right string"
+    )
     roots = by_key(components.connected_components(graph, edges_per_task), "node", "root")
     assert grouped(roots) == grouped(expected)
+
+
+def test_rollups_count_a_crowded_host_without_pairing_its_alerts_and_systems(spark):
+    def many(id_column, **columns):
+        constants = (value.alias(name) for name, value in columns.items())
+        return spark.range(200_000).select(F.col("id").cast("string").alias(id_column), *constants)
+
+    shared = {"tenant_id": F.lit("a"), "hostname": F.lit("localhost")}
+    alerts = many("source_alert_id", source_product=F.lit("X"), event_at=F.now(), **shared)
+    cases = many("source_case_id", source_alert_ref=F.lit("0"))
+    weighted = facts.weighted_alert_facts(alerts, cases, many("system_id", **shared))
+    volume = kpis.alert_volume_by_source_monthly(weighted)
+    assert rows_of(volume, "alert_count") == [((199_999 + 200_000) * 200_000,)]

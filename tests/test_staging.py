@@ -80,11 +80,20 @@ def test_the_closer_is_the_alphabetically_last_and_the_times_are_the_latest(anal
 
 def test_history_entries_are_numbered_by_time_then_key(analyse):
     history = {"10.50": {"user": "c"}, "10.5": {"user": "b"}, "9": {"user": "a"}, "11": "no object"}
-    cases = analyse(case("c", modification_history=history), case("none"), case("{}", modification_history={}))
+    cases = analyse(
+        case("c", modification_history=history), case("none"), case("{}", modification_history={})
+    )
     entries = incidents.case_history_entries(cases.staged(CASES, "history"))
     assert_rows(
         entries.select("source_case_id", "entry_number", "user_name"),
-        [("c", 1, "a"), ("c", 2, "b"), ("c", 3, "c"), ("c", 4, None), ("none", None, None), ("{}", None, None)],
+        [
+            ("c", 1, "a"),
+            ("c", 2, "b"),
+            ("c", 3, "c"),
+            ("c", 4, None),
+            ("none", None, None),
+            ("{}", None, None),
+        ],
     )
 
 

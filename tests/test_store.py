@@ -94,4 +94,6 @@ def test_unused_folders_are_those_that_no_kept_release_lists(spark, store):
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     files = scratch.spool(values(spark, [1], "a")).inputFiles()
-    assert files and all(scratch.shared_folder(spark).removeprefix("file:") in file for file in files)
+    assert files and all(
+        scratch.shared_folder(spark).removeprefix("file:") in file for file in files
+    )

@@ -34,7 +34,9 @@ def root(tmp_path):
 @pytest.fixture
 def catch_up(spark, inbox, root):
     def run(job):
-        job(readers.stream_deliveries(spark, str(inbox), files_per_batch=1), root).awaitTermination()
+        job(
+            readers.stream_deliveries(spark, str(inbox), files_per_batch=1), root
+        ).awaitTermination()
 
     return run
 
@@ -69,7 +71,9 @@ def run_with_a_crash(inbox, catch_up, monkeypatch):
 @pytest.mark.parametrize(
     "name", [jobs.CURRENT_ALERTS, jobs.ALERT_VOLUME_HOURLY, jobs.ESCALATIONS, jobs.UNKNOWN_HOSTS]
 )
-def test_tables_survive_batches_repeats_and_a_crash(spark, run_with_a_crash, root, awkward_dir, name):
+def test_tables_survive_batches_repeats_and_a_crash(
+    spark, run_with_a_crash, root, awkward_dir, name
+):
     job = getattr(jobs, name)
     if name == jobs.UNKNOWN_HOSTS:
         job = partial(job, systems=tables.stg_systems(spark, awkward_dir))
@@ -108,11 +112,16 @@ def test_landing_completes_a_batch_that_was_only_partly_committed(spark, tmp_pat
 def test_an_escalation_is_found_in_any_order_and_only_gets_faster(spark, inbox, catch_up, root):
     def opened(number, name, time):
         history = trail((time, "ana", samples.OPENED))
-        return delivery(number, "2025-01-02", case(name, case_soc_id="al", modification_history=history))
+        return delivery(
+            number, "2025-01-02", case(name, case_soc_id="al", modification_history=history)
+        )
 
     batches = [
         [opened(1, "just in time", "2024-01-02"), opened(2, "late", "2024-01-02 00:00:00.000001")],
-        [delivery(3, "2025-06-01", sighting("al", "2024-01-01")), opened(4, "c", "2024-01-01 02:00")],
+        [
+            delivery(3, "2025-06-01", sighting("al", "2024-01-01")),
+            opened(4, "c", "2024-01-01 02:00"),
+        ],
         [opened(5, "c", "2024-01-01 01:00"), opened(6, "early", "2023-12-31 23:59")],
         [opened(7, "c", "2024-01-01 03:00")],
     ]

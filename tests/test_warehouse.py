@@ -18,10 +18,11 @@ from watchfloor.operators import records
 from watchfloor.plans.analytics import STAGING, TABLES
 from watchfloor.plans.build import build_analytics, refresh_warehouse
 from watchfloor.plans.ingest import LoadRejected, reload_raw
-from watchfloor.plans.warehouse import SERVED_TABLES, NothingPublished, Warehouse
+from watchfloor.plans.warehouse import SERVED_TABLES, Warehouse
 from watchfloor.queries import sql
 from watchfloor.rules import Rules
 from watchfloor.sources import readers
+from watchfloor.sources.store import NothingPublished
 
 EXTRACTED_AT = datetime(2025, 2, 1, 12, 30)
 
@@ -49,20 +50,22 @@ def load(warehouse, folder):
 
 def test_every_stored_table_matches_its_definition(spark, warehouse, awkward_dir):
     report = refresh_warehouse(spark, awkward_dir, warehouse.root, extracted_at=EXTRACTED_AT)
-    release = warehouse.published_analytics()
+    release = warehouse.analytics.published()
 
     assert list(report.rows_loaded.values()) == [240, 60, 90, 40]
     assert report.tables_built == {name: release[name].count() for name in TABLES}
-    assert dict(release["fact_automation_runs"].dtypes)["runtime_interval"] == "interval day to second"
+    assert ("runtime_interval", "interval day to second") in release["fact_automation_runs"].dtypes
     for name in TABLES:
         assert_matches_sql(release[name].drop("runtime_interval"), sql.statement(name), awkward_dir)
 
 
 def test_a_refresh_replaces_everything(spark, warehouse, worked_dir, write):
     refresh_warehouse(spark, worked_dir, warehouse.root)
-    report = refresh_warehouse(spark, write(DataSet([sighting("only", "2024-07-01")])), warehouse.root)
+    report = refresh_warehouse(
+        spark, write(DataSet([sighting("only", "2024-07-01")])), warehouse.root
+    )
     assert report.tables_built["fact_incidents"] == 0
-    assert rows_of(warehouse.published_analytics()["fact_alerts"], "source_alert_id") == [("only",)]
+    assert rows_of(warehouse.analytics.published()["fact_alerts"], "source_alert_id") == [("only",)]
 
 
 def test_json_lines_exports_keep_times_and_payload_text(warehouse, tmp_path):
@@ -89,7 +92,9 @@ def test_a_structured_payload_lands_as_json(spark):
         F.expr("named_struct('status', 'FAILED', 'started_at', int(NULL))").alias("payload"),
     )
     landed = records.land(exported, RUNS, EXTRACTED_AT)
-    assert by_key(landed, "source_run_id", "payload") == {"7": '{"status":"FAILED","started_at":null}'}
+    assert by_key(landed, "source_run_id", "payload") == {
+        "7": '{"status":"FAILED","started_at":null}'
+    }
 
 
 def test_a_missing_export_is_an_error(warehouse, tmp_path):
@@ -99,7 +104,7 @@ def test_a_missing_export_is_an_error(warehouse, tmp_path):
 
 def test_a_refused_load_names_its_faults_and_changes_nothing(spark, warehouse, worked_dir, write):
     refresh_warehouse(spark, worked_dir, warehouse.root)
-    stored = rows_of(records.as_records(warehouse.published_raw()))
+    stored = rows_of(records.as_records(warehouse.raw.published()))
 
     # Each of these records is corrupted on purpose.
     data = worked_example()
@@ -114,8 +119,8 @@ def test_a_refused_load_names_its_faults_and_changes_nothing(spark, warehouse, w
         ("dfir_iris_cases", "invalid_json"): 1,
         ("customer_systems", "null_product"): 1,
     }
-    assert_rows(records.as_records(warehouse.published_raw()), stored)
-    assert warehouse.published_analytics().number == 1
+    assert_rows(records.as_records(warehouse.raw.published()), stored)
+    assert warehouse.analytics.published().number == 1
 
 
 def test_a_failed_rebuild_leaves_the_published_tables(spark, warehouse, worked_dir, write):
@@ -126,8 +131,8 @@ def test_a_failed_rebuild_leaves_the_published_tables(spark, warehouse, worked_d
 
     with pytest.raises((PySparkException, Py4JJavaError), match="execution_argument .* run1"):
         build_analytics(warehouse)
-    assert warehouse.published_analytics().number == first.number
-    assert warehouse.published_analytics()["fact_automation_runs"].count() == 3
+    assert warehouse.analytics.published().number == first.number
+    assert warehouse.analytics.published()["fact_automation_runs"].count() == 3
 
 
 @pytest.mark.parametrize("layer", ["staging", "rollup"])
@@ -136,25 +141,24 @@ def test_a_resumed_refresh_keeps_what_it_had_finished(spark, warehouse, worked_d
     with pytest.raises(Interrupted):
         refresh_warehouse(spark, **run, after_layer=interrupt_after(layer))
     with pytest.raises(NothingPublished):
-        warehouse.published_analytics()
+        warehouse.analytics.published()
 
     refresh_warehouse(spark, **run)
-    assert warehouse.published_raw().number == 1
+    assert warehouse.raw.published().number == 1
     assert warehouse.analytics.unused_folders() == []
-    kpi = warehouse.published_analytics()["kpi_monthly"]
+    kpi = warehouse.analytics.published()["kpi_monthly"]
     assert_matches_sql(kpi, sql.statement("kpi_monthly"), worked_dir)
 
 
 def test_another_run_ignores_what_a_stopped_one_left(spark, warehouse, worked_dir, awkward_dir):
+    stop = interrupt_after("staging")
     with pytest.raises(Interrupted):
-        refresh_warehouse(
-            spark, awkward_dir, warehouse.root, run_id="first", after_layer=interrupt_after("staging")
-        )
+        refresh_warehouse(spark, awkward_dir, warehouse.root, run_id="first", after_layer=stop)
     with pytest.raises(ValueError, match="other inputs"):
         build_analytics(warehouse, run_id="first", rules=Rules(tenant_scoped=True))
 
     refresh_warehouse(spark, worked_dir, warehouse.root)
-    kpi = warehouse.published_analytics()["kpi_monthly"]
+    kpi = warehouse.analytics.published()["kpi_monthly"]
     assert_matches_sql(kpi, sql.statement("kpi_monthly"), worked_dir)
 
 

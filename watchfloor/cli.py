@@ -12,11 +12,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from watchfloor.plans import audit, build, incremental, ingest, restatements
-from watchfloor.plans.warehouse import NothingPublished, Warehouse
+from watchfloor.plans.warehouse import Warehouse
 from watchfloor.queries.catalog import all_queries
 from watchfloor.rules import Rules
 from watchfloor.session import create_session
 from watchfloor.sources import readers
+from watchfloor.sources.store import NothingPublished
 from watchfloor.streaming import jobs
 
 _STREAMS = {
@@ -77,7 +78,7 @@ def merge(args: argparse.Namespace) -> None:
 def check(args: argparse.Namespace) -> int:
     """Run all data checks. The exit status is 1 if a reconciliation fails."""
     warehouse = _warehouse(args)
-    analytics = warehouse.published_analytics()
+    analytics = warehouse.analytics.published()
     findings = audit.quality_summary({**warehouse.raw_behind(analytics), **analytics}).collect()
     for kind, name, count in findings:
         print(f"{kind:<16}{name:<22}{count}")
@@ -98,7 +99,7 @@ def stream(args: argparse.Namespace) -> None:
     if args.job == "unknown_hosts":
         if args.warehouse is None:
             raise SystemExit("unknown_hosts needs --warehouse for the inventory")
-        inputs["systems"] = _warehouse(args).published_analytics()["stg_systems"]
+        inputs["systems"] = _warehouse(args).analytics.published()["stg_systems"]
     deliveries = readers.stream_deliveries(spark, args.deliveries, args.files_per_batch)
     _STREAMS[args.job](deliveries, args.root, every=args.every, **inputs).awaitTermination()
 

@@ -23,7 +23,9 @@ def decode(code: Column, labels: Mapping[int | str, str], default: str) -> Colum
 
 def mapped(key: Column | str, values: Mapping[str, object]) -> Column:
     """The value that a small dictionary holds for each key, else null."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key)
+    return F.try_element_at(
+        F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key
+    )
 
 
 def band(score: Column, floors: Mapping[int, str], default: str) -> Column:

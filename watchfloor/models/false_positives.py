@@ -12,7 +12,9 @@ from watchfloor.functions.labels import FALSE_POSITIVE, TRUE_POSITIVE, shift_nam
 from watchfloor.models import linear
 
 # The staged columns that training and scoring read.
-ALERT_COLUMNS = ("source_product", "detection_name", "severity", "hostname", "event_at", "resolution")
+ALERT_COLUMNS = (
+    "source_product", "detection_name", "severity", "hostname", "event_at", "resolution"
+)
 
 # Scores are told apart to this many decimals when the model is evaluated.
 _SCORE_DECIMALS = 3

@@ -48,7 +48,9 @@ def cluster_hosts(profiles: DataFrame, clusters: int = 5) -> DataFrame:
         return profiles.withColumn("cluster_id", F.lit(0).cast("long"))
 
     for seed, start in enumerate(_STARTS):
-        k_means = KMeans(k=wanted, initMode=start, seed=seed, weightCol="count", maxIter=100, tol=1e-3)
+        k_means = KMeans(
+            k=wanted, initMode=start, seed=seed, weightCol="count", maxIter=100, tol=1e-3
+        )
         model = k_means.fit(points)
         if sum(map(bool, model.summary.clusterSizes)) == wanted:
             break

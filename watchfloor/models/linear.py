@@ -23,7 +23,9 @@ _MOST_SLOTS = 2**20
 
 
 def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    return rows.withColumns({_column(name): value.cast("string") for name, value in features.items()})
+    return rows.withColumns(
+        {_column(name): value.cast("string") for name, value in features.items()}
+    )
 
 
 def fit(

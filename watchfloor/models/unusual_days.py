@@ -114,7 +114,8 @@ def score_unusual_host_days(alerts: DataFrame, systems: DataFrame) -> DataFrame:
     burstiness = F.greatest((_on_other_days("squares") + 1) / (usual + 1) - expected, F.lit(1.0))
 
     def unusual_share(name: str) -> Column:
-        share = (_on_other_days(name) + _PEER_ALERTS * F.col(f"peer_{name}")) / (usual + _PEER_ALERTS)
+        from_peers = _PEER_ALERTS * F.col(f"peer_{name}")
+        share = (_on_other_days(name) + from_peers) / (usual + _PEER_ALERTS)
         return _excess(F.col(name), count * share) / burstiness
 
     familiar = F.col("rarest.familiarity") / (_on_other_days("detections") + _PEER_DETECTIONS)

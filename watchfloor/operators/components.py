@@ -105,7 +105,9 @@ def groups_sharing(ties: DataFrame, member: str, link: str) -> DataFrame:
         .agg(F.min(member).alias("right"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    edges = joins.look_up(ties, anchors, [link], "inner").select(F.col(member).alias("left"), "right")
+    edges = joins.look_up(ties, anchors, [link], "inner").select(
+        F.col(member).alias("left"), "right"
+    )
     nodes = connected_components(edges)
     groups = nodes.groupBy("root").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from watchfloor.feeds import FORTI_EDR
 from watchfloor.functions import utc
 from watchfloor.functions.labels import FALSE_POSITIVE, TRUE_POSITIVE
-from watchfloor.operators import components, facts, joins
+from watchfloor.operators import components, facts
 from watchfloor.operators.inventory import HOST
 from watchfloor.rules import DEFAULT_RULES, Rules
 from watchfloor.sources import scratch

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import FORTI_EDR
 from watchfloor.functions import utc
+from watchfloor.functions.caching import built_once
 from watchfloor.functions.labels import shift_name
 from watchfloor.operators import joins
 from watchfloor.rules import DEFAULT_RULES, Rules
@@ -52,12 +53,13 @@ ALERT_COLUMNS = (
     "escalated_to_incident",
 )
 
+# Where alert facts have this column, each row stands for that many.
+WEIGHT = "fact_rows"
 
-def _arrange(rows: DataFrame, order: Sequence[str], derived: Mapping[str, Column]) -> DataFrame:
-    """Those of a table's columns that are derived or already there."""
-    columns = {name: name for name in rows.columns}
-    columns |= {name: column.alias(name) for name, column in derived.items()}
-    return rows.select(*(columns[name] for name in order if name in columns))
+
+def _arrange(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Those of a table's columns that the rows have."""
+    return rows.select(*(name for name in order if name in rows.columns))
 
 
 def closure_mode(rules: Rules = DEFAULT_RULES) -> Column:
@@ -69,15 +71,18 @@ def closure_mode(rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
-def with_first_alert(cases: DataFrame, alerts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def with_first_alert(
+    cases: DataFrame, alerts: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Add ``first_alert_at``: the time of the cited alert, unless it precedes the occurrence.
 
     A case cites one alert and alert ids are unique, so this takes a join but no aggregate.
     """
     keys = rules.match_on("source_alert_ref")
-    cited = alerts.withColumnRenamed("source_alert_id", "source_alert_ref").select(*keys, "event_at")
+    cited = alerts.withColumnRenamed("source_alert_id", "source_alert_ref")
+    linked = cases.join(cited.select(*keys, "event_at"), keys, "left")
     detected = F.when(F.col("event_at") >= F.col("occurred_at"), F.col("event_at"))
-    return cases.join(cited, keys, "left").select(*cases.columns, detected.alias("first_alert_at"))
+    return linked.select(*cases.columns, detected.alias("first_alert_at"))
 
 
 def auto_close_runs(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -114,17 +119,20 @@ def fact_incidents(
     if runs is not None:
         cases = cases.join(auto_close_runs(runs, rules), rules.match_on("source_case_id"), "left")
         derived["auto_closed_by_run_id"] = F.when(mode == "automation", F.col("closing_run_id"))
-    return _arrange(cases, INCIDENT_COLUMNS, derived)
+    return _arrange(cases.withColumns(derived), INCIDENT_COLUMNS)
+
+
+def _citations(cases: DataFrame) -> DataFrame:
+    return cases.withColumnsRenamed(
+        {"source_alert_ref": "source_alert_id", "source_case_id": "linked_case_id"}
+    )
 
 
 def attach_cases(alerts: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per alert and case that cites it, with ``linked_case_id`` null if none does."""
     keys = rules.match_on("source_alert_id")
-    citations = cases.withColumnsRenamed(
-        {"source_alert_ref": "source_alert_id", "source_case_id": "linked_case_id"}
-    )
-    for_review = ["opened_at", "assigned_analyst"] if "reviewed_at" in alerts.columns else []
-    return joins.expand(alerts, citations.select(*keys, "linked_case_id", *for_review), keys)
+    citations = _citations(cases).select(*keys, "linked_case_id", "opened_at", "assigned_analyst")
+    return joins.expand(alerts, citations, keys)
 
 
 def resolve_systems(
@@ -135,7 +143,8 @@ def resolve_systems(
     return joins.expand(alerts, systems.select(*keys, "system_id"), keys)
 
 
-def effective_review(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+@built_once
+def effective_review(rules: Rules) -> dict[str, Column]:
     """When, by whom and in which shift an alert with its case attached was reviewed.
 
     FortiEDR doesn't record reviews, so its alerts count as reviewed by the case's owner when
@@ -152,10 +161,23 @@ def effective_review(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
+@built_once
 def alert_calendar() -> dict[str, Column]:
     return {"event_date_utc": utc.date_of("event_at"), "metric_month": utc.month_of("event_at")}
 
 
+def _derive_alert_columns(linked: DataFrame, escalated: Column, rules: Rules) -> DataFrame:
+    """Add those fact columns that follow from what the alerts were staged with."""
+    derived = {"escalated_to_incident": escalated}
+    if "triage_status" in linked.columns:
+        derived["triage_status"] = F.when(escalated, "escalated").otherwise(F.col("triage_status"))
+    if "event_at" in linked.columns:
+        derived |= alert_calendar()
+    if "reviewed_at" in linked.columns:
+        derived |= effective_review(rules)
+    return linked.withColumns(derived)
+
+
 def fact_alerts(
     alerts: DataFrame, cases: DataFrame, systems: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -163,16 +185,43 @@ def fact_alerts(
 
     Alerts that were staged with fewer columns give only the columns that follow from those.
     """
-    escalated = F.col("linked_case_id").isNotNull()
-    derived = {"escalated_to_incident": escalated}
-    if "triage_status" in alerts.columns:
-        derived["triage_status"] = F.when(escalated, "escalated").otherwise(F.col("triage_status"))
-    if "event_at" in alerts.columns:
-        derived |= alert_calendar()
+    linked = attach_cases(alerts, cases, rules)
+    derived = _derive_alert_columns(linked, F.col("linked_case_id").isNotNull(), rules)
+    return _arrange(resolve_systems(derived, systems, rules), ALERT_COLUMNS)
+
+
+def weighted_alert_facts(
+    alerts: DataFrame, cases: DataFrame, systems: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Alert facts for counting: a row stands for ``fact_rows`` rows that differ only in their ids.
+
+    A hostname with many systems and many alerts has a fact row for every pair of them. Joining
+    counts instead keeps the work in step with the input, however large the facts would be.
+    """
     if "reviewed_at" in alerts.columns:
-        derived |= effective_review(rules)
-    matched = resolve_systems(attach_cases(alerts, cases, rules), systems, rules)
-    return _arrange(matched, ALERT_COLUMNS, derived)
+        # Each case can lend the alert another review, so cases stay apart.
+        linked = attach_cases(alerts, cases, rules)
+        case_count = F.when(F.col("linked_case_id").isNotNull(), 1)
+    else:
+        keys = rules.match_on("source_alert_id")
+        cited = _citations(cases).groupBy(*keys).agg(F.count("*").alias("cases"))
+        linked, case_count = alerts.join(cited, keys, "left"), F.col("cases")
+
+    host = rules.match_on("hostname")
+    hosts = systems.groupBy(*host).agg(
+        F.min("system_id").alias("system_id"), F.count("*").alias("systems")
+    )
+    derived = _derive_alert_columns(linked, case_count.isNotNull(), rules)
+    weight = F.coalesce(case_count, F.lit(1)) * F.coalesce("systems", F.lit(1))
+    weighted = joins.look_up(derived, hosts, host).withColumn(WEIGHT, weight)
+    return _arrange(weighted, (*ALERT_COLUMNS, WEIGHT))
+
+
+def count_alerts(alerts: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate: how many fact rows, or how many that meet a condition, these rows stand for."""
+    weight = F.col(WEIGHT) if WEIGHT in alerts.columns else F.lit(1)
+    counted = weight if condition is None else F.when(condition, weight)
+    return F.coalesce(F.sum(counted), F.lit(0))
 
 
 def fact_automation_runs(runs: DataFrame, incidents: DataFrame) -> DataFrame:

@@ -99,70 +99,69 @@ def open_incident_backlog(cases: DataFrame) -> DataFrame:
     return every_day.select(*daily.columns, still_open.alias("open_at_day_end"))
 
 
-def incident_lineage(
-    cases: DataFrame, alerts: DataFrame, runs: DataFrame, systems: DataFrame
-) -> DataFrame:
-    """Each case with its alert, the systems on that alert's host and the runs on either.
+def _with_runs(cited: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the number and first start of the runs that name each row's case or its alert.
 
-    Runs are counted per case and per alert before they meet the cases, less those that name
-    both, so many cases and many runs on one alert never pair up.
+    Runs are counted per case and per alert, less those that name both, before they meet the
+    rows. So many cases and many runs on one alert never pair up.
     """
-    citations = cases.select("source_case_id", F.col("source_alert_ref").alias("source_alert_id"))
-    cited = scratch.checkpoint(
-        citations.join(alerts, "source_alert_id").select(
-            "source_case_id", "source_alert_id", "source_product", "hostname"
-        )
-    )
-    affected = (
-        joins.restrict(systems, cited, ["hostname"])
-        .groupBy("hostname")
-        .agg(F.sort_array(F.collect_list("system_id")).alias("system_ids"))
-    )
+    case, alert = "source_case_id", "source_alert_id"
     per_target = scratch.checkpoint(
-        runs.groupBy(
-            F.col("case_id").alias("source_case_id"), F.col("alert_id").alias("source_alert_id")
-        ).agg(
+        runs.groupBy(F.col("case_id").alias(case), F.col("alert_id").alias(alert)).agg(
             F.count("*").alias("runs"),
-            F.count_if(F.col("result_status") == "failure").alias("failures"),
+            F.count_if(F.col("result_status") == "failure").alias("failed"),
             F.min("started_at").alias("first"),
         )
     )
     tally = F.struct(
-        F.sum("runs").alias("runs"), F.sum("failures").alias("failures"), F.min("first").alias("first")
-    )
-    traced = joins.look_up(cited, affected, ["hostname"])
-    traced = joins.look_up(
-        traced, per_target.groupBy("source_alert_id").agg(tally.alias("on_alert")), ["source_alert_id"]
+        F.sum("runs").alias("runs"), F.sum("failed").alias("failed"), F.min("first").alias("first")
     )
-    on_both = per_target.select(
-        "source_case_id", "source_alert_id", F.struct("runs", "failures").alias("on_both")
-    )
-    on_case = per_target.groupBy("source_case_id").agg(tally.alias("on_case"))
+
+    def tallied(name: str, *keys: str) -> DataFrame:
+        return per_target.groupBy(*keys).agg(tally.alias(name))
+
+    def count(side: str, figure: str) -> Column:
+        return F.coalesce(F.col(side)[figure], F.lit(0))
 
     def on_either(figure: str) -> Column:
-        case, alert, both = (
-            F.coalesce(f"{side}.{figure}", F.lit(0)) for side in ("on_case", "on_alert", "on_both")
-        )
-        return case + alert - both
+        return count("on_case", figure) + count("on_alert", figure) - count("on_both", figure)
 
     return (
-        cases.select("source_case_id", "tenant_id")
-        .join(traced.join(on_both, ["source_case_id", "source_alert_id"], "left"), "source_case_id", "left")
-        .join(on_case, "source_case_id", "left")
+        joins.look_up(cited, tallied("on_alert", alert), [alert])
+        .join(tallied("on_both", case, alert), [case, alert], "left")
+        .join(tallied("on_case", case), case, "left")
         .select(
-            "source_case_id",
-            "tenant_id",
-            "source_alert_id",
-            "source_product",
-            "hostname",
-            F.coalesce("system_ids", F.array().cast("array<string>")).alias("system_ids"),
+            *cited.columns,
             on_either("runs").alias("run_count"),
-            on_either("failures").alias("failed_run_count"),
+            on_either("failed").alias("failed_run_count"),
             F.least("on_case.first", "on_alert.first").alias("first_run_at"),
         )
     )
 
 
+def incident_lineage(
+    cases: DataFrame, alerts: DataFrame, runs: DataFrame, systems: DataFrame
+) -> DataFrame:
+    """Each case with its alert, the systems on that alert's host and the runs on either."""
+    about_alert = ("source_alert_id", "source_product", "hostname")
+    cites = F.col("source_alert_ref") == F.col("source_alert_id")
+    linked = cases.join(alerts.select(*about_alert), cites, "left")
+    cited = scratch.spool(linked.select("source_case_id", "tenant_id", *about_alert))
+    # Only cited hosts get a list of systems, and it is joined last so that no shuffle repeats it.
+    on_host = (
+        joins.restrict(systems, cited, ["hostname"])
+        .groupBy("hostname")
+        .agg(F.sort_array(F.collect_list("system_id")).alias("system_ids"))
+    )
+    return joins.look_up(_with_runs(cited, runs), on_host, ["hostname"]).select(
+        *cited.columns,
+        F.coalesce("system_ids", F.array().cast("array<string>")).alias("system_ids"),
+        "run_count",
+        "failed_run_count",
+        "first_run_at",
+    )
+
+
 def related_incident_groups(
     links: DataFrame, runs: DataFrame, raw_cases: DataFrame, raw_alerts: DataFrame
 ) -> DataFrame:

@@ -88,7 +88,9 @@ def coverage_timeline(systems: DataFrame) -> DataFrame:
         return F.struct(at.alias("since"), reach.alias("reach"), retired.alias("retired"))
 
     nothing = F.lit(None)
-    enrolment = change(F.coalesce("monitored_from", F.timestamp_micros(F.lit(0))), _reach(), nothing)
+    enrolment = change(
+        F.coalesce("monitored_from", F.timestamp_micros(F.lit(0))), _reach(), nothing
+    )
     retirement = change(utc.plus_micros("monitored_to", 1), nothing, F.col("system_id"))
     changes = (
         systems.select(*HOST, F.inline(F.array(enrolment, retirement)))

@@ -7,6 +7,7 @@ a tenant doesn't matter.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions import utc
 from watchfloor.functions.labels import FALSE_POSITIVE, TRUE_POSITIVE
 from watchfloor.operators import series
+from watchfloor.operators.facts import count_alerts
 
 KPI_KEY = ("metric_month", "tenant_id")
 VOLUME_KEY = (*KPI_KEY, "source_product")
@@ -95,12 +97,13 @@ def incident_monthly(incidents: DataFrame) -> DataFrame:
 def alert_monthly(alerts: DataFrame) -> DataFrame:
     """Alert measures per tenant and month of the event. An alert counts once per fact row."""
     resolution = F.col("resolution")
+    count = partial(count_alerts, alerts)
     return alerts.groupBy(*KPI_KEY).agg(
-        F.count("*").alias("total_alert_volume"),
-        F.count_if(resolution == FALSE_POSITIVE).alias("false_positives"),
-        F.count_if(resolution == TRUE_POSITIVE).alias("true_positive_alerts"),
-        F.count_if(resolution.isin(TRUE_POSITIVE, FALSE_POSITIVE)).alias("resolved_tp_fp_alerts"),
-        F.count_if("escalated_to_incident").alias("escalated_alerts"),
+        count().alias("total_alert_volume"),
+        count(resolution == FALSE_POSITIVE).alias("false_positives"),
+        count(resolution == TRUE_POSITIVE).alias("true_positive_alerts"),
+        count(resolution.isin(TRUE_POSITIVE, FALSE_POSITIVE)).alias("resolved_tp_fp_alerts"),
+        count(F.col("escalated_to_incident")).alias("escalated_alerts"),
     )
 
 
@@ -170,7 +173,7 @@ def kpi_monthly(incidents: DataFrame, alerts: DataFrame, systems: DataFrame) ->
 
 def alert_volume_by_source_monthly(alerts: DataFrame) -> DataFrame:
     """Alert facts per month, tenant and product. Alerts without a time keep a null month."""
-    return alerts.groupBy(*VOLUME_KEY).agg(F.count("*").alias("alert_count"))
+    return alerts.groupBy(*VOLUME_KEY).agg(count_alerts(alerts).alias("alert_count"))
 
 
 def alert_reviews_by_shift(alerts: DataFrame) -> DataFrame:
@@ -182,4 +185,4 @@ def alert_reviews_by_shift(alerts: DataFrame) -> DataFrame:
             "reviewed_by_analyst": "analyst",
         }
     )
-    return reviews.groupBy(*SHIFT_KEY).agg(F.count("*").alias("reviewed_alert_count"))
+    return reviews.groupBy(*SHIFT_KEY).agg(count_alerts(alerts).alias("reviewed_alert_count"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterable
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from watchfloor.feeds import ALERTS, CASES, FORTI_EDR, FORTI_SIEM, RUNS, SENTINEL_ONE, SYSTEMS, Feed
 from watchfloor.functions import json_text
 from watchfloor.functions.audit_trail import read_trail
+from watchfloor.functions.caching import built_once
 from watchfloor.functions.json_text import (
     read_boolean,
     read_epoch_millis,
@@ -103,9 +104,9 @@ class Payload:
         return F.when(field.applies_to(text), F.coalesce(field.read(text), failure))
 
 
-@cache
+@built_once
 def unreadable_fields(feeds: tuple[Feed, ...]) -> Column:
-    """The column ``unreadable_fields``: the paths that would fail staging in each row's ``feed``."""
+    """The column ``unreadable_fields``: the paths that would fail each record's staging."""
     fields = [field for field in TYPED_FIELDS if field.feed in feeds]
 
     def fault(parsed: Column, field: TypedField) -> Column:

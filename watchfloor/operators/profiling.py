@@ -1,7 +1,7 @@
 """Which fields and JSON types the payloads hold, to notice when a product changes its format.
 
-Payloads nest to any depth, which column expressions can't follow. So each task walks its own
-payloads in Python and hands Spark one count per path, to be added up across tasks.
+Payloads nest to any depth, which column expressions can't follow. So each task sorts its own
+payloads by shape in Python and hands Spark one count per path, to be added up across tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ _JSON_TYPES = {
     float: "number",
     bool: "boolean",
     type(None): "null",
-    dict: "object",
     list: "array",
 }
 
@@ -33,33 +32,39 @@ _JSON_TYPES = {
 _KEYED_BY_TIME = "modification_history."
 
 
-def _fields(members: dict, prefix: str, found: set[tuple[str, str]]) -> set[tuple[str, str]]:
-    for key, value in members.items():
-        path = prefix + ("*" if prefix == _KEYED_BY_TIME else key)
-        found.add((path, _JSON_TYPES[type(value)]))
-        if type(value) is dict:
-            _fields(value, path + ".", found)
-    return found
+def _shape(members: dict) -> tuple:
+    """An object's keys and, for each, the type of its value or the shape of a nested object."""
+    kinds = [_shape(value) if type(value) is dict else type(value) for value in members.values()]
+    return tuple(members), tuple(kinds)
+
+
+def _fields(shape: tuple, prefix: str = "") -> Iterator[tuple[str, str]]:
+    for key, kind in zip(*shape):
+        # An escape can name half of a surrogate pair, which UTF-8 can't hold.
+        path = prefix + ("*" if prefix == _KEYED_BY_TIME else key.encode(errors="replace").decode())
+        if isinstance(kind, tuple):
+            yield path, "object"
+            yield from _fields(kind, path + ".")
+        else:
+            yield path, _JSON_TYPES[kind]
 
 
 def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decode = json.JSONDecoder(parse_int=float).decode
-    types = [pa.string()] * len(_GROUP) + [pa.int64()]
+    schema = pa.schema([*((name, pa.string()) for name in _GROUP), ("records", pa.int64())])
     for batch in batches:
-        counts: dict[tuple[str, str | None], Counter] = {}
-        for feed, product, text in zip(*(column.to_pylist() for column in batch.columns)):
-            if isinstance(payload := decode(text), dict):
-                if (feed, product) not in counts:
-                    counts[feed, product] = Counter()
-                counts[feed, product].update(_fields(payload, "", set()))
-        rows = [
-            (*source, *field, count)
-            for source, fields in counts.items()
-            for field, count in fields.items()
-        ]
-        if rows:
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
-            yield pa.record_batch(columns, [*_GROUP, "records"])
+        feeds, products, texts = (column.to_pylist() for column in batch.columns)
+        shapes = Counter(
+            (feed, product, _shape(payload))
+            for feed, product, payload in zip(feeds, products, map(decode, texts))
+            if isinstance(payload, dict)
+        )
+        counts = Counter()
+        for (feed, product, shape), records in shapes.items():
+            for path, json_type in set(_fields(shape)):
+                counts[feed, product, path, json_type] += records
+        rows = [dict(zip(_GROUP, group), records=records) for group, records in counts.items()]
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def payload_field_profile(records: DataFrame) -> DataFrame:

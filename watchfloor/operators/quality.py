@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions import utc
+from watchfloor.operators.facts import count_alerts
 from watchfloor.operators.kpis import KPI_KEY, SHIFT_KEY, SYSTEMS_MEASURE
 
 
@@ -27,8 +28,10 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_system_resolution(alerts: DataFrame) -> DataFrame:
     """The number of alert facts, and of those whose host isn't in the inventory."""
-    unresolved = F.count_if(F.col("system_id").isNull())
-    return alerts.agg(F.count("*").alias("alerts"), unresolved.alias("unresolved_system_id"))
+    return alerts.agg(
+        count_alerts(alerts).alias("alerts"),
+        count_alerts(alerts, F.col("system_id").isNull()).alias("unresolved_system_id"),
+    )
 
 
 def check_mttd(incidents: DataFrame) -> DataFrame:
@@ -126,7 +129,9 @@ def dangling_references(
         from_cases.unionByName(from_runs)
         .where(F.col("target_id").isNotNull())
         .join(existing, ["target_kind", "target_id"], "left")
-        .select("reference_kind", "source_id", "tenant_id", "target_id", problem.alias("problem"), owner)
+        .select(
+            "reference_kind", "source_id", "tenant_id", "target_id", problem.alias("problem"), owner
+        )
         .where(F.col("problem").isNotNull())
     )
 
@@ -157,9 +162,9 @@ def reconcile_shift_reviews(reviews: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each group of the shift rollup beside a recount from the alert facts."""
     recount = (
         alerts.where(F.col("reviewed_at").isNotNull())
-        .select("review_shift_date", "review_shift_name", "tenant_id", "reviewed_by_analyst")
-        .toDF(*SHIFT_KEY)
-        .withColumn("fact_count", F.lit(1))
+        .groupBy("review_shift_date", "review_shift_name", "tenant_id", "reviewed_by_analyst")
+        .agg(count_alerts(alerts))
+        .toDF(*SHIFT_KEY, "fact_count")
     )
     rollup = reviews.withColumnRenamed("reviewed_alert_count", "rollup_count")
     return _compare(_side_by_side(SHIFT_KEY, rollup, recount), "rollup_count", "fact_count")
@@ -208,11 +213,12 @@ def reconcile_kpis_to_raw(
         return rows.groupBy("tenant_id").agg(*(figures[name].alias(name) for name in figures))
 
     rows = F.count("*")
+    undated_alerts = count_alerts(alerts, F.col("metric_month").isNull())
     figures = _side_by_side(
         ["tenant_id"],
         counted(raw_alerts, raw_alerts=rows),
         counted(raw_cases, raw_cases=rows),
-        counted(alerts, alert_rows=rows, undated_alert_rows=rows - F.count("event_at")),
+        counted(alerts, alert_rows=count_alerts(alerts), undated_alert_rows=undated_alerts),
         counted(incidents, undated_cases=rows - F.count("opened_at")),
         counted(
             kpi, kpi_alerts=F.sum("total_alert_volume"), kpi_incidents=F.sum("incidents_per_month")

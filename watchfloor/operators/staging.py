@@ -9,13 +9,13 @@ spares parsing the rest.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES, FORTI_EDR, FORTI_SIEM, RUNS, SYSTEMS, Feed
 from watchfloor.functions import audit_trail
+from watchfloor.functions.caching import built_once
 from watchfloor.functions.labels import FALSE_POSITIVE, TRUE_POSITIVE, UNDETERMINED, band, decode
 from watchfloor.operators.payloads import Payload, has_format
 
@@ -181,12 +181,9 @@ _EXTRA_COLUMNS: dict[Feed, _Columns] = {
 }
 
 
-@cache
+@built_once
 def _expressions(feed: Feed, names: tuple[str, ...]) -> tuple[list[Column], list[Column]]:
-    """The payload fields behind some columns, and the columns themselves.
-
-    They are cached because building them takes hundreds of calls into the JVM.
-    """
+    """The payload fields behind some columns, and the columns themselves."""
     builders = {**_TABLE_COLUMNS[feed], **_EXTRA_COLUMNS.get(feed, {})}
     payload = Payload(feed)
     columns = [builders[name](payload).alias(name) for name in names or _TABLE_COLUMNS[feed]]

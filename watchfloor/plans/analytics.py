@@ -20,7 +20,9 @@ ROLLUPS = ("kpi_monthly", "alert_volume_by_source_monthly", "alert_reviews_by_sh
 LAYERS = {"staging": STAGING, "fact": FACTS, "rollup": ROLLUPS}
 TABLES = (*STAGING, *FACTS, *ROLLUPS)
 
-# The staged columns from which an alert's review is taken.
+# The staged columns behind an alert's matches, its part in the KPIs and its review.
+_ALERT_MATCHING = ("source_product", "hostname")
+ALERT_KPIS = ("event_at", "resolution")
 ALERT_REVIEW = ("reviewed_at", "reviewed_by")
 _CASE_REVIEW = ("opened_at", "assigned_analyst")
 
@@ -67,14 +69,30 @@ class Analytics:
         """The alert facts with at least what follows from these staged columns; by default all."""
         if "fact_alerts" in self._given:
             return self._given["fact_alerts"]
-        reviewed = not columns or "reviewed_at" in columns
         return facts.fact_alerts(
-            self.staged(ALERTS, *(("source_product", "hostname", *columns) if columns else ())),
-            self.staged(CASES, "source_alert_ref", *(_CASE_REVIEW if reviewed else ())),
+            self.staged(ALERTS, *_ALERT_MATCHING, *columns) if columns else self.staged(ALERTS),
+            self.staged(CASES, "source_alert_ref", *_CASE_REVIEW),
             self.staged(SYSTEMS, "hostname"),
             self._rules,
         )
 
+    def countable_alerts(self, *columns: str) -> DataFrame:
+        """Like ``alert_facts``, but where they have to be derived, with weighted rows."""
+        if "fact_alerts" in self._given:
+            return self._given["fact_alerts"]
+        for_review = _CASE_REVIEW if "reviewed_at" in columns else ()
+        return facts.weighted_alert_facts(
+            self.staged(ALERTS, *_ALERT_MATCHING, *columns),
+            self.staged(CASES, "source_alert_ref", *for_review),
+            self.staged(SYSTEMS, "hostname"),
+            self._rules,
+        )
+
+    def counted_once(self, *columns: str) -> Analytics:
+        """The same analytics with ``countable_alerts`` stored, for several rollups to share."""
+        ids = ("source_alert_id", "system_id", "linked_case_id")
+        return self.given(fact_alerts=scratch.spool(self.countable_alerts(*columns).drop(*ids)))
+
     def incident_facts(self, *, detection: bool = False, closing_run: bool = False) -> DataFrame:
         """The incident facts, with the columns that need alerts or runs only if asked for."""
         if "fact_incidents" in self._given:
@@ -88,19 +106,20 @@ class Analytics:
 
     def run_facts(self) -> DataFrame:
         tables = self.staged_once(RUNS)
-        return facts.fact_automation_runs(tables["stg_runs"], tables.incident_facts(closing_run=True))
+        return facts.fact_automation_runs(
+            tables["stg_runs"], tables.incident_facts(closing_run=True)
+        )
 
     def monthly(self, *measures: str) -> DataFrame:
-        """The rows of ``kpi_monthly`` with only these additive measures, which takes fewer joins."""
+        """The rows of ``kpi_monthly`` with only these additive measures, and so fewer joins."""
         if "kpi_monthly" in self._given:
             return self._given["kpi_monthly"].select(*kpis.KPI_KEY, *measures)
         detection = not set(measures).isdisjoint(kpis.RATIOS["mean_mttd_minutes"])
-        counted = ("event_at", "resolution")
-        tables = self.staged_once(ALERTS, "source_product", "hostname", *counted) if detection else self
+        tables = self.staged_once(ALERTS, *_ALERT_MATCHING, *ALERT_KPIS) if detection else self
         if set(measures).isdisjoint(kpis.ALERT_MEASURES):
             alert_months = kpis.alerting_months(tables.staged(ALERTS, "event_at"))
         else:
-            alert_months = kpis.alert_monthly(tables.alert_facts(*counted))
+            alert_months = kpis.alert_monthly(tables.countable_alerts(*ALERT_KPIS))
         incident_months = kpis.incident_monthly(tables.incident_facts(detection=detection))
         return kpis.monthly_grid(incident_months, alert_months, tables["stg_systems"], measures)
 
@@ -119,9 +138,9 @@ _DEFINITIONS: dict[str, Callable[[Analytics], DataFrame]] = {
     "fact_customer_systems": lambda tables: facts.fact_customer_systems(tables["stg_systems"]),
     "kpi_monthly": lambda tables: kpis.with_ratios(tables.monthly(*kpis.MEASURES)),
     "alert_volume_by_source_monthly": lambda tables: kpis.alert_volume_by_source_monthly(
-        tables.alert_facts("event_at")
+        tables.countable_alerts("event_at")
     ),
     "alert_reviews_by_shift": lambda tables: kpis.alert_reviews_by_shift(
-        tables.alert_facts(*ALERT_REVIEW)
+        tables.countable_alerts(*ALERT_REVIEW)
     ),
 }

@@ -68,7 +68,7 @@ def build_analytics(
             that it had finished.
         after_layer: Called with the name of each layer once it is written.
     """
-    raw = warehouse.published_raw() if raw is None else raw
+    raw = warehouse.raw.published() if raw is None else raw
     own_raw = isinstance(raw, Release) and raw.root == warehouse.raw.root
     draft = warehouse.analytics.replacement(
         run_id, raw_release=raw.number if own_raw else None, rules=asdict(rules)

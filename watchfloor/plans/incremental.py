@@ -37,7 +37,7 @@ def refresh_analytics(warehouse: Warehouse) -> Release:
     The rules of the published build carry over. If the raw tables were fully reloaded since, or
     the analytics weren't built from them, there is nothing to build on and all is rebuilt.
     """
-    raw, before = warehouse.published_raw(), warehouse.analytics.current()
+    raw, before = warehouse.raw.published(), warehouse.analytics.current()
     built_from = before.notes.get("raw_release")
     if built_from == raw.number:
         return before

@@ -34,7 +34,9 @@ class LoadRejected(ValueError):
         offered_rows: The number of rows offered for each feed.
     """
 
-    def __init__(self, violations: dict[tuple[str, str], int], offered_rows: dict[str, int]) -> None:
+    def __init__(
+        self, violations: dict[tuple[str, str], int], offered_rows: dict[str, int]
+    ) -> None:
         broken = ", ".join(f"{feed} {rule}: {rows}" for (feed, rule), rows in violations.items())
         super().__init__(f"Load refused, rows that break each rule: {broken}")
         self.violations = violations
@@ -61,7 +63,9 @@ def reload_raw(
 
     def write_and_check(feed: Feed) -> dict[tuple[str, str], int]:
         checks = Observation()
-        counts = [F.count_if(broken).alias(rule) for rule, broken in records.row_rules(feed).items()]
+        counts = [
+            F.count_if(broken).alias(rule) for rule, broken in records.row_rules(feed).items()
+        ]
         landed = records.land(exports[feed.name], feed, extracted_at)
         stored = draft.write(feed.name, landed.observe(checks, *counts), key=[feed.id_column])
         repeats = records.duplicate_ids(records.as_records({feed.name: stored})).collect()
@@ -98,7 +102,7 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> Release:
     holds ``changes``, the inserted and updated records. Only those are written; the stored rows
     stay where they are.
     """
-    stored = warehouse.published_raw()
+    stored = warehouse.raw.published()
     draft = warehouse.raw.amendment(stored)
     screened = scratch.spool(delivery_ops.screen(spread(deliveries, "delivery_id")))
     loadable = F.col("reason").isNull()

@@ -26,7 +26,7 @@ _COUNTED_COLUMNS = {
 
 def since_release(warehouse: Warehouse, number: int) -> DataFrame:
     """The KPI values of an earlier analytics release that differ in the current one."""
-    earlier, current = warehouse.analytics.release(number), warehouse.published_analytics()
+    earlier, current = warehouse.analytics.release(number), warehouse.analytics.published()
     return dashboard.kpi_restatements(earlier["kpi_monthly"], current["kpi_monthly"])
 
 
@@ -47,7 +47,9 @@ def preview(
     def stage_stored(feed: Feed) -> DataFrame:
         return scratch.spool(Analytics(raw).staged(feed, *_COUNTED_COLUMNS[feed]))
 
-    changes, *staged = run_all(spark, find_changes, *(partial(stage_stored, feed) for feed in feeds))
+    changes, *staged = run_all(
+        spark, find_changes, *(partial(stage_stored, feed) for feed in feeds)
+    )
     before, after = {}, {}
     for feed, stored in zip(feeds, staged):
         changed = staging.stage(feed, records.as_raw(changes, feed), *_COUNTED_COLUMNS[feed])

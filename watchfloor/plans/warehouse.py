@@ -6,16 +6,12 @@ from pyspark.sql import SparkSession
 
 from watchfloor.plans.analytics import FACTS, ROLLUPS
 from watchfloor.sources import scratch
-from watchfloor.sources.store import Release, TableStore
+from watchfloor.sources.store import NothingPublished, Release, TableStore
 
 # What SQL users get to see. Raw payloads and staging tables stay out of it.
 SERVED_TABLES = (*FACTS, *ROLLUPS)
 
 
-class NothingPublished(LookupError):
-    """A job needs a layer that no earlier job has published."""
-
-
 class Warehouse:
     """Two stores, each of which changes all its tables at once.
 
@@ -29,12 +25,6 @@ class Warehouse:
         self.raw = TableStore(spark, f"{self.root}/raw")
         self.analytics = TableStore(spark, f"{self.root}/analytics")
 
-    def published_raw(self) -> Release:
-        return self._published(self.raw, "raw tables")
-
-    def published_analytics(self) -> Release:
-        return self._published(self.analytics, "analytics tables")
-
     def raw_behind(self, analytics: Release) -> Release:
         """The raw tables as they were when an analytics release was built from them."""
         number = analytics.notes.get("raw_release")
@@ -47,12 +37,6 @@ class Warehouse:
 
         The views belong to the session and stay on that release until registered again.
         """
-        release = self.published_analytics()
+        release = self.analytics.published()
         for name in SERVED_TABLES:
             release[name].createOrReplaceTempView(name)
-
-    def _published(self, store: TableStore, what: str) -> Release:
-        release = store.current()
-        if not release:
-            raise NothingPublished(f"No {what} have been published under {self.root}")
-        return release

@@ -11,7 +11,7 @@ from watchfloor.feeds import FORTI_EDR, FORTI_SIEM, SENTINEL_ONE
 from watchfloor.functions.labels import TRUE_POSITIVE
 from watchfloor.operators import dashboard, kpis
 from watchfloor.operators.dashboard import Filters
-from watchfloor.plans.analytics import Analytics
+from watchfloor.plans.analytics import ALERT_KPIS, ALERT_REVIEW, Analytics
 
 SAVED_FILTERS = Filters(
     first_month=date(2024, 4, 1),
@@ -37,7 +37,7 @@ def scorecard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall false-positive, true-positive and escalation rates."""
-    alerts = Analytics.over(spark, data_dir).alert_facts("event_at", "resolution")
+    alerts = Analytics.over(spark, data_dir).countable_alerts(*ALERT_KPIS)
     return dashboard.scorecard_rates(kpis.alert_monthly(alerts).dropna(subset="metric_month"))
 
 
@@ -96,7 +96,7 @@ def filtered_dashboard(
     spark: SparkSession, data_dir: str, filters: Filters = SAVED_FILTERS
 ) -> DataFrame:
     """The volume, source-mix and workload cards, each under the filters that apply to it."""
-    tables = Analytics.over(spark, data_dir)
+    tables = Analytics.over(spark, data_dir).counted_once(*ALERT_KPIS, *ALERT_REVIEW)
     return dashboard.filtered_dashboard(
         tables.monthly("total_alert_volume"),
         tables["alert_volume_by_source_monthly"],

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.feeds import ALERTS
 from watchfloor.operators import detections, itemsets, sketches
 from watchfloor.operators.detections import DETECTION
-from watchfloor.plans.analytics import Analytics
+from watchfloor.plans.analytics import ALERT_REVIEW, Analytics
 from watchfloor.sources import scratch
 
 
@@ -64,7 +64,8 @@ def approx_alerting_hosts(spark: SparkSession, data_dir: str, root: str | None =
 
 def approx_review_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the minutes from alert to review, per product and shift."""
-    return sketches.approx_review_delay_percentiles(Analytics.over(spark, data_dir)["fact_alerts"])
+    alerts = Analytics.over(spark, data_dir).alert_facts("event_at", *ALERT_REVIEW)
+    return sketches.approx_review_delay_percentiles(alerts)
 
 
 def approx_noisiest_hosts(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES
 from watchfloor.functions import utc
-from watchfloor.models import false_positives, forecast, host_clusters, resolution_time, unusual_days
+from watchfloor.models import (
+    false_positives,
+    forecast,
+    host_clusters,
+    resolution_time,
+    unusual_days,
+)
 from watchfloor.operators.detections import DETECTION
 from watchfloor.plans.analytics import Analytics
 from watchfloor.sources import scratch
@@ -36,7 +42,9 @@ def predict_false_positives(
     staged = Analytics.over(spark, data_dir).staged(ALERTS, *false_positives.ALERT_COLUMNS)
     alerts = scratch.spool(staged)
     earlier = F.col("event_at") < utc.instant(cutoff)
-    model = _saved(spark, false_positives.train(alerts.where(earlier)), "false_positive_model", root)
+    model = _saved(
+        spark, false_positives.train(alerts.where(earlier)), "false_positive_model", root
+    )
     scored = scratch.spool(false_positives.score(model, alerts.where(~earlier)))
     log.info("Area under the ROC curve: %s", false_positives.area_under_roc(scored))
     return scored

@@ -12,7 +12,7 @@ from watchfloor.feeds import ALERTS, CASES, RUNS
 from watchfloor.operators import kpis, profiling, quality, records
 from watchfloor.operators.sizing import spread
 from watchfloor.plans import audit, build
-from watchfloor.plans.analytics import ALERT_REVIEW, Analytics
+from watchfloor.plans.analytics import ALERT_KPIS, ALERT_REVIEW, Analytics
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources import scratch
 from watchfloor.sources.readers import RawFolder
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def check_system_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of alert facts, and of those whose host isn't in the inventory."""
-    return quality.check_system_resolution(Analytics.over(spark, data_dir).alert_facts("hostname"))
+    return quality.check_system_resolution(Analytics.over(spark, data_dir).countable_alerts())
 
 
 def check_mttd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +63,6 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_alert_facts(spark: SparkSession, data_dir: str, *columns: str) -> Analytics:
-    """Analytics whose alert facts are stored once, for both sides of a reconciliation to count."""
-    tables = Analytics.over(spark, data_dir)
-    alerts = tables.alert_facts(*columns).drop("source_alert_id", "system_id", "linked_case_id")
-    return tables.given(fact_alerts=scratch.spool(alerts))
-
-
 def _reported(subject: str, comparison: DataFrame) -> DataFrame:
     comparison, found = scratch.measure(
         comparison, rows=F.count("*"), mismatched=F.count_if("mismatched")
@@ -81,14 +74,14 @@ def _reported(subject: str, comparison: DataFrame) -> DataFrame:
 
 def reconcile_alert_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table's alert volume beside the per-product rollup's. Logs the mismatches."""
-    tables = _with_alert_facts(spark, data_dir, "event_at", "resolution")
+    tables = Analytics.over(spark, data_dir).counted_once(*ALERT_KPIS)
     kpi, volume = tables.monthly("total_alert_volume"), tables["alert_volume_by_source_monthly"]
     return _reported("Alert volume", quality.reconcile_alert_volume(kpi, volume))
 
 
 def reconcile_shift_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shift rollup beside a recount from the alert facts. Logs the mismatches."""
-    tables = _with_alert_facts(spark, data_dir, *ALERT_REVIEW)
+    tables = Analytics.over(spark, data_dir).counted_once(*ALERT_REVIEW)
     reviews, alerts = tables["alert_reviews_by_shift"], tables["fact_alerts"]
     return _reported("Shift reviews", quality.reconcile_shift_reviews(reviews, alerts))
 
@@ -102,7 +95,7 @@ def reconcile_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_kpis_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant, every difference between the raw record counts and the KPI totals."""
-    tables = _with_alert_facts(spark, data_dir, "event_at", "resolution")
+    tables = Analytics.over(spark, data_dir).counted_once(*ALERT_KPIS)
     return quality.reconcile_kpis_to_raw(
         tables.monthly("total_alert_volume", "incidents_per_month"),
         tables["fact_alerts"],

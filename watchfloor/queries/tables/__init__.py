@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.feeds import ALERTS, CASES, RUNS
 from watchfloor.operators import facts, kpis
-from watchfloor.plans.analytics import Analytics
+from watchfloor.plans.analytics import ALERT_KPIS, Analytics
 from watchfloor.rules import Rules
 
 
@@ -81,7 +81,7 @@ def incident_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert measures for the months that have any, with undated alerts in a null month."""
-    return kpis.alert_monthly(Analytics.over(spark, data_dir).alert_facts("event_at", "resolution"))
+    return kpis.alert_monthly(Analytics.over(spark, data_dir).countable_alerts(*ALERT_KPIS))
 
 
 def kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

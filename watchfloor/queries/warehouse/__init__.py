@@ -27,14 +27,19 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, root: str | None = Non
     """Load the four feeds, rebuild the analytics and return the published KPI table."""
     warehouse = Warehouse(spark, root)
     build.refresh_warehouse(spark, data_dir, warehouse.root)
-    return warehouse.published_analytics()["kpi_monthly"]
+    return warehouse.analytics.published()["kpi_monthly"]
 
 
 def ingest_raw(
-    spark: SparkSession, data_dir: str, root: str | None = None, extracted_at: datetime = EXTRACTED_AT
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    extracted_at: datetime = EXTRACTED_AT,
 ) -> DataFrame:
     """Reload the raw tables and return every stored record with a digest of its payload."""
-    raw = ingest.reload_raw(Warehouse(spark, root), readers.read_exports(spark, data_dir), extracted_at)
+    raw = ingest.reload_raw(
+        Warehouse(spark, root), readers.read_exports(spark, data_dir), extracted_at
+    )
     return records.with_payload_digest(records.as_records(raw))
 
 
@@ -46,7 +51,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_invalid_load(
     spark: SparkSession, data_dir: str, extracted_at: datetime = EXTRACTED_AT
 ) -> DataFrame:
-    """Load the feeds, offer the deliveries as a full reload a day later, and tell what is stored."""
+    """Load the feeds, offer the deliveries as a reload a day later, and tell what is stored."""
     warehouse = Warehouse(spark)
     ingest.reload_raw(warehouse, readers.read_exports(spark, data_dir), extracted_at)
 
@@ -58,7 +63,7 @@ def reject_invalid_load(
     except ingest.LoadRejected as refusal:
         log.warning("%s", refusal)
         accepted, offered = False, refusal.offered_rows
-    return records.ingest_summary(warehouse.published_raw()).select(
+    return records.ingest_summary(warehouse.raw.published()).select(
         "feed",
         mapped("feed", offered).cast("long").alias("offered_rows"),
         F.lit(accepted).alias("accepted"),
@@ -119,6 +124,6 @@ def restart_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     visible = list(warehouse.analytics.current())
 
     build.refresh_warehouse(spark, **run)
-    return quality.table_row_counts(warehouse.published_analytics()).select(
+    return quality.table_row_counts(warehouse.analytics.published()).select(
         "table_name", F.col("table_name").isin(visible).alias("visible_after_stop"), "row_count"
     )

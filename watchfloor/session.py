@@ -20,7 +20,9 @@ _DEFAULTS = {
 }
 
 
-def create_session(name: str = "watchfloor", settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(
+    name: str = "watchfloor", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. ``settings`` and the cluster's own override the SQL defaults."""
     at_start = {
         "spark.ui.enabled": "false",

@@ -12,6 +12,9 @@ from watchfloor.sources.files import Location
 
 _JSON_LINES_SUFFIXES = (".jsonl", ".jsonl.gz", ".json", ".json.gz")
 
+# A backlog is worked off in batches of this size, so that a failure repeats only one of them.
+_BYTES_PER_BATCH = 256 * 2**30
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps a table, as one Parquet file or a folder of them."""
@@ -75,7 +78,9 @@ def stream_deliveries(
 ) -> DataFrame:
     """The Parquet files that collectors drop in a folder, or one such file, as a stream."""
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so name the file by a pattern.

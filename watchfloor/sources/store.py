@@ -33,6 +33,10 @@ _FOLD_RATIO = 4
 _DELETED = "_deleted"
 
 
+class NothingPublished(LookupError):
+    """A job needs tables that no earlier job has published."""
+
+
 class Part(NamedTuple):
     """A folder of a table's rows. With ``deletions``, some only mark their key as deleted."""
 
@@ -123,7 +127,9 @@ class Draft(Release):
             raise ValueError(f"The key of {name} is {list(table.key)}, not {list(key)}")
         if replacing is not None:
             gone = replacing.select(*key).join(rows, list(key), "left_anti")
-            rows = rows.unionByName(gone.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
+            rows = rows.unionByName(
+                gone.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True
+            )
 
         added = self._write_part(name, table, rows)
         parts = [*table.parts, added] if added.rows else list(table.parts)
@@ -172,6 +178,13 @@ class TableStore:
         """What readers see now."""
         return self.release(self._latest_number())
 
+    def published(self) -> Release:
+        """Like ``current``, but an empty store is an error."""
+        release = self.current()
+        if not release.number:
+            raise NothingPublished(f"Nothing has been published in {self.root.uri}")
+        return release
+
     def release(self, number: int) -> Release:
         if number == 0:
             return Release(self.root, 0, {}, {})

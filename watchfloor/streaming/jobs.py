@@ -8,7 +8,10 @@ don't affect the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +22,7 @@ from watchfloor.operators.deliveries import VERSION, newest, staged
 from watchfloor.operators.inventory import HOST
 from watchfloor.plans import landing
 from watchfloor.sources import scratch
-from watchfloor.sources.store import TableStore
+from watchfloor.sources.store import Draft, TableStore
 from watchfloor.streaming import runner
 
 CURRENT_ALERTS = "current_alerts"
@@ -31,33 +34,53 @@ _UNKNOWN_HOST_ALERTS = "unknown_host_alerts"
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A job's table as of its last finished batch."""
-    return TableStore(spark, root).current()[name]
+    return TableStore(spark, root).published()[name]
+
+
+def _publishing(root: str, update: Callable[[Draft, DataFrame], object]) -> runner.BatchWriter:
+    """A batch writer that publishes whatever ``update`` changes as one release."""
+
+    def write_batch(batch: DataFrame) -> None:
+        draft = TableStore(batch.sparkSession, root).amendment()
+        update(draft, batch)
+        draft.publish()
+
+    return write_batch
+
+
+def _keep_greatest(
+    draft: Draft, batch: DataFrame, *, name: str, key: Sequence[str], order: Column
+) -> None:
+    """Upsert each key's row that is greatest in ``order``, unless the stored one is no less."""
+    offered = newest(batch, key, order)
+    if name in draft:
+        # Once stored, a small batch is known to be small. Its keys are then broadcast to the
+        # table's scan, and the table isn't shuffled.
+        offered = scratch.spool(offered)
+        rivals = draft[name].join(offered, list(key), "left_semi").select(
+            *key, order.alias("rival")
+        )
+        wins = F.col("rival").isNull() | (order > F.col("rival"))
+        offered = offered.join(rivals, list(key), "left").where(wins).select(*batch.columns)
+    draft.upsert(name, offered, key)
 
 
 def land_records(deliveries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Land each delivery once, in its feed's folder or in quarantine."""
-    return runner.start(deliveries, root, lambda batch: landing.land_deliveries(batch, root), every)
+    return runner.start(deliveries, root, partial(landing.land_deliveries, root=root), every)
 
 
 def current_alerts(deliveries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep every alert's newest version, normalised. An older one never overwrites it."""
-    key = ["source_alert_id"]
-
-    def upsert_newer(versions: DataFrame) -> None:
-        draft = TableStore(versions.sparkSession, root).amendment()
-        offered = newest(versions, key)
-        if CURRENT_ALERTS in draft:
-            version = F.struct(*VERSION)
-            stored = draft[CURRENT_ALERTS].select(*key, version.alias("stored"))
-            is_newer = F.col("stored").isNull() | (version > F.col("stored"))
-            offered = _beside_stored(offered, stored, key).where(is_newer).drop("stored")
-        draft.upsert(CURRENT_ALERTS, offered, key)
-        draft.publish()
-
-    return runner.start(staged(deliveries, ALERTS), root, upsert_newer, every)
+    update = partial(
+        _keep_greatest, name=CURRENT_ALERTS, key=["source_alert_id"], order=F.struct(*VERSION)
+    )
+    return runner.start(staged(deliveries, ALERTS), root, _publishing(root, update), every)
 
 
-def alert_volume_hourly(deliveries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def alert_volume_hourly(
+    deliveries: DataFrame, root: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the number of distinct alerts per hour of the event, tenant and product.
 
     Spark's state remembers the alerts already counted, so a batch costs what it holds, and only
@@ -73,13 +96,8 @@ def alert_volume_hourly(deliveries: DataFrame, root: str, every: str | None = No
         .groupBy(*key)
         .agg(F.count("*").alias("alert_count"))
     )
-
-    def upsert_counts(changed: DataFrame) -> None:
-        draft = TableStore(changed.sparkSession, root).amendment()
-        draft.upsert(ALERT_VOLUME_HOURLY, changed, key)
-        draft.publish()
-
-    return runner.start(counts, root, upsert_counts, every, output_mode="update")
+    write = _publishing(root, lambda draft, hours: draft.upsert(ALERT_VOLUME_HOURLY, hours, key))
+    return runner.start(counts, root, write, every, output_mode="update")
 
 
 def escalations(
@@ -88,7 +106,7 @@ def escalations(
     """Keep, for each case and the alert it cites, the fewest minutes from alert to opening.
 
     Either may arrive first, however long before the other. Polls that repeat a known time are
-    dropped ahead of the join, so a record's versions don't pair up with the other's.
+    dropped ahead of the join, so the versions of two records don't pair up.
     """
     key = ["source_case_id", "source_alert_id"]
     alerts = staged(deliveries, ALERTS, "event_at").select("source_alert_id", "event_at")
@@ -101,21 +119,10 @@ def escalations(
         .distinct()
         .join(alerts.dropna().distinct(), "source_alert_id")
         .where(delay.between(0, within_hours * utc.MICROS_PER_HOUR))
+        .select(*key, (delay / utc.MICROS_PER_MINUTE).alias("minutes_to_escalate"))
     )
-
-    def upsert_faster(found: DataFrame) -> None:
-        draft = TableStore(found.sparkSession, root).amendment()
-        fastest = found.groupBy(*key).agg(
-            F.min(utc.minutes_between("event_at", "opened_at")).alias("minutes_to_escalate")
-        )
-        if ESCALATIONS in draft:
-            stored = draft[ESCALATIONS].withColumnRenamed("minutes_to_escalate", "stored")
-            is_faster = F.col("stored").isNull() | (F.col("minutes_to_escalate") < F.col("stored"))
-            fastest = _beside_stored(fastest, stored, key).where(is_faster).drop("stored")
-        draft.upsert(ESCALATIONS, fastest, key)
-        draft.publish()
-
-    return runner.start(matches, root, upsert_faster, every)
+    update = partial(_keep_greatest, name=ESCALATIONS, key=key, order=-F.col("minutes_to_escalate"))
+    return runner.start(matches, root, _publishing(root, update), every)
 
 
 def unknown_hosts(
@@ -128,37 +135,27 @@ def unknown_hosts(
     """
     alert_key = [*HOST, "source_alert_id"]
     known = scratch.spool(systems.select("hostname").distinct())
-    span = (F.min("first_event_at").alias("first_event_at"), F.max("last_event_at").alias("last_event_at"))
 
-    def upsert_hosts(alerts: DataFrame) -> None:
-        draft = TableStore(alerts.sparkSession, root).amendment()
-        sightings = (
-            alerts.withColumns({"first_event_at": F.col("event_at"), "last_event_at": F.col("event_at")})
+    def time_span(first: str = "first_event_at", last: str = "last_event_at") -> list[Column]:
+        return [F.min(first).alias("first_event_at"), F.max(last).alias("last_event_at")]
+
+    def update(draft: Draft, alerts: DataFrame) -> None:
+        arrived = (
+            alerts.dropna(subset="hostname")
             .groupBy(*alert_key)
-            .agg(*span)
-            .dropna(subset="hostname")
+            .agg(*time_span("event_at", "event_at"))
             .join(known, "hostname", "left_anti")
         )
         if _UNKNOWN_HOST_ALERTS in draft:
-            sightings = scratch.spool(sightings)
-            earlier = draft[_UNKNOWN_HOST_ALERTS].join(sightings, alert_key, "left_semi")
-            merged = sightings.unionByName(earlier).groupBy(*alert_key).agg(*span)
+            arrived = scratch.spool(arrived)
+            earlier = draft[_UNKNOWN_HOST_ALERTS].join(arrived, alert_key, "left_semi")
+            merged = arrived.unionByName(earlier).groupBy(*alert_key).agg(*time_span())
             draft.upsert(_UNKNOWN_HOST_ALERTS, merged, alert_key)
-            of_touched_hosts = joins.restrict(draft[_UNKNOWN_HOST_ALERTS], sightings, HOST)
+            of_touched_hosts = joins.restrict(draft[_UNKNOWN_HOST_ALERTS], arrived, HOST)
         else:
-            of_touched_hosts = draft.write(_UNKNOWN_HOST_ALERTS, sightings, alert_key)
-        hosts = of_touched_hosts.groupBy(*HOST).agg(F.count("*").alias("alert_count"), *span)
+            of_touched_hosts = draft.write(_UNKNOWN_HOST_ALERTS, arrived, alert_key)
+        hosts = of_touched_hosts.groupBy(*HOST).agg(F.count("*").alias("alert_count"), *time_span())
         draft.upsert(UNKNOWN_HOSTS, hosts, HOST)
-        draft.publish()
-
-    return runner.start(staged(deliveries, ALERTS, "hostname", "event_at"), root, upsert_hosts, every)
 
-
-def _beside_stored(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Left join a batch to a far larger table, which is filtered by the batch's keys first.
-
-    Storing the batch tells Spark its true size, so a small one is broadcast to the table's scan
-    and the table isn't shuffled.
-    """
-    batch = scratch.spool(batch)
-    return batch.join(stored.join(batch, key, "left_semi"), key, "left").select(*batch.columns, "stored")
+    alerts = staged(deliveries, ALERTS, "hostname", "event_at")
+    return runner.start(alerts, root, _publishing(root, update), every)

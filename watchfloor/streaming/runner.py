@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.session import is_single_machine
 
+BatchWriter = Callable[[DataFrame], None]
+
 # No record is ever too late to count, so state is never evicted and has to live on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,7 +27,7 @@ _STARTING = threading.Lock()
 def start(
     rows: DataFrame,
     root: str,
-    write_batch: Callable[[DataFrame], None],
+    write_batch: BatchWriter,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
