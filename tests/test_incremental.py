@@ -12,6 +12,7 @@ from tests.compare import assert_rows, by_key, rows_of
 from tests.records import LOADED_AT, DataSet, at, delivery, iso, sighting, system, write_deliveries
 from watchfloor.feeds import ALERTS
 from watchfloor.operators import records
+from watchfloor.parallel import run_each
 from watchfloor.plans import ingest, restatements
 from watchfloor.plans.analytics import TABLES
 from watchfloor.plans.build import build_analytics
@@ -47,10 +48,13 @@ def merge(spark, tmp_path):
 def assert_equals_rebuild(warehouse, rules=DEFAULT_RULES):
     refreshed = warehouse.analytics.published()
     rebuilt = build_analytics(Warehouse(warehouse.spark), warehouse.raw.published(), rules=rules)
-    for name in TABLES:
+
+    def compare(name):
         assert refreshed[name].dtypes == rebuilt[name].dtypes
         assert_rows(refreshed[name], rows_of(rebuilt[name]))
 
+    run_each(warehouse.spark, compare, TABLES)
+
 
 @pytest.mark.parametrize(
     "rules", [DEFAULT_RULES, Rules(tenant_scoped=True)], ids=["plain", "scoped"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from datetime import date, timedelta
 
 import numpy as np
@@ -30,11 +30,8 @@ def area_under_roc(scores, positive):
     return (ranks[positive].sum() - count * (count + 1) / 2) / (count * (~positive).sum())
 
 
-def test_false_positive_scores_beat_each_detections_own_history(
-    spark, sample_dir, tmp_path, caplog
-):
-    with caplog.at_level(logging.INFO, "watchfloor"):
-        scored = models.predict_false_positives(spark, sample_dir, str(tmp_path)).toPandas()
+def test_false_positive_scores_beat_each_detections_own_history(spark, sample_dir, tmp_path):
+    scored = models.predict_false_positives(spark, sample_dir, str(tmp_path)).toPandas()
     alerts = frame("stg_alerts", sample_dir)
     assert sorted(scored.source_alert_id) == sorted(
         alerts.source_alert_id[alerts.event_at >= CUTOFF]
@@ -49,7 +46,8 @@ def test_false_positive_scores_beat_each_detections_own_history(
     baseline = held_out.detection.map(training.groupby("detection").is_false.mean())
     quality = area_under_roc(held_out.false_positive_probability, held_out.is_false)
     assert quality > area_under_roc(baseline.fillna(training.is_false.mean()), held_out.is_false)
-    assert caplog.records[-1].args[0] == pytest.approx(quality, abs=0.002)
+    reported = json.loads((tmp_path / "false_positive_model" / "quality.json").read_text())
+    assert reported["area_under_roc"] == pytest.approx(quality, abs=0.002)
 
     saved = PipelineModel.load(f"{tmp_path}/false_positive_model")
     again = false_positives.score(saved, tables.stg_alerts(spark, sample_dir)).toPandas()

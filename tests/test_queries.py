@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_matches_sql
+from watchfloor.parallel import run_each
 from watchfloor.queries import sql
 from watchfloor.queries.catalog import all_queries
 
@@ -13,19 +14,29 @@ EXACT = [name for name in QUERIES if name in sql.definitions()]
 INEXACT = [name for name in QUERIES if name not in EXACT]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql.statement(name), sample_dir)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_awkward_data_on_the_paths_for_large_tables(spark, awkward_dir, without_broadcast, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql.statement(name), awkward_dir)
+@pytest.fixture(scope="module")
+def trials(spark, sample_dir, awkward_dir, empty_dir):
+    """Data sets, each with a session of its own so that they can be tried at the same time."""
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return {
+        "the sample tables": (spark.newSession(), sample_dir),
+        "awkward data without broadcasts": (as_if_large, awkward_dir),
+        "empty tables": (spark.newSession(), empty_dir),
+    }
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), sql.statement(name), empty_dir)
+def test_query_matches_its_definition(spark, trials, name):
+    def attempt(trial):
+        session, folder = trials[trial]
+        try:
+            assert_matches_sql(QUERIES[name](session, folder), sql.statement(name), folder)
+        except Exception as error:
+            error.add_note(f"On {trial}")
+            raise
+
+    run_each(spark, attempt, trials)
 
 
 @pytest.mark.parametrize("name", INEXACT)

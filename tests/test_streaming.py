@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+import time
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -110,8 +113,8 @@ def test_landing_completes_a_batch_that_was_only_partly_committed(spark, tmp_pat
 
 
 def test_an_escalation_is_found_in_any_order_and_only_gets_faster(spark, inbox, catch_up, root):
-    def opened(number, name, time):
-        history = trail((time, "ana", samples.OPENED))
+    def opened(number, name, moment):
+        history = trail((moment, "ana", samples.OPENED))
         return delivery(
             number, "2025-01-02", case(name, case_soc_id="al", modification_history=history)
         )
@@ -147,3 +150,26 @@ def test_a_continuous_job_picks_up_new_files(spark, inbox, root):
     finally:
         query.stop()
     assert spark.conf.getAll == settings
+
+
+def test_landing_ignores_the_uncommitted_files_of_a_job_that_was_killed(
+    spark, tmp_path, awkward_dir
+):
+    delivered = readers.read_deliveries(spark, readers.deliveries_in(awkward_dir))
+    whole, killed = tmp_path / "whole", tmp_path / "killed"
+    landing.land_deliveries(delivered, str(whole))
+    shutil.copytree(whole, killed / "_temporary" / "0" / "task_202501010000_0001_m_000000")
+
+    landing.land_deliveries(delivered, str(killed))
+    landing.land_deliveries(delivered.limit(0), str(killed))
+    expected = rows_of(landing.read_landed(spark, str(whole)))
+    assert_rows(landing.read_landed(spark, str(killed)), expected)
+
+
+def test_a_file_that_turns_up_with_an_old_date_still_counts(spark, inbox, catch_up, root):
+    for number, age in enumerate([0, 0, timedelta(days=400).total_seconds()]):
+        arrived = [delivery(number, "2025-01-02", sighting(f"al{number}", None))]
+        path = write_deliveries(arrived, inbox / f"{number}.parquet")
+        os.utime(path, (time.time() - age,) * 2)
+        catch_up(jobs.current_alerts)
+    assert jobs.read_table(spark, root, jobs.CURRENT_ALERTS).count() == 3

@@ -106,10 +106,8 @@ def stream(args: argparse.Namespace) -> None:
 
 def unused(args: argparse.Namespace) -> None:
     """List the table folders that none of the latest releases uses. Nothing is deleted."""
-    warehouse = _warehouse(args)
-    for store in (warehouse.raw, warehouse.analytics):
-        for folder in store.unused_folders(args.keep):
-            print(folder)
+    for folder in _warehouse(args).unused_folders(args.keep):
+        print(folder)
 
 
 def query(args: argparse.Namespace) -> None:

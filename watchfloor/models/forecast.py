@@ -7,7 +7,7 @@ few alerts for a weekly rhythm of their own, so the factors come from all tenant
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,43 +20,46 @@ from watchfloor.sources import scratch
 _LEAST_TRUST = 0.05
 
 
-def weekday_factors(totals: Mapping[date, int], first: date, last: date) -> list[float]:
-    """Each weekday's volume relative to the average day, Monday first.
+def weekly_rhythm(totals: Mapping[int, int], first: int, last: int) -> list[float]:
+    """Each weekday's volume relative to the average day, indexed by the day's number modulo 7.
 
     The factors are drawn towards 1 as far as day-to-day noise could explain them, so that one
     alert storm doesn't brand its weekday.
     """
-    days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
-    if len(days) < 7:
+    days = np.arange(first, last + 1)
+    if len(days) < 2:
         return [1.0] * 7
     counts = np.array([totals.get(day, 0) for day in days], dtype=float)
-    weekdays = np.array([day.weekday() for day in days])
-    means = np.array([counts[weekdays == weekday].mean() for weekday in range(7)])
-    noise = (counts - means[weekdays]).var() * 7 / len(days)
+    means = np.full(7, counts.mean())
+    for weekday in np.unique(days % 7):
+        means[weekday] = counts[days % 7 == weekday].mean()
+    noise = (counts - means[days % 7]).var() * 7 / len(days)
     trust = max(1 - noise / means.var(), _LEAST_TRUST) if means.var() else 0.0
     return (1 + trust * (means / counts.mean() - 1)).tolist()
 
 
 def forecast_alert_volume(alerts: DataFrame, last_known: date, days: int = 28) -> DataFrame:
     """Forecasts for the days after ``last_known``, from nothing later, beside the true counts."""
-    day, count = F.col("event_date"), F.col("alert_count")
-    known = day <= last_known
+    day, count = F.unix_date("event_date"), F.col("alert_count")
+    last = (last_known - date(1970, 1, 1)).days
     daily = scratch.checkpoint(daily_volume(alerts))
-    totals = dict(daily.where(known).groupBy(day).agg(F.sum(count)).collect())
-    first = min(totals, default=last_known)
-    factors = F.lit(weekday_factors(totals, first, last_known))
+    history = daily.where(day <= last)
+
+    # One number per calendar day is all that leaves the cluster.
+    totals = dict(history.groupBy(day).agg(F.sum(count)).collect())
+    first = min(totals, default=last)
+    factor = F.get(F.lit(weekly_rhythm(totals, first, last)), F.pmod(day, 7))
 
-    levels = daily.where(known).groupBy("tenant_id").agg(
-        (F.sum(count) / ((last_known - first).days + 1)).alias("level")
-    )
-    ahead = levels.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
     return (
-        ahead.withColumn("event_date", F.date_add(F.lit(last_known), "ahead"))
-        .join(daily.where(~known), ["tenant_id", "event_date"], "left")
+        history.groupBy("tenant_id")
+        .agg((F.sum(count) / (last - first + 1)).alias("level"))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .withColumn("event_date", F.date_from_unix_date(F.col("ahead") + last))
+        .join(daily.where(day > last), ["tenant_id", "event_date"], "left")
         .select(
             "tenant_id",
-            day.alias("forecast_date"),
+            F.col("event_date").alias("forecast_date"),
             F.coalesce(count, F.lit(0)).alias("actual_alerts"),
-            (F.col("level") * F.get(factors, F.weekday(day))).alias("forecast_alerts"),
+            (F.col("level") * factor).alias("forecast_alerts"),
         )
     )

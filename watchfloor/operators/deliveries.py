@@ -20,6 +20,8 @@ from watchfloor.operators import records, staging, timelines
 from watchfloor.operators.payloads import unreadable_fields
 from watchfloor.operators.records import RECORD_COLUMNS, RECORD_KEY
 from watchfloor.operators.sizing import spread
+from watchfloor.parallel import run_each
+from watchfloor.sources import scratch
 
 # What decides between versions of a record: the later poll, then the later delivery.
 VERSION = ("extracted_at", "delivery_id")
@@ -125,15 +127,24 @@ def alert_state_history(raw_alerts: DataFrame, deliveries: DataFrame) -> DataFra
     stored row wins, then the later delivery.
     """
     key = ["source_alert_id"]
-    stored = staging.stage(ALERTS, spread(raw_alerts, *key), *ALERT_STATE, keep=["extracted_at"])
-    versions = (
-        stored.unionByName(staged(deliveries, ALERTS, *ALERT_STATE), allowMissingColumns=True)
-        .withColumnRenamed("extracted_at", "valid_from")
-        .drop("tenant_id")
+    version = (*key, F.col("extracted_at").alias("valid_from"), *ALERT_STATE)
+    parsed = staging.stage(ALERTS, spread(raw_alerts, *key), *ALERT_STATE, keep=["extracted_at"])
+    polled = staged(deliveries, ALERTS, *ALERT_STATE).select(*version, "delivery_id")
+    stored, polled = run_each(
+        raw_alerts.sparkSession, scratch.spool, [parsed.select(*version), polled]
     )
+
+    # Most alerts are never polled again. They have one state and skip the sorting below.
+    polled_ids = polled.select(*key).distinct()
+    settled = stored.join(polled_ids, key, "left_anti")
+    versions = polled.unionByName(
+        stored.join(polled_ids, key, "left_semi"), allowMissingColumns=True
+    )
+
     stored_first = F.struct(F.col("delivery_id").isNull(), "delivery_id")
     polls = newest(versions, [*key, "valid_from"], stored_first).drop("delivery_id")
     states = timelines.keep_changes(polls, key, "valid_from", F.struct(*ALERT_STATE))
-    return timelines.as_periods(states, key, "valid_from", "valid_to").select(
+    periods = timelines.as_periods(states, key, "valid_from", "valid_to")
+    return periods.unionByName(settled, allowMissingColumns=True).select(
         *key, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *ALERT_STATE
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # What one task is given where the library deals out rows itself.
@@ -32,3 +34,14 @@ def spread(payloads: DataFrame, *keys: str) -> DataFrame:
     if size >= _FEW_SCAN_TASKS_BYTES or tasks < 2:
         return payloads
     return payloads.repartition(tasks, *keys)
+
+
+def gather_for_writing(rows: DataFrame, folders: Sequence[str], source: DataFrame) -> DataFrame:
+    """Bring each output folder's rows together, so that it gets few files.
+
+    Rebalancing splits a folder that gets most of the rows. But it would leave all folders of a
+    small ``source`` to one task, so those are shared out among the cores.
+    """
+    if estimated_bytes(source) >= _FEW_SCAN_TASKS_BYTES:
+        return rows.hint("rebalance", *folders)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)

@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType
 from watchfloor.feeds import DELIVERY_SCHEMA
 from watchfloor.functions import utc
 from watchfloor.operators import deliveries as delivery_ops
+from watchfloor.operators import sizing
 from watchfloor.plans.ingest import QUARANTINE
 from watchfloor.sources.files import Location
 
@@ -51,8 +54,13 @@ def land_deliveries(deliveries: DataFrame, root: str) -> None:
         fresh = fresh.join(landed, "delivery_id", "left_anti")
     destination = F.when(F.col("reason").isNull(), F.col("feed")).otherwise(QUARANTINE)
     routed = delivery_ops.screen(fresh).withColumn("destination", destination)
-    # Rebalancing gives each folder few files, yet still splits a folder that gets most rows.
-    routed.hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS).parquet(root, mode="append")
+    (
+        sizing.gather_for_writing(routed, _FOLDERS, source=deliveries)
+        .write.partitionBy(*_FOLDERS)
+        # Jobs that share an attempt id also commit what a killed one left behind, doubling it.
+        .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        .parquet(root, mode="append")
+    )
 
 
 def _folders_in_use(batch: DataFrame, root: str) -> list[str]:

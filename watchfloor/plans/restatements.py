@@ -42,7 +42,8 @@ def preview(
 
     def find_changes() -> DataFrame:
         stored = {feed.name: raw[feed.name] for feed in feeds}
-        return scratch.spool(delivery_ops.changes(stored, delivery_ops.accepted(deliveries, feeds)))
+        loadable = scratch.spool(delivery_ops.accepted(deliveries, feeds))
+        return scratch.spool(delivery_ops.changes(stored, loadable))
 
     def stage_stored(feed: Feed) -> DataFrame:
         return scratch.spool(Analytics(raw).staged(feed, *_COUNTED_COLUMNS[feed]))

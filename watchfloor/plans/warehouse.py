@@ -32,6 +32,13 @@ class Warehouse:
             raise NothingPublished(f"These analytics weren't built from raw tables in {self.root}")
         return self.raw.release(number)
 
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """The table folders that neither the last ``keep`` releases nor a pending refresh need."""
+        latest = self.raw.current().number
+        built_from = self.analytics.current().notes.get("raw_release") or latest
+        raw = self.raw.unused_folders(max(keep, latest - built_from + 1))
+        return raw + self.analytics.unused_folders(keep)
+
     def register_views(self) -> None:
         """Make the fact and rollup tables of the current release queryable by name in SQL.
 

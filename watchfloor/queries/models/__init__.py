@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import UTC, date, datetime
 
@@ -21,45 +22,50 @@ from watchfloor.models import (
 from watchfloor.operators.detections import DETECTION
 from watchfloor.plans.analytics import Analytics
 from watchfloor.sources import scratch
+from watchfloor.sources.files import Location
 
 log = logging.getLogger(__name__)
 
 TRAINING_ENDS = datetime(2024, 10, 1, tzinfo=UTC)
 
 
-def _saved(spark: SparkSession, model: PipelineModel, name: str, root: str | None) -> PipelineModel:
+def _reloaded(model: PipelineModel, folder: str) -> PipelineModel:
     """Save a model and load it again, so that what scores is what was stored."""
-    folder = scratch.output_folder(spark, name, root)
     model.save(folder)
-    log.info("Saved the model in %s", folder)
     return PipelineModel.load(folder)
 
 
+def _report(spark: SparkSession, folder: str, **quality: float | None) -> None:
+    """Log a model's quality on the scored rows and keep it beside the model."""
+    log.info("Model in %s: %s", folder, quality)
+    (Location(spark, folder) / "quality.json").create_text(json.dumps(quality))
+
+
 def predict_false_positives(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """Score the alerts from ``cutoff`` on with a model of earlier verdicts. Logs its quality."""
+    """Score the alerts from ``cutoff`` on with a saved model of the verdicts on earlier ones."""
+    folder = scratch.output_folder(spark, "false_positive_model", root)
     staged = Analytics.over(spark, data_dir).staged(ALERTS, *false_positives.ALERT_COLUMNS)
     alerts = scratch.spool(staged)
     earlier = F.col("event_at") < utc.instant(cutoff)
-    model = _saved(
-        spark, false_positives.train(alerts.where(earlier)), "false_positive_model", root
-    )
+    model = _reloaded(false_positives.train(alerts.where(earlier)), folder)
     scored = scratch.spool(false_positives.score(model, alerts.where(~earlier)))
-    log.info("Area under the ROC curve: %s", false_positives.area_under_roc(scored))
+    _report(spark, folder, area_under_roc=false_positives.area_under_roc(scored))
     return scored
 
 
 def predict_resolution_time(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """Score the incidents opened from ``cutoff`` on by those closed before. Logs the error."""
+    """Score the incidents opened from ``cutoff`` on with a saved model of those closed before."""
+    folder = scratch.output_folder(spark, "resolution_time_model", root)
     staged = Analytics.over(spark, data_dir).staged(CASES, *resolution_time.CASE_COLUMNS)
     cases = scratch.spool(staged)
-    trained = resolution_time.train(cases.where(F.col("closed_at") < utc.instant(cutoff)))
-    model = _saved(spark, trained, "resolution_time_model", root)
+    closed_before = cases.where(F.col("closed_at") < utc.instant(cutoff))
+    model = _reloaded(resolution_time.train(closed_before), folder)
     scored = resolution_time.score(model, cases.where(F.col("opened_at") >= utc.instant(cutoff)))
-    log.info("Mean absolute error of log minutes: %s", resolution_time.mean_log_error(scored))
+    _report(spark, folder, mean_log_error=resolution_time.mean_log_error(scored))
     return scored
 
 

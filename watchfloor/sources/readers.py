@@ -77,7 +77,8 @@ def stream_deliveries(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that collectors drop in a folder, or one such file, as a stream."""
-    reader = spark.readStream.schema(DELIVERY_SCHEMA)
+    # By default Spark skips a new file if it is dated a week before the newest one seen.
+    reader = spark.readStream.schema(DELIVERY_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     else:

@@ -215,7 +215,8 @@ class TableStore:
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The table folders that the last ``keep`` releases don't use.
 
-        The store deletes nothing. A retention job may delete these while no writer is at work.
+        The store deletes nothing. A retention job may delete these unless a run is under way or
+        waiting to be resumed.
         """
         if keep < 1:
             raise ValueError("At least the current release must be kept")

@@ -8,9 +8,10 @@ don't affect the result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,11 +40,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _publishing(root: str, update: Callable[[Draft, DataFrame], object]) -> runner.BatchWriter:
     """A batch writer that publishes whatever ``update`` changes as one release."""
+    last_published = None
 
     def write_batch(batch: DataFrame) -> None:
-        draft = TableStore(batch.sparkSession, root).amendment()
+        nonlocal last_published
+        draft = TableStore(batch.sparkSession, root).amendment(last_published)
         update(draft, batch)
-        draft.publish()
+        last_published = draft.publish()
 
     return write_batch
 
@@ -65,6 +68,21 @@ def _keep_greatest(
     draft.upsert(name, offered, key)
 
 
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each row without nulls, the first time that it ever arrives.
+
+    A streaming ``distinct`` has no map-side step, so all copies of a record would meet in one
+    task. Each task therefore thins out its own repeats before the shuffle.
+    """
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.dropna().mapInArrow(drop_repeats, rows.schema).distinct()
+
+
 def land_records(deliveries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Land each delivery once, in its feed's folder or in quarantine."""
     return runner.start(deliveries, root, partial(landing.land_deliveries, root=root), every)
@@ -87,15 +105,10 @@ def alert_volume_hourly(
     the hours that it changed are written.
     """
     key = ["hour_start", "tenant_id", "source_product"]
-    counts = (
-        staged(deliveries, ALERTS, "source_product", "event_at")
-        .withColumn("hour_start", utc.hour_start("event_at"))
-        .select(*key, "source_alert_id")
-        .dropna()
-        .distinct()
-        .groupBy(*key)
-        .agg(F.count("*").alias("alert_count"))
-    )
+    alerts = staged(deliveries, ALERTS, "source_product", "event_at")
+    placed = alerts.withColumn("hour_start", utc.hour_start("event_at"))
+    uncounted = _first_arrivals(placed.select(*key, "source_alert_id"))
+    counts = uncounted.groupBy(*key).agg(F.count("*").alias("alert_count"))
     write = _publishing(root, lambda draft, hours: draft.upsert(ALERT_VOLUME_HOURLY, hours, key))
     return runner.start(counts, root, write, every, output_mode="update")
 
@@ -115,9 +128,8 @@ def escalations(
     )
     delay = utc.micros_between("event_at", "opened_at")
     matches = (
-        cases.dropna()
-        .distinct()
-        .join(alerts.dropna().distinct(), "source_alert_id")
+        _first_arrivals(cases)
+        .join(_first_arrivals(alerts), "source_alert_id")
         .where(delay.between(0, within_hours * utc.MICROS_PER_HOUR))
         .select(*key, (delay / utc.MICROS_PER_MINUTE).alias("minutes_to_escalate"))
     )
