@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, by_key, rows_of
 from tests.records import at, sighting
+from watchfloor.layers import ROLLUPS
 from watchfloor.operators import dashboard, detections, quality
 from watchfloor.operators.dashboard import Filters
 from watchfloor.plans import audit
-from watchfloor.plans.analytics import ROLLUPS
 from watchfloor.plans.build import build_analytics
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources.readers import RawFolder

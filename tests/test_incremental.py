@@ -11,10 +11,10 @@ from tests import samples
 from tests.compare import assert_rows, by_key, rows_of
 from tests.records import LOADED_AT, DataSet, at, delivery, iso, sighting, system, write_deliveries
 from watchfloor.feeds import ALERTS
+from watchfloor.layers import TABLES
 from watchfloor.operators import records
 from watchfloor.parallel import run_each
 from watchfloor.plans import ingest, restatements
-from watchfloor.plans.analytics import TABLES
 from watchfloor.plans.build import build_analytics
 from watchfloor.plans.incremental import refresh_analytics
 from watchfloor.plans.warehouse import Warehouse

@@ -47,6 +47,8 @@ READINGS = {
     json_text.read_fractional_epoch: {
         "1712071175.833507": at("2024-04-02 15:19:35.833507"),
         "1712071175": at("2024-04-02 15:19:35"),
+        "-0.5": at("1969-12-31 23:59:59.5"),
+        "9" * 13: None,
         "1e9": None,
         "latest": None,
     },
@@ -73,3 +75,9 @@ def test_readers_accept_exactly_their_format(spark, configure, read, ansi):
     texts = spark.range(1).select(F.explode(F.lit(list(READINGS[read]))).alias("text"))
     values = texts.withColumn("value", read(F.col("text")))
     assert by_key(values, "text", "value") == READINGS[read]
+
+
+def test_a_string_of_any_length_is_well_formed(spark):
+    long_text = F.repeat(F.col("id").cast("string"), 21_000_000)
+    payload = F.concat(F.lit('{"description": "'), long_text, F.lit('"}'))
+    assert spark.range(1).select(json_text.is_well_formed(payload)).first()[0]

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.records import LOADED_AT
 from watchfloor.parallel import run_each
+from watchfloor.plans.build import refresh_warehouse
+from watchfloor.plans.warehouse import Warehouse
 from watchfloor.queries import sql
 from watchfloor.queries.catalog import all_queries
 
@@ -13,6 +16,16 @@ QUERIES = all_queries()
 EXACT = [name for name in QUERIES if name in sql.definitions()]
 INEXACT = [name for name in QUERIES if name not in EXACT]
 
+# These packages read exports or deliveries, which a warehouse doesn't hold.
+JOB_PACKAGES = (".warehouse", ".deliveries", ".streams")
+
+
+@pytest.fixture(scope="module")
+def awkward_warehouse(spark, awkward_dir):
+    root = Warehouse(spark).root
+    refresh_warehouse(spark, awkward_dir, root, extracted_at=LOADED_AT)
+    return root
+
 
 @pytest.fixture(scope="module")
 def trials(spark, sample_dir, awkward_dir, empty_dir):
@@ -27,11 +40,16 @@ def trials(spark, sample_dir, awkward_dir, empty_dir):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_definition(spark, trials, name):
+def test_query_matches_its_definition(spark, trials, awkward_dir, awkward_warehouse, name):
+    query = QUERIES[name]
+    if not query.__module__.endswith(JOB_PACKAGES):
+        trials = trials | {"a warehouse": (spark, awkward_warehouse)}
+
     def attempt(trial):
         session, folder = trials[trial]
+        raw_folder = awkward_dir if folder == awkward_warehouse else folder
         try:
-            assert_matches_sql(QUERIES[name](session, folder), sql.statement(name), folder)
+            assert_matches_sql(query(session, folder), sql.statement(name), raw_folder)
         except Exception as error:
             error.add_note(f"On {trial}")
             raise
@@ -39,6 +57,12 @@ def test_query_matches_its_definition(spark, trials, name):
     run_each(spark, attempt, trials)
 
 
+@pytest.mark.parametrize("name", ["scorecard_rates", "scorecard_response_times", "trend_systems"])
+def test_over_a_warehouse_cards_read_only_the_kpi_table(spark, awkward_warehouse, name):
+    files = QUERIES[name](spark, awkward_warehouse).inputFiles()
+    assert files and all("/tables/kpi_monthly/" in file for file in files)
+
+
 @pytest.mark.parametrize("name", INEXACT)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

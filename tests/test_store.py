@@ -50,16 +50,14 @@ def test_the_later_of_two_competing_drafts_is_refused(spark, store):
     assert rows_of(store.current()["table"]) == [(1, "winner")]
 
 
-def test_upserts_and_deletions_behave_like_a_dictionary(spark, store):
+def test_upserts_behave_like_a_dictionary_and_parts_stay_few(spark, store):
     chance, expected = random.Random(3), {}
     for step, size in enumerate([200, 30, 3, 1, 2, 0, 5, 20, 1, 60, 2]):
-        written, deleted = chance.sample(range(250), size), chance.sample(range(250), step % 3)
+        written = chance.sample(range(250), size)
         draft = store.amendment()
-        replacing = values(spark, deleted, None) if deleted else None
-        draft.upsert("table", values(spark, written, step), ["id"], replacing)
+        draft.upsert("table", values(spark, written, step), ["id"])
         release = draft.publish()
 
-        expected = {key: expected[key] for key in expected if key not in deleted}
         expected |= dict.fromkeys(written, step)
         assert by_key(store.current()["table"], "id", "value") == expected
         assert len(release.tables["table"].parts) <= 4

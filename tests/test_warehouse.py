@@ -14,8 +14,8 @@ from tests.compare import assert_matches_sql, assert_rows, by_key, rows_of
 from tests.records import DataSet, at, sighting
 from tests.samples import worked_example
 from watchfloor.feeds import ALERTS, FEEDS, RUNS
+from watchfloor.layers import STAGING, TABLES
 from watchfloor.operators import records
-from watchfloor.plans.analytics import STAGING, TABLES
 from watchfloor.plans.build import build_analytics, refresh_warehouse
 from watchfloor.plans.ingest import LoadRejected, reload_raw
 from watchfloor.plans.warehouse import SERVED_TABLES, Warehouse

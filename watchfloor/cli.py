@@ -79,7 +79,10 @@ def check(args: argparse.Namespace) -> int:
     """Run all data checks. The exit status is 1 if a reconciliation fails."""
     warehouse = _warehouse(args)
     analytics = warehouse.analytics.published()
-    findings = audit.quality_summary({**warehouse.raw_behind(analytics), **analytics}).collect()
+    raw = warehouse.raw_behind(analytics)
+    if not raw:
+        raise NothingPublished(f"The analytics weren't built from raw tables in {warehouse.root}")
+    findings = audit.quality_summary({**raw, **analytics}).collect()
     for kind, name, count in findings:
         print(f"{kind:<16}{name:<22}{count}")
     return int(any(count and kind == "reconciliation" for kind, _, count in findings))
@@ -111,7 +114,7 @@ def unused(args: argparse.Namespace) -> None:
 
 
 def query(args: argparse.Namespace) -> None:
-    """Run a ready-made query over a folder of raw tables."""
+    """Run a ready-made query over a folder of raw tables or over a warehouse."""
     _deliver(all_queries()[args.name](create_session(), args.data), args)
 
 
@@ -126,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "the warehouse's root folder"},
         "--exports": {"required": True, "help": "the folder with one export per feed"},
         "--deliveries": {"required": True, "help": "Parquet files of collector deliveries"},
-        "--data": {"required": True, "help": "the folder with the raw tables"},
+        "--data": {"required": True, "help": "a folder of raw tables, or a warehouse"},
         "--extracted-at": {"type": datetime.fromisoformat, "help": "ISO time; by default now"},
         "--run-id": {"help": "give the same id again to resume a stopped run"},
         "--tenant-scoped": {"action": "store_true", "help": "never match across tenants"},

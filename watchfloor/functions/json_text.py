@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.utc import MICROS_PER_SECOND
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -69,7 +73,8 @@ def read_epoch_millis(text: Column) -> Column:
 
 def read_fractional_epoch(text: Column) -> Column:
     """Epoch seconds with decimals, exact to the microsecond."""
-    return F.when(text.rlike(_DECIMAL), F.timestamp_seconds(text.try_cast("decimal(18,6)")))
+    micros = (text.try_cast("decimal(19,6)") * MICROS_PER_SECOND).try_cast("long")
+    return F.when(text.rlike(_DECIMAL), F.timestamp_micros(micros))
 
 
 def read_iso_time(text: Column) -> Column:

@@ -31,7 +31,7 @@ def spread(payloads: DataFrame, *keys: str) -> DataFrame:
         return payloads
     size = estimated_bytes(payloads)
     tasks = min(size // _PARSE_TASK_BYTES, payloads.sparkSession.sparkContext.defaultParallelism)
-    if size >= _FEW_SCAN_TASKS_BYTES or tasks < 2:
+    if size >= _FEW_SCAN_TASKS_BYTES or tasks <= max(len(payloads.inputFiles()), 1):
         return payloads
     return payloads.repartition(tasks, *keys)
 

@@ -7,19 +7,14 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.feeds import ALERTS, CASES, RUNS, SYSTEMS, Feed
+from watchfloor.feeds import ALERTS, CASES, FEEDS, RUNS, SYSTEMS, Feed
+from watchfloor.layers import STAGING, STAGING_TABLE
 from watchfloor.operators import facts, kpis, staging
 from watchfloor.operators.sizing import spread
+from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import DEFAULT_RULES, Rules
 from watchfloor.sources import readers, scratch
 
-STAGING_TABLE = {CASES: "stg_cases", ALERTS: "stg_alerts", RUNS: "stg_runs", SYSTEMS: "stg_systems"}
-STAGING = (*STAGING_TABLE.values(), "stg_case_alert_links")
-FACTS = ("fact_incidents", "fact_alerts", "fact_automation_runs", "fact_customer_systems")
-ROLLUPS = ("kpi_monthly", "alert_volume_by_source_monthly", "alert_reviews_by_shift")
-LAYERS = {"staging": STAGING, "fact": FACTS, "rollup": ROLLUPS}
-TABLES = (*STAGING, *FACTS, *ROLLUPS)
-
 # The staged columns behind an alert's matches, its part in the KPIs and its review.
 _ALERT_MATCHING = ("source_product", "hostname")
 ALERT_KPIS = ("event_at", "resolution")
@@ -40,13 +35,29 @@ class Analytics:
         self._rules = rules
 
     @classmethod
-    def over(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Analytics:
-        """The analytics of the raw tables in a folder."""
-        return cls(readers.RawFolder(spark, folder), rules)
+    def over(cls, spark: SparkSession, folder: str, rules: Rules | None = None) -> Analytics:
+        """The analytics of a folder that holds either the raw tables or a warehouse.
+
+        A warehouse's published tables are used as they are. Only if other ``rules`` are asked
+        for than it was built with are its facts and rollups derived again.
+        """
+        warehouse = Warehouse(spark, folder)
+        published = warehouse.analytics.current()
+        if not published:
+            return cls(readers.RawFolder(spark, folder), rules or DEFAULT_RULES)
+        built_with = Rules(**published.notes["rules"])
+        raw = warehouse.raw_behind(published)
+        if rules in (None, built_with):
+            return cls(ChainMap(published, raw), built_with)
+        return cls(ChainMap({name: published[name] for name in STAGING}, raw), rules)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._given[name] if name in self._given else _DEFINITIONS[name](self)
 
+    def raw(self) -> dict[str, DataFrame]:
+        """The four raw tables by name."""
+        return {feed.name: self._given[feed.name] for feed in FEEDS}
+
     def given(self, **tables: DataFrame) -> Analytics:
         """The same analytics with some tables at hand, such as one stored for several uses."""
         return Analytics(ChainMap(tables, self._given), self._rules)
@@ -90,6 +101,8 @@ class Analytics:
 
     def counted_once(self, *columns: str) -> Analytics:
         """The same analytics with ``countable_alerts`` stored, for several rollups to share."""
+        if "fact_alerts" in self._given:
+            return self
         ids = ("source_alert_id", "system_id", "linked_case_id")
         return self.given(fact_alerts=scratch.spool(self.countable_alerts(*columns).drop(*ids)))
 
@@ -110,6 +123,19 @@ class Analytics:
             tables["stg_runs"], tables.incident_facts(closing_run=True)
         )
 
+    def alert_months(self) -> DataFrame:
+        """The alert measures of ``kpi_monthly``, perhaps without the rows where all are 0."""
+        if "kpi_monthly" in self._given:
+            return self._given["kpi_monthly"]
+        return kpis.alert_monthly(self.countable_alerts(*ALERT_KPIS)).dropna(subset="metric_month")
+
+    def incident_months(self) -> DataFrame:
+        """The incident measures of ``kpi_monthly``, perhaps without the rows where all are 0."""
+        if "kpi_monthly" in self._given:
+            return self._given["kpi_monthly"]
+        months = kpis.incident_monthly(self.incident_facts(detection=True))
+        return months.dropna(subset="metric_month")
+
     def monthly(self, *measures: str) -> DataFrame:
         """The rows of ``kpi_monthly`` with only these additive measures, and so fewer joins."""
         if "kpi_monthly" in self._given:

@@ -11,8 +11,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.feeds import FEEDS
+from watchfloor.layers import FACTS, ROLLUPS, STAGING_TABLE, TABLES
+from watchfloor.operators import sizing
 from watchfloor.parallel import run_each
-from watchfloor.plans.analytics import FACTS, ROLLUPS, STAGING_TABLE, TABLES, Analytics
+from watchfloor.plans.analytics import Analytics
 from watchfloor.plans.ingest import reload_raw
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import DEFAULT_RULES, Rules
@@ -92,7 +94,10 @@ def build_analytics(
 
 def _write_together(draft: Draft, names: Sequence[str], tables: Analytics) -> None:
     def write(name: str) -> None:
-        draft.write(name, tables[name], UPSERT_KEYS.get(name, ()), _PARTITIONS.get(name, ()))
+        rows, folders = tables[name], _PARTITIONS.get(name, ())
+        if folders:
+            rows = sizing.gather_for_writing(rows, folders, source=tables["stg_alerts"])
+        draft.write(name, rows, UPSERT_KEYS.get(name, ()), folders)
 
     run_each(draft.root.spark, write, names)
 

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES, FEEDS, RUNS, SYSTEMS, Feed
+from watchfloor.layers import STAGING_TABLE
 from watchfloor.operators import deliveries, facts, joins, kpis, records, staging
 from watchfloor.operators.inventory import HOST
 from watchfloor.operators.kpis import KPI_KEY, SHIFT_KEY, VOLUME_KEY
 from watchfloor.parallel import run_all, run_each
-from watchfloor.plans.analytics import STAGING_TABLE
 from watchfloor.plans.build import UPSERT_KEYS, build_analytics
 from watchfloor.plans.ingest import CHANGES
 from watchfloor.plans.warehouse import Warehouse
@@ -119,8 +119,14 @@ class _Refresh:
         return old.unionByName(new)
 
     def _links(self) -> None:
+        """Upsert the changed cases' links, unless one is gone, which takes a rewrite."""
         name, cases = "stg_case_alert_links", self.changed[CASES]
-        self.draft.upsert(name, staging.stg_case_alert_links(cases), UPSERT_KEYS[name], cases)
+        unlinked = cases.where(F.col("source_alert_ref").isNull())
+        if self.before[name].join(unlinked, "source_case_id", "left_semi").isEmpty():
+            self._upsert(name, staging.stg_case_alert_links(cases))
+        else:
+            links = staging.stg_case_alert_links(self.draft["stg_cases"])
+            self.draft.write(name, links, UPSERT_KEYS[name])
 
     def _systems(self) -> None:
         self._upsert("fact_customer_systems", facts.fact_customer_systems(self.changed[SYSTEMS]))

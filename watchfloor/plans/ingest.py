@@ -66,7 +66,7 @@ def reload_raw(
         counts = [
             F.count_if(broken).alias(rule) for rule, broken in records.row_rules(feed).items()
         ]
-        landed = records.land(exports[feed.name], feed, extracted_at)
+        landed = records.land(spread(exports[feed.name], feed.id_column), feed, extracted_at)
         stored = draft.write(feed.name, landed.observe(checks, *counts), key=[feed.id_column])
         repeats = records.duplicate_ids(records.as_records({feed.name: stored})).collect()
         found = checks.get | {records.DUPLICATE_ID: rows for _, rows in repeats}

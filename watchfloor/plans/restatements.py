@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from watchfloor.feeds import ALERTS, CASES, SYSTEMS, Feed
+from watchfloor.layers import STAGING_TABLE
 from watchfloor.operators import dashboard, records, staging
 from watchfloor.operators import deliveries as delivery_ops
 from watchfloor.parallel import run_all, run_each
-from watchfloor.plans.analytics import STAGING_TABLE, Analytics
+from watchfloor.plans.analytics import Analytics
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import DEFAULT_RULES, Rules
 from watchfloor.sources import scratch

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from watchfloor.plans.analytics import FACTS, ROLLUPS
+from watchfloor.layers import FACTS, ROLLUPS
 from watchfloor.sources import scratch
-from watchfloor.sources.store import NothingPublished, Release, TableStore
+from watchfloor.sources.store import Release, TableStore
 
 # What SQL users get to see. Raw payloads and staging tables stay out of it.
 SERVED_TABLES = (*FACTS, *ROLLUPS)
@@ -26,11 +26,8 @@ class Warehouse:
         self.analytics = TableStore(spark, f"{self.root}/analytics")
 
     def raw_behind(self, analytics: Release) -> Release:
-        """The raw tables as they were when an analytics release was built from them."""
-        number = analytics.notes.get("raw_release")
-        if number is None:
-            raise NothingPublished(f"These analytics weren't built from raw tables in {self.root}")
-        return self.raw.release(number)
+        """The raw tables that an analytics release was built from; empty if they lie elsewhere."""
+        return self.raw.release(analytics.notes["raw_release"] or 0)
 
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The table folders that neither the last ``keep`` releases nor a pending refresh need."""

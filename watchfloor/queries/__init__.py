@@ -1,6 +1,10 @@
 """Ready-made queries. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` holds ``<table>.parquet`` for the four raw tables and for ``collector_records``.
+``data_dir`` holds ``<table>.parquet`` for the four raw tables and for ``collector_records``. For
+the queries in ``tables``, ``dashboard``, ``quality``, ``inventory``, ``incidents``, ``detections``
+and ``models`` it can also be a warehouse, whose published tables they then read instead of
+deriving them.
+
 Queries that store something do so in a new folder under ``spark.checkpoint.dir`` unless they are
 given a ``root``. Where SQL can state a query's result, a ``.sql`` file beside it does, in
 DuckDB's dialect, and the tests compare the two.

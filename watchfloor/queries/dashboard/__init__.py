@@ -37,14 +37,12 @@ def scorecard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall false-positive, true-positive and escalation rates."""
-    alerts = Analytics.over(spark, data_dir).countable_alerts(*ALERT_KPIS)
-    return dashboard.scorecard_rates(kpis.alert_monthly(alerts).dropna(subset="metric_month"))
+    return dashboard.scorecard_rates(Analytics.over(spark, data_dir).alert_months())
 
 
 def scorecard_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall mean minutes to detect and to resolve."""
-    months = kpis.incident_monthly(Analytics.over(spark, data_dir).incident_facts(detection=True))
-    return dashboard.scorecard_response_times(months.dropna(subset="metric_month"))
+    return dashboard.scorecard_response_times(Analytics.over(spark, data_dir).incident_months())
 
 
 def _trend(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:

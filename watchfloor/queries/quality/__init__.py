@@ -11,11 +11,8 @@ from pyspark.sql import functions as F
 from watchfloor.feeds import ALERTS, CASES, RUNS
 from watchfloor.operators import kpis, profiling, quality, records
 from watchfloor.operators.sizing import spread
-from watchfloor.plans import audit, build
 from watchfloor.plans.analytics import ALERT_KPIS, ALERT_REVIEW, Analytics
-from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources import scratch
-from watchfloor.sources.readers import RawFolder
 
 log = logging.getLogger(__name__)
 
@@ -105,15 +102,14 @@ def reconcile_kpis_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the analytics and count what every check and reconciliation finds in them."""
-    raw = RawFolder(spark, data_dir)
-    return audit.quality_summary({**raw, **build.build_analytics(Warehouse(spark, root), raw)})
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in each raw table and when they were extracted."""
+    return records.ingest_summary(Analytics.over(spark, data_dir).raw())
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in each feed's and product's payloads."""
-    raw = records.as_records(RawFolder(spark, data_dir))
+    raw = records.as_records(Analytics.over(spark, data_dir).raw())
     return profiling.payload_field_profile(spread(raw, "record_id"))
 
 
@@ -124,4 +120,5 @@ def lookup_payloads(
     alert_ids: Collection[str] = ("AL-0", "AL-1", "AL-17", "AL-230"),
 ) -> DataFrame:
     """Raw cases and alerts by id, with their payloads as stored."""
-    return records.lookup_payloads(RawFolder(spark, data_dir), {CASES: case_ids, ALERTS: alert_ids})
+    raw = Analytics.over(spark, data_dir).raw()
+    return records.lookup_payloads(raw, {CASES: case_ids, ALERTS: alert_ids})

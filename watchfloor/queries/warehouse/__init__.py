@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from watchfloor.feeds import FEEDS
 from watchfloor.functions.labels import mapped
+from watchfloor.layers import LAYERS, TABLES
 from watchfloor.operators import quality, records
-from watchfloor.plans import build, ingest
-from watchfloor.plans.analytics import LAYERS, TABLES
+from watchfloor.plans import audit, build, ingest
 from watchfloor.plans.warehouse import SERVED_TABLES, Warehouse
 from watchfloor.sources import readers
 
@@ -43,11 +43,6 @@ def ingest_raw(
     return records.with_payload_digest(records.as_records(raw))
 
 
-def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows in each raw table and when they were extracted."""
-    return records.ingest_summary(readers.RawFolder(spark, data_dir))
-
-
 def reject_invalid_load(
     spark: SparkSession, data_dir: str, extracted_at: datetime = EXTRACTED_AT
 ) -> DataFrame:
@@ -94,6 +89,12 @@ def table_row_counts(spark: SparkSession, data_dir: str, root: str | None = None
     return counts.select(mapped("table_name", layers).alias("layer"), "*")
 
 
+def quality_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the analytics and count what every check and reconciliation finds in them."""
+    raw = readers.RawFolder(spark, data_dir)
+    return audit.quality_summary({**raw, **build.build_analytics(Warehouse(spark, root), raw)})
+
+
 def serve_contract_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the analytics, register their SQL views, and count rows and tenants through those."""
     warehouse = Warehouse(spark, root)

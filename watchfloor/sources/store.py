@@ -30,19 +30,14 @@ from watchfloor.sources.files import Location
 # then shrink geometrically, so they stay few and a small change never rewrites a large table.
 _FOLD_RATIO = 4
 
-_DELETED = "_deleted"
-
 
 class NothingPublished(LookupError):
     """A job needs tables that no earlier job has published."""
 
 
 class Part(NamedTuple):
-    """A folder of a table's rows. With ``deletions``, some only mark their key as deleted."""
-
     folder: str
     rows: int
-    deletions: bool = False
 
 
 @dataclass(frozen=True)
@@ -72,7 +67,7 @@ class Release(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.tables[name]
-        return _live(self._read(table, table.parts))
+        return self._read(table, table.parts)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -88,10 +83,8 @@ class Release(Mapping[str, DataFrame]):
         return sum(part.rows for part in self.tables[name].parts)
 
     def _read(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        """The rows of some parts that no later one among them replaces, deletion marks included."""
+        """The rows of some parts that no later one among them replaces."""
         schema = StructType.fromJson(table.schema)
-        if any(part.deletions for part in parts):
-            schema.add(_DELETED, "boolean")
         reader = self.root.spark.read.schema(schema)
         scans = [reader.parquet((self.root / part.folder).uri) for part in parts]
         current = scans[-1:]
@@ -113,31 +106,19 @@ class Draft(Release):
         self.tables[name] = replace(table, parts=[self._write_part(name, table, rows)])
         return self[name]
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
-    ) -> DataFrame:
-        """Replace the stored rows of each non-null key in ``rows``; return ``rows``, read back.
-
-        Keys that occur in ``replacing`` but not in ``rows`` are deleted.
-        """
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Replace the stored rows of each non-null key in ``rows``; return ``rows``, read back."""
         if name not in self.tables:
             return self.write(name, rows, key)
         table = self.tables[name]
         if list(key) != list(table.key):
             raise ValueError(f"The key of {name} is {list(table.key)}, not {list(key)}")
-        if replacing is not None:
-            gone = replacing.select(*key).join(rows, list(key), "left_anti")
-            rows = rows.unionByName(
-                gone.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True
-            )
-
         added = self._write_part(name, table, rows)
         parts = [*table.parts, added] if added.rows else list(table.parts)
         while len(parts) > 1 and parts[-2].rows < _FOLD_RATIO * parts[-1].rows:
-            folded = self._read(table, parts[-2:])
-            parts[-2:] = [self._write_part(name, table, folded if parts[:-2] else _live(folded))]
+            parts[-2:] = [self._write_part(name, table, self._read(table, parts[-2:]))]
         self.tables[name] = replace(table, parts=parts)
-        return _live(self._read(table, [added]))
+        return self._read(table, [added])
 
     def drop(self, name: str) -> None:
         """Leave a table out of this release, if it has it. Its files stay."""
@@ -161,7 +142,7 @@ class Draft(Release):
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.partitionBy(*table.partition_by).parquet((self.root / folder).uri)
-        return Part(folder, written.get["rows"], _DELETED in rows.columns)
+        return Part(folder, written.get["rows"])
 
     def _to_json(self) -> str:
         tables = {name: asdict(table) for name, table in self.tables.items()}
@@ -231,10 +212,6 @@ class TableStore:
         return int(latest.removesuffix(".json")) if latest else 0
 
 
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(_DELETED).isNull()).drop(_DELETED) if _DELETED in rows.columns else rows
-
-
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 
