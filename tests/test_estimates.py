@@ -96,3 +96,16 @@ def test_noisiest_hosts_among_more_than_a_summary_can_track(spark):
     )
     counts = Counter(zip(*alerts.toArrow().to_pydict().values()))
     assert_reports_the_heavy_hosts(sketches.approx_noisiest_hosts(alerts), counts)
+
+
+def test_review_delays_count_each_fact_with_its_weight(spark):
+    alerts = spark.range(1, 101).select(
+        F.lit("X").alias("source_product"),
+        F.lit("day").alias("review_shift_name"),
+        F.timestamp_seconds(F.lit(0)).alias("event_at"),
+        F.timestamp_seconds(F.col("id") * 60).alias("reviewed_at"),
+        F.when(F.col("id") == 7, 900).otherwise(1).alias("fact_rows"),
+    )
+    estimate = sketches.approx_review_delay_percentiles
+    assert rows_of(estimate(alerts)) == [("X", "day", 999, 7, 7, 91)]
+    assert rows_of(estimate(alerts.drop("fact_rows"))) == [("X", "day", 100, 50, 90, 99)]

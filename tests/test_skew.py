@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, by_key, rows_of
-from watchfloor.operators import components, facts, joins, kpis, series, timelines
+from watchfloor.operators import components, corroboration, facts, joins, kpis, series, timelines
 from watchfloor.operators.percentiles import exact_percentiles
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -94,15 +94,16 @@ def test_exact_percentiles(spark):
 
 
 def random_timelines(seed, rows):
-    """Distinct instants of three keys, on days that hold none, one or many."""
+    """Distinct instants of three keys, in days and minutes that hold none, one or many."""
     chance, start = random.Random(seed), datetime(2024, 1, 1, tzinfo=UTC)
-    instants = {
-        (
-            chance.choice("aaab"),
-            start + timedelta(chance.choice([0, 1, 2, 5, 9, 30]), hours=chance.randrange(24)),
+
+    def instant():
+        day, hour = chance.choice([0, 1, 2, 5, 9, 30]), chance.choice(
+            [0, 0, 0, chance.randrange(24)]
         )
-        for _ in range(rows)
-    }
+        return start + timedelta(day, hours=hour, seconds=chance.randrange(0, 90, 10))
+
+    instants = {(chance.choice("aaab"), instant()) for _ in range(rows)}
     instants.add(("c", start))
     return [
         (key, time, chance.choice([None, 1, 1, 2, chance.randrange(99)]))
@@ -192,3 +193,32 @@ def test_rollups_count_a_crowded_host_without_pairing_its_alerts_and_systems(spa
     weighted = facts.weighted_alert_facts(alerts, cases, many("system_id", **shared))
     volume = kpis.alert_volume_by_source_monthly(weighted)
     assert rows_of(volume, "alert_count") == [((199_999 + 200_000) * 200_000,)]
+
+
+@pytest.mark.parametrize("rows_per_task", [20, 100_000])
+def test_corroboration_is_the_same_when_storms_are_split(spark, rows_per_task):
+    chance, start = random.Random(11), datetime(1970, 1, 1, tzinfo=UTC)
+
+    def alert(number):
+        offset = timedelta(minutes=chance.randint(-150, 150), microseconds=chance.randint(-1, 1))
+        product = chance.choice(["common"] * 12 + ["usual"] * 3 + ["rare", f"lone-{number % 9}"])
+        return str(number), "a", chance.choice(
+            ["gateway"] * 15 + ["laptop"]
+        ), product, start + offset
+
+    alerts = [alert(number) for number in range(500)]
+    expected = []
+    for *names, host, product, time in alerts:
+        others = [
+            other_product
+            for *_, other_host, other_product, other_time in alerts
+            if other_host == host
+            and other_product != product
+            and abs(other_time - time) <= timedelta(minutes=15)
+        ]
+        if others:
+            expected.append((*names, host, product, time, len(others), len(set(others))))
+
+    columns = ["source_alert_id", "tenant_id", "hostname", "source_product", "event_at"]
+    table = spark.createDataFrame(alerts, columns)
+    assert_rows(corroboration.corroborated_alerts(table, rows_per_task=rows_per_task), expected)

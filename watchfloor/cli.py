@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from watchfloor.plans import audit, build, incremental, ingest, restatements
@@ -172,6 +173,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("watchfloor").setLevel(logging.INFO)
     try:
         return args.run(args) or 0
-    except (ingest.LoadRejected, NothingPublished, FileNotFoundError) as error:
+    except (ingest.LoadRejected, NothingPublished, FileNotFoundError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1

@@ -1,12 +1,12 @@
-"""What the alerts say about detections and hosts: noise, bursts, corroboration and spikes.
+"""What the alerts say about detections and hosts: noise, bursts, spikes and identities.
 
 A single gateway can raise a large share of all alerts, so no window here runs over a host's
-alerts. Each runs over time slots, or over a short stretch of distinct instants.
+alerts. Each runs over their counts per detection, time slot or day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import FORTI_EDR
@@ -19,9 +19,6 @@ from watchfloor.sources import scratch
 
 DETECTION = ("source_product", "detection_name")
 
-# Corroboration works on stretches this many times its reach, plus the reach on either side.
-_REACHES_PER_STRETCH = 8
-
 
 def alert_funnel(alerts: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many alerts were reviewed, escalated, confirmed and closed by automation.
@@ -115,62 +112,6 @@ def alert_bursts(alerts: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def _nearby_evidence(instants: DataFrame, reach: int) -> DataFrame:
-    """For each host, product and microsecond ``at``, what other products raised within reach.
-
-    Counts are differences of running totals, so dense alerts cost no more than sparse ones. A
-    product is in reach from the start of each of its streaks to the end, which makes the number
-    of distinct products such a difference too. An instant near the edge of its stretch is also
-    lent to the neighbouring one.
-    """
-    at = F.col("at")
-
-    def stretch_of(micros: Column) -> Column:
-        return micros - F.pmod(micros, F.lit(_REACHES_PER_STRETCH * reach))
-
-    def in_reach(arriving: str, leaving: str, window: WindowSpec) -> Column:
-        arrived = F.sum(arriving).over(window.rangeBetween(Window.unboundedPreceding, reach))
-        left = F.sum(leaving).over(window.rangeBetween(Window.unboundedPreceding, -reach - 1))
-        return arrived - F.coalesce(left, F.lit(0))
-
-    def streak_edge(pause: Column) -> Column:
-        return F.when(pause <= 2 * reach, 0).otherwise(1)
-
-    stretches = F.array_distinct(F.array(stretch_of(at - reach), stretch_of(at + reach)))
-    any_product = Window.partitionBy(*HOST, "stretch").orderBy(at)
-    own_product = Window.partitionBy(*HOST, "stretch", "source_product").orderBy(at)
-    return (
-        instants.withColumn("stretch", F.explode(stretches))
-        .repartition(*HOST, "stretch")
-        .select(
-            "*",
-            streak_edge(at - F.lag(at).over(own_product)).alias("starts"),
-            streak_edge(F.lead(at).over(own_product) - at).alias("ends"),
-            in_reach("alerts", "alerts", own_product).alias("own"),
-        )
-        .withColumns(
-            {
-                "corroborating_alerts": in_reach("alerts", "alerts", any_product) - F.col("own"),
-                "corroborating_products": in_reach("starts", "ends", any_product) - 1,
-            }
-        )
-        .where((F.col("stretch") == stretch_of(at)) & (F.col("corroborating_alerts") > 0))
-        .select(*HOST, "source_product", "at", "corroborating_alerts", "corroborating_products")
-    )
-
-
-def corroborated_alerts(alerts: DataFrame, within_minutes: int = 15) -> DataFrame:
-    """Alerts that other products back up on the same host, shortly before or after."""
-    sighting = [*HOST, "source_product"]
-    placed = scratch.spool(alerts.select("source_alert_id", *sighting, "event_at")).dropna()
-    placed = placed.withColumn("at", F.unix_micros("event_at"))
-    instants = placed.groupBy(*sighting, "at").agg(F.count("*").alias("alerts"))
-    evidence = _nearby_evidence(instants, within_minutes * utc.MICROS_PER_MINUTE)
-    return placed.join(evidence, [*sighting, "at"]).select(
-        "source_alert_id", *sighting, "event_at", "corroborating_alerts", "corroborating_products"
-    )
-
-
 def daily_volume(alerts: DataFrame) -> DataFrame:
     """Each tenant's alerts per date, for the dates that have any."""
     return (

@@ -217,9 +217,13 @@ def weighted_alert_facts(
     return _arrange(weighted, (*ALERT_COLUMNS, WEIGHT))
 
 
+def weight_of(alerts: DataFrame) -> Column:
+    return F.col(WEIGHT) if WEIGHT in alerts.columns else F.lit(1)
+
+
 def count_alerts(alerts: DataFrame, condition: Column | None = None) -> Column:
     """Aggregate: how many fact rows, or how many that meet a condition, these rows stand for."""
-    weight = F.col(WEIGHT) if WEIGHT in alerts.columns else F.lit(1)
+    weight = weight_of(alerts)
     counted = weight if condition is None else F.when(condition, weight)
     return F.coalesce(F.sum(counted), F.lit(0))
 

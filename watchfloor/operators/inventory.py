@@ -13,6 +13,7 @@ from watchfloor.sources import scratch
 
 HOST = ("tenant_id", "hostname")
 
+# Microseconds from the epoch that are further off than any date.
 _FOREVER = 2**63 - 1
 
 
@@ -77,23 +78,23 @@ def monitoring_gaps(systems: DataFrame) -> DataFrame:
     )
 
 
-def coverage_timeline(systems: DataFrame) -> DataFrame:
-    """Each host's time, cut wherever one of its systems starts or has just ended.
+def unmonitored_periods(systems: DataFrame) -> DataFrame:
+    """The periods, ``since`` to just before ``until``, in which none of a host's systems covers it.
 
-    A period knows how far the systems started by then reach (``covered_to``, in microseconds)
-    and which one was retired last. A system without dates still gives its host a period.
+    Every host has one before its first enrolment. Later ones name the system retired last.
     """
 
-    def change(at: Column, reach: Column, retired: Column) -> Column:
-        return F.struct(at.alias("since"), reach.alias("reach"), retired.alias("retired"))
+    def change(at: Column, reach: Column | None = None, retired: Column | None = None) -> Column:
+        parts = {"since": at, "reach": F.lit(reach), "retired": F.lit(retired)}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
 
-    nothing = F.lit(None)
-    enrolment = change(
-        F.coalesce("monitored_from", F.timestamp_micros(F.lit(0))), _reach(), nothing
+    each_system = F.array(
+        change(F.timestamp_micros(F.lit(-_FOREVER))),
+        change(F.col("monitored_from"), reach=_reach()),
+        change(utc.plus_micros("monitored_to", 1), retired=F.col("system_id")),
     )
-    retirement = change(utc.plus_micros("monitored_to", 1), nothing, F.col("system_id"))
     changes = (
-        systems.select(*HOST, F.inline(F.array(enrolment, retirement)))
+        systems.select(*HOST, F.inline(each_system))
         .dropna(subset=["hostname", "since"])
         .groupBy(*HOST, "since")
         .agg(F.max("reach").alias("reach"), F.min("retired").alias("retired"))
@@ -102,23 +103,25 @@ def coverage_timeline(systems: DataFrame) -> DataFrame:
         "covered_to": F.col("reach"),
         "last": F.when(F.col("retired").isNotNull(), F.struct("since", "retired")),
     }
-    return timelines.as_periods(changes, HOST, "since", "until", so_far).select(
-        *HOST, "since", "until", "covered_to", F.col("last.retired").alias("last_system_id")
+    covered_to = F.col("covered_to")
+    return (
+        timelines.as_periods(changes, HOST, "since", "until", so_far)
+        .where(covered_to.isNull() | (covered_to < F.unix_micros("since")))
+        .select(*HOST, "since", "until", F.col("last.retired").alias("last_system_id"))
     )
 
 
 def alerts_outside_monitoring(alerts: DataFrame, systems: DataFrame) -> DataFrame:
     """Alerts on hosts that their tenant's inventory didn't cover at that moment, and why."""
     located = alerts.select("source_alert_id", *HOST, "event_at").dropna()
-    timeline = scratch.checkpoint(coverage_timeline(systems))
-    covered = (F.col("covered_to") >= F.unix_micros("event_at")).eqNullSafe(True)
+    unmonitored = scratch.checkpoint(unmonitored_periods(systems))
     reason = (
         F.when(~F.col("has_periods"), "unknown_host")
         .when(F.col("last_system_id").isNotNull(), "retired")
-        .otherwise("not_enrolled")
+        .when(F.col("since").isNotNull(), "not_enrolled")
     )
     return (
-        timelines.join_period(located, timeline, HOST, "event_at", "since", "until")
-        .where(~covered)
+        timelines.join_period(located, unmonitored, HOST, "event_at", "since", "until")
         .select(*located.columns, reason.alias("reason"), "last_system_id")
+        .where(F.col("reason").isNotNull())
     )

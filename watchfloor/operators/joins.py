@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from watchfloor.operators.sizing import ROWS_PER_TASK, fits_broadcast
 from watchfloor.sources import scratch
 
-# Bounds the broadcast list of hot keys. Any key left off it holds under a thousandth of the rows.
+# Bounds the broadcast list of hot keys. A key left off it holds under a thousandth of the rows and
+# is processed in full like any other, only without being split.
 _MOST_HOT_KEYS = 1_000
 
 
@@ -32,6 +33,19 @@ def look_up(
     return rows.join(summary, list(keys), how)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """The keys with too many rows for one task and the ``slices`` each needs; None without any."""
+    hot, found = scratch.measure(
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_task).alias("slices"))
+        .where(F.col("slices") > 1)
+        .orderBy(F.desc("slices"))
+        .limit(_MOST_HOT_KEYS),
+        keys=F.count("*"),
+    )
+    return F.broadcast(hot) if found["keys"] else None
+
+
 def expand(
     rows: DataFrame, matches: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -45,25 +59,18 @@ def expand(
         return rows.join(matches, keys, "left")
 
     matches = scratch.spool(matches.dropna(subset=keys))
-    hot_keys, found = scratch.measure(
-        matches.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .limit(_MOST_HOT_KEYS),
-        keys=F.count("*"),
-    )
-    if not found["keys"]:
+    hot = hot_keys(matches, keys, rows_per_task)
+    if hot is None:
         return rows.join(matches, keys, "left")
 
     slices = F.coalesce("slices", F.lit(1))
-    dealt = matches.join(F.broadcast(hot_keys), keys, "left").select(
+    dealt = matches.join(hot, keys, "left").select(
         *matches.columns,
         F.pmod(F.xxhash64(*matches.columns), slices).alias("slice"),
         F.lit(True).alias("matched"),
     )
     return (
-        rows.join(F.broadcast(hot_keys), keys, "left")
+        rows.join(hot, keys, "left")
         .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         .join(dealt, [*keys, "slice"], "left")
         # A hot key always has matches, so a slice that came out empty adds no unmatched row.

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions import utc
+from watchfloor.operators import facts
 from watchfloor.operators.inventory import HOST
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
 
 # Percentiles are off by at most one in this many ranks.
-_PERCENTILE_ACCURACY = 2_000
+_QUANTILES = 500
 
 # The tasks' summaries of frequent hosts are merged in this many groups before the last merge.
 _MERGE_GROUPS = 64
@@ -47,19 +48,34 @@ def approx_alerting_hosts(summaries: DataFrame) -> DataFrame:
 
 
 def approx_review_delay_percentiles(alerts: DataFrame) -> DataFrame:
-    """The median and tail of the minutes from alert to review, per product and shift."""
-    fractions = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
+    """The median and tail of the minutes from alert to review, per product and shift.
+
+    Spark's sketch takes no weights. So the alert facts of each weight are boiled down to evenly
+    spaced quantiles, and the percentiles are read off those, each counted with its weight.
+    """
+    keys = ("source_product", "review_shift_name")
     delay = utc.minutes_between("event_at", "reviewed_at")
-    estimates = F.percentile_approx(delay, list(fractions.values()), _PERCENTILE_ACCURACY)
-    return (
-        alerts.groupBy("source_product", "review_shift_name")
+    steps = ", ".join(f"{(step + 0.5) / _QUANTILES}D" for step in range(_QUANTILES))
+    quantiles = F.percentile_approx(delay, F.expr(f"array({steps})"), 2 * _QUANTILES)
+    by_group = Window.partitionBy(*keys)
+    mass = F.sum("facts")
+    ranked = (
+        alerts.groupBy(*keys, facts.weight_of(alerts).alias("weight"))
         .agg(
-            F.count(delay).alias("reviewed_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(fractions)),
+            facts.count_alerts(alerts, delay.isNotNull()).alias("facts"), quantiles.alias("delays")
         )
-        .where(F.col("reviewed_count") > 0)
+        .withColumn("delay", F.explode("delays"))
+        .withColumn("total", mass.over(by_group))
+        .withColumn("share", mass.over(by_group.orderBy("delay")) / F.col("total"))
     )
 
+    def percentile(percent: int) -> Column:
+        reached = F.when(F.col("share") >= percent / 100, F.col("delay"))
+        return F.min(reached).alias(f"p{percent}_minutes")
+
+    reviewed = F.expr(f"max(total) DIV {_QUANTILES}").alias("reviewed_count")
+    return ranked.groupBy(*keys).agg(reviewed, *map(percentile, (50, 90, 99)))
+
 
 def approx_noisiest_hosts(alerts: DataFrame, share: float = 0.002) -> DataFrame:
     """Every host with at least this share of all alerts, and none with less than half of it.

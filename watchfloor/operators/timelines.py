@@ -1,7 +1,8 @@
 """Operations along each key's timeline that never put a whole key in one task.
 
-A timeline is cut into days. Each day is processed on its own, and only the first and last row of
-each day meet to pass values across midnight. A key must have at most one row per instant.
+A timeline is cut into minutes. Each minute is processed on its own, and only its first and last
+row meet those of the other minutes to pass values on: about a million rows a year at the most.
+A key must have at most one row per instant.
 """
 
 from __future__ import annotations
@@ -14,39 +15,33 @@ from pyspark.sql import functions as F
 from watchfloor.functions import utc
 from watchfloor.operators import joins
 
-_EDGES = ("starts_day", "ends_day")
 
-
-def _day(time: Column | str) -> Column:
-    return utc.slot_of(time, utc.SECONDS_PER_DAY)
-
-
-def _by_day(
+def _by_minute(
     rows: DataFrame, keys: Sequence[str], time: str
 ) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-    """The rows with their days' edges marked, a window over one day and one over all edges."""
-    within = Window.partitionBy(*keys, "day").orderBy(time)
-    marked = rows.withColumn("day", _day(time)).withColumns(
+    """The rows with their minute's edges marked, a window over a minute and one over the edges."""
+    within = Window.partitionBy(*keys, "minute").orderBy(time)
+    marked = rows.withColumn("minute", utc.slot_of(time, 60)).withColumns(
         {
-            "starts_day": F.lag(time).over(within).isNull(),
-            "ends_day": F.lead(time).over(within).isNull(),
+            "starts_minute": F.lag(time).over(within).isNull(),
+            "ends_minute": F.lead(time).over(within).isNull(),
         }
     )
-    inner_rows_day = F.when(~F.col("starts_day") & ~F.col("ends_day"), F.col("day"))
-    return marked, within, Window.partitionBy(*keys, inner_rows_day).orderBy(time)
+    stays_apart = F.when(~F.col("starts_minute") & ~F.col("ends_minute"), F.col("minute"))
+    return marked, within, Window.partitionBy(*keys, stays_apart).orderBy(time)
 
 
 def keep_changes(rows: DataFrame, keys: Sequence[str], time: str, state: Column) -> DataFrame:
     """Each key's first row and every row whose state differs from the row before it."""
-    marked, within, across = _by_day(rows.withColumn("state", state), keys, time)
+    marked, within, across = _by_minute(rows.withColumn("state", state), keys, time)
 
     def differs(window: WindowSpec) -> Column:
         return ~F.col("state").eqNullSafe(F.lag("state").over(window))
 
-    changed = F.when(F.col("starts_day"), differs(across)).otherwise(F.col("changed"))
+    changed = F.when(F.col("starts_minute"), differs(across)).otherwise(F.col("changed"))
     return (
         marked.withColumn("changed", differs(within))
-        .where(F.col("changed") | F.col("ends_day"))
+        .where(F.col("changed") | F.col("ends_minute"))
         .withColumn("changed", changed)
         .where("changed")
         .select(*rows.columns)
@@ -62,15 +57,19 @@ def as_periods(
 ) -> DataFrame:
     """Add ``end``, the start of the key's next row, and maxima over its rows so far."""
     running_max = running_max or {}
-    marked, within, across = _by_day(rows, keys, start)
-    next_start = F.when(F.col("ends_day"), F.lead(start).over(across)).otherwise(F.col(end))
+    marked, within, across = _by_minute(rows, keys, start)
+    next_start = F.when(F.col("ends_minute"), F.lead(start).over(across)).otherwise(F.col(end))
     periods = marked.withColumns(
         {end: F.lead(start).over(within)}
         | {name: F.max(value).over(within) for name, value in running_max.items()}
     ).withColumns({end: next_start} | {name: F.max(name).over(across) for name in running_max})
     if running_max:
         periods = periods.withColumns({name: F.max(name).over(within) for name in running_max})
-    return periods.drop("day", *_EDGES)
+    return periods.select(*rows.columns, end, *running_max)
+
+
+def _day(time: Column | str) -> Column:
+    return utc.slot_of(time, utc.SECONDS_PER_DAY)
 
 
 def join_period(
@@ -78,9 +77,9 @@ def join_period(
 ) -> DataFrame:
     """Give each event the period of its key that it falls in, and ``has_periods``.
 
-    ``periods`` follow one another as ``as_periods`` makes them. An event before the first one
-    keeps null columns. An event is compared only with the periods of its own day, or with the
-    one left open on the last day that had any, and never with all periods of its key.
+    A key's periods must not overlap, and a null ``end`` means for ever. An event outside them
+    all keeps null columns. It is compared only with the periods of its own day, or with the one
+    left open on the last day that had any, and never with all periods of its key.
     """
     days = periods.groupBy(*keys).agg(F.collect_set(_day(start)).alias("busy_days"))
     last_busy_day = F.array_max(F.filter("busy_days", lambda day: day <= _day(time)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.feeds import ALERTS
-from watchfloor.operators import detections, itemsets, sketches
+from watchfloor.operators import corroboration, detections, itemsets, sketches
 from watchfloor.operators.detections import DETECTION
 from watchfloor.plans.analytics import ALERT_REVIEW, Analytics
 from watchfloor.sources import scratch
@@ -36,7 +36,7 @@ def alert_bursts(spark: SparkSession, data_dir: str, max_gap_minutes: int = 30)
 def corroborated_alerts(spark: SparkSession, data_dir: str, within_minutes: int = 15) -> DataFrame:
     """Alerts that another product backs up on the same host at about the same time."""
     alerts = _alerts(spark, data_dir, "source_product", "hostname", "event_at")
-    return detections.corroborated_alerts(alerts, within_minutes)
+    return corroboration.corroborated_alerts(alerts, within_minutes)
 
 
 def alert_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def approx_alerting_hosts(spark: SparkSession, data_dir: str, root: str | None =
 
 def approx_review_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the minutes from alert to review, per product and shift."""
-    alerts = Analytics.over(spark, data_dir).alert_facts("event_at", *ALERT_REVIEW)
+    alerts = Analytics.over(spark, data_dir).countable_alerts("event_at", *ALERT_REVIEW)
     return sketches.approx_review_delay_percentiles(alerts)
 
 
