@@ -88,7 +88,9 @@ def test_monthly_kpis(spark, worked_dir):
         "total_mttr_minutes": 90,
         "mean_mttr_minutes": 90,
     }
-    rows = [row.asDict() for row in tables.kpi_monthly(spark, worked_dir).collect()]
+    facts = (tables.fact_incidents, tables.fact_alerts, tables.fact_customer_systems)
+    kpi = kpis.kpi_monthly(*(fact(spark, worked_dir) for fact in facts))
+    rows = [row.asDict() for row in kpi.collect()]
     assert {(row.pop("metric_month"), row.pop("tenant_id")): row for row in rows} == expected
     assert len(rows) == 8
 

@@ -73,7 +73,7 @@ def test_refreshes_equal_a_rebuild_in_all_tables(built, merge, write, rules):
     assert_equals_rebuild(warehouse, rules)
 
 
-def test_months_tenants_and_links_can_disappear(built, merge, worked_dir):
+def test_months_tenants_and_links_can_disappear(built, merge, worked_dir, without_broadcast):
     warehouse = built(worked_dir)
     data = samples.worked_example()
     data["al3"]["payload"]["createdAt"] = iso("2024-01-05")

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import by_key, rows_of
+from watchfloor.parallel import run_each
 from watchfloor.sources import scratch
+from watchfloor.sources.files import Location
 from watchfloor.sources.store import TableStore
 
 
@@ -95,3 +98,22 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert files and all(
         scratch.shared_folder(spark).removeprefix("file:") in file for file in files
     )
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_job_removes_what_it_spooled_and_nothing_else(spark):
+    rows = values(spark, [1], "a")
+    earlier = scratch.spool(rows)
+    with scratch.tidying_up():
+        output = scratch.save(rows, "output")
+        own = run_each(spark, scratch.spool, [rows, rows])
+
+    def exists(table):
+        return Location(spark, table.inputFiles()[0]).exists()
+
+    assert [exists(table) for table in (earlier, output, *own)] == [True, True, False, False]

@@ -18,7 +18,7 @@ from watchfloor.plans.analytics import Analytics
 from watchfloor.plans.ingest import reload_raw
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import DEFAULT_RULES, Rules
-from watchfloor.sources import readers
+from watchfloor.sources import readers, scratch
 from watchfloor.sources.store import Draft, Release
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,7 @@ class RefreshReport:
     tables_built: dict[str, int]
 
 
+@scratch.tidying_up()
 def build_analytics(
     warehouse: Warehouse,
     raw: Mapping[str, DataFrame] | None = None,

@@ -31,6 +31,7 @@ from watchfloor.sources.store import Draft, Release
 log = logging.getLogger(__name__)
 
 
+@scratch.tidying_up()
 def refresh_analytics(warehouse: Warehouse) -> Release:
     """Apply every merge that the published analytics haven't seen, and publish the result.
 

@@ -95,6 +95,7 @@ def adopt_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Release:
     return draft.publish()
 
 
+@scratch.tidying_up()
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> Release:
     """Merge collector deliveries into the raw tables, so that each record's newest poll wins.
 

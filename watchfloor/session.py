@@ -28,6 +28,8 @@ def create_session(
         "spark.ui.enabled": "false",
         # Recording the call site of every column expression takes longer than building it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One application has one session, and a class loader of its own slows code generation.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         **(settings or {}),
     }

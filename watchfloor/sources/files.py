@@ -62,6 +62,10 @@ class Location:
         if system.exists(path) or not system.rename(pending, path):
             raise FileExistsError(self.uri)
 
+    def delete(self) -> None:
+        system, path = self._resolve()
+        system.delete(path, True)
+
     def _matches(self, pattern: str):
         system, path = (self / pattern)._resolve()
         return system.globStatus(path) or []

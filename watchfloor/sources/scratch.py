@@ -7,14 +7,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from watchfloor.session import is_single_machine
+from watchfloor.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
+_SPOOLED: ContextVar[list[Location] | None] = ContextVar("spooled", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,16 +51,38 @@ def output_folder(spark: SparkSession, name: str, root: str | None) -> str:
 
 
 def save(rows: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Write a new Parquet table and read it back. An existing one is an error."""
-    spark = rows.sparkSession
-    folder = output_folder(spark, name, root)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Write an output as a new Parquet table and read it back. An existing one is an error."""
+    return _write(rows, output_folder(rows.sparkSession, name, root))
 
 
 def spool(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, into a table whose size is known and whose scans are pruned."""
-    return save(rows, "spool")
+    folder = new_folder(rows.sparkSession, "spool")
+    table = _write(rows, folder)
+    if (spooled := _SPOOLED.get()) is not None:
+        spooled.append(Location(rows.sparkSession, folder))
+    return table
+
+
+@contextmanager
+def tidying_up() -> Iterator[None]:
+    """Delete the tables that a job has spooled, and nothing else, once that job has ended.
+
+    This is for jobs that publish all their results. A returned plan may still need its tables.
+    """
+    spooled: list[Location] = []
+    token = _SPOOLED.set(spooled)
+    try:
+        yield
+    finally:
+        _SPOOLED.reset(token)
+        for table in spooled:
+            table.delete()
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def measure(

@@ -42,6 +42,7 @@ def _publishing(root: str, update: Callable[[Draft, DataFrame], object]) -> runn
     """A batch writer that publishes whatever ``update`` changes as one release."""
     last_published = None
 
+    @scratch.tidying_up()
     def write_batch(batch: DataFrame) -> None:
         nonlocal last_published
         draft = TableStore(batch.sparkSession, root).amendment(last_published)
