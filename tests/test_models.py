@@ -54,6 +54,12 @@ def test_false_positive_scores_beat_each_detections_own_history(spark, sample_di
     assert len(scored.merge(again)) == len(scored)
 
 
+def test_a_model_can_score_straight_after_training(spark, worked_dir):
+    alerts = tables.stg_alerts(spark, worked_dir)
+    scored = false_positives.score(false_positives.train(alerts), alerts)
+    assert false_positives.area_under_roc(scored) == 1
+
+
 def test_later_verdicts_do_not_leak_into_the_scores(spark, write):
     def scores(later_verdict):
         verdicts = ["false_positive"] * 5 + ["true_positive"]

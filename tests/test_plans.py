@@ -62,6 +62,11 @@ def test_each_payload_is_parsed_once(spark, worked_dir, plan, query, tables_read
     assert "Cartesian" not in text and "NestedLoop" not in text
 
 
+@pytest.mark.parametrize("query", [tables.first_alerts, quality.dangling_references])
+def test_the_alerts_are_never_broadcast(spark, worked_dir, plan, query):
+    assert "Broadcast" not in plan(query(spark, worked_dir))
+
+
 def test_filters_on_the_envelope_reach_the_scan(spark, worked_dir, plan):
     assert "In(tenant_id, [tn-001," in plan(dashboard.drill_alerts(spark, worked_dir))
     assert "In(source_alert_id, [AL-0," in plan(quality.lookup_payloads(spark, worked_dir))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.labels import FALSE_POSITIVE, TRUE_POSITIVE, shift_name
 from watchfloor.models import linear
+from watchfloor.models.linear import Feature
 
 # The staged columns that training and scoring read.
 ALERT_COLUMNS = (
@@ -20,14 +21,14 @@ ALERT_COLUMNS = (
 _SCORE_DECIMALS = 3
 
 
-def _features() -> dict[str, Column]:
+def _features() -> dict[str, Feature]:
     """Only what is known the moment an alert is raised."""
     return {
-        "tenant": F.col("tenant_id"),
-        "detection": F.concat_ws(":", "source_product", "detection_name"),
-        "severity": F.concat_ws(":", "source_product", "severity"),
-        "host_role": F.lower(F.regexp_substr("hostname", F.lit("[A-Za-z]+"))),
-        "shift": shift_name("event_at"),
+        "detection": Feature(F.concat_ws(":", "source_product", "detection_name"), scale=4),
+        "severity": Feature(F.concat_ws(":", "source_product", "severity"), scale=3),
+        "tenant": Feature(F.col("tenant_id")),
+        "host_role": Feature(F.lower(F.regexp_substr("hostname", F.lit("[A-Za-z]+")))),
+        "shift": Feature(shift_name("event_at")),
     }
 
 
@@ -35,15 +36,16 @@ def _labelled(alerts: DataFrame) -> DataFrame:
     return alerts.where(F.col("resolution").isin(TRUE_POSITIVE, FALSE_POSITIVE))
 
 
-def train(alerts: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to those staged alerts that have a verdict."""
+def train(alerts: DataFrame, folder: str | None = None) -> PipelineModel:
+    """Fit a logistic regression to those staged alerts that have a verdict, and save it."""
     return linear.fit(
         LogisticRegression(family="binomial", maxIter=50, tol=1e-4),
         _labelled(alerts),
         _features(),
         F.col("resolution") == FALSE_POSITIVE,
-        penalty=1.0,
+        penalty=12.0,
         prior_labels=(0.0, 1.0),
+        folder=folder,
     )
 
 

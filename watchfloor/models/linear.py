@@ -6,6 +6,7 @@ Categories are hashed, so no vocabulary is gathered and null or unseen values si
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -22,27 +23,36 @@ _FEWEST_SLOTS = 2**14
 _MOST_SLOTS = 2**20
 
 
-def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+class Feature(NamedTuple):
+    """A category, and how many times larger than the slightest its effects are expected to be."""
+
+    value: Column
+    scale: int = 1
+
+
+def with_features(rows: DataFrame, features: Mapping[str, Feature]) -> DataFrame:
     return rows.withColumns(
-        {_column(name): value.cast("string") for name, value in features.items()}
+        {_column(name): feature.value.cast("string") for name, feature in features.items()}
     )
 
 
 def fit(
     estimator: LogisticRegression | LinearRegression,
     rows: DataFrame,
-    features: Mapping[str, Column],
+    features: Mapping[str, Feature],
     label: Column,
     *,
     penalty: float,
     prior_labels: Sequence[float],
+    folder: str | None,
 ) -> PipelineModel:
-    """Fit a ridge model that shrinks each category's effect the more, the rarer it is.
+    """Fit and save a ridge model, which shrinks a category's effect the more, the rarer it is.
 
     Args:
         penalty: The weight of the squared effects against the summed loss of all examples.
         prior_labels: What to believe without data. Together they weigh as much as one example,
             which keeps the fit defined when there are no examples or all have the same label.
+        folder: Where to save the model; by default a new folder in the shared one.
     """
     columns = [_column(name) for name in features]
     prior = rows.sparkSession.range(1, numPartitions=1).select(
@@ -60,14 +70,18 @@ def fit(
     )
     slots = 1 << (size["categories"] * _SLOTS_PER_CATEGORY).bit_length()
     hasher = FeatureHasher(
-        inputCols=columns,
+        # A column that is listed several times adds as much to its slot.
+        inputCols=[_column(name) for name in features for _ in range(features[name].scale)],
         outputCol="features",
         numFeatures=min(max(slots, _FEWEST_SLOTS), _MOST_SLOTS),
     )
     estimator = estimator.copy().setParams(
         weightCol="weight", regParam=penalty / size["weight"], standardization=False
     )
-    return PipelineModel([hasher, estimator.fit(hasher.transform(examples))])
+    folder = folder or scratch.new_folder(rows.sparkSession, "model")
+    PipelineModel([hasher, estimator.fit(hasher.transform(examples))]).save(folder)
+    # A fresh model's training summary holds the session, which can't be sent to tasks.
+    return PipelineModel.load(folder)
 
 
 def _column(feature: str) -> str:

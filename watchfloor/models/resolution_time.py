@@ -10,12 +10,13 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions import utc
 from watchfloor.functions.labels import shift_name
 from watchfloor.models import linear
+from watchfloor.models.linear import Feature
 
 # The staged columns that training and scoring read. Incident facts have them too.
 CASE_COLUMNS = ("severity", "assigned_team", "opened_at", "closed_at")
@@ -24,18 +25,18 @@ CASE_COLUMNS = ("severity", "assigned_team", "opened_at", "closed_at")
 _PRIOR_MINUTES = (60, 24 * 60)
 
 
-def _features() -> dict[str, Column]:
+def _features() -> dict[str, Feature]:
     """Only what is known the moment an incident is opened."""
     return {
-        "tenant": F.col("tenant_id"),
-        "severity": F.col("severity"),
-        "team": F.col("assigned_team"),
-        "shift": shift_name("opened_at"),
+        "severity": Feature(F.col("severity"), scale=4),
+        "team": Feature(F.col("assigned_team"), scale=4),
+        "tenant": Feature(F.col("tenant_id")),
+        "shift": Feature(shift_name("opened_at")),
     }
 
 
-def train(incidents: DataFrame) -> PipelineModel:
-    """Fit a ridge regression to those incidents that were closed after they were opened."""
+def train(incidents: DataFrame, folder: str | None = None) -> PipelineModel:
+    """Fit a ridge regression to the incidents closed after they were opened, and save it."""
     minutes = utc.minutes_between("opened_at", "closed_at")
     return linear.fit(
         LinearRegression(solver="l-bfgs", maxIter=50, tol=1e-4),
@@ -43,8 +44,9 @@ def train(incidents: DataFrame) -> PipelineModel:
         _features(),
         # Times within a hundredth of each other share a label, so that examples merge.
         F.round(F.log(minutes), 2),
-        penalty=5.0,
+        penalty=20.0,
         prior_labels=[math.log(minutes) for minutes in _PRIOR_MINUTES],
+        folder=folder,
     )
 
 

@@ -174,8 +174,9 @@ def kpi_report(kpi: DataFrame) -> DataFrame:
 def shift_report(reviews: DataFrame, rows: int = 12) -> DataFrame:
     """The first rows of the shift rollup, numbered, with an unnamed analyst last."""
     order = [F.asc_nulls_last(name) for name in SHIFT_KEY]
+    first_few = reviews.orderBy(*order).limit(rows)
     position = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return reviews.orderBy(*order).limit(rows).select(position.alias("position"), "*")
+    return first_few.select(position.alias("position"), "*")
 
 
 def kpi_rolling_quarter(kpi: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, FEEDS, Feed
 from watchfloor.functions import utc
-from watchfloor.operators import records, staging, timelines
+from watchfloor.operators import joins, records, staging, timelines
 from watchfloor.operators.payloads import unreadable_fields
 from watchfloor.operators.records import RECORD_COLUMNS, RECORD_KEY
 from watchfloor.operators.sizing import spread
@@ -107,7 +107,7 @@ def collection_lag(
         accepted(deliveries)
         .groupBy(*RECORD_KEY)
         .agg(F.min_by(sighting, F.struct(*VERSION)).alias("first"))
-        .join(records.as_records(raw), list(RECORD_KEY), "left_anti")
+        .join(joins.never_broadcast(records.as_records(raw)), list(RECORD_KEY), "left_anti")
         .select("feed", "first.*")
     )
     lag = utc.minutes_between("source_event_time", "extracted_at")

@@ -80,7 +80,7 @@ def with_first_alert(
     """
     keys = rules.match_on("source_alert_ref")
     cited = alerts.withColumnRenamed("source_alert_id", "source_alert_ref")
-    linked = cases.join(cited.select(*keys, "event_at"), keys, "left")
+    linked = cases.join(joins.never_broadcast(cited.select(*keys, "event_at")), keys, "left")
     detected = F.when(F.col("event_at") >= F.col("occurred_at"), F.col("event_at"))
     return linked.select(*cases.columns, detected.alias("first_alert_at"))
 

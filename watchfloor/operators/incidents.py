@@ -145,7 +145,7 @@ def incident_lineage(
     """Each case with its alert, the systems on that alert's host and the runs on either."""
     about_alert = ("source_alert_id", "source_product", "hostname")
     cites = F.col("source_alert_ref") == F.col("source_alert_id")
-    linked = cases.join(alerts.select(*about_alert), cites, "left")
+    linked = cases.join(joins.never_broadcast(alerts.select(*about_alert)), cites, "left")
     cited = scratch.spool(linked.select("source_case_id", "tenant_id", *about_alert))
     # Only cited hosts get a list of systems, and it is joined last so that no shuffle repeats it.
     on_host = (
@@ -174,7 +174,8 @@ def related_incident_groups(
     by_runs = runs.select(
         F.col("case_id").alias("source_case_id"), F.col("alert_id").alias("source_alert_id")
     ).join(case_ids, "source_case_id", "left_semi")
-    ties = links.unionByName(by_runs).join(raw_alerts, "source_alert_id", "left_semi")
+    alert_ids = joins.never_broadcast(raw_alerts.select("source_alert_id"))
+    ties = links.unionByName(by_runs).join(alert_ids, "source_alert_id", "left_semi")
     groups = components.groups_sharing(ties, member="source_case_id", link="source_alert_id")
     return case_ids.join(groups, "source_case_id", "left").select(
         "source_case_id",

@@ -114,7 +114,7 @@ def unmonitored_periods(systems: DataFrame) -> DataFrame:
 def alerts_outside_monitoring(alerts: DataFrame, systems: DataFrame) -> DataFrame:
     """Alerts on hosts that their tenant's inventory didn't cover at that moment, and why."""
     located = alerts.select("source_alert_id", *HOST, "event_at").dropna()
-    unmonitored = scratch.checkpoint(unmonitored_periods(systems))
+    unmonitored = scratch.spool(unmonitored_periods(systems))
     reason = (
         F.when(~F.col("has_periods"), "unknown_host")
         .when(F.col("last_system_id").isNotNull(), "retired")

@@ -25,7 +25,7 @@ def frequent_detection_sets(
     """
     host_day = (*HOST, "event_date")
     item = F.concat("source_product", F.lit(":"), "detection_name").alias("item")
-    fired = scratch.checkpoint(
+    fired = scratch.spool(
         alerts.select(*HOST, utc.date_of("event_at").alias("event_date"), item).dropna().distinct()
     )
     host_days = fired.select(*host_day).distinct().count()

@@ -20,6 +20,15 @@ from watchfloor.sources import scratch
 _MOST_HOT_KEYS = 1_000
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark the side of a join that has a row for every alert.
+
+    A column or two of a compressed table looks small to the optimizer long after its hash table
+    has grown to hundreds of megabytes.
+    """
+    return table.hint("merge")
+
+
 def look_up(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

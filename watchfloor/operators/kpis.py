@@ -107,9 +107,9 @@ def alert_monthly(alerts: DataFrame) -> DataFrame:
     )
 
 
-def alerting_months(alerts: DataFrame) -> DataFrame:
-    """The tenants and months of staged alerts, for a grid that doesn't count the alerts."""
-    return alerts.select(utc.month_of("event_at").alias("metric_month"), "tenant_id").distinct()
+def active_months(rows: DataFrame, time: str) -> DataFrame:
+    """The tenants and months of alerts or cases that a grid has to cover without counting them."""
+    return rows.select(utc.month_of(time).alias("metric_month"), "tenant_id").distinct()
 
 
 def inventory_changes(systems: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions import utc
 from watchfloor.operators.facts import count_alerts
+from watchfloor.operators.joins import never_broadcast
 from watchfloor.operators.kpis import KPI_KEY, SHIFT_KEY, SYSTEMS_MEASURE
 
 
@@ -128,7 +129,7 @@ def dangling_references(
     return (
         from_cases.unionByName(from_runs)
         .where(F.col("target_id").isNotNull())
-        .join(existing, ["target_kind", "target_id"], "left")
+        .join(never_broadcast(existing), ["target_kind", "target_id"], "left")
         .select(
             "reference_kind", "source_id", "tenant_id", "target_id", problem.alias("problem"), owner
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from watchfloor.feeds import ALERTS, CASES, FEEDS, RUNS, SYSTEMS, Feed
 from watchfloor.layers import STAGING, STAGING_TABLE
 from watchfloor.operators import facts, kpis, staging
 from watchfloor.operators.sizing import spread
+from watchfloor.parallel import run_each
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import DEFAULT_RULES, Rules
 from watchfloor.sources import readers, scratch
@@ -21,6 +22,10 @@ ALERT_KPIS = ("event_at", "resolution")
 ALERT_REVIEW = ("reviewed_at", "reviewed_by")
 _CASE_REVIEW = ("opened_at", "assigned_analyst")
 
+# The staged columns behind the whole KPI table. Runs play no part in it.
+ALL = ()
+KPI_INPUTS = {ALERTS: (*_ALERT_MATCHING, *ALERT_KPIS), CASES: ALL, SYSTEMS: ALL}
+
 
 class Analytics:
     """The analytics tables by name. Those that aren't given are derived when asked for.
@@ -70,11 +75,14 @@ class Analytics:
                 return stored
         return staging.stage(feed, spread(self._given[feed.name], feed.id_column), *columns)
 
-    def staged_once(self, feed: Feed, *columns: str) -> Analytics:
-        """The same analytics with a feed staged and stored, for a plan that reads it twice."""
-        if STAGING_TABLE[feed] in self._given:
+    def staged_once(self, columns: Mapping[Feed, Sequence[str]]) -> Analytics:
+        """The same analytics with some feeds staged and stored, for plans that read them twice."""
+        missing = [feed for feed in columns if STAGING_TABLE[feed] not in self._given]
+        if not missing:
             return self
-        return self.given(**{STAGING_TABLE[feed]: scratch.spool(self.staged(feed, *columns))})
+        staged = [self.staged(feed, *columns[feed]) for feed in missing]
+        stored = run_each(staged[0].sparkSession, scratch.spool, staged)
+        return self.given(**{STAGING_TABLE[feed]: table for feed, table in zip(missing, stored)})
 
     def alert_facts(self, *columns: str) -> DataFrame:
         """The alert facts with at least what follows from these staged columns; by default all."""
@@ -118,7 +126,7 @@ class Analytics:
         )
 
     def run_facts(self) -> DataFrame:
-        tables = self.staged_once(RUNS)
+        tables = self.staged_once({RUNS: ALL})
         return facts.fact_automation_runs(
             tables["stg_runs"], tables.incident_facts(closing_run=True)
         )
@@ -140,13 +148,17 @@ class Analytics:
         """The rows of ``kpi_monthly`` with only these additive measures, and so fewer joins."""
         if "kpi_monthly" in self._given:
             return self._given["kpi_monthly"].select(*kpis.KPI_KEY, *measures)
-        detection = not set(measures).isdisjoint(kpis.RATIOS["mean_mttd_minutes"])
-        tables = self.staged_once(ALERTS, *_ALERT_MATCHING, *ALERT_KPIS) if detection else self
-        if set(measures).isdisjoint(kpis.ALERT_MEASURES):
-            alert_months = kpis.alerting_months(tables.staged(ALERTS, "event_at"))
+        wanted = set(measures)
+        detection = not wanted.isdisjoint(kpis.RATIOS["mean_mttd_minutes"])
+        tables = self.staged_once(KPI_INPUTS) if detection else self
+        if wanted.isdisjoint(kpis.ALERT_MEASURES):
+            alert_months = kpis.active_months(tables.staged(ALERTS, "event_at"), "event_at")
         else:
             alert_months = kpis.alert_monthly(tables.countable_alerts(*ALERT_KPIS))
-        incident_months = kpis.incident_monthly(tables.incident_facts(detection=detection))
+        if wanted.isdisjoint(kpis.INCIDENT_MEASURES):
+            incident_months = kpis.active_months(tables.staged(CASES, "opened_at"), "opened_at")
+        else:
+            incident_months = kpis.incident_monthly(tables.incident_facts(detection=detection))
         return kpis.monthly_grid(incident_months, alert_months, tables["stg_systems"], measures)
 
 

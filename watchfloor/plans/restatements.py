@@ -3,27 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from watchfloor.feeds import ALERTS, CASES, SYSTEMS, Feed
+from watchfloor.feeds import Feed
 from watchfloor.layers import STAGING_TABLE
 from watchfloor.operators import dashboard, records, staging
 from watchfloor.operators import deliveries as delivery_ops
 from watchfloor.parallel import run_all, run_each
-from watchfloor.plans.analytics import Analytics
+from watchfloor.plans.analytics import KPI_INPUTS, Analytics
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import DEFAULT_RULES, Rules
 from watchfloor.sources import scratch
 
-# The staged columns behind the KPI counts; none named means all. Runs play no part in them.
-_COUNTED_COLUMNS = {
-    ALERTS: ("source_product", "hostname", "event_at", "resolution"),
-    CASES: (),
-    SYSTEMS: (),
-}
-
 
 def since_release(warehouse: Warehouse, number: int) -> DataFrame:
     """The KPI values of an earlier analytics release that differ in the current one."""
@@ -39,27 +31,24 @@ def preview(
     Nothing is published. The stored payloads are parsed once and serve both sides.
     """
     spark = deliveries.sparkSession
-    feeds = list(_COUNTED_COLUMNS)
+    feeds = list(KPI_INPUTS)
 
     def find_changes() -> DataFrame:
-        stored = {feed.name: raw[feed.name] for feed in feeds}
         loadable = scratch.spool(delivery_ops.accepted(deliveries, feeds))
+        stored = {feed.name: raw[feed.name] for feed in feeds}
         return scratch.spool(delivery_ops.changes(stored, loadable))
 
-    def stage_stored(feed: Feed) -> DataFrame:
-        return scratch.spool(Analytics(raw).staged(feed, *_COUNTED_COLUMNS[feed]))
-
-    changes, *staged = run_all(
-        spark, find_changes, *(partial(stage_stored, feed) for feed in feeds)
+    changes, before = run_all(
+        spark, find_changes, lambda: Analytics(raw, rules).staged_once(KPI_INPUTS)
     )
-    before, after = {}, {}
-    for feed, stored in zip(feeds, staged):
-        changed = staging.stage(feed, records.as_raw(changes, feed), *_COUNTED_COLUMNS[feed])
-        kept = stored.join(records.as_raw(changes, feed), feed.id_column, "left_anti")
-        before[STAGING_TABLE[feed]] = stored
-        after[STAGING_TABLE[feed]] = kept.unionByName(changed)
 
-    def counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-        return Analytics(tables, rules).monthly(*dashboard.RESTATED_MEASURES)
+    def merged(feed: Feed) -> DataFrame:
+        changed = records.as_raw(changes, feed)
+        kept = before.staged(feed).join(changed, feed.id_column, "left_anti")
+        return kept.unionByName(staging.stage(feed, changed, *KPI_INPUTS[feed]))
+
+    def counts(tables: Analytics) -> DataFrame:
+        return tables.monthly(*dashboard.RESTATED_MEASURES)
 
+    after = Analytics({STAGING_TABLE[feed]: merged(feed) for feed in feeds}, rules)
     return dashboard.kpi_restatements(*run_each(spark, counts, [before, after]))

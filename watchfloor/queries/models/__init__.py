@@ -6,7 +6,6 @@ import json
 import logging
 from datetime import UTC, date, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +28,6 @@ log = logging.getLogger(__name__)
 TRAINING_ENDS = datetime(2024, 10, 1, tzinfo=UTC)
 
 
-def _reloaded(model: PipelineModel, folder: str) -> PipelineModel:
-    """Save a model and load it again, so that what scores is what was stored."""
-    model.save(folder)
-    return PipelineModel.load(folder)
-
-
 def _report(spark: SparkSession, folder: str, **quality: float | None) -> None:
     """Log a model's quality on the scored rows and keep it beside the model."""
     log.info("Model in %s: %s", folder, quality)
@@ -49,7 +42,7 @@ def predict_false_positives(
     staged = Analytics.over(spark, data_dir).staged(ALERTS, *false_positives.ALERT_COLUMNS)
     alerts = scratch.spool(staged)
     earlier = F.col("event_at") < utc.instant(cutoff)
-    model = _reloaded(false_positives.train(alerts.where(earlier)), folder)
+    model = false_positives.train(alerts.where(earlier), folder)
     scored = scratch.spool(false_positives.score(model, alerts.where(~earlier)))
     _report(spark, folder, area_under_roc=false_positives.area_under_roc(scored))
     return scored
@@ -63,7 +56,7 @@ def predict_resolution_time(
     staged = Analytics.over(spark, data_dir).staged(CASES, *resolution_time.CASE_COLUMNS)
     cases = scratch.spool(staged)
     closed_before = cases.where(F.col("closed_at") < utc.instant(cutoff))
-    model = _reloaded(resolution_time.train(closed_before), folder)
+    model = resolution_time.train(closed_before, folder)
     scored = resolution_time.score(model, cases.where(F.col("opened_at") >= utc.instant(cutoff)))
     _report(spark, folder, mean_log_error=resolution_time.mean_log_error(scored))
     return scored

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.feeds import ALERTS, CASES
 from watchfloor.functions import utc
-from watchfloor.operators import joins
 from watchfloor.operators.deliveries import VERSION, newest, staged
 from watchfloor.operators.inventory import HOST
 from watchfloor.plans import landing
@@ -162,13 +161,14 @@ def unknown_hosts(
         if _UNKNOWN_HOST_ALERTS in draft:
             arrived = scratch.spool(arrived)
             earlier = draft[_UNKNOWN_HOST_ALERTS].join(arrived, alert_key, "left_semi")
-            merged = arrived.unionByName(earlier).groupBy(*alert_key).agg(*time_span())
-            draft.upsert(_UNKNOWN_HOST_ALERTS, merged, alert_key)
-            of_touched_hosts = joins.restrict(draft[_UNKNOWN_HOST_ALERTS], arrived, HOST)
-        else:
-            of_touched_hosts = draft.write(_UNKNOWN_HOST_ALERTS, arrived, alert_key)
-        hosts = of_touched_hosts.groupBy(*HOST).agg(F.count("*").alias("alert_count"), *time_span())
-        draft.upsert(UNKNOWN_HOSTS, hosts, HOST)
+            arrived = arrived.unionByName(earlier).groupBy(*alert_key).agg(*time_span())
+        touched = draft.upsert(_UNKNOWN_HOST_ALERTS, arrived, alert_key).select(*HOST).distinct()
+        hosts = (
+            draft[_UNKNOWN_HOST_ALERTS]
+            .groupBy(*HOST)
+            .agg(F.count("*").alias("alert_count"), *time_span())
+        )
+        draft.upsert(UNKNOWN_HOSTS, hosts.join(touched, list(HOST), "left_semi"), HOST)
 
     alerts = staged(deliveries, ALERTS, "hostname", "event_at")
     return runner.start(alerts, root, _publishing(root, update), every)
