@@ -119,3 +119,13 @@ def test_a_day_exactly_at_the_threshold_is_no_spike(analyse):
     alerts = [*days("at", [*baseline, 4]), *days("above", [*baseline, 5]), *days("early", [0, 99])]
     spikes = detections.alert_volume_spikes(analyse(*alerts)["stg_alerts"], min_alerts=1)
     assert_rows(spikes, [("above", date(2024, 1, 29), 5, 1.0, 1.0)])
+
+
+def test_copies_share_tenant_product_and_payload(analyse):
+    raw = analyse(
+        *(sighting(name, "2024-01-01") for name in ("AL-9", "AL-10", "AL-11")),
+        sighting("other tenant", "2024-01-01", tenant="b"),
+        sighting("other time", "2024-01-02"),
+    )["siem_alerts"]
+    copies = by_key(quality.duplicate_alerts(raw), "source_alert_id", "original_alert_id", "copies")
+    assert copies == {"AL-9": ("AL-10", 3), "AL-11": ("AL-10", 3)}

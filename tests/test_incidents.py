@@ -84,3 +84,21 @@ def test_only_existing_cases_and_alerts_relate_incidents(spark, write):
         **dict.fromkeys(["c9", "c10", "c11"], ("c10", 3)),
         **{name: (name, 1) for name in ("apart", "lost1", "lost2")},
     }
+
+
+def test_an_open_incident_misses_its_target_once_that_has_passed(spark, write):
+    spans = {
+        "on the dot": ("01 08:00", "01 10:00"),
+        "late": ("01 08:00", "01 10:00:01"),
+        "reopened long ago": ("01 08:00", "01 07:00"),
+        "closed in time, but later": ("01 23:00", "02 00:30"),
+        "not yet opened": ("02 01:00", "02 01:30"),
+    }
+
+    def worked(name, opened, closed):
+        history = trail((f"2024-01-{opened}", "ana", OPENED), (f"2024-01-{closed}", "ana", CLOSED))
+        return case(name, modification_history=history)
+
+    folder = write(DataSet([worked(name, *span) for name, span in spans.items()]))
+    result = incidents.resolution_target_attainment(spark, folder, {"medium": 2}, at("2024-01-02"))
+    assert_rows(result, [(date(2024, 1, 1), "a", "medium", 1, 2, 1, 1 / 3)])

@@ -79,3 +79,22 @@ def test_conflicts_count_the_surplus_fact_rows(analyse):
     conflicts = inventory.hostname_conflicts(tables["stg_systems"], tables["stg_alerts"])
     assert_rows(conflicts, [("h1", 3, 2, 2, 4)])
     assert tables["fact_alerts"].count() == 2 + 4
+
+
+def test_near_misses_differ_only_in_case_padding_or_domain(analyse):
+    alerting = [
+        "web", "WEB", "WEB", "web ", "web.corp.example", "db", "web2", "192.0.2.2", "", None
+    ]
+    listed = ["web", "db.corp.example", "192.0.2.1", " "]
+    tables = analyse(
+        *(sighting(str(number), None, host) for number, host in enumerate(alerting)),
+        *(system(host, hostname=host) for host in listed),
+        sighting("other tenant", None, "WEB", tenant="b"),
+    )
+    near = inventory.hostname_near_misses(tables["stg_systems"], tables["stg_alerts"])
+    assert by_key(near, "hostname", "listed_hostname", "alert_count") == {
+        "WEB": ("web", 2),
+        "web ": ("web", 1),
+        "web.corp.example": ("web", 1),
+        "db": ("db.corp.example", 1),
+    }

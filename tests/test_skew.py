@@ -136,22 +136,24 @@ def test_periods_carry_maxima_across_days(spark):
     assert_rows(periods, [(*row, *expected(*row[:2])) for row in rows])
 
 
-def test_each_event_finds_the_period_it_falls_in(spark):
+@pytest.mark.parametrize("most_compared", [10, 100])
+def test_each_event_finds_the_period_it_falls_in(spark, most_compared):
     rows = random_timelines(seed=3, rows=25)
     periods = timelines.as_periods(spark.createDataFrame(rows, TIMELINE), ["key"], "since", "until")
     start = datetime(2023, 12, 30, tzinfo=UTC)
     events = [(key, start + timedelta(hours=hours)) for key in "abcd" for hours in range(0, 840, 3)]
+    events += [
+        (key, since + timedelta(seconds=off)) for key, since, _ in rows for off in (-1, 0, 0)
+    ]
     table = spark.createDataFrame(events, "key string, time timestamp")
-    found = timelines.join_period(table, periods, ["key"], "time", "since", "until")
+    found = timelines.join_period(table, periods, ["key"], "time", most_compared)
 
     def period_start(key, time):
-        return max(
-            (since for other, since, _ in rows if other == key and since <= time), default=None
-        )
+        started = [since for other, since, _ in rows if other == key and since <= time]
+        return max(started, default=None)
 
     assert_rows(
-        found.select("key", "time", "has_periods", "since"),
-        [(key, time, key != "d", period_start(key, time)) for key, time in events],
+        found.select("key", "time", "since"), [(*event, period_start(*event)) for event in events]
     )
 
 

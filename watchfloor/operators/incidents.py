@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions import audit_trail, utc
 from watchfloor.functions.audit_trail import CLOSED, OPENED
+from watchfloor.functions.labels import mapped
 from watchfloor.operators import components, joins, series
 from watchfloor.operators.percentiles import exact_percentiles
 from watchfloor.sources import scratch
@@ -76,6 +80,31 @@ def response_time_percentiles(incidents: DataFrame) -> DataFrame:
     )
 
 
+def resolution_target_attainment(
+    cases: DataFrame, target_hours: Mapping[str, int], as_of: datetime
+) -> DataFrame:
+    """Per month, tenant and severity, the incidents resolved within their target or past it.
+
+    A mean time to resolve can't see incidents that stay open. Here one that is still open at
+    ``as_of`` has missed its target if that has passed, and is pending otherwise.
+    """
+    opened, closed, now = F.col("opened_at"), F.col("closed_at"), utc.instant(as_of)
+    resolved = F.when(closed.between(opened, now), closed)
+    allowed = mapped("severity", target_hours) * utc.MICROS_PER_HOUR
+    overdue = utc.micros_between(opened, F.coalesce(resolved, now)) > allowed
+    met, missed = F.count_if(~overdue & resolved.isNotNull()), F.count_if(overdue)
+    return (
+        cases.where((opened <= now) & F.col("severity").isin(list(target_hours)))
+        .groupBy(utc.month_of(opened).alias("metric_month"), "tenant_id", "severity")
+        .agg(
+            met.alias("met"),
+            missed.alias("missed"),
+            F.count_if(~overdue & resolved.isNull()).alias("pending"),
+            F.try_divide(met, met + missed).alias("attainment"),
+        )
+    )
+
+
 def open_incident_backlog(cases: DataFrame) -> DataFrame:
     """Each tenant's incidents opened, closed and still open on every day.
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions import utc
 from watchfloor.operators import joins, timelines
-from watchfloor.sources import scratch
 
 HOST = ("tenant_id", "hostname")
 
 # Microseconds from the epoch that are further off than any date.
-_FOREVER = 2**63 - 1
+_FOREVER = 2**62
 
 
 def _reach() -> Column:
@@ -40,6 +39,26 @@ def hostname_conflicts(systems: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
+def hostname_near_misses(systems: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Alerting hosts that their tenant lists only in another case, padding or domain.
+
+    Facts match hostnames exactly, so these alerts have no system until the spellings agree. Of
+    several listed spellings, the first is suggested.
+    """
+    short_name = F.lower(F.substring_index(F.trim("hostname"), ".", 1)).alias("short_name")
+    # An address isn't a name with a domain, so its first number says nothing.
+    named = systems.where(F.col("hostname").rlike(r"[^\s\d.]"))
+    listed = named.groupBy("tenant_id", short_name).agg(F.min("hostname").alias("listed_hostname"))
+    unlisted = (
+        alerts.groupBy(*HOST)
+        .agg(F.count("*").alias("alert_count"))
+        .join(systems.select(*HOST).distinct(), list(HOST), "left_anti")
+        .select("*", short_name)
+    )
+    near = joins.look_up(unlisted, listed, ["tenant_id", "short_name"], "inner")
+    return near.select(*HOST, "listed_hostname", "alert_count")
+
+
 def silent_systems(
     systems: DataFrame, alerts: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:
@@ -78,10 +97,10 @@ def monitoring_gaps(systems: DataFrame) -> DataFrame:
     )
 
 
-def unmonitored_periods(systems: DataFrame) -> DataFrame:
-    """The periods, ``since`` to just before ``until``, in which none of a host's systems covers it.
+def coverage_timeline(systems: DataFrame) -> DataFrame:
+    """All of each host's time, cut wherever one of its systems starts or has just ended.
 
-    Every host has one before its first enrolment. Later ones name the system retired last.
+    A period says whether the host was ``covered``, and which system had been retired last.
     """
 
     def change(at: Column, reach: Column | None = None, retired: Column | None = None) -> Column:
@@ -103,25 +122,25 @@ def unmonitored_periods(systems: DataFrame) -> DataFrame:
         "covered_to": F.col("reach"),
         "last": F.when(F.col("retired").isNotNull(), F.struct("since", "retired")),
     }
-    covered_to = F.col("covered_to")
-    return (
-        timelines.as_periods(changes, HOST, "since", "until", so_far)
-        .where(covered_to.isNull() | (covered_to < F.unix_micros("since")))
-        .select(*HOST, "since", "until", F.col("last.retired").alias("last_system_id"))
+    return timelines.as_periods(changes, HOST, "since", "until", so_far).select(
+        *HOST,
+        "since",
+        "until",
+        (F.col("covered_to") >= F.unix_micros("since")).eqNullSafe(True).alias("covered"),
+        F.col("last.retired").alias("last_system_id"),
     )
 
 
 def alerts_outside_monitoring(alerts: DataFrame, systems: DataFrame) -> DataFrame:
     """Alerts on hosts that their tenant's inventory didn't cover at that moment, and why."""
     located = alerts.select("source_alert_id", *HOST, "event_at").dropna()
-    unmonitored = scratch.spool(unmonitored_periods(systems))
     reason = (
-        F.when(~F.col("has_periods"), "unknown_host")
+        F.when(F.col("covered").isNull(), "unknown_host")
         .when(F.col("last_system_id").isNotNull(), "retired")
-        .when(F.col("since").isNotNull(), "not_enrolled")
+        .otherwise("not_enrolled")
     )
     return (
-        timelines.join_period(located, unmonitored, HOST, "event_at", "since", "until")
+        timelines.join_period(located, coverage_timeline(systems), HOST, "event_at")
+        .where(~F.col("covered").eqNullSafe(True))
         .select(*located.columns, reason.alias("reason"), "last_system_id")
-        .where(F.col("reason").isNotNull())
     )

@@ -16,6 +16,7 @@ from watchfloor.functions import utc
 from watchfloor.operators.facts import count_alerts
 from watchfloor.operators.joins import never_broadcast
 from watchfloor.operators.kpis import KPI_KEY, SHIFT_KEY, SYSTEMS_MEASURE
+from watchfloor.sources import scratch
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,6 +57,33 @@ def check_case_chronology(cases: DataFrame) -> DataFrame:
     )
 
 
+def check_case_state(cases: DataFrame) -> DataFrame:
+    """Cases whose state disagrees with their audit trail, from which the KPIs take their times."""
+    opened, closed = F.col("opened_at"), F.col("closed_at")
+    trail_is_closed = (closed >= F.coalesce(opened, closed)).eqNullSafe(True)
+    problem = (
+        F.when(trail_is_closed, "open_after_closing")
+        .when(closed.isNull(), "closed_without_closing")
+        .otherwise("closed_after_reopening")
+    )
+    return cases.where((F.col("status") == "closed") != trail_is_closed).select(
+        "source_case_id", "tenant_id", "status", opened, closed, problem.alias("problem")
+    )
+
+
+def check_review_chronology(alerts: DataFrame) -> DataFrame:
+    """Staged alerts that were reviewed before they happened, a sign of a product's wrong clock."""
+    early = utc.minutes_between("reviewed_at", "event_at")
+    return alerts.where(early > 0).select(
+        "source_alert_id",
+        "tenant_id",
+        "source_product",
+        "event_at",
+        "reviewed_at",
+        early.alias("minutes_early"),
+    )
+
+
 def check_review_completeness(alerts: DataFrame) -> DataFrame:
     """Alert facts that say who reviewed them but not when, or when but not who."""
     unnamed = F.col("reviewed_by_analyst").isNull()
@@ -86,6 +114,29 @@ def check_system_intervals(systems: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_alerts(raw_alerts: DataFrame) -> DataFrame:
+    """Alerts that repeat another's tenant, product and payload under a new id, and so count twice.
+
+    The smallest id of a set of copies stands for the original. Only digests are shuffled.
+    """
+    content = ["tenant_id", "source_product", "digest"]
+    digests = scratch.spool(
+        raw_alerts.withColumn("digest", F.unhex(F.sha2("payload", 256))).select(
+            "source_alert_id", *content
+        )
+    )
+    repeated = scratch.spool(
+        digests.groupBy(*content)
+        .agg(F.min("source_alert_id").alias("original_alert_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        digests.join(repeated, content)
+        .where(F.col("source_alert_id") != F.col("original_alert_id"))
+        .select("source_alert_id", "tenant_id", "source_product", "original_alert_id", "copies")
+    )
+
+
 def dangling_references(
     cases: DataFrame, runs: DataFrame, raw_alerts: DataFrame, raw_cases: DataFrame
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from watchfloor.functions import utc
-from watchfloor.operators import joins
+from watchfloor.sources import scratch
 
 
 def _by_minute(
@@ -68,33 +68,45 @@ def as_periods(
     return periods.select(*rows.columns, end, *running_max)
 
 
-def _day(time: Column | str) -> Column:
-    return utc.slot_of(time, utc.SECONDS_PER_DAY)
-
-
 def join_period(
-    events: DataFrame, periods: DataFrame, keys: Sequence[str], time: str, start: str, end: str
+    events: DataFrame, periods: DataFrame, keys: Sequence[str], time: str, most_compared: int = 100
 ) -> DataFrame:
-    """Give each event the period of its key that it falls in, and ``has_periods``.
+    """Add the columns of the period that each event falls in, or nulls if its key has none.
 
-    A key's periods must not overlap, and a null ``end`` means for ever. An event outside them
-    all keeps null columns. It is compared only with the periods of its own day, or with the one
-    left open on the last day that had any, and never with all periods of its key.
+    A key's periods follow one another, each from ``since`` to just before ``until``. An event is
+    simply compared with them all if they are few. A key with more is sorted together with them.
     """
-    days = periods.groupBy(*keys).agg(F.collect_set(_day(start)).alias("busy_days"))
-    last_busy_day = F.array_max(F.filter("busy_days", lambda day: day <= _day(time)))
-    located = joins.look_up(events, days, keys).select(
-        *events.columns,
-        F.col("busy_days").isNotNull().alias("has_periods"),
-        F.least(_day(time), last_busy_day + 1).alias("day"),
+    keys = list(keys)
+    details = F.struct("since", *(name for name in periods.columns if name not in (*keys, "since")))
+    periods = scratch.spool(periods.select(*keys, details.alias("period")))
+    crowded, found = scratch.measure(
+        periods.groupBy(*keys).count().where(F.col("count") > most_compared), keys=F.count("*")
     )
-
-    first_day, last_day = _day(start), _day(end)
-    touched = F.array(first_day, F.least(first_day + 1, last_day), last_day)
-    filed = periods.withColumn("day", F.explode(F.array_distinct(F.array_compact(touched))))
-    filed_keys = {name: f"period_{name}" for name in (*keys, "day")}
-    inside = [F.col(name) == F.col(filed_name) for name, filed_name in filed_keys.items()]
-    inside += [F.col(start) <= F.col(time), F.col(end).isNull() | (F.col(time) < F.col(end))]
-    return located.join(filed.withColumnsRenamed(filed_keys), inside, "left").drop(
-        "day", *filed_keys.values()
+    if found["keys"]:
+        sides = (scratch.spool(events), periods)
+        few = (side.join(crowded, keys, "left_anti") for side in sides)
+        many = (side.join(crowded, keys, "left_semi") for side in sides)
+        located = _by_comparing(*few, keys, time).unionByName(_by_sorting(*many, keys, time))
+    else:
+        located = _by_comparing(events, periods, keys, time)
+    return located.select(*events.columns, "period.*")
+
+
+def _by_comparing(events: DataFrame, periods: DataFrame, keys: list[str], time: str) -> DataFrame:
+    renamed = {key: f"period_{key}" for key in keys}
+    at, since, until = F.col(time), F.col("period.since"), F.col("period.until")
+    inside = [F.col(key) == F.col(renamed[key]) for key in keys]
+    inside += [since <= at, until.isNull() | (at < until)]
+    joined = events.join(periods.withColumnsRenamed(renamed), inside, "left")
+    return joined.drop(*renamed.values())
+
+
+def _by_sorting(events: DataFrame, periods: DataFrame, keys: list[str], time: str) -> DataFrame:
+    instants = (
+        periods.withColumn(time, F.col("period.since"))
+        .unionByName(events.select(*keys, time), allowMissingColumns=True)
+        .groupBy(*keys, time)
+        .agg(F.max("period").alias("starting"))
     )
+    last_started = as_periods(instants, keys, time, "next", {"period": F.col("starting")})
+    return events.join(last_started.select(*keys, time, "period"), [*keys, time], "left")

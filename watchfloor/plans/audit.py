@@ -32,6 +32,8 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     source_faults = {
         "unresolved_hosts": alerts.where(F.col("system_id").isNull()),
         "case_chronology": quality.check_case_chronology(incidents),
+        "case_state": quality.check_case_state(incidents),
+        "review_chronology": quality.check_review_chronology(tables["stg_alerts"]),
         "review_completeness": quality.check_review_completeness(alerts),
         "auto_close_linkage": quality.check_auto_close_linkage(incidents),
         "system_intervals": quality.check_system_intervals(systems),

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.feeds import ALERTS, CASES, RUNS, SYSTEMS
 from watchfloor.operators import incidents
 from watchfloor.plans.analytics import Analytics
 
+TARGET_HOURS = {"critical": 4, "high": 12, "medium": 48, "low": 120}
+
 
 def case_history_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every case's audit trail, numbered in time order."""
@@ -25,6 +30,17 @@ def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.response_time_percentiles(timed)
 
 
+def resolution_target_attainment(
+    spark: SparkSession,
+    data_dir: str,
+    target_hours: Mapping[str, int] = TARGET_HOURS,
+    as_of: datetime = datetime(2025, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """How many incidents were resolved within the target for their severity."""
+    cases = Analytics.over(spark, data_dir).staged(CASES, "severity", "opened_at", "closed_at")
+    return incidents.resolution_target_attainment(cases, target_hours, as_of)
+
+
 def open_incident_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's opened, closed and still open incidents on every day."""
     cases = Analytics.over(spark, data_dir).staged(CASES, "opened_at", "closed_at")

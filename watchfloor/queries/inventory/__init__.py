@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.feeds import ALERTS
+from watchfloor.feeds import ALERTS, SYSTEMS
 from watchfloor.operators import inventory
 from watchfloor.plans.analytics import Analytics
 
@@ -17,6 +17,13 @@ def hostname_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.hostname_conflicts(tables["stg_systems"], tables.staged(ALERTS, "hostname"))
 
 
+def hostname_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerting hosts that the inventory lists only under another spelling."""
+    tables = Analytics.over(spark, data_dir)
+    systems, alerts = (tables.staged(feed, "hostname") for feed in (SYSTEMS, ALERTS))
+    return inventory.hostname_near_misses(systems, alerts)
+
+
 def alerts_outside_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on hosts that the tenant's inventory didn't cover at that moment."""
     tables = Analytics.over(spark, data_dir)

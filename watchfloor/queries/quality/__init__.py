@@ -32,6 +32,18 @@ def check_case_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_case_chronology(Analytics.over(spark, data_dir)["stg_cases"])
 
 
+def check_case_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases whose state disagrees with their audit trail."""
+    cases = Analytics.over(spark, data_dir).staged(CASES, "status", "opened_at", "closed_at")
+    return quality.check_case_state(cases)
+
+
+def check_review_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that were reviewed before they happened."""
+    columns = ("source_product", "event_at", "reviewed_at")
+    return quality.check_review_chronology(Analytics.over(spark, data_dir).staged(ALERTS, *columns))
+
+
 def check_review_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert facts with a review time but no analyst, or the other way about."""
     alerts = Analytics.over(spark, data_dir).alert_facts(*ALERT_REVIEW)
@@ -49,6 +61,11 @@ def check_system_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_system_intervals(Analytics.over(spark, data_dir)["fact_customer_systems"])
 
 
+def duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that were stored again under a new id."""
+    return quality.duplicate_alerts(Analytics.over(spark, data_dir)[ALERTS.name])
+
+
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids cited by cases and runs that lead nowhere or into another tenant."""
     tables = Analytics.over(spark, data_dir)

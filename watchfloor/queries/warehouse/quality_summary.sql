@@ -3,6 +3,8 @@ SELECT 'reconciliation' AS kind,
        0::BIGINT AS findings
 UNION ALL SELECT 'source', 'unresolved_hosts', unresolved_system_id FROM check_system_resolution
 UNION ALL SELECT 'source', 'case_chronology', count(*) FROM check_case_chronology
+UNION ALL SELECT 'source', 'case_state', count(*) FROM check_case_state
+UNION ALL SELECT 'source', 'review_chronology', count(*) FROM check_review_chronology
 UNION ALL SELECT 'source', 'review_completeness', count(*) FROM check_review_completeness
 UNION ALL SELECT 'source', 'auto_close_linkage', count(*) FROM check_auto_close_linkage
 UNION ALL SELECT 'source', 'system_intervals', count(*) FROM check_system_intervals

@@ -52,19 +52,19 @@ def _publishing(root: str, update: Callable[[Draft, DataFrame], object]) -> runn
 
 
 def _keep_greatest(
-    draft: Draft, batch: DataFrame, *, name: str, key: Sequence[str], order: Column
+    draft: Draft, batch: DataFrame, *, name: str, key: list[str], order: Sequence[Column]
 ) -> None:
     """Upsert each key's row that is greatest in ``order``, unless the stored one is no less."""
-    offered = newest(batch, key, order)
+    rank = F.struct(*(column.alias(f"rank_{place}") for place, column in enumerate(order)))
+    offered = newest(batch, key, rank)
     if name in draft:
-        # Once stored, a small batch is known to be small. Its keys are then broadcast to the
-        # table's scan, and the table isn't shuffled.
+        # Once stored, a small batch is known to be small, and its keys are broadcast to the
+        # table's scan. That scan also skips the files in which no row can beat the batch.
         offered = scratch.spool(offered)
-        rivals = draft[name].join(offered, list(key), "left_semi").select(
-            *key, order.alias("rival")
-        )
-        wins = F.col("rival").isNull() | (order > F.col("rival"))
-        offered = offered.join(rivals, list(key), "left").where(wins).select(*batch.columns)
+        contenders = draft[name].where(order[0] >= offered.agg(F.min(order[0])).scalar())
+        rivals = contenders.join(offered, key, "left_semi").select(*key, rank.alias("rival"))
+        wins = F.col("rival").isNull() | (rank > F.col("rival"))
+        offered = offered.join(rivals, key, "left").where(wins).select(*batch.columns)
     draft.upsert(name, offered, key)
 
 
@@ -90,9 +90,8 @@ def land_records(deliveries: DataFrame, root: str, every: str | None = None) ->
 
 def current_alerts(deliveries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep every alert's newest version, normalised. An older one never overwrites it."""
-    update = partial(
-        _keep_greatest, name=CURRENT_ALERTS, key=["source_alert_id"], order=F.struct(*VERSION)
-    )
+    version = [F.col(name) for name in VERSION]
+    update = partial(_keep_greatest, name=CURRENT_ALERTS, key=["source_alert_id"], order=version)
     return runner.start(staged(deliveries, ALERTS), root, _publishing(root, update), every)
 
 
@@ -133,7 +132,8 @@ def escalations(
         .where(delay.between(0, within_hours * utc.MICROS_PER_HOUR))
         .select(*key, (delay / utc.MICROS_PER_MINUTE).alias("minutes_to_escalate"))
     )
-    update = partial(_keep_greatest, name=ESCALATIONS, key=key, order=-F.col("minutes_to_escalate"))
+    speed = -F.col("minutes_to_escalate")
+    update = partial(_keep_greatest, name=ESCALATIONS, key=key, order=[speed])
     return runner.start(matches, root, _publishing(root, update), every)
 
 
