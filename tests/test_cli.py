@@ -39,6 +39,7 @@ def test_rebuilding_needs_a_load(spark, worked_dir, tmp_path, capsys):
     assert main(["rebuild", *warehouse]) == 1
     assert "Nothing has been published" in capsys.readouterr().err
     assert main(["load", "--exports", worked_dir, *warehouse]) == 0
+    assert main(["query", "ingest_summary", "--data", str(tmp_path)]) == 0
     assert main(["rebuild", *warehouse, "--tenant-scoped"]) == 0
 
 

@@ -47,6 +47,7 @@ def _offer_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edges = pa.Table.from_batches(batches)
     ends = pa.chunked_array(edges["left"].chunks + edges["right"].chunks).combine_chunks()
     ranks = np.concatenate([edges["left_rank"], edges["right_rank"]])
+    # Numbering the nodes in order of rank makes a component's smallest number its best node.
     by_rank = np.argsort(ranks, kind="stable")
     numbered = ends.take(by_rank).dictionary_encode()
     numbers = np.empty_like(by_rank)
@@ -105,10 +106,8 @@ def groups_sharing(ties: DataFrame, member: str, link: str) -> DataFrame:
         .agg(F.min(member).alias("right"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    edges = joins.look_up(ties, anchors, [link], "inner").select(
-        F.col(member).alias("left"), "right"
-    )
-    nodes = connected_components(edges)
+    edges = joins.look_up(ties, anchors, [link], "inner")
+    nodes = connected_components(edges.withColumnRenamed(member, "left"))
     groups = nodes.groupBy("root").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -38,6 +38,7 @@ def keep_changes(rows: DataFrame, keys: Sequence[str], time: str, state: Column)
     def differs(window: WindowSpec) -> Column:
         return ~F.col("state").eqNullSafe(F.lag("state").over(window))
 
+    # A minute's last row stays until the next minute's first has been compared with it.
     changed = F.when(F.col("starts_minute"), differs(across)).otherwise(F.col("changed"))
     return (
         marked.withColumn("changed", differs(within))
@@ -58,11 +59,15 @@ def as_periods(
     """Add ``end``, the start of the key's next row, and maxima over its rows so far."""
     running_max = running_max or {}
     marked, within, across = _by_minute(rows, keys, start)
+    in_minute = {name: F.max(value).over(within) for name, value in running_max.items()}
+    periods = marked.withColumns({end: F.lead(start).over(within), **in_minute})
+
+    # A minute's last row learns where the next begins, and its first row what came before.
     next_start = F.when(F.col("ends_minute"), F.lead(start).over(across)).otherwise(F.col(end))
-    periods = marked.withColumns(
-        {end: F.lead(start).over(within)}
-        | {name: F.max(value).over(within) for name, value in running_max.items()}
-    ).withColumns({end: next_start} | {name: F.max(name).over(across) for name in running_max})
+    carried = {name: F.max(name).over(across) for name in running_max}
+    periods = periods.withColumns({end: next_start, **carried})
+
+    # The first row then passes that on to the rest of its minute.
     if running_max:
         periods = periods.withColumns({name: F.max(name).over(within) for name in running_max})
     return periods.select(*rows.columns, end, *running_max)

@@ -49,7 +49,8 @@ class Analytics:
         warehouse = Warehouse(spark, folder)
         published = warehouse.analytics.current()
         if not published:
-            return cls(readers.RawFolder(spark, folder), rules or DEFAULT_RULES)
+            raw = warehouse.raw.current() or readers.RawFolder(spark, folder)
+            return cls(raw, rules or DEFAULT_RULES)
         built_with = Rules(**published.notes["rules"])
         raw = warehouse.raw_behind(published)
         if rules in (None, built_with):
@@ -125,7 +126,7 @@ class Analytics:
             self._rules,
         )
 
-    def run_facts(self) -> DataFrame:
+    def _run_facts(self) -> DataFrame:
         tables = self.staged_once({RUNS: ALL})
         return facts.fact_automation_runs(
             tables["stg_runs"], tables.incident_facts(closing_run=True)
@@ -172,7 +173,7 @@ _DEFINITIONS: dict[str, Callable[[Analytics], DataFrame]] = {
     ),
     "fact_incidents": lambda tables: tables.incident_facts(detection=True, closing_run=True),
     "fact_alerts": Analytics.alert_facts,
-    "fact_automation_runs": Analytics.run_facts,
+    "fact_automation_runs": Analytics._run_facts,
     "fact_customer_systems": lambda tables: facts.fact_customer_systems(tables["stg_systems"]),
     "kpi_monthly": lambda tables: kpis.with_ratios(tables.monthly(*kpis.MEASURES)),
     "alert_volume_by_source_monthly": lambda tables: kpis.alert_volume_by_source_monthly(
