@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # On tiny tables, compiling takes longer than running.
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving and a half-hour offset shows up any reliance on it.
             "spark.sql.session.timeZone": "America/St_Johns",
