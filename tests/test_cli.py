@@ -30,7 +30,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, worked_dir, tmp_path, capsys):
     assert main(["stream", "unknown_hosts", *deliveries, *warehouse, "--root", root]) == 0
     assert rows_of(jobs.read_table(spark, root, jobs.UNKNOWN_HOSTS), "hostname") == [("stranger",)]
 
-    assert main(["unused", *warehouse, "--keep", "1"]) == 0
+    assert main(["unused", str(tmp_path / "warehouse"), "--keep", "1"]) == 0
     assert "/analytics/tables/kpi_monthly/" in capsys.readouterr().out
 
 

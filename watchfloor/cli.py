@@ -18,7 +18,7 @@ from watchfloor.queries.catalog import all_queries
 from watchfloor.rules import Rules
 from watchfloor.session import create_session
 from watchfloor.sources import readers
-from watchfloor.sources.store import NothingPublished
+from watchfloor.sources.store import NothingPublished, TableStore
 from watchfloor.streaming import jobs
 
 _STREAMS = {
@@ -109,9 +109,11 @@ def stream(args: argparse.Namespace) -> None:
 
 
 def unused(args: argparse.Namespace) -> None:
-    """List the table folders that none of the latest releases uses. Nothing is deleted."""
-    for folder in _warehouse(args).unused_folders(args.keep):
-        print(folder)
+    """List the table folders that a warehouse or stream no longer needs. Nothing is deleted."""
+    spark = create_session()
+    for tables in (Warehouse(spark, args.root), TableStore(spark, args.root)):
+        for folder in tables.unused_folders(args.keep):
+            print(folder)
 
 
 def query(args: argparse.Namespace) -> None:
@@ -160,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command(stream, "--deliveries", "--root", "--every", "--files-per-batch")
     streaming.add_argument("job", choices=_STREAMS)
     streaming.add_argument("--warehouse", help="where unknown_hosts finds the inventory")
-    command(unused, "--warehouse", "--keep")
+    command(unused, "--keep").add_argument("root", help="a warehouse's or a stream's folder")
     named = command(query, "--data", "--output", "--rows")
     named.add_argument("name", choices=all_queries(), metavar="name")
     command(queries)

@@ -1,3 +1,4 @@
+-- Every stored or delivered version of an alert, staged.
 WITH siem_alerts AS MATERIALIZED (
     SELECT version AS source_alert_id, * FROM record_versions WHERE feed = 'siem_alerts'
 )

@@ -1,3 +1,4 @@
+-- The KPI table of a full rebuild, with the merged records standing in for the raw tables.
 WITH siem_alerts AS (
     SELECT record_id AS source_alert_id, * FROM merged_records WHERE feed = 'siem_alerts'
 ), dfir_iris_cases AS (

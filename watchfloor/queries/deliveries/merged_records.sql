@@ -1,3 +1,4 @@
+-- The raw tables after merging the deliveries.
 SELECT feed, record_id, tenant_id,
        if(feed IN ('siem_alerts', 'customer_systems'), source_product, NULL) AS source_product,
        source_event_time, extracted_at, payload,

@@ -1,3 +1,4 @@
+-- Each delivery once, with its number of copies and the reason to quarantine it, if any.
 SELECT * REPLACE (make_timestamp(epoch_us(source_event_time)) AS source_event_time,
                   make_timestamp(epoch_us(extracted_at)) AS extracted_at),
        CASE

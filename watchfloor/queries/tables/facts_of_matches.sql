@@ -1,3 +1,4 @@
+-- Alert facts, given a table named matches that pairs alerts with their cases and systems.
 SELECT source_alert_id, tenant_id, source_product, system_id, detection_name, severity, event_at,
        if(linked, 'escalated', triage_status) AS triage_status,
        resolution,

@@ -1,3 +1,4 @@
+-- The four raw tables in one shape, with times in UTC.
 SELECT feed, record_id, tenant_id, source_product,
        make_timestamp(epoch_us(source_event_time)) AS source_event_time,
        make_timestamp(epoch_us(extracted_at)) AS extracted_at,

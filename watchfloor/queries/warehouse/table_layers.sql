@@ -1,3 +1,4 @@
+-- Every table of the warehouse with its layer.
 SELECT 'raw' AS layer, feed AS table_name FROM feed_names
 UNION ALL
 SELECT 'staging', unnest(['stg_cases', 'stg_alerts', 'stg_runs', 'stg_systems', 'stg_case_alert_links'])

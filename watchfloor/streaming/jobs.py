@@ -118,7 +118,8 @@ def escalations(
     """Keep, for each case and the alert it cites, the fewest minutes from alert to opening.
 
     Either may arrive first, however long before the other. Polls that repeat a known time are
-    dropped ahead of the join, so the versions of two records don't pair up.
+    dropped ahead of the join, and the rest meet only within slots of twice the window, so a much
+    cited alert's cases are spread over time.
     """
     key = ["source_case_id", "source_alert_id"]
     alerts = staged(deliveries, ALERTS, "event_at").select("source_alert_id", "event_at")
@@ -126,10 +127,15 @@ def escalations(
         "source_case_id", F.col("source_alert_ref").alias("source_alert_id"), "opened_at"
     )
     delay = utc.micros_between("event_at", "opened_at")
+    window = within_hours * utc.MICROS_PER_HOUR
+    slot_of = partial(utc.slot_of, seconds=2 * within_hours * utc.SECONDS_PER_HOUR)
+    reached = F.sequence(slot_of("event_at"), slot_of(utc.plus_micros("event_at", window)))
+    awaiting = _first_arrivals(alerts).withColumn("slot", F.explode(reached))
     matches = (
         _first_arrivals(cases)
-        .join(_first_arrivals(alerts), "source_alert_id")
-        .where(delay.between(0, within_hours * utc.MICROS_PER_HOUR))
+        .withColumn("slot", slot_of("opened_at"))
+        .join(awaiting, ["source_alert_id", "slot"])
+        .where(delay.between(0, window))
         .select(*key, (delay / utc.MICROS_PER_MINUTE).alias("minutes_to_escalate"))
     )
     speed = -F.col("minutes_to_escalate")
