@@ -16,6 +16,10 @@ from watchfloor.operators import components, corroboration, facts, joins, kpis,
 from watchfloor.operators.percentiles import exact_percentiles
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SKEW_FROM_ONE_KILOBYTE = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def largest_share(rows):
@@ -49,12 +53,7 @@ def test_expand_adds_no_row_for_a_slice_that_came_out_empty(spark, without_broad
 
 
 def test_look_up_lets_spark_split_a_hot_key_of_the_left_side(spark, without_broadcast, configure):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+    configure(SKEW_FROM_ONE_KILOBYTE)
     rows = skewed(spark, 30_000, "row")
     joined = joins.look_up(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 30_000
@@ -157,6 +156,18 @@ def test_each_event_finds_the_period_it_falls_in(spark, most_compared):
     )
 
 
+def test_a_key_with_many_events_is_split_beside_one_with_many_periods(
+    spark, without_broadcast, configure
+):
+    configure(SKEW_FROM_ONE_KILOBYTE)
+    events = skewed(spark, 30_000, "row").withColumn("time", F.timestamp_seconds("row"))
+    starts = spark.range(500).select(
+        F.least("id", F.lit(1)).alias("key"), F.timestamp_seconds("id").alias("since")
+    )
+    periods = timelines.as_periods(starts, ["key"], "since", "until")
+    assert largest_share(timelines.join_period(events, periods, ["key"], "time")) < 0.3
+
+
 def grouped(labels):
     groups = defaultdict(set)
     for node, label in labels.items():

@@ -35,11 +35,11 @@ def _host_days(cells: DataFrame) -> DataFrame:
     popularity = cells.groupBy("tenant_id", "detection").agg(F.count("*").alias("tenant_fired"))
     tenant_totals = cells.groupBy("tenant_id").agg(F.count("*").alias("tenant_cells"))
     shares = joins.look_up(popularity, tenant_totals, ["tenant_id"])
-    fired_on_other_days = F.count("*").over(Window.partitionBy(*HOST, "detection")) - 1
+    fired = cells.withColumn("days", F.count("*").over(Window.partitionBy(*HOST, "detection")))
     peer_share = F.col("tenant_fired") / F.col("tenant_cells")
     return (
-        joins.look_up(cells, shares, ["tenant_id", "detection"])
-        .withColumn("familiarity", fired_on_other_days + _PEER_DETECTIONS * peer_share)
+        joins.look_up(fired, shares, ["tenant_id", "detection"])
+        .withColumn("familiarity", F.col("days") - 1 + _PEER_DETECTIONS * peer_share)
         .groupBy(*HOST, "event_date")
         .agg(
             *(F.sum(name).alias(name) for name in _COUNTS),

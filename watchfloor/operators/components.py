@@ -100,11 +100,12 @@ def groups_sharing(ties: DataFrame, member: str, link: str) -> DataFrame:
     and ``group_size``. The members of a link are joined to one of them and not to each other,
     and links with a single member, usually nearly all, never reach the iteration.
     """
-    ties = scratch.spool(ties.select(member, link).dropna().distinct())
+    ties = scratch.spool(ties.select(member, link).dropna())
     anchors = (
         ties.groupBy(link)
-        .agg(F.min(member).alias("right"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
+        .agg(F.min(member).alias("right"), F.max(member).alias("last"))
+        .where(F.col("right") != F.col("last"))
+        .drop("last")
     )
     edges = joins.look_up(ties, anchors, [link], "inner")
     nodes = connected_components(edges.withColumnRenamed(member, "left"))

@@ -178,7 +178,7 @@ def incident_lineage(
     cited = scratch.spool(linked.select("source_case_id", "tenant_id", *about_alert))
     # Only cited hosts get a list of systems, and it is joined last so that no shuffle repeats it.
     on_host = (
-        joins.restrict(systems, cited, ["hostname"])
+        scratch.spool(joins.restrict(systems.select("hostname", "system_id"), cited, ["hostname"]))
         .groupBy("hostname")
         .agg(F.sort_array(F.collect_list("system_id")).alias("system_ids"))
     )

@@ -49,10 +49,13 @@ def hostname_near_misses(systems: DataFrame, alerts: DataFrame) -> DataFrame:
     # An address isn't a name with a domain, so its first number says nothing.
     named = systems.where(F.col("hostname").rlike(r"[^\s\d.]"))
     listed = named.groupBy("tenant_id", short_name).agg(F.min("hostname").alias("listed_hostname"))
+    mentions = alerts.select(*HOST, F.lit(False).alias("is_system")).unionByName(
+        systems.select(*HOST, F.lit(True).alias("is_system"))
+    )
     unlisted = (
-        alerts.groupBy(*HOST)
-        .agg(F.count("*").alias("alert_count"))
-        .join(systems.select(*HOST).distinct(), list(HOST), "left_anti")
+        mentions.groupBy(*HOST)
+        .agg(F.count("*").alias("alert_count"), F.bool_or("is_system").alias("is_listed"))
+        .where(~F.col("is_listed"))
         .select("*", short_name)
     )
     near = joins.look_up(unlisted, listed, ["tenant_id", "short_name"], "inner")

@@ -84,13 +84,14 @@ def join_period(
     keys = list(keys)
     details = F.struct("since", *(name for name in periods.columns if name not in (*keys, "since")))
     periods = scratch.spool(periods.select(*keys, details.alias("period")))
-    crowded, found = scratch.measure(
-        periods.groupBy(*keys).count().where(F.col("count") > most_compared), keys=F.count("*")
-    )
+    too_many = periods.groupBy(*keys).count().where(F.col("count") > most_compared)
+    crowded, found = scratch.measure(too_many, scratch.spool, keys=F.count("*"))
     if found["keys"]:
-        sides = (scratch.spool(events), periods)
-        few = (side.join(crowded, keys, "left_anti") for side in sides)
-        many = (side.join(crowded, keys, "left_semi") for side in sides)
+        # Storing the marked rows also keeps their partitioning by key from being reused below.
+        marks = crowded.select(*keys, F.lit(True).alias("crowded"))
+        sides = [scratch.spool(side.join(marks, keys, "left")) for side in (events, periods)]
+        few = (side.where("crowded IS NULL").drop("crowded") for side in sides)
+        many = (side.where("crowded").drop("crowded") for side in sides)
         located = _by_comparing(*few, keys, time).unionByName(_by_sorting(*many, keys, time))
     else:
         located = _by_comparing(events, periods, keys, time)

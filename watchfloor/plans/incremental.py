@@ -171,10 +171,11 @@ class _Refresh:
             .union(self._both_versions(RUNS).select("case_id"))
             .distinct()
         )
-        cases = scratch.spool(cases.join(affected, key, "left_semi"))
+        runs = self.draft["stg_runs"].join(affected.toDF("case_id"), "case_id", "left_semi")
+        cases = cases.join(affected, key, "left_semi")
+        cases, runs = run_each(self.spark, scratch.spool, [cases, runs])
         links = staging.stg_case_alert_links(cases)
         alerts = joins.restrict(self.draft["stg_alerts"], links, ["source_alert_id"])
-        runs = self.draft["stg_runs"].join(affected.toDF("case_id"), "case_id", "left_semi")
         incidents = self._upsert(
             "fact_incidents", facts.fact_incidents(cases, alerts, runs, self.rules)
         )
