@@ -66,8 +66,10 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each ``node`` of the edges between ``left`` and ``right``, with a ``root`` in its component.
 
-    Nodes are non-null text. A node whose only edge leads to itself is left out.
+    Nodes are numbers, text or binary. A node whose only edge leads to itself or to null is left
+    out.
     """
+    kind = edges.schema["left"].dataType.simpleString()
     passes: list[DataFrame] = []
     while True:
         ends = [F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")]
@@ -79,7 +81,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK)
         merges = scratch.spool(
             edges.repartition(tasks, "left", "right")
             .withColumns({f"{end}_rank": F.xxhash64(seed, end) for end in ("left", "right")})
-            .mapInArrow(_offer_roots, "node string, root string")
+            .mapInArrow(_offer_roots, f"node {kind}, root {kind}")
             .groupBy("node")
             .agg(F.min_by("root", F.xxhash64(seed, "root")).alias("root"))
         )

@@ -10,7 +10,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,7 +20,10 @@ from watchfloor.session import is_single_machine
 from watchfloor.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SPOOLED: ContextVar[list[Location] | None] = ContextVar("spooled", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,27 +62,63 @@ def save(rows: DataFrame, name: str, root: str | None = None) -> DataFrame:
 
 def spool(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, into a table whose size is known and whose scans are pruned."""
-    folder = new_folder(rows.sparkSession, "spool")
-    table = _write(rows, folder)
-    if (spooled := _SPOOLED.get()) is not None:
-        spooled.append(Location(rows.sparkSession, folder))
+    return _spool_to(_claim(rows.sparkSession, "spool"), rows)
+
+
+def _claim(spark: SparkSession, purpose: str) -> Location:
+    """A new folder, which the surrounding ``tidying_up`` will remove."""
+    folder = Location(spark, new_folder(spark, purpose))
+    if (folders := _SPOOLED.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
+def _spool_to(folder: Location, rows: DataFrame) -> DataFrame:
+    table = _write(rows, folder.uri)
+    _FOLDERS[table] = folder
     return table
 
 
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``spool`` returned and that nothing will read again."""
+    _FOLDERS.pop(table).delete()
+
+
+def spooled(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of many steps spool its result and leave nothing else on any disk.
+
+    Each step's shuffle files go as soon as its table is written, so the job needs room for its
+    largest step and not for all of them. Its first argument must be a DataFrame.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        spark = rows.sparkSession
+        folder, earlier = _claim(spark, "spool"), spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            with tidying_up():
+                return _spool_to(folder, job(rows, *arguments, **options))
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, earlier)
+
+    return run
+
+
 @contextmanager
 def tidying_up() -> Iterator[None]:
     """Delete the tables that a job has spooled, and nothing else, once that job has ended.
 
     This is for jobs that publish all their results. A returned plan may still need its tables.
     """
-    spooled: list[Location] = []
-    token = _SPOOLED.set(spooled)
+    folders: list[Location] = []
+    token = _SPOOLED.set(folders)
     try:
         yield
     finally:
         _SPOOLED.reset(token)
-        for table in spooled:
-            table.delete()
+        for folder in folders:
+            folder.delete()
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
