@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from watchfloor.feeds import DELIVERIES, FEEDS
-
 
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo is not None:
@@ -58,10 +56,9 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in (*(feed.name for feed in FEEDS), DELIVERIES):
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         answer = database.sql(statement)
         return answer.columns, answer.fetchall()
 

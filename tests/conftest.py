@@ -60,6 +60,8 @@ def without_broadcast(configure) -> None:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
