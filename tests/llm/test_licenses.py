@@ -53,7 +53,9 @@ def test_the_filters_lose_no_match(spark, threshold):
     templates = {text(length): f"label{length % 4}" for length in range(3, 13)}
     rows = [(n, text(n)) for n in range(80)]
     expected = [
-        (n, *match) for n, words in rows for match in brute_force_matches(words, templates, threshold)
+        (n, *match)
+        for n, words in rows
+        for match in brute_force_matches(words, templates, threshold)
     ]
     assert expected
     assert_rows(match_templates(corpus.documents(spark, rows), templates, threshold), expected)

@@ -97,6 +97,7 @@ def test_the_report_has_all_tokens_in_nearly_the_fewest_sequences(spark, sample_
     rows = queries.read_table(spark, sample_dir, "documents").collect()
     pieces = list(expected_pieces(rows, tokens.tokenizer_file(queries.PACKING_TOKENIZER), 1024))
     report = queries.packed_pieces(spark, sample_dir)
-    assert_rows(report.drop("sequence_id", "offset"), [(*it[:4], zlib.crc32(it[4])) for it in pieces])
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
+    assert_rows(report.drop("sequence_id", "offset"), expected)
     sequences = gapless_sequences(rows_of(report, "sequence_id", "offset", "length"), 1024)
     assert len(sequences) <= 1.02 * sum(piece[3] for piece in pieces) / 1024

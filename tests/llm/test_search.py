@@ -50,7 +50,8 @@ def test_smooth_vectors_are_mostly_ruled_out_by_the_bounds():
 def test_ties_and_a_hot_vector_over_many_blocks_match_brute_force(spark, metric):
     vectors = np.random.default_rng(1).integers(-2, 3, (300, 40)).cumsum(axis=1).tolist()
     rows = [(n, vectors[n if n % 3 else 0]) for n in range(300)]
-    found = top_k(table(spark, rows[::10]), table(spark, rows), 7, metric, components_per_block=3000)
+    asking, offered = table(spark, rows[::10]), table(spark, rows)
+    found = top_k(asking, offered, 7, metric, components_per_block=3000)
     assert_rows(found, brute_force(rows[::10], rows, 7, metric))
 
 

@@ -56,7 +56,7 @@ def test_bad_headers_and_lengths_are_refused(damaged, message):
 
 
 def test_damage_fails_the_job_or_is_reported_where_it_lies(spark, tmp_path):
-    good, forged = zstandard.compress(RECORD), zstandard.compress(RECORD.replace(b"hello", b"jello"))
+    good, forged = map(zstandard.compress, (RECORD, RECORD.replace(b"hello", b"jello")))
     (tmp_path / "a 100%.warc.zst").write_bytes(forged + good + good[:-3])
     (tmp_path / "empty.warc.zst").touch()
     archives = warc.list_archives(spark, str(tmp_path))
@@ -87,7 +87,8 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path):
     payloads, expected = [(row[0], (row[2] or "").encode()) for row in rows], []
     for page_id, payload in payloads:
         first = min((n for n, other in payloads if other == payload and n), default=None)
-        kind = ("revisit", first) if len(payload) >= 100 and first != page_id else ("response", None)
+        repeats = len(payload) >= 100 and first != page_id
+        kind = ("revisit", first) if repeats else ("response", None)
         expected.append((page_id, *kind, len(payload), hashlib.sha256(payload).hexdigest()))
     index = warc.index_pages(warc.read_archives(warc.list_archives(spark, str(folder))))
     assert_rows(index.drop("url", "archive", "offset"), expected)

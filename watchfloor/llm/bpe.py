@@ -96,7 +96,8 @@ class Codec:
         self._normalise = library.normalizer.normalize_str if settings["normalizer"] else str
         self._split_words = library.pre_tokenizer.pre_tokenize_str
 
-        self._spellings = self._spell({number: name for name, number in (ids | self._added).items()})
+        names = {number: name for name, number in (ids | self._added).items()}
+        self._spellings = self._spell(names)
         self.encode = tokens.TextEncoder(self._encode_chunks)
 
     def _spell(self, names: Mapping[int, str]) -> pa.Array:

@@ -116,9 +116,10 @@ def _starts(points: DataFrame, floors: Sequence[float], min_points: int) -> Data
     sums = points.groupBy("group").agg(medians, *_sums(_moments(size)))
     large = sums.withColumn("points", F.col("n")).where(F.col("points") >= min_points)
     ball = F.lit([floors[i] ** -2.0 if i == j else 0.0 for i in range(size) for j in range(size)])
+    around_medians = F.col("medians").alias("centre"), ball.alias("precision")
     both = F.array(
         F.struct(F.lit(0).alias("start"), "centre", "precision"),
-        F.struct(F.lit(1).alias("start"), F.col("medians").alias("centre"), ball.alias("precision")),
+        F.struct(F.lit(1).alias("start"), *around_medians),
     )
     unknown = F.lit(math.inf).alias("log_det"), F.lit(False).alias("settled")
     return _estimates(large, floors, 1.0).select("group", "points", F.inline(both), *unknown)

@@ -109,7 +109,7 @@ def text_statistics(text: Column) -> Column:
 
 
 def _point() -> Column:
-    """Mean word length on a logarithmic scale, and the shares on one that steadies their variance."""
+    """Mean word length on a log scale, and the shares on one that steadies their variance."""
     length = F.ln(F.try_divide("word_chars", "n_words"))
     shares = (F.asin(F.sqrt(F.try_divide(part, whole))) for part, whole, _ in _SHARES)
     return F.array(length, *shares).alias("point")
@@ -126,7 +126,8 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
     failed = (words < max(rules.min_words, 1)) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     )
-    measured = docs.select(columns.row_key("lang", "source"), *peers, text_statistics(columns.text()))
+    key = columns.row_key("lang", "source")
+    measured = docs.select(key, *peers, text_statistics(columns.text()))
     judged = scratch.spool(measured.withColumn("base_failed", failed))
 
     groups = F.explode(F.array(_group(False), _group(True))).alias("group")

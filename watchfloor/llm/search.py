@@ -157,7 +157,7 @@ def top_k(
         for side in (queries, candidates)
     ]
     width = max(size["width"] or 1 for size in sizes)
-    across, down = (max(1, math.ceil(size["rows"] * width / components_per_block)) for size in sizes)
+    across, down = (math.ceil(size["rows"] * width / components_per_block) or 1 for size in sizes)
     # Splitting the queries further keeps all cores busy without weakening any query's floor.
     across = max(across, 4 * queries.sparkSession.sparkContext.defaultParallelism // down)
     counts = {"query_block": across, "candidate_block": down}

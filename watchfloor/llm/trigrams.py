@@ -42,7 +42,8 @@ class Query:
             term.holds(present) if isinstance(term, Query) else F.array_contains(present, term)
             for term in self.terms
         )
-        return reduce(operator.and_ if self.needs_all else operator.or_, tests, F.lit(self.needs_all))
+        combine = operator.and_ if self.needs_all else operator.or_
+        return reduce(combine, tests, F.lit(self.needs_all))
 
 
 ANYTHING = Query(True, ())
@@ -156,7 +157,7 @@ def trigrams_of(queries: Iterable[Query]) -> list[str]:
 
 
 def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """Intersect postings: each ``key`` that satisfies a query, and the names of all it ``meets``."""
+    """Intersect postings: each ``key`` that satisfies a query, and the queries it ``meets``."""
     postings = index.where(F.col("trigram").isin(trigrams_of(queries.values())))
     gathered = postings.groupBy("key").agg(F.collect_set("trigram").alias("present"))
     met = [F.when(query.holds(F.col("present")), name) for name, query in queries.items()]

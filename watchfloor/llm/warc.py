@@ -162,7 +162,7 @@ def write_archives(
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each archive in a folder's manifest or, without one, of each ``.warc.zst``."""
+    """The ``path`` of each archive in a folder's manifest, or else of each ``.warc.zst``."""
     folder = Location(spark, Location(spark, folder).absolute())
     if (folder / _MANIFEST).exists():
         listed = spark.read.parquet((folder / _MANIFEST).uri)
