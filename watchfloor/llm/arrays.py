@@ -54,6 +54,19 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.nda
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def pack_ascending(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Rows of ascending 32-bit integers as the steps between them, which compress far better."""
+    steps, firsts = np.diff(values, prepend=0), offsets[:-1][np.diff(offsets) > 0]
+    steps[firsts] = values[firsts]
+    return pack(steps.astype(np.int32), offsets)
+
+
+def unpack_ascending(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    steps, offsets = unpack(column, np.int32)
+    sums = offsets_of(steps)
+    return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)), offsets
+
+
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 

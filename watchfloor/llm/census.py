@@ -37,7 +37,7 @@ _ANSWERS = "block int, places binary, documents binary, first binary"
 class Mentions:
     """A block's windows, in ascending order of the documents that own them.
 
-    With ``checks``, 64 more bits have to agree for two windows to be the same.
+    With ``checks``, 32 more bits have to agree for two windows to be the same.
     """
 
     owners: np.ndarray
@@ -72,7 +72,7 @@ def count_documents(
     *,
     windows: int,
     windows_per_task: int = WINDOWS_PER_TASK,
-    name_bytes: int = 8,
+    name_bytes: int = 6,
 ) -> DataFrame:
     """What ``conclude`` makes of each ``block``, given the corpus's counts of the windows in it.
 
@@ -108,7 +108,7 @@ def count_documents(
         own, offsets = arrays.unpack(questions["documents"], np.int32)
         names = np.zeros((len(own), 8), np.uint8)
         names[:, -name_bytes:] = _unpacked(questions["names"], np.uint8).reshape(-1, name_bytes)
-        checks = _unpacked(questions["checks"], np.uint64)
+        checks = _unpacked(questions["checks"], np.uint32)
         order, heads, numbers = _group(names.view(np.uint64).ravel(), checks)
         first = _unpacked(questions["first"], np.int64)
         totals = Counts(
@@ -121,7 +121,7 @@ def count_documents(
         totals = totals.at(numbers[elsewhere])
         answers = {
             "block": questions["block"],
-            "places": _packed((elsewhere + shift).astype(np.int32), bounds),
+            "places": arrays.pack_ascending(elsewhere + shift, bounds),
             "documents": _packed(totals.documents, bounds),
             "first": _packed(totals.first, bounds),
         }
@@ -130,7 +130,7 @@ def count_documents(
     def hear(rows: pa.Table, answers: pa.Table) -> pa.Table:
         found = read(rows)
         _, numbers, counts = _count_within(found)
-        places = _unpacked(answers["places"], np.int32)
+        places, _ = arrays.unpack_ascending(answers["places"])
         counts.documents[places] = _unpacked(answers["documents"], np.int64)
         if counts.first is not None:
             counts.first[places] = _unpacked(answers["first"], np.int64)

@@ -253,7 +253,6 @@ def _classify(docs: DataFrame, similarity: Similarity, windows_per_task: int) ->
         _VECTORS,
         windows=windows,
         windows_per_task=windows_per_task,
-        name_bytes=6,
     )
     roots = _components(scratch.spool(vectors), similarity.threshold, windows_per_task // 4 + 1)
 

@@ -7,7 +7,7 @@ and counts just those, until no candidate is left. A window's name is made of it
 length that decides what is removed may be shorter, with halves that overlap.
 
 Levels below that length can let a window through by chance but never lose one. The deciding level
-compares both halves' 64-bit names.
+adds 32 bits of the first half's name to the window's own, which rules out chance in practice.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from watchfloor.llm import arrays, census, columns
 from watchfloor.sources import scratch
 
-_FIRST_LENGTH = 4
+# In a large corpus most shorter windows repeat by chance, so counting them would rule out little.
+_FIRST_LENGTH = 8
+
 _SPANS = "array<struct<start: int, end: int>>"
 _STATE = (
     "doc_id long, content long, starts binary, names binary, checks binary,"
@@ -60,11 +62,11 @@ class _Level:
         if "text" in table.column_names:
             hashes, offsets = arrays.word_hashes(table["text"])
             rows, starts, names = arrays.windows(hashes, offsets, self.length)
-            checks = hashes[offsets[rows] + starts] if self.decides else None
+            checks = hashes[offsets[rows] + starts].astype(np.uint32) if self.decides else None
         else:
-            starts, offsets = arrays.unpack(table["starts"], np.int32)
+            starts, offsets = arrays.unpack_ascending(table["starts"])
             rows, names = arrays.rows_of(offsets), arrays.unpack(table["names"], np.uint64)[0]
-            checks = arrays.unpack(table["checks"], np.uint64)[0] if self.decides else None
+            checks = arrays.unpack(table["checks"], np.uint32)[0] if self.decides else None
         return _Candidates(table["doc_id"].to_numpy()[rows], names, checks, table, rows, starts)
 
     def conclude(self, found: _Candidates, counts: census.Counts) -> pa.Table:
@@ -83,9 +85,9 @@ class _Level:
         state = {
             "doc_id": table["doc_id"],
             "content": table["content"],
-            "starts": arrays.pack(found.starts[left].astype(np.int32), offsets),
+            "starts": arrays.pack_ascending(found.starts[left], offsets),
             "names": arrays.pack(arrays.mix(found.names[left]) + found.names[right], offsets),
-            "checks": arrays.pack(found.names[left], checked),
+            "checks": arrays.pack(found.names[left].astype(np.uint32), checked),
             "spans": spans,
             "longest_repeat": longest,
         }
@@ -132,7 +134,7 @@ def _findings(docs: DataFrame, window: int, exhaustive: bool, windows_per_task:
             _STATE,
             windows=candidates,
             windows_per_task=windows_per_task,
-            name_bytes=4 if level.length < window else 8,
+            name_bytes=4 if level.length < window else 6,
         )
         rows, left = scratch.measure(counted, scratch.spool, size=F.sum(F.octet_length("names")))
         if state is not None:
