@@ -8,19 +8,33 @@ session's ANSI setting.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchfloor.functions.utc import MICROS_PER_SECOND
 
+# A field of this name in a schema is filled if the text doesn't fit the schema or isn't JSON.
+MISFIT = "/misfit"
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": MISFIT,
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
+# No option lifts the parser's limit on keys, so longer ones lose their ends before it sees them.
+_PARSER_KEY_LIMIT = 50_000
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_AROUND_KEY_END = (
+    rf'\G([^"]*+"{_CHARACTER}{{0,10000}}+)(?:{_CHARACTER}*+(?="\s*+:))?+({_CHARACTER}*+")'
+)
+
+_UP_TO_NUMBER = rf'\G((?:"{_CHARACTER}*+"|[^"0-9-])*+)([0-9eE.+-]++)'
+_PRINTED_DOUBLE = r'\A(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"?-?Infinity"?)\z'
+
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
@@ -39,24 +53,57 @@ def text_schema(paths: Iterable[str]) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
+def _with_short_keys(text: Column) -> Column:
+    shortened = F.regexp_replace(text, _AROUND_KEY_END, "$1$2")
+    return F.when(F.octet_length(text) > _PARSER_KEY_LIMIT, shortened).otherwise(text)
+
+
 def parse(text: Column, schema: str) -> Column:
-    """Parse standard JSON. Absent fields, and all fields of anything but an object, are null."""
-    return F.from_json(text, schema, _STANDARD_JSON)
+    """Parse standard JSON of any size and depth.
+
+    Absent fields, and all fields of anything but an object, are null.
+    """
+    return F.from_json(_with_short_keys(text), schema, _STANDARD_JSON)
+
+
+def as_written(text: Column, name: str, value: Column) -> Column:
+    """A top-level field's parsed value or, if it is a number, the digits that the text has for it.
+
+    The parser prints fractions anew, which would turn the id ``1.50`` into ``1.5``.
+    """
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+    digits = parse(quoted, text_schema([name]))[name]
+    return F.when(value.rlike(_PRINTED_DOUBLE), digits).otherwise(value)
 
 
 def is_well_formed(text: Column) -> Column:
     """Whether the text is exactly one JSON value.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text goes into an
-    array ahead of its own hash, which comes out second only if one whole value preceded it.
+    Spark's parsers stop after the first value and ignore what follows. So the text goes ahead of
+    its own hash, which comes out in its place only if one whole value preceded it. An object is
+    tried as an array's element. Anything else has to pass both as a member and as an element.
     """
-    marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
-    return F.get(parse(wrapped, "array<string>"), 1).eqNullSafe(marker)
+    marker, value = F.xxhash64(text).cast("string"), _with_short_keys(text)
+
+    def wrapped(schema: str, *parts: Column | str) -> Column:
+        return F.from_json(F.concat(*map(F.lit, parts)), schema, _STANDARD_JSON)
+
+    marked = text_schema(["/end"])
+    after_object = F.get(wrapped(f"array<{marked}>", "[", value, ',{"/end":', marker, "}]"), 1)
+    after_other = wrapped(marked, '{"a":', value, ',"b":[', value, '],"/end":', marker, "}")
+    found = F.when(text.startswith("{"), after_object).otherwise(after_other)
+    return found["/end"].eqNullSafe(marker)
+
+
+def fits_as_text(text: Column) -> Column:
+    """Whether well-formed JSON is shallow enough for any part of it to be returned as text."""
+    return parse(F.concat(F.lit("["), text, F.lit("]")), "array<string>").isNotNull()
 
 
 def read_integer(text: Column) -> Column:
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    """An integer to compare with others. One beyond 64 bits becomes the nearest within them."""
+    nearest = F.when(text.startswith("-"), -(2**63)).otherwise(2**63 - 1)
+    return F.when(text.rlike(_INTEGER), F.coalesce(text.try_cast("long"), nearest))
 
 
 def read_boolean(text: Column) -> Column:
@@ -85,6 +132,11 @@ def read_iso_time(text: Column) -> Column:
     return F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00").try_cast("timestamp")
 
 
-def read_json(text: Column, paths: Iterable[str]) -> Column:
-    """Some fields of JSON that is held inside a string, as a struct of text."""
-    return F.when(is_well_formed(text), parse(text, text_schema(paths)))
+def read_json(text: Column, names: Sequence[str]) -> Column:
+    """Some top-level fields of JSON that is held inside a string, as a struct of text."""
+
+    def fields(parsed: Column) -> Column:
+        return F.struct(*(as_written(text, name, parsed[name]).alias(name) for name in names))
+
+    read = F.transform(F.array(parse(text, text_schema(names))), fields)[0]
+    return F.when(is_well_formed(text), read)

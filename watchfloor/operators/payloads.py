@@ -57,11 +57,14 @@ TYPED_FIELDS = (
     TypedField(CASES, "modification_history", read_trail),
     TypedField(RUNS, "started_at", read_epoch_seconds),
     TypedField(RUNS, "completed_at", read_epoch_seconds),
-    TypedField(RUNS, "execution_argument", partial(read_json, paths=["alert_id", "case_id"])),
+    TypedField(RUNS, "execution_argument", partial(read_json, names=["alert_id", "case_id"])),
     TypedField(SYSTEMS, "enrolled_at", read_iso_time),
     TypedField(SYSTEMS, "retired_at", read_iso_time),
 )
 
+# Untyped fields that hold ids, in which a number has to keep its own digits.
+_ID_FIELDS = ("case_soc_id",)
+
 
 def has_format(product: str) -> Column:
     """Whether an alert is in this product's format. Unknown products are read as SentinelOne."""
@@ -90,18 +93,27 @@ class Payload:
         """What to select from the raw rows to provide the fields that were asked for."""
 
         def values(parsed: Column) -> list[Column]:
-            return [self._value(parsed, path).alias(name) for path, name in self._names.items()]
+            read = [self._value(parsed, path).alias(name) for path, name in self._names.items()]
+            # Only the few payloads of an unexpected shape are parsed a second time.
+            misfit = parsed[json_text.MISFIT]
+            sound = json_text.is_well_formed(misfit) & json_text.fits_as_text(misfit)
+            guard = F.when(misfit.isNotNull() & ~sound, self._failure("JSON"))
+            return [*read, guard.alias(json_text.MISFIT)]
 
-        return [_from_payload(self._names, values)] if self._names else []
+        return [_from_payload([*self._names, json_text.MISFIT], values)] if self._names else []
 
     def _value(self, parsed: Column, path: str) -> Column:
         text = _text(parsed, path)
+        if path in _ID_FIELDS:
+            return json_text.as_written(F.col("payload"), path, text)
         if path not in self._typed:
             return text
         field = self._typed[path]
-        message = F.lit(f"Unreadable {path} in {self._feed.name} record ")
-        failure = F.raise_error(F.concat(message, F.col(self._feed.id_column)))
-        return F.when(field.applies_to(text), F.coalesce(field.read(text), failure))
+        return F.when(field.applies_to(text), F.coalesce(field.read(text), self._failure(path)))
+
+    def _failure(self, subject: str) -> Column:
+        message = F.lit(f"Unreadable {subject} in {self._feed.name} record ")
+        return F.raise_error(F.concat(message, F.col(self._feed.id_column)))
 
 
 @built_once

@@ -1,70 +1,131 @@
 """Which fields and JSON types the payloads hold, to notice when a product changes its format.
 
-Payloads nest to any depth, which column expressions can't follow. So each task sorts its own
-payloads by shape in Python and hands Spark one count per path, to be added up across tasks.
+A payload is parsed as a variant and opened one level at a time inside its row, so only counts are
+shuffled. Variants refuse repeated keys and have limits on depth and size. The few payloads that
+break those are walked in Python.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.labels import mapped
+from watchfloor.sources import scratch
+
 # Ships this module's functions with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_GROUP = ("feed", "source_product", "path", "json_type")
-_JSON_TYPES = {
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-    list: "array",
-}
+_SOURCE = ("feed", "source_product")
+_FIELD = ("path", "json_type")
+_FIELDS = "array<struct<path: string, json_type: string>>"
+_MEMBERS = "map<string, variant>"
+_WALK = f"struct<found: {_FIELDS}, open: array<struct<prefix: string, members: {_MEMBERS}>>>"
+
+# The JSON type of a value by its variant type and by its first character. All others are numbers.
+_BY_VARIANT = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array"}
+_BY_INITIAL = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array"}
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\]]|[^\s"{}\[\],:]++'
 
 # The keys of this top-level object are times, not field names, so they are all written as *.
 _KEYED_BY_TIME = "modification_history."
 
 
-def _shape(members: dict) -> tuple:
-    """An object's keys and, for each, the type of its value or the shape of a nested object."""
-    kinds = [_shape(value) if type(value) is dict else type(value) for value in members.values()]
-    return tuple(members), tuple(kinds)
+def _members(value: Column) -> Column:
+    return F.try_variant_get(value, "$", _MEMBERS)
 
 
-def _fields(shape: tuple, prefix: str = "") -> Iterator[tuple[str, str]]:
-    for key, kind in zip(*shape):
-        # An escape can name half of a surrogate pair, which UTF-8 can't hold.
-        path = prefix + ("*" if prefix == _KEYED_BY_TIME else key.encode(errors="replace").decode())
-        if isinstance(kind, tuple):
-            yield path, "object"
-            yield from _fields(kind, path + ".")
-        else:
-            yield path, _JSON_TYPES[kind]
-
-
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decode = json.JSONDecoder(parse_int=float).decode
-    schema = pa.schema([*((name, pa.string()) for name in _GROUP), ("records", pa.int64())])
-    for batch in batches:
-        feeds, products, texts = (column.to_pylist() for column in batch.columns)
-        shapes = Counter(
-            (feed, product, _shape(payload))
-            for feed, product, payload in zip(feeds, products, map(decode, texts))
-            if isinstance(payload, dict)
+def _children(parent: Column) -> Column:
+    def child(member: Column) -> Column:
+        key = F.when(parent["prefix"] == _KEYED_BY_TIME, "*").otherwise(member["key"])
+        return F.struct(
+            F.concat(parent["prefix"], key).alias("path"),
+            member["value"].alias("value"),
+            _members(member["value"]).alias("members"),
+        )
+
+    return F.transform(F.map_entries(parent["members"]), child)
+
+
+def _field(child: Column) -> Column:
+    variant = F.coalesce(F.schema_of_variant(child["value"]), F.lit("VOID"))
+    leaf = F.coalesce(mapped(F.substring_index(variant, "<", 1), _BY_VARIANT), F.lit("number"))
+    return F.struct(child["path"], F.when(child["members"].isNull(), leaf).otherwise("object"))
+
+
+def _open_level(walk: Column, _: Column) -> Column:
+    """Note the members of a walk's open objects, and open those that are objects themselves."""
+
+    def opened(child: Column) -> Column:
+        return F.struct(F.concat(child["path"], F.lit(".")), child["members"])
+
+    def advance(children: Column) -> Column:
+        objects = F.filter(children, lambda child: child["members"].isNotNull())
+        found = F.concat(walk["found"], F.transform(children, _field).cast(_FIELDS))
+        return F.struct(found, F.transform(objects, opened)).cast(_WALK)
+
+    deeper = F.transform(F.array(F.flatten(F.transform(walk["open"], _children))), advance)[0]
+    return F.when(F.size(walk["open"]) > 0, deeper).otherwise(walk)
+
+
+def _fields_of_variant(text: Column) -> Column:
+    """A payload's distinct paths and types; null if it can't be held as a variant."""
+
+    def walk(payload: Column) -> Column:
+        top = F.transform(
+            F.filter(F.array(_members(payload)), lambda members: members.isNotNull()),
+            lambda members: F.struct(F.lit(""), members),
         )
-        counts = Counter()
-        for (feed, product, shape), records in shapes.items():
-            for path, json_type in set(_fields(shape)):
-                counts[feed, product, path, json_type] += records
-        rows = [dict(zip(_GROUP, group), records=records) for group, records in counts.items()]
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        start = F.struct(F.array(), top).cast(_WALK)
+        # No payload has more levels than braces.
+        levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"\{")))
+        found = F.array_distinct(F.aggregate(levels, start, _open_level)["found"])
+        return F.when(payload.isNotNull(), found)
+
+    return F.transform(F.array(F.try_parse_json(text)), walk)[0]
+
+
+def _shape(text: str) -> dict | str | None:
+    """A value's type or, for an object, its members' shapes. The last of a repeated key counts."""
+    root: dict = {}
+    # An array's place on the stack holds None, since its elements aren't kept.
+    stack, key = [root], "top"
+    for token in re.findall(_TOKEN, text):
+        if token in "}]":
+            stack.pop()
+        elif key is None and stack[-1] is not None:
+            # An escape can name half of a surrogate pair, which UTF-8 can't hold.
+            key = json.loads(token).encode(errors="replace").decode()
+        else:
+            shape = {} if token == "{" else _BY_INITIAL.get(token[0], "number")
+            if key is not None:
+                stack[-1][key], key = shape, None
+            if token in "{[":
+                stack.append(shape if token == "{" else None)
+    return root.get("top")
+
+
+def _fields_of_text(text: str) -> Iterator[tuple[str, str]]:
+    pending = [("", top)] if isinstance(top := _shape(text), dict) else []
+    while pending:
+        prefix, members = pending.pop()
+        for key, shape in members.items():
+            path = prefix + ("*" if prefix == _KEYED_BY_TIME else key)
+            if isinstance(shape, dict):
+                pending.append((path + ".", shape))
+            yield path, "object" if isinstance(shape, dict) else shape
+
+
+def _fields_of_texts(texts: pa.Array) -> pa.Array:
+    found = [sorted(set(_fields_of_text(text))) for text in texts.to_pylist()]
+    return pa.array(found, pa.list_(pa.struct(dict.fromkeys(_FIELD, pa.string()))))
 
 
 def payload_field_profile(records: DataFrame) -> DataFrame:
@@ -72,6 +133,15 @@ def payload_field_profile(records: DataFrame) -> DataFrame:
 
     Arrays and JSON inside strings aren't entered.
     """
-    schema = ", ".join([*(f"{name} string" for name in _GROUP), "records long"])
-    counted = records.select("feed", "source_product", "payload").mapInArrow(_count_fields, schema)
-    return counted.groupBy(*_GROUP).agg(F.sum("records").alias("record_count"))
+    walked = records.withColumn("fields", F.explode(F.array(_fields_of_variant(F.col("payload")))))
+    unusual = F.when(F.col("fields").isNull(), F.col("payload")).alias("unusual")
+    listed = walked.select(*_SOURCE, unusual, "fields").select("*", F.inline_outer("fields"))
+    counts, found = scratch.measure(
+        listed.groupBy(*_SOURCE, *_FIELD, "unusual").count(), unusual=F.count("unusual")
+    )
+    fields = counts.dropna(subset="path").drop("unusual")
+    if found["unusual"]:
+        walk = F.arrow_udf(_fields_of_texts, _FIELDS)
+        others = counts.dropna(subset="unusual").withColumn("fields", walk("unusual"))
+        fields = fields.unionByName(others.select(*_SOURCE, F.inline("fields"), "count"))
+    return fields.groupBy(*_SOURCE, *_FIELD).agg(F.sum("count").alias("record_count"))
