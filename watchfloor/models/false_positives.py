@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,6 @@ ALERT_COLUMNS = (
     "source_product", "detection_name", "severity", "hostname", "event_at", "resolution"
 )
 
-# Scores are told apart to this many decimals when the model is evaluated.
-_SCORE_DECIMALS = 3
-
 
 def _features() -> dict[str, Feature]:
     """Only what is known the moment an alert is raised."""
@@ -36,7 +34,9 @@ def _labelled(alerts: DataFrame) -> DataFrame:
     return alerts.where(F.col("resolution").isin(TRUE_POSITIVE, FALSE_POSITIVE))
 
 
-def train(alerts: DataFrame, folder: str | None = None) -> PipelineModel:
+def train(
+    alerts: DataFrame, folder: str | None = None, hash_slots: int = linear.HASH_SLOTS
+) -> PipelineModel:
     """Fit a logistic regression to those staged alerts that have a verdict, and save it."""
     return linear.fit(
         LogisticRegression(family="binomial", maxIter=50, tol=1e-4),
@@ -46,6 +46,7 @@ def train(alerts: DataFrame, folder: str | None = None) -> PipelineModel:
         penalty=12.0,
         prior_labels=(0.0, 1.0),
         folder=folder,
+        hash_slots=hash_slots,
     )
 
 
@@ -60,15 +61,9 @@ def score(model: PipelineModel, alerts: DataFrame) -> DataFrame:
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a false positive outscores a true one; None unless both occur."""
-    is_false = F.col("resolution") == FALSE_POSITIVE
-    histogram = (
-        _labelled(scored)
-        .groupBy(F.round("false_positive_probability", _SCORE_DECIMALS))
-        .agg(F.count_if(is_false), F.count_if(~is_false))
-    )
-    wins = false_seen = true_seen = 0
-    for _, false_count, true_count in sorted(histogram.collect()):
-        wins += false_count * (true_seen + true_count / 2)
-        false_seen += false_count
-        true_seen += true_count
-    return wins / (false_seen * true_seen) if false_seen and true_seen else None
+    is_false = (F.col("resolution") == FALSE_POSITIVE).cast("double")
+    judged = _labelled(scored).select("false_positive_probability", is_false.alias("label"))
+    if judged.select("label").distinct().count() < 2:
+        return None
+    exact = BinaryClassificationEvaluator(rawPredictionCol="false_positive_probability", numBins=0)
+    return exact.evaluate(judged)

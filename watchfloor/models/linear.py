@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.sources import scratch
 
-# Hash slots per category, and the limits on their total.
-_SLOTS_PER_CATEGORY = 16
-_FEWEST_SLOTS = 2**14
-_MOST_SLOTS = 2**20
+HASH_SLOTS = 2**16
 
 
 class Feature(NamedTuple):
@@ -45,6 +42,7 @@ def fit(
     penalty: float,
     prior_labels: Sequence[float],
     folder: str | None,
+    hash_slots: int = HASH_SLOTS,
 ) -> PipelineModel:
     """Fit and save a ridge model, which shrinks a category's effect the more, the rarer it is.
 
@@ -53,6 +51,8 @@ def fit(
         prior_labels: What to believe without data. Together they weigh as much as one example,
             which keeps the fit defined when there are no examples or all have the same label.
         folder: Where to save the model; by default a new folder in the shared one.
+        hash_slots: The number of effects that the model can hold. Categories that share a slot
+            share their effect, so allow about sixteen slots for each.
     """
     columns = [_column(name) for name in features]
     prior = rows.sparkSession.range(1, numPartitions=1).select(
@@ -66,14 +66,12 @@ def fit(
         .groupBy(*columns, "label")
         .agg(F.sum("weight").alias("weight")),
         weight=F.sum("weight"),
-        categories=sum(F.approx_count_distinct(name) for name in columns),
     )
-    slots = 1 << (size["categories"] * _SLOTS_PER_CATEGORY).bit_length()
     hasher = FeatureHasher(
         # A column that is listed several times adds as much to its slot.
         inputCols=[_column(name) for name in features for _ in range(features[name].scale)],
         outputCol="features",
-        numFeatures=min(max(slots, _FEWEST_SLOTS), _MOST_SLOTS),
+        numFeatures=hash_slots,
     )
     estimator = estimator.copy().setParams(
         weightCol="weight", regParam=penalty / size["weight"], standardization=False

@@ -35,18 +35,20 @@ def _features() -> dict[str, Feature]:
     }
 
 
-def train(incidents: DataFrame, folder: str | None = None) -> PipelineModel:
+def train(
+    incidents: DataFrame, folder: str | None = None, hash_slots: int = linear.HASH_SLOTS
+) -> PipelineModel:
     """Fit a ridge regression to the incidents closed after they were opened, and save it."""
     minutes = utc.minutes_between("opened_at", "closed_at")
     return linear.fit(
         LinearRegression(solver="l-bfgs", maxIter=50, tol=1e-4),
         incidents.where(minutes > 0),
         _features(),
-        # Times within a hundredth of each other share a label, so that examples merge.
-        F.round(F.log(minutes), 2),
+        F.log(minutes),
         penalty=20.0,
         prior_labels=[math.log(minutes) for minutes in _PRIOR_MINUTES],
         folder=folder,
+        hash_slots=hash_slots,
     )
 
 
