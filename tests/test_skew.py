@@ -52,6 +52,29 @@ def test_expand_adds_no_row_for_a_slice_that_came_out_empty(spark, without_broad
     )
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_few_alerts_and_systems_on_one_host_are_paired_in_many_tasks(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    hosts = spark.range(4100).withColumn("hostname", F.greatest("id", F.lit(3999)).cast("string"))
+    paired = facts.resolve_systems(hosts, hosts.withColumnRenamed("id", "system_id"))
+    tasks = paired.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(id * system_id)"))
+    _, sizes, checksums = zip(*tasks.collect())
+    assert sum(sizes) == 4000**2 + 100 and max(sizes) <= sum(sizes) / 4
+    assert sum(checksums) == sum(range(4000)) ** 2 + sum(n * n for n in range(4000, 4100))
+
+
+def test_no_hot_key_is_left_off_the_list(spark):
+    rows = spark.range(4500).select((F.col("id") % 1500).alias("key"))
+    assert joins.hot_keys(rows, ["key"], rows_per_task=2).count() == 1500
+
+
+def test_thinning_out_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(100_000).select(F.col("id").cast("string").alias("key"))
+    wanted = rows.where("int(key) % 10 = 0").toDF("cited")
+    kept = joins.thin_out(rows, "key", wanted, "cited")
+    assert kept.where("int(key) % 10 = 0").count() == 10_000 <= kept.count() < 10_010
+
+
 def test_look_up_lets_spark_split_a_hot_key_of_the_left_side(spark, without_broadcast, configure):
     configure(SKEW_FROM_ONE_KILOBYTE)
     rows = skewed(spark, 30_000, "row")
@@ -135,6 +158,17 @@ def test_periods_carry_maxima_across_days(spark):
     assert_rows(periods, [(*row, *expected(*row[:2])) for row in rows])
 
 
+def test_running_totals_carry_across_minutes(spark):
+    rows = random_timelines(seed=4, rows=150)
+    table = spark.createDataFrame(rows, TIMELINE)
+
+    def total(key, since):
+        return sum(value or 0 for other, time, value in rows if other == key and time <= since)
+
+    summed = timelines.running_totals(table, ["key"], "since", {"total": "value"})
+    assert_rows(summed, [(*row, total(*row[:2])) for row in rows])
+
+
 @pytest.mark.parametrize("most_compared", [10, 100])
 def test_each_event_finds_the_period_it_falls_in(spark, most_compared):
     rows = random_timelines(seed=3, rows=25)

@@ -21,7 +21,6 @@ _ALERT = ("source_alert_id", *HOST, "source_product", "event_at")
 _EVIDENCE = ("corroborating_alerts", "corroborating_products")
 _STRETCH = (*HOST, "stretch")
 _REACHES_PER_STRETCH = 16
-_MOST_PHASES = 1_000
 
 
 def _with_evidence(rows: DataFrame, group: Sequence[str], reach: int) -> DataFrame:
@@ -67,7 +66,7 @@ def _in_storms(alerts: DataFrame, reach: int) -> DataFrame:
     that window. So a phase needs its own instants and just one stand-in for each of those parts.
     """
     source = [*_STRETCH, "source_product", "slices"]
-    phases = F.least("slices", F.lit(_MOST_PHASES))
+    phases = F.col("slices")
     into_slot = F.pmod("at", F.lit(reach))
     phase = F.floor(into_slot * phases / reach)
 

@@ -132,7 +132,7 @@ def attach_cases(alerts: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RUL
     """One row per alert and case that cites it, with ``linked_case_id`` null if none does."""
     keys = rules.match_on("source_alert_id")
     citations = _citations(cases).select(*keys, "linked_case_id", "opened_at", "assigned_analyst")
-    return joins.expand(alerts, citations, keys)
+    return joins.expand(alerts, citations, keys, unique=True)
 
 
 def resolve_systems(

@@ -1,23 +1,31 @@
 """Joins that stay balanced when one key holds a large share of either side.
 
-A table that Spark would broadcast needs no care. Beyond that size, adaptive execution splits the
-hot keys of the left side, and ``expand`` salts those of the right side, which adaptive execution
-can't split in an outer join.
+Adaptive execution splits a key that has many rows on the left. It can't split the right side of an
+outer join, and it doesn't see that few rows on both sides can make very many, so ``expand`` does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.operators.sizing import ROWS_PER_TASK, fits_broadcast
 from watchfloor.sources import scratch
 
-# Bounds the broadcast list of hot keys. A key left off it holds under a thousandth of the rows and
-# is processed in full like any other, only without being split.
-_MOST_HOT_KEYS = 1_000
+# A list of keys is broadcast up to this size, and joined like any other table beyond it.
+_BROADCAST_BYTES = 8 * 2**20
+_BYTES_PER_LISTED_KEY = 64
+
+# With no more matches per key than this, a task's output stays in step with its input.
+_FEW_MATCHES = 32
+
+# Tiles go to tasks by hash, so it takes spare tasks to keep them apart.
+_TASKS_PER_TILE = 4
+
+# The size of a Bloom filter in 64-bit words, which bounds its broadcast to as many rows.
+_FILTER_WORDS = 2**21
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
@@ -42,50 +50,99 @@ def look_up(
     return rows.join(summary, list(keys), how)
 
 
+def _key_list(
+    listed: DataFrame, keys: Sequence[str], **totals: Column
+) -> tuple[DataFrame | None, dict]:
+    """Store a list of keys, marked for broadcast if it is small enough; None if it is empty."""
+    size = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_LISTED_KEY
+    listed, found = scratch.measure(listed, scratch.spool, size=F.sum(size), **totals)
+    if not found["size"]:
+        return None, found
+    return F.broadcast(listed) if found["size"] <= _BROADCAST_BYTES else listed, found
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
     """The keys with too many rows for one task and the ``slices`` each needs; None without any."""
-    hot, found = scratch.measure(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .limit(_MOST_HOT_KEYS),
-        keys=F.count("*"),
-    )
-    return F.broadcast(hot) if found["keys"] else None
+    sliced = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("slices"))
+    return _key_list(sliced.where(F.col("slices") > 1), keys)[0]
 
 
 def expand(
-    rows: DataFrame, matches: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    matches: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    *,
+    unique: bool = False,
 ) -> DataFrame:
-    """Left join to a table in which one key may have any number of rows.
+    """Left join in which one key may have any number of rows on either side.
 
-    The matches of a hot key are dealt into slices of about ``rows_per_task``, and the rows with
-    that key visit every slice.
+    A key that would give more than ``rows_per_task`` rows is joined in tiles of about that size:
+    both its sides are cut into slices, and each slice meets every slice of the other side. If the
+    keys of ``rows`` are ``unique``, they needn't be counted.
     """
     keys = list(keys)
-    if fits_broadcast(matches):
-        return rows.join(matches, keys, "left")
-
     matches = scratch.spool(matches.dropna(subset=keys))
-    hot = hot_keys(matches, keys, rows_per_task)
-    if hot is None:
+    few = rows_per_task if unique else min(_FEW_MATCHES, rows_per_task)
+    per_key = matches.groupBy(*keys).agg(F.count("*").alias("right_rows"))
+    crowded = per_key.where(F.col("right_rows") > few)
+    if crowded.isEmpty():
         return rows.join(matches, keys, "left")
 
-    slices = F.coalesce("slices", F.lit(1))
-    dealt = matches.join(hot, keys, "left").select(
-        *matches.columns,
-        F.pmod(F.xxhash64(*matches.columns), slices).alias("slice"),
-        F.lit(True).alias("matched"),
+    rows = scratch.spool(rows)
+    left, right = F.col("left_rows"), F.col("right_rows")
+    # Tiles are as square as the sides allow, which repeats the fewest rows.
+    width = F.least(right, F.greatest(F.lit(rows_per_task**0.5), rows_per_task / left))
+    grids = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").cast("double").alias("left_rows"))
+        .join(crowded, keys)
+        .where(left * right > rows_per_task)
+        .select(
+            *keys,
+            F.ceil(left * width / rows_per_task).alias("left_slices"),
+            F.ceil(right / width).alias("right_slices"),
+        )
     )
-    return (
-        rows.join(hot, keys, "left")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .join(dealt, [*keys, "slice"], "left")
-        # A hot key always has matches, so a slice that came out empty adds no unmatched row.
-        .where(F.col("matched") | F.col("slices").isNull())
-        .drop("slices", "slice", "matched")
+    grids, found = _key_list(grids, keys, tiles=F.sum(F.col("left_slices") * F.col("right_slices")))
+    if grids is None:
+        return rows.join(matches, keys, "left")
+
+    tile = [*keys, "left_slice", "right_slice"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        tiled = side.join(grids, keys).select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), f"{own}_slices").alias(f"{own}_slice"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(f"{other}_slice"),
+        )
+        # Without a stated number, Spark would see small inputs and merge the tiles again.
+        return tiled.repartition(_TASKS_PER_TILE * found["tiles"], *tile)
+
+    hot = dealt(rows, "left", "right").join(never_broadcast(dealt(matches, "right", "left")), tile)
+    rows, matches = (side.join(grids, keys, "left_anti") for side in (rows, matches))
+    return rows.join(matches, keys, "left").unionByName(hot.drop("left_slice", "right_slice"))
+
+
+def thin_out(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """The rows whose key is wanted, and a few others, without shuffling any of them.
+
+    The Bloom filter behind this has a fixed size. It lets more rows through once tens of millions
+    of keys are wanted, but never loses one.
+    """
+
+    def word(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(_FILTER_WORDS))
+
+    def bits(name: str) -> Column:
+        places = (f"int(xxhash64(`{name}`) >> {shift} & 63)" for shift in (32, 40, 48))
+        return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+
+    bloom = wanted.groupBy(word(wanted_key).alias("bloom_word")).agg(
+        F.bit_or(bits(wanted_key)).alias("bloom_bits")
     )
+    all_set = F.col("bloom_bits").bitwiseAND(bits(key)) == bits(key)
+    return rows.join(F.broadcast(bloom), (word(key) == F.col("bloom_word")) & all_set, "left_semi")
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -73,6 +73,30 @@ def as_periods(
     return periods.select(*rows.columns, end, *running_max)
 
 
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], time: str, totals: Mapping[str, str]
+) -> DataFrame:
+    """Add, for each name in ``totals``, the sum of a column over the key's rows up to this one."""
+    marked, within, across = _by_minute(rows, keys, time)
+    earlier_edges = across.rowsBetween(Window.unboundedPreceding, -1)
+
+    def total(amount: Column | str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(amount).over(window), F.lit(0))
+
+    def carried(name: str) -> Column:
+        earlier = total(F.when(F.col("ends_minute"), F.col(name)), earlier_edges)
+        return F.when(F.col("starts_minute"), earlier)
+
+    # A minute's first row learns the total of the minutes before, and passes it on.
+    in_minute = {name: total(amount, within) for name, amount in totals.items()}
+    return (
+        marked.withColumns(in_minute)
+        .withColumns({f"{name}_before": carried(name) for name in totals})
+        .withColumns({name: F.col(name) + total(f"{name}_before", within) for name in totals})
+        .select(*rows.columns, *totals)
+    )
+
+
 def join_period(
     events: DataFrame, periods: DataFrame, keys: Sequence[str], time: str, most_compared: int = 100
 ) -> DataFrame:
