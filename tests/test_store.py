@@ -64,17 +64,33 @@ def test_upserts_behave_like_a_dictionary_and_parts_stay_few(spark, store):
         expected |= dict.fromkeys(written, step)
         assert by_key(store.current()["table"], "id", "value") == expected
         assert len(release.tables["table"].parts) <= 4
+        assert release.rows_written("table") == len(expected)
 
 
-def test_a_small_upsert_leaves_a_large_table_in_place(spark, store):
+def test_an_upsert_copies_only_the_files_it_touches_and_reads_stay_plain_scans(
+    spark, store, without_broadcast, capsys
+):
     draft = store.amendment()
-    draft.write("table", values(spark, [1, *range(100)], "old"), key=["id"], partition_by=["value"])
-    (large,) = draft.tables["table"].parts
+    ten_files = spark.range(1000, numPartitions=10).selectExpr("int(id) AS id", "'old' AS value")
+    draft.write("table", ten_files, key=["id"])
     draft.upsert("table", values(spark, [1, 1, 1], "new"), ["id"])
+    draft.publish()
+
+    release = store.current()
+    parts = release.tables["table"].parts
+    assert [(part.rows, len(part.replaced)) for part in parts] == [(900, 1), (99, 0), (3, 0)]
+    assert rows_of(release["table"].where("id < 2")) == [(0, "old"), *[(1, "new")] * 3]
+    assert release["table"].count() == 1002
+    release["table"].explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Join" not in plan
 
-    assert [part.rows for part in draft.tables["table"].parts] == [101, 3]
-    assert draft.tables["table"].parts[0] == large
-    assert rows_of(draft["table"].where("id = 1")) == [(1, "new")] * 3
+
+def test_an_upsert_can_move_a_row_to_another_folder(spark, store):
+    draft = store.amendment()
+    draft.write("table", values(spark, [1, 1, 2], "old"), key=["id"], partition_by=["value"])
+    draft.upsert("table", values(spark, [1], "new"), ["id"])
+    assert rows_of(draft["table"]) == [(1, "new"), (2, "old")]
 
 
 def test_unused_folders_are_those_that_no_kept_release_lists(spark, store):
@@ -117,3 +133,17 @@ def test_a_job_removes_what_it_spooled_and_nothing_else(spark):
         return Location(spark, table.inputFiles()[0]).exists()
 
     assert [exists(table) for table in (earlier, output, *own)] == [True, True, False, False]
+
+
+def test_a_spooled_job_leaves_only_its_result(spark):
+    steps, settings = [], spark.conf.getAll
+
+    @scratch.spooled
+    def job(rows):
+        steps.append(scratch.spool(rows))
+        return steps[0]
+
+    result = job(values(spark, [1], "a"))
+    assert rows_of(result) == [(1, "a")] and spark.conf.getAll == settings
+    scratch.discard(result)
+    assert not any(Location(spark, table.inputFiles()[0]).exists() for table in (*steps, result))

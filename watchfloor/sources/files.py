@@ -22,7 +22,7 @@ class Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
     def absolute(self) -> str:
-        """This location with its file system spelt out, as another machine would have to name it."""
+        """This location with its file system spelt out, as other machines must name it."""
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 

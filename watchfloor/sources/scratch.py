@@ -94,13 +94,16 @@ def spooled(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(job)
     def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
         spark = rows.sparkSession
-        folder, earlier = _claim(spark, "spool"), spark.conf.get(_RELEASE_SHUFFLES)
+        folder, earlier = _claim(spark, "spool"), spark.conf.get(_RELEASE_SHUFFLES, None)
         spark.conf.set(_RELEASE_SHUFFLES, "true")
         try:
             with tidying_up():
                 return _spool_to(folder, job(rows, *arguments, **options))
         finally:
-            spark.conf.set(_RELEASE_SHUFFLES, earlier)
+            if earlier is None:
+                spark.conf.unset(_RELEASE_SHUFFLES)
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, earlier)
 
     return run
 
@@ -109,7 +112,7 @@ def spooled(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 def tidying_up() -> Iterator[None]:
     """Delete the tables that a job has spooled, and nothing else, once that job has ended.
 
-    This is for jobs that publish all their results. A returned plan may still need its tables.
+    A query's result may read such tables, so collect, show or write it inside the block.
     """
     folders: list[Location] = []
     token = _SPOOLED.set(folders)

@@ -7,6 +7,9 @@ therefore changed nothing that anyone can see, and nothing is ever overwritten::
     <root>/tables/<table>/<random name>/*.parquet
     <root>/releases/0000000001.json
 
+An upsert writes its rows, and copies the other rows of the files that hold their keys. The release
+then leaves those files out, so reading a table is always a plain scan.
+
 A store expects one writer at a time. Of two drafts of the same release, the later is refused.
 """
 
@@ -20,15 +23,13 @@ from functools import reduce
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchfloor.sources.files import Location
 
-# An upsert is folded into the part before it unless that part is this many times larger. Parts
-# then shrink geometrically, so they stay few and a small change never rewrites a large table.
-_FOLD_RATIO = 4
+_FILE_NAME = "_metadata.file_name"
 
 
 class NothingPublished(LookupError):
@@ -36,13 +37,16 @@ class NothingPublished(LookupError):
 
 
 class Part(NamedTuple):
+    """A folder, and how many rows it has outside the files that have been ``replaced``."""
+
     folder: str
     rows: int
+    replaced: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's parts, oldest first. Rows of a later part replace all earlier rows of their key."""
+    """A table's layout and the parts that hold its rows."""
 
     schema: dict[str, Any]
     key: Sequence[str]
@@ -51,7 +55,8 @@ class Table:
 
     @classmethod
     def from_json(cls, entry: dict[str, Any]) -> Table:
-        return cls(**entry | {"parts": [Part(*part) for part in entry["parts"]]})
+        parts = [Part(folder, rows, *map(tuple, rest)) for folder, rows, *rest in entry["parts"]]
+        return cls(**entry | {"parts": parts})
 
 
 class Release(Mapping[str, DataFrame]):
@@ -79,20 +84,20 @@ class Release(Mapping[str, DataFrame]):
         return len(self.tables)
 
     def rows_written(self, name: str) -> int:
-        """The rows in a table's files, including any that an upsert has replaced since."""
+        """The number of rows in a table, without reading it."""
         return sum(part.rows for part in self.tables[name].parts)
 
-    def _read(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        """The rows of some parts that no later one among them replaces."""
+    def _read(self, table: Table, parts: Sequence[Part], *extra: Column) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        reader = self.root.spark.read.schema(schema)
-        scans = [reader.parquet((self.root / part.folder).uri) for part in parts]
-        current = scans[-1:]
-        for position, rows in enumerate(scans[:-1], start=1):
-            newer = reduce(DataFrame.unionByName, scans[position:]).select(*table.key)
-            current.append(rows.join(newer, list(table.key), "left_anti"))
-        rows = reduce(DataFrame.unionByName, current)
-        return rows.select(*schema.names) if table.partition_by else rows
+
+        def scan(part: Part) -> DataFrame:
+            rows = self.root.spark.read.schema(schema).parquet((self.root / part.folder).uri)
+            if part.replaced:
+                # Spark applies this to the listing, so it never opens those files.
+                rows = rows.where(~F.col(_FILE_NAME).isin(*part.replaced))
+            return rows.select(*schema.names, *extra)
+
+        return reduce(DataFrame.unionByName, map(scan, parts))
 
 
 class Draft(Release):
@@ -106,19 +111,59 @@ class Draft(Release):
         self.tables[name] = replace(table, parts=[self._write_part(name, table, rows)])
         return self[name]
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace the stored rows of each non-null key in ``rows``; return ``rows``, read back."""
         if name not in self.tables:
-            return self.write(name, rows, key)
+            return self.write(name, rows, key, partition_by)
         table = self.tables[name]
         if list(key) != list(table.key):
             raise ValueError(f"The key of {name} is {list(table.key)}, not {list(key)}")
         added = self._write_part(name, table, rows)
-        parts = [*table.parts, added] if added.rows else list(table.parts)
-        while len(parts) > 1 and parts[-2].rows < _FOLD_RATIO * parts[-1].rows:
-            parts[-2:] = [self._write_part(name, table, self._read(table, parts[-2:]))]
-        self.tables[name] = replace(table, parts=parts)
-        return self._read(table, [added])
+        rows = self._read(table, [added])
+        if added.rows:
+            parts = self._without_keys(name, table, rows, added.rows)
+            self.tables[name] = replace(table, parts=[*parts, added])
+        return rows
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that has no key; return them, read back."""
+        return self.upsert(name, rows, key=())
+
+    def _without_keys(self, name: str, table: Table, changed: DataFrame, size: int) -> list[Part]:
+        """Parts that hold a table's rows except for those with the keys of some changed ones."""
+        key, file = list(table.key), F.col(_FILE_NAME).alias("stored_in")
+        touched = self._files_with(table, changed) if key else []
+        size += sum(rows for *_, rows in touched)
+        kept, moving = [], []
+        for part in sorted(table.parts, key=lambda part: part.rows):
+            files = dict(found[1:] for found in touched if found[0] == part.folder)
+            rest = Part(part.folder, part.rows - sum(files.values()), (*part.replaced, *files))
+            stored = self._read(table, [part], file)
+            # Taking along what is little beside the rows written anyway keeps the parts few.
+            if rest.rows <= 2 * size:
+                moving.append(stored)
+                size += rest.rows
+            else:
+                kept.append(rest)
+                moving += [stored.where(F.col("stored_in").isin(*files))] if files else []
+        if moving:
+            rows = reduce(DataFrame.unionByName, moving).drop("stored_in")
+            rows = rows.join(changed, key, "left_anti") if key else rows
+            kept.append(self._write_part(name, table, rows))
+        return [part for part in kept if part.rows]
+
+    def _files_with(self, table: Table, changed: DataFrame) -> list[tuple[str, str, int]]:
+        """The folder, name and size in rows of each file that has a changed key."""
+        folder = F.regexp_extract("_metadata.file_path", r".*/(tables/[^/]+/[0-9a-f]{32})/", 1)
+        place = F.struct(folder.alias("folder"), F.col(_FILE_NAME)).alias("stored_in")
+        keys = changed.select(*table.key, F.lit(True).alias("is_changed")).distinct()
+        stored = self._read(table, table.parts, place).join(keys, list(table.key), "left")
+        files = stored.groupBy("stored_in").agg(
+            F.count("*").alias("rows"), F.bool_or("is_changed").alias("is_changed")
+        )
+        return files.where("is_changed").select("stored_in.*", "rows").collect()
 
     def drop(self, name: str) -> None:
         """Leave a table out of this release, if it has it. Its files stay."""
@@ -140,6 +185,8 @@ class Draft(Release):
     def _write_part(self, name: str, table: Table, rows: DataFrame) -> Part:
         folder = f"tables/{name}/{uuid.uuid4().hex}"
         written = Observation()
+        if table.partition_by:
+            rows = rows.hint("rebalance", *table.partition_by)
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.partitionBy(*table.partition_by).parquet((self.root / folder).uri)
         return Part(folder, written.get["rows"])
