@@ -10,6 +10,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows, by_key, rows_of
@@ -136,6 +137,20 @@ def test_an_escalation_is_found_in_any_order_and_only_gets_faster(spark, inbox,
         assert by_key(table, "source_case_id", "minutes_to_escalate") == minutes
 
 
+def test_the_cases_of_one_alert_meet_it_in_several_partitions(inbox, catch_up):
+    history = trail(("2024-01-01 01:00", "ana", samples.OPENED))
+    polled = [case(f"c{n}", case_soc_id="al", modification_history=history) for n in range(40)]
+    polled.append(sighting("al", "2024-01-01"))
+    write_deliveries((delivery(n, "2025-01-02", it) for n, it in enumerate(polled)), inbox / "1")
+    partitions = []
+
+    def note(batch):
+        partitions.extend(batch.select(F.spark_partition_id()).collect())
+
+    catch_up(lambda stream, root: runner.start(jobs.escalation_matches(stream, 24, 4), root, note))
+    assert len(partitions) == 40 and len(set(partitions)) > 1
+
+
 def test_a_continuous_job_picks_up_new_files(spark, inbox, root):
     settings = spark.conf.getAll
     stream = readers.stream_deliveries(spark, str(inbox))

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchfloor.feeds import ALERTS, CASES
 from watchfloor.functions import utc
+from watchfloor.operators import joins
 from watchfloor.operators.deliveries import VERSION, newest, staged
 from watchfloor.operators.inventory import HOST
 from watchfloor.plans import landing
@@ -31,6 +32,8 @@ ESCALATIONS = "escalations"
 UNKNOWN_HOSTS = "unknown_hosts"
 _UNKNOWN_HOST_ALERTS = "unknown_host_alerts"
 
+_ESCALATION = ["source_case_id", "source_alert_id"]
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A job's table as of its last finished batch."""
@@ -112,16 +115,13 @@ def alert_volume_hourly(
     return runner.start(counts, root, write, every, output_mode="update")
 
 
-def escalations(
-    deliveries: DataFrame, root: str, every: str | None = None, within_hours: int = 24
-) -> StreamingQuery:
-    """Keep, for each case and the alert it cites, the fewest minutes from alert to opening.
+def escalation_matches(deliveries: DataFrame, within_hours: int, salts: int) -> DataFrame:
+    """The minutes from alert to opening, for each pair of polls of a case and the alert it cites.
 
-    Either may arrive first, however long before the other. Polls that repeat a known time are
-    dropped ahead of the join, and the rest meet only within slots of twice the window, so a much
-    cited alert's cases are spread over time.
+    Polls that repeat a known time are dropped ahead of the join, and the rest meet only within
+    slots of twice the window. Within a slot, an alert's cases are dealt over ``salts`` keys of the
+    join's state, and the alert is kept once under each.
     """
-    key = ["source_case_id", "source_alert_id"]
     alerts = staged(deliveries, ALERTS, "event_at").select("source_alert_id", "event_at")
     cases = staged(deliveries, CASES, "source_alert_ref", "opened_at").select(
         "source_case_id", F.col("source_alert_ref").alias("source_alert_id"), "opened_at"
@@ -130,16 +130,36 @@ def escalations(
     window = within_hours * utc.MICROS_PER_HOUR
     slot_of = partial(utc.slot_of, seconds=2 * within_hours * utc.SECONDS_PER_HOUR)
     reached = F.sequence(slot_of("event_at"), slot_of(utc.plus_micros("event_at", window)))
-    awaiting = _first_arrivals(alerts).withColumn("slot", F.explode(reached))
-    matches = (
+    awaiting = (
+        _first_arrivals(alerts)
+        .withColumn("slot", F.explode(reached))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
+    salt = F.pmod(F.hash("source_case_id"), F.lit(salts))
+    return (
         _first_arrivals(cases)
-        .withColumn("slot", slot_of("opened_at"))
-        .join(awaiting, ["source_alert_id", "slot"])
+        .withColumns({"slot": slot_of("opened_at"), "salt": salt})
+        .join(awaiting, ["source_alert_id", "slot", "salt"])
         .where(delay.between(0, window))
-        .select(*key, (delay / utc.MICROS_PER_MINUTE).alias("minutes_to_escalate"))
+        .select(*_ESCALATION, (delay / utc.MICROS_PER_MINUTE).alias("minutes_to_escalate"))
     )
+
+
+def escalations(
+    deliveries: DataFrame,
+    root: str,
+    every: str | None = None,
+    within_hours: int = 24,
+    salts: int = 4,
+) -> StreamingQuery:
+    """Keep, for each case and the alert it cites, the fewest minutes from alert to opening.
+
+    Either may arrive first, however long before the other. More ``salts`` spread a much-cited
+    alert's cases further, but multiply the state. Neither number can change after the first start.
+    """
+    matches = escalation_matches(deliveries, within_hours, salts)
     speed = -F.col("minutes_to_escalate")
-    update = partial(_keep_greatest, name=ESCALATIONS, key=key, order=[speed])
+    update = partial(_keep_greatest, name=ESCALATIONS, key=_ESCALATION, order=[speed])
     return runner.start(matches, root, _publishing(root, update), every)
 
 
@@ -148,8 +168,8 @@ def unknown_hosts(
 ) -> StreamingQuery:
     """Keep the list of alerting hosts that none of the staged ``systems`` is named after.
 
-    The inventory is read once, when the job starts. A second table holds each alert of such a
-    host, from which the hosts that a batch touches are counted again.
+    The inventory is read once, when the job starts. A batch adds its new alerts to the stored
+    counts. Their ids are published with the counts, so a repeated batch has none to add.
     """
     alert_key = [*HOST, "source_alert_id"]
     known = scratch.spool(systems.select("hostname").distinct())
@@ -164,17 +184,20 @@ def unknown_hosts(
             .agg(*time_span("event_at", "event_at"))
             .join(known, "hostname", "left_anti")
         )
-        if _UNKNOWN_HOST_ALERTS in draft:
-            arrived = scratch.spool(arrived)
-            earlier = draft[_UNKNOWN_HOST_ALERTS].join(arrived, alert_key, "left_semi")
-            arrived = arrived.unionByName(earlier).groupBy(*alert_key).agg(*time_span())
-        touched = draft.upsert(_UNKNOWN_HOST_ALERTS, arrived, alert_key).select(*HOST).distinct()
+        arrived = scratch.spool(arrived)
+        uncounted = arrived.select(*alert_key)
+        figures = arrived.drop("source_alert_id").withColumn("alert_count", F.lit(0))
+        if UNKNOWN_HOSTS in draft:
+            counted = draft[_UNKNOWN_HOST_ALERTS].join(arrived, alert_key, "left_semi")
+            uncounted = uncounted.join(counted, alert_key, "left_anti")
+            figures = figures.unionByName(joins.restrict(draft[UNKNOWN_HOSTS], arrived, HOST))
+        new = draft.append(_UNKNOWN_HOST_ALERTS, uncounted).withColumn("alert_count", F.lit(1))
         hosts = (
-            draft[_UNKNOWN_HOST_ALERTS]
+            figures.unionByName(new, allowMissingColumns=True)
             .groupBy(*HOST)
-            .agg(F.count("*").alias("alert_count"), *time_span())
+            .agg(F.sum("alert_count").alias("alert_count"), *time_span())
         )
-        draft.upsert(UNKNOWN_HOSTS, hosts.join(touched, list(HOST), "left_semi"), HOST)
+        draft.upsert(UNKNOWN_HOSTS, hosts, HOST)
 
     alerts = staged(deliveries, ALERTS, "hostname", "event_at")
     return runner.start(alerts, root, _publishing(root, update), every)
