@@ -5,7 +5,11 @@ SELECT source_alert_id, tenant_id, source_product, system_id, detection_name, se
        source_case_id AS linked_case_id,
        review_time AS reviewed_at,
        if(inherits, assigned_analyst, reviewed_by) AS reviewed_by_analyst,
-       ['night', 'day', 'evening', 'night'][1 + (hour(review_time) + 2) // 8] AS review_shift_name,
+       CASE
+           WHEN hour(review_time) < 6 OR hour(review_time) >= 22 THEN 'night'
+           WHEN hour(review_time) < 14 THEN 'day'
+           WHEN hour(review_time) < 22 THEN 'evening'
+       END AS review_shift_name,
        review_time::DATE AS review_shift_date,
        event_at::DATE AS event_date_utc,
        date_trunc('month', event_at)::DATE AS metric_month,

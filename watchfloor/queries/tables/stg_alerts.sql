@@ -1,8 +1,11 @@
 SELECT source_alert_id, tenant_id, source_product,
        payload ->> 'incidentTitle' AS detection_name,
-       ['low', 'medium', 'high', 'critical'][
-           1 + len(list_filter([4, 7, 10], lambda f: f <= (payload ->> 'eventSeverity')::BIGINT))
-       ] AS severity,
+       CASE
+           WHEN coalesce((payload ->> 'eventSeverity')::HUGEINT, 0) < 4 THEN 'low'
+           WHEN (payload ->> 'eventSeverity')::HUGEINT < 7 THEN 'medium'
+           WHEN (payload ->> 'eventSeverity')::HUGEINT < 10 THEN 'high'
+           ELSE 'critical'
+       END AS severity,
        epoch_ms((payload ->> 'incidentFirstSeen')::BIGINT) AS event_at,
        if((payload ->> 'incidentStatus')::BIGINT <> 0, 'closed', 'new') AS triage_status,
        coalesce(MAP {2: 'true_positive', 3: 'false_positive'}[(payload ->> 'incidentReso')::BIGINT],

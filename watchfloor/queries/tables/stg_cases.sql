@@ -6,14 +6,17 @@ WITH lifecycle AS (
                FILTER (action = 'case closed' AND user_name IS NOT NULL) AS close_principal
     FROM case_history_entries GROUP BY ALL
 ), coded AS (
-    SELECT *, json_extract_string(payload, ['severity_id', 'state_id', 'status_id'])::BIGINT[] AS codes
+    SELECT *,
+           (payload ->> 'severity_id')::BIGINT AS severity_id,
+           (payload ->> 'state_id')::BIGINT AS state_id,
+           (payload ->> 'status_id')::BIGINT AS status_id
     FROM dfir_iris_cases
 )
 SELECT source_case_id, tenant_id,
-       coalesce(MAP {4: 'low', 5: 'high', 6: 'critical'}[codes[1]], 'medium') AS severity,
-       if(codes[2] = 9, 'closed', 'open') AS status,
-       if(codes[2] <> 9, NULL,
-          coalesce(MAP {1: 'false_positive', 2: 'true_positive', 4: 'true_positive'}[codes[3]],
+       coalesce(MAP {4: 'low', 5: 'high', 6: 'critical'}[severity_id], 'medium') AS severity,
+       if(state_id = 9, 'closed', 'open') AS status,
+       if(state_id <> 9, NULL,
+          coalesce(MAP {1: 'false_positive', 2: 'true_positive', 4: 'true_positive'}[status_id],
                    'undetermined')) AS case_outcome,
        make_timestamp(epoch_us((payload ->> '$.custom_attributes.soc.occurred_at')::TIMESTAMPTZ))
            AS occurred_at,
