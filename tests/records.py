@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -14,7 +15,16 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from watchfloor.feeds import ALERTS, CASES, DELIVERIES, DELIVERY_SCHEMA, FEEDS, RUNS, SYSTEMS
+from watchfloor.feeds import (
+    ALERTS,
+    CASES,
+    DELIVERIES,
+    DELIVERY_SCHEMA,
+    FEEDS,
+    RUNS,
+    SYSTEMS,
+    TARGET_SCHEMA,
+)
 
 Record = dict[str, Any]
 
@@ -137,4 +147,16 @@ class DataSet:
             rows = [row | {feed.id_column: row["record_id"]} for row in own]
             _write(rows, feed.raw_schema, folder / f"{feed.name}.parquet")
         write_deliveries(self.deliveries, folder / f"{DELIVERIES}.parquet")
+        self._write_targets(folder / "resolution_targets.parquet")
         return str(folder)
+
+    def _write_targets(self, path: Path) -> None:
+        """For every tenant a target that is renewed, one that is corrected, and two missing."""
+        terms = [("medium", 1, 600), ("medium", 3, 60), ("high", 2, 5), ("High", 2, 3000)]
+        tenants = sorted({row["tenant_id"] for row in self.stored} - {None})
+        agreed = enumerate(itertools.product(tenants, terms))
+        rows = [
+            (number, tenant, severity, datetime(2024, month, 1), minutes)
+            for number, (tenant, (severity, month, minutes)) in agreed
+        ]
+        _write((dict(zip(TARGET_SCHEMA.names, row)) for row in rows), TARGET_SCHEMA, path)

@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import pytest
+
 from tests.compare import rows_of
 from tests.records import delivery, sighting, write_deliveries
 from watchfloor.cli import main
+from watchfloor.sources import scratch
+from watchfloor.sources.files import Location
 from watchfloor.streaming import jobs
 
 
@@ -48,3 +52,19 @@ def test_ready_made_queries_can_be_listed_and_run(spark, worked_dir, capsys):
     assert "check_mttd" in capsys.readouterr().out
     assert main(["query", "check_mttd", "--data", worked_dir]) == 0
     assert "20.0" in capsys.readouterr().out
+
+
+def test_queries_take_filters_and_leave_no_intermediate_tables(spark, worked_dir, tmp_path):
+    def ask(name, *filters):
+        output = str(tmp_path / name)
+        assert main(["query", name, "--data", worked_dir, "--output", output, *filters]) == 0
+        return spark.read.parquet(output)
+
+    shared = Location(spark, scratch.shared_folder(spark))
+    before = shared.names("watchfloor/spool-*")
+    january = ["--tenant", "a", "--first-month", "2024-01", "--last-month", "2024-01"]
+    assert rows_of(ask("scorecard_response_times", *january)) == [(20.0, 90.0)]
+    assert rows_of(ask("drill_alerts", *january), "source_alert_id") == [("al1",)]
+    assert shared.names("watchfloor/spool-*") == before
+    with pytest.raises(SystemExit, match="filtered by tenants"):
+        ask("check_mttd", "--tenant", "a")

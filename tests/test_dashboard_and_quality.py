@@ -13,6 +13,7 @@ from watchfloor.operators.dashboard import Filters
 from watchfloor.plans import audit
 from watchfloor.plans.build import build_analytics
 from watchfloor.plans.warehouse import Warehouse
+from watchfloor.queries import dashboard as cards
 from watchfloor.sources.readers import RawFolder
 
 
@@ -49,6 +50,50 @@ def test_scorecards_divide_sums_and_count_system_months(tables):
     assert_rows(dashboard.scorecard_rates(only_b), [(None, None, 0.0)])
 
 
+def test_a_card_for_one_tenant_keeps_the_months_of_all(spark, worked_dir):
+    found = cards.trend_alert_volume(spark, worked_dir, Filters(date(2024, 1, 1), tenants=["a"]))
+    assert_rows(found, [(date(2024, 1, 1), 3), (date(2024, 2, 1), 0), (date(2024, 3, 1), 0)])
+
+
+@pytest.mark.parametrize(
+    ("table", "rows"),
+    [("fact_incidents", 1), ("fact_automation_runs", 3), ("fact_customer_systems", 2)],
+)
+def test_every_fact_table_can_be_filtered_by_month(tables, table, rows):
+    january = Filters(date(2024, 1, 1), date(2024, 1, 1))
+    assert dashboard.apply_filters(tables[table], january).count() == rows
+
+
+def test_the_reports_worked_by_hand(tables):
+    december, january, february, march = date(2023, 12, 1), *(date(2024, n, 1) for n in (1, 2, 3))
+    assert_rows(
+        dashboard.kpi_report(tables["kpi_monthly"]),
+        [
+            (1, "a", december, 0, 0, None, None, 1),
+            (2, "a", january, 1, 1, 2 / 3, 2 / 3, 2),
+            (3, "a", february, 1, 0, None, None, 1),
+            (4, "a", march, 0, 0, None, None, 1),
+            (5, "b", december, 0, 0, None, None, 0),
+            (6, "b", january, 0, 0, None, None, 0),
+            (7, "b", february, 0, 0, None, None, 1),
+            (8, "b", march, 0, 0, None, 0.0, 1),
+        ],
+    )
+    assert_rows(
+        dashboard.shift_report(tables["alert_reviews_by_shift"], rows=2),
+        [(1, date(2024, 1, 15), "day", "a", "ana", 1), (2, february, "night", "a", "ben", 1)],
+    )
+    assert_rows(
+        dashboard.kpi_rolling_quarter(tables["kpi_monthly"]).where("tenant_id = 'a'"),
+        [
+            (december, "a", 1, 0, None, None, None),
+            (january, "a", 2, 3, 2 / 3, 90.0, 3),
+            (february, "a", 3, 3, 2 / 3, 90.0, -3),
+            (march, "a", 3, 3, 2 / 3, 90.0, 0),
+        ],
+    )
+
+
 def test_workload_can_leave_out_the_shifts(tables):
     workload = dashboard.analyst_workload(tables["alert_reviews_by_shift"], by_shift=False)
     assert_rows(workload, [("ana", "all", 1), ("ben", "all", 2)])

@@ -10,8 +10,11 @@ from watchfloor.operators import dashboard as cards
 from watchfloor.plans.build import build_analytics
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.queries import dashboard, detections, incidents, inventory, quality, tables
+from watchfloor.sources import scratch
 from watchfloor.sources.readers import RawFolder
 
+PARSE = "Generate inline(transform(array(from_json"
+
 
 @pytest.fixture
 def plan(capsys, configure):
@@ -26,6 +29,19 @@ def plan(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def all_plans(plan, monkeypatch):
+    """The plans of a result and of every table that was spooled on the way to it."""
+    spool, spooled = scratch.spool, []
+
+    def record(rows):
+        spooled.append(rows)
+        return spool(rows)
+
+    monkeypatch.setattr(scratch, "spool", record)
+    return lambda result: "".join(map(plan, [*spooled, result]))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -53,18 +69,36 @@ def test_parsing_neither_shuffles_nor_leaves_the_jvm(spark, worked_dir, plan, qu
         (inventory.hostname_conflicts, 2),
     ],
 )
-def test_each_payload_is_parsed_once(spark, worked_dir, plan, query, tables_read):
-    text = plan(query(spark, worked_dir))
-    assert text.count("FileScan") == text.count(
-        "Generate inline(transform(array(from_json"
-    ) == tables_read
+def test_each_payload_is_parsed_once(spark, worked_dir, all_plans, query, tables_read):
+    text = all_plans(query(spark, worked_dir))
+    assert text.count("payload:string") == text.count(PARSE) == tables_read
     assert not any("from_json" in line for line in text.splitlines() if "- Filter" in line)
     assert "Cartesian" not in text and "NestedLoop" not in text
 
 
+def test_parsing_a_larger_table_does_not_shuffle_either(spark, data_root, plan):
+    assert "Exchange" not in plan(tables.stg_alerts(spark, str(data_root / "sf0.1")))
+
+
 @pytest.mark.parametrize("query", [tables.first_alerts, quality.dangling_references])
-def test_the_alerts_are_never_broadcast(spark, worked_dir, plan, query):
-    assert "Broadcast" not in plan(query(spark, worked_dir))
+def test_nothing_but_a_bloom_filter_is_broadcast(spark, worked_dir, plan, query):
+    lines = plan(query(spark, worked_dir)).splitlines()
+    assert any("SortMergeJoin" in line for line in lines)
+    assert all("bloom_word" in line for line in lines if "Broadcast" in line and "Join" in line)
+
+
+@pytest.mark.parametrize("query", [tables.first_alerts, dashboard.drill_incidents])
+def test_uncited_alerts_are_dropped_between_the_scan_and_the_parse(spark, worked_dir, plan, query):
+    below_parse = plan(query(spark, worked_dir)).split(PARSE)[1].split("siem_alerts.parquet")[0]
+    assert "LeftSemi" in below_parse and "Exchange" not in below_parse
+
+
+def test_other_tenants_alerts_are_not_spooled_for_a_dashboard(spark, worked_dir, all_plans):
+    assert "In(tenant_id, [tn-001," in all_plans(dashboard.filtered_dashboard(spark, worked_dir))
+
+
+def test_ordinary_payloads_are_profiled_without_python(spark, worked_dir, plan):
+    assert "Python" not in plan(quality.payload_field_profile(spark, worked_dir))
 
 
 def test_filters_on_the_envelope_reach_the_scan(spark, worked_dir, plan):

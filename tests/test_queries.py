@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import assert_matches_sql
 from tests.records import LOADED_AT
+from watchfloor.feeds import TARGETS
 from watchfloor.parallel import run_each
 from watchfloor.plans.build import refresh_warehouse
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.queries import sql
 from watchfloor.queries.catalog import all_queries
+from watchfloor.sources import readers
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if name in sql.definitions()]
@@ -24,19 +28,24 @@ JOB_PACKAGES = (".warehouse", ".deliveries", ".streams")
 def awkward_warehouse(spark, awkward_dir):
     root = Warehouse(spark).root
     refresh_warehouse(spark, awkward_dir, root, extracted_at=LOADED_AT)
+    targets = readers.read_resolution_targets(spark, awkward_dir)
+    targets.write.parquet(readers.table_path(root, TARGETS))
     return root
 
 
 @pytest.fixture(scope="module")
-def trials(spark, sample_dir, awkward_dir, empty_dir):
+def trials(spark, request, awkward_dir, empty_dir):
     """Data sets, each with a session of its own so that they can be tried at the same time."""
     as_if_large = spark.newSession()
     as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return {
-        "the sample tables": (spark.newSession(), sample_dir),
+    made_up = {
         "awkward data without broadcasts": (as_if_large, awkward_dir),
         "empty tables": (spark.newSession(), empty_dir),
     }
+    if "TEST_DATA_DIR" not in os.environ:
+        return made_up
+    samples = spark.newSession(), request.getfixturevalue("sample_dir")
+    return made_up | {"the sample tables": samples}
 
 
 @pytest.mark.parametrize("name", EXACT)

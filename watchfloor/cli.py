@@ -7,17 +7,20 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from dataclasses import fields, replace
+from datetime import UTC, datetime, timedelta
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from watchfloor.plans import audit, build, incremental, ingest, restatements
+from watchfloor.operators import dashboard
+from watchfloor.plans import audit, build, incremental, ingest, restatements, retention
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.queries.catalog import all_queries
 from watchfloor.rules import Rules
 from watchfloor.session import create_session
-from watchfloor.sources import readers
+from watchfloor.sources import readers, scratch
 from watchfloor.sources.store import NothingPublished, TableStore
 from watchfloor.streaming import jobs
 
@@ -28,6 +31,13 @@ _STREAMS = {
     "escalations": jobs.escalations,
     "unknown_hosts": jobs.unknown_hosts,
 }
+_SCOPE = ("first_month", "last_month", "tenants")
+_DRILL_FILTERS = {
+    "drill_alerts": (*_SCOPE, "products"),
+    "drill_incidents": _SCOPE,
+    "drill_runs": _SCOPE,
+    "drill_systems": (*_SCOPE, "products"),
+}
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -78,12 +88,7 @@ def merge(args: argparse.Namespace) -> None:
 
 def check(args: argparse.Namespace) -> int:
     """Run all data checks. The exit status is 1 if a reconciliation fails."""
-    warehouse = _warehouse(args)
-    analytics = warehouse.analytics.published()
-    raw = warehouse.raw_behind(analytics)
-    if not raw:
-        raise NothingPublished(f"The analytics weren't built from raw tables in {warehouse.root}")
-    findings = audit.quality_summary({**raw, **analytics}).collect()
+    findings = audit.quality_summary(_warehouse(args).tables()).collect()
     for kind, name, count in findings:
         print(f"{kind:<16}{name:<22}{count}")
     return int(any(count and kind == "reconciliation" for kind, _, count in findings))
@@ -116,9 +121,43 @@ def unused(args: argparse.Namespace) -> None:
             print(folder)
 
 
+def archive(args: argparse.Namespace) -> None:
+    """Move the raw records from before a time to the archive, unless a live case needs them."""
+    retention.archive_expired(_warehouse(args), args.before)
+
+
+def offboard(args: argparse.Namespace) -> None:
+    """Hand a tenant its records, and make a new warehouse of everyone else's."""
+    warehouse = _warehouse(args)
+    successor = Warehouse(warehouse.spark, args.successor)
+    retention.offboard_tenant(warehouse, args.tenant, successor, args.handover)
+
+
+def _month(text: str) -> datetime:
+    return datetime.strptime(text, "%Y-%m").replace(tzinfo=UTC)
+
+
+def _filter_arguments(function: Callable, args: argparse.Namespace) -> dict[str, Any]:
+    """The keyword arguments that put the command line's filters in place of a query's own."""
+    names = [field.name for field in fields(dashboard.Filters)]
+    given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    parameter = inspect.signature(function).parameters.get("filters")
+    if parameter is not None and parameter.kind is not parameter.VAR_KEYWORD:
+        return {"filters": replace(parameter.default, **given)}
+    if unsupported := [name for name in given if name not in _DRILL_FILTERS.get(args.name, ())]:
+        raise SystemExit(f"{args.name} can't be filtered by {', '.join(unsupported)}")
+    if first := given.pop("first_month", None):
+        given["start"] = first
+    if last := given.pop("last_month", None):
+        given["end"] = (last + timedelta(days=31)).replace(day=1)
+    return given
+
+
 def query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of raw tables or over a warehouse."""
-    _deliver(all_queries()[args.name](create_session(), args.data), args)
+    function = all_queries()[args.name]
+    arguments = _filter_arguments(function, args)
+    _deliver(function(create_session(), args.data, **arguments), args)
 
 
 def queries(_: argparse.Namespace) -> None:
@@ -142,6 +181,11 @@ def _parser() -> argparse.ArgumentParser:
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
         "--files-per-batch": {"type": int, "help": "the most files to take at a time"},
         "--keep": {"type": int, "default": 2, "help": "the releases that must stay readable"},
+        "--before": {"type": datetime.fromisoformat, "required": True, "help": "ISO time"},
+        "--successor": {"required": True, "help": "a new folder for the remaining warehouse"},
+        "--handover": {"required": True, "help": "a new folder for the tenant's records"},
+        "--first-month": {"type": _month, "help": "filter a dashboard query, such as 2024-04"},
+        "--last-month": {"type": _month, "help": "the last month to include"},
     }
     parser = argparse.ArgumentParser(prog="watchfloor", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -163,7 +207,11 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=_STREAMS)
     streaming.add_argument("--warehouse", help="where unknown_hosts finds the inventory")
     command(unused, "--keep").add_argument("root", help="a warehouse's or a stream's folder")
-    named = command(query, "--data", "--output", "--rows")
+    command(archive, "--warehouse", "--before")
+    command(offboard, "--warehouse", "--successor", "--handover").add_argument("tenant")
+    named = command(query, "--data", "--output", "--rows", "--first-month", "--last-month")
+    for choice in ("tenant", "product", "analyst", "shift"):
+        named.add_argument(f"--{choice}", action="append", dest=f"{choice}s", help="repeatable")
     named.add_argument("name", choices=all_queries(), metavar="name")
     command(queries)
     return parser
@@ -174,7 +222,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("watchfloor").setLevel(logging.INFO)
     try:
-        return args.run(args) or 0
+        with scratch.tidying_up():
+            return args.run(args) or 0
     except (ingest.LoadRejected, NothingPublished, FileNotFoundError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1

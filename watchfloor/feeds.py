@@ -60,3 +60,15 @@ DELIVERY_SCHEMA = StructType(
         StructField("payload", StringType()),
     ]
 )
+
+# The minutes that each tenant allows for resolving incidents of a severity, and since when.
+TARGETS = "resolution_targets"
+TARGET_SCHEMA = StructType(
+    [
+        StructField("target_id", LongType()),
+        StructField("tenant_id", StringType()),
+        StructField("severity", StringType()),
+        StructField("valid_from", TimestampType()),
+        StructField("target_minutes", LongType()),
+    ]
+)

@@ -1,8 +1,8 @@
 """The dashboard: scorecards, trends, reports and drill-through lists.
 
 Cards read the rollups and lists read the facts. To filter a card, pass its table through
-``apply_filters`` first. Everywhere, a filter left at ``None`` lets all rows through, and a null
-passes no filter on its column.
+``apply_filters`` first. To have it once per group, name the columns to group it ``by``. Everywhere,
+a filter left at ``None`` lets all rows through, and a null passes no filter on its column.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,13 @@ HEADLINE_TOTALS = (
     "total_alert_volume",
     SYSTEMS_MEASURE,
 )
+TRENDS = {
+    "trend_alert_volume": "total_alert_volume",
+    "trend_incidents": "incidents_per_month",
+    "trend_systems": SYSTEMS_MEASURE,
+    "trend_auto_closed": "automatically_closed_incidents",
+}
+CARD_AXES = ("metric_month", "source_product", "analyst", "shift_name")
 RESTATED_MEASURES = (
     "incidents_per_month",
     "true_positive_alerts",
@@ -76,11 +84,13 @@ def _month(moment: date | None) -> date | None:
 
 
 def apply_filters(table: DataFrame, filters: Filters) -> DataFrame:
-    """Filter a rollup or the alert facts by those filters that it has the columns for."""
-    if "metric_month" in table.columns:
-        month = F.col("metric_month")
-    else:
-        month = F.trunc("shift_date", "month")
+    """Filter a rollup or a fact table by those filters that it has the columns for."""
+    months = {
+        "metric_month": F.col,
+        "shift_date": lambda day: F.trunc(day, "month"),
+        **dict.fromkeys(["opened_at", "started_at", "monitored_from"], utc.month_of),
+    }
+    month = next(month_of(name) for name, month_of in months.items() if name in table.columns)
     choices = {
         "tenant_id": filters.tenants,
         "source_product": filters.products,
@@ -111,53 +121,91 @@ def filtered_dashboard(
     return combined.groupBy("card", *KPI_KEY).agg(F.sum("amount").alias("total"))
 
 
-def scorecard_totals(kpi: DataFrame) -> DataFrame:
+def scorecard_totals(kpi: DataFrame, *by: str) -> DataFrame:
     """The additive KPIs. Over several months, the systems figure is a number of system-months."""
-    return kpi.agg(*(F.sum(name).alias(name) for name in HEADLINE_TOTALS))
+    return kpi.groupBy(*by).agg(*(F.sum(name).alias(name) for name in HEADLINE_TOTALS))
 
 
-def scorecard_rates(kpi: DataFrame) -> DataFrame:
+def scorecard_rates(kpi: DataFrame, *by: str) -> DataFrame:
     """The three rates as ratios of sums."""
-    return kpi.agg(*(ratio(name, F.sum).alias(name) for name in RATES))
+    return kpi.groupBy(*by).agg(*(ratio(name, F.sum).alias(name) for name in RATES))
 
 
-def scorecard_response_times(kpi: DataFrame) -> DataFrame:
+def scorecard_response_times(kpi: DataFrame, *by: str) -> DataFrame:
     """Mean minutes to detect and to resolve, with every incident weighing the same."""
-    return kpi.agg(
+    return kpi.groupBy(*by).agg(
         ratio("mean_mttd_minutes", F.sum).alias("mttd_minutes"),
         ratio("mean_mttr_minutes", F.sum).alias("mttr_minutes"),
     )
 
 
-def trend(kpi: DataFrame, measure: str) -> DataFrame:
+def trend(kpi: DataFrame, measure: str, *by: str) -> DataFrame:
     """One additive KPI per month, across tenants."""
-    return kpi.groupBy("metric_month").agg(F.sum(measure).alias(measure))
+    return kpi.groupBy(*by, "metric_month").agg(F.sum(measure).alias(measure))
 
 
-def trend_rates(kpi: DataFrame) -> DataFrame:
+def trend_rates(kpi: DataFrame, *by: str) -> DataFrame:
     """The three rates per month, across tenants."""
-    return kpi.groupBy("metric_month").agg(*(ratio(name, F.sum).alias(name) for name in RATES))
+    return scorecard_rates(kpi, *by, "metric_month")
 
 
-def source_mix(volume: DataFrame) -> DataFrame:
+def source_mix(volume: DataFrame, *by: str) -> DataFrame:
     """Alerts per month and product, across tenants."""
-    by_product = volume.groupBy("metric_month", "source_product")
+    by_product = volume.groupBy(*by, "metric_month", "source_product")
     return by_product.agg(F.sum("alert_count").alias("alert_count"))
 
 
 def analyst_workload(
-    reviews: DataFrame, first: date | None = None, last: date | None = None, by_shift: bool = True
+    reviews: DataFrame,
+    first: date | None = None,
+    last: date | None = None,
+    by_shift: bool = True,
+    by: Collection[str] = (),
 ) -> DataFrame:
     """Each analyst's reviews between two dates, both included: per shift and as shift ``all``."""
     shifts = [F.lit("all"), F.col("shift_name")] if by_shift else [F.lit("all")]
     return (
         _between(reviews, F.col("shift_date"), first, last)
         .withColumn("shift_name", F.explode(F.array(*shifts)))
-        .groupBy("analyst", "shift_name")
+        .groupBy(*by, "analyst", "shift_name")
         .agg(F.sum("reviewed_alert_count").alias("reviewed_alert_count"))
     )
 
 
+def all_cards(kpi: DataFrame, volume: DataFrame, reviews: DataFrame, filters: Filters) -> DataFrame:
+    """Every ``measure`` of every ``card``, for each tenant and, under a null tenant, for them all.
+
+    A tenant without rows in the chosen months still has its scorecards, with null values.
+    """
+    tenant, everyone = "tenant_id", F.lit(None).cast("string")
+
+    def scoped(table: DataFrame) -> DataFrame:
+        both = F.explode(F.array(F.col(tenant), everyone))
+        return apply_filters(table, filters).withColumn(tenant, both)
+
+    scopes = _among(kpi, tenant_id=filters.tenants).select(tenant)
+    scopes = scopes.union(kpi.sparkSession.range(1, numPartitions=1).select(everyone))
+    months = scoped(kpi)
+    overall = months.unionByName(scopes, allowMissingColumns=True)
+    cards = {
+        "scorecard_totals": scorecard_totals(overall, tenant),
+        "scorecard_rates": scorecard_rates(overall, tenant),
+        "scorecard_response_times": scorecard_response_times(overall, tenant),
+        **{name: trend(months, measure, tenant) for name, measure in TRENDS.items()},
+        "trend_rates": trend_rates(months, tenant),
+        "source_mix": source_mix(scoped(volume), tenant),
+        "analyst_workload": analyst_workload(scoped(reviews), by=[tenant]),
+    }
+
+    def values(name: str) -> DataFrame:
+        axes = [tenant, *(axis for axis in CARD_AXES if axis in cards[name].columns)]
+        listed = cards[name].unpivot(axes, None, "measure", "value")
+        return listed.withColumns({"card": F.lit(name), "value": F.col("value").cast("double")})
+
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(stack, map(values, cards)).select(tenant, "card", "measure", *CARD_AXES, "value")
+
+
 def kpi_report(kpi: DataFrame) -> DataFrame:
     """The headline KPIs, numbered in order of tenant and month."""
     headline = kpi.select(
@@ -213,7 +261,7 @@ def kpi_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def drill_incidents(
+def matching_incidents(
     incidents: DataFrame,
     *,
     tenants: Choice = None,
@@ -224,7 +272,7 @@ def drill_incidents(
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
-    """The incidents behind a figure, opened from ``start`` up to but not including ``end``."""
+    """The incidents that pass the filters, opened from ``start`` to just before ``end``."""
     return _among(
         _during(incidents, "opened_at", start, end),
         tenant_id=tenants,
@@ -232,7 +280,12 @@ def drill_incidents(
         status=statuses,
         case_outcome=outcomes,
         closure_mode=closure_modes,
-    ).select(
+    )
+
+
+def drill_incidents(incidents: DataFrame, **filters: Any) -> DataFrame:
+    """The incidents behind a figure, by the filters of ``matching_incidents``."""
+    return matching_incidents(incidents, **filters).select(
         "source_case_id",
         "tenant_id",
         "severity",

@@ -19,7 +19,6 @@ from watchfloor.functions import utc
 from watchfloor.operators import joins, records, staging, timelines
 from watchfloor.operators.payloads import unreadable_fields
 from watchfloor.operators.records import RECORD_COLUMNS, RECORD_KEY
-from watchfloor.operators.sizing import spread
 from watchfloor.parallel import run_each
 from watchfloor.sources import scratch
 
@@ -30,7 +29,7 @@ ALERT_STATE = ("severity", "triage_status", "resolution", "reviewed_by")
 
 def payload_type_errors(deliveries: DataFrame) -> DataFrame:
     """One row per delivery and payload ``field`` whose value would make a rebuild fail."""
-    checked = spread(deliveries, "delivery_id").select("*", unreadable_fields(FEEDS))
+    checked = deliveries.select("*", unreadable_fields(FEEDS))
     # Nesting the conditions leaves the second parse to the few payloads that have a fault.
     faults = F.when(
         F.array_size("unreadable_fields") > 0,
@@ -60,8 +59,7 @@ def without_copies(deliveries: DataFrame) -> DataFrame:
 def accepted(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The deliveries of these feeds that can be loaded."""
     wanted = deliveries.where(F.col("feed").isin([feed.name for feed in feeds]))
-    screened = screen(spread(wanted, "delivery_id"), feeds)
-    return screened.where(F.col("reason").isNull()).drop("reason")
+    return screen(wanted, feeds).where(F.col("reason").isNull()).drop("reason")
 
 
 def staged(deliveries: DataFrame, feed: Feed, *columns: str) -> DataFrame:
@@ -128,7 +126,7 @@ def alert_state_history(raw_alerts: DataFrame, deliveries: DataFrame) -> DataFra
     """
     key = ["source_alert_id"]
     version = (*key, F.col("extracted_at").alias("valid_from"), *ALERT_STATE)
-    parsed = staging.stage(ALERTS, spread(raw_alerts, *key), *ALERT_STATE, keep=["extracted_at"])
+    parsed = staging.stage(ALERTS, raw_alerts, *ALERT_STATE, keep=["extracted_at"])
     polled = staged(deliveries, ALERTS, *ALERT_STATE).select(*version, "delivery_id")
     stored, polled = run_each(
         raw_alerts.sparkSession, scratch.spool, [parsed.select(*version), polled]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions import audit_trail, utc
 from watchfloor.functions.audit_trail import CLOSED, OPENED
 from watchfloor.functions.labels import mapped
-from watchfloor.operators import components, joins, series
+from watchfloor.operators import components, joins, series, timelines
 from watchfloor.operators.percentiles import exact_percentiles
 from watchfloor.sources import scratch
 
@@ -88,13 +88,31 @@ def resolution_target_attainment(
     A mean time to resolve can't see incidents that stay open. Here one that is still open at
     ``as_of`` has missed its target if that has passed, and is pending otherwise.
     """
+    return _attainment(cases, mapped("severity", target_hours) * 60, as_of)
+
+
+def agreed_target_attainment(cases: DataFrame, targets: DataFrame, as_of: datetime) -> DataFrame:
+    """Like ``resolution_target_attainment``, by each tenant's target at an incident's opening.
+
+    Of targets that take effect at once, the one with the greatest id corrects the others. An
+    incident opened before any target for its tenant and severity isn't counted.
+    """
+    keys = ["tenant_id", "severity"]
+    agreed = targets.groupBy(
+        "tenant_id", F.lower("severity").alias("severity"), F.col("valid_from").alias("since")
+    ).agg(F.max_by("target_minutes", "target_id").alias("target_minutes"))
+    periods = timelines.as_periods(agreed, keys, "since", "until")
+    covered = timelines.join_period(cases, periods, keys, "opened_at")
+    return _attainment(covered, F.col("target_minutes"), as_of)
+
+
+def _attainment(cases: DataFrame, allowed_minutes: Column, as_of: datetime) -> DataFrame:
     opened, closed, now = F.col("opened_at"), F.col("closed_at"), utc.instant(as_of)
     resolved = F.when(closed.between(opened, now), closed)
-    allowed = mapped("severity", target_hours) * utc.MICROS_PER_HOUR
-    overdue = utc.micros_between(opened, F.coalesce(resolved, now)) > allowed
+    overdue = utc.minutes_between(opened, F.coalesce(resolved, now)) > allowed_minutes
     met, missed = F.count_if(~overdue & resolved.isNotNull()), F.count_if(overdue)
     return (
-        cases.where((opened <= now) & F.col("severity").isin(list(target_hours)))
+        cases.where((opened <= now) & allowed_minutes.isNotNull())
         .groupBy(utc.month_of(opened).alias("metric_month"), "tenant_id", "severity")
         .agg(
             met.alias("met"),

@@ -1,19 +1,12 @@
-"""Choices that depend on how large a DataFrame is, going by the optimizer's own estimate."""
+"""How large a DataFrame is, going by the optimizer's own estimate."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 # What one task is given where the library deals out rows itself.
 ROWS_PER_TASK = 1_000_000
 
-# Spark reads a table of a few megabytes in one or two tasks, but compressed payloads are so
-# costly to parse that a far smaller share is worth a task.
-_FEW_SCAN_TASKS_BYTES = 16 * 2**20
-_PARSE_TASK_BYTES = 128 * 2**10
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -23,25 +16,3 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def spread(payloads: DataFrame, *keys: str) -> DataFrame:
-    """Share out a small table's payloads among the cores. A larger one is never shuffled."""
-    if payloads.isStreaming:
-        return payloads
-    size = estimated_bytes(payloads)
-    tasks = min(size // _PARSE_TASK_BYTES, payloads.sparkSession.sparkContext.defaultParallelism)
-    if size >= _FEW_SCAN_TASKS_BYTES or tasks <= max(len(payloads.inputFiles()), 1):
-        return payloads
-    return payloads.repartition(tasks, *keys)
-
-
-def gather_for_writing(rows: DataFrame, folders: Sequence[str], source: DataFrame) -> DataFrame:
-    """Bring each output folder's rows together, so that it gets few files.
-
-    Rebalancing splits a folder that gets most of the rows. But it would leave all folders of a
-    small ``source`` to one task, so those are shared out among the cores.
-    """
-    if estimated_bytes(source) >= _FEW_SCAN_TASKS_BYTES:
-        return rows.hint("rebalance", *folders)
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES, FEEDS, RUNS, SYSTEMS, Feed
 from watchfloor.layers import STAGING, STAGING_TABLE
-from watchfloor.operators import facts, kpis, staging
-from watchfloor.operators.sizing import spread
+from watchfloor.operators import facts, joins, kpis, staging
 from watchfloor.parallel import run_each
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import DEFAULT_RULES, Rules
@@ -35,9 +35,15 @@ class Analytics:
     stored, so that the next layer reads files and not payloads.
     """
 
-    def __init__(self, given: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        given: Mapping[str, DataFrame],
+        rules: Rules = DEFAULT_RULES,
+        tenants: Collection[str] | None = None,
+    ) -> None:
         self._given = given
-        self._rules = rules
+        self._tenants = tenants
+        self.rules = rules
 
     @classmethod
     def over(cls, spark: SparkSession, folder: str, rules: Rules | None = None) -> Analytics:
@@ -66,7 +72,14 @@ class Analytics:
 
     def given(self, **tables: DataFrame) -> Analytics:
         """The same analytics with some tables at hand, such as one stored for several uses."""
-        return Analytics(ChainMap(tables, self._given), self._rules)
+        return Analytics(ChainMap(tables, self._given), self.rules, self._tenants)
+
+    def for_tenants(self, tenants: Collection[str] | None) -> Analytics:
+        """The same analytics for a caller who will keep only some tenants' rows of the rollups.
+
+        Other tenants' alerts then only extend the grid of months. They aren't joined or counted.
+        """
+        return Analytics(self._given, self.rules, tenants)
 
     def staged(self, feed: Feed, *columns: str) -> DataFrame:
         """A feed's staging table with at least the named columns; by default all."""
@@ -74,7 +87,7 @@ class Analytics:
             stored = self._given[STAGING_TABLE[feed]]
             if set(columns) <= set(stored.columns):
                 return stored
-        return staging.stage(feed, spread(self._given[feed.name], feed.id_column), *columns)
+        return staging.stage(feed, self._given[feed.name], *columns)
 
     def staged_once(self, columns: Mapping[Feed, Sequence[str]]) -> Analytics:
         """The same analytics with some feeds staged and stored, for plans that read them twice."""
@@ -85,6 +98,17 @@ class Analytics:
         stored = run_each(staged[0].sparkSession, scratch.spool, staged)
         return self.given(**{STAGING_TABLE[feed]: table for feed, table in zip(missing, stored)})
 
+    def with_cited_alerts(self, cases: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """Some staged cases, and staged alerts that include all those that they cite.
+
+        Few alerts are ever cited, so the others are dropped before their payloads are parsed.
+        """
+        if STAGING_TABLE[ALERTS] in self._given:
+            return cases, self.staged(ALERTS, *columns)
+        cases, raw_alerts = scratch.spool(cases), self._given[ALERTS.name]
+        cited = joins.thin_out(raw_alerts, ALERTS.id_column, cases, "source_alert_ref")
+        return cases, staging.stage(ALERTS, cited, *columns)
+
     def alert_facts(self, *columns: str) -> DataFrame:
         """The alert facts with at least what follows from these staged columns; by default all."""
         if "fact_alerts" in self._given:
@@ -93,7 +117,7 @@ class Analytics:
             self.staged(ALERTS, *_ALERT_MATCHING, *columns) if columns else self.staged(ALERTS),
             self.staged(CASES, "source_alert_ref", *_CASE_REVIEW),
             self.staged(SYSTEMS, "hostname"),
-            self._rules,
+            self.rules,
         )
 
     def countable_alerts(self, *columns: str) -> DataFrame:
@@ -101,11 +125,14 @@ class Analytics:
         if "fact_alerts" in self._given:
             return self._given["fact_alerts"]
         for_review = _CASE_REVIEW if "reviewed_at" in columns else ()
+        alerts = self.staged(ALERTS, *_ALERT_MATCHING, *columns)
+        if self._tenants is not None:
+            alerts = alerts.where(F.col("tenant_id").isin(list(self._tenants)))
         return facts.weighted_alert_facts(
-            self.staged(ALERTS, *_ALERT_MATCHING, *columns),
+            alerts,
             self.staged(CASES, "source_alert_ref", *for_review),
             self.staged(SYSTEMS, "hostname"),
-            self._rules,
+            self.rules,
         )
 
     def counted_once(self, *columns: str) -> Analytics:
@@ -115,15 +142,28 @@ class Analytics:
         ids = ("source_alert_id", "system_id", "linked_case_id")
         return self.given(fact_alerts=scratch.spool(self.countable_alerts(*columns).drop(*ids)))
 
-    def incident_facts(self, *, detection: bool = False, closing_run: bool = False) -> DataFrame:
-        """The incident facts, with the columns that need alerts or runs only if asked for."""
+    def incident_facts(
+        self,
+        *,
+        detection: bool = False,
+        closing_run: bool = False,
+        choose: Callable[[DataFrame], DataFrame] = lambda cases: cases,
+    ) -> DataFrame:
+        """The incident facts, with the columns that need alerts or runs only if asked for.
+
+        ``choose`` filters the incidents by their other columns, before any alert is looked up.
+        """
         if "fact_incidents" in self._given:
-            return self._given["fact_incidents"]
+            return choose(self._given["fact_incidents"])
+        mode = facts.closure_mode(self.rules)
+        cases, alerts = choose(self.staged(CASES).withColumn("closure_mode", mode)), None
+        if detection:
+            cases, alerts = self.with_cited_alerts(cases, "event_at")
         return facts.fact_incidents(
-            self.staged(CASES),
-            self.staged(ALERTS, "event_at") if detection else None,
+            cases,
+            alerts,
             self.staged(RUNS, "workflow_name", "result_status", "case_id") if closing_run else None,
-            self._rules,
+            self.rules,
         )
 
     def _run_facts(self) -> DataFrame:
@@ -156,6 +196,12 @@ class Analytics:
             alert_months = kpis.active_months(tables.staged(ALERTS, "event_at"), "event_at")
         else:
             alert_months = kpis.alert_monthly(tables.countable_alerts(*ALERT_KPIS))
+            if self._tenants is not None:
+                uncounted = ~F.col("tenant_id").isin(list(self._tenants))
+                others = tables.staged(ALERTS, "event_at").where(uncounted)
+                alert_months = alert_months.unionByName(
+                    kpis.active_months(others, "event_at"), allowMissingColumns=True
+                )
         if wanted.isdisjoint(kpis.INCIDENT_MEASURES):
             incident_months = kpis.active_months(tables.staged(CASES, "opened_at"), "opened_at")
         else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES
 from watchfloor.operators import quality
+from watchfloor.plans.warehouse import Warehouse
+from watchfloor.sources import scratch
+
+log = logging.getLogger(__name__)
 
 
 def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,3 +49,22 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     return quality.table_row_counts(reconciliations | source_faults).select(
         kind.alias("kind"), name.alias("check_name"), F.col("row_count").alias("findings")
     )
+
+
+def audit_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Count and check a warehouse's tables as they are stored, without rebuilding any.
+
+    A row of kind ``table`` has its number of rows as ``value``, and one of kind ``check`` its
+    findings. A reconciliation with findings has ``failed``, and is logged.
+    """
+    tables = warehouse.tables()
+    counts = quality.table_row_counts(tables).select(F.lit("table"), "*", F.lit(False))
+    failed = (F.col("kind") == "reconciliation") & (F.col("findings") > 0)
+    checks = quality_summary(tables).select(F.lit("check"), "check_name", "findings", failed)
+    report, found = scratch.measure(
+        counts.union(checks).toDF("kind", "name", "value", "failed"),
+        failures=F.collect_list(F.when(F.col("failed"), F.col("name"))),
+    )
+    if found["failures"]:
+        log.warning("Failed in %s: %s", warehouse.root, ", ".join(sorted(found["failures"])))
+    return report

@@ -11,8 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.feeds import FEEDS
-from watchfloor.layers import FACTS, ROLLUPS, STAGING_TABLE, TABLES
-from watchfloor.operators import sizing
+from watchfloor.layers import ROLLUPS, STAGING_TABLE, TABLES
 from watchfloor.parallel import run_each
 from watchfloor.plans.analytics import Analytics
 from watchfloor.plans.ingest import reload_raw
@@ -26,7 +25,7 @@ log = logging.getLogger(__name__)
 # Each layer's tables, in groups that can be written at the same time.
 _STEPS = {
     "staging": (tuple(STAGING_TABLE.values()), ("stg_case_alert_links",)),
-    "fact": (FACTS,),
+    "fact": (("fact_incidents", "fact_alerts", "fact_customer_systems"), ("fact_automation_runs",)),
     "rollup": (ROLLUPS,),
 }
 
@@ -95,10 +94,7 @@ def build_analytics(
 
 def _write_together(draft: Draft, names: Sequence[str], tables: Analytics) -> None:
     def write(name: str) -> None:
-        rows, folders = tables[name], _PARTITIONS.get(name, ())
-        if folders:
-            rows = sizing.gather_for_writing(rows, folders, source=tables["stg_alerts"])
-        draft.write(name, rows, UPSERT_KEYS.get(name, ()), folders)
+        draft.write(name, tables[name], UPSERT_KEYS.get(name, ()), _PARTITIONS.get(name, ()))
 
     run_each(draft.root.spark, write, names)
 

@@ -13,7 +13,6 @@ from watchfloor.feeds import FEEDS, Feed
 from watchfloor.functions import utc
 from watchfloor.operators import deliveries as delivery_ops
 from watchfloor.operators import records
-from watchfloor.operators.sizing import spread
 from watchfloor.parallel import run_each
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources import scratch
@@ -66,7 +65,7 @@ def reload_raw(
         counts = [
             F.count_if(broken).alias(rule) for rule, broken in records.row_rules(feed).items()
         ]
-        landed = records.land(spread(exports[feed.name], feed.id_column), feed, extracted_at)
+        landed = records.land(exports[feed.name], feed, extracted_at)
         stored = draft.write(feed.name, landed.observe(checks, *counts), key=[feed.id_column])
         repeats = records.duplicate_ids(records.as_records({feed.name: stored})).collect()
         found = checks.get | {records.DUPLICATE_ID: rows for _, rows in repeats}
@@ -100,12 +99,12 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> Release:
     """Merge collector deliveries into the raw tables, so that each record's newest poll wins.
 
     Broken deliveries go to the ``quarantine`` table and don't stop the others. The release also
-    holds ``changes``, the inserted and updated records. Only those are written; the stored rows
-    stay where they are.
+    holds ``changes``, the inserted and updated records. Only those are written, along with the
+    other rows of the files that held their earlier versions.
     """
     stored = warehouse.raw.published()
     draft = warehouse.raw.amendment(stored)
-    screened = scratch.spool(delivery_ops.screen(spread(deliveries, "delivery_id")))
+    screened = scratch.spool(delivery_ops.screen(deliveries))
     loadable = F.col("reason").isNull()
     changes = draft.write(CHANGES, delivery_ops.changes(stored, screened.where(loadable)))
 

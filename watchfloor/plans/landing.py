@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from watchfloor.feeds import DELIVERY_SCHEMA
 from watchfloor.functions import utc
 from watchfloor.operators import deliveries as delivery_ops
-from watchfloor.operators import sizing
 from watchfloor.plans.ingest import QUARANTINE
 from watchfloor.sources.files import Location
 
@@ -55,7 +54,7 @@ def land_deliveries(deliveries: DataFrame, root: str) -> None:
     destination = F.when(F.col("reason").isNull(), F.col("feed")).otherwise(QUARANTINE)
     routed = delivery_ops.screen(fresh).withColumn("destination", destination)
     (
-        sizing.gather_for_writing(routed, _FOLDERS, source=deliveries)
+        routed.hint("rebalance", *_FOLDERS)
         .write.partitionBy(*_FOLDERS)
         # Jobs that share an attempt id also commit what a killed one left behind, doubling it.
         .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))

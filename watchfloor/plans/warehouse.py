@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from watchfloor.feeds import FEEDS
 from watchfloor.layers import FACTS, ROLLUPS
 from watchfloor.sources import scratch
-from watchfloor.sources.store import Release, TableStore
+from watchfloor.sources.store import NothingPublished, Release, TableStore
 
 # What SQL users get to see. Raw payloads and staging tables stay out of it.
 SERVED_TABLES = (*FACTS, *ROLLUPS)
 
 
 class Warehouse:
-    """Two stores, each of which changes all its tables at once.
+    """The raw tables, the analytics and an archive: stores that each change all at once.
 
     They have separate folders, so file permissions can keep readers out of the raw payloads.
     Without a ``root``, the warehouse is a new, empty one in the session's shared folder.
@@ -24,17 +25,26 @@ class Warehouse:
         self.root = scratch.new_folder(spark, "warehouse") if root is None else root.rstrip("/")
         self.raw = TableStore(spark, f"{self.root}/raw")
         self.analytics = TableStore(spark, f"{self.root}/analytics")
+        self.archive = TableStore(spark, f"{self.root}/archive")
 
     def raw_behind(self, analytics: Release) -> Release:
         """The raw tables that an analytics release was built from; empty if they lie elsewhere."""
         return self.raw.release(analytics.notes["raw_release"] or 0)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The twelve published analytics tables and the four raw ones that they were built from."""
+        analytics = self.analytics.published()
+        raw = self.raw_behind(analytics)
+        if not raw:
+            raise NothingPublished(f"The analytics weren't built from raw tables in {self.root}")
+        return {**{feed.name: raw[feed.name] for feed in FEEDS}, **analytics}
+
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The table folders that neither the last ``keep`` releases nor a pending refresh need."""
         latest = self.raw.current().number
         built_from = self.analytics.current().notes.get("raw_release") or latest
         raw = self.raw.unused_folders(max(keep, latest - built_from + 1))
-        return raw + self.analytics.unused_folders(keep)
+        return raw + self.analytics.unused_folders(keep) + self.archive.unused_folders(keep)
 
     def register_views(self) -> None:
         """Make the fact and rollup tables of the current release queryable by name in SQL.

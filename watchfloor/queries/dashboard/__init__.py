@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.feeds import FORTI_EDR, FORTI_SIEM, SENTINEL_ONE
 from watchfloor.functions.labels import TRUE_POSITIVE
 from watchfloor.operators import dashboard, kpis
-from watchfloor.operators.dashboard import Filters
+from watchfloor.operators.dashboard import Filters, apply_filters
 from watchfloor.plans.analytics import ALERT_KPIS, ALERT_REVIEW, Analytics
 
 SAVED_FILTERS = Filters(
@@ -29,54 +30,72 @@ _DRILL_SCOPE = {
 _ABOVE_LOW = ("medium", "high", "critical")
 
 
-def scorecard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tables(spark: SparkSession, data_dir: str, filters: Filters) -> Analytics:
+    return Analytics.over(spark, data_dir).for_tenants(filters.tenants)
+
+
+def _monthly(spark: SparkSession, data_dir: str, filters: Filters, *measures: str) -> DataFrame:
+    return apply_filters(_tables(spark, data_dir, filters).monthly(*measures), filters)
+
+
+def scorecard_totals(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The additive KPIs over all tenants and months."""
-    kpi = Analytics.over(spark, data_dir).monthly(*dashboard.HEADLINE_TOTALS)
+    kpi = _monthly(spark, data_dir, filters, *dashboard.HEADLINE_TOTALS)
     return dashboard.scorecard_totals(kpi)
 
 
-def scorecard_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_rates(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The overall false-positive, true-positive and escalation rates."""
-    return dashboard.scorecard_rates(Analytics.over(spark, data_dir).alert_months())
+    months = _tables(spark, data_dir, filters).alert_months()
+    return dashboard.scorecard_rates(apply_filters(months, filters))
 
 
-def scorecard_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_response_times(
+    spark: SparkSession, data_dir: str, filters: Filters = Filters()
+) -> DataFrame:
     """The overall mean minutes to detect and to resolve."""
-    return dashboard.scorecard_response_times(Analytics.over(spark, data_dir).incident_months())
+    months = _tables(spark, data_dir, filters).incident_months()
+    return dashboard.scorecard_response_times(apply_filters(months, filters))
 
 
-def _trend(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    return dashboard.trend(Analytics.over(spark, data_dir).monthly(measure), measure)
+def _trend(spark: SparkSession, data_dir: str, filters: Filters, card: str) -> DataFrame:
+    measure = dashboard.TRENDS[card]
+    return dashboard.trend(_monthly(spark, data_dir, filters, measure), measure)
 
 
-def trend_alert_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_alert_volume(
+    spark: SparkSession, data_dir: str, filters: Filters = Filters()
+) -> DataFrame:
     """Alerts per month."""
-    return _trend(spark, data_dir, "total_alert_volume")
+    return _trend(spark, data_dir, filters, "trend_alert_volume")
 
 
-def trend_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_incidents(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Incidents per month of their latest opening."""
-    return _trend(spark, data_dir, "incidents_per_month")
+    return _trend(spark, data_dir, filters, "trend_incidents")
 
 
-def trend_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_systems(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Monitored systems at each month's end."""
-    return _trend(spark, data_dir, kpis.SYSTEMS_MEASURE)
+    return _trend(spark, data_dir, filters, "trend_systems")
 
 
-def trend_auto_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_auto_closed(
+    spark: SparkSession, data_dir: str, filters: Filters = Filters()
+) -> DataFrame:
     """Incidents closed by automation, per month of their opening."""
-    return _trend(spark, data_dir, "automatically_closed_incidents")
+    return _trend(spark, data_dir, filters, "trend_auto_closed")
 
 
-def trend_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_rates(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The false-positive, true-positive and escalation rates per month."""
-    return dashboard.trend_rates(Analytics.over(spark, data_dir).monthly(*kpis.ALERT_MEASURES))
+    return dashboard.trend_rates(_monthly(spark, data_dir, filters, *kpis.ALERT_MEASURES))
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Alerts per month and product."""
-    return dashboard.source_mix(Analytics.over(spark, data_dir)["alert_volume_by_source_monthly"])
+    volume = _tables(spark, data_dir, filters)["alert_volume_by_source_monthly"]
+    return dashboard.source_mix(apply_filters(volume, filters))
 
 
 def analyst_workload(
@@ -84,9 +103,14 @@ def analyst_workload(
     data_dir: str,
     first: date | None = date(2024, 4, 1),
     last: date | None = date(2024, 12, 31),
+    filters: Filters = Filters(),
 ) -> DataFrame:
-    """Each analyst's reviews in a range of dates, per shift and in total."""
-    reviews = Analytics.over(spark, data_dir)["alert_reviews_by_shift"]
+    """Each analyst's reviews in a range of dates, per shift and in total.
+
+    A month in ``filters`` replaces that end of the range.
+    """
+    reviews = apply_filters(_tables(spark, data_dir, filters)["alert_reviews_by_shift"], filters)
+    first, last = None if filters.first_month else first, None if filters.last_month else last
     return dashboard.analyst_workload(reviews, first, last)
 
 
@@ -94,7 +118,7 @@ def filtered_dashboard(
     spark: SparkSession, data_dir: str, filters: Filters = SAVED_FILTERS
 ) -> DataFrame:
     """The volume, source-mix and workload cards, each under the filters that apply to it."""
-    tables = Analytics.over(spark, data_dir).counted_once(*ALERT_KPIS, *ALERT_REVIEW)
+    tables = _tables(spark, data_dir, filters).counted_once(*ALERT_KPIS, *ALERT_REVIEW)
     return dashboard.filtered_dashboard(
         tables.monthly("total_alert_volume"),
         tables["alert_volume_by_source_monthly"],
@@ -129,8 +153,9 @@ def drill_incidents(spark: SparkSession, data_dir: str, **filters: Any) -> DataF
         "outcomes": [TRUE_POSITIVE],
         "closure_modes": ["analyst", "automation"],
     }
-    incidents = Analytics.over(spark, data_dir)["fact_incidents"]
-    return dashboard.drill_incidents(incidents, **saved | filters)
+    choose = partial(dashboard.matching_incidents, **saved | filters)
+    incidents = Analytics.over(spark, data_dir).incident_facts(detection=True, choose=choose)
+    return dashboard.drill_incidents(incidents)
 
 
 def drill_alerts(spark: SparkSession, data_dir: str, **filters: Any) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.feeds import ALERTS
-from watchfloor.operators import corroboration, detections, itemsets, sketches
+from watchfloor.feeds import ALERTS, CASES
+from watchfloor.operators import corroboration, detections, itemsets, sketches, suppression
 from watchfloor.operators.detections import DETECTION
 from watchfloor.plans.analytics import ALERT_REVIEW, Analytics
 from watchfloor.sources import scratch
@@ -19,7 +19,7 @@ def alert_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts reviewed, escalated, confirmed and auto-closed, by tenant and product with totals."""
     tables = Analytics.over(spark, data_dir)
     alerts = tables.staged(ALERTS, "source_product", "reviewed_at")
-    return detections.alert_funnel(alerts, tables["stg_cases"])
+    return detections.alert_funnel(alerts, tables["stg_cases"], tables.rules)
 
 
 def noisy_detections(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -27,6 +27,16 @@ def noisy_detections(spark: SparkSession, data_dir: str, top: int = 10) -> DataF
     return detections.noisy_detections(_alerts(spark, data_dir, *DETECTION, "resolution"), top)
 
 
+def backtest_alert_suppression(
+    spark: SparkSession, data_dir: str, policy: suppression.Policy = suppression.Policy()
+) -> DataFrame:
+    """What muting noisy detections would have saved and hidden, per tenant, product and month."""
+    tables = Analytics.over(spark, data_dir)
+    alerts = tables.staged(ALERTS, *DETECTION, "event_at", "resolution", "reviewed_at")
+    cases = tables.staged(CASES, "source_alert_ref")
+    return suppression.backtest(alerts, cases, policy, tables.rules)
+
+
 def alert_bursts(spark: SparkSession, data_dir: str, max_gap_minutes: int = 30) -> DataFrame:
     """Repeated alerts of one detection on one host, collapsed into bursts."""
     alerts = _alerts(spark, data_dir, *DETECTION, "hostname", "event_at", "resolution")

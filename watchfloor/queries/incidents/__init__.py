@@ -8,8 +8,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.feeds import ALERTS, CASES, RUNS, SYSTEMS
-from watchfloor.operators import incidents
+from watchfloor.operators import incidents, recurrence
 from watchfloor.plans.analytics import Analytics
+from watchfloor.sources import readers
 
 TARGET_HOURS = {"critical": 4, "high": 12, "medium": 48, "low": 120}
 
@@ -41,6 +42,25 @@ def resolution_target_attainment(
     return incidents.resolution_target_attainment(cases, target_hours, as_of)
 
 
+def agreed_target_attainment(
+    spark: SparkSession,
+    data_dir: str,
+    targets_dir: str | None = None,
+    as_of: datetime = datetime(2025, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """How many incidents were resolved within the target that their tenant had agreed by then."""
+    cases = Analytics.over(spark, data_dir).staged(CASES, "severity", "opened_at", "closed_at")
+    targets = readers.read_resolution_targets(spark, targets_dir or data_dir)
+    return incidents.agreed_target_attainment(cases, targets, as_of)
+
+
+def incident_recurrence(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
+    """Whether the detection behind each closed incident fired again on the same host."""
+    tables = Analytics.over(spark, data_dir)
+    alerts = tables.staged(ALERTS, *recurrence.ALERT_COLUMNS)
+    return recurrence.incident_recurrence(tables["stg_cases"], alerts, within_days, tables.rules)
+
+
 def open_incident_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's opened, closed and still open incidents on every day."""
     cases = Analytics.over(spark, data_dir).staged(CASES, "opened_at", "closed_at")
@@ -50,9 +70,9 @@ def open_incident_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident with its alert, the affected systems and the runs that worked on it."""
     tables = Analytics.over(spark, data_dir)
+    cases = tables.staged(CASES, "source_alert_ref")
     return incidents.incident_lineage(
-        tables.staged(CASES, "source_alert_ref"),
-        tables.staged(ALERTS, "source_product", "hostname"),
+        *tables.with_cited_alerts(cases, "source_product", "hostname"),
         tables["stg_runs"],
         tables.staged(SYSTEMS, "hostname"),
     )

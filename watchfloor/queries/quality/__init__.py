@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES, RUNS
 from watchfloor.operators import kpis, profiling, quality, records
-from watchfloor.operators.sizing import spread
 from watchfloor.plans.analytics import ALERT_KPIS, ALERT_REVIEW, Analytics
 from watchfloor.sources import scratch
 
@@ -127,7 +126,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in each feed's and product's payloads."""
     raw = records.as_records(Analytics.over(spark, data_dir).raw())
-    return profiling.payload_field_profile(spread(raw, "record_id"))
+    return profiling.payload_field_profile(raw)
 
 
 def lookup_payloads(

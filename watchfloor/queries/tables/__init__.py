@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.feeds import ALERTS, CASES, RUNS
+from watchfloor.feeds import CASES, RUNS
 from watchfloor.operators import facts, kpis
 from watchfloor.plans.analytics import ALERT_KPIS, Analytics
 from watchfloor.rules import Rules
@@ -39,14 +39,15 @@ def first_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each detected case first raised an alert."""
     tables = Analytics.over(spark, data_dir)
     cases = tables.staged(CASES, "source_alert_ref", "occurred_at")
-    detected = facts.with_first_alert(cases, tables.staged(ALERTS, "event_at"))
+    detected = facts.with_first_alert(*tables.with_cited_alerts(cases, "event_at"), tables.rules)
     return detected.select("source_case_id", "first_alert_at").dropna()
 
 
 def auto_close_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run that would get the credit if automation closed each case."""
-    runs = Analytics.over(spark, data_dir).staged(RUNS, "workflow_name", "result_status", "case_id")
-    return facts.auto_close_runs(runs)
+    tables = Analytics.over(spark, data_dir)
+    runs = tables.staged(RUNS, "workflow_name", "result_status", "case_id")
+    return facts.auto_close_runs(runs, tables.rules)
 
 
 def fact_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

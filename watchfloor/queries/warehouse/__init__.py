@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from contextlib import suppress
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,20 @@ from pyspark.sql import functions as F
 
 from watchfloor.feeds import FEEDS
 from watchfloor.functions.labels import mapped
-from watchfloor.layers import LAYERS, TABLES
-from watchfloor.operators import quality, records
-from watchfloor.plans import audit, build, ingest
+from watchfloor.layers import LAYERS, ROLLUPS
+from watchfloor.operators import dashboard, quality, records
+from watchfloor.operators.dashboard import Filters
+from watchfloor.plans import audit, build, ingest, retention
 from watchfloor.plans.warehouse import SERVED_TABLES, Warehouse
-from watchfloor.sources import readers
+from watchfloor.sources import readers, scratch
 
 log = logging.getLogger(__name__)
 
 EXTRACTED_AT = datetime(2025, 2, 1, tzinfo=UTC)
+PUBLISHED_MONTHS = Filters(first_month=date(2024, 2, 1), last_month=date(2024, 11, 1))
+
+# The column that is filled where a fact has been matched with another feed's record.
+_LINKS = {"fact_alerts": "linked_case_id", "fact_incidents": "first_alert_at"}
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -70,29 +76,87 @@ def reject_invalid_load(
 def build_analytics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build and publish the twelve analytics tables, and count their rows per tenant."""
     release = build.build_analytics(Warehouse(spark, root), readers.RawFolder(spark, data_dir))
+    return _rows_per_tenant(release).select("table_name", "tenant_id", "row_count")
+
 
+def _rows_per_tenant(tables: Mapping[str, DataFrame]) -> DataFrame:
     def tenants(name: str) -> DataFrame:
-        table = release[name]
+        table = tables[name]
         tenant = F.col("tenant_id") if "tenant_id" in table.columns else F.lit(None).cast("string")
-        return table.select(F.lit(name).alias("table_name"), tenant.alias("tenant_id"))
+        linked = F.col(_LINKS[name]).isNotNull() if name in _LINKS else F.lit(False)
+        return table.select(F.lit(name), tenant, linked).toDF("table_name", "tenant_id", "linked")
 
-    rows = reduce(DataFrame.unionByName, map(tenants, TABLES))
-    return rows.groupBy("table_name", "tenant_id").agg(F.count("*").alias("row_count"))
+    rows = reduce(DataFrame.unionByName, map(tenants, tables)).groupBy("table_name", "tenant_id")
+    return rows.agg(F.count("*").alias("row_count"), F.count_if("linked").alias("linked"))
 
 
-def table_row_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the analytics and count the rows of every table, the raw ones included."""
+def _stored_tables(spark: SparkSession, data_dir: str, root: str | None) -> dict[str, DataFrame]:
+    """All sixteen tables of a warehouse as published, or of a new build from a raw folder."""
+    existing = Warehouse(spark, data_dir)
+    if existing.analytics.current():
+        return existing.tables()
     raw = readers.RawFolder(spark, data_dir)
-    release = build.build_analytics(Warehouse(spark, root), raw)
-    layers = {name: layer for layer, names in ({"raw": raw} | LAYERS).items() for name in names}
-    counts = quality.table_row_counts({**raw, **release})
-    return counts.select(mapped("table_name", layers).alias("layer"), "*")
+    return {**raw, **build.build_analytics(Warehouse(spark, root), raw)}
+
+
+def table_row_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Count the rows of every table of a warehouse, building one first from a raw folder."""
+    layers = {name: layer for layer, names in LAYERS.items() for name in names}
+    counts = quality.table_row_counts(_stored_tables(spark, data_dir, root))
+    return counts.select(F.ifnull(mapped("table_name", layers), F.lit("raw")).alias("layer"), "*")
 
 
 def quality_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the analytics and count what every check and reconciliation finds in them."""
-    raw = readers.RawFolder(spark, data_dir)
-    return audit.quality_summary({**raw, **build.build_analytics(Warehouse(spark, root), raw)})
+    """Count what every check finds in a warehouse, building one first from a raw folder."""
+    return audit.quality_summary(_stored_tables(spark, data_dir, root))
+
+
+def publish_dashboard(
+    spark: SparkSession, data_dir: str, root: str | None = None, filters: Filters = PUBLISHED_MONTHS
+) -> DataFrame:
+    """Write all cards of one build, with a folder per tenant and one for all, and read them."""
+    tables = _stored_tables(spark, data_dir, root)
+    cards = dashboard.all_cards(*(tables[name] for name in ROLLUPS), filters)
+    scope = F.ifnull(F.concat(F.lit("tenant-"), F.url_encode("tenant_id")), F.lit("all"))
+    folder = scratch.output_folder(spark, "dashboard", root)
+    by_scope = cards.withColumn("scope", scope).hint("rebalance", "scope")
+    by_scope.write.parquet(folder, partitionBy="scope")
+    return spark.read.schema(by_scope.schema).parquet(folder).drop("scope")
+
+
+def archive_expired_records(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    cutoff: datetime = datetime(2024, 7, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Store the raw tables, archive the old records that no case needs, and tell where each is."""
+    warehouse = Warehouse(spark, root)
+    ingest.adopt_raw(warehouse, readers.RawFolder(spark, data_dir))
+    retention.archive_expired(warehouse, cutoff)
+    placed = records.with_payload_digest(retention.whereabouts(warehouse, cutoff))
+    return placed.select(*records.RECORD_KEY, "tenant_id", "outcome", "payload_sha256")
+
+
+def offboard_tenant(
+    spark: SparkSession, data_dir: str, root: str | None = None, tenant: str = "tn-003"
+) -> DataFrame:
+    """Publish a warehouse, succeed it by one without a tenant, and count the rows of both."""
+    first, successor = Warehouse(spark), Warehouse(spark, root)
+    build.refresh_warehouse(spark, data_dir, first.root)
+    retention.offboard_tenant(first, tenant, successor, f"{successor.root}-handover")
+
+    def counted(warehouse: Warehouse, when: str) -> DataFrame:
+        names = {"row_count": f"rows_{when}", "linked": f"linked_{when}"}
+        return _rows_per_tenant(warehouse.tables()).withColumnsRenamed(names)
+
+    figures = ("rows_before", "rows_after", "linked_before", "linked_after")
+    return (
+        counted(first, "before")
+        .unionByName(counted(successor, "after"), allowMissingColumns=True)
+        .groupBy("table_name", "tenant_id")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
+    )
 
 
 def serve_contract_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

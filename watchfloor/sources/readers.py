@@ -7,7 +7,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.feeds import DELIVERIES, DELIVERY_SCHEMA, FEEDS, Feed
+from watchfloor.feeds import DELIVERIES, DELIVERY_SCHEMA, FEEDS, TARGET_SCHEMA, TARGETS, Feed
 from watchfloor.sources.files import Location
 
 _JSON_LINES_SUFFIXES = (".jsonl", ".jsonl.gz", ".json", ".json.gz")
@@ -69,6 +69,10 @@ def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {feed.name: read_export(spark, folder, feed) for feed in FEEDS}
 
 
+def read_resolution_targets(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(TARGET_SCHEMA).parquet(table_path(folder, TARGETS))
+
+
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
 
