@@ -72,6 +72,11 @@ def _sums(terms: dict[str, str]) -> list[Column]:
     return [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
 
 
+def _apart_from_join(*keys: str) -> Column:
+    """The keys as one column, ``of``. Summing by that leaves Spark free to split a joined group."""
+    return F.struct(*keys).alias("of")
+
+
 def _inverted(matrix: str, size: int) -> str:
     """SQL for the ``precision`` and ``log_det`` of a flat covariance, by Gauss-Jordan steps."""
     row, column = f"at div {size}", f"at % {size}"
@@ -134,8 +139,9 @@ def _concentrate(
     band = F.floor(F.log2(squared_distance(len(floors)) + 1 / _GRID) * _BANDS_PER_DOUBLING)
     bands = (
         points.join(estimates.withColumnRenamed("log_det", "earlier"), "group")
-        .groupBy(*keys, band.alias("band"))
+        .groupBy(_apart_from_join(*keys), band.alias("band"))
         .agg(*_sums(moments))
+        .select("of.*", "band", *moments)
     )
     nearer = F.sum("n").over(Window.partitionBy("group", "start").orderBy("band")) - F.col("n")
     # The band in which the wanted number of points is reached counts in part.
@@ -181,7 +187,6 @@ def fit(
     tightest = F.min(F.struct("log_det", "start", "centre", "precision")).alias("best")
     best = scratch.spool(estimates.groupBy("group").agg(tightest).select("group", "best.*"))
     inside = squared_distance(size) <= chi_square_quantile(_REWEIGHTED_SHARE, size)
-    sums = points.join(best, "group").where(inside).groupBy(F.struct("group").alias("of"))
-    # Grouping by something other than the join's key leaves Spark free to split a hot group.
+    sums = points.join(best, "group").where(inside).groupBy(_apart_from_join("group"))
     reweighted = _estimates(sums.agg(*_sums(_moments(size))), floors, _REWEIGHTED_SHARE)
     return reweighted.select("of.group", "centre", "precision")
