@@ -79,10 +79,11 @@ def expand(
 
     A key that would give more than ``rows_per_task`` rows is joined in tiles of about that size:
     both its sides are cut into slices, and each slice meets every slice of the other side. If the
-    keys of ``rows`` are ``unique``, they needn't be counted.
+    keys of ``rows`` are ``unique``, they needn't be counted. The ``matches`` always are, so they
+    should come from a stored table.
     """
     keys = list(keys)
-    matches = scratch.spool(matches.dropna(subset=keys))
+    matches = matches.dropna(subset=keys)
     few = rows_per_task if unique else min(_FEW_MATCHES, rows_per_task)
     per_key = matches.groupBy(*keys).agg(F.count("*").alias("right_rows"))
     crowded = per_key.where(F.col("right_rows") > few)

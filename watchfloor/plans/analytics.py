@@ -20,7 +20,8 @@ from watchfloor.sources import readers, scratch
 _ALERT_MATCHING = ("source_product", "hostname")
 ALERT_KPIS = ("event_at", "resolution")
 ALERT_REVIEW = ("reviewed_at", "reviewed_by")
-_CASE_REVIEW = ("opened_at", "assigned_analyst")
+_CASE_MATCHING = ("source_alert_ref",)
+_CASE_REVIEW = (*_CASE_MATCHING, "opened_at", "assigned_analyst")
 
 # The staged columns behind the whole KPI table. Runs play no part in it.
 ALL = ()
@@ -113,10 +114,11 @@ class Analytics:
         """The alert facts with at least what follows from these staged columns; by default all."""
         if "fact_alerts" in self._given:
             return self._given["fact_alerts"]
+        tables = self.staged_once({CASES: _CASE_REVIEW, SYSTEMS: ["hostname"]})
         return facts.fact_alerts(
             self.staged(ALERTS, *_ALERT_MATCHING, *columns) if columns else self.staged(ALERTS),
-            self.staged(CASES, "source_alert_ref", *_CASE_REVIEW),
-            self.staged(SYSTEMS, "hostname"),
+            tables.staged(CASES, *_CASE_REVIEW),
+            tables.staged(SYSTEMS, "hostname"),
             self.rules,
         )
 
@@ -124,16 +126,15 @@ class Analytics:
         """Like ``alert_facts``, but where they have to be derived, with weighted rows."""
         if "fact_alerts" in self._given:
             return self._given["fact_alerts"]
-        for_review = _CASE_REVIEW if "reviewed_at" in columns else ()
+        if "reviewed_at" in columns:
+            cases = self.staged_once({CASES: _CASE_REVIEW}).staged(CASES, *_CASE_REVIEW)
+        else:
+            cases = self.staged(CASES, *_CASE_MATCHING)
         alerts = self.staged(ALERTS, *_ALERT_MATCHING, *columns)
         if self._tenants is not None:
             alerts = alerts.where(F.col("tenant_id").isin(list(self._tenants)))
-        return facts.weighted_alert_facts(
-            alerts,
-            self.staged(CASES, "source_alert_ref", *for_review),
-            self.staged(SYSTEMS, "hostname"),
-            self.rules,
-        )
+        systems = self.staged(SYSTEMS, "hostname")
+        return facts.weighted_alert_facts(alerts, cases, systems, self.rules)
 
     def counted_once(self, *columns: str) -> Analytics:
         """The same analytics with ``countable_alerts`` stored, for several rollups to share."""
