@@ -3,6 +3,7 @@ from __future__ import annotations
 from tests.compare import assert_rows, by_key, rows_of
 from tests.records import DataSet, alert, at, case, delivery, record, sighting
 from watchfloor.feeds import CASES
+from watchfloor.operators.deliveries import without_copies
 from watchfloor.queries import deliveries, quality
 
 
@@ -74,3 +75,14 @@ def test_the_profile_counts_a_path_once_per_record_at_any_depth(spark, write):
         (".".join("d" * 40), "number"),
     ]
     assert_rows(profile, [(CASES.name, None, *field, 1) for field in expected])
+
+
+def test_dropping_copies_and_landed_deliveries_shuffles_each_side_once(
+    spark, without_broadcast, capsys
+):
+    delivered = spark.range(7).selectExpr("id % 3 AS delivery_id", "string(id % 3) AS payload")
+    landed = spark.range(2).selectExpr("5 * id + 1 AS delivery_id")
+    fresh = without_copies(delivered).join(landed, "delivery_id", "left_anti")
+    fresh.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert_rows(fresh, [(0, "0", 3), (2, "2", 2)])

@@ -52,8 +52,13 @@ def screen(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 
 def without_copies(deliveries: DataFrame) -> DataFrame:
-    """Each delivery once, with the number of ``copies`` in which it arrived."""
-    return deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("copies"))
+    """Each delivery once, with the number of ``copies`` in which it arrived.
+
+    Rows with the same id are copies, so a join on that id can follow without another shuffle.
+    """
+    one = F.any_value(F.struct(*deliveries.drop("delivery_id").columns)).alias("one")
+    merged = deliveries.groupBy("delivery_id").agg(one, F.count("*").alias("copies"))
+    return merged.select("delivery_id", "one.*", "copies")
 
 
 def accepted(deliveries: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
