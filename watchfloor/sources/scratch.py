@@ -85,29 +85,36 @@ def discard(table: DataFrame) -> None:
 
 
 def spooled(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job of many steps spool its result and leave nothing else on any disk.
-
-    Each step's shuffle files go as soon as its table is written, so the job needs room for its
-    largest step and not for all of them. Its first argument must be a DataFrame.
-    """
+    """Make a function of a DataFrame run as ``one_job`` that spools its result."""
 
     @wraps(job)
     def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
-        spark = rows.sparkSession
-        folder, earlier = _claim(spark, "spool"), spark.conf.get(_RELEASE_SHUFFLES, None)
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
-            with tidying_up():
-                return _spool_to(folder, job(rows, *arguments, **options))
-        finally:
-            if earlier is None:
-                spark.conf.unset(_RELEASE_SHUFFLES)
-            else:
-                spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        folder = _claim(rows.sparkSession, "spool")
+        with one_job(rows.sparkSession):
+            return _spool_to(folder, job(rows, *arguments, **options))
 
     return run
 
 
+@contextmanager
+def one_job(spark: SparkSession) -> Iterator[None]:
+    """Let a job of many steps leave nothing on any disk but the output that it writes.
+
+    Each step's shuffle files go as soon as its table is written, so the job needs room for its
+    largest step and not for all of them.
+    """
+    earlier = spark.conf.get(_RELEASE_SHUFFLES, None)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with tidying_up():
+            yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_RELEASE_SHUFFLES)
+        else:
+            spark.conf.set(_RELEASE_SHUFFLES, earlier)
+
+
 @contextmanager
 def tidying_up() -> Iterator[None]:
     """Delete the tables that a job has spooled, and nothing else, once that job has ended.
