@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -88,6 +88,17 @@ def test_odd_rows_are_cut_packed_and_assembled(spark, tokenizer_dir):
     assert rows_of(again) == rows_of(packed.drop("shard"))
 
 
+def test_a_much_repeated_piece_is_spread_over_all_shards(spark):
+    pieces = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "if(id % 3 = 0, 9, id % 64) AS length"
+    )
+    packed = packing.pack(pieces, Limits(64), pieces_per_shard=150)
+    assert_rows(packed.select(*pieces.columns), rows_of(pieces))
+    placed = rows_of(packed, "sequence_id", "offset", "length")
+    gapless_sequences(placed, 64)
+    assert max(Counter(sequence % 20 for sequence, *_ in placed).values()) < 2 * 150
+
+
 def test_an_empty_table_has_no_sequences(spark, tokenizer_dir):
     path = tokens.tokenizer_file(queries.PACKING_TOKENIZER)
     assert packing.pack(packing.cut_into_pieces(corpus.documents(spark, []), path, 2)).count() == 0

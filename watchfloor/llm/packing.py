@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.llm import arrays, tokens
+from watchfloor.operators import joins
 from watchfloor.sources import scratch
 
 PIECES_PER_SHARD = 16_384
@@ -120,6 +121,18 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _deal(stored: DataFrame, shards: int, pieces_per_shard: int) -> DataFrame:
+    """Give each piece a ``shard`` by its ``lot`` or, if many share that, by where it is stored."""
+    ticket = F.col("lot")
+    crowded = joins.hot_keys(stored, ["lot"], pieces_per_shard // 8 + 1) if shards > 1 else None
+    if crowded is not None:
+        # Unlike a random salt, a row's place is the same when its task is run again.
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("place")
+        stored = stored.select("*", place).join(crowded, "lot", "left")
+        ticket = F.when(F.col("slices").isNull(), ticket).otherwise(F.col("place"))
+    return stored.select(F.pmod(ticket, F.lit(shards)).alias("shard"), "lot", "length", "row")
+
+
 def pack(
     pieces: DataFrame, limits: Limits = Limits(), pieces_per_shard: int = PIECES_PER_SHARD
 ) -> DataFrame:
@@ -127,10 +140,14 @@ def pack(
 
     Pieces need ``doc_id``, ``piece`` and ``length``, and keep their other columns. Repeated rows
     and rows without an id are packed like any other. A null length counts as 0, and a negative one
-    or one over the limit is an error. The same pieces always give the same sequences.
+    or one over the limit is an error. The same pieces give the same sequences, unless the repeats
+    of one row would fill an eighth of a shard: those are spread over all shards.
     """
-    pieces, size = scratch.measure(
-        pieces.drop("sequence_id", "offset"), scratch.spool, pieces=F.count("*")
+    pieces = pieces.drop("sequence_id", "offset")
+    lot = F.xxhash64("doc_id", "piece", "length", *{"ids"}.intersection(pieces.columns))
+    length, row = F.col("length").cast("long"), F.struct("*").alias("row")
+    stored, size = scratch.measure(
+        pieces.select(lot.alias("lot"), length, row), scratch.spool, pieces=F.count("*")
     )
     shards = max(1, math.ceil(size["pieces"] / pieces_per_shard))
 
@@ -144,13 +161,7 @@ def pack(
         numbers = sequences * shards + shard["shard"][0].as_py()
         return pa.table({"row": shard["row"], "sequence_id": numbers, "offset": offsets})
 
-    lot = F.xxhash64("doc_id", "piece", "length", *{"ids"}.intersection(pieces.columns))
-    dealt = pieces.select(
-        F.pmod(lot, F.lit(shards)).alias("shard"),
-        lot.alias("lot"),
-        F.col("length").cast("long"),
-        F.struct("*").alias("row"),
-    )
+    dealt = _deal(stored, shards, pieces_per_shard)
     schema = dealt.select("row").schema.add("sequence_id", "long").add("offset", "long")
     placed = dealt.groupBy("shard").applyInArrow(place, schema)
     return placed.select("row.*", "sequence_id", "offset")
