@@ -55,6 +55,13 @@ def test_ties_and_a_hot_vector_over_many_blocks_match_brute_force(spark, metric)
     assert_rows(found, brute_force(rows[::10], rows, 7, metric))
 
 
+def test_a_much_repeated_row_and_a_much_used_id_match_brute_force(spark):
+    vectors = np.random.default_rng(2).integers(-9, 10, (200, 12)).tolist()
+    rows = [(min(n, 100), vector) for n, vector in enumerate(vectors)] + [(7, vectors[7])] * 100
+    found = top_k(table(spark, rows[:40]), table(spark, rows), 5, components_per_block=600)
+    assert_rows(found, brute_force(rows[:40], rows, 5, "inner_product"))
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1.0, 2.0]), (2, [0.5]), (3, []), (4, [2.0, 1.0, 9.0]), (4, [2.0, 1.0, 9.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [1.0])]

@@ -120,10 +120,18 @@ def _usable(vectors: DataFrame, kind: str) -> DataFrame:
     return named.select(F.col("vec_id").cast("long"), embedding.alias("embedding"))
 
 
-def _deal(vectors: DataFrame, own: str, other: str, counts: dict[str, int]) -> DataFrame:
-    """Put each vector in one block of its own side, and send it to every block of the other."""
-    return vectors.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(counts[own]))).withColumn(
-        other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
+def _deal(vectors: DataFrame, own: str, other: str, counts: dict[str, int], k: int) -> DataFrame:
+    """Put each vector in one block of its own side, and send it to every block of the other.
+
+    A ranking is the same with k repeats of a row as with more, so no more of them reach its block.
+    """
+    repeat = F.row_number().over(Window.partitionBy("vec_id", "embedding").orderBy("vec_id"))
+    needed = vectors.withColumn("repeat", repeat).where(F.col("repeat") <= k)
+    return needed.select(
+        "vec_id",
+        "embedding",
+        F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(counts[own])).cast("int").alias(own),
+        F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))).alias(other),
     )
 
 
@@ -166,9 +174,9 @@ def top_k(
         return _search(Block(asking, width), Block(offered, width), k, by_distance)
 
     found = (
-        _deal(queries, "query_block", "candidate_block", counts)
+        _deal(queries, "query_block", "candidate_block", counts, k)
         .groupBy(*counts)
-        .cogroup(_deal(candidates, "candidate_block", "query_block", counts).groupBy(*counts))
+        .cogroup(_deal(candidates, "candidate_block", "query_block", counts, k).groupBy(*counts))
         .applyInArrow(search, f"query_id long, vec_id long, score {kind}")
     )
     best_first = F.asc("score") if by_distance else F.desc("score")
