@@ -84,7 +84,7 @@ def test_one_document_of_each_class_stays_even_if_most_rows_are_near_copies(spar
     words = corpus.words("kept", 120)
     rows = [(5, edited(words, 1, 1)), (3, edited(words, 2, 1)), (None, " ".join(words))]
     rows += [(7, "other"), (7, "other"), (8, None), (9, ""), (None, "alone")]
-    rows += [(n, edited(words, n, 1)) for n in range(10, 300)]
+    rows += [(n, edited(words, n, 1)) for n in range(10, 300)] + rows[1:3] * 50
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     result = drop_near_duplicates(docs)
     assert result.dtypes == docs.dtypes

@@ -66,6 +66,20 @@ def test_odd_rows_and_a_passage_in_a_third_of_the_documents(spark):
     assert_as_brute_force(find_repeats(docs, windows_per_task=5000), rows, 13)
 
 
+def test_a_much_repeated_row_and_a_much_used_id_match_brute_force(spark):
+    passage = corpus.prose("passage", 20)
+    rows = [(1, corpus.prose("repeated", 30))] * 40 + [(3, passage), (4, f"{passage} more")]
+    rows += [(2, f"{corpus.prose(n, 20)} {passage}") for n in range(40)]
+    found = find_repeats(corpus.documents(spark, rows), windows_per_task=200)
+    assert_as_brute_force(found, rows, 13)
+    assert set(rows_of(found, "doc_id", "longest_repeat")) == {(1, 0), (2, 13), (3, 13), (4, 13)}
+
+
+def test_a_much_repeated_row_is_sent_to_its_block_once(spark):
+    few, many = [(1, "a"), (1, "a"), (2, "b"), (None, "c")], [(2, "d"), (None, None)]
+    assert_rows(census.with_few_repeats(corpus.documents(spark, few + 50 * many)), few + many)
+
+
 def test_doubling_goes_on_until_nothing_repeats(spark):
     lengths = {1: 12, 2: 13, 3: 25, 4: 26, 5: 110}
     rows = [

@@ -21,12 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.llm import arrays
+from watchfloor.operators import joins
 
 WINDOWS_PER_TASK = 750_000
 
 # The size of a word and the space after it in typical prose, for sizing the first pass over a text.
 BYTES_PER_WORD = 6
 
+# A block can take this many repeats of a row, which is cheaper than shuffling texts to find them.
+_FEW_REPEATS = 16
+
 _QUESTIONS = (
     "block int, bucket int, start int, names binary, checks binary, documents binary, first binary"
 )
@@ -44,9 +48,13 @@ class Mentions:
     names: np.ndarray
     checks: np.ndarray | None
 
+    def ids(self, owners: np.ndarray) -> np.ndarray:
+        """What other blocks know some owners by. A later owner never has a smaller id."""
+        return owners
+
 
 class Counts(NamedTuple):
-    """For each window, how many documents have it and, if it has a check, the smallest of them."""
+    """For each window, how many documents have it and, if it has a check, their smallest id."""
 
     documents: np.ndarray
     first: np.ndarray | None
@@ -58,7 +66,20 @@ class Counts(NamedTuple):
 Found = TypeVar("Found", bound=Mentions)
 
 
-def block_of(spark: SparkSession, key: str, windows: int, windows_per_task: int) -> Column:
+def with_few_repeats(docs: DataFrame) -> DataFrame:
+    """Every distinct ``doc_id`` and ``text`` of some rows, none so often that it floods a block.
+
+    Only the rows of much-used ids are compared, and finding those reads no text.
+    """
+    named = docs.select(F.xxhash64("doc_id").alias("name"), "doc_id", "text")
+    crowded = joins.hot_keys(named, ["name"], _FEW_REPEATS)
+    if crowded is not None:
+        few, many = (named.join(crowded, "name", how) for how in ("left_anti", "left_semi"))
+        named = few.union(many.distinct())
+    return named.drop("name")
+
+
+def block_of(spark: SparkSession, key: Column | str, windows: int, windows_per_task: int) -> Column:
     """The column ``block``, which deals out rows with so many windows in all by a key."""
     blocks = _shares(spark, windows, windows_per_task)
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block")
@@ -168,7 +189,8 @@ def _count_within(found: Mentions) -> tuple[np.ndarray, np.ndarray, Counts]:
     new_owner = arrays.changes(owners)
     new_owner[heads] = True
     documents = np.diff(arrays.offsets_of(new_owner)[np.append(heads, len(order))])
-    return order[heads], numbers, Counts(documents, None if found.checks is None else owners[heads])
+    first = None if found.checks is None else found.ids(owners[heads])
+    return order[heads], numbers, Counts(documents, first)
 
 
 def _packed(values: np.ndarray | None, offsets: np.ndarray) -> pa.Array:

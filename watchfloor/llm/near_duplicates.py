@@ -244,7 +244,8 @@ def _classify(docs: DataFrame, similarity: Similarity, windows_per_task: int) ->
     )
 
     # Copies are spread over all blocks, and only the block of the first one is told to read it.
-    offered = docs.select(_key(), columns.text().alias("text")).select(block, node, "text")
+    keyed = census.with_few_repeats(docs).select(_key(), columns.text().alias("text"))
+    offered = keyed.select(block, node, "text")
     weighing = _Weighing(similarity, distinct["texts"])
     vectors = census.count_documents(
         offered.unionByName(texts.select(block, "node"), allowMissingColumns=True),

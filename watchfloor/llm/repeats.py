@@ -25,6 +25,7 @@ from watchfloor.sources import scratch
 # In a large corpus most shorter windows repeat by chance, so counting them would rule out little.
 _FIRST_LENGTH = 8
 
+_KEY = ("doc_id", "content")
 _SPANS = "array<struct<start: int, end: int>>"
 _STATE = (
     "doc_id long, content long, starts binary, names binary, checks binary,"
@@ -34,10 +35,14 @@ _STATE = (
 
 @dataclass
 class _Candidates(census.Mentions):
+    """Windows whose owners are the rows of a table."""
+
     table: pa.Table
-    rows: np.ndarray
     starts: np.ndarray
 
+    def ids(self, owners: np.ndarray) -> np.ndarray:
+        return self.table["doc_id"].to_numpy()[owners]
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -58,8 +63,9 @@ class _Level:
 
     def read(self, table: pa.Table) -> _Candidates:
         """All windows of a block of texts, or the candidates that the level below has left."""
-        table = table.sort_by("doc_id")
+        table = table.sort_by([(name, "ascending") for name in _KEY])
         if "text" in table.column_names:
+            table = table.filter(arrays.changes(*(table[name].to_numpy() for name in _KEY)))
             hashes, offsets = arrays.word_hashes(table["text"])
             rows, starts, names = arrays.windows(hashes, offsets, self.length)
             checks = hashes[offsets[rows] + starts].astype(np.uint32) if self.decides else None
@@ -67,20 +73,20 @@ class _Level:
             starts, offsets = arrays.unpack_ascending(table["starts"])
             rows, names = arrays.rows_of(offsets), arrays.unpack(table["names"], np.uint64)[0]
             checks = arrays.unpack(table["checks"], np.uint32)[0] if self.decides else None
-        return _Candidates(table["doc_id"].to_numpy()[rows], names, checks, table, rows, starts)
+        return _Candidates(rows, names, checks, table, starts)
 
     def conclude(self, found: _Candidates, counts: census.Counts) -> pa.Table:
         """The documents that have findings or candidates for the next level."""
         table, repeated = found.table, np.flatnonzero(counts.documents > 1)
         spans, longest = table["spans"], table["longest_repeat"].to_numpy().copy()
         if self.decides:
-            later = counts.first < found.owners
-            spans = _covered(found.rows[later], found.starts[later], self.length, len(table))
+            later = counts.first < found.ids(found.owners)
+            spans = _covered(found.owners[later], found.starts[later], self.length, len(table))
         if self.length >= self.window:
-            longest[found.rows[repeated]] = self.length
+            longest[found.owners[repeated]] = self.length
 
         left, right = self._halves(found, repeated)
-        offsets = arrays.offsets_by_row(found.rows[left], len(table))
+        offsets = arrays.offsets_by_row(found.owners[left], len(table))
         checked = offsets if self.next_length == self.window else np.zeros_like(offsets)
         state = {
             "doc_id": table["doc_id"],
@@ -97,7 +103,7 @@ class _Level:
         """The pairs of repeated windows that begin and end a window of the next length."""
         if self.decides and not self.exhaustive:
             repeated = repeated[:0]
-        places = (found.rows[repeated] << 32) + found.starts[repeated]
+        places = (found.owners[repeated] << 32) + found.starts[repeated]
         wanted = places + (self.next_length - self.length)
         partners = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
         paired = places[partners] == wanted
@@ -118,15 +124,15 @@ def _findings(docs: DataFrame, window: int, exhaustive: bool, windows_per_task:
     """The ``spans`` and ``longest_repeat`` of every document that shares a window, by ``key``."""
     if window < 1:
         raise ValueError("A window has at least one word")
-    rows = docs.where(F.col("doc_id").isNotNull()).select(columns.row_key(), "text")
+    named = census.with_few_repeats(docs.where(F.col("doc_id").isNotNull()))
     nothing = F.lit(None).cast(_SPANS).alias("spans"), F.lit(0).cast("long").alias("longest_repeat")
-    rows = rows.select("key.*", "text", *nothing)
+    rows = named.select(columns.row_key(), "text").select("key.*", "text", *nothing)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0]
     candidates = (size or 0) // census.BYTES_PER_WORD + 1
 
     level, state = _Level(min(_FIRST_LENGTH, window), window, exhaustive), None
     while candidates:
-        block = census.block_of(docs.sparkSession, "doc_id", candidates, windows_per_task)
+        block = census.block_of(docs.sparkSession, F.struct(*_KEY), candidates, windows_per_task)
         counted = census.count_documents(
             rows.select(block, "*"),
             level.read,
@@ -141,8 +147,7 @@ def _findings(docs: DataFrame, window: int, exhaustive: bool, windows_per_task:
             scratch.discard(state)
         state, candidates = rows, (left["size"] or 0) // 8
         level = _Level(level.next_length, window, exhaustive)
-    key = F.struct("doc_id", "content").alias("key")
-    return state.select(key, "spans", "longest_repeat").distinct()
+    return state.select(F.struct(*_KEY).alias("key"), "spans", "longest_repeat")
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -169,7 +174,7 @@ def find_repeats(
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` (words from 0, end
     exclusive), the remaining ``text`` and ``longest_repeat``: the greatest of ``window``, twice
-    that and so on at which the document shares a passage with any other, or 0.
+    that and so on at which it shares a passage with a row of another id or text, or 0.
     """
     findings = _findings(docs, window, True, windows_per_task)
     texts = docs.select("doc_id", columns.text().alias("text"))
