@@ -3,14 +3,21 @@
 Each stage takes what the one before has kept. Null, empty and short texts go in the first stage and
 repeated rows in the second. Other nulls and extra columns pass through to the last, and an empty
 table gives no sequences.
+
+As a script it runs ``publish``: ``spark-submit corpus_pipeline.py DATA ROOT [--run-id ID]``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.llm import near_duplicates, packing, quality, queries, repeats, secret_scan, tokens
+from watchfloor.session import create_session
 from watchfloor.sources import scratch
+from watchfloor.sources.store import Release, TableStore
 
 # Shorter repeats are mostly stock phrases, which a model should see in context (Lee et al., 2022).
 REPEATED_PASSAGE_WORDS = 50
@@ -64,3 +71,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.discard(stored)
         stored = docs
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, root: str, run_id: str | None = None) -> Release:
+    """Like ``run``, but keep each stage's result under ``root``, as the tables of one release.
+
+    The release becomes visible once the last stage is complete. If the application is lost before
+    that, starting it again with the same ``run_id`` keeps the stages that it had finished.
+    """
+    draft = TableStore(spark, root).replacement(run_id, source=sf_dir)
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in draft:
+            with scratch.one_job(spark):
+                draft.write(name, stage(spark, docs, sf_dir))
+            if run_id is not None:
+                draft.save_progress(run_id)
+        docs = draft[name]
+    return draft.publish()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean documents and pack them for training.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("root", help="the folder for the stages' results")
+    parser.add_argument("--run-id", help="lets a stopped run resume after its last finished stage")
+    given = parser.parse_args(arguments)
+    release = publish(create_session("corpus-pipeline"), given.data, given.root, given.run_id)
+    for name in release:
+        print(f"{name}: {release.rows_written(name)} rows")
+
+
+if __name__ == "__main__":
+    main()
