@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -10,6 +11,7 @@ from tests.llm import corpus
 from watchfloor.llm import queries, tokens
 from watchfloor.sources import scratch
 from watchfloor.sources.files import Location
+from watchfloor.sources.store import TableStore
 
 
 def run(spark, rows, folder):
@@ -43,3 +45,29 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, toke
 
 def test_an_empty_table_gives_no_sequences(spark, tmp_path, tokenizer_dir):
     assert run(spark, [], tmp_path).count() == 0
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    # The credential is made up for the test.
+    rows = [(1, "token=madeupforthetest"), (2, "clean"), (3, None)]
+    corpus.documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = [str(tmp_path), str(tmp_path / "out"), "--run-id", "first"]
+    store = TableStore(spark, arguments[1])
+
+    def stop(spark, docs, sf_dir):
+        raise InterruptedError
+
+    def drop_nulls(spark, docs, sf_dir):
+        return docs.dropna()
+
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [("redacted", corpus_pipeline.redact_secrets), ("whole", stop)]
+    )
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(arguments)
+    assert not store.current()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("redacted", stop), ("whole", drop_nulls)])
+    corpus_pipeline.main(arguments)
+    assert capsys.readouterr().out == "redacted: 3 rows\nwhole: 2 rows\n"
+    assert {row.text for row in store.current()["whole"].collect()} == {"[REDACTED]", "clean"}
