@@ -22,7 +22,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, worked_dir, tmp_path, capsys):
     assert "total_alert_volume" in capsys.readouterr().out
 
     assert main(["check", *warehouse]) == 0
-    assert ["source", "unresolved_hosts", "2"] in map(
+    assert ["source", "check_system_resolution", "2"] in map(
         str.split, capsys.readouterr().out.splitlines()
     )
 

@@ -116,27 +116,37 @@ def test_drill_filters_are_optional(tables):
         dashboard.drill_runs(tables["fact_automation_runs"], tenants="a")
 
 
-def failed_reconciliations(tables):
-    summary = audit.quality_summary(tables).where("kind = 'reconciliation' AND findings > 0")
+def failed_checks(tables):
+    summary = audit.quality_summary(tables).where("must_be_zero AND findings > 0")
     return by_key(summary, "check_name", "findings")
 
 
 def test_a_correct_build_reconciles(tables):
-    assert failed_reconciliations(tables) == {}
+    assert failed_checks(tables) == {}
 
 
 @pytest.mark.parametrize(
     ("table", "lost", "findings"),
     [
-        ("alert_volume_by_source_monthly", "tenant_id = 'b'", {"alert_volume": 1}),
-        ("alert_reviews_by_shift", "analyst = 'ben'", {"shift_reviews": 2}),
-        ("fact_customer_systems", "system_id = 'sys2'", {"monitored_systems": 2}),
-        ("fact_alerts", "source_alert_id = 'al1'", {"shift_reviews": 1, "kpis_to_raw": 1}),
-        ("dfir_iris_cases", "source_case_id = 'case2'", {"kpis_to_raw": 1}),
+        ("alert_volume_by_source_monthly", "tenant_id = 'b'", {"reconcile_alert_volume": 1}),
+        ("alert_reviews_by_shift", "analyst = 'ben'", {"reconcile_shift_reviews": 2}),
+        ("fact_customer_systems", "system_id = 'sys2'", {"reconcile_systems": 2}),
+        (
+            "fact_alerts",
+            "source_alert_id = 'al1'",
+            {"reconcile_shift_reviews": 1, "reconcile_kpis_to_raw": 1},
+        ),
+        ("dfir_iris_cases", "source_case_id = 'case2'", {"reconcile_kpis_to_raw": 1}),
     ],
 )
 def test_reconciliations_notice_lost_rows(tables, table, lost, findings):
-    assert failed_reconciliations(tables | {table: tables[table].where(f"NOT {lost}")}) == findings
+    assert failed_checks(tables | {table: tables[table].where(f"NOT {lost}")}) == findings
+
+
+def test_a_negative_time_to_detect_fails_the_build(tables):
+    incidents = tables["fact_incidents"]
+    backwards = incidents.withColumn("mttd_minutes", -incidents["mttd_minutes"])
+    assert failed_checks(tables | {"fact_incidents": backwards}) == {"check_mttd": 1}
 
 
 def test_reviews_without_an_analyst_reconcile_and_are_listed(analyse):

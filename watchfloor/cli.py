@@ -87,11 +87,11 @@ def merge(args: argparse.Namespace) -> None:
 
 
 def check(args: argparse.Namespace) -> int:
-    """Run all data checks. The exit status is 1 if a reconciliation fails."""
+    """Run all data checks. The exit status is 1 if one that must be zero has findings."""
     findings = audit.quality_summary(_warehouse(args).tables()).collect()
-    for kind, name, count in findings:
-        print(f"{kind:<16}{name:<22}{count}")
-    return int(any(count and kind == "reconciliation" for kind, _, count in findings))
+    for kind, name, count, _ in findings:
+        print(f"{kind:<16}{name:<28}{count}")
+    return int(any(row.must_be_zero and row.findings for row in findings))
 
 
 def sql(args: argparse.Namespace) -> None:

@@ -18,6 +18,9 @@ from watchfloor.operators.joins import never_broadcast
 from watchfloor.operators.kpis import KPI_KEY, SHIFT_KEY, SYSTEMS_MEASURE
 from watchfloor.sources import scratch
 
+# What the copies of an alert have in common.
+_ALERT_CONTENT = ("tenant_id", "source_product", "digest")
+
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows in each table, 0 included."""
@@ -114,24 +117,32 @@ def check_system_intervals(systems: DataFrame) -> DataFrame:
     )
 
 
+def _alert_digests(raw_alerts: DataFrame) -> DataFrame:
+    digested = raw_alerts.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    return digested.select("source_alert_id", *_ALERT_CONTENT)
+
+
+def _sets_of_copies(digests: DataFrame) -> DataFrame:
+    return (
+        digests.groupBy(*_ALERT_CONTENT)
+        .agg(F.min("source_alert_id").alias("original_alert_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
+def copied_alerts(raw_alerts: DataFrame) -> DataFrame:
+    """One row per original of ``duplicate_alerts``, with its ``copies``, itself included."""
+    return _sets_of_copies(_alert_digests(raw_alerts)).drop("digest")
+
+
 def duplicate_alerts(raw_alerts: DataFrame) -> DataFrame:
     """Alerts that repeat another's tenant, product and payload under a new id, and so count twice.
 
     The smallest id of a set of copies stands for the original. Only digests are shuffled.
     """
-    content = ["tenant_id", "source_product", "digest"]
-    digests = scratch.spool(
-        raw_alerts.withColumn("digest", F.unhex(F.sha2("payload", 256))).select(
-            "source_alert_id", *content
-        )
-    )
-    repeated = scratch.spool(
-        digests.groupBy(*content)
-        .agg(F.min("source_alert_id").alias("original_alert_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    digests = scratch.spool(_alert_digests(raw_alerts))
     return (
-        digests.join(repeated, content)
+        digests.join(scratch.spool(_sets_of_copies(digests)), list(_ALERT_CONTENT))
         .where(F.col("source_alert_id") != F.col("original_alert_id"))
         .select("source_alert_id", "tenant_id", "source_product", "original_alert_id", "copies")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES
-from watchfloor.operators import quality
+from watchfloor.operators import inventory, quality
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources import scratch
 
@@ -19,8 +19,9 @@ log = logging.getLogger(__name__)
 def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows that each check objects to, given the raw and the analytics tables.
 
-    A check of kind ``reconciliation`` finds nothing after a correct build. One of kind ``source``
-    points at faults in the feeds, which a build passes on as they are.
+    Each check bears the name of the query that shows its details. Those of kind ``reconciliation``
+    or ``invariant`` ``must_be_zero`` after a correct build. One of kind ``source`` points at faults
+    in the feeds, which a build passes on as they are.
     """
     kpi, alerts, incidents = tables["kpi_monthly"], tables["fact_alerts"], tables["fact_incidents"]
     systems = tables["fact_customer_systems"]
@@ -28,26 +29,38 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     raw = tables[ALERTS.name], tables[CASES.name]
 
     to_raw = quality.reconcile_kpis_to_raw(kpi, alerts, incidents, *raw)
-    reconciliations = {
-        "alert_volume": quality.reconcile_alert_volume(kpi, volume).where("mismatched"),
-        "shift_reviews": quality.reconcile_shift_reviews(reviews, alerts).where("mismatched"),
-        "monitored_systems": quality.reconcile_systems(kpi, systems).where("mismatched"),
-        "kpis_to_raw": to_raw.where(~F.col("balanced")),
+    recounts = {
+        "reconcile_alert_volume": quality.reconcile_alert_volume(kpi, volume),
+        "reconcile_shift_reviews": quality.reconcile_shift_reviews(reviews, alerts),
+        "reconcile_systems": quality.reconcile_systems(kpi, systems),
+        "reconcile_kpis_to_raw": to_raw.withColumn("mismatched", ~F.col("balanced")),
     }
+    reconciliations = {name: rows.where("mismatched") for name, rows in recounts.items()}
+    invariants = {"check_mttd": incidents.where(F.col("mttd_minutes") < 0)}
+    cases, runs, staged_alerts = tables["stg_cases"], tables["stg_runs"], tables["stg_alerts"]
     source_faults = {
-        "unresolved_hosts": alerts.where(F.col("system_id").isNull()),
-        "case_chronology": quality.check_case_chronology(incidents),
-        "case_state": quality.check_case_state(incidents),
-        "review_chronology": quality.check_review_chronology(tables["stg_alerts"]),
-        "review_completeness": quality.check_review_completeness(alerts),
-        "auto_close_linkage": quality.check_auto_close_linkage(incidents),
-        "system_intervals": quality.check_system_intervals(systems),
-        "dangling_ids": quality.dangling_references(tables["stg_cases"], tables["stg_runs"], *raw),
+        "check_system_resolution": alerts.where(F.col("system_id").isNull()),
+        "check_case_chronology": quality.check_case_chronology(incidents),
+        "check_case_state": quality.check_case_state(incidents),
+        "check_review_chronology": quality.check_review_chronology(staged_alerts),
+        "check_review_completeness": quality.check_review_completeness(alerts),
+        "check_auto_close_linkage": quality.check_auto_close_linkage(incidents),
+        "check_system_intervals": quality.check_system_intervals(systems),
+        "dangling_references": quality.dangling_references(cases, runs, *raw),
+        "hostname_conflicts": inventory.hostname_conflicts(tables["stg_systems"], staged_alerts),
     }
-    name = F.col("table_name")
-    kind = F.when(name.isin(list(reconciliations)), "reconciliation").otherwise("source")
-    return quality.table_row_counts(reconciliations | source_faults).select(
-        kind.alias("kind"), name.alias("check_name"), F.col("row_count").alias("findings")
+    copies = quality.copied_alerts(tables[ALERTS.name]).agg(
+        F.lit("duplicate_alerts"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))
+    )
+    counts = quality.table_row_counts(reconciliations | invariants | source_faults).union(copies)
+    name = F.col("check_name")
+    kind = (
+        F.when(name.isin(list(reconciliations)), "reconciliation")
+        .when(name.isin(list(invariants)), "invariant")
+        .otherwise("source")
+    )
+    return counts.toDF("check_name", "findings").select(
+        kind.alias("kind"), "*", (kind != "source").alias("must_be_zero")
     )
 
 
@@ -55,11 +68,11 @@ def audit_warehouse(warehouse: Warehouse) -> DataFrame:
     """Count and check a warehouse's tables as they are stored, without rebuilding any.
 
     A row of kind ``table`` has its number of rows as ``value``, and one of kind ``check`` its
-    findings. A reconciliation with findings has ``failed``, and is logged.
+    findings. A check that must be zero and isn't has ``failed``, and is logged.
     """
     tables = warehouse.tables()
     counts = quality.table_row_counts(tables).select(F.lit("table"), "*", F.lit(False))
-    failed = (F.col("kind") == "reconciliation") & (F.col("findings") > 0)
+    failed = F.col("must_be_zero") & (F.col("findings") > 0)
     checks = quality_summary(tables).select(F.lit("check"), "check_name", "findings", failed)
     report, found = scratch.measure(
         counts.union(checks).toDF("kind", "name", "value", "failed"),
