@@ -269,3 +269,11 @@ def test_corroboration_is_the_same_when_storms_are_split(spark, rows_per_task):
     columns = ["source_alert_id", "tenant_id", "hostname", "source_product", "event_at"]
     table = spark.createDataFrame(alerts, columns)
     assert_rows(corroboration.corroborated_alerts(table, rows_per_task=rows_per_task), expected)
+
+
+def test_a_sieve_puts_every_row_on_one_side_and_holds_no_wanted_one_back(spark):
+    rows = spark.range(20_000).select("id", F.nullif(F.col("id") % 5_000, F.lit(1)).alias("key"))
+    passed, held = joins.sieve(rows, "key", spark.range(0, 5_000, 50), "id")
+    passed, held = ([row.id for row in side.collect()] for side in (passed, held))
+    assert sorted(passed + held) == list(range(20_000))
+    assert set(passed) >= set(range(0, 20_000, 50)) and len(passed) < 420

@@ -125,8 +125,10 @@ def expand(
     return rows.join(matches, keys, "left").unionByName(hot.drop("left_slice", "right_slice"))
 
 
-def thin_out(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
-    """The rows whose key is wanted, and a few others, without shuffling any of them.
+def sieve(
+    rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be wanted and those whose key isn't, without shuffling any of them.
 
     The Bloom filter behind this has a fixed size. It lets more rows through once tens of millions
     of keys are wanted, but never loses one.
@@ -143,7 +145,13 @@ def thin_out(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> D
         F.bit_or(bits(wanted_key)).alias("bloom_bits")
     )
     all_set = F.col("bloom_bits").bitwiseAND(bits(key)) == bits(key)
-    return rows.join(F.broadcast(bloom), (word(key) == F.col("bloom_word")) & all_set, "left_semi")
+    passes, bloom = (word(key) == F.col("bloom_word")) & all_set, F.broadcast(bloom)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
+def thin_out(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """The rows whose key is wanted, and the few others that pass the ``sieve``."""
+    return sieve(rows, key, wanted, wanted_key)[0]
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
