@@ -100,6 +100,32 @@ def test_a_machine_that_counts_keeps_its_state_across_parts(spark):
         assert [segment.loss for segment in part.segments] == [False, True, True] * len(expected)
 
 
+def test_parts_are_bounded_and_full_however_the_turns_are_numbered(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    roles = "user", "assistant"
+    rows = [(1, n * 10**9, roles[n % 2], str(n)) for n in range(500)]
+    rows += [(2, 7, roles[n % 2], f"{'x' * (n % 3) * 128}{n % 50}") for n in range(300)]
+    rows += [(None, None, "user", "again")] * 301 + [(None, 5, "user", "first")]
+    rows += [(3, n, roles[n % 2], None) for n in range(8)]
+    parts = chat.format_conversations(table(spark, rows), turns_per_part=8)
+    found = parts.withColumn("turns", chat.read_turns(F.col("text"))).collect()
+
+    expected = {
+        (conv_id, at // 8): turns[at : at + 8]
+        for conv_id, turns in in_order(rows).items()
+        for at in range(0, len(turns), 8)
+    }
+    assert len(found) == len(expected)
+    assert {(part.conv_id, part.part): list(map(tuple, part.turns)) for part in found} == expected
+    verdicts = {(part.conv_id, part.n_turns, part.valid, part.turns_in_order) for part in found}
+    assert verdicts == {(*report[:2], *report[-2:]) for report in brute_force_report(rows)}
+
+
 @pytest.mark.parametrize("fault", [{"closing": "##"}, {"opening": ">"}, {"final_states": ("x",)}])
 def test_an_unsound_template_is_refused(fault):
     with pytest.raises(ValueError):

@@ -3,9 +3,9 @@
 The template's finite-state machine checks the order of roles, and each turn becomes three text
 segments with a loss flag: header, content and closing. Everything runs in Spark's own expressions.
 
-A conversation may be too long for one task, so it is handled in parts of consecutive turn numbers.
-Each part works out where it would lead from every state, and those small tables are chained to
-get the verdict on the whole.
+A conversation may be too long for one task, so a long one is cut into parts of a fixed number of
+turns. Each part works out where it would lead from every state. Such tables can be chained in any
+grouping, so a tree of aggregations gives the verdict on the whole.
 """
 
 from __future__ import annotations
@@ -14,13 +14,16 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.operators import joins
+from watchfloor.sources import scratch
 
 TURNS_PER_PART = 256
 
+# Spark samples whole keys to choose ranges, so these hold only so many characters of a text.
+_RANGE_KEY_CHARACTERS = 128
+
 # For each state, the state that each permitted role leads to. The first state is the start.
 TRANSITIONS = {
     "start": {"system": "instructed", "user": "asked"},
@@ -110,45 +113,88 @@ def _outcomes(roles: Column, template: Template) -> Column:
     return F.transform(states, lambda state: F.aggregate(roles, _progress(state, F.lit(0)), step))
 
 
-def _parts(turns: DataFrame, *fields: str) -> DataFrame:
-    ordered = F.sort_array(F.collect_list(F.struct("turn", *fields)))
-    return turns.groupBy("key").agg(ordered.alias("turns"))
+def _chain(tables: Column, template: Template) -> Column:
+    """The ``_outcomes`` of some stretches of turns in a row, given those of each."""
+    states = F.lit(list(template.transitions))
 
+    def step(so_far: Column, outcomes: Column) -> Column:
+        onward = F.try_element_at(F.map_from_arrays(states, outcomes), so_far["state"])
+        return _progress(onward["state"], so_far["turns"] + F.ifnull(onward["turns"], F.lit(0)))
 
-def _verdicts(turns: DataFrame, template: Template) -> DataFrame:
-    """For the ``key`` of each part, its number and the verdict on its conversation."""
+    return F.transform(states, lambda state: F.aggregate(tables, _progress(state, F.lit(0)), step))
 
-    def chain(so_far: Column, part: Column) -> Column:
-        by_state = F.map_from_arrays(F.lit(list(template.transitions)), part["outcomes"])
-        onward = F.try_element_at(by_state, so_far["state"])
-        return _progress(onward["state"], so_far["turns"] + F.ifnull(onward["turns"], F.lit(0)))
 
-    outcomes = _outcomes(F.col("turns.role"), template).alias("outcomes")
-    part = F.struct("key", F.size("turns").alias("size"), outcomes).alias("part")
-    conversations = (
-        _parts(turns, "role")
-        .select("key.conv_id", part)
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"), F.sum("part.size").alias("size"))
-    )
-    start = _progress(F.lit(next(iter(template.transitions))), F.lit(0))
-    ended = conversations.withColumn("end", F.explode(F.array(F.aggregate("parts", start, chain))))
-    valid = F.col("end.state").isin(list(template.final_states))
-    return ended.select(
-        F.posexplode("parts.key").alias("part", "key"),
-        F.col("size").alias("n_turns"),
-        F.col("end.turns").alias("turns_in_order"),
-        F.col("end.state").alias("final_state"),
-        F.ifnull(valid, F.lit(False)).alias("valid"),
+def _quotient(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
+
+
+def _by_conversation(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """Join on ``conv_id``, with null as an id like any other."""
+    same = F.col("conv_id").eqNullSafe(F.col("other_id"))
+    return rows.join(other.withColumnRenamed("conv_id", "other_id"), same, how).drop("other_id")
+
+
+def _positions(turns: DataFrame) -> DataFrame:
+    """The places from ``first`` up to ``end`` that each distinct turn has in its conversation.
+
+    Turns are ranked within ranges of one task's size, so no task sorts a whole conversation.
+    """
+    distinct = turns.groupBy("conv_id", "turn").agg(F.count("*").alias("copies"))
+    key = F.col("turn").withField("text", F.substring("turn.text", 1, _RANGE_KEY_CHARACTERS))
+    run = F.struct("conv_id", F.spark_partition_id().alias("range"))
+    ranged = scratch.spool(distinct.repartitionByRange("conv_id", key).withColumn("run", run))
+
+    def copies_before(group: str, order: str) -> Column:
+        return F.sum("copies").over(Window.partitionBy(group).orderBy(order)) - F.col("copies")
+
+    runs = ranged.groupBy("run").agg(F.sum("copies").alias("copies"))
+    starts = runs.select("run", copies_before("run.conv_id", "run.range").alias("start"))
+    return (
+        ranged.join(starts, "run")
+        .withColumn("first", F.col("start") + copies_before("run", "turn"))
+        .select("conv_id", "turn", "first", (F.col("first") + F.col("copies")).alias("end"))
     )
 
 
+def _cut(turns: DataFrame, size: int) -> DataFrame:
+    """The ordered ``turns`` of each ``part`` of a conversation. All but its last are full."""
+    first, end, part = F.col("first"), F.col("end"), F.col("part")
+    reached = F.sequence(_quotient(first, size), _quotient(end - 1, size))
+    copies = F.least(end, (part + 1) * size) - F.greatest(first, part * size)
+    shares = F.sort_array(F.collect_list(F.struct("turn", copies.cast("int").alias("copies"))))
+    repeated = F.transform(shares, lambda share: F.array_repeat(share["turn"], share["copies"]))
+    dealt = _positions(turns).withColumn("part", F.explode(reached))
+    return dealt.groupBy("conv_id", "part").agg(F.flatten(repeated).alias("turns"))
+
+
+def _walked(parts: DataFrame, template: Template) -> DataFrame:
+    """Add the ``n_turns`` and ``outcomes`` that each part has on its own."""
+    size, roles = F.size("turns").cast("long"), F.col("turns.role")
+    return parts.withColumns({"n_turns": size, "outcomes": _outcomes(roles, template)})
+
+
+def _walked_in_parts(turns: DataFrame, template: Template, size: int, longest: int) -> DataFrame:
+    """The parts of some conversations, each with the ``n_turns`` and ``outcomes`` of the whole."""
+    parts = scratch.spool(_cut(turns, size))
+    stretches, fan_in, reach = _walked(parts, template), max(size, 2), size
+    tables = F.sort_array(F.collect_list(F.struct("part", "outcomes")))["outcomes"]
+    while reach < longest:
+        stretches = (
+            stretches.groupBy("conv_id", _quotient(F.col("part"), fan_in).alias("stretch"))
+            .agg(F.sum("n_turns").alias("n_turns"), _chain(tables, template).alias("outcomes"))
+            .withColumnRenamed("stretch", "part")
+        )
+        reach *= fan_in
+    # Read back from a table, the aggregate lets Spark split the join for a very long conversation.
+    return _by_conversation(parts, scratch.spool(stretches.drop("part")), "inner")
+
+
 def format_conversations(
     turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, one row per part.
 
-    A part holds the turns whose numbers lie in one range of ``turns_per_part``, so most
+    A part holds the next ``turns_per_part`` turns, however they are numbered, so most
     conversations have one. Returns ``conv_id``, ``part`` (from 0), its ``segments`` (``text`` and
     ``loss``) and its whole ``text``. The other columns describe the conversation: ``n_turns``, the
     ``turns_in_order`` before any that the machine refuses, its ``final_state`` (null after a
@@ -157,29 +203,35 @@ def format_conversations(
     Turns with the same number, repeated rows among them, are ordered by role and text, and turns
     without one come last. A null role or text is empty, and rows without an id form a conversation.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part must have room for a turn")
     number = F.col("turn").cast("long")
-    stretch = F.call_function("div", number, F.lit(turns_per_part))
-    turns = turns.select(
-        F.struct("conv_id", number.isNull().alias("last"), stretch.alias("stretch")).alias("key"),
-        number.alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
-    return (
-        _parts(turns, "role", "text")
-        .join(joins.never_broadcast(_verdicts(turns, template)), "key")
-        .withColumn("segments", F.explode(F.array(segments)))
-        .select(
-            "key.conv_id",
-            "part",
-            "segments",
-            F.array_join("segments.text", "").alias("text"),
-            "n_turns",
-            "turns_in_order",
-            "final_state",
-            "valid",
-        )
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    turn = F.struct(number.isNull().alias("last"), number.alias("number"), *said)
+    turns = turns.select("conv_id", turn.alias("turn"))
+    lengthy = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+    lengthy, found = scratch.measure(lengthy, scratch.spool, longest=F.max("count"))
+
+    short = _by_conversation(turns, lengthy, "left_anti").groupBy("conv_id")
+    whole = short.agg(F.lit(0).alias("part"), F.sort_array(F.collect_list("turn")).alias("turns"))
+    parts = _walked(whole, template)
+    if found["longest"]:
+        rest = _by_conversation(turns, lengthy, "left_semi")
+        cut = _walked_in_parts(rest, template, turns_per_part, found["longest"])
+        parts = parts.unionByName(cut)
+
+    segments = F.flatten(F.transform("turns", lambda each: _segments(each, template)))
+    written = F.struct(segments.alias("segments"), F.col("outcomes")[0].alias("ending"))
+    valid = F.col("ending.state").isin(list(template.final_states))
+    return parts.select("conv_id", "part", "n_turns", F.inline(F.array(written))).select(
+        "conv_id",
+        F.col("part").cast("int"),
+        "segments",
+        F.array_join("segments.text", "").alias("text"),
+        "n_turns",
+        F.col("ending.turns").alias("turns_in_order"),
+        F.col("ending.state").alias("final_state"),
+        F.ifnull(valid, F.lit(False)).alias("valid"),
     )
 
 
