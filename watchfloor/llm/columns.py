@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.operators import joins
+from watchfloor.sources import scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
@@ -50,10 +51,24 @@ def row_key(*others: str) -> Column:
     )
 
 
+def _keyed(docs: DataFrame, key: Column) -> DataFrame:
+    return docs.select(F.struct("*").alias("row"), key.alias("key"))
+
+
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
     """Join documents to findings on ``key``. Their own columns stay out of the way in ``row``."""
-    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    return keyed.join(joins.never_broadcast(findings), "key", how)
+    return _keyed(docs, key).join(joins.never_broadcast(findings), "key", how)
+
+
+def with_rare_findings(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
+    """The left join of ``with_findings``, in which only documents that may have some are shuffled.
+
+    It scans the documents twice, which pays if most of them have none.
+    """
+    findings = scratch.spool(findings)
+    suspects, others = joins.sieve(_keyed(docs, key), "key", findings, "key")
+    joined = suspects.join(joins.never_broadcast(findings), "key", "left")
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def rewritten(found: DataFrame, new_text: Column) -> DataFrame:

@@ -1,8 +1,8 @@
 """Finding and redacting credentials, with a trigram index in front of the regular expressions.
 
 A rule is tried only on the documents whose trigrams satisfy its query, so a hundred rules cost
-little more than one. A rule without any certain trigram is tried on every document. Everything
-runs in Spark's own expressions.
+little more than one. A rule without any certain trigram is tried on every document. Only the
+candidates' texts are shuffled, and everything runs in Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> Da
         return F.sort_array(F.concat(*found))
 
     spans = F.transform(F.array(F.coalesce("row.text", F.lit(""))), verify)
-    joined = columns.with_findings(docs, columns.row_key(), candidates, "left")
+    joined = columns.with_rare_findings(docs, columns.row_key(), candidates)
     return joined.select("row", F.explode(spans).alias("spans"))
 
 
