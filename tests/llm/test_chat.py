@@ -111,7 +111,7 @@ def test_parts_are_bounded_and_full_however_the_turns_are_numbered(spark, config
     rows = [(1, n * 10**9, roles[n % 2], str(n)) for n in range(500)]
     rows += [(2, 7, roles[n % 2], f"{'x' * (n % 3) * 128}{n % 50}") for n in range(300)]
     rows += [(None, None, "user", "again")] * 301 + [(None, 5, "user", "first")]
-    rows += [(3, n, roles[n % 2], None) for n in range(8)]
+    rows += [(size, n, roles[n % 2], None) for size in (8, 9, 64, 65) for n in range(size)]
     parts = chat.format_conversations(table(spark, rows), turns_per_part=8)
     found = parts.withColumn("turns", chat.read_turns(F.col("text"))).collect()
 

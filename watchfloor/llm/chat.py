@@ -3,9 +3,9 @@
 The template's finite-state machine checks the order of roles, and each turn becomes three text
 segments with a loss flag: header, content and closing. Everything runs in Spark's own expressions.
 
-A conversation may be too long for one task, so a long one is cut into parts of a fixed number of
-turns. Each part works out where it would lead from every state. Such tables can be chained in any
-grouping, so a tree of aggregations gives the verdict on the whole.
+A conversation may be too long for one task, so it is cut into parts of a fixed number of turns.
+Each part works out where it would lead from every state. Such tables can be chained in any
+grouping, so for the longest conversations a tree of aggregations gives the verdict on the whole.
 """
 
 from __future__ import annotations
@@ -173,8 +173,22 @@ def _walked(parts: DataFrame, template: Template) -> DataFrame:
     return parts.withColumns({"n_turns": size, "outcomes": _outcomes(roles, template)})
 
 
-def _walked_in_parts(turns: DataFrame, template: Template, size: int, longest: int) -> DataFrame:
+def _within_tasks(turns: DataFrame, template: Template, size: int) -> DataFrame:
     """The parts of some conversations, each with the ``n_turns`` and ``outcomes`` of the whole."""
+    whole = Window.partitionBy("conv_id")
+    place = F.row_number().over(whole.orderBy("turn")) - 1
+    dealt = turns.withColumn("part", _quotient(place, size)).groupBy("conv_id", "part")
+    parts = _walked(dealt.agg(F.sort_array(F.collect_list("turn")).alias("turns")), template)
+    tables = F.collect_list(F.struct("part", "outcomes")).over(whole)
+    return (
+        parts.withColumns({"n_turns": F.sum("n_turns").over(whole), "tables": tables})
+        .withColumn("outcomes", _chain(F.sort_array("tables")["outcomes"], template))
+        .drop("tables")
+    )
+
+
+def _across_tasks(turns: DataFrame, template: Template, size: int, longest: int) -> DataFrame:
+    """The same rows as ``_within_tasks``, for conversations that are too long for one task."""
     parts = scratch.spool(_cut(turns, size))
     stretches, fan_in, reach = _walked(parts, template), max(size, 2), size
     tables = F.sort_array(F.collect_list(F.struct("part", "outcomes")))["outcomes"]
@@ -209,16 +223,16 @@ def format_conversations(
     said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     turn = F.struct(number.isNull().alias("last"), number.alias("number"), *said)
     turns = turns.select("conv_id", turn.alias("turn"))
-    lengthy = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+    # A task takes a conversation whole if it has no more parts than a part has turns.
+    lengthy = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part**2)
     lengthy, found = scratch.measure(lengthy, scratch.spool, longest=F.max("count"))
-
-    short = _by_conversation(turns, lengthy, "left_anti").groupBy("conv_id")
-    whole = short.agg(F.lit(0).alias("part"), F.sort_array(F.collect_list("turn")).alias("turns"))
-    parts = _walked(whole, template)
     if found["longest"]:
-        rest = _by_conversation(turns, lengthy, "left_semi")
-        cut = _walked_in_parts(rest, template, turns_per_part, found["longest"])
-        parts = parts.unionByName(cut)
+        short, rest = (_by_conversation(turns, lengthy, how) for how in ("left_anti", "left_semi"))
+        parts = _within_tasks(short, template, turns_per_part).unionByName(
+            _across_tasks(rest, template, turns_per_part, found["longest"])
+        )
+    else:
+        parts = _within_tasks(turns, template, turns_per_part)
 
     segments = F.flatten(F.transform("turns", lambda each: _segments(each, template)))
     written = F.struct(segments.alias("segments"), F.col("outcomes")[0].alias("ending"))
