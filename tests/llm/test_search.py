@@ -43,7 +43,7 @@ def test_smooth_vectors_are_mostly_ruled_out_by_the_bounds():
     walks = np.random.default_rng(0).normal(size=(2000, 64)).cumsum(axis=1)
     block = Block(pa.table({"vec_id": range(2000), "embedding": walks.tolist()}), 64)
     for by_distance in (False, True):
-        assert len(block.survivors(block, 0, 10, by_distance)) < 100
+        assert len(block.survivors(block, np.array([0]), 10, by_distance)) < 100
 
 
 @pytest.mark.parametrize("metric", ["inner_product", "squared_distance"])

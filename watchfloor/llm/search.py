@@ -7,7 +7,8 @@ is an upper bound on the inner product. Candidates pass the bounds from coarse t
 those that could still make the top k are scored exactly.
 
 Queries and candidates are dealt into blocks of bounded size. Every pair of blocks is one task,
-which returns k rows per query.
+which returns k rows per query. It takes a few similar queries at a time, so that they share one
+pass over the statistics and the survivors.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ COMPONENTS_PER_BLOCK = 2**20
 _REFINEMENT = 4
 # The share of the squared norms by which rounding might understate a bound.
 _ROUNDING = 1e-9
+_QUERIES_PER_PASS = 32
+# Doubles hold every sum that arises between integer vectors with squared norms below this.
+_SMALL_NORM = 2**50
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -50,33 +54,45 @@ class Block:
         self.vectors = np.zeros((len(table), width), values.dtype)
         self.vectors[np.arange(width) < lengths[:, None]] = values
         self.norms = np.square(self.vectors, dtype=float).sum(axis=1)
+        self.small_integers = values.dtype.kind == "i" and self.norms.max(initial=0) < _SMALL_NORM
         self.levels, segments = [], 1
         while 2 * segments < width:
             self.levels.append(segment_statistics(self.vectors, segments))
             segments *= _REFINEMENT
 
-    def survivors(self, queries: Block, row: int, k: int, by_distance: bool) -> np.ndarray:
-        """The rows that no bound rules out of a query's best k, ties included."""
-        alive, floor = np.arange(len(self.ids)), -np.inf
+    def survivors(
+        self, queries: Block, asking: np.ndarray, k: int, by_distance: bool
+    ) -> np.ndarray:
+        """The rows that no bound rules out of the best k, ties included, of a query ``asking``."""
+        alive, floors = np.arange(len(self.ids)), -np.inf
         for own, theirs in zip(self.levels, queries.levels):
             if len(alive) <= k:
                 break
-            norms = self.norms[alive] + queries.norms[row]
-            bounds = _rows(own, alive) @ theirs[row]
+            norms = self.norms[alive] + queries.norms[asking, None]
+            bounds = theirs[asking] @ _rows(own, alive).T
             if by_distance:
                 bounds = 2 * bounds - norms
             # Any k exact scores set a floor, and the most promising rows set a high one.
-            promising = alive[np.argpartition(bounds, -k)[-k:]]
-            floor = max(floor, self.merits(queries.vectors[row], promising, by_distance).min())
-            alive = alive[bounds + _ROUNDING * norms >= floor]
+            promising = alive[np.unique(np.argpartition(bounds, -k)[:, -k:])]
+            exact = self.merits(queries, asking, promising, by_distance).astype(float)
+            floors = np.maximum(floors, np.partition(exact, -k)[:, -k, None])
+            alive = alive[(bounds + _ROUNDING * norms >= floors).any(axis=0)]
         return alive
 
-    def merits(self, query: np.ndarray, rows: np.ndarray, by_distance: bool) -> np.ndarray:
-        """Exact scores, signed so that more is better."""
-        vectors = _rows(self.vectors, rows)
+    def merits(
+        self, queries: Block, asking: np.ndarray, rows: np.ndarray, by_distance: bool
+    ) -> np.ndarray:
+        """The exact scores of some rows for each query ``asking``, signed so more is better."""
+        vectors, asked = _rows(self.vectors, rows), queries.vectors[asking]
+        if self.small_integers and queries.small_integers:
+            products = asked.astype(float) @ vectors.astype(float).T
+            if by_distance:
+                return 2 * products - self.norms[rows] - queries.norms[asking, None]
+            return products
+        # A matrix product rounds by position, which would break the ties between equal vectors.
         if by_distance:
-            return -np.square(vectors - query).sum(axis=1)
-        return np.einsum("ij,j->i", vectors, query)
+            return np.stack([-np.square(vectors - query).sum(axis=1) for query in asked])
+        return np.stack([np.einsum("ij,j->i", vectors, query) for query in asked])
 
 
 def _rows(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -92,17 +108,21 @@ def _search(queries: Block, candidates: Block, k: int, by_distance: bool) -> pa.
         kind = candidates.vectors.dtype
 
     rows, merits = [np.empty(0, int)], [np.empty(0, kind)]
-    for row, query_id in enumerate(queries.ids):
-        own = np.count_nonzero(candidates.ids == query_id)
-        alive = candidates.survivors(queries, row, k + own, by_distance)
-        exact = candidates.merits(queries.vectors[row], alive, by_distance)
-        others = candidates.ids[alive] != query_id
-        if np.count_nonzero(others) > k:
-            others &= exact >= np.partition(exact[others], -k)[-k]
-        best = np.flatnonzero(others)[np.argsort(-exact[others], kind="stable")[:k]]
-        rows.append(alive[best])
-        merits.append(exact[best].astype(kind))
-    asked = arrays.rows_of(np.cumsum([len(found) for found in rows]))
+    order = np.argsort(queries.vectors.mean(axis=1))
+    for start in range(0, len(order), _QUERIES_PER_PASS):
+        asking = order[start : start + _QUERIES_PER_PASS]
+        ids = queries.ids[asking]
+        own = candidates.ids.searchsorted(ids, "right") - candidates.ids.searchsorted(ids)
+        alive = candidates.survivors(queries, asking, k + own.max(), by_distance)
+        offered = candidates.ids[alive]
+        for query_id, exact in zip(ids, candidates.merits(queries, asking, alive, by_distance)):
+            others = offered != query_id
+            if np.count_nonzero(others) > k:
+                others &= exact >= np.partition(exact[others], -k)[-k]
+            best = np.flatnonzero(others)[np.argsort(-exact[others], kind="stable")[:k]]
+            rows.append(alive[best])
+            merits.append(exact[best].astype(kind))
+    asked = order[arrays.rows_of(np.cumsum([len(found) for found in rows]))]
     scores = np.concatenate(merits)
     return pa.table(
         {
