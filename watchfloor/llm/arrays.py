@@ -71,11 +71,13 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds a few megabytes of a column, plus at most one long row."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds ``size`` bytes of a column, plus at most one long row."""
     for batch in batches:
         begins = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
-        cuts = np.flatnonzero(changes(begins // _SLICE_BYTES))
+        cuts = np.flatnonzero(changes(begins // size))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.llm import (
+    alignment,
     bpe,
     chat,
     columns,
+    fingerprints,
     licenses,
     near_duplicates,
     packing,
@@ -21,6 +23,7 @@ from watchfloor.llm import (
     secret_scan,
     tokens,
     warc,
+    whitening,
 )
 from watchfloor.sources import scratch
 from watchfloor.sources.readers import table_path
@@ -28,6 +31,7 @@ from watchfloor.sources.readers import table_path
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 SIMILAR_VECTORS_SQL = """
 WITH vectors AS (
@@ -202,3 +206,60 @@ def repeat_report(spark: SparkSession, data_dir: str, window: int = 13) -> DataF
     return repeats.find_repeats(read_table(spark, data_dir, "documents"), window).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "longest_repeat"
     )
+
+
+def alignment_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are."""
+    names = PACKING_TOKENIZER, PIECE_TOKENIZER
+    aligner = alignment.Aligner(spark, *(tokens.tokenizer_file(it, tokenizer_dir) for it in names))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligner.align(read_table(spark, data_dir, "documents"))
+    return aligner.score(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def fingerprint_report(versions: DataFrame) -> DataFrame:
+    """How like each document's ``text`` is to its ``edited_text`` and to the ``next_text``."""
+    made = fingerprints.fingerprints_of("text", "edited_text", "next_text").alias("made")
+    own, edited, following = (F.col("made")[place] for place in range(3))
+    described = versions.select(
+        "doc_id",
+        F.length(columns.text()).cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        made,
+    )
+    return described.withColumns(
+        {
+            "fingerprint": fingerprints.as_hex(own),
+            "edited_fingerprint": fingerprints.as_hex(edited),
+            "near_edited": fingerprints.likeness(own, edited),
+            "near_next": fingerprints.likeness(own, following),
+        }
+    ).drop("made")
+
+
+def whitened_vectors(
+    spark: SparkSession, data_dir: str, components: int = 16, offset: int = 1_000_000
+) -> DataFrame:
+    """Each embedding, in 64ths, on each leading principal component with unit variance.
+
+    A ``deviation`` that doesn't fit in 64 bits is null.
+    """
+    levels = whitening.quantised("embedding", 64, offset).alias("embedding")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", levels)
+    model = whitening.fit(vectors, components, fill=offset)
+    coordinates = whitening.whiten(vectors, model).select(
+        "vec_id", F.col("deviation").try_cast("long"), F.posexplode("whitened").alias("at", "value")
+    )
+    return coordinates.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "at").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )

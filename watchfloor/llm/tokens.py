@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 from typing import TypeVar
 
@@ -24,8 +25,9 @@ ID = np.dtype("<u4")
 
 _CACHE_BYTES = 64 * 2**20
 _CHUNKS_PER_CALL = 8192
-_SAMPLE = "It's 3.14, they'd say...\n\n  Ünï,ça.\t x\u00a0 y\u3000\n<|endoftext|> (a.b), end!\n "
+SAMPLE = "It's 3.14, they'd say...\n\n  Ünï,ça.\t x\u00a0 y\u3000\n<|endoftext|> (a.b), end!\n "
 
+Source = TypeVar("Source")
 Built = TypeVar("Built")
 
 
@@ -47,24 +49,34 @@ def per_worker(
 ) -> Callable[[], Built]:
     """Broadcast a tokenizer file, and give tasks what ``build`` makes of it.
 
-    A Python worker keeps a broadcast value between tasks. Storing the result there lets it keep
-    its vocabulary and its cache too. Executors need no access to the file.
+    Executors need no access to the file.
     """
     definition = Path(path).read_text("utf-8")
     _require_separate_words(load(definition), path)
-    shared = spark.sparkContext.broadcast({"definition": definition})
+    return built_per_worker(spark, definition, build)
+
+
+def built_per_worker(
+    spark: SparkSession, source: Source, build: Callable[[Source], Built]
+) -> Callable[[], Built]:
+    """Give tasks what ``build`` makes of a broadcast value, once in each Python worker.
+
+    A worker keeps a broadcast value between tasks. Storing the result there lets it keep its
+    vocabulary and its cache too.
+    """
+    shared = spark.sparkContext.broadcast({"source": source})
 
     def get() -> Built:
         if "built" not in shared.value:
-            shared.value["built"] = build(shared.value["definition"])
+            shared.value["built"] = build(shared.value["source"])
         return shared.value["built"]
 
     return get
 
 
 def _require_separate_words(tokenizer: Tokenizer, path: str) -> None:
-    in_chunks = arrays.unpack(library_encoder(tokenizer)(pa.array([_SAMPLE])), ID)[0]
-    if in_chunks.tolist() != tokenizer.encode(_SAMPLE, add_special_tokens=False).ids:
+    in_chunks = arrays.unpack(library_encoder(tokenizer)(pa.array([SAMPLE])), ID)[0]
+    if in_chunks.tolist() != tokenizer.encode(SAMPLE, add_special_tokens=False).ids:
         raise ValueError(f"The tokens of {path} depend on neighbouring words")
 
 
@@ -140,12 +152,13 @@ class TextEncoder:
         return ids.take(np.argsort(np.concatenate([found, missing])))
 
 
-def library_encoder(tokenizer: Tokenizer) -> TextEncoder:
-    """An encoder that leaves new chunks to the ``tokenizers`` library."""
+def encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> pa.Array:
+    """The packed ids of each chunk, from one call of the ``tokenizers`` library."""
+    encoded = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+    offsets = arrays.offsets_by_row(np.array(encoded.word_ids), len(chunks))
+    return arrays.pack(np.array(encoded.ids, ID), offsets)
 
-    def encode_chunks(chunks: list[str]) -> pa.Array:
-        encoded = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        offsets = arrays.offsets_by_row(np.array(encoded.word_ids), len(chunks))
-        return arrays.pack(np.array(encoded.ids, ID), offsets)
 
-    return TextEncoder(encode_chunks)
+def library_encoder(tokenizer: Tokenizer) -> TextEncoder:
+    """An encoder that leaves new chunks to the ``tokenizers`` library."""
+    return TextEncoder(partial(encode_chunks, tokenizer))
