@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import by_key, rows_of
-from tests.records import DataSet, delivery, millis, record, run
+from tests.records import DataSet, at, delivery, millis, record, run
 from watchfloor.feeds import ALERTS, CASES
-from watchfloor.queries import deliveries, quality, tables, warehouse
+from watchfloor.queries import deliveries, quality, streams, tables, warehouse
 
 LONG_KEY = '"' + 'k\\"é' * 20_000 + '"'
 UNREAD_FIELDS = {
@@ -56,11 +56,42 @@ def test_they_are_profiled_to_any_depth(spark, folder):
     }
 
 
+# Values that Spark's parser would refuse, shorten or print anew.
+TITLES = {
+    "deep": "[" * 1100 + "]" * 1100,
+    "long key": f"{{{LONG_KEY}:1}}",
+    "decimal": "1.50",
+    "decimal inside": '{"a":[1.50,"b c"]}',
+}
+
+
+def test_any_value_is_staged_and_streamed_as_its_own_text(spark, write):
+    alerts = [siem_alert(name, f'"incidentTitle": {title}') for name, title in TITLES.items()]
+    polls = [delivery(number, "2025-01-02", alert) for number, alert in enumerate(alerts)]
+    folder = write(DataSet(alerts, polls))
+    for query in (tables.stg_alerts, streams.stream_current_alerts):
+        found = by_key(query(spark, folder), "source_alert_id", "detection_name", "severity")
+        assert found == {name: (title, "critical") for name, title in TITLES.items()}
+
+
+def test_audit_trails_and_run_arguments_have_no_limits_either(analyse):
+    def closed_by(name):
+        entries = f'"60": {{"user": {TITLES[name]}, "action": "case closed"}}, "0": 7'
+        return record(CASES.name, name, "a", None, f'{{"modification_history": {{{entries}}}}}')
+
+    analytics = analyse(
+        *map(closed_by, TITLES),
+        *(run(name, execution_argument=f'{{"case_id": {it}}}') for name, it in TITLES.items()),
+    )
+    closings = by_key(analytics["stg_cases"], "source_case_id", "close_principal", "closed_at")
+    assert closings == {name: (it, at("1970-01-01 00:01")) for name, it in TITLES.items()}
+    assert by_key(analytics["stg_runs"], "source_run_id", "case_id") == TITLES
+
+
 # Corrupted on purpose.
 UNREADABLE_FIELDS = {
     "cut off": '"x": ',
     "bad escape in a long key": LONG_KEY[:-1] + '\\q": 1',
-    "too deep for a text column": '"incidentTitle": ' + "[" * 1100 + "]" * 1100,
 }
 
 

@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from watchfloor.functions import json_text
+from watchfloor.functions import json_text, json_values
 
 # The actions that open and close a case, as the case tool logs them.
 OPENED = "case opened"
 CLOSED = "case closed"
 
-_ENTRY = json_text.text_schema(["user", "action"])
+FIELDS = ("user", "action")
 
 
 def read_trail(text: Column) -> Column:
@@ -23,27 +23,35 @@ def read_trail(text: Column) -> Column:
     Sorting the array puts them in time order. The result is null unless the text is an object
     whose keys are all numbers.
     """
-    members = F.coalesce(
-        json_text.parse(text, f"map<string, {_ENTRY}>"),
-        # One member that is no object voids the parse above, so those trails go one by one.
-        F.transform_values(
-            json_text.parse(text, "map<string, string>"),
-            lambda _, member: json_text.parse(member, _ENTRY),
-        ),
-    )
-    entries = F.transform(
-        F.map_entries(members),
-        lambda member: F.struct(
-            json_text.read_fractional_epoch(member["key"]).alias("at"),
-            member["key"].alias("key"),
-            member["value"]["user"].alias("user"),
-            member["value"]["action"].alias("action"),
-        ),
+    parsed = F.map_entries(json_text.parse(text, f"map<string, {json_text.text_schema(FIELDS)}>"))
+    is_object = text.rlike(r"\A\s*+\{") & json_text.is_well_formed(text)
+    texts = F.coalesce(
+        F.when(json_text.is_within_parser_limits(text), F.transform(parsed, _parsed)),
+        # One member that is no object voids the parse too, so those trails also go one by one.
+        F.when(is_object, F.transform(json_values.members(text), _cut_out)),
     )
+    entries = F.transform(texts, _dated)
     # Filtering a one-element array tests the entries without parsing them a second time.
     return F.get(F.filter(F.array(entries), _all_dated), 0)
 
 
+def _parsed(member: Column) -> Column:
+    return F.array(member["key"], *(member["value"][name] for name in FIELDS))
+
+
+def _cut_out(member: Column) -> Column:
+    def field(name: Column) -> Column:
+        entry = json_values.value_of(member)
+        return json_values.value_at(entry, F.array(name), json_values.as_text)
+
+    return F.concat(F.array(json_values.key_of(member)), F.transform(F.lit(list(FIELDS)), field))
+
+
+def _dated(texts: Column) -> Column:
+    named = (texts[place].alias(name) for place, name in enumerate(("key", *FIELDS)))
+    return F.struct(json_text.read_fractional_epoch(texts[0]).alias("at"), *named)
+
+
 def _all_dated(trail: Column) -> Column:
     return F.forall(trail, lambda entry: entry["at"].isNotNull())
 

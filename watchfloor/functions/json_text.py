@@ -2,38 +2,41 @@
 
 Products quote numbers and booleans at will, so every leaf is parsed as text and then handed to
 one of the ``read_*`` functions. Each gives null for text that it can't read, whatever the
-session's ANSI setting.
+session's ANSI setting. What the parser can't give back as written, ``json_values`` cuts out.
 """
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from watchfloor.functions import json_values
 from watchfloor.functions.utc import MICROS_PER_SECOND
 
 # A field of this name in a schema is filled if the text doesn't fit the schema or isn't JSON.
-MISFIT = "/misfit"
+_MISFIT = "/misfit"
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": MISFIT,
+    "columnNameOfCorruptRecord": _MISFIT,
     **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
-# No option lifts the parser's limit on keys, so longer ones lose their ends before it sees them.
+# No option lifts the parser's limit on keys, so the check of syntax alone shortens longer ones.
 _PARSER_KEY_LIMIT = 50_000
 _CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 _AROUND_KEY_END = (
     rf'\G([^"]*+"{_CHARACTER}{{0,10000}}+)(?:{_CHARACTER}*+(?="\s*+:))?+({_CHARACTER}*+")'
 )
 
-_UP_TO_NUMBER = rf'\G((?:"{_CHARACTER}*+"|[^"0-9-])*+)([0-9eE.+-]++)'
-_PRINTED_DOUBLE = r'\A(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"?-?Infinity"?)\z'
+# A line that the parser may have printed anew: an object, an array or a double.
+_REPRINTED = r'(?md)^([\[{].*[\]}]|-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"?-?Infinity"?)$'
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -59,21 +62,38 @@ def _with_short_keys(text: Column) -> Column:
 
 
 def parse(text: Column, schema: str) -> Column:
-    """Parse standard JSON of any size and depth.
+    """Parse standard JSON. Absent fields, and all fields of anything but an object, are null."""
+    return F.from_json(text, schema, _STANDARD_JSON)
 
-    Absent fields, and all fields of anything but an object, are null.
-    """
-    return F.from_json(_with_short_keys(text), schema, _STANDARD_JSON)
+
+def is_within_parser_limits(text: Column) -> Column:
+    """Whether an object or array is so small and flat that ``parse`` can't fail on its size."""
+    return (F.octet_length(text) <= _PARSER_KEY_LIMIT) & json_values.is_shallow(text)
 
 
-def as_written(text: Column, name: str, value: Column) -> Column:
-    """A top-level field's parsed value or, if it is a number, the digits that the text has for it.
+def read_texts(text: Column, paths: Sequence[str], verbatim: Mapping[str, Sequence[str]]) -> Column:
+    """The values at some dotted paths as an array of text, whatever their size or depth.
 
-    The parser prints fractions anew, which would turn the id ``1.50`` into ``1.5``.
+    ``verbatim`` has the paths that must come as written, each with the keys inside it that must, or
+    with none for its whole value. One pass of the parser serves nearly all rows. If it fails, or
+    may have printed such a value anew, like ``1.5`` for the id ``1.50``, the row's values are cut
+    out of the text instead. The array is null if the parser fails because the text is malformed.
     """
-    quoted = F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
-    digits = parse(quoted, text_schema([name]))[name]
-    return F.when(value.rlike(_PRINTED_DOUBLE), digits).otherwise(value)
+
+    def cut_out(path: Column) -> Column:
+        return json_values.value_at(text, F.split(path, r"\."), json_values.as_text)
+
+    def choose(parsed: Column) -> Column:
+        values = {path: reduce(operator.getitem, path.split("."), parsed) for path in paths}
+        whole = (values[path] for path, keys in verbatim.items() if not keys)
+        reprinted = F.concat_ws("\n", *whole).rlike(_REPRINTED)
+        for path in filter(verbatim.get, verbatim):
+            no_string = rf'"({"|".join(verbatim[path])})":[-0-9\[{{]'
+            reprinted |= values[path].rlike(no_string).eqNullSafe(True)
+        trusted = F.when(parsed[_MISFIT].isNull() & ~reprinted, F.array(*map(values.get, paths)))
+        return trusted.when(is_well_formed(text), F.transform(F.lit(list(paths)), cut_out))
+
+    return json_values.let(parse(text, text_schema([*paths, _MISFIT])), choose)
 
 
 def is_well_formed(text: Column) -> Column:
@@ -95,11 +115,6 @@ def is_well_formed(text: Column) -> Column:
     return found["/end"].eqNullSafe(marker)
 
 
-def fits_as_text(text: Column) -> Column:
-    """Whether well-formed JSON is shallow enough for any part of it to be returned as text."""
-    return parse(F.concat(F.lit("["), text, F.lit("]")), "array<string>").isNotNull()
-
-
 def read_integer(text: Column) -> Column:
     """An integer to compare with others. One beyond 64 bits becomes the nearest within them."""
     nearest = F.when(text.startswith("-"), -(2**63)).otherwise(2**63 - 1)
@@ -135,8 +150,8 @@ def read_iso_time(text: Column) -> Column:
 def read_json(text: Column, names: Sequence[str]) -> Column:
     """Some top-level fields of JSON that is held inside a string, as a struct of text."""
 
-    def fields(parsed: Column) -> Column:
-        return F.struct(*(as_written(text, name, parsed[name]).alias(name) for name in names))
+    def fields(texts: Column) -> Column:
+        return F.struct(*(texts[place].alias(name) for place, name in enumerate(names)))
 
-    read = F.transform(F.array(parse(text, text_schema(names))), fields)[0]
-    return F.when(is_well_formed(text), read)
+    texts = read_texts(text, names, dict.fromkeys(names, ()))
+    return F.when(is_well_formed(text), json_values.let(texts, fields))

@@ -6,17 +6,15 @@ values that ``unreadable_fields`` reports, so a record that passes screening can
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterable
-from functools import partial, reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES, FORTI_EDR, FORTI_SIEM, RUNS, SENTINEL_ONE, SYSTEMS, Feed
-from watchfloor.functions import json_text
-from watchfloor.functions.audit_trail import read_trail
+from watchfloor.functions import audit_trail, json_text
 from watchfloor.functions.caching import built_once
 from watchfloor.functions.json_text import (
     read_boolean,
@@ -33,6 +31,7 @@ class TypedField(NamedTuple):
     path: str
     read: Callable[[Column], Column]
     alert_format: str | None = None
+    inner_texts: Sequence[str] = ()
 
     def applies_to(self, text: Column) -> Column:
         """Whether a record of this field's feed holds a value here that has to be read."""
@@ -40,6 +39,8 @@ class TypedField(NamedTuple):
         return present & has_format(self.alert_format) if self.alert_format else present
 
 
+_TARGETS = ("alert_id", "case_id")
+
 TYPED_FIELDS = (
     TypedField(ALERTS, "eventSeverity", read_integer, FORTI_SIEM),
     TypedField(ALERTS, "incidentStatus", read_integer, FORTI_SIEM),
@@ -54,17 +55,14 @@ TYPED_FIELDS = (
     TypedField(CASES, "state_id", read_integer),
     TypedField(CASES, "status_id", read_integer),
     TypedField(CASES, "custom_attributes.soc.occurred_at", read_iso_time),
-    TypedField(CASES, "modification_history", read_trail),
+    TypedField(CASES, "modification_history", audit_trail.read_trail, None, audit_trail.FIELDS),
     TypedField(RUNS, "started_at", read_epoch_seconds),
     TypedField(RUNS, "completed_at", read_epoch_seconds),
-    TypedField(RUNS, "execution_argument", partial(read_json, names=["alert_id", "case_id"])),
+    TypedField(RUNS, "execution_argument", partial(read_json, names=_TARGETS), None, _TARGETS),
     TypedField(SYSTEMS, "enrolled_at", read_iso_time),
     TypedField(SYSTEMS, "retired_at", read_iso_time),
 )
 
-# Untyped fields that hold ids, in which a number has to keep its own digits.
-_ID_FIELDS = ("case_soc_id",)
-
 
 def has_format(product: str) -> Column:
     """Whether an alert is in this product's format. Unknown products are read as SentinelOne."""
@@ -92,20 +90,17 @@ class Payload:
     def fields(self) -> list[Column]:
         """What to select from the raw rows to provide the fields that were asked for."""
 
-        def values(parsed: Column) -> list[Column]:
-            read = [self._value(parsed, path).alias(name) for path, name in self._names.items()]
-            # Only the few payloads of an unexpected shape are parsed a second time.
-            misfit = parsed[json_text.MISFIT]
-            sound = json_text.is_well_formed(misfit) & json_text.fits_as_text(misfit)
-            guard = F.when(misfit.isNotNull() & ~sound, self._failure("JSON"))
-            return [*read, guard.alias(json_text.MISFIT)]
+        def values(texts: Column) -> list[Column]:
+            asked = enumerate(self._names.items())
+            read = [self._value(texts[place], path).alias(name) for place, (path, name) in asked]
+            return [*read, F.when(texts.isNull(), self._failure("JSON")).alias("/malformed")]
 
-        return [_from_payload([*self._names, json_text.MISFIT], values)] if self._names else []
+        verbatim = {path: () for path in self._names if path not in self._typed}
+        typed = (self._typed[path] for path in self._names if path in self._typed)
+        verbatim |= {field.path: field.inner_texts for field in typed if field.inner_texts}
+        return [_from_payload(list(self._names), verbatim, values)] if self._names else []
 
-    def _value(self, parsed: Column, path: str) -> Column:
-        text = _text(parsed, path)
-        if path in _ID_FIELDS:
-            return json_text.as_written(F.col("payload"), path, text)
+    def _value(self, text: Column, path: str) -> Column:
         if path not in self._typed:
             return text
         field = self._typed[path]
@@ -121,28 +116,27 @@ def unreadable_fields(feeds: tuple[Feed, ...]) -> Column:
     """The column ``unreadable_fields``: the paths that would fail each record's staging."""
     fields = [field for field in TYPED_FIELDS if field.feed in feeds]
 
-    def fault(parsed: Column, field: TypedField) -> Column:
-        text = _text(parsed, field.path)
+    def fault(text: Column, field: TypedField) -> Column:
         in_feed = F.col("feed") == field.feed.name
         return F.when(field.applies_to(text) & in_feed & field.read(text).isNull(), field.path)
 
-    def faults(parsed: Column) -> list[Column]:
-        listed = F.array(*(fault(parsed, field) for field in fields))
+    def faults(texts: Column) -> list[Column]:
+        listed = F.array(*(fault(texts[place], field) for place, field in enumerate(fields)))
         return [F.array_compact(listed).alias("unreadable_fields")]
 
-    return _from_payload([field.path for field in fields], faults)
+    return _from_payload([field.path for field in fields], {}, faults)
 
 
-def _from_payload(paths: Iterable[str], derive: Callable[[Column], list[Column]]) -> Column:
-    """Parse each payload once and generate the columns that ``derive`` makes of the result.
+def _from_payload(
+    paths: Sequence[str],
+    verbatim: Mapping[str, Sequence[str]],
+    derive: Callable[[Column], list[Column]],
+) -> Column:
+    """Parse each payload once and generate the columns that ``derive`` makes of the paths' texts.
 
     As a projection, the parse would be copied into every filter that Catalyst pushes down, and
     the readers would swell the stage's generated method past what the JVM compiles. Inside a
     generator neither happens.
     """
-    parsed = json_text.parse(F.col("payload"), json_text.text_schema(paths))
-    return F.inline(F.transform(F.array(parsed), lambda fields: F.struct(*derive(fields))))
-
-
-def _text(parsed: Column, path: str) -> Column:
-    return reduce(operator.getitem, path.split("."), parsed)
+    read = json_text.read_texts(F.col("payload"), paths, verbatim)
+    return F.inline(F.transform(F.array(read), lambda texts: F.struct(*derive(texts))))

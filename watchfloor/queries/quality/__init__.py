@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.feeds import ALERTS, CASES, RUNS
-from watchfloor.operators import kpis, profiling, quality, records
+from watchfloor.feeds import ALERTS, CASES, RUNS, SYSTEMS, Feed
+from watchfloor.operators import extraction, kpis, profiling, quality, records
 from watchfloor.plans.analytics import ALERT_KPIS, ALERT_REVIEW, Analytics
 from watchfloor.sources import scratch
 
 log = logging.getLogger(__name__)
 
+EXTRACTED_PATHS = {
+    ALERTS: ("count", "handled", "threatDetails", "threatInfo.threatName"),
+    CASES: ("case_description", "owner.user_login", "modification_history"),
+    RUNS: ("execution_argument", "priority"),
+    SYSTEMS: ("monitoring_state", "retired_at"),
+}
+
 
 def check_system_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of alert facts, and of those whose host isn't in the inventory."""
@@ -129,6 +136,13 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.payload_field_profile(raw)
 
 
+def extract_payload_values(
+    spark: SparkSession, data_dir: str, paths: Mapping[Feed, Sequence[str]] = EXTRACTED_PATHS
+) -> DataFrame:
+    """Payload values by their paths, with their JSON types, whether or not they are staged."""
+    return extraction.extract_payload_values(Analytics.over(spark, data_dir).raw(), paths)
+
+
 def lookup_payloads(
     spark: SparkSession,
     data_dir: str,
