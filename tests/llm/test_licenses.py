@@ -8,7 +8,10 @@ import pytest
 from tests.compare import assert_rows, by_key
 from tests.llm import corpus
 from watchfloor.llm import queries
-from watchfloor.llm.licenses import PHRASES, TEMPLATES, match_templates, scan_licenses
+from watchfloor.llm.licenses import PHRASES, match_templates, scan_licenses
+from watchfloor.llm.notices import NOTICES
+
+TEMPLATES = {notice.text: notice.label for notice in NOTICES}
 
 
 def split(text):
@@ -26,8 +29,15 @@ def brute_force_matches(text, templates, threshold):
                 yield start, label, template, len(shared) / len(wanted[template])
 
 
+def names_in_block(words, start):
+    names = sorted((split(notice.name), notice.label) for notice in NOTICES)
+    for at in range(start, start + 2 * max(len(split(template)) for template in TEMPLATES)):
+        yield from [label for name, label in names if words[at : at + len(name)] == name][-1:]
+
+
 def brute_force_report(doc_id, text):
-    words, matches = split(text), list(brute_force_matches(text, TEMPLATES, 0.85))
+    words, matches = split(text), brute_force_matches(text, TEMPLATES, 0.85)
+    matches = [match for match in matches if match[1] in names_in_block(words, match[0])]
     places = {
         at: label
         for phrase, label in PHRASES.items()
@@ -71,6 +81,19 @@ def test_a_rewrapped_and_edited_notice_is_found_anywhere_in_a_text(spark):
     assert set(found.values()) == {("bsd",)}
 
 
+def test_a_notice_gets_its_own_license_and_no_other(spark):
+    expected = {
+        "Licensed under the Mozilla Public License, Version 2.0": ("mpl",),
+        "Licensed under the Eclipse Public License, Version 2.0": ("epl",),
+        "Licensed under the GNU Lesser General Public License": ("lgpl",),
+        # Made up: a license that the catalogue doesn't know.
+        "Licensed under the Walrus Public License, Version 2.0": (),
+    } | {notice.text: (notice.label,) for notice in NOTICES}
+    docs = corpus.documents(spark, enumerate(expected))
+    found = by_key(scan_licenses(docs, phrases={}), "doc_id", "labels")
+    assert {text: found[number] for number, text in enumerate(expected)} == expected
+
+
 def test_the_report_of_odd_rows_matches_brute_force(spark, tmp_path):
     rows = corpus.odd_rows(5000) + [
         (1, "MIT license; CC-BY cc by. GNU general\npublic LICENSE"),

@@ -9,12 +9,14 @@ an overlap of n words
 * shares a word that is before the last n - 1 on both sides (prefix filter), and
 * has n - 1 more words on both sides after the first shared one (positional filter).
 
-Only the templates are broadcast and no text is shuffled. Everything runs in Spark's own
-expressions.
+Notices of different licenses share most of their words, so a match gives a label only if the block
+also has that license's own name. Only the templates are broadcast and no text is shuffled.
+Everything runs in Spark's own expressions.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import string
@@ -24,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.llm import columns
+from watchfloor.llm.notices import NOTICES, Notice
+from watchfloor.sources import scratch
 
 # A word, once A to Z have been lower-cased: digits, small letters and anything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -36,32 +40,10 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Sentences from the standard notices of public licenses, and their labels.
-TEMPLATES = {
-    "GNU Affero General Public License": "agpl",
-    "All rights reserved": "all-rights-reserved",
-    "Licensed under the Apache License, Version 2.0": "apache",
-    "Redistribution and use in source and binary forms, with or without modification,"
-    " are permitted provided that the following conditions are met": "bsd",
-    "Creative Commons Attribution License": "cc-by",
-    "Licensed under CC BY": "cc-by",
-    "Creative Commons Attribution-NonCommercial": "cc-by-nc",
-    "Licensed under CC BY-NC": "cc-by-nc",
-    "Creative Commons Attribution-ShareAlike": "cc-by-sa",
-    "Licensed under CC BY-SA": "cc-by-sa",
-    "CC0 1.0 Universal Public Domain Dedication": "cc0",
-    "Licensed under the GNU General Public License": "gpl",
-    "This program is free software: you can redistribute it and/or modify it"
-    " under the terms of the GNU General Public License": "gpl",
-    "Permission to use, copy, modify, and/or distribute this software for any purpose"
-    " with or without fee is hereby granted": "isc",
-    "GNU Lesser General Public License": "lgpl",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy"
-    " of this software and associated documentation files": "mit",
-    "Released under the MIT License": "mit",
-    "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
-    "This is free and unencumbered software released into the public domain": "unlicense",
-}
+_INDEX = (
+    "array<struct<word: string, place: int, template: string, label: string,"
+    " wanted: array<string>, needed: int>>"
+)
 
 
 def _split(text: str) -> list[str]:
@@ -77,11 +59,22 @@ def _words() -> Column:
     return columns.matches(folded, _WORD)
 
 
-def _rarest_first(docs: DataFrame, vocabulary: set[str]) -> list[str]:
-    """The templates' words by their frequency in the whole corpus, at one row per word."""
-    words = docs.select(F.explode(_words()).alias("word"))
-    counts = words.where(F.col("word").isin(sorted(vocabulary))).groupBy("word").count()
-    frequency = dict(counts.collect())
+def _constant(value: object, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def _vocabulary(templates: Mapping[str, str]) -> list[str]:
+    return sorted({word for template in templates for word in _split(template)})
+
+
+def _among(words: Column, vocabulary: Sequence[str]) -> Column:
+    """The words of a vocabulary that occur among some others, in the vocabulary's order."""
+    return F.array_intersect(_constant(vocabulary, "array<string>"), words)
+
+
+def _rarest_first(held: DataFrame, vocabulary: Sequence[str]) -> list[str]:
+    """The templates' words by how many of all documents have ``held`` them, at one row per word."""
+    frequency = dict(held.select(F.explode("held").alias("word")).groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
 
 
@@ -91,20 +84,24 @@ def _blocks(docs: DataFrame, order: Sequence[str], stride: int) -> DataFrame:
     def cut(words: Column) -> Column:
         last = F.greatest(F.size(words) - stride - 1, F.lit(0))
         starts = F.sequence(F.lit(0), last, F.lit(stride))
-        return F.transform(
-            starts, lambda at: F.array_intersect(F.lit(order), F.slice(words, at + 1, 2 * stride))
-        )
+        return F.transform(starts, lambda at: _among(F.slice(words, at + 1, 2 * stride), order))
 
     keyed = docs.select(F.explode(F.array(columns.row_key())).alias("key"), "text")
     blocks = keyed.select("key", F.posexplode(columns.let(_words(), cut)).alias("block", "held"))
     return blocks.select("key", (F.col("block") * stride).cast("long").alias("first_word"), "held")
 
 
-def _matches(docs: DataFrame, templates: Mapping[str, str], threshold: float) -> DataFrame:
+def _stride(templates: Mapping[str, str]) -> int:
+    return max(len(_split(template)) for template in templates)
+
+
+def _matches(
+    docs: DataFrame, held: DataFrame, templates: Mapping[str, str], threshold: float
+) -> DataFrame:
     words = {template: _split(template) for template in templates}
     if not (0 < threshold <= 1 and words and all(words.values())):
         raise ValueError("The threshold must be above 0 and at most 1, and templates have words")
-    order = _rarest_first(docs, set().union(*words.values()))
+    order = _rarest_first(held, _vocabulary(templates))
 
     prefixes, overlaps = [], []
     for template, label in templates.items():
@@ -112,16 +109,16 @@ def _matches(docs: DataFrame, templates: Mapping[str, str], threshold: float) ->
         needed = max(1, math.ceil(round(threshold * len(wanted), 9)))
         overlaps.append(needed)
         for place, word in enumerate(wanted[: len(wanted) - needed + 1]):
-            prefixes.append(F.struct(*map(F.lit, (word, place, template, label, wanted, needed))))
-    index = docs.sparkSession.range(1, numPartitions=1).select(
-        F.inline(F.array(*prefixes)).alias("word", "place", "template", "label", "wanted", "needed")
-    )
+            own = {"template": template, "label": label, "wanted": wanted, "needed": needed}
+            prefixes.append({"word": word, "place": place, **own})
+    one_row = docs.sparkSession.range(1, numPartitions=1)
+    index = one_row.select(F.inline(_constant(prefixes, _INDEX)))
 
     held, wanted, needed = F.size("held"), F.size("wanted"), F.col("needed")
     prefix = F.slice("held", 1, held - min(overlaps) + 1)
     shared = F.array_intersect("held", "wanted")
     return (
-        _blocks(docs, order, max(map(len, words.values())))
+        _blocks(docs, order, _stride(templates))
         .where(held >= min(overlaps))
         .select("*", F.posexplode(prefix).alias("at", "word"))
         .join(F.broadcast(index), "word")
@@ -134,64 +131,83 @@ def _matches(docs: DataFrame, templates: Mapping[str, str], threshold: float) ->
 
 
 def match_templates(
-    docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, threshold: float = 0.85
+    docs: DataFrame, templates: Mapping[str, str], threshold: float = 0.85
 ) -> DataFrame:
     """Every pair of a block and a template in which the block has ``threshold`` of its words.
 
-    Blocks are twice as long as the longest template and overlap by half, so every notice lies
-    whole in one. Returns ``doc_id``, the block's ``first_word`` (from 0), the ``label``, the
+    ``templates`` map texts to labels. Blocks are twice as long as the longest of them and overlap
+    by half, so every notice lies whole in one.
+
+    Returns ``doc_id``, the block's ``first_word`` (from 0), the ``label``, the
     ``template`` and the share of its words as ``score``.
     """
-    return _matches(docs, templates, threshold).select("key.doc_id", "*").drop("key")
+    held = docs.select(_among(_words(), _vocabulary(templates)).alias("held"))
+    return _matches(docs, held, templates, threshold).select("key.doc_id", "*").drop("key")
 
 
 def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:
-    """The number of words, and each place where a phrase begins with the phrase's label."""
-    split = [(_split(phrase), label) for phrase, label in phrases.items()]
+    """Each ``word`` at which some phrases begin, with the ``label`` of the longest of them."""
+    split = [{"words": _split(phrase), "label": label} for phrase, label in phrases.items()]
+    longest_first = _constant(
+        sorted(split, key=lambda phrase: -len(phrase["words"])),
+        "array<struct<words: array<string>, label: string>>",
+    )
 
     def starting(at: Column) -> Column:
-        found = (
-            F.when(F.slice(words, at + 1, len(phrase)) == F.lit(phrase), F.struct(at, F.lit(label)))
-            for phrase, label in split
+        found = F.filter(
+            longest_first, lambda it: F.slice(words, at + 1, F.size(it["words"])) == it["words"]
         )
-        return F.array_compact(F.array(*found).cast("array<struct<word: long, label: string>>"))
+        return F.struct(at.cast("long").alias("word"), F.get(found, 0)["label"].alias("label"))
 
-    openers = [phrase[0] for phrase, _ in split]
+    openers = sorted({phrase["words"][0] for phrase in split})
     places = F.transform(words, lambda word, at: F.when(word.isin(openers), starting(at)))
-    return F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.flatten(F.array_compact(places)).alias("mentions"),
-    )
+    return F.filter(places, lambda place: place["label"].isNotNull())
 
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Mapping[str, str] = TEMPLATES,
+    notices: Sequence[Notice] = NOTICES,
     threshold: float = 0.85,
     phrases: Mapping[str, str] = PHRASES,
 ) -> DataFrame:
     """One row per document, with the licenses that it names or whose notices it carries.
 
+    It carries a notice if ``match_templates`` pairs that with a block in which a name of the same
+    license begins. A name doesn't count where it is only the beginning of a longer one.
+
     Returns ``doc_id``, ``n_words``, the ``mentions`` of ``phrases`` (the ``word`` at which each
-    begins, and its ``label``), the sorted ``labels`` of those and of ``match_templates``, and the
-    best match's ``score``, 0 without any. A null or empty text has no words, and each row is judged
-    by its own text, whatever its id.
+    begins, and its ``label``), the sorted ``labels`` of those and of the notices, and the best
+    notice's ``score``, 0 without any. A null or empty text has no words, and each row is judged by
+    its own text, whatever its id.
     """
-    notices = (
-        _matches(docs, templates, threshold)
-        .groupBy("key")
-        .agg(F.collect_set("label").alias("noticed"), F.max("score").alias("score"))
+    templates = {notice.text: notice.label for notice in notices}
+
+    def survey(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            _mentions(words, phrases).alias("mentions"),
+            _mentions(words, {notice.name: notice.label for notice in notices}).alias("names"),
+            _among(words, _vocabulary(templates)).alias("held"),
+        )
+
+    def is_named(match: Column) -> Column:
+        block = match["first_word"], match["first_word"] + 2 * _stride(templates) - 1
+        return F.exists("names", lambda it: (it.label == match.label) & it.word.between(*block))
+
+    surveyed = scratch.spool(
+        docs.select(columns.row_key(), F.inline(F.transform(F.array(_words()), survey)))
     )
-    mentions = F.transform(F.array(_words()), lambda words: _mentions(words, phrases))
-    labels = F.array_union("mentions.label", F.coalesce("noticed", F.array()))
+    matched = F.collect_set(F.struct("first_word", "label", "score")).alias("matches")
+    matches = _matches(docs, surveyed, templates, threshold).groupBy("key").agg(matched)
+    labels = F.array_union("mentions.label", F.coalesce("carried.label", F.array()))
     return (
-        docs.select(columns.row_key(), F.inline(mentions))
-        .join(notices, "key", "left")
+        surveyed.join(matches, "key", "left")
+        .withColumn("carried", F.filter("matches", is_named))
         .select(
             "key.doc_id",
             "n_words",
             "mentions",
             F.sort_array(labels).alias("labels"),
-            F.coalesce("score", F.lit(0.0)).alias("score"),
+            F.coalesce(F.array_max("carried.score"), F.lit(0.0)).alias("score"),
         )
     )
