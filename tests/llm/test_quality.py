@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_rows, by_key, rows_of
 from tests.llm import corpus
 from watchfloor.llm import mcd, queries
-from watchfloor.llm.quality import QualityRules, drop_low_quality, judge_quality
+from watchfloor.llm.quality import drop_low_quality, judge_quality
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -26,6 +26,48 @@ def brute_force(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def numpy_mcd(points, floors):
+    """The reweighted estimate, by concentration steps that sort all points until none moves."""
+
+    def estimate(some, share):
+        widening = share / mcd.chi_square_cdf(mcd.chi_square_quantile(share, 6), 8)
+        centred = some - some.mean(axis=0)
+        return some.mean(axis=0), widening * centred.T @ centred / len(some) + np.diag(floors**2)
+
+    found = []
+    for guess in (estimate(points, 1.0), (np.median(points, axis=0), np.diag(floors**2))):
+        for _ in range(30):
+            nearest = np.argsort(squared_distances(points, *guess))[: -(-3 * len(points) // 4)]
+            guess = estimate(points[nearest], 0.75)
+        found.append(guess)
+    best = min(found, key=lambda guess: np.linalg.det(guess[1]))
+    return estimate(points[squared_distances(points, *best) <= 14.449], 0.975)
+
+
+def squared_distances(points, centre, covariance):
+    return ((points - centre) @ np.linalg.inv(covariance) * (points - centre)).sum(axis=1)
+
+
+def numpy_distances(docs):
+    parts = docs[["n_symbols", "n_capitals", "n_non_letters", "n_repeat_words", "n_dup_lines"]]
+    shares = parts.to_numpy() / docs[["word_chars"] * 3 + ["n_words", "n_lines"]].to_numpy()
+    points = np.column_stack([np.log(docs.word_chars / docs.n_words), np.arcsin(shares**0.5)])
+    floors, distances = np.array([0.08, 0.04, 0.05, 0.06, 0.2, 0.3]), np.zeros(len(docs))
+    of_corpus = numpy_mcd(points, floors)
+    for lang, in_language in docs.groupby("lang").indices.items():
+        of_language = numpy_mcd(points[in_language], floors)
+        for source in docs.source.iloc[in_language].unique():
+            own = np.flatnonzero((docs.lang == lang) & (docs.source == source))
+            first, second = (n / (n + 100) for n in (len(own), len(in_language) - len(own)))
+            weights = first, (1 - first) * second, (1 - first) * (1 - second)
+            mixed = list(zip(weights, (numpy_mcd(points[own], floors), of_language, of_corpus)))
+            centre = sum(weight * mean for weight, (mean, _) in mixed)
+            squares = sum(weight * (it + np.outer(mean, mean)) for weight, (mean, it) in mixed)
+            spread = squares - np.outer(centre, centre)
+            distances[own] = squared_distances(points[own], centre, spread) ** 0.5
+    return distances
+
+
 def test_chi_square_quantiles_match_published_tables():
     assert mcd.chi_square_quantile(0.975, 6) == pytest.approx(14.449, abs=1e-3)
     assert mcd.chi_square_quantile(0.95, 1) == pytest.approx(3.841, abs=1e-3)
@@ -39,9 +81,9 @@ def test_a_cluster_of_outliers_does_not_move_the_estimate(spark):
         stray = draw.normal([centre + 5, centre - 5, centre], 0.3, (800, 3))
         rows += [(group, point) for point in np.vstack([sound, stray]).tolist()]
     points = spark.createDataFrame(rows, "group string, point array<double>")
-    fitted = by_key(mcd.fit(points, [0.01] * 3, min_points=10), "group", "centre", "precision")
+    fitted = by_key(mcd.fit(points, [0.01] * 3), "group", "centre", "precision")
 
-    assert set(fitted) == {"near", "far", "constant"}
+    assert set(fitted) == {"near", "far", "constant", "few"}
     assert fitted["constant"][1][::4] == pytest.approx([1e4] * 3)
     for group, centre in (("near", 0), ("far", 50)):
         assert fitted[group][0] == pytest.approx([centre] * 3, abs=0.12)
@@ -65,15 +107,26 @@ def test_documents_are_held_against_their_own_language_and_source(spark, without
 
     sound = [(n, corpus.prose(n, 60 + n), "en", "web") for n in range(200)]
     sound += [(300 + n, shouted(n), "en", "telex") for n in range(25)]
-    sound += [(400, corpus.prose(400, 90), "en", None), (401, shouted(401), "xx", "web")]
+    sound += [(400, corpus.prose(400, 90), "en", None)]
+    sound += [(410 + n, corpus.prose(410 + n, 120), "ten", "web") for n in range(9)]
     junk = [(500 + n, shouted(n), "en", "web") for n in range(20)]
     junk += [(600, corpus.prose(600, 90).replace(" ", " | ")), (601, shouted(1), "en", "tiny")]
+    junk += [(602, shouted(602), "ten", "web"), (603, shouted(603), "lone", "web")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, sound + junk + sound[:1]))
-    kept = drop_low_quality(docs, QualityRules(min_peers=25))
+    kept = drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text", "lang", "source"), sound + sound[:1])
 
 
+def test_distances_and_verdicts_match_a_numpy_version(spark, sample_dir):
+    judged = judge_quality(queries.read_table(spark, sample_dir, "documents"))
+    judged = judged.where("NOT base_failed").toPandas()
+    expected = numpy_distances(judged)
+    assert np.allclose(judged.distance, expected, rtol=0.03, atol=0.03)
+    assert (judged.kept == (expected**2 <= mcd.chi_square_quantile(1 - 1e-6, 6))).all()
+    assert 0 < (~judged.kept).sum() < len(judged) / 5
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_quality(corpus.documents(spark, [])).count() == 0
 

@@ -110,16 +110,17 @@ def _estimates(sums: DataFrame, floors: Sequence[float], share: float) -> DataFr
     return sums.selectExpr(
         *(f"`{name}`" for name in sums.columns if name not in _moments(size)),
         f"array({', '.join(f's{i} / n' for i in range(size))}) AS centre",
+        f"{covariance} AS covariance",
         f"inline(array({_inverted(covariance, size)}))",
     )
 
 
-def _starts(points: DataFrame, floors: Sequence[float], min_points: int) -> DataFrame:
+def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Two first estimates per group: the classical one, and a ball around the medians."""
     size = len(floors)
     medians = F.array(*(F.median(F.col("point")[i]) for i in range(size))).alias("medians")
     sums = points.groupBy("group").agg(medians, *_sums(_moments(size)))
-    large = sums.withColumn("points", F.col("n")).where(F.col("points") >= min_points)
+    sums = sums.withColumn("points", F.col("n"))
     ball = F.lit([floors[i] ** -2.0 if i == j else 0.0 for i in range(size) for j in range(size)])
     around_medians = F.col("medians").alias("centre"), ball.alias("precision")
     both = F.array(
@@ -127,7 +128,7 @@ def _starts(points: DataFrame, floors: Sequence[float], min_points: int) -> Data
         F.struct(F.lit(1).alias("start"), *around_medians),
     )
     unknown = F.lit(math.inf).alias("log_det"), F.lit(False).alias("settled")
-    return _estimates(large, floors, 1.0).select("group", "points", F.inline(both), *unknown)
+    return _estimates(sums, floors, 1.0).select("group", "points", F.inline(both), *unknown)
 
 
 def _concentrate(
@@ -148,7 +149,7 @@ def _concentrate(
     part = F.least((F.ceil(F.col("points") * support) - nearer) / F.col("n"), F.lit(1.0))
     taken = bands.withColumn("part", part).where("part > 0")
     sums = taken.groupBy(*keys).agg(*_sums({name: f"part * {name}" for name in moments}))
-    return _estimates(sums, floors, support)
+    return _estimates(sums, floors, support).drop("covariance")
 
 
 @scratch.spooled
@@ -157,15 +158,13 @@ def fit(
     floors: Sequence[float],
     *,
     support: float = 0.75,
-    min_points: int = 1,
     tolerance: float = 0.01,
 ) -> DataFrame:
-    """The robust ``centre`` and flat ``precision`` matrix of each ``group`` of points.
+    """Each ``group``'s robust ``centre``, flat ``covariance`` and ``precision``, and ``points``.
 
     A ``point`` is an array of finite numbers, one for each of the ``floors``: the smallest
-    deviations that an estimate may have. Up to ``1 - support`` of a group can be outliers. Groups
-    with fewer than ``min_points`` get no estimate. A start is followed until a step lowers the
-    logarithm of its determinant by less than ``tolerance``.
+    deviations that an estimate may have. Up to ``1 - support`` of a group can be outliers. A start
+    is followed until a step lowers the logarithm of its determinant by less than ``tolerance``.
     """
     if min(*floors, tolerance) <= 0 or not 0.5 <= support <= 1:
         raise ValueError("Floors and tolerance must be positive, and the support from 0.5 to 1")
@@ -174,7 +173,7 @@ def fit(
     points = scratch.spool(points.select("group", F.array(*rounded).alias("point")))
 
     moving = F.count_if(~F.col("settled"))
-    starts = _starts(points, floors, min_points)
+    starts = _starts(points, floors)
     estimates, state = scratch.measure(starts, scratch.spool, moving=moving)
     while state["moving"]:
         stepped = _concentrate(points, estimates.where("NOT settled"), floors, support)
@@ -184,9 +183,22 @@ def fit(
             stepped.unionByName(estimates.where("settled")), scratch.spool, moving=moving
         )
 
-    tightest = F.min(F.struct("log_det", "start", "centre", "precision")).alias("best")
+    tightest = F.min(F.struct("log_det", "start", "centre", "precision", "points")).alias("best")
     best = scratch.spool(estimates.groupBy("group").agg(tightest).select("group", "best.*"))
     inside = squared_distance(size) <= chi_square_quantile(_REWEIGHTED_SHARE, size)
-    sums = points.join(best, "group").where(inside).groupBy(_apart_from_join("group"))
+    sums = points.join(best, "group").where(inside).groupBy(_apart_from_join("group", "points"))
     reweighted = _estimates(sums.agg(*_sums(_moments(size))), floors, _REWEIGHTED_SHARE)
-    return reweighted.select("of.group", "centre", "precision")
+    return reweighted.select("of.*", "centre", "covariance", "precision")
+
+
+def mix(estimates: DataFrame, dimensions: int) -> DataFrame:
+    """The ``centre`` and ``precision`` of the mixture of each ``group``'s estimates by ``weight``.
+
+    The mixture is wider in the directions in which their centres disagree.
+    """
+    terms = {"n": "weight", **{f"s{i}": f"weight * centre[{i}]" for i in range(dimensions)}}
+    for i, j in _pairs(dimensions):
+        square = f"covariance[{i * dimensions + j}] + centre[{i}] * centre[{j}]"
+        terms[f"s{i}_{j}"] = f"weight * ({square})"
+    mixed = _estimates(estimates.groupBy("group").agg(*_sums(terms)), [0] * dimensions, 1.0)
+    return mixed.select("group", "centre", "precision")

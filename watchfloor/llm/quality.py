@@ -2,7 +2,8 @@
 
 Each document gets a vector of text statistics, transformed so that sound documents scatter about
 evenly. Its peers are the documents of the same language and source. Their centre and covariance
-are estimated robustly, and a document that is too far away by Mahalanobis distance is rejected.
+are estimated robustly, and a document that is too far away by Mahalanobis distance is rejected. The
+fewer the peers, the more their estimate leans on those of the language and of the whole corpus.
 Everything runs in Spark's own expressions.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.llm import columns, mcd
@@ -19,6 +20,8 @@ from watchfloor.sources import scratch
 
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WORDS = 3
+_SOURCE, _LANGUAGE, _CORPUS = range(3)
+_LEVELS = _SOURCE, _LANGUAGE, _CORPUS
 
 # The shares in a document's vector, as (part, whole, floor). The floor is the deviation that is
 # harmless on the arcsine scale however alike the peers are, since in most of them a share may be
@@ -38,16 +41,18 @@ _FLOORS = (_WORD_LENGTH_FLOOR, *(floor for _, _, floor in _SHARES))
 class QualityRules:
     """The limits that a document has to meet.
 
-    ``outlier_chance`` is the share of normally distributed peers that would be rejected. A source
-    with fewer than ``min_peers`` documents in a language is held against the whole language, and a
-    language with fewer only against the fixed rules. Up to ``1 - support`` of the peers can be bad
-    without shifting the estimate.
+    ``outlier_chance`` is the share of normally distributed peers that would be rejected. Up to
+    ``1 - support`` of the peers can be bad without shifting the estimate.
+
+    The estimate of n peers has the weight ``n / (n + prior_peers)``. The language's takes its share
+    of the rest in the same way, by its documents of other sources, and the corpus's what is left.
+    So one or two odd documents can't vouch for themselves, and a larger source sets its own norm.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     outlier_chance: float = 1e-6
-    min_peers: int = 50
+    prior_peers: int = 100
     support: float = 0.75
 
 
@@ -115,9 +120,28 @@ def _point() -> Column:
     return F.array(length, *shares).alias("point")
 
 
-def _group(whole_language: bool) -> Column:
-    source = F.lit(None).cast("string") if whole_language else F.col("source")
-    return F.struct("lang", source.alias("source"), F.lit(whole_language).alias("whole_language"))
+def _group(level: int, of: str = "") -> Column:
+    """The group at one of the ``_LEVELS`` for a row's language and source, or those of a struct."""
+    lang = F.when(F.lit(level <= _LANGUAGE), F.col(f"{of}lang")).alias("lang")
+    source = F.when(F.lit(level == _SOURCE), F.col(f"{of}source")).alias("source")
+    return F.struct(lang, source, F.lit(level).alias("level"))
+
+
+def _groups(of: str = "") -> Column:
+    return F.explode(F.array(*(_group(level, of) for level in _LEVELS))).alias("group")
+
+
+def _shrunk(estimates: DataFrame, prior_peers: int) -> DataFrame:
+    """Each source's estimate mixed with its language's and the corpus's."""
+    level, own = F.col("group.level"), F.col("own_points")
+    sources = estimates.where(level == _SOURCE).select("group", "points").toDF("own", "own_points")
+    lineage = sources.select("*", _groups("own.")).join(estimates, "group")
+    in_language = F.max(F.when(level == _LANGUAGE, F.col("points"))).over(Window.partitionBy("own"))
+    beyond_source = prior_peers / (own + prior_peers)
+    beyond_language = beyond_source * prior_peers / (in_language - own + prior_peers)
+    weights = F.array(1 - beyond_source, beyond_source - beyond_language, beyond_language)
+    weighted = lineage.withColumns({"group": F.col("own"), "weight": weights[level]})
+    return mcd.mix(weighted, len(_FLOORS))
 
 
 @scratch.spooled
@@ -130,22 +154,17 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measured = docs.select(key, *peers, text_statistics(columns.text()))
     judged = scratch.spool(measured.withColumn("base_failed", failed))
 
-    groups = F.explode(F.array(_group(False), _group(True))).alias("group")
-    points = judged.where("NOT base_failed").select(groups, _point())
-    estimates = mcd.fit(points, _FLOORS, support=rules.support, min_points=rules.min_peers)
+    points = judged.where("NOT base_failed").select(_groups(), _point())
+    estimates = _shrunk(mcd.fit(points, _FLOORS, support=rules.support), rules.prior_peers)
 
-    judged = judged.select("*", _point(), F.lit(None).cast("double").alias("distance"))
+    placed = judged.select("*", _point(), _group(_SOURCE).alias("group"))
     distance = F.when(~F.col("base_failed"), F.sqrt(F.abs(mcd.squared_distance(len(_FLOORS)))))
-    for whole_language in (False, True):
-        judged = (
-            judged.withColumn("group", _group(whole_language))
-            .join(estimates, "group", "left")
-            .withColumn("distance", F.coalesce("distance", distance))
-            .drop(*estimates.columns)
-        )
     cutoff = mcd.chi_square_quantile(1 - rules.outlier_chance, len(_FLOORS)) ** 0.5
-    typical = F.col("distance").isNull() | (F.col("distance") <= cutoff)
-    return judged.drop("point").withColumn("kept", ~F.col("base_failed") & typical)
+    return (
+        placed.join(scratch.spool(estimates), "group", "left")
+        .select(*judged.columns, distance.alias("distance"))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
+    )
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -153,9 +172,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Returns those two, ``doc_id``, the counts of ``text_statistics``, ``base_failed`` (too few words
     or too many repeated ones), the ``distance`` from its peers and ``kept``. A null or empty text
-    fails the fixed rules. Documents that fail them are no one's peers and have a null distance,
-    as have those with too few peers. A null language or source is one of its own, and each of some
-    repeated rows counts as a peer.
+    fails the fixed rules. Documents that fail them are no one's peers and have a null distance.
+    A null language or source is one of its own, and each of some repeated rows counts as a peer.
     """
     return _judge(docs, rules).select("key.doc_id", "*").drop("key")
 
