@@ -6,6 +6,7 @@ from itertools import zip_longest
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm import corpus
@@ -75,11 +76,21 @@ def test_integer_scores_beyond_the_precision_of_doubles_are_exact(spark):
     assert_rows(top_k(table(spark, rows[:1]), table(spark, rows), 1), [(0, 1, 2, 2**62 + 2)])
 
 
+def test_a_finite_vector_too_large_to_square_is_an_error(spark):
+    vectors = table(spark, [(1, [1.0]), (2, [1e200])], "double")
+    with pytest.raises(PySparkException, match="too large to square"):
+        top_k(vectors, vectors).collect()
+
+
 def test_an_empty_side_finds_nothing(spark):
     some, none = table(spark, [(1, [1, 2, 3])]), table(spark, [])
     assert top_k(some, none).count() == top_k(none, some).count() == 0
 
 
-def test_the_report_matches_its_sql(spark, sample_dir):
+def test_the_report_matches_its_sql_and_brute_force(spark, sample_dir):
     found = queries.similar_vectors(spark, sample_dir)
     assert_matches_sql(found, queries.SIMILAR_VECTORS_SQL, sample_dir)
+    stored = queries.read_table(spark, sample_dir, "embeddings").collect()
+    rows = [(row.vec_id, [math.floor(64 * x) for x in row.embedding]) for row in stored]
+    asking = [row for row in rows if row[0] % 20 == 0]
+    assert_rows(found, brute_force(asking, rows, 20, "inner_product"))

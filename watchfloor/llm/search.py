@@ -34,6 +34,7 @@ _ROUNDING = 1e-9
 _QUERIES_PER_PASS = 32
 # Doubles hold every sum that arises between integer vectors with squared norms below this.
 _SMALL_NORM = 2**50
+_LARGEST_COMPONENT = 1e150
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -50,6 +51,8 @@ class Block:
         table = table.sort_by("vec_id")
         values = pc.list_flatten(table["embedding"]).to_numpy()
         lengths = pc.list_value_length(table["embedding"]).to_numpy()
+        if np.abs(values).max(initial=0) > _LARGEST_COMPONENT:
+            raise ValueError("A vector has a component too large to square")
         self.ids = table["vec_id"].to_numpy()
         self.vectors = np.zeros((len(table), width), values.dtype)
         self.vectors[np.arange(width) < lengths[:, None]] = values
@@ -135,7 +138,7 @@ def _search(queries: Block, candidates: Block, k: int, by_distance: bool) -> pa.
 
 def _usable(vectors: DataFrame, kind: str) -> DataFrame:
     embedding = F.col("embedding").cast(f"array<{kind}>")
-    finite = F.forall(embedding, lambda value: value.cast("double").between(-1e150, 1e150))
+    finite = F.forall(embedding, lambda value: F.abs(value.cast("double")) < math.inf)
     named = vectors.where(F.col("vec_id").isNotNull() & finite)
     return named.select(F.col("vec_id").cast("long"), embedding.alias("embedding"))
 
@@ -170,8 +173,9 @@ def top_k(
     Integer vectors get exact integer scores, and one that exceeds 64 bits is an error.
 
     A row takes no part if its id, its vector or a component is null, or if a component is not
-    finite or too large to square. Shorter vectors, empty ones too, are padded with zeros. A
-    repeated candidate can be found twice, and queries that share an id share one ranking.
+    finite. A finite one too large to square is an error. Shorter vectors, empty ones too, are
+    padded with zeros. A repeated candidate can be found twice, and queries that share an id share
+    one ranking.
     """
     if k < 1 or metric not in ("inner_product", "squared_distance"):
         raise ValueError("k must be positive and the metric inner_product or squared_distance")
