@@ -74,10 +74,12 @@ def with_rare_findings(docs: DataFrame, key: Column, findings: DataFrame) -> Dat
 def rewritten(found: DataFrame, new_text: Column) -> DataFrame:
     """The documents in ``row`` with a new text where it isn't null, and ``n_chars`` to match."""
     fields = found.schema["row"].dataType
-    row = F.col("row").withField("text", F.coalesce("new_text", "row.text"))
-    if "n_chars" in fields.names:
-        length = F.length("new_text").cast(fields["n_chars"].dataType)
-        row = row.withField("n_chars", F.coalesce(length, F.col("row.n_chars")))
+
+    def edited(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        if "n_chars" in fields.names:
+            row = row.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
+        return F.when(text.isNull(), F.col("row")).otherwise(row)
+
     # A generator keeps the new text from being computed once for each field that uses it.
-    edited = found.select("row", F.explode(F.array(new_text)).alias("new_text"))
-    return edited.select(row.alias("row")).select("row.*")
+    return found.select(F.inline(F.transform(F.array(new_text), edited)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from watchfloor.llm import columns, trigrams
 from watchfloor.llm.columns import let
 
+_CHUNK = 512
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 
 
@@ -120,20 +121,19 @@ def find_secrets(
 
 
 def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
-    def visible(letters: Column) -> Column:
+    def visible(chunks: Column) -> Column:
+        def between(first: Column, end: Column) -> Column:
+            # A substring of the whole text would count its code points anew for every gap.
+            skipped, needed = ((it / _CHUNK).cast("int") for it in (first, end - first))
+            near = F.array_join(F.slice(chunks, skipped + 1, needed + 2), "")
+            return F.when(first <= end, F.substring(near, first % _CHUNK + 1, end - first))
+
         # With starts and ends sorted apart, a start at or past the end before it leaves a gap.
         ends = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
-        starts = F.concat(spans["start"], F.array(F.size(letters)))
-        gaps = F.zip_with(
-            ends,
-            starts,
-            lambda end, start: F.when(
-                start >= end, F.array_join(F.slice(letters, end + 1, start - end), "")
-            ),
-        )
-        return F.array_join(gaps, placeholder)
+        starts = F.concat(spans["start"], F.array(F.length(text)))
+        return F.array_join(F.zip_with(ends, starts, between), placeholder)
 
-    return let(F.split(text, ""), visible)
+    return let(columns.matches(text, f"(?s).{{1,{_CHUNK}}}+"), visible)
 
 
 def redact_secrets(
@@ -142,7 +142,10 @@ def redact_secrets(
     index: DataFrame | None = None,
     placeholder: str = "[REDACTED]",
 ) -> DataFrame:
-    """All documents, with a placeholder for each span of ``find_secrets`` or overlapping spans."""
+    """All documents, with a placeholder for each span of ``find_secrets`` or overlapping spans.
+
+    A text of any length is redacted whole, and a null one stays null. Repeated rows stay repeated.
+    """
     spans = F.col("spans")
     redacted = F.when(F.size(spans) > 0, _redacted(F.col("row.text"), spans, placeholder))
     return columns.rewritten(_scan(docs, rules, index), redacted)
