@@ -16,7 +16,7 @@ from watchfloor.llm import queries, sparse, tokens
 from watchfloor.llm.alignment import Aligner
 
 # Made up: special tokens' strings, the space mark, and text that neither tokenizer cuts evenly.
-AWKWARD = ["a <|endoftext|> <s></s> <unk> <0x41>", "has a ▁ mark", "  two\n\n\n  lines  ", "-" * 999]
+AWKWARD = ["a <|endoftext|> <s></s> <unk> <0x41>", "a ▁ mark", "  two\n\n\n  lines  ", "-" * 999]
 
 
 class BruteForce:
@@ -75,7 +75,7 @@ class BruteForce:
 
 @pytest.fixture(scope="module")
 def paths(tokenizer_dir):
-    return [tokens.tokenizer_file(it) for it in (queries.PACKING_TOKENIZER, queries.PIECE_TOKENIZER)]
+    return list(map(tokens.tokenizer_file, (queries.PACKING_TOKENIZER, queries.PIECE_TOKENIZER)))
 
 
 @pytest.fixture(scope="module")
@@ -118,8 +118,9 @@ def test_the_report_of_sample_and_odd_rows_matches_brute_force(
 def test_scores_are_the_same_when_pairs_are_joined(spark, aligner, brute_force, broadcast_pairs):
     rows = [(n % 7, corpus.prose(n % 9, 40)) for n in range(20)] + [(None, None)] * 2
     aligned = aligner.align(corpus.documents(spark, rows)).selectExpr("*", "'own' AS place")
-    scored = aligner.score(aligned, broadcast_pairs).select("doc_id", "n_best", "count_sum", "place")
-    assert_rows(scored, [(it[0], *it[5:7], "own") for it in brute_force.report(rows)])
+    scored = aligner.score(aligned, broadcast_pairs)
+    expected = [(it[0], *it[5:7], "own") for it in brute_force.report(rows)]
+    assert_rows(scored.select("doc_id", "n_best", "count_sum", "place"), expected)
 
 
 def test_overlaps_match_a_comparison_of_all_byte_ranges(spark, aligner, brute_force):

@@ -109,3 +109,15 @@ def test_empty_and_tiny_tables(spark, tmp_path, rows):
 def test_the_report_matches_its_sql(spark, sample_dir):
     found = queries.archived_pages(spark, sample_dir)
     assert_matches_sql(found, queries.ARCHIVED_PAGES_SQL, sample_dir)
+
+
+def test_the_report_revisits_equal_payloads_of_a_hundred_bytes(spark, tmp_path):
+    pages = {3: "é" * 50, 1: "é" * 50, 2: "x" * 99, 4: "x" * 99, 5: None}
+    stored = spark.createDataFrame([(n, None, html) for n, html in pages.items()], SCHEMA)
+    stored.coalesce(1).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for page_id, html in pages.items():
+        payload = (html or "").encode()
+        kind = ("revisit", 1) if page_id == 3 else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert_rows(queries.archived_pages(spark, str(tmp_path)), expected)
