@@ -81,3 +81,18 @@ def test_frequent_sets_stop_at_four_items_and_include_the_exact_threshold(spark,
         detections.frequent_detection_sets(spark, write(DataSet(alerts))),
         [(subset, 4, 0.005) for size in (2, 3, 4) for subset in combinations(items, size)],
     )
+
+
+def test_muting_takes_ten_verdicts_known_before_the_alert_and_within_ninety_days(spark, write):
+    # Without a review, these verdicts become known a day later, on 2 January.
+    verdicts = ["true_positive", *["false_positive"] * 9]
+    alerts = [sighting(f"old{n}", "2024-01-01", verdict=it) for n, it in enumerate(verdicts)]
+    alerts += [
+        sighting("too early", "2024-01-02"),
+        sighting("muted", "2024-01-02 00:00:00.000001"),
+        sighting("hidden", "2024-04-01", verdict="true_positive"),
+        sighting("forgotten", "2024-04-01 00:00:00.000001"),
+    ]
+    cases = [case(name, "b", case_soc_id="hidden") for name in ("one", "two")]
+    found = detections.backtest_alert_suppression(spark, write(DataSet(alerts + cases)))
+    assert [row[3:] for row in rows_of(found)] == [(12, 1, 0, 0, 0), (2, 1, 0, 1, 1)]

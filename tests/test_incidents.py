@@ -102,3 +102,49 @@ def test_an_open_incident_misses_its_target_once_that_has_passed(spark, write):
     folder = write(DataSet([worked(name, *span) for name, span in spans.items()]))
     result = incidents.resolution_target_attainment(spark, folder, {"medium": 2}, at("2024-01-02"))
     assert_rows(result, [(date(2024, 1, 1), "a", "medium", 1, 2, 1, 1 / 3)])
+
+
+def test_repeats_count_from_just_after_the_closing_to_exactly_thirty_days(spark, write):
+    def closed(name, origin):
+        history = trail(("2024-01-02", "ana", CLOSED))
+        return case(name, state_id=9, case_soc_id=origin, modification_history=history)
+
+    alerts = [
+        sighting("origin", "2024-01-03"),
+        sighting("at the closing", "2024-01-02"),
+        sighting("tie 2", "2024-01-04 12:00", verdict="true_positive"),
+        sighting("tie 10", "2024-01-04 12:00"),
+        sighting("last", "2024-02-01", verdict="true_positive"),
+        sighting("too late", "2024-02-01 00:00:00.000001", verdict="true_positive"),
+        sighting("other tenant", "2024-01-03", tenant="b"),
+    ]
+    folder = write(DataSet([*alerts, closed("again", "origin"), closed("once", "other tenant")]))
+    assert_rows(
+        incidents.incident_recurrence(spark, folder),
+        [
+            ("again", "a", "analyst", at("2024-01-02"), "tie 10", 60.0, 3, 2),
+            ("once", "a", "analyst", at("2024-01-02"), None, None, 0, 0),
+        ],
+    )
+
+
+def test_a_case_is_held_to_the_target_in_force_at_its_opening(spark, write):
+    def worked(name, opened, closed=None):
+        entries = [(opened, "ana", OPENED), *([(closed, "ana", CLOSED)] if closed else [])]
+        return case(name, modification_history=trail(*entries))
+
+    # Medium cases have 600 minutes from January and 60 from March.
+    cases = [
+        worked("before any target", "2023-12-31 23:59"),
+        worked("old target", "2024-02-29 23:59", "2024-03-01 09:59"),
+        worked("just in time", "2024-03-01", "2024-03-01 01:00"),
+        worked("just late", "2024-03-01", "2024-03-01 01:00:00.000001"),
+        worked("overdue", "2024-12-31 22:59"),
+        worked("due now", "2024-12-31 23:00"),
+    ]
+    found = incidents.agreed_target_attainment(spark, write(DataSet(cases)))
+    assert by_key(found, "metric_month", "met", "missed", "pending") == {
+        date(2024, 2, 1): (1, 0, 0),
+        date(2024, 3, 1): (1, 1, 0),
+        date(2024, 12, 1): (0, 1, 1),
+    }
