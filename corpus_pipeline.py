@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before has kept. Null, empty and short texts go in the first stage and
-repeated rows in the second. Other nulls and extra columns pass through to the last, and an empty
-table gives no sequences.
+repeated rows in the second. A text of any length is judged whole, and cut only by the last stage.
+Other nulls and extra columns pass through to that, and an empty table gives no sequences.
 
 As a script it runs ``publish``: ``spark-submit corpus_pipeline.py DATA ROOT [--run-id ID]``.
 """

@@ -94,16 +94,16 @@ def test_months_tenants_and_links_can_disappear(built, merge, worked_dir, withou
 
 def test_a_small_merge_writes_only_the_rows_it_affects(built, merge, awkward_dir):
     warehouse = built(awkward_dir)
-    before = warehouse.analytics.published()
+    loaded, before = warehouse.raw.published(), warehouse.analytics.published()
     raw = merge(warehouse, [delivery(1, "2025-01-02", sighting("new", "2024-05-01", "unlisted"))])
     after = refresh_analytics(warehouse)
 
-    assert [part.rows for part in raw.tables[ALERTS.name].parts] == [240, 1]
-    for name in ("stg_alerts", "fact_alerts"):
-        kept, added = after.tables[name].parts
-        assert [kept] == before.tables[name].parts and added.rows == 1
+    for name in (ALERTS.name, "stg_alerts", "fact_alerts"):
+        earlier, later = (loaded, raw) if name in raw else (before, after)
+        assert later.tables[name].folders[:-1] == earlier.tables[name].folders
+        assert later.apart_from(earlier, name).count() == 1
     for name in ("stg_cases", "stg_case_alert_links", "fact_incidents", "fact_automation_runs"):
-        assert after.tables[name].parts == before.tables[name].parts
+        assert after.tables[name] == before.tables[name]
 
 
 def test_merging_the_same_deliveries_again_changes_nothing(built, merge, awkward_dir):

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from tests.records import DataSet, sighting, system
 from watchfloor.operators import dashboard as cards
 from watchfloor.plans.build import build_analytics
 from watchfloor.plans.warehouse import Warehouse
@@ -13,7 +14,7 @@ from watchfloor.queries import dashboard, detections, incidents, inventory, qual
 from watchfloor.sources import scratch
 from watchfloor.sources.readers import RawFolder
 
-PARSE = "Generate inline(transform(array(from_json"
+PARSE = "Generate inline(transform(array(transform(array(from_json"
 
 
 @pytest.fixture
@@ -51,6 +52,7 @@ def all_plans(plan, monkeypatch):
         tables.stg_systems,
         incidents.case_history_entries,
         incidents.case_rework,
+        quality.extract_payload_values,
     ],
 )
 def test_parsing_neither_shuffles_nor_leaves_the_jvm(spark, worked_dir, plan, query):
@@ -106,6 +108,21 @@ def test_filters_on_the_envelope_reach_the_scan(spark, worked_dir, plan):
     assert "In(source_alert_id, [AL-0," in plan(quality.lookup_payloads(spark, worked_dir))
 
 
+def test_a_crowded_host_neither_stores_alerts_nor_holds_their_filters_back(
+    spark, write, plan, all_plans
+):
+    systems = [system(f"sys{number}", hostname="crowded") for number in range(33)]
+    alerts = [sighting(host, "2024-03-01", host, tenant="tn-001") for host in ("crowded", "quiet")]
+    folder = write(DataSet([*systems, *alerts]))
+    lifted = dict.fromkeys(["products", "triage_statuses", "resolutions"])
+    drilled = dashboard.drill_alerts(spark, folder, **lifted)
+    scans = [line for line in all_plans(drilled).splitlines() if "siem_alerts.parquet" in line]
+    assert scans and all("In(tenant_id, [tn-001," in line for line in scans)
+    assert "siem_alerts.parquet" in plan(drilled) and drilled.count() == 34
+    filtered_later = tables.fact_alerts(spark, folder).where("tenant_id = 'tn-001'")
+    assert "EqualTo(tenant_id,tn-001)" in plan(filtered_later).split("siem_alerts.parquet")[1]
+
+
 def test_looking_up_ids_reads_no_payloads(spark, worked_dir, plan):
     text = plan(quality.dangling_references(spark, worked_dir))
     assert "ReadSchema: struct<source_alert_id:string,tenant_id:string>" in text

@@ -21,7 +21,7 @@ EXACT = [name for name in QUERIES if name in sql.definitions()]
 INEXACT = [name for name in QUERIES if name not in EXACT]
 
 # These packages read exports or deliveries, which a warehouse doesn't hold.
-JOB_PACKAGES = (".warehouse", ".deliveries", ".streams")
+JOB_PACKAGES = (".warehouse", ".deliveries", ".streams", ".exports")
 
 
 @pytest.fixture(scope="module")

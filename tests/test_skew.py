@@ -277,3 +277,22 @@ def test_a_sieve_puts_every_row_on_one_side_and_holds_no_wanted_one_back(spark):
     passed, held = ([row.id for row in side.collect()] for side in (passed, held))
     assert sorted(passed + held) == list(range(20_000))
     assert set(passed) >= set(range(0, 20_000, 50)) and len(passed) < 420
+
+
+@pytest.mark.parametrize("wanted", [30, 1_000, 6_400, 6_401])
+def test_a_sieve_passes_under_a_twentieth_of_other_rows_or_is_not_built(spark, capsys, wanted):
+    rows = spark.range(-50_000, wanted).toDF("key")
+    passed, held = joins.sieve(rows, "key", spark.range(wanted), "id", most_blocks=100)
+    own, others = passed.agg(F.count_if(F.col("key") >= 0), F.count_if(F.col("key") < 0)).first()
+    passed.explain()
+    built = "Broadcast" in capsys.readouterr().out
+    assert own == wanted and others + held.count() == 50_000
+    assert built == (wanted <= 6_400) and (others < 2_500 or not built)
+
+
+def test_a_large_group_is_numbered_in_many_tasks(spark, configure):
+    configure(NO_COALESCING)
+    rows = spark.range(1000).select(F.greatest(F.col("id") - 997, F.lit(0)).alias("key"), "id")
+    numbered = series.numbered_within(rows, "key", F.desc("id"))
+    assert_rows(numbered, [(998 - n, 0, n) for n in range(998)] + [(1, 1, 998), (1, 2, 999)])
+    assert largest_share(numbered) < 0.3

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from tests.compare import by_key, rows_of
 from watchfloor.parallel import run_each
 from watchfloor.sources import scratch
+from watchfloor.sources import store as stores
 from watchfloor.sources.files import Location
-from watchfloor.sources.store import TableStore
+from watchfloor.sources.layout import Layout
+from watchfloor.sources.store import TableStore, partition_of
 
 
 @pytest.fixture
@@ -53,44 +56,62 @@ def test_the_later_of_two_competing_drafts_is_refused(spark, store):
     assert rows_of(store.current()["table"]) == [(1, "winner")]
 
 
-def test_upserts_behave_like_a_dictionary_and_parts_stay_few(spark, store):
+def test_upserts_behave_like_a_dictionary_and_folders_stay_few(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "FOLDERS_PER_PARTITION", 2)
     chance, expected = random.Random(3), {}
-    for step, size in enumerate([200, 30, 3, 1, 2, 0, 5, 20, 1, 60, 2]):
-        written = chance.sample(range(250), size)
+    batches = [chance.sample(range(250), size) for size in (200, 30, 3, 1, 0, 60)]
+    for step, written in enumerate([*batches, [300], [303], [306]]):
         draft = store.amendment()
-        draft.upsert("table", values(spark, written, step), ["id"])
+        rows = values(spark, written, step).withColumn("third", F.col("id") % 3)
+        draft.upsert("table", rows, Layout(["id"], partition_by=["third"]))
         release = draft.publish()
 
         expected |= dict.fromkeys(written, step)
         assert by_key(store.current()["table"], "id", "value") == expected
-        assert len(release.tables["table"].parts) <= 4
+        partitions = [partition_of(folder) for folder in release.tables["table"].folders]
+        assert max(map(partitions.count, partitions)) <= 2
         assert release.rows_written("table") == len(expected)
 
 
-def test_an_upsert_copies_only_the_files_it_touches_and_reads_stay_plain_scans(
+def test_an_upsert_rewrites_only_the_month_it_touches_and_reads_stay_plain_scans(
     spark, store, without_broadcast, capsys
 ):
-    draft = store.amendment()
-    ten_files = spark.range(1000, numPartitions=10).selectExpr("int(id) AS id", "'old' AS value")
-    draft.write("table", ten_files, key=["id"])
-    draft.upsert("table", values(spark, [1, 1, 1], "new"), ["id"])
+    def dated(rows):
+        return rows.withColumn("at", F.expr("make_timestamp(2024, id div 100 + 1, 9, 0, 0, 0)"))
+
+    draft, by_month = store.amendment(), Layout(["id"], month_of="at", lookup_by="id")
+    ten_months = spark.range(1000).selectExpr("int(id) AS id", "'old' AS value")
+    draft.write("table", dated(ten_months), by_month)
+    january, *others = draft.tables["table"].folders
+    draft.upsert("table", dated(values(spark, [1, 1, 1], "new")), by_month)
     draft.publish()
 
     release = store.current()
-    parts = release.tables["table"].parts
-    assert [(part.rows, len(part.replaced)) for part in parts] == [(900, 1), (99, 0), (3, 0)]
-    assert rows_of(release["table"].where("id < 2")) == [(0, "old"), *[(1, "new")] * 3]
+    assert release.tables["table"].folders[:-1] == others and len(others) == 9
+    assert [folder.split("/store/")[1] for folder in store.unused_folders(keep=1)] == [january]
+    assert rows_of(release["table"].where("id < 2").drop("at")) == [(0, "old"), *[(1, "new")] * 3]
     assert release["table"].count() == 1002
     release["table"].explain()
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan and "Join" not in plan
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Filter " not in plan
 
 
-def test_an_upsert_can_move_a_row_to_another_folder(spark, store):
-    draft = store.amendment()
-    draft.write("table", values(spark, [1, 1, 2], "old"), key=["id"], partition_by=["value"])
-    draft.upsert("table", values(spark, [1], "new"), ["id"])
-    assert rows_of(draft["table"]) == [(1, "new"), (2, "old")]
+@pytest.mark.parametrize("old", ["old", "a/b=c %41+"])
+def test_an_upsert_can_move_a_row_to_another_folder(spark, store, old):
+    draft, by_value = store.amendment(), Layout(["id"], partition_by=["value"])
+    draft.write("table", values(spark, [1, 1, 2], old), by_value)
+    draft.upsert("table", values(spark, [1], "new"), by_value)
+    assert rows_of(draft["table"]) == [(1, "new"), (2, old)]
+
+
+def test_a_store_erases_only_unused_folders_that_it_wrote_itself(spark, store):
+    folders = []
+    for writer in (TableStore(spark, store.root.uri), store, store):
+        draft = writer.replacement()
+        draft.write("table", values(spark, [1], "a"))
+        folders += draft.publish().tables["table"].folders
+    store.erase_own_unused()
+    assert [Path(store.root.uri, folder).exists() for folder in folders] == [True, False, True]
 
 
 def test_unused_folders_are_those_that_no_kept_release_lists(spark, store):
@@ -98,7 +119,7 @@ def test_unused_folders_are_those_that_no_kept_release_lists(spark, store):
     for publish in (True, True, False):
         draft = store.replacement()
         draft.write("table", values(spark, [1], "a"))
-        folders.append(draft.tables["table"].parts[0].folder)
+        folders.append(draft.tables["table"].folders[0])
         if publish:
             draft.publish()
 

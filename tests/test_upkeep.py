@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import by_key, rows_of
+from tests.compare import assert_rows, by_key, rows_of
 from tests.records import at
 from tests.samples import worked_example
 from watchfloor.cli import main
-from watchfloor.plans import audit, ingest, retention
+from watchfloor.operators import records
+from watchfloor.operators.dashboard import Filters
+from watchfloor.plans import audit, build, ingest, retention
 from watchfloor.plans.build import refresh_warehouse
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.queries import detections, tables, warehouse
@@ -50,15 +53,50 @@ def test_counts_and_checks_read_the_stored_tables(spark, scoped):
     assert report.where("failed").isEmpty()
 
 
-def test_no_file_of_the_successor_has_a_row_of_the_departed_tenant(spark, scoped, tmp_path):
-    successor, handover = str(tmp_path / "next"), str(tmp_path / "handover")
-    folders = ["--warehouse", scoped.root, "--successor", successor, "--handover", handover]
-    assert main(["offboard", "b", *folders]) == 0
+def tenants_in_files(root, apart_from=()):
+    skipped = tuple(folder.removeprefix("file:") for folder in apart_from)
+    files = [it for it in Path(root).rglob("*.parquet") if not str(it).startswith(skipped)]
+    stored = [pq.ParquetFile(file).read().to_pydict() for file in files]
+    return {tenant for rows in stored for tenant in rows.get("tenant_id", [])}
 
-    files = [pq.ParquetFile(file).read().to_pydict() for file in Path(successor).rglob("*.parquet")]
-    assert {tenant for file in files for tenant in file.get("tenant_id", [])} == {"a"}
-    for name, handed in RawFolder(spark, handover).items():
-        assert rows_of(handed) == rows_of(scoped.tables()[name].where("tenant_id = 'b'"))
+
+def test_offboarding_is_all_or_nothing_erases_its_own_files_and_can_be_repeated(
+    spark, worked_dir, tmp_path, monkeypatch
+):
+    stored, handover = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "handover")
+    raw = RawFolder(spark, worked_dir)
+    build.build_analytics(stored, ingest.adopt_raw(stored, raw))
+
+    def fail(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(retention, "draft_analytics", fail)
+        retention.offboard_tenant(stored, "b", handover)
+    assert (stored.raw.current().number, stored.analytics.current().number) == (1, 1)
+
+    outcome = retention.offboard_tenant(stored, "b", handover)
+    assert outcome.rows_removed["siem_alerts"] == outcome.rows_removed["fact_alerts"] == 1
+    assert len(outcome.rows_removed) == 16 and not outcome.left_to_delete
+    assert tenants_in_files(stored.root) == {"a"}
+
+    files = set(tmp_path.rglob("*"))
+    for tenant in ("b", "unknown"):
+        assert not any(retention.offboard_tenant(stored, tenant, handover).rows_removed.values())
+    assert set(tmp_path.rglob("*")) == files
+    own = records.as_records(raw).where("tenant_id = 'b'")
+    assert_rows(records.as_records(RawFolder(spark, handover)), rows_of(own))
+
+
+def test_offboarding_lists_what_earlier_runs_wrote_and_deletes_none_of_it(
+    spark, worked_dir, tmp_path, capsys
+):
+    root = str(tmp_path / "warehouse")
+    refresh_warehouse(spark, worked_dir, root)
+    files = set(tmp_path.rglob("*"))
+    assert main(["offboard", "b", "--warehouse", root, "--handover", f"{root}-handover"]) == 0
+    assert files <= set(tmp_path.rglob("*"))
+    assert tenants_in_files(root, apart_from=capsys.readouterr().out.split()) == {"a"}
 
 
 def test_archiving_holds_what_open_cases_need_and_can_be_repeated(spark, write):
@@ -76,3 +114,16 @@ def test_archiving_holds_what_open_cases_need_and_can_be_repeated(spark, write):
     assert archived("2024-07-01") == archived("2024-07-01") == expired
     assert stored.raw.published().number == 2
     assert archived("2024-09-01") == expired | {"al4"}
+
+
+def test_published_cards_see_only_their_months_and_their_tenant(spark, scoped):
+    first_two = Filters(first_month=date(2024, 1, 1), last_month=date(2024, 2, 1))
+    cards = warehouse.publish_dashboard(spark, scoped.root, filters=first_two)
+
+    def figures(card, measure):
+        own = cards.where(f"card = '{card}' AND measure = '{measure}'")
+        return by_key(own, "tenant_id", "value")
+
+    assert figures("scorecard_totals", "total_alert_volume") == {"a": 3, "b": 0, None: 3}
+    assert figures("scorecard_totals", "systems_under_monitoring") == {"a": 3, "b": 1, None: 4}
+    assert figures("scorecard_rates", "false_positive_rate") == {"a": 2 / 3, "b": None, None: 2 / 3}

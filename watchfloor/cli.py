@@ -7,15 +7,16 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import asdict, fields, replace
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from watchfloor.operators import dashboard
-from watchfloor.plans import audit, build, incremental, ingest, restatements, retention
+from watchfloor.feeds import CASES, FEEDS
+from watchfloor.operators import dashboard, extraction, records
+from watchfloor.plans import audit, build, exports, incremental, ingest, restatements, retention
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.queries.catalog import all_queries
 from watchfloor.rules import Rules
@@ -31,6 +32,7 @@ _STREAMS = {
     "escalations": jobs.escalations,
     "unknown_hosts": jobs.unknown_hosts,
 }
+_FEEDS = {feed.name: feed for feed in FEEDS}
 _SCOPE = ("first_month", "last_month", "tenants")
 _DRILL_FILTERS = {
     "drill_alerts": (*_SCOPE, "products"),
@@ -127,10 +129,38 @@ def archive(args: argparse.Namespace) -> None:
 
 
 def offboard(args: argparse.Namespace) -> None:
-    """Hand a tenant its records, and make a new warehouse of everyone else's."""
+    """Hand a tenant its records, remove it, and list the old folders that you must then delete."""
+    outcome = retention.offboard_tenant(_warehouse(args), args.tenant, args.handover)
+    for folder in outcome.left_to_delete:
+        print(folder)
+
+
+def lookup(args: argparse.Namespace) -> None:
+    """Show the latest raw records with some ids."""
+    raw = _warehouse(args).raw.published()
+    _deliver(records.lookup_payloads(raw, {_FEEDS[args.feed]: args.ids}), args)
+
+
+def extract(args: argparse.Namespace) -> None:
+    """Read the values at some dotted paths from every payload of a feed."""
+    raw = _warehouse(args).raw.published()
+    _deliver(extraction.extract_payload_values(raw, {_FEEDS[args.feed]: args.paths}), args)
+
+
+def evidence(args: argparse.Namespace) -> None:
+    """Export the raw records behind some incidents, with a folder per tenant."""
+    warehouse = _warehouse(args)
+    ids = warehouse.spark.read.text(args.cases).toDF(CASES.id_column)
+    for name, count in asdict(exports.export_evidence(warehouse, ids, args.to)).items():
+        print(f"{name:<20}{count}")
+
+
+def changes(args: argparse.Namespace) -> None:
+    """Export the rows of the facts and rollups that have changed since an earlier release."""
     warehouse = _warehouse(args)
-    successor = Warehouse(warehouse.spark, args.successor)
-    retention.offboard_tenant(warehouse, args.tenant, successor, args.handover)
+    since = args.since or warehouse.analytics.published().number - 1
+    for name, counts in exports.export_changes(warehouse, args.to, since).notes["counts"].items():
+        print(f"{name:<33}" + ", ".join(f"{count} {kind}" for kind, count in counts.items()))
 
 
 def _month(text: str) -> datetime:
@@ -182,8 +212,10 @@ def _parser() -> argparse.ArgumentParser:
         "--files-per-batch": {"type": int, "help": "the most files to take at a time"},
         "--keep": {"type": int, "default": 2, "help": "the releases that must stay readable"},
         "--before": {"type": datetime.fromisoformat, "required": True, "help": "ISO time"},
-        "--successor": {"required": True, "help": "a new folder for the remaining warehouse"},
-        "--handover": {"required": True, "help": "a new folder for the tenant's records"},
+        "--handover": {"required": True, "help": "the folder for the tenant's records"},
+        "--to": {"required": True, "help": "the export's folder"},
+        "--cases": {"required": True, "help": "text files with one case id in each line"},
+        "--since": {"type": int, "help": "the earlier release; by default the one before the last"},
         "--first-month": {"type": _month, "help": "filter a dashboard query, such as 2024-04"},
         "--last-month": {"type": _month, "help": "the last month to include"},
     }
@@ -208,7 +240,13 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--warehouse", help="where unknown_hosts finds the inventory")
     command(unused, "--keep").add_argument("root", help="a warehouse's or a stream's folder")
     command(archive, "--warehouse", "--before")
-    command(offboard, "--warehouse", "--successor", "--handover").add_argument("tenant")
+    command(offboard, "--warehouse", "--handover").add_argument("tenant")
+    for run, wanted in ((lookup, "ids"), (extract, "paths")):
+        of_feed = command(run, "--warehouse", "--output", "--rows")
+        of_feed.add_argument("feed", choices=_FEEDS)
+        of_feed.add_argument(wanted, nargs="+")
+    command(evidence, "--warehouse", "--cases", "--to")
+    command(changes, "--warehouse", "--since", "--to")
     named = command(query, "--data", "--output", "--rows", "--first-month", "--last-month")
     for choice in ("tenant", "product", "analyst", "shift"):
         named.add_argument(f"--{choice}", action="append", dest=f"{choice}s", help="repeatable")

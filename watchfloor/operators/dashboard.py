@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 from typing import Any
 
@@ -302,28 +302,33 @@ def drill_incidents(incidents: DataFrame, **filters: Any) -> DataFrame:
     )
 
 
-def drill_alerts(
+def matching_alerts(
     alerts: DataFrame,
     *,
     tenants: Choice = None,
     products: Choice = None,
     severities: Choice = None,
-    triage_statuses: Choice = None,
     resolutions: Choice = None,
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
-    """The alerts behind a figure, raised from ``start`` up to but not including ``end``."""
-    # The stored facts are partitioned by month, so naming the months skips whole folders.
-    in_months = _between(alerts, F.col("metric_month"), _month(start), _month(end))
+    """Staged alerts or alert facts raised from ``start`` up to but not including ``end``."""
+    if "metric_month" in alerts.columns:
+        # The stored facts are partitioned by month, so naming the months skips whole folders.
+        last = end and end - timedelta(microseconds=1)
+        alerts = _between(alerts, F.col("metric_month"), _month(start), _month(last))
     return _among(
-        _during(in_months, "event_at", start, end),
+        _during(alerts, "event_at", start, end),
         tenant_id=tenants,
         source_product=products,
         severity=severities,
-        triage_status=triage_statuses,
         resolution=resolutions,
-    ).select(
+    )
+
+
+def drill_alerts(alerts: DataFrame, *, triage_statuses: Choice = None, **filters: Any) -> DataFrame:
+    """The alerts behind a figure, by triage status and the filters of ``matching_alerts``."""
+    return _among(matching_alerts(alerts, **filters), triage_status=triage_statuses).select(
         "source_alert_id",
         "tenant_id",
         "source_product",

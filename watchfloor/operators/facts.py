@@ -128,11 +128,16 @@ def _citations(cases: DataFrame) -> DataFrame:
     )
 
 
-def attach_cases(alerts: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per alert and case that cites it, with ``linked_case_id`` null if none does."""
+def attach_cases(
+    alerts: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES, case_count: int | None = None
+) -> DataFrame:
+    """One row per alert and case that cites it, with ``linked_case_id`` null if none does.
+
+    A ``case_count`` that fits one task spares looking for an alert that too many of them cite.
+    """
     keys = rules.match_on("source_alert_id")
     citations = _citations(cases).select(*keys, "linked_case_id", "opened_at", "assigned_analyst")
-    return joins.expand(alerts, citations, keys, unique=True)
+    return joins.expand(alerts, citations, keys, unique=True, match_count=case_count)
 
 
 def resolve_systems(
@@ -179,19 +184,27 @@ def _derive_alert_columns(linked: DataFrame, escalated: Column, rules: Rules) ->
 
 
 def fact_alerts(
-    alerts: DataFrame, cases: DataFrame, systems: DataFrame, rules: Rules = DEFAULT_RULES
+    alerts: DataFrame,
+    cases: DataFrame,
+    systems: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    case_count: int | None = None,
 ) -> DataFrame:
     """One row per alert, citing case and matching system: two of each give four rows.
 
     Alerts that were staged with fewer columns give only the columns that follow from those.
     """
-    linked = attach_cases(alerts, cases, rules)
+    linked = attach_cases(alerts, cases, rules, case_count)
     derived = _derive_alert_columns(linked, F.col("linked_case_id").isNotNull(), rules)
     return _arrange(resolve_systems(derived, systems, rules), ALERT_COLUMNS)
 
 
 def weighted_alert_facts(
-    alerts: DataFrame, cases: DataFrame, systems: DataFrame, rules: Rules = DEFAULT_RULES
+    alerts: DataFrame,
+    cases: DataFrame,
+    systems: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    case_count: int | None = None,
 ) -> DataFrame:
     """Alert facts for counting: a row stands for ``fact_rows`` rows that differ only in their ids.
 
@@ -200,19 +213,19 @@ def weighted_alert_facts(
     """
     if "reviewed_at" in alerts.columns:
         # Each case can lend the alert another review, so cases stay apart.
-        linked = attach_cases(alerts, cases, rules)
-        case_count = F.when(F.col("linked_case_id").isNotNull(), 1)
+        linked = attach_cases(alerts, cases, rules, case_count)
+        citing = F.when(F.col("linked_case_id").isNotNull(), 1)
     else:
         keys = rules.match_on("source_alert_id")
         cited = _citations(cases).groupBy(*keys).agg(F.count("*").alias("cases"))
-        linked, case_count = alerts.join(cited, keys, "left"), F.col("cases")
+        linked, citing = alerts.join(cited, keys, "left"), F.col("cases")
 
     host = rules.match_on("hostname")
     hosts = systems.groupBy(*host).agg(
         F.min("system_id").alias("system_id"), F.count("*").alias("systems")
     )
-    derived = _derive_alert_columns(linked, case_count.isNotNull(), rules)
-    weight = F.coalesce(case_count, F.lit(1)) * F.coalesce("systems", F.lit(1))
+    derived = _derive_alert_columns(linked, citing.isNotNull(), rules)
+    weight = F.coalesce(citing, F.lit(1)) * F.coalesce("systems", F.lit(1))
     weighted = joins.look_up(derived, hosts, host).withColumn(WEIGHT, weight)
     return _arrange(weighted, (*ALERT_COLUMNS, WEIGHT))
 

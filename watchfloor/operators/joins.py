@@ -6,13 +6,17 @@ outer join, and it doesn't see that few rows on both sides can make very many, s
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.operators.sizing import ROWS_PER_TASK, fits_broadcast
 from watchfloor.sources import scratch
+from watchfloor.sources.layout import few_ids
 
 # A list of keys is broadcast up to this size, and joined like any other table beyond it.
 _BROADCAST_BYTES = 8 * 2**20
@@ -24,8 +28,11 @@ _FEW_MATCHES = 32
 # Tiles go to tasks by hash, so it takes spare tasks to keep them apart.
 _TASKS_PER_TILE = 4
 
-# The size of a Bloom filter in 64-bit words, which bounds its broadcast to as many rows.
-_FILTER_WORDS = 2**21
+# A Bloom filter is broadcast as a row per block of eight 64-bit words: at most 40 MB of them.
+FILTER_BLOCKS = 2**19
+_BLOCK_WORDS = 8
+# Keys per block: the usual number lets 0.002 % of other keys pass, and the greatest 3 %.
+_USUAL_LOAD, _GREATEST_LOAD = 16, 64
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
@@ -74,23 +81,26 @@ def expand(
     rows_per_task: int = ROWS_PER_TASK,
     *,
     unique: bool = False,
+    match_count: int | None = None,
 ) -> DataFrame:
     """Left join in which one key may have any number of rows on either side.
 
     A key that would give more than ``rows_per_task`` rows is joined in tiles of about that size:
-    both its sides are cut into slices, and each slice meets every slice of the other side. If the
-    keys of ``rows`` are ``unique``, they needn't be counted. The ``matches`` always are, so they
-    should come from a stored table.
+    both its sides are cut into slices, and each slice meets every slice of the other side.
+
+    To find such keys the ``matches`` are counted, so they should come from a stored table, unless
+    ``rows`` have ``unique`` keys and the whole table's ``match_count`` is known to fit one task.
+    Only if some key is crowded are ``rows`` counted too, by their keys alone. They are never
+    stored, so filters on the result still reach their scan.
     """
     keys = list(keys)
     matches = matches.dropna(subset=keys)
     few = rows_per_task if unique else min(_FEW_MATCHES, rows_per_task)
     per_key = matches.groupBy(*keys).agg(F.count("*").alias("right_rows"))
     crowded = per_key.where(F.col("right_rows") > few)
-    if crowded.isEmpty():
+    if (match_count is not None and match_count <= few) or crowded.isEmpty():
         return rows.join(matches, keys, "left")
 
-    rows = scratch.spool(rows)
     left, right = F.col("left_rows"), F.col("right_rows")
     # Tiles are as square as the sides allow, which repeats the fewest rows.
     width = F.least(right, F.greatest(F.lit(rows_per_task**0.5), rows_per_task / left))
@@ -126,32 +136,58 @@ def expand(
 
 
 def sieve(
-    rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str
+    rows: DataFrame,
+    key: str,
+    wanted: DataFrame,
+    wanted_key: str,
+    count: int | None = None,
+    most_blocks: int = FILTER_BLOCKS,
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be wanted and those whose key isn't, without shuffling any of them.
 
-    The Bloom filter behind this has a fixed size. It lets more rows through once tens of millions
-    of keys are wanted, but never loses one.
+    The Bloom filter behind this is sized for the ``count`` of wanted keys, which are counted unless
+    that is given. It lets through at most about 3 % of the other rows. If it would need over
+    ``most_blocks`` for that, it isn't built and all rows pass.
     """
+    count = wanted.count() if count is None else count
+    if count > most_blocks * _GREATEST_LOAD:
+        return rows, rows.limit(0)
+    blocks = min(math.ceil(count / _USUAL_LOAD) + 1, most_blocks)
+    words = [f"bloom_word_{place}" for place in range(_BLOCK_WORDS)]
+
+    def block(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(blocks))
+
+    def bits(name: str) -> list[str]:
+        """SQL for the one bit that a key has in each word of its block."""
+        shifts = range(0, 6 * _BLOCK_WORDS, 6)
+        return [f"shiftleft(1L, int(xxhash64(`{name}`, 1) >> {shift} & 63))" for shift in shifts]
+
+    bloom = wanted.groupBy(block(wanted_key).alias("bloom_block")).agg(
+        *(F.expr(f"bit_or({bit}) AS {word}") for word, bit in zip(words, bits(wanted_key)))
+    )
+    all_set = (F.expr(f"({word} & {bit}) != 0") for word, bit in zip(words, bits(key)))
+    passes = reduce(operator.and_, all_set, block(key) == F.col("bloom_block"))
+    bloom = F.broadcast(bloom)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
-    def word(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(_FILTER_WORDS))
 
-    def bits(name: str) -> Column:
-        places = (f"int(xxhash64(`{name}`) >> {shift} & 63)" for shift in (32, 40, 48))
-        return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+def thin_out(
+    rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str, count: int | None = None
+) -> DataFrame:
+    """The rows whose key is wanted, and the others that pass the ``sieve``."""
+    return sieve(rows, key, wanted, wanted_key, count)[0]
 
-    bloom = wanted.groupBy(word(wanted_key).alias("bloom_word")).agg(
-        F.bit_or(bits(wanted_key)).alias("bloom_bits")
-    )
-    all_set = F.col("bloom_bits").bitwiseAND(bits(key)) == bits(key)
-    passes, bloom = (word(key) == F.col("bloom_word")) & all_set, F.broadcast(bloom)
-    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
+def fetch(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in a stored list of any size.
 
-def thin_out(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
-    """The rows whose key is wanted, and the few others that pass the ``sieve``."""
-    return sieve(rows, key, wanted, wanted_key)[0]
+    A few keys go to the table's scan, where statistics and Bloom filters skip the other row groups.
+    More keys thin the table out, so that little else is shuffled.
+    """
+    if (ids := few_ids(wanted, key)) is not None:
+        return table.where(F.col(key).isin(ids))
+    return thin_out(table, key, wanted, key).join(wanted.select(key).distinct(), key, "left_semi")
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -134,7 +134,11 @@ def ingest_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 def lookup_payloads(
     tables: Mapping[str, DataFrame], ids: Mapping[Feed, Collection[str]]
 ) -> DataFrame:
-    """The raw records with these ids. The ids are pushed down to the Parquet scans."""
+    """The raw records with these ids.
+
+    The ids are pushed down to the Parquet scans. In a warehouse, whose raw tables have Bloom
+    filters and sorted files, those read only the pages that hold them.
+    """
     found = {
         feed.name: tables[feed.name].where(F.col(feed.id_column).isin(list(wanted)))
         for feed, wanted in ids.items()

@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchfloor.operators import joins
 from watchfloor.sources import scratch
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -72,3 +73,11 @@ def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     position = F.get(F.lit(list(starts)), "part") + F.col("row_id") % _ROWS_PER_PARTITION_ID
     return ordered.select(position.alias("position"), *rows.columns)
+
+
+def numbered_within(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
+    """Like ``numbered``, but from 1 in each non-null ``group``, which may span many tasks."""
+    throughout = numbered(rows, group, *order)
+    firsts = throughout.groupBy(group).agg(F.min("position").alias("first_position"))
+    position = (F.col("position") - F.col("first_position") + 1).alias("position")
+    return joins.look_up(throughout, firsts, [group], "inner").select(position, *rows.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from watchfloor.feeds import ALERTS, CASES, FEEDS, RUNS, SYSTEMS, Feed
 from watchfloor.layers import STAGING, STAGING_TABLE
 from watchfloor.operators import facts, joins, kpis, staging
-from watchfloor.parallel import run_each
+from watchfloor.operators.sizing import ROWS_PER_TASK
+from watchfloor.parallel import run_all, run_each
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import DEFAULT_RULES, Rules
 from watchfloor.sources import readers, scratch
@@ -47,11 +49,18 @@ class Analytics:
         self.rules = rules
 
     @classmethod
-    def over(cls, spark: SparkSession, folder: str, rules: Rules | None = None) -> Analytics:
+    def over(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        rules: Rules | None = None,
+        **spans: tuple[datetime | None, datetime | None],
+    ) -> Analytics:
         """The analytics of a folder that holds either the raw tables or a warehouse.
 
         A warehouse's published tables are used as they are. Only if other ``rules`` are asked
-        for than it was built with are its facts and rollups derived again.
+        for than it was built with are its facts and rollups derived again. ``spans`` give, by a
+        table's name, the start and end of the only times needed, so its other months aren't opened.
         """
         warehouse = Warehouse(spark, folder)
         published = warehouse.analytics.current()
@@ -61,7 +70,8 @@ class Analytics:
         built_with = Rules(**published.notes["rules"])
         raw = warehouse.raw_behind(published)
         if rules in (None, built_with):
-            return cls(ChainMap(published, raw), built_with)
+            narrowed = {name: published.during(name, *span) for name, span in spans.items()}
+            return cls(ChainMap(narrowed, published, raw), built_with)
         return cls(ChainMap({name: published[name] for name in STAGING}, raw), rules)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -106,35 +116,52 @@ class Analytics:
         """
         if STAGING_TABLE[ALERTS] in self._given:
             return cases, self.staged(ALERTS, *columns)
-        cases, raw_alerts = scratch.spool(cases), self._given[ALERTS.name]
-        cited = joins.thin_out(raw_alerts, ALERTS.id_column, cases, "source_alert_ref")
+        cases, found = scratch.measure(cases, scratch.spool, ids=F.count("source_alert_ref"))
+        raw = self._given[ALERTS.name]
+        cited = joins.thin_out(raw, ALERTS.id_column, cases, "source_alert_ref", found["ids"])
         return cases, staging.stage(ALERTS, cited, *columns)
 
-    def alert_facts(self, *columns: str) -> DataFrame:
-        """The alert facts with at least what follows from these staged columns; by default all."""
+    def alert_facts(
+        self, *columns: str, choose: Callable[[DataFrame], DataFrame] = lambda alerts: alerts
+    ) -> DataFrame:
+        """The alert facts with at least what follows from these staged columns; by default all.
+
+        ``choose`` filters the alerts by columns that no match alters, before any join.
+        """
         if "fact_alerts" in self._given:
-            return self._given["fact_alerts"]
-        tables = self.staged_once({CASES: _CASE_REVIEW, SYSTEMS: ["hostname"]})
-        return facts.fact_alerts(
-            self.staged(ALERTS, *_ALERT_MATCHING, *columns) if columns else self.staged(ALERTS),
-            tables.staged(CASES, *_CASE_REVIEW),
-            tables.staged(SYSTEMS, "hostname"),
-            self.rules,
+            return choose(self._given["fact_alerts"])
+        alerts = self.staged(ALERTS, *_ALERT_MATCHING, *columns) if columns else self.staged(ALERTS)
+        (cases, count), systems = run_all(
+            alerts.sparkSession,
+            self._reviewing_cases,
+            lambda: self.staged_once({SYSTEMS: ["hostname"]}).staged(SYSTEMS, "hostname"),
         )
+        return facts.fact_alerts(choose(alerts), cases, systems, self.rules, count)
+
+    def _reviewing_cases(self) -> tuple[DataFrame, int | None]:
+        """The cases to attach to alerts, and their number if that spares storing them.
+
+        Counting raw cases reads only footers. Those that fit one task can't crowd any alert.
+        """
+        cases = self.staged(CASES, *_CASE_REVIEW)
+        if STAGING_TABLE[CASES] in self._given:
+            return cases, None
+        count = self._given[CASES.name].count()
+        return cases if count <= ROWS_PER_TASK else scratch.spool(cases), count
 
     def countable_alerts(self, *columns: str) -> DataFrame:
         """Like ``alert_facts``, but where they have to be derived, with weighted rows."""
         if "fact_alerts" in self._given:
             return self._given["fact_alerts"]
         if "reviewed_at" in columns:
-            cases = self.staged_once({CASES: _CASE_REVIEW}).staged(CASES, *_CASE_REVIEW)
+            cases, count = self._reviewing_cases()
         else:
-            cases = self.staged(CASES, *_CASE_MATCHING)
+            cases, count = self.staged(CASES, *_CASE_MATCHING), None
         alerts = self.staged(ALERTS, *_ALERT_MATCHING, *columns)
         if self._tenants is not None:
             alerts = alerts.where(F.col("tenant_id").isin(list(self._tenants)))
         systems = self.staged(SYSTEMS, "hostname")
-        return facts.weighted_alert_facts(alerts, cases, systems, self.rules)
+        return facts.weighted_alert_facts(alerts, cases, systems, self.rules, count)
 
     def counted_once(self, *columns: str) -> Analytics:
         """The same analytics with ``countable_alerts`` stored, for several rollups to share."""

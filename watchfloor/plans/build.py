@@ -15,6 +15,7 @@ from watchfloor.layers import ROLLUPS, STAGING_TABLE, TABLES
 from watchfloor.parallel import run_each
 from watchfloor.plans.analytics import Analytics
 from watchfloor.plans.ingest import reload_raw
+from watchfloor.plans.layouts import LAYOUTS
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import DEFAULT_RULES, Rules
 from watchfloor.sources import readers, scratch
@@ -29,19 +30,6 @@ _STEPS = {
     "rollup": (ROLLUPS,),
 }
 
-# The column by which an incremental refresh replaces a table's rows.
-UPSERT_KEYS = {
-    **{table: [feed.id_column] for feed, table in STAGING_TABLE.items()},
-    "stg_case_alert_links": ["source_case_id"],
-    "fact_incidents": ["source_case_id"],
-    "fact_alerts": ["source_alert_id"],
-    "fact_automation_runs": ["source_run_id"],
-    "fact_customer_systems": ["system_id"],
-}
-
-# Tenants differ too much in size to partition by; months don't, and every drill names some.
-_PARTITIONS = {"fact_alerts": ["metric_month"]}
-
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -50,7 +38,6 @@ class RefreshReport:
     tables_built: dict[str, int]
 
 
-@scratch.tidying_up()
 def build_analytics(
     warehouse: Warehouse,
     raw: Mapping[str, DataFrame] | None = None,
@@ -71,6 +58,20 @@ def build_analytics(
         after_layer: Called with the name of each layer once it is written.
     """
     raw = warehouse.raw.published() if raw is None else raw
+    release = draft_analytics(warehouse, raw, rules, run_id, after_layer).publish()
+    log.info("Built %s", ", ".join(f"{name} ({release.rows_written(name)})" for name in TABLES))
+    return release
+
+
+@scratch.tidying_up()
+def draft_analytics(
+    warehouse: Warehouse,
+    raw: Mapping[str, DataFrame],
+    rules: Rules,
+    run_id: str | None = None,
+    after_layer: Callable[[str], None] | None = None,
+) -> Draft:
+    """Write all that ``build_analytics`` does, and leave it to the caller to publish."""
     own_raw = isinstance(raw, Release) and raw.root == warehouse.raw.root
     draft = warehouse.analytics.replacement(
         run_id, raw_release=raw.number if own_raw else None, rules=asdict(rules)
@@ -86,15 +87,12 @@ def build_analytics(
             draft.save_progress(run_id)
         if after_layer is not None:
             after_layer(layer)
-
-    release = draft.publish()
-    log.info("Built %s", ", ".join(f"{name} ({release.rows_written(name)})" for name in TABLES))
-    return release
+    return draft
 
 
 def _write_together(draft: Draft, names: Sequence[str], tables: Analytics) -> None:
     def write(name: str) -> None:
-        draft.write(name, tables[name], UPSERT_KEYS.get(name, ()), _PARTITIONS.get(name, ()))
+        draft.write(name, tables[name], LAYOUTS[name])
 
     run_each(draft.root.spark, write, names)
 

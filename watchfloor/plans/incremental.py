@@ -1,7 +1,7 @@
 """Incremental refresh: bring the published analytics up to date with merged records.
 
-Only changed payloads are parsed, only the facts that they reach are recomputed, and the large
-tables receive just those rows. The result equals a full rebuild from the same raw tables.
+Only changed payloads are parsed, only the facts that they reach are recomputed, and only the
+months that held those are rewritten. The result equals a full rebuild from the same raw tables.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from watchfloor.operators import deliveries, facts, joins, kpis, records, stagin
 from watchfloor.operators.inventory import HOST
 from watchfloor.operators.kpis import KPI_KEY, SHIFT_KEY, VOLUME_KEY
 from watchfloor.parallel import run_all, run_each
-from watchfloor.plans.build import UPSERT_KEYS, build_analytics
+from watchfloor.plans.build import build_analytics
 from watchfloor.plans.ingest import CHANGES
+from watchfloor.plans.layouts import LAYOUTS
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import Rules
 from watchfloor.sources import scratch
@@ -111,7 +112,9 @@ class _Refresh:
         run_all(self.spark, lambda: self._monthly(alerts), lambda: self._shifts(alerts))
 
     def _upsert(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.draft.upsert(name, rows, UPSERT_KEYS[name])
+        rows = scratch.spool(rows)
+        self.draft.upsert(name, rows, LAYOUTS[name])
+        return rows
 
     def _both_versions(self, feed: Feed) -> DataFrame:
         """A feed's changed records as they were staged before, and as they are now."""
@@ -127,7 +130,7 @@ class _Refresh:
             self._upsert(name, staging.stg_case_alert_links(cases))
         else:
             links = staging.stg_case_alert_links(self.draft["stg_cases"])
-            self.draft.write(name, links, UPSERT_KEYS[name])
+            self.draft.write(name, links, LAYOUTS[name])
 
     def _systems(self) -> None:
         self._upsert("fact_customer_systems", facts.fact_customer_systems(self.changed[SYSTEMS]))

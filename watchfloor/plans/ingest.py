@@ -14,8 +14,10 @@ from watchfloor.functions import utc
 from watchfloor.operators import deliveries as delivery_ops
 from watchfloor.operators import records
 from watchfloor.parallel import run_each
+from watchfloor.plans.layouts import LAYOUTS
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources import scratch
+from watchfloor.sources.layout import Layout
 from watchfloor.sources.store import Release
 
 log = logging.getLogger(__name__)
@@ -24,6 +26,8 @@ log = logging.getLogger(__name__)
 QUARANTINE = "quarantine"
 CHANGES = "changes"
 
+_QUARANTINE_LAYOUT = Layout(["delivery_id"], month_of="extracted_at", shuffled=False)
+
 
 class LoadRejected(ValueError):
     """An offered load breaks the raw tables' constraints.
@@ -66,7 +70,7 @@ def reload_raw(
             F.count_if(broken).alias(rule) for rule, broken in records.row_rules(feed).items()
         ]
         landed = records.land(exports[feed.name], feed, extracted_at)
-        stored = draft.write(feed.name, landed.observe(checks, *counts), key=[feed.id_column])
+        stored = draft.write(feed.name, landed.observe(checks, *counts), LAYOUTS[feed.name])
         repeats = records.duplicate_ids(records.as_records({feed.name: stored})).collect()
         found = checks.get | {records.DUPLICATE_ID: rows for _, rows in repeats}
         return {(feed.name, rule): rows for rule, rows in found.items() if rows}
@@ -88,7 +92,7 @@ def adopt_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Release:
     draft.drop(CHANGES)
 
     def copy(feed: Feed) -> None:
-        draft.write(feed.name, tables[feed.name], key=[feed.id_column])
+        draft.write(feed.name, tables[feed.name], LAYOUTS[feed.name])
 
     run_each(warehouse.spark, copy, FEEDS)
     return draft.publish()
@@ -100,7 +104,7 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> Release:
 
     Broken deliveries go to the ``quarantine`` table and don't stop the others. The release also
     holds ``changes``, the inserted and updated records. Only those are written, along with the
-    other rows of the files that held their earlier versions.
+    other rows of the months that held their earlier versions.
     """
     stored = warehouse.raw.published()
     draft = warehouse.raw.amendment(stored)
@@ -108,8 +112,8 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> Release:
     loadable = F.col("reason").isNull()
     changes = draft.write(CHANGES, delivery_ops.changes(stored, screened.where(loadable)))
 
-    upserts = [(feed.name, records.as_raw(changes, feed), [feed.id_column]) for feed in FEEDS]
-    upserts.append((QUARANTINE, screened.where(~loadable).distinct(), ["delivery_id"]))
+    upserts = [(feed.name, records.as_raw(changes, feed), LAYOUTS[feed.name]) for feed in FEEDS]
+    upserts.append((QUARANTINE, screened.where(~loadable).distinct(), _QUARANTINE_LAYOUT))
     run_each(warehouse.spark, lambda upsert: draft.upsert(*upsert), upserts)
     release = draft.publish()
     log.info("Merged %d new or changed records", release.rows_written(CHANGES))

@@ -7,8 +7,6 @@
 
 from __future__ import annotations
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +15,7 @@ from watchfloor.feeds import DELIVERY_SCHEMA
 from watchfloor.functions import utc
 from watchfloor.operators import deliveries as delivery_ops
 from watchfloor.plans.ingest import QUARANTINE
-from watchfloor.sources.files import Location
+from watchfloor.sources.files import Location, appending
 
 _FOLDERS = ("destination", "extracted_date")
 _SCHEMA = (
@@ -53,13 +51,7 @@ def land_deliveries(deliveries: DataFrame, root: str) -> None:
         fresh = fresh.join(landed, "delivery_id", "left_anti")
     destination = F.when(F.col("reason").isNull(), F.col("feed")).otherwise(QUARANTINE)
     routed = delivery_ops.screen(fresh).withColumn("destination", destination)
-    (
-        routed.hint("rebalance", *_FOLDERS)
-        .write.partitionBy(*_FOLDERS)
-        # Jobs that share an attempt id also commit what a killed one left behind, doubling it.
-        .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        .parquet(root, mode="append")
-    )
+    appending(routed.hint("rebalance", *_FOLDERS)).partitionBy(*_FOLDERS).parquet(root)
 
 
 def _folders_in_use(batch: DataFrame, root: str) -> list[str]:

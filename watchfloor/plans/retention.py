@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -12,19 +13,32 @@ from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS, CASES, FEEDS, RUNS, Feed
 from watchfloor.functions import utc
+from watchfloor.layers import STAGING_TABLE
 from watchfloor.operators import records, staging
 from watchfloor.parallel import run_each
-from watchfloor.plans.build import build_analytics
+from watchfloor.plans.build import draft_analytics
 from watchfloor.plans.ingest import CHANGES
+from watchfloor.plans.layouts import LAYOUTS
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import Rules
 from watchfloor.sources import scratch
+from watchfloor.sources.files import Location, appending
+from watchfloor.sources.layout import Layout
 from watchfloor.sources.readers import table_path
-from watchfloor.sources.store import Release, TableStore
+from watchfloor.sources.store import Draft, Release, TableStore
 
 log = logging.getLogger(__name__)
 
 ARCHIVED = "archived_records"
+_ARCHIVE_LAYOUT = Layout(records.RECORD_KEY, ["feed", "event_month"], lookup_by="record_id")
+
+
+@dataclass(frozen=True)
+class Offboarding:
+    """How many rows fewer each table has, and the folders that still have to be deleted."""
+
+    rows_removed: dict[str, int]
+    left_to_delete: list[str]
 
 
 def _expired_ids(raw: Mapping[str, DataFrame], cutoff: datetime) -> dict[Feed, DataFrame]:
@@ -64,7 +78,7 @@ def archive_expired(warehouse: Warehouse, cutoff: datetime) -> None:
     leaving = records.as_records({feed.name: old_rows(feed, "left_semi") for feed in expired})
     dated = leaving.withColumn("event_month", utc.month_of("source_event_time"))
     archive = warehouse.archive.amendment()
-    archive.upsert(ARCHIVED, dated, records.RECORD_KEY, partition_by=["feed", "event_month"])
+    archive.upsert(ARCHIVED, dated, _ARCHIVE_LAYOUT)
     archive.publish()
 
     draft = warehouse.raw.amendment(raw)
@@ -73,7 +87,7 @@ def archive_expired(warehouse: Warehouse, cutoff: datetime) -> None:
     def trim(feed: Feed) -> int:
         if feed in expired and not expired[feed].isEmpty():
             rest = raw[feed.name].where(~old).unionByName(old_rows(feed, "left_anti"))
-            draft.write(feed.name, rest, key=[feed.id_column])
+            draft.write(feed.name, rest, LAYOUTS[feed.name])
         moved = raw.rows_written(feed.name) - draft.rows_written(feed.name)
         log.info("%s: %d archived, %d held", feed.name, moved, draft[feed.name].where(old).count())
         return moved
@@ -92,41 +106,75 @@ def whereabouts(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     return reduce(DataFrame.unionByName, places)
 
 
-def _copy_without(release: Release, target: TableStore, tenant: str, handover: str) -> Release:
-    """Hand a tenant's rows of each table over, and publish the other rows in another store."""
-    draft, own = target.replacement(), F.col("tenant_id").eqNullSafe(tenant)
-
-    def split(name: str) -> None:
-        table = release.tables[name]
-        release[name].where(own).write.parquet(table_path(handover, name))
-        draft.write(name, release[name].where(~own), table.key, table.partition_by)
+def _has_rows_of(tenant: str, tables: list[DataFrame]) -> bool:
+    tenants = reduce(DataFrame.union, (table.select("tenant_id") for table in tables))
+    return not tenants.where(F.col("tenant_id") == tenant).isEmpty()
 
-    run_each(target.root.spark, split, [name for name in release if name != CHANGES])
-    return draft.publish()
 
+def _hand_over(rows: DataFrame, path: str) -> None:
+    """Add to a table those of some rows that an earlier attempt hasn't put there."""
+    if Location(rows.sparkSession, path).exists():
+        rows = rows.exceptAll(rows.sparkSession.read.schema(rows.schema).parquet(path))
+    appending(rows).parquet(path)
 
-def offboard_tenant(
-    warehouse: Warehouse, tenant: str, successor: Warehouse, handover: str
-) -> dict[str, int]:
-    """Write a tenant's records to ``handover``, and fill a new warehouse with everyone else's.
 
-    The analytics are rebuilt, since other tenants' facts may have matched the tenant's records. The
-    successor has no earlier versions, so none of its files has a row of the tenant. Once this has
-    returned, point readers at it and delete the old warehouse, which is left as it was.
+def _draft_without(store: TableStore, release: Release, tenant: str, handover: str) -> Draft:
+    """Hand a tenant's rows of each table over, and write the other rows for the next release."""
+    draft, own = store.amendment(release), F.col("tenant_id").eqNullSafe(tenant)
+    draft.drop(CHANGES)
 
-    Returns how many rows fewer each table has.
+    def split(name: str) -> None:
+        _hand_over(release[name].where(own), table_path(handover, name))
+        draft.write(name, release[name].where(~own), release.tables[name].layout)
+
+    run_each(store.root.spark, split, list(draft))
+    return draft
+
+
+def _erase_earlier_versions(warehouse: Warehouse, tenant: str) -> list[str]:
+    """If unused folders hold the tenant, delete those that this run wrote and return the rest."""
+    unused = warehouse.unused_folders(keep=1)
+    files = warehouse.spark.read.schema("tenant_id string").option("recursiveFileLookup", True)
+    if not _has_rows_of(tenant, [files.parquet(*unused)]):
+        return []
+    # A merge that no refresh has applied yet still needs the raw release before it.
+    if warehouse.analytics.current().notes["raw_release"] == warehouse.raw.current().number:
+        warehouse.raw.erase_own_unused()
+    warehouse.analytics.erase_own_unused()
+    warehouse.archive.erase_own_unused()
+    return warehouse.unused_folders(keep=1)
+
+
+def offboard_tenant(warehouse: Warehouse, tenant: str, handover: str) -> Offboarding:
+    """Write a tenant's records to ``handover``, and remove it from every table of the warehouse.
+
+    The analytics are rebuilt, since other tenants' facts may have matched the tenant's records.
+    Nothing is published until all is written, and the analytics release, which names its raw
+    release, then switches readers to all sixteen tables at once. After a failure the job can simply
+    be run again. Removing a tenant that has no rows changes nothing.
+
+    Earlier versions of the tables still hold the tenant. Those that this ``warehouse`` object wrote
+    are deleted. The library deletes nothing that another run wrote, so the tenant's rows are gone
+    only once the folders ``left_to_delete`` have been deleted too.
     """
-    if successor.raw.current().number or successor.analytics.current().number:
-        raise FileExistsError(f"{successor.root} already holds a warehouse")
     raw, analytics = warehouse.raw.published(), warehouse.analytics.published()
+    stores = [(warehouse.raw, raw)]
     if archive := warehouse.archive.current():
-        _copy_without(archive, successor.archive, tenant, handover)
-    remaining = _copy_without(raw, successor.raw, tenant, handover)
-    rebuilt = build_analytics(successor, remaining, rules=Rules(**analytics.notes["rules"]))
-    removed = {
-        name: before.rows_written(name) - after.rows_written(name)
-        for before, after in ((raw, remaining), (analytics, rebuilt))
-        for name in after
-    }
+        stores.append((warehouse.archive, archive))
+    removed = dict.fromkeys([*raw, *archive, *analytics], 0)
+    removed.pop(CHANGES, None)
+
+    staged = [analytics[name] for name in STAGING_TABLE.values()]
+    if _has_rows_of(tenant, [*raw.values(), *archive.values(), *staged]):
+        drafts = [_draft_without(*each, tenant, handover) for each in stores]
+        drafts.append(draft_analytics(warehouse, drafts[0], Rules(**analytics.notes["rules"])))
+        published = [draft.publish() for draft in drafts]
+        for before, after in zip([*(release for _, release in stores), analytics], published):
+            for name in after:
+                removed[name] = before.rows_written(name) - after.rows_written(name)
     log.info("Rows removed with tenant %s: %s", tenant, removed)
-    return removed
+
+    left = _erase_earlier_versions(warehouse, tenant)
+    if left:
+        log.warning("%d folders of earlier runs must be deleted to erase %s", len(left), tenant)
+    return Offboarding(removed, left)

@@ -145,6 +145,10 @@ def kpi_rolling_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpi_rolling_quarter(Analytics.over(spark, data_dir).monthly(*measures))
 
 
+def _drilled(spark: SparkSession, data_dir: str, table: str, filters: dict[str, Any]) -> Analytics:
+    return Analytics.over(spark, data_dir, **{table: (filters["start"], filters["end"])})
+
+
 def drill_incidents(spark: SparkSession, data_dir: str, **filters: Any) -> DataFrame:
     """Confirmed, closed incidents. ``filters`` replace the saved ones; ``None`` lifts one."""
     saved = _DRILL_SCOPE | {
@@ -154,8 +158,8 @@ def drill_incidents(spark: SparkSession, data_dir: str, **filters: Any) -> DataF
         "closure_modes": ["analyst", "automation"],
     }
     choose = partial(dashboard.matching_incidents, **saved | filters)
-    incidents = Analytics.over(spark, data_dir).incident_facts(detection=True, choose=choose)
-    return dashboard.drill_incidents(incidents)
+    tables = _drilled(spark, data_dir, "fact_incidents", saved | filters)
+    return dashboard.drill_incidents(tables.incident_facts(detection=True, choose=choose))
 
 
 def drill_alerts(spark: SparkSession, data_dir: str, **filters: Any) -> DataFrame:
@@ -166,7 +170,12 @@ def drill_alerts(spark: SparkSession, data_dir: str, **filters: Any) -> DataFram
         "triage_statuses": ["closed", "escalated"],
         "resolutions": [TRUE_POSITIVE],
     }
-    return dashboard.drill_alerts(Analytics.over(spark, data_dir)["fact_alerts"], **saved | filters)
+    filters = saved | filters
+    # A citing case changes an alert's triage status, so that filter alone has to wait for the join.
+    statuses = filters.pop("triage_statuses")
+    choose = partial(dashboard.matching_alerts, **filters)
+    alerts = Analytics.over(spark, data_dir).alert_facts(choose=choose)
+    return dashboard.drill_alerts(alerts, triage_statuses=statuses)
 
 
 def drill_runs(spark: SparkSession, data_dir: str, **filters: Any) -> DataFrame:
@@ -175,8 +184,8 @@ def drill_runs(spark: SparkSession, data_dir: str, **filters: Any) -> DataFrame:
         "workflows": ["auto-close-incident", "isolate-endpoint"],
         "results": ["success"],
     }
-    runs = Analytics.over(spark, data_dir)["fact_automation_runs"]
-    return dashboard.drill_runs(runs, **saved | filters)
+    tables = _drilled(spark, data_dir, "fact_automation_runs", saved | filters)
+    return dashboard.drill_runs(tables["fact_automation_runs"], **saved | filters)
 
 
 def drill_systems(spark: SparkSession, data_dir: str, **filters: Any) -> DataFrame:
@@ -186,5 +195,5 @@ def drill_systems(spark: SparkSession, data_dir: str, **filters: Any) -> DataFra
         "still_monitored": True,
         "start": datetime(2023, 9, 1, tzinfo=UTC),
     }
-    systems = Analytics.over(spark, data_dir)["fact_customer_systems"]
-    return dashboard.drill_systems(systems, **saved | filters)
+    tables = _drilled(spark, data_dir, "fact_customer_systems", saved | filters)
+    return dashboard.drill_systems(tables["fact_customer_systems"], **saved | filters)

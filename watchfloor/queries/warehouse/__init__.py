@@ -16,7 +16,7 @@ from watchfloor.functions.labels import mapped
 from watchfloor.layers import LAYERS, ROLLUPS
 from watchfloor.operators import dashboard, quality, records
 from watchfloor.operators.dashboard import Filters
-from watchfloor.plans import audit, build, ingest, retention
+from watchfloor.plans import audit, build, exports, ingest, retention
 from watchfloor.plans.warehouse import SERVED_TABLES, Warehouse
 from watchfloor.sources import readers, scratch
 
@@ -117,7 +117,7 @@ def publish_dashboard(
     """Write all cards of one build, with a folder per tenant and one for all, and read them."""
     tables = _stored_tables(spark, data_dir, root)
     cards = dashboard.all_cards(*(tables[name] for name in ROLLUPS), filters)
-    scope = F.ifnull(F.concat(F.lit("tenant-"), F.url_encode("tenant_id")), F.lit("all"))
+    scope = F.ifnull(exports.tenant_scope("tenant_id"), F.lit("all"))
     folder = scratch.output_folder(spark, "dashboard", root)
     by_scope = cards.withColumn("scope", scope).hint("rebalance", "scope")
     by_scope.write.parquet(folder, partitionBy="scope")
@@ -141,19 +141,20 @@ def archive_expired_records(
 def offboard_tenant(
     spark: SparkSession, data_dir: str, root: str | None = None, tenant: str = "tn-003"
 ) -> DataFrame:
-    """Publish a warehouse, succeed it by one without a tenant, and count the rows of both."""
-    first, successor = Warehouse(spark), Warehouse(spark, root)
-    build.refresh_warehouse(spark, data_dir, first.root)
-    retention.offboard_tenant(first, tenant, successor, f"{successor.root}-handover")
+    """Publish a warehouse, remove a tenant from it, and count the rows before and after."""
+    warehouse = Warehouse(spark, root)
+    ingest.reload_raw(warehouse, readers.read_exports(spark, data_dir), datetime.now(UTC))
+    build.build_analytics(warehouse)
 
-    def counted(warehouse: Warehouse, when: str) -> DataFrame:
+    def counted(when: str) -> DataFrame:
         names = {"row_count": f"rows_{when}", "linked": f"linked_{when}"}
         return _rows_per_tenant(warehouse.tables()).withColumnsRenamed(names)
 
+    before = scratch.spool(counted("before"))
+    retention.offboard_tenant(warehouse, tenant, f"{warehouse.root}-handover")
     figures = ("rows_before", "rows_after", "linked_before", "linked_after")
     return (
-        counted(first, "before")
-        .unionByName(counted(successor, "after"), allowMissingColumns=True)
+        before.unionByName(counted("after"), allowMissingColumns=True)
         .groupBy("table_name", "tenant_id")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
     )

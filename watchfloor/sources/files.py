@@ -5,10 +5,18 @@ They go through Hadoop's file system layer, so any location that Spark can read
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds to a folder in which an earlier job may have been killed."""
+    # Jobs that share an attempt id also commit what a killed one left behind, doubling it.
+    attempt = secrets.randbelow(2**31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
 @dataclass(frozen=True)

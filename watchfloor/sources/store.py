@@ -4,11 +4,12 @@ Every write goes to a new folder. A numbered release file, created last, lists t
 make up each table, and readers follow the highest number. A job that fails or stops has
 therefore changed nothing that anyone can see, and nothing is ever overwritten::
 
-    <root>/tables/<table>/<random name>/*.parquet
+    <root>/tables/<table>/<random name>/<partition>/*.parquet
     <root>/releases/0000000001.json
 
-An upsert writes its rows, and copies the other rows of the files that hold their keys. The release
-then leaves those files out, so reading a table is always a plain scan.
+An upsert writes its rows, along with the other rows of the partitions that hold their keys. The
+release then lists the new folders in place of those partitions' old ones, so a change to one month
+rewrites that month alone, and reading a table is always a plain scan.
 
 A store expects one writer at a time. Of two drafts of the same release, the later is refused.
 """
@@ -17,46 +18,52 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 from functools import reduce
-from typing import Any, NamedTuple
-from urllib.parse import quote
+from typing import Any
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchfloor.sources.files import Location
+from watchfloor.sources.layout import Layout, may_hold
 
-_FILE_NAME = "_metadata.file_name"
+# A partition that only ever gains rows is rewritten too, once they lie in this many folders.
+FOLDERS_PER_PARTITION = 8
+
+_PARTITION_OF_FILE = r".*/tables/[^/]+/[0-9a-f]{32}/?(.*)/"
 
 
 class NothingPublished(LookupError):
     """A job needs tables that no earlier job has published."""
 
 
-class Part(NamedTuple):
-    """A folder, and how many rows it has outside the files that have been ``replaced``."""
-
-    folder: str
-    rows: int
-    replaced: tuple[str, ...] = ()
-
-
 @dataclass(frozen=True)
 class Table:
-    """A table's layout and the parts that hold its rows."""
+    """A table's columns and layout, its folders, and its number of rows if that is known."""
 
     schema: dict[str, Any]
-    key: Sequence[str]
-    partition_by: Sequence[str]
-    parts: Sequence[Part]
+    layout: Layout
+    folders: list[str]
+    rows: int | None
 
     @classmethod
     def from_json(cls, entry: dict[str, Any]) -> Table:
-        parts = [Part(folder, rows, *map(tuple, rest)) for folder, rows, *rest in entry["parts"]]
-        return cls(**entry | {"parts": parts})
+        return cls(**entry | {"layout": Layout(**entry["layout"])})
+
+
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:3])
+
+
+def partition_of(folder: str) -> str:
+    """The part of a table's folder that names its partition; empty if the table has none."""
+    return "/".join(folder.split("/")[3:])
 
 
 class Release(Mapping[str, DataFrame]):
@@ -69,10 +76,14 @@ class Release(Mapping[str, DataFrame]):
         self.number = number
         self.tables = tables
         self.notes = notes
+        self._scans: dict[str, tuple[Table, DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.tables[name]
-        return self._read(table, table.parts)
+        # Listing a large table's files takes a while, and they never change.
+        if name not in self._scans or self._scans[name][0] is not table:
+            self._scans[name] = table, self._read(table, table.folders)
+        return self._scans[name][1]
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -84,86 +95,83 @@ class Release(Mapping[str, DataFrame]):
         return len(self.tables)
 
     def rows_written(self, name: str) -> int:
-        """The number of rows in a table, without reading it."""
-        return sum(part.rows for part in self.tables[name].parts)
+        """The number of rows in a table, which takes at most a look at its files' footers."""
+        known = self.tables[name].rows
+        return self[name].count() if known is None else known
+
+    def during(self, name: str, start: datetime | None, end: datetime | None) -> DataFrame:
+        """A table without the folders of the months that lie wholly outside a span of time."""
+        table = self.tables[name]
+        return self._read(table, (each for each in table.folders if may_hold(each, start, end)))
+
+    def apart_from(self, other: Release, name: str) -> DataFrame:
+        """A table without the folders that it shares with another release."""
+        table = self.tables[name]
+        return self._read(table, sorted(set(table.folders) - set(other.tables[name].folders)))
 
-    def _read(self, table: Table, parts: Sequence[Part], *extra: Column) -> DataFrame:
+    def _read(self, table: Table, folders: Iterable[str], *extra: Column) -> DataFrame:
         schema = StructType.fromJson(table.schema)
+        # Spark takes columns from the names of folders only below a single base.
+        by_base = defaultdict(list)
+        for folder in folders:
+            base = _write_of(folder) if table.layout.partition_by else None
+            by_base[base].append((self.root / folder).uri)
 
-        def scan(part: Part) -> DataFrame:
-            rows = self.root.spark.read.schema(schema).parquet((self.root / part.folder).uri)
-            if part.replaced:
-                # Spark applies this to the listing, so it never opens those files.
-                rows = rows.where(~F.col(_FILE_NAME).isin(*part.replaced))
-            return rows.select(*schema.names, *extra)
+        def scan(base: str | None) -> DataFrame:
+            reader = self.root.spark.read.schema(schema)
+            if base is not None:
+                reader = reader.option("basePath", (self.root / base).uri)
+            return reader.parquet(*by_base[base]).select(*schema.names, *extra)
 
-        return reduce(DataFrame.unionByName, map(scan, parts))
+        return reduce(DataFrame.unionByName, map(scan, list(by_base) or [None]))
 
 
 class Draft(Release):
     """The next release in the making. Only its writer can read it until it is published."""
 
-    def write(
-        self, name: str, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Replace a table and return it, read back. ``key`` prepares it for later upserts."""
-        table = Table(rows.schema.jsonValue(), key, partition_by, parts=[])
-        self.tables[name] = replace(table, parts=[self._write_part(name, table, rows)])
+    def __init__(
+        self, store: TableStore, number: int, tables: dict[str, Table], notes: dict[str, Any]
+    ) -> None:
+        super().__init__(store.root, number, tables, notes)
+        self._store = store
+
+    def write(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Replace a table and return it, read back."""
+        self.tables[name] = Table(rows.schema.jsonValue(), layout, *self._write(name, rows, layout))
         return self[name]
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Replace the stored rows of each non-null key in ``rows``; return ``rows``, read back."""
+    def upsert(self, name: str, rows: DataFrame, layout: Layout, *, all_new: bool = False) -> None:
+        """Add rows in place of the stored ones with the same non-null key.
+
+        An existing table keeps its layout. Unless the keys are known to be ``all_new``, it is
+        searched for them. That reads ``rows`` again, so they should come from a stored table.
+        """
+        if not layout.key:
+            raise ValueError("An upsert needs a layout with a key")
         if name not in self.tables:
-            return self.write(name, rows, key, partition_by)
+            self.write(name, rows, layout)
+            return
         table = self.tables[name]
-        if list(key) != list(table.key):
-            raise ValueError(f"The key of {name} is {list(table.key)}, not {list(key)}")
-        added = self._write_part(name, table, rows)
-        rows = self._read(table, [added])
-        if added.rows:
-            parts = self._without_keys(name, table, rows, added.rows)
-            self.tables[name] = replace(table, parts=[*parts, added])
-        return rows
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that has no key; return them, read back."""
-        return self.upsert(name, rows, key=())
-
-    def _without_keys(self, name: str, table: Table, changed: DataFrame, size: int) -> list[Part]:
-        """Parts that hold a table's rows except for those with the keys of some changed ones."""
-        key, file = list(table.key), F.col(_FILE_NAME).alias("stored_in")
-        touched = self._files_with(table, changed) if key else []
-        size += sum(rows for *_, rows in touched)
-        kept, moving = [], []
-        for part in sorted(table.parts, key=lambda part: part.rows):
-            files = dict(found[1:] for found in touched if found[0] == part.folder)
-            rest = Part(part.folder, part.rows - sum(files.values()), (*part.replaced, *files))
-            stored = self._read(table, [part], file)
-            # Taking along what is little beside the rows written anyway keeps the parts few.
-            if rest.rows <= 2 * size:
-                moving.append(stored)
-                size += rest.rows
-            else:
-                kept.append(rest)
-                moving += [stored.where(F.col("stored_in").isin(*files))] if files else []
-        if moving:
-            rows = reduce(DataFrame.unionByName, moving).drop("stored_in")
-            rows = rows.join(changed, key, "left_anti") if key else rows
-            kept.append(self._write_part(name, table, rows))
-        return [part for part in kept if part.rows]
-
-    def _files_with(self, table: Table, changed: DataFrame) -> list[tuple[str, str, int]]:
-        """The folder, name and size in rows of each file that has a changed key."""
-        folder = F.regexp_extract("_metadata.file_path", r".*/(tables/[^/]+/[0-9a-f]{32})/", 1)
-        place = F.struct(folder.alias("folder"), F.col(_FILE_NAME)).alias("stored_in")
-        keys = changed.select(*table.key, F.lit(True).alias("is_changed")).distinct()
-        stored = self._read(table, table.parts, place).join(keys, list(table.key), "left")
-        files = stored.groupBy("stored_in").agg(
-            F.count("*").alias("rows"), F.bool_or("is_changed").alias("is_changed")
-        )
-        return files.where("is_changed").select("stored_in.*", "rows").collect()
+        if layout.key != table.layout.key:
+            raise ValueError(f"The key of {name} is {table.layout.key}, not {layout.key}")
+        spread = Counter(map(partition_of, table.folders))
+        stale = {partition for partition in spread if spread[partition] >= FOLDERS_PER_PARTITION}
+        if table.folders and not all_new:
+            stale |= self._partitions_with_keys_of(table, rows)
+        kept = [folder for folder in table.folders if partition_of(folder) not in stale]
+        if stale:
+            others = self._read(table, sorted(set(table.folders) - set(kept)))
+            rows = rows.unionByName(others.join(rows, list(layout.key), "left_anti"))
+        folders, count = self._write(name, rows, table.layout)
+        if kept:
+            count = None if stale or table.rows is None else table.rows + count
+        self.tables[name] = replace(table, folders=kept + folders, rows=count)
+
+    def _partitions_with_keys_of(self, table: Table, rows: DataFrame) -> set[str]:
+        stored = self._read(table, table.folders, F.col("_metadata.file_path").alias("/file"))
+        partition = F.regexp_extract("/file", _PARTITION_OF_FILE, 1)
+        found = table.layout.with_keys_of(stored, rows).select(partition).distinct()
+        return {unquote(each) for (each,) in found.collect()}
 
     def drop(self, name: str) -> None:
         """Leave a table out of this release, if it has it. Its files stay."""
@@ -180,16 +188,14 @@ class Draft(Release):
 
     def snapshot(self) -> Release:
         """The draft as it is now, unaffected by later writes."""
-        return Release(self.root, self.number, dict(self.tables), self.notes)
+        release = Release(self.root, self.number, dict(self.tables), self.notes)
+        release._scans.update(self._scans)
+        return release
 
-    def _write_part(self, name: str, table: Table, rows: DataFrame) -> Part:
-        folder = f"tables/{name}/{uuid.uuid4().hex}"
-        written = Observation()
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.partitionBy(*table.partition_by).parquet((self.root / folder).uri)
-        return Part(folder, written.get["rows"])
+    def _write(self, name: str, rows: DataFrame, layout: Layout) -> tuple[list[str], int]:
+        folder = self._store.new_folder(name)
+        partitions, count = layout.write(rows, self.root / folder)
+        return [f"{folder}/{partition}".rstrip("/") for partition in partitions], count
 
     def _to_json(self) -> str:
         tables = {name: asdict(table) for name, table in self.tables.items()}
@@ -201,6 +207,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = Location(spark, root)
+        self._own_folders: list[str] = []
 
     def current(self) -> Release:
         """What readers see now."""
@@ -233,26 +240,52 @@ class TableStore:
                 tables, saved_notes = _load(progress / saved)
                 if saved_notes != notes:
                     raise ValueError(f"Run {run_id} began with other inputs; give a new run id")
-        return Draft(self.root, number, tables, notes)
+        return Draft(self, number, tables, notes)
 
     def amendment(self, base: Release | None = None, **notes: Any) -> Draft:
         """A draft that starts with the tables of ``base``, by default the current release."""
         base = self.current() if base is None else base
-        return Draft(self.root, base.number + 1, dict(base.tables), notes)
+        return Draft(self, base.number + 1, dict(base.tables), notes)
+
+    def new_folder(self, table: str) -> str:
+        """A folder for some rows of a table, which nothing has used before."""
+        folder = f"tables/{table}/{uuid.uuid4().hex}"
+        self._own_folders.append(folder)
+        return folder
 
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The table folders that the last ``keep`` releases don't use.
 
-        The store deletes nothing. A retention job may delete these unless a run is under way or
-        waiting to be resumed.
+        A retention job may delete these unless a run is under way or waiting to be resumed.
         """
         if keep < 1:
             raise ValueError("At least the current release must be kept")
+        writes = ("/".join(path.split("/")[-3:]) for path in self.root.glob("tables/*/*"))
+        return [f"{self.root.absolute()}/{folder}" for folder in self._unused(writes, keep)]
+
+    def erase_own_unused(self) -> None:
+        """Delete what this very object has written and the current release doesn't use.
+
+        The folders of other runs are never deleted, only listed by ``unused_folders``.
+        """
+        for folder in self._unused(self._own_folders, keep=1):
+            (self.root / folder).delete()
+
+    def _unused(self, writes: Iterable[str], keep: int) -> list[str]:
+        """The largest folders, in or among some writes, that the last releases don't use."""
         latest = self._latest_number()
         kept = map(self.release, range(max(latest - keep, 0) + 1, latest + 1))
         tables = [table for release in kept for table in release.tables.values()]
-        in_use = tuple(part.folder for table in tables for part in table.parts)
-        return [folder for folder in self.root.glob("tables/*/*") if not folder.endswith(in_use)]
+        in_use = {folder for table in tables for folder in table.folders}
+        above = {each.rsplit("/", up)[0] for each in in_use for up in range(1, each.count("/"))}
+        unused, pending = [], list(writes)
+        while pending:
+            folder = pending.pop()
+            if folder in above:
+                pending += [f"{folder}/{name}" for name in (self.root / folder).names("*=*")]
+            elif folder not in in_use:
+                unused.append(folder)
+        return sorted(unused)
 
     def _latest_number(self) -> int:
         latest = (self.root / "releases").last_name("*.json")

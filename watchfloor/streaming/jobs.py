@@ -23,6 +23,7 @@ from watchfloor.operators.deliveries import VERSION, newest, staged
 from watchfloor.operators.inventory import HOST
 from watchfloor.plans import landing
 from watchfloor.sources import scratch
+from watchfloor.sources.layout import Layout
 from watchfloor.sources.store import Draft, TableStore
 from watchfloor.streaming import runner
 
@@ -33,11 +34,24 @@ UNKNOWN_HOSTS = "unknown_hosts"
 _UNKNOWN_HOST_ALERTS = "unknown_host_alerts"
 
 _ESCALATION = ["source_case_id", "source_alert_id"]
+_HOUR = ["hour_start", "tenant_id", "source_product"]
+
+# A time that a table stores only to be kept by month.
+_FILED_AT = "filed_at"
+_LAYOUTS = {
+    CURRENT_ALERTS: Layout(["source_alert_id"], month_of="event_at", lookup_by="source_alert_id"),
+    ALERT_VOLUME_HOURLY: Layout(_HOUR, month_of="hour_start"),
+    ESCALATIONS: Layout(_ESCALATION, month_of=_FILED_AT, lookup_by="source_case_id"),
+    UNKNOWN_HOSTS: Layout(HOST),
+    _UNKNOWN_HOST_ALERTS: Layout(
+        [*HOST, "source_alert_id"], month_of=_FILED_AT, lookup_by="source_alert_id"
+    ),
+}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A job's table as of its last finished batch."""
-    return TableStore(spark, root).published()[name]
+    return TableStore(spark, root).published()[name].drop(_FILED_AT)
 
 
 def _publishing(root: str, update: Callable[[Draft, DataFrame], object]) -> runner.BatchWriter:
@@ -54,21 +68,26 @@ def _publishing(root: str, update: Callable[[Draft, DataFrame], object]) -> runn
     return write_batch
 
 
-def _keep_greatest(
-    draft: Draft, batch: DataFrame, *, name: str, key: list[str], order: Sequence[Column]
-) -> None:
+def _upsert(draft: Draft, name: str, rows: DataFrame) -> None:
+    draft.upsert(name, scratch.spool(rows) if name in draft else rows, _LAYOUTS[name])
+
+
+def _keep_greatest(draft: Draft, batch: DataFrame, *, name: str, order: Sequence[Column]) -> None:
     """Upsert each key's row that is greatest in ``order``, unless the stored one is no less."""
+    layout = _LAYOUTS[name]
+    key = list(layout.key)
     rank = F.struct(*(column.alias(f"rank_{place}") for place, column in enumerate(order)))
     offered = newest(batch, key, rank)
-    if name in draft:
-        # Once stored, a small batch is known to be small, and its keys are broadcast to the
-        # table's scan. That scan also skips the files in which no row can beat the batch.
-        offered = scratch.spool(offered)
-        contenders = draft[name].where(order[0] >= offered.agg(F.min(order[0])).scalar())
-        rivals = contenders.join(offered, key, "left_semi").select(*key, rank.alias("rival"))
-        wins = F.col("rival").isNull() | (rank > F.col("rival"))
-        offered = offered.join(rivals, key, "left").where(wins).select(*batch.columns)
-    draft.upsert(name, offered, key)
+    if name not in draft:
+        draft.write(name, offered, layout)
+        return
+    # Once stored, a small batch is known to be small, and its keys are broadcast to the table's
+    # scan. That scan also skips the files in which no row can beat the batch.
+    offered = scratch.spool(offered)
+    contenders = draft[name].where(order[0] >= offered.agg(F.min(order[0])).scalar())
+    rivals = layout.with_keys_of(contenders, offered).select(*key, rank.alias("rival"))
+    wins = F.col("rival").isNull() | (rank > F.col("rival"))
+    _upsert(draft, name, offered.join(rivals, key, "left").where(wins).select(*batch.columns))
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
@@ -94,7 +113,7 @@ def land_records(deliveries: DataFrame, root: str, every: str | None = None) ->
 def current_alerts(deliveries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep every alert's newest version, normalised. An older one never overwrites it."""
     version = [F.col(name) for name in VERSION]
-    update = partial(_keep_greatest, name=CURRENT_ALERTS, key=["source_alert_id"], order=version)
+    update = partial(_keep_greatest, name=CURRENT_ALERTS, order=version)
     return runner.start(staged(deliveries, ALERTS), root, _publishing(root, update), every)
 
 
@@ -106,12 +125,11 @@ def alert_volume_hourly(
     Spark's state remembers the alerts already counted, so a batch costs what it holds, and only
     the hours that it changed are written.
     """
-    key = ["hour_start", "tenant_id", "source_product"]
     alerts = staged(deliveries, ALERTS, "source_product", "event_at")
     placed = alerts.withColumn("hour_start", utc.hour_start("event_at"))
-    uncounted = _first_arrivals(placed.select(*key, "source_alert_id"))
-    counts = uncounted.groupBy(*key).agg(F.count("*").alias("alert_count"))
-    write = _publishing(root, lambda draft, hours: draft.upsert(ALERT_VOLUME_HOURLY, hours, key))
+    uncounted = _first_arrivals(placed.select(*_HOUR, "source_alert_id"))
+    counts = uncounted.groupBy(*_HOUR).agg(F.count("*").alias("alert_count"))
+    write = _publishing(root, lambda draft, hours: _upsert(draft, ALERT_VOLUME_HOURLY, hours))
     return runner.start(counts, root, write, every, output_mode="update")
 
 
@@ -141,7 +159,8 @@ def escalation_matches(deliveries: DataFrame, within_hours: int, salts: int) ->
         .withColumns({"slot": slot_of("opened_at"), "salt": salt})
         .join(awaiting, ["source_alert_id", "slot", "salt"])
         .where(delay.between(0, window))
-        .select(*_ESCALATION, (delay / utc.MICROS_PER_MINUTE).alias("minutes_to_escalate"))
+        .select(*_ESCALATION, delay / utc.MICROS_PER_MINUTE, "opened_at")
+        .toDF(*_ESCALATION, "minutes_to_escalate", _FILED_AT)
     )
 
 
@@ -159,7 +178,7 @@ def escalations(
     """
     matches = escalation_matches(deliveries, within_hours, salts)
     speed = -F.col("minutes_to_escalate")
-    update = partial(_keep_greatest, name=ESCALATIONS, key=_ESCALATION, order=[speed])
+    update = partial(_keep_greatest, name=ESCALATIONS, order=[speed])
     return runner.start(matches, root, _publishing(root, update), every)
 
 
@@ -171,7 +190,8 @@ def unknown_hosts(
     The inventory is read once, when the job starts. A batch adds its new alerts to the stored
     counts. Their ids are published with the counts, so a repeated batch has none to add.
     """
-    alert_key = [*HOST, "source_alert_id"]
+    alert_ids = _LAYOUTS[_UNKNOWN_HOST_ALERTS]
+    alert_key = list(alert_ids.key)
     known = scratch.spool(systems.select("hostname").distinct())
 
     def time_span(first: str = "first_event_at", last: str = "last_event_at") -> list[Column]:
@@ -185,19 +205,20 @@ def unknown_hosts(
             .join(known, "hostname", "left_anti")
         )
         arrived = scratch.spool(arrived)
-        uncounted = arrived.select(*alert_key)
+        uncounted = arrived.select(*alert_key, F.col("first_event_at").alias(_FILED_AT))
         figures = arrived.drop("source_alert_id").withColumn("alert_count", F.lit(0))
         if UNKNOWN_HOSTS in draft:
-            counted = draft[_UNKNOWN_HOST_ALERTS].join(arrived, alert_key, "left_semi")
-            uncounted = uncounted.join(counted, alert_key, "left_anti")
+            counted = alert_ids.with_keys_of(draft[_UNKNOWN_HOST_ALERTS], arrived)
+            uncounted = scratch.spool(uncounted.join(counted, alert_key, "left_anti"))
             figures = figures.unionByName(joins.restrict(draft[UNKNOWN_HOSTS], arrived, HOST))
-        new = draft.append(_UNKNOWN_HOST_ALERTS, uncounted).withColumn("alert_count", F.lit(1))
+        draft.upsert(_UNKNOWN_HOST_ALERTS, uncounted, alert_ids, all_new=True)
+        new = uncounted.withColumn("alert_count", F.lit(1))
         hosts = (
             figures.unionByName(new, allowMissingColumns=True)
             .groupBy(*HOST)
             .agg(F.sum("alert_count").alias("alert_count"), *time_span())
         )
-        draft.upsert(UNKNOWN_HOSTS, hosts, HOST)
+        _upsert(draft, UNKNOWN_HOSTS, hosts)
 
     alerts = staged(deliveries, ALERTS, "hostname", "event_at")
     return runner.start(alerts, root, _publishing(root, update), every)
