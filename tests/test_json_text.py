@@ -73,11 +73,12 @@ READINGS = {
 def test_readers_accept_exactly_their_format(spark, configure, read, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     texts = spark.range(1).select(F.explode(F.lit(list(READINGS[read]))).alias("text"))
-    values = texts.withColumn("value", read(F.col("text")))
+    values = texts.withColumn("value", F.expr(read("text")))
     assert by_key(values, "text", "value") == READINGS[read]
 
 
 def test_a_string_of_any_length_is_well_formed(spark):
     long_text = F.repeat(F.col("id").cast("string"), 21_000_000)
     payload = F.concat(F.lit('{"description": "'), long_text, F.lit('"}'))
-    assert spark.range(1).select(json_text.is_well_formed(payload)).first()[0]
+    stored = spark.range(1).select(payload.alias("payload"))
+    assert stored.selectExpr(json_text.is_well_formed("payload")).first()[0]

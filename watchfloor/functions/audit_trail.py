@@ -17,43 +17,31 @@ CLOSED = "case closed"
 FIELDS = ("user", "action")
 
 
-def read_trail(text: Column) -> Column:
-    """The entries as structs of ``at``, ``key``, ``user`` and ``action``, in no fixed order.
+def read_trail(text: str) -> str:
+    """SQL for the entries as structs of ``at``, ``key``, ``user`` and ``action``, in any order.
 
     Sorting the array puts them in time order. The result is null unless the text is an object
     whose keys are all numbers.
     """
-    parsed = F.map_entries(json_text.parse(text, f"map<string, {json_text.text_schema(FIELDS)}>"))
-    is_object = text.rlike(r"\A\s*+\{") & json_text.is_well_formed(text)
-    texts = F.coalesce(
-        F.when(json_text.is_within_parser_limits(text), F.transform(parsed, _parsed)),
-        # One member that is no object voids the parse too, so those trails also go one by one.
-        F.when(is_object, F.transform(json_values.members(text), _cut_out)),
-    )
-    entries = F.transform(texts, _dated)
+    parsed = json_text.parse(text, f"map<string, {json_text.text_schema(FIELDS)}>")
+    fields = ", ".join(f"member.value.{name}" for name in FIELDS)
+    at_once = f"transform(map_entries({parsed}), member -> array(member.key, {fields}))"
+
+    # One member that is no object voids that parse too, so those trails also go one by one.
+    cut = json_values.value_at(json_values.value_of("member"), "name", json_values.as_text("value"))
+    one_by_one = f"""transform({json_values.members(text)}, member -> concat(
+        array({json_values.key_of("member")}),
+        transform(array({json_text.quoted(FIELDS)}), name -> {cut})))"""
+
+    is_object = rf"{text} RLIKE r'\A\s*+\{{' AND {json_text.is_well_formed(text)}"
+    named = ", ".join(f"'{name}', entry[{place}]" for place, name in enumerate(("key", *FIELDS)))
+    entries = f"""transform(
+        coalesce(
+            CASE WHEN {json_text.is_within_parser_limits(text)} THEN {at_once} END,
+            CASE WHEN {is_object} THEN {one_by_one} END),
+        entry -> named_struct('at', {json_text.read_fractional_epoch("entry[0]")}, {named}))"""
     # Filtering a one-element array tests the entries without parsing them a second time.
-    return F.get(F.filter(F.array(entries), _all_dated), 0)
-
-
-def _parsed(member: Column) -> Column:
-    return F.array(member["key"], *(member["value"][name] for name in FIELDS))
-
-
-def _cut_out(member: Column) -> Column:
-    def field(name: Column) -> Column:
-        entry = json_values.value_of(member)
-        return json_values.value_at(entry, F.array(name), json_values.as_text)
-
-    return F.concat(F.array(json_values.key_of(member)), F.transform(F.lit(list(FIELDS)), field))
-
-
-def _dated(texts: Column) -> Column:
-    named = (texts[place].alias(name) for place, name in enumerate(("key", *FIELDS)))
-    return F.struct(json_text.read_fractional_epoch(texts[0]).alias("at"), *named)
-
-
-def _all_dated(trail: Column) -> Column:
-    return F.forall(trail, lambda entry: entry["at"].isNotNull())
+    return f"get(filter(array({entries}), trail -> forall(trail, it -> it.at IS NOT NULL)), 0)"
 
 
 def with_action(trail: Column, *actions: str) -> Column:

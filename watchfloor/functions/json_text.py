@@ -1,19 +1,15 @@
-"""Reading JSON text and the values inside it.
+"""SQL that reads JSON text and the values inside it.
 
 Products quote numbers and booleans at will, so every leaf is parsed as text and then handed to
 one of the ``read_*`` functions. Each gives null for text that it can't read, whatever the
-session's ANSI setting. What the parser can't give back as written, ``json_values`` cuts out.
+session's ANSI setting. What the parser can't give back as written, ``json_values`` cuts out. Like
+the functions there, these take and return SQL expressions.
 """
 
 from __future__ import annotations
 
-import operator
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from watchfloor.functions import json_values
 from watchfloor.functions.utc import MICROS_PER_SECOND
@@ -56,22 +52,23 @@ def text_schema(paths: Iterable[str]) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
-def _with_short_keys(text: Column) -> Column:
-    shortened = F.regexp_replace(text, _AROUND_KEY_END, "$1$2")
-    return F.when(F.octet_length(text) > _PARSER_KEY_LIMIT, shortened).otherwise(text)
+def quoted(names: Iterable[str]) -> str:
+    """A list of string literals, for names without quotes or backslashes."""
+    return ", ".join(f"'{name}'" for name in names)
 
 
-def parse(text: Column, schema: str) -> Column:
+def parse(text: str, schema: str) -> str:
     """Parse standard JSON. Absent fields, and all fields of anything but an object, are null."""
-    return F.from_json(text, schema, _STANDARD_JSON)
+    options = ", ".join(map(quoted, _STANDARD_JSON.items()))
+    return f"from_json({text}, '{schema}', map({options}))"
 
 
-def is_within_parser_limits(text: Column) -> Column:
+def is_within_parser_limits(text: str) -> str:
     """Whether an object or array is so small and flat that ``parse`` can't fail on its size."""
-    return (F.octet_length(text) <= _PARSER_KEY_LIMIT) & json_values.is_shallow(text)
+    return f"(octet_length({text}) <= {_PARSER_KEY_LIMIT} AND {json_values.is_shallow(text)})"
 
 
-def read_texts(text: Column, paths: Sequence[str], verbatim: Mapping[str, Sequence[str]]) -> Column:
+def read_texts(text: str, paths: Sequence[str], verbatim: Mapping[str, Sequence[str]]) -> str:
     """The values at some dotted paths as an array of text, whatever their size or depth.
 
     ``verbatim`` has the paths that must come as written, each with the keys inside it that must, or
@@ -79,79 +76,72 @@ def read_texts(text: Column, paths: Sequence[str], verbatim: Mapping[str, Sequen
     may have printed such a value anew, like ``1.5`` for the id ``1.50``, the row's values are cut
     out of the text instead. The array is null if the parser fails because the text is malformed.
     """
-
-    def cut_out(path: Column) -> Column:
-        return json_values.value_at(text, F.split(path, r"\."), json_values.as_text)
-
-    def choose(parsed: Column) -> Column:
-        values = {path: reduce(operator.getitem, path.split("."), parsed) for path in paths}
-        whole = (values[path] for path, keys in verbatim.items() if not keys)
-        reprinted = F.concat_ws("\n", *whole).rlike(_REPRINTED)
-        for path in filter(verbatim.get, verbatim):
-            no_string = rf'"({"|".join(verbatim[path])})":[-0-9\[{{]'
-            reprinted |= values[path].rlike(no_string).eqNullSafe(True)
-        trusted = F.when(parsed[_MISFIT].isNull() & ~reprinted, F.array(*map(values.get, paths)))
-        return trusted.when(is_well_formed(text), F.transform(F.lit(list(paths)), cut_out))
-
-    return json_values.let(parse(text, text_schema([*paths, _MISFIT])), choose)
-
-
-def is_well_formed(text: Column) -> Column:
+    doubts = [f"parsed.`{_MISFIT}` IS NOT NULL"]
+    if whole := ", ".join(f"parsed.{path}" for path, keys in verbatim.items() if not keys):
+        doubts.append(f"concat_ws('\n', {whole}) RLIKE r'{_REPRINTED}'")
+    for path in filter(verbatim.get, verbatim):
+        no_string = rf'"({"|".join(verbatim[path])})":[-0-9\[{{]'
+        doubts.append(f"parsed.{path} RLIKE r'{no_string}'")
+    values = ", ".join(f"parsed.{path}" for path in paths)
+    cut_out = json_values.value_at(text, "path", json_values.as_text("value"))
+    return f"""transform(array({parse(text, text_schema([*paths, _MISFIT]))}), parsed -> CASE
+        WHEN ({" OR ".join(doubts)}) IS NOT TRUE THEN array({values})
+        WHEN {is_well_formed(text)} THEN transform(array({quoted(paths)}), path -> {cut_out})
+    END)[0]"""
+
+
+def is_well_formed(text: str) -> str:
     """Whether the text is exactly one JSON value.
 
     Spark's parsers stop after the first value and ignore what follows. So the text goes ahead of
     its own hash, which comes out in its place only if one whole value preceded it. An object is
     tried as an array's element. Anything else has to pass both as a member and as an element.
     """
-    marker, value = F.xxhash64(text).cast("string"), _with_short_keys(text)
-
-    def wrapped(schema: str, *parts: Column | str) -> Column:
-        return F.from_json(F.concat(*map(F.lit, parts)), schema, _STANDARD_JSON)
-
-    marked = text_schema(["/end"])
-    after_object = F.get(wrapped(f"array<{marked}>", "[", value, ',{"/end":', marker, "}]"), 1)
-    after_other = wrapped(marked, '{"a":', value, ',"b":[', value, '],"/end":', marker, "}")
-    found = F.when(text.startswith("{"), after_object).otherwise(after_other)
-    return found["/end"].eqNullSafe(marker)
+    marker, marked = f"string(xxhash64({text}))", text_schema(["/end"])
+    shortened = f"regexp_replace({text}, r'{_AROUND_KEY_END}', '$1$2')"
+    value = f"if(octet_length({text}) > {_PARSER_KEY_LIMIT}, {shortened}, {text})"
+    as_element = f"""concat('[', {value}, ',{{"/end":', {marker}, '}}]')"""
+    as_both = f"""concat('{{"a":', {value}, ',"b":[', {value}, '],"/end":', {marker}, '}}')"""
+    after_object = f"get({parse(as_element, f'array<{marked}>')}, 1)"
+    found = f"if(startswith({text}, '{{'), {after_object}, {parse(as_both, marked)})"
+    return f"({found}.`/end` <=> {marker})"
 
 
-def read_integer(text: Column) -> Column:
+def read_integer(text: str) -> str:
     """An integer to compare with others. One beyond 64 bits becomes the nearest within them."""
-    nearest = F.when(text.startswith("-"), -(2**63)).otherwise(2**63 - 1)
-    return F.when(text.rlike(_INTEGER), F.coalesce(text.try_cast("long"), nearest))
+    nearest = f"if(startswith({text}, '-'), {-(2**63)}, {2**63 - 1})"
+    return f"if({text} RLIKE r'{_INTEGER}', coalesce(try_cast({text} AS long), {nearest}), NULL)"
 
 
-def read_boolean(text: Column) -> Column:
-    return F.when(text.isin("true", "false"), text == "true")
+def read_boolean(text: str) -> str:
+    return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
-def read_epoch_seconds(text: Column) -> Column:
-    return F.timestamp_micros(F.try_multiply(read_integer(text), F.lit(MICROS_PER_SECOND)))
+def read_epoch_seconds(text: str) -> str:
+    return f"timestamp_micros(try_multiply({read_integer(text)}, {MICROS_PER_SECOND}L))"
 
 
-def read_epoch_millis(text: Column) -> Column:
-    return F.timestamp_micros(F.try_multiply(read_integer(text), F.lit(1_000)))
+def read_epoch_millis(text: str) -> str:
+    return f"timestamp_micros(try_multiply({read_integer(text)}, 1000L))"
 
 
-def read_fractional_epoch(text: Column) -> Column:
+def read_fractional_epoch(text: str) -> str:
     """Epoch seconds with decimals, exact to the microsecond."""
-    micros = (text.try_cast("decimal(19,6)") * MICROS_PER_SECOND).try_cast("long")
-    return F.when(text.rlike(_DECIMAL), F.timestamp_micros(micros))
+    micros = f"try_cast(try_cast({text} AS decimal(19, 6)) * {MICROS_PER_SECOND} AS long)"
+    return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN timestamp_micros({micros}) END"
 
 
-def read_iso_time(text: Column) -> Column:
+def read_iso_time(text: str) -> str:
     """An ISO date and time, joined by ``T`` or a space. Without a zone it is UTC."""
     # The added Z serves as the zone of a time that has none, and is left out otherwise.
-    zoned = F.regexp_extract(F.concat(text, F.lit("Z")), rf"\A({_LOCAL_TIME}{_ZONE})Z?\z", 1)
+    zoned = rf"regexp_extract(concat({text}, 'Z'), r'\A({_LOCAL_TIME}{_ZONE})Z?\z')"
     # Spark reads a zone only after the seconds, which ISO lets a time leave out.
-    return F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00").try_cast("timestamp")
+    return rf"try_cast(regexp_replace({zoned}, r'\A(.{{16}})(?!:)', '$1:00') AS timestamp_ltz)"
 
 
-def read_json(text: Column, names: Sequence[str]) -> Column:
+def read_json(text: str, names: Sequence[str]) -> str:
     """Some top-level fields of JSON that is held inside a string, as a struct of text."""
-
-    def fields(texts: Column) -> Column:
-        return F.struct(*(texts[place].alias(name) for place, name in enumerate(names)))
-
+    fields = ", ".join(f"'{name}', held[{place}]" for place, name in enumerate(names))
     texts = read_texts(text, names, dict.fromkeys(names, ()))
-    return F.when(is_well_formed(text), json_values.let(texts, fields))
+    read = f"transform(array({texts}), held -> named_struct({fields}))[0]"
+    return f"CASE WHEN {is_well_formed(text)} THEN {read} END"

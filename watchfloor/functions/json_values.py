@@ -1,21 +1,17 @@
-"""Values of well-formed JSON, cut out of its own text by Spark's expressions.
+"""SQL that cuts the values of well-formed JSON out of its own text.
 
 Spark's parser has limits on keys and depth, and prints numbers and objects anew. Nothing here is
 parsed: a container is split at its own commas, and a value is the stretch of text that holds it. So
 there are no limits, and a number keeps its digits. It is several times slower than the parser.
+
+Every function takes and returns SQL expressions. Spark reads one of these in a single call, where
+building it from columns would take hundreds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from watchfloor.functions.labels import decode
-
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_BEFORE_MEMBER = r"\A[\s,]*+"
+_BEFORE_MEMBER = r"\A\s*+[\[{,]\s*+"
 _KEY = rf"(?:{_STRING}\s*+:\s*+)?+"
 
 
@@ -24,105 +20,103 @@ def _container(levels: int) -> str:
     return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
 
 
-# A whole member if it has few levels. A deeper one takes a token for each bracket beyond those.
+# A token is a whole member if that has few levels. A deeper one takes a token for each bracket
+# beyond those. Together they make up a container's text, short of its closing bracket.
 _SHALLOW = _container(4)
-_TOKEN = rf'[\s,]*+{_KEY}(?:{_STRING}|{_SHALLOW}|[\[\]{{}}]|[^\s,"\[\]{{}}]++)'
-_NEXT_TOKEN = rf"(?:\A\s*+[\[{{]|\G(?!\A))({_TOKEN})"
+_VALUE = rf'{_STRING}|{_SHALLOW}|[\[{{]|[\]}}](?!\s*+\z)|[^\s,"\[\]{{}}]++'
+_TOKEN = rf"(?:\A\s*+[\[{{]|\G(?!\A))[\s,]*+{_KEY}(?:{_VALUE})"
+_DEPTH_AFTER = r"seen.depth + int(right(token, 1) IN ('[', '{')) - int(token RLIKE r'\A\s*+[\]}]')"
 
 _WITH_EXPONENT = r"\A(-?)([0-9]++)\.?([0-9]*+)[eE]([+-]?0*[0-9]{1,7})\z"
 
-# A value's type by its first character. All others are numbers.
-TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
-
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once, however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def is_shallow(text: Column) -> Column:
+def is_shallow(text: str) -> str:
     """Whether an object or array has only a few levels."""
-    return text.rlike(rf"\A{_SHALLOW}")
+    return rf"{text} RLIKE r'\A{_SHALLOW}'"
 
 
-def members(text: Column) -> Column:
+def members(text: str) -> str:
     """The members of an object or the elements of an array, in order. Other values have none."""
-
-    def split(tokens: Column) -> Column:
-        def places(pattern: str) -> Column:
-            found = F.transform(tokens, lambda token, at: F.when(token.rlike(pattern), at))
-            return F.array_compact(found)
-
-        # No bracket is open between the nth closing one and the opening one after the nth.
-        outside = F.zip_with(
-            F.array_prepend(places(r"\A\s*+[\]}]"), -1),
-            F.array_append(places(r"[\[{]\z"), F.size(tokens) - 1),
-            lambda closed, opened: F.when(closed < opened, F.sequence(closed + 1, opened)),
-        )
-
-        def join(start: Column, end: Column) -> Column:
-            return F.array_join(F.transform(F.sequence(start, end - 1), lambda at: tokens[at]), "")
-
-        def cut(starts: Column) -> Column:
-            ends = F.slice(starts, 2, F.size(starts))
-            return F.transform(ends, lambda end, number: join(starts[number], end))
-
-        return let(F.flatten(F.array_compact(outside)), cut)
-
-    return let(F.regexp_extract_all(text, F.lit(_NEXT_TOKEN)), split)
-
-
-def key_of(member: Column) -> Column:
+    member = f"substr({text}, seen.start, seen.next + length(token) - seen.start)"
+    return f"""aggregate(
+        regexp_extract_all({text}, r'{_TOKEN}', 0),
+        named_struct('next', 1, 'depth', 0, 'start', 1, 'found', CAST(array() AS array<string>)),
+        (seen, token) -> named_struct(
+            'next', seen.next + length(token),
+            'depth', {_DEPTH_AFTER},
+            'start', if({_DEPTH_AFTER} = 0, seen.next + length(token), seen.start),
+            'found', if({_DEPTH_AFTER} = 0, concat(seen.found, array({member})), seen.found))
+    ).found"""
+
+
+def key_of(member: str) -> str:
     """The unescaped key of one of the ``members``; null in an array."""
-    plain = F.regexp_extract_all(member, F.lit(rf'{_BEFORE_MEMBER}"([^"\\]*+)"\s*+:'))
-    escaped = F.regexp_extract(member, rf"{_BEFORE_MEMBER}({_STRING})\s*+:", 1)
-    return F.coalesce(F.get(plain, 0), _content(escaped))
+    plain = rf"""regexp_extract_all({member}, r'{_BEFORE_MEMBER}"([^"\\]*+)"\s*+:')"""
+    escaped = rf"regexp_extract({member}, r'{_BEFORE_MEMBER}({_STRING})\s*+:')"
+    return f"coalesce(get({plain}, 0), {_content(escaped)})"
 
 
-def value_of(member: Column) -> Column:
+def value_of(member: str) -> str:
     """The JSON text of one of the ``members``."""
-    return F.regexp_replace(member, _BEFORE_MEMBER + _KEY, "")
+    return f"regexp_replace({member}, r'{_BEFORE_MEMBER}{_KEY}', '')"
 
 
-def child(siblings: Column, step: Column) -> Column:
+def child(text: str, step: str) -> str:
     """The value of the last member with a key, or of the element with a number, from 0."""
-    number = F.regexp_extract(step, r"\A[0-9]+\z", 0).try_cast("int")
-    named = F.filter(siblings, lambda member, at: F.coalesce(key_of(member) == step, at == number))
-    return value_of(F.try_element_at(named, F.lit(-1)))
-
-
-def value_at(text: Column, steps: Column, read: Callable[[Column], Column] | None = None) -> Column:
-    """The JSON text at the end of an array of steps, null if there is none, passed to ``read``."""
-    return F.aggregate(steps, text, lambda value, step: child(members(value), step), read)
-
-
-def type_of(value: Column) -> Column:
+    number = rf"try_cast(regexp_extract({step}, r'\A[0-9]+\z', 0) AS int)"
+    wanted = f"coalesce({key_of('token')} = {step}, seen.members = {number})"
+    return f"""aggregate(
+        regexp_extract_all({text}, r'{_TOKEN}', 0),
+        named_struct('next', 1, 'depth', 0, 'members', 0, 'span', CAST(NULL AS array<int>)),
+        (seen, token) -> named_struct(
+            'next', seen.next + length(token),
+            'depth', {_DEPTH_AFTER},
+            'members', seen.members + int(seen.depth = 0),
+            'span', CASE
+                WHEN seen.depth = 0 AND {wanted} THEN array(seen.next, length(token))
+                WHEN seen.depth > 0 AND seen.span[0] + seen.span[1] = seen.next
+                THEN array(seen.span[0], seen.span[1] + length(token))
+                ELSE seen.span END),
+        seen -> {value_of(f"substr({text}, seen.span[0], seen.span[1])")})"""
+
+
+def value_at(text: str, path: str, read: str = "value") -> str:
+    """What ``read`` makes of the JSON ``value`` at a dotted path, null if there is none."""
+    descend = f"(value, step) -> {child('value', 'step')}"
+    return f"aggregate(split({path}, '[.]'), {text}, {descend}, value -> {read})"
+
+
+def type_of(value: str) -> str:
     """A value's JSON type, or ``absent`` if there is no value."""
-    return F.when(value.isNull(), "absent").otherwise(decode(value.substr(1, 1), TYPES, "number"))
+    return f"""CASE left({value}, 1)
+        WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
+        ELSE if({value} IS NULL, 'absent', 'number') END"""
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: str) -> str:
     """A string's content, null for a JSON null, and anything else as written, without spacing."""
-    compact = F.regexp_replace(value, rf"({_STRING})|\s++", "$1")
-    return F.when(value.startswith('"'), _content(value)).when(value != "null", compact)
+    return rf"""CASE
+        WHEN left({value}, 1) = '"' THEN {_content(value)}
+        WHEN {value} != 'null' THEN regexp_replace({value}, r'({_STRING})|\s++', '$1') END"""
 
 
-def without_exponent(number: Column) -> Column:
+def without_exponent(number: str) -> str:
     """A number with all its digits and its point moved: ``1.50e1`` gives ``15.0``.
 
     An exponent of eight digits or more stays, since writing it out would take megabytes of zeros.
     """
     sign, whole, fraction, exponent = (
-        F.regexp_extract(number, _WITH_EXPONENT, group) for group in (1, 2, 3, 4)
+        f"regexp_extract({number}, r'{_WITH_EXPONENT}', {group})" for group in (1, 2, 3, 4)
     )
-    point = F.length(whole) + exponent.cast("int")
-    before, after = 1 - point, exponent.cast("int") - F.length(fraction)
-    digits = F.concat(F.repeat(F.lit("0"), before), whole, fraction, F.repeat(F.lit("0"), after))
-    pointed = F.overlay(digits, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
-    plain = F.concat(sign, F.regexp_replace(pointed, r"\A0+(?=[0-9])|\.\z", ""))
-    return F.when(number.rlike(_WITH_EXPONENT), plain).otherwise(number)
+    point = f"(length({whole}) + int({exponent}))"
+    before, after = f"1 - {point}", f"int({exponent}) - length({fraction})"
+    digits = f"concat(repeat('0', {before}), {whole}, {fraction}, repeat('0', {after}))"
+    pointed = f"overlay({digits}, '.', greatest({point}, 1) + 1, 0)"
+    plain = rf"concat({sign}, regexp_replace({pointed}, r'\A0+(?=[0-9])|\.\z', ''))"
+    return f"if({number} RLIKE r'{_WITH_EXPONENT}', {plain}, {number})"
 
 
-def _content(string: Column) -> Column:
-    listed = F.concat(F.lit("["), string, F.lit("]"))
-    return F.get(F.from_json(listed, "array<string>", {"maxStringLen": str(2**31 - 1)}), 0)
+def _content(string: str) -> str:
+    unlimited = f"map('maxStringLen', '{2**31 - 1}')"
+    return f"get(from_json(concat('[', {string}, ']'), 'array<string>', {unlimited}), 0)"

@@ -4,37 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import Feed
 from watchfloor.functions import json_values
 from watchfloor.operators import records
 
-
-def _described(value: Column) -> Column:
-    def describe(kind: Column) -> Column:
-        text = F.when(kind == "number", json_values.without_exponent(value)).when(
-            kind.isin("string", "boolean"), json_values.as_text(value)
-        )
-        nested = F.when(kind.isin("object", "array"), value).alias("value_json")
-        return F.struct(kind.alias("json_type"), text.alias("value_text"), nested)
-
-    return json_values.let(json_values.type_of(value), describe)
-
-
-def values_at(payload: Column, paths: Column) -> Column:
-    """For each of an array of paths, a struct of the ``path`` and the ``value`` found there."""
-
-    def follow(top: Column, path: Column) -> Column:
-        steps = F.split(path, r"\.")
-        first, rest = json_values.child(top, steps[0]), F.slice(steps, 2, F.size(steps))
-        value = json_values.value_at(first, rest, _described)
-        return F.struct(path.alias("path"), value.alias("value"))
-
-    return json_values.let(
-        json_values.members(payload), lambda top: F.transform(paths, lambda path: follow(top, path))
-    )
+_DESCRIBED = f"""transform(array({json_values.type_of("value")}), kind -> named_struct(
+    'json_type', kind,
+    'value_text', CASE
+        WHEN kind = 'number' THEN {json_values.without_exponent("value")}
+        WHEN kind IN ('string', 'boolean') THEN {json_values.as_text("value")} END,
+    'value_json', CASE WHEN kind IN ('object', 'array') THEN value END))"""
 
 
 def extract_payload_values(
@@ -52,6 +34,6 @@ def extract_payload_values(
     for feed, wanted in paths.items():
         own = F.lit(list(dict.fromkeys(wanted)))
         listed = F.when(F.col("feed") == feed.name, own).otherwise(listed)
-    found = F.inline(values_at(F.col("payload"), listed))
+    found = F.inline(F.expr(json_values.value_at("payload", "path", _DESCRIBED)))
     rows = records.as_records({feed.name: raw[feed.name] for feed in paths})
-    return rows.select(*records.RECORD_KEY, found).select(*records.RECORD_KEY, "path", "value.*")
+    return rows.withColumn("path", F.explode(listed)).select(*records.RECORD_KEY, "path", found)

@@ -129,23 +129,26 @@ def _citations(cases: DataFrame) -> DataFrame:
 
 
 def attach_cases(
-    alerts: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES, case_count: int | None = None
+    alerts: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES, most_cases: int | None = None
 ) -> DataFrame:
     """One row per alert and case that cites it, with ``linked_case_id`` null if none does.
 
-    A ``case_count`` that fits one task spares looking for an alert that too many of them cite.
+    Knowing the ``most_cases`` that can cite one alert may spare counting them.
     """
     keys = rules.match_on("source_alert_id")
     citations = _citations(cases).select(*keys, "linked_case_id", "opened_at", "assigned_analyst")
-    return joins.expand(alerts, citations, keys, unique=True, match_count=case_count)
+    return joins.expand(alerts, citations, keys, unique=True, match_count=most_cases)
 
 
 def resolve_systems(
-    alerts: DataFrame, systems: DataFrame, rules: Rules = DEFAULT_RULES
+    alerts: DataFrame,
+    systems: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    most_systems: int | None = None,
 ) -> DataFrame:
     """One row per alert and system with its hostname, whenever that system was monitored."""
     keys = rules.match_on("hostname")
-    return joins.expand(alerts, systems.select(*keys, "system_id"), keys)
+    return joins.expand(alerts, systems.select(*keys, "system_id"), keys, most_matches=most_systems)
 
 
 @built_once
@@ -188,15 +191,16 @@ def fact_alerts(
     cases: DataFrame,
     systems: DataFrame,
     rules: Rules = DEFAULT_RULES,
-    case_count: int | None = None,
+    most_cases: int | None = None,
+    most_systems: int | None = None,
 ) -> DataFrame:
     """One row per alert, citing case and matching system: two of each give four rows.
 
     Alerts that were staged with fewer columns give only the columns that follow from those.
     """
-    linked = attach_cases(alerts, cases, rules, case_count)
+    linked = attach_cases(alerts, cases, rules, most_cases)
     derived = _derive_alert_columns(linked, F.col("linked_case_id").isNotNull(), rules)
-    return _arrange(resolve_systems(derived, systems, rules), ALERT_COLUMNS)
+    return _arrange(resolve_systems(derived, systems, rules, most_systems), ALERT_COLUMNS)
 
 
 def weighted_alert_facts(
@@ -204,7 +208,7 @@ def weighted_alert_facts(
     cases: DataFrame,
     systems: DataFrame,
     rules: Rules = DEFAULT_RULES,
-    case_count: int | None = None,
+    most_cases: int | None = None,
 ) -> DataFrame:
     """Alert facts for counting: a row stands for ``fact_rows`` rows that differ only in their ids.
 
@@ -213,7 +217,7 @@ def weighted_alert_facts(
     """
     if "reviewed_at" in alerts.columns:
         # Each case can lend the alert another review, so cases stay apart.
-        linked = attach_cases(alerts, cases, rules, case_count)
+        linked = attach_cases(alerts, cases, rules, most_cases)
         citing = F.when(F.col("linked_case_id").isNotNull(), 1)
     else:
         keys = rules.match_on("source_alert_id")

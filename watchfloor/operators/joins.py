@@ -74,6 +74,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFr
     return _key_list(sliced.where(F.col("slices") > 1), keys)[0]
 
 
+def most_per_key(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The greatest number of rows that share a key without nulls."""
+    return rows.dropna(subset=list(keys)).groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
 def expand(
     rows: DataFrame,
     matches: DataFrame,
@@ -81,7 +86,7 @@ def expand(
     rows_per_task: int = ROWS_PER_TASK,
     *,
     unique: bool = False,
-    match_count: int | None = None,
+    most_matches: int | None = None,
 ) -> DataFrame:
     """Left join in which one key may have any number of rows on either side.
 
@@ -89,16 +94,16 @@ def expand(
     both its sides are cut into slices, and each slice meets every slice of the other side.
 
     To find such keys the ``matches`` are counted, so they should come from a stored table, unless
-    ``rows`` have ``unique`` keys and the whole table's ``match_count`` is known to fit one task.
-    Only if some key is crowded are ``rows`` counted too, by their keys alone. They are never
-    stored, so filters on the result still reach their scan.
+    the ``most_matches`` that a key can have are known to be few. Only if some key is crowded are
+    ``rows`` counted too, by their keys alone; if those are ``unique``, that takes a whole task's
+    worth of matches. The rows are never stored, so filters on the result still reach their scan.
     """
     keys = list(keys)
     matches = matches.dropna(subset=keys)
     few = rows_per_task if unique else min(_FEW_MATCHES, rows_per_task)
     per_key = matches.groupBy(*keys).agg(F.count("*").alias("right_rows"))
     crowded = per_key.where(F.col("right_rows") > few)
-    if (match_count is not None and match_count <= few) or crowded.isEmpty():
+    if (most_matches is not None and most_matches <= few) or crowded.isEmpty():
         return rows.join(matches, keys, "left")
 
     left, right = F.col("left_rows"), F.col("right_rows")

@@ -29,14 +29,14 @@ from watchfloor.functions.json_text import (
 class TypedField(NamedTuple):
     feed: Feed
     path: str
-    read: Callable[[Column], Column]
+    read: Callable[[str], str]
     alert_format: str | None = None
     inner_texts: Sequence[str] = ()
 
-    def applies_to(self, text: Column) -> Column:
-        """Whether a record of this field's feed holds a value here that has to be read."""
-        present = text.isNotNull()
-        return present & has_format(self.alert_format) if self.alert_format else present
+    def applies_to(self, text: str) -> str:
+        """SQL for whether a record of this field's feed holds a value here that has to be read."""
+        present = f"{text} IS NOT NULL"
+        return f"{present} AND {_has_format(self.alert_format)}" if self.alert_format else present
 
 
 _TARGETS = ("alert_id", "case_id")
@@ -64,12 +64,15 @@ TYPED_FIELDS = (
 )
 
 
+def _has_format(product: str) -> str:
+    if product == SENTINEL_ONE:
+        return f"(source_product IN ('{FORTI_SIEM}', '{FORTI_EDR}')) IS NOT TRUE"
+    return f"source_product = '{product}'"
+
+
 def has_format(product: str) -> Column:
     """Whether an alert is in this product's format. Unknown products are read as SentinelOne."""
-    source = F.col("source_product")
-    if product == SENTINEL_ONE:
-        return source.isNull() | ~source.isin(FORTI_SIEM, FORTI_EDR)
-    return source == product
+    return F.expr(_has_format(product))
 
 
 class Payload:
@@ -89,26 +92,28 @@ class Payload:
 
     def fields(self) -> list[Column]:
         """What to select from the raw rows to provide the fields that were asked for."""
-
-        def values(texts: Column) -> list[Column]:
-            asked = enumerate(self._names.items())
-            read = [self._value(texts[place], path).alias(name) for place, (path, name) in asked]
-            return [*read, F.when(texts.isNull(), self._failure("JSON")).alias("/malformed")]
-
+        if not self._names:
+            return []
+        values = {
+            name: self._value(f"texts[{place}]", path)
+            for place, (path, name) in enumerate(self._names.items())
+        }
+        values["/malformed"] = f"CASE WHEN texts IS NULL THEN {self._failure('JSON')} END"
         verbatim = {path: () for path in self._names if path not in self._typed}
         typed = (self._typed[path] for path in self._names if path in self._typed)
         verbatim |= {field.path: field.inner_texts for field in typed if field.inner_texts}
-        return [_from_payload(list(self._names), verbatim, values)] if self._names else []
+        return [_from_payload(list(self._names), verbatim, values)]
 
-    def _value(self, text: Column, path: str) -> Column:
+    def _value(self, text: str, path: str) -> str:
         if path not in self._typed:
             return text
         field = self._typed[path]
-        return F.when(field.applies_to(text), F.coalesce(field.read(text), self._failure(path)))
+        read = f"coalesce({field.read(text)}, {self._failure(path)})"
+        return f"CASE WHEN {field.applies_to(text)} THEN {read} END"
 
-    def _failure(self, subject: str) -> Column:
-        message = F.lit(f"Unreadable {subject} in {self._feed.name} record ")
-        return F.raise_error(F.concat(message, F.col(self._feed.id_column)))
+    def _failure(self, subject: str) -> str:
+        message = f"Unreadable {subject} in {self._feed.name} record "
+        return f"raise_error(concat('{message}', {self._feed.id_column}))"
 
 
 @built_once
@@ -116,27 +121,24 @@ def unreadable_fields(feeds: tuple[Feed, ...]) -> Column:
     """The column ``unreadable_fields``: the paths that would fail each record's staging."""
     fields = [field for field in TYPED_FIELDS if field.feed in feeds]
 
-    def fault(text: Column, field: TypedField) -> Column:
-        in_feed = F.col("feed") == field.feed.name
-        return F.when(field.applies_to(text) & in_feed & field.read(text).isNull(), field.path)
-
-    def faults(texts: Column) -> list[Column]:
-        listed = F.array(*(fault(texts[place], field) for place, field in enumerate(fields)))
-        return [F.array_compact(listed).alias("unreadable_fields")]
+    def fault(text: str, field: TypedField) -> str:
+        applies = f"{field.applies_to(text)} AND feed = '{field.feed.name}'"
+        return f"CASE WHEN {applies} AND ({field.read(text)}) IS NULL THEN '{field.path}' END"
 
-    return _from_payload([field.path for field in fields], {}, faults)
+    faults = ", ".join(fault(f"texts[{place}]", field) for place, field in enumerate(fields))
+    listed = {"unreadable_fields": f"array_compact(array({faults}))"}
+    return _from_payload([field.path for field in fields], {}, listed)
 
 
 def _from_payload(
-    paths: Sequence[str],
-    verbatim: Mapping[str, Sequence[str]],
-    derive: Callable[[Column], list[Column]],
+    paths: Sequence[str], verbatim: Mapping[str, Sequence[str]], columns: Mapping[str, str]
 ) -> Column:
-    """Parse each payload once and generate the columns that ``derive`` makes of the paths' texts.
+    """Parse each payload once and generate ``columns``, given as SQL over the paths' ``texts``.
 
     As a projection, the parse would be copied into every filter that Catalyst pushes down, and
     the readers would swell the stage's generated method past what the JVM compiles. Inside a
     generator neither happens.
     """
-    read = json_text.read_texts(F.col("payload"), paths, verbatim)
-    return F.inline(F.transform(F.array(read), lambda texts: F.struct(*derive(texts))))
+    read = json_text.read_texts("payload", paths, verbatim)
+    named = ", ".join(f"'{name}', {value}" for name, value in columns.items())
+    return F.inline(F.expr(f"transform(array({read}), texts -> named_struct({named}))"))

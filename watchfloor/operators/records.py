@@ -85,8 +85,7 @@ def record_null_rules() -> dict[str, Column]:
 
 
 def has_invalid_json() -> Column:
-    payload = F.col("payload")
-    return payload.isNotNull() & ~json_text.is_well_formed(payload)
+    return F.expr(f"payload IS NOT NULL AND NOT {json_text.is_well_formed('payload')}")
 
 
 def row_rules(feed: Feed) -> dict[str, Column]:

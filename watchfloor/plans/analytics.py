@@ -130,24 +130,33 @@ class Analytics:
         """
         if "fact_alerts" in self._given:
             return choose(self._given["fact_alerts"])
-        alerts = self.staged(ALERTS, *_ALERT_MATCHING, *columns) if columns else self.staged(ALERTS)
-        (cases, count), systems = run_all(
-            alerts.sparkSession,
+        hosts = self.staged(SYSTEMS, "hostname")
+        (systems, most_systems), (cases, most_cases), alerts = run_all(
+            hosts.sparkSession,
+            lambda: self._counted_hosts(hosts),
             self._reviewing_cases,
-            lambda: self.staged_once({SYSTEMS: ["hostname"]}).staged(SYSTEMS, "hostname"),
+            lambda: choose(self.staged(ALERTS, *(_ALERT_MATCHING + columns if columns else ALL))),
         )
-        return facts.fact_alerts(choose(alerts), cases, systems, self.rules, count)
+        return facts.fact_alerts(alerts, cases, systems, self.rules, most_cases, most_systems)
 
-    def _reviewing_cases(self) -> tuple[DataFrame, int | None]:
-        """The cases to attach to alerts, and their number if that spares storing them.
+    def _counted_hosts(self, systems: DataFrame) -> tuple[DataFrame, int]:
+        """The staged systems from a stored table, and the most of them that one host has."""
+        systems = systems if STAGING_TABLE[SYSTEMS] in self._given else scratch.spool(systems)
+        return systems, joins.most_per_key(systems, self.rules.match_on("hostname"))
 
-        Counting raw cases reads only footers. Those that fit one task can't crowd any alert.
+    def _reviewing_cases(self) -> tuple[DataFrame, int]:
+        """The cases to attach to alerts, and their number, which takes only a look at footers.
+
+        Cases that fit one task can't crowd any alert, so they needn't be stored and grouped.
         """
         cases = self.staged(CASES, *_CASE_REVIEW)
         if STAGING_TABLE[CASES] in self._given:
-            return cases, None
+            return cases, cases.count()
         count = self._given[CASES.name].count()
-        return cases if count <= ROWS_PER_TASK else scratch.spool(cases), count
+        if count > ROWS_PER_TASK:
+            return scratch.spool(cases), count
+        # Behind a broadcast, parsing the alerts would have to wait for the cases.
+        return joins.never_broadcast(cases), count
 
     def countable_alerts(self, *columns: str) -> DataFrame:
         """Like ``alert_facts``, but where they have to be derived, with weighted rows."""
