@@ -21,6 +21,7 @@ from watchfloor.operators.payloads import unreadable_fields
 from watchfloor.operators.records import RECORD_COLUMNS, RECORD_KEY
 from watchfloor.parallel import run_each
 from watchfloor.sources import scratch
+from watchfloor.sources.layout import few_ids
 
 # What decides between versions of a record: the later poll, then the later delivery.
 VERSION = ("extracted_at", "delivery_id")
@@ -85,9 +86,12 @@ def changes(raw: Mapping[str, DataFrame], loadable: DataFrame) -> DataFrame:
     """The records that loadable deliveries insert into or update in the raw tables.
 
     A record's newest delivery counts. It updates a stored row only if it was polled later, so
-    applying the same deliveries again finds no changes.
+    applying the same deliveries again finds no changes. A few deliveries are looked up by their
+    ids, and more by a scan of the stored ids.
     """
     stored = records.as_records(raw).select(*RECORD_KEY, F.col("extracted_at").alias("stored_at"))
+    if (ids := few_ids(loadable, "record_id")) is not None:
+        stored = stored.where(F.col("record_id").isin(ids))
     offered = newest(loadable, RECORD_KEY)
     # While the delivered ids are few enough to broadcast, this spares shuffling the stored ones.
     stored = stored.join(offered, list(RECORD_KEY), "left_semi")

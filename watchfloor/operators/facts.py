@@ -137,7 +137,7 @@ def attach_cases(
     """
     keys = rules.match_on("source_alert_id")
     citations = _citations(cases).select(*keys, "linked_case_id", "opened_at", "assigned_analyst")
-    return joins.expand(alerts, citations, keys, unique=True, match_count=most_cases)
+    return joins.expand(alerts, citations, keys, unique=True, most_matches=most_cases)
 
 
 def resolve_systems(
