@@ -66,6 +66,14 @@ def test_every_capacity_holds_and_the_best_sequence_is_chosen(rule):
         assert len(held) <= 4 and sum(length**2 for length in held) <= 4000
 
 
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+@pytest.mark.parametrize("count", [3, 17, 67])
+def test_of_sequences_with_equal_room_the_first_is_chosen(rule, count):
+    limits = Limits(tokens=100, documents=4, attention=7001, rule=rule, weights=(1, 0.3, 0.7))
+    sequences, _ = best_fit(np.repeat([57, 31], count), limits)
+    assert sequences.tolist() == 2 * list(range(count))
+
+
 def test_a_piece_over_the_attention_limit_stands_alone():
     sequences, _ = best_fit(np.array([1, 9, 10, 1]), Limits(tokens=10, attention=50))
     assert sequences[0] == sequences[3] and len(set(sequences)) == 3
@@ -84,7 +92,8 @@ def test_odd_rows_are_cut_packed_and_assembled(spark, tokenizer_dir):
     whole = {it.sequence_id: it.ids for it in packing.sequences(packed).collect()}
     for it in placed:
         assert it.shard == "own" and whole[it.sequence_id][4 * it.offset :].startswith(it.ids)
-    again = packing.pack(pieces.repartition(5), Limits(64), pieces_per_shard=40)
+    packed_before = pieces.selectExpr("'earlier' AS sequence_id", "-1 AS offset", "*")
+    again = packing.pack(packed_before.repartition(5), Limits(64), pieces_per_shard=40)
     assert rows_of(again) == rows_of(packed.drop("shard"))
 
 

@@ -21,7 +21,7 @@ def run(spark, rows, folder):
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, tokenizer_dir):
-    clean = {n: corpus.prose(n, 200) for n in range(60)}
+    clean = {n: corpus.prose(n, 200) for n in range(60)} | {60: corpus.prose("long", 20_000)}
     passage, own = " ".join(clean[1].split()[20:80]), corpus.prose("own", 150)
     # Made-up faults: junk, copies, a borrowed passage and a credential.
     rows = [*clean.items(), (0, clean[0]), (100, None), (101, "short"), (102, own.upper())]

@@ -5,7 +5,7 @@ language modeling", 2024). A sequence has three capacities: tokens, documents, a
 the sum of its pieces' squared lengths. Pieces are placed longest first, each in the sequence that
 fits it best among those with room in all three (Panigrahy et al., "Heuristics for vector bin
 packing", 2011). They are dealt into shards by hash, so every shard has the same mix of lengths and
-a fixed size, whatever the corpus.
+a fixed size, whatever the corpus. Only their lengths go there, and not their tokens.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from watchfloor.operators import joins
 from watchfloor.sources import scratch
 
 PIECES_PER_SHARD = 16_384
+_SHARDS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,10 @@ def best_fit(lengths: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarra
     demands = np.stack([lengths, np.ones_like(lengths), lengths**2], axis=1)
     residuals = np.empty((3, len(lengths)), np.int64)
 
+    def weighted(terms: np.ndarray) -> np.ndarray:
+        # A matrix product rounds by position and by machine, which would break the ties.
+        return weights[0] * terms[0] + weights[1] * terms[1] + weights[2] * terms[2]
+
     def choose(demand: np.ndarray, opened: int) -> int:
         roomy = np.flatnonzero(residuals[0, :opened] >= demand[0])
         roomy = roomy[(residuals[1, roomy] >= demand[1]) & (residuals[2, roomy] >= demand[2])]
@@ -70,8 +75,8 @@ def best_fit(lengths: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarra
             return opened
         room = residuals.take(roomy, axis=1).astype(float)
         if limits.rule == "norm":
-            return roomy[np.argmin(weights @ (room - demand[:, None]) ** 2)]
-        return roomy[np.argmax((weights * demand) @ room / np.sqrt(weights @ room**2))]
+            return roomy[np.argmin(weighted((room - demand[:, None]) ** 2))]
+        return roomy[np.argmax(weighted(room * demand[:, None]) / np.sqrt(weighted(room**2)))]
 
     sequences, offsets, opened = np.zeros_like(lengths), np.zeros_like(lengths), 0
     full = lengths == limits.tokens
@@ -127,10 +132,9 @@ def _deal(stored: DataFrame, shards: int, pieces_per_shard: int) -> DataFrame:
     crowded = joins.hot_keys(stored, ["lot"], pieces_per_shard // 8 + 1) if shards > 1 else None
     if crowded is not None:
         # Unlike a random salt, a row's place is the same when its task is run again.
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("place")
-        stored = stored.select("*", place).join(crowded, "lot", "left")
-        ticket = F.when(F.col("slices").isNull(), ticket).otherwise(F.col("place"))
-    return stored.select(F.pmod(ticket, F.lit(shards)).alias("shard"), "lot", "length", "row")
+        stored = stored.join(crowded, "lot", "left")
+        ticket = F.when(F.col("slices").isNull(), ticket).otherwise(F.xxhash64("place"))
+    return stored.select(F.pmod(ticket, F.lit(shards)).alias("shard"), "lot", "length", "place")
 
 
 def pack(
@@ -138,10 +142,11 @@ def pack(
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, without gaps from 0.
 
-    Pieces need ``doc_id``, ``piece`` and ``length``, and keep their other columns. Repeated rows
-    and rows without an id are packed like any other. A null length counts as 0, and a negative one
-    or one over the limit is an error. The same pieces give the same sequences, unless the repeats
-    of one row would fill an eighth of a shard: those are spread over all shards.
+    Pieces need ``doc_id``, ``piece`` and ``length``. They keep their other columns, but get new
+    values for those two, so packed pieces can be packed again. Repeated rows and rows without an id
+    are packed like any other. A null length counts as 0, and a negative one or one over the limit
+    is an error. The same pieces give the same sequences, unless the repeats of one row would fill
+    an eighth of a shard: those are spread over all shards.
     """
     pieces = pieces.drop("sequence_id", "offset")
     lot = F.xxhash64("doc_id", "piece", "length", *{"ids"}.intersection(pieces.columns))
@@ -150,6 +155,7 @@ def pack(
         pieces.select(lot.alias("lot"), length, row), scratch.spool, pieces=F.count("*")
     )
     shards = max(1, math.ceil(size["pieces"] / pieces_per_shard))
+    stored = stored.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
 
     def place(shard: pa.Table) -> pa.Table:
         lengths = shard["length"].fill_null(0).to_numpy()
@@ -159,12 +165,15 @@ def pack(
         sequences, offsets = np.empty((2, len(order)), np.int64)
         sequences[order], offsets[order] = best_fit(lengths[order], limits)
         numbers = sequences * shards + shard["shard"][0].as_py()
-        return pa.table({"row": shard["row"], "sequence_id": numbers, "offset": offsets})
+        return pa.table({"place": shard["place"], "sequence_id": numbers, "offset": offsets})
 
     dealt = _deal(stored, shards, pieces_per_shard)
-    schema = dealt.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    placed = dealt.groupBy("shard").applyInArrow(place, schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    schema = dealt.select("place").schema.add("sequence_id", "long").add("offset", "long")
+    # Lengths are few bytes but much work, so the tasks are counted by shards and not by size.
+    tasks = max(shards // _SHARDS_PER_TASK, pieces.sparkSession.sparkContext.defaultParallelism)
+    placed = dealt.repartition(tasks, "shard").groupBy("shard").applyInArrow(place, schema)
+    rows = stored.select("place", "row").join(joins.never_broadcast(placed), "place")
+    return rows.select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
