@@ -34,6 +34,7 @@ _VECTORS = (
 )
 # Lets a similarity that equals the threshold pass, whichever way its sums were rounded.
 _ROUNDING = 1e-9
+_TEXTS_PER_SHARE = 256
 
 
 @dataclass(frozen=True)
@@ -154,9 +155,11 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
 def _verify(seats: DataFrame, vectors: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Compare the probes of each ``group`` with its members, and link the similar ones.
 
-    Both are dealt into shares of about ``tile_size`` shingles, and a tile is one share of each.
+    Both are dealt into shares of about ``tile_size`` shingles, and a tile is one share of each. A
+    short text counts for more than its shingles, which bounds the texts of a share too.
     """
-    seats = scratch.spool(seats)
+    size = F.greatest("size", F.lit(tile_size // _TEXTS_PER_SHARE))
+    seats = scratch.spool(seats.withColumn("size", size))
     probe = F.col("probe")
     shares = seats.groupBy("group").agg(
         F.ceil(F.sum(F.when(probe, F.col("size"))) / tile_size).alias("probe_shares"),
