@@ -11,7 +11,8 @@ from pyspark.errors import PySparkException
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm import corpus
 from watchfloor.llm import queries
-from watchfloor.llm.search import Block, segment_statistics, top_k
+from watchfloor.llm.regions import Boxes
+from watchfloor.llm.search import Block, block_searches, segment_statistics, top_k
 
 
 def brute_force(asking, offered, k, metric):
@@ -44,7 +45,45 @@ def test_smooth_vectors_are_mostly_ruled_out_by_the_bounds():
     walks = np.random.default_rng(0).normal(size=(2000, 64)).cumsum(axis=1)
     block = Block(pa.table({"vec_id": range(2000), "embedding": walks.tolist()}), 64)
     for by_distance in (False, True):
-        assert len(block.survivors(block, np.array([0]), 10, by_distance)) < 100
+        scored = [len(block.survivors(block, query, 10, by_distance)[0]) for query in range(200)]
+        assert scored[0] < 100 and np.mean(scored) < 50
+
+
+def test_the_finest_bound_rules_out_vectors_without_structure():
+    noise = np.random.default_rng(0).normal(size=(8000, 64))
+    block = Block(pa.table({"vec_id": range(8000), "embedding": noise.tolist()}), 64)
+    assert np.mean([len(block.survivors(block, query, 10, False)[0]) for query in range(50)]) < 3000
+
+
+@pytest.mark.parametrize("by_distance", [False, True])
+def test_no_member_of_a_region_exceeds_its_ceiling(by_distance):
+    members, asking = np.random.default_rng(3).normal(size=(2, 50, 24)).cumsum(axis=2)
+    outlines = segment_statistics(members, 6).reshape(10, 5, -1)
+    boxes = Boxes(np.arange(10), np.full(10, 5), outlines.min(axis=1), outlines.max(axis=1))
+    for query, outline in zip(asking, segment_statistics(asking, 6)):
+        merits = -np.square(members - query).sum(axis=1) if by_distance else members @ query
+        assert (boxes.ceilings(outline, by_distance, 1e-9) >= merits.reshape(10, 5).max(1)).all()
+
+
+@pytest.mark.parametrize("metric", ["inner_product", "squared_distance"])
+def test_clustered_queries_are_sent_to_few_blocks_and_match_brute_force(spark, metric):
+    chance = np.random.default_rng(4)
+    centres = chance.choice([-100, 100], (12, 32))
+    vectors = centres[chance.integers(12, size=1200)] + chance.integers(-3, 4, (1200, 32))
+    rows = list(enumerate(vectors.tolist()))
+    sides = table(spark, rows[::30]), table(spark, rows)
+    searches = block_searches(*sides, 5, metric, components_per_block=32 * 40).collect()
+    # At 40 rows to a block there are at least 30 blocks.
+    assert len(searches) < 0.2 * 40 * 30
+    assert sum(each.scored for each in searches) < 0.1 * 40 * 1200
+    found = top_k(*sides, 5, metric, components_per_block=32 * 40)
+    assert_rows(found, brute_force(rows[::30], rows, 5, metric))
+
+
+def test_a_first_block_with_fewer_than_k_rows_rules_nothing_out(spark):
+    rows = [(n, [n * n, -n, 3]) for n in range(30)]
+    found = top_k(table(spark, rows[::7]), table(spark, rows), 25, components_per_block=6)
+    assert_rows(found, brute_force(rows[::7], rows, 25, "inner_product"))
 
 
 @pytest.mark.parametrize("metric", ["inner_product", "squared_distance"])

@@ -6,35 +6,41 @@ bound (Hwang, Han and Ahn, 2012). The statistics keep a vector's norm, so a lowe
 is an upper bound on the inner product. Candidates pass the bounds from coarse to fine, and only
 those that could still make the top k are scored exactly.
 
-Queries and candidates are dealt into blocks of bounded size. Every pair of blocks is one task,
-which returns k rows per query. It takes a few similar queries at a time, so that they share one
-pass over the statistics and the survivors.
+The coarsest bound is that of a whole region of similar candidates, which is cut into blocks of
+bounded size. A query first searches one block of its own region. Its k-th score there is a *floor*,
+and it is then sent only to the regions whose bound reaches that. Vectors without any structure
+leave every region in reach, and the shuffle then grows with queries times blocks.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import count
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from watchfloor.llm import arrays
+from watchfloor.llm import regions
+from watchfloor.sources import scratch
+
+Metric = Literal["inner_product", "squared_distance"]
 
 COMPONENTS_PER_BLOCK = 2**20
 
-# Each resolution has this many times the segments of the one before.
+# Each resolution has this many times the segments of the one before, down to pairs of components.
 _REFINEMENT = 4
+_OUTLINE_SEGMENTS = 16
 # The share of the squared norms by which rounding might understate a bound.
 _ROUNDING = 1e-9
-_QUERIES_PER_PASS = 32
-# Doubles hold every sum that arises between integer vectors with squared norms below this.
-_SMALL_NORM = 2**50
 _LARGEST_COMPONENT = 1e150
+_TILES_PER_CORE = 2
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -44,96 +50,188 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack(scaled)
 
 
+def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
+    values = pc.list_flatten(embeddings).to_numpy()
+    if np.abs(values).max(initial=0) > _LARGEST_COMPONENT:
+        raise ValueError("A vector has a component too large to square")
+    vectors = np.zeros((len(embeddings), width), values.dtype)
+    vectors[np.arange(width) < pc.list_value_length(embeddings).to_numpy()[:, None]] = values
+    return vectors
+
+
 class Block:
-    """Vectors in order of id, padded with zeros to one width, and their statistics."""
+    """Vectors padded with zeros to one width, and their statistics from coarse to fine."""
 
     def __init__(self, table: pa.Table, width: int) -> None:
-        table = table.sort_by("vec_id")
-        values = pc.list_flatten(table["embedding"]).to_numpy()
-        lengths = pc.list_value_length(table["embedding"]).to_numpy()
-        if np.abs(values).max(initial=0) > _LARGEST_COMPONENT:
-            raise ValueError("A vector has a component too large to square")
         self.ids = table["vec_id"].to_numpy()
-        self.vectors = np.zeros((len(table), width), values.dtype)
-        self.vectors[np.arange(width) < lengths[:, None]] = values
+        self.vectors = _matrix(table["embedding"], width)
         self.norms = np.square(self.vectors, dtype=float).sum(axis=1)
-        self.small_integers = values.dtype.kind == "i" and self.norms.max(initial=0) < _SMALL_NORM
-        self.levels, segments = [], 1
-        while 2 * segments < width:
+        self.levels, segments, finest = [], 1, max(width // 2, 1)
+        while segments < finest:
             self.levels.append(segment_statistics(self.vectors, segments))
             segments *= _REFINEMENT
+        self.levels.append(segment_statistics(self.vectors, finest))
 
     def survivors(
-        self, queries: Block, asking: np.ndarray, k: int, by_distance: bool
-    ) -> np.ndarray:
-        """The rows that no bound rules out of the best k, ties included, of a query ``asking``."""
-        alive, floors = np.arange(len(self.ids)), -np.inf
-        for own, theirs in zip(self.levels, queries.levels):
-            if len(alive) <= k:
-                break
-            norms = self.norms[alive] + queries.norms[asking, None]
-            bounds = theirs[asking] @ _rows(own, alive).T
-            if by_distance:
-                bounds = 2 * bounds - norms
-            # Any k exact scores set a floor, and the most promising rows set a high one.
-            promising = alive[np.unique(np.argpartition(bounds, -k)[:, -k:])]
-            exact = self.merits(queries, asking, promising, by_distance).astype(float)
-            floors = np.maximum(floors, np.partition(exact, -k)[:, -k, None])
-            alive = alive[(bounds + _ROUNDING * norms >= floors).any(axis=0)]
-        return alive
-
-    def merits(
-        self, queries: Block, asking: np.ndarray, rows: np.ndarray, by_distance: bool
+        self, queries: Block, query: int, k: int, by_distance: bool, floor: float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that had to be scored exactly for one query, and their merits.
+
+        Every other row has the query's own id, or is worse than ``floor`` or than k of these.
+        """
+        alive = np.flatnonzero(self.ids != queries.ids[query])
+        rows, merits = alive[:0], np.empty(0, self.vectors.dtype)
+        for step in count():
+            if step < len(self.levels):
+                bounds = self.bounds(queries, query, alive, step, by_distance)
+            # Any k exact scores set a floor, and the most promising rows set a high one. Once no
+            # finer bound is left, ever more of them are scored at a time.
+            wanted = k * _REFINEMENT ** max(step + 1 - len(self.levels), 0)
+            chosen = np.flatnonzero(bounds >= floor)
+            if len(chosen) > wanted:
+                chosen = chosen[np.argpartition(bounds[chosen], -wanted)[-wanted:]]
+            rows = np.append(rows, alive[chosen])
+            merits = np.append(merits, self.merits(queries, query, alive[chosen], by_distance))
+            if len(merits) >= k:
+                floor = max(floor, float(np.partition(merits, -k)[-k]))
+            hopeful = bounds >= floor
+            hopeful[chosen] = False
+            alive, bounds = alive[hopeful], bounds[hopeful]
+            if not len(alive):
+                return rows, merits
+
+    def bounds(
+        self, queries: Block, query: int, rows: np.ndarray, level: int, by_distance: bool
     ) -> np.ndarray:
-        """The exact scores of some rows for each query ``asking``, signed so more is better."""
-        vectors, asked = _rows(self.vectors, rows), queries.vectors[asking]
-        if self.small_integers and queries.small_integers:
-            products = asked.astype(float) @ vectors.astype(float).T
-            if by_distance:
-                return 2 * products - self.norms[rows] - queries.norms[asking, None]
-            return products
+        """The merits that some rows can't exceed, going by the statistics of one level."""
+        own, asked = self.levels[level], queries.levels[level][query]
+        # Gathering rows costs more than multiplying them, so it pays only for a few.
+        products = own[rows] @ asked if 4 * len(rows) < len(own) else (own @ asked)[rows]
+        norms = self.norms[rows] + queries.norms[query]
+        return (2 * products - norms if by_distance else products) + _ROUNDING * norms
+
+    def merits(self, queries: Block, query: int, rows: np.ndarray, by_distance: bool) -> np.ndarray:
+        """The exact scores of some rows for one query, signed so that more is better."""
+        vectors, asked = self.vectors.take(rows, axis=0), queries.vectors[query]
         # A matrix product rounds by position, which would break the ties between equal vectors.
         if by_distance:
-            return np.stack([-np.square(vectors - query).sum(axis=1) for query in asked])
-        return np.stack([np.einsum("ij,j->i", vectors, query) for query in asked])
-
-
-def _rows(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return matrix if len(rows) == len(matrix) else matrix.take(rows, axis=0)
-
-
-def _search(queries: Block, candidates: Block, k: int, by_distance: bool) -> pa.Table:
-    reach = sum(np.sqrt(block.norms.max(initial=0)) for block in (queries, candidates))
-    if candidates.vectors.dtype.kind == "i" and reach**2 >= 2**63:
-        # Python's integers can't wrap around, and a score beyond 64 bits fails below.
-        candidates.vectors, kind = candidates.vectors.astype(object), np.int64
-    else:
-        kind = candidates.vectors.dtype
-
-    rows, merits = [np.empty(0, int)], [np.empty(0, kind)]
-    order = np.argsort(queries.vectors.mean(axis=1))
-    for start in range(0, len(order), _QUERIES_PER_PASS):
-        asking = order[start : start + _QUERIES_PER_PASS]
-        ids = queries.ids[asking]
-        own = candidates.ids.searchsorted(ids, "right") - candidates.ids.searchsorted(ids)
-        alive = candidates.survivors(queries, asking, k + own.max(), by_distance)
-        offered = candidates.ids[alive]
-        for query_id, exact in zip(ids, candidates.merits(queries, asking, alive, by_distance)):
-            others = offered != query_id
-            if np.count_nonzero(others) > k:
-                others &= exact >= np.partition(exact[others], -k)[-k]
-            best = np.flatnonzero(others)[np.argsort(-exact[others], kind="stable")[:k]]
-            rows.append(alive[best])
-            merits.append(exact[best].astype(kind))
-    asked = order[arrays.rows_of(np.cumsum([len(found) for found in rows]))]
-    scores = np.concatenate(merits)
-    return pa.table(
-        {
-            "query_id": queries.ids[asked],
-            "vec_id": candidates.ids[np.concatenate(rows)],
-            "score": 0 - scores if by_distance else scores,
-        }
-    )
+            return -np.square(vectors - asked).sum(axis=1)
+        return np.einsum("ij,j->i", vectors, asked)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The settings of one search, and the steps that its tasks run."""
+
+    k: int
+    by_distance: bool
+    kind: str
+    width: int
+    rows_per_block: int
+
+    @property
+    def vector_schema(self) -> str:
+        return f"vec_id long, embedding array<{self.kind}>"
+
+    @property
+    def outline_segments(self) -> int:
+        return min(max(self.width // 2, 1), _OUTLINE_SEGMENTS)
+
+    def outline(self, batch: pa.RecordBatch) -> np.ndarray:
+        return segment_statistics(_matrix(batch["embedding"], self.width), self.outline_segments)
+
+    def placed(self, vectors: DataFrame, centres: np.ndarray, names: np.ndarray) -> DataFrame:
+        """The vectors, stored with the name of the nearest centre as their ``region``.
+
+        A ranking is the same with k repeats of a row as with more, so no more of them are kept.
+        """
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = names[regions.nearest(self.outline(batch), centres)]
+                yield batch.append_column("region", pa.array(found, pa.int32()))
+
+        repeat = F.row_number().over(Window.partitionBy("vec_id", "embedding").orderBy("vec_id"))
+        needed = vectors.withColumn("repeat", repeat).where(F.col("repeat") <= self.k)
+        schema = f"{self.vector_schema}, region int"
+        return scratch.spool(needed.drop("repeat").mapInArrow(place, schema))
+
+    def in_reach(self, visited: DataFrame, boxes: regions.Boxes) -> DataFrame:
+        """Queries that have a ``floor``, stored with the regions that are in ``reach`` of it."""
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                reach = [
+                    boxes.regions[boxes.ceilings(outline, self.by_distance, _ROUNDING) >= floor]
+                    for outline, floor in zip(self.outline(batch), batch["floor"].to_numpy())
+                ]
+                yield batch.append_column("reach", pa.array(reach, pa.list_(pa.int64())))
+
+        asked = visited.selectExpr("vec_id", "embedding", "floor", "array(region, block) AS home")
+        schema = f"{self.vector_schema}, floor double, home array<int>, reach array<long>"
+        return scratch.spool(asked.mapInArrow(choose, schema))
+
+    def visit(self, asking: DataFrame, offered: DataFrame, blocks: Mapping[int, int]) -> DataFrame:
+        """Search for each row of ``asking`` in the block that it names.
+
+        A block is copied once for each share of its queries, and not at all if its region has none.
+        """
+        visits = dict(asking.groupBy("region").count().collect())
+        tiles = _TILES_PER_CORE * asking.sparkSession.sparkContext.defaultParallelism
+        per_tile = min(self.rows_per_block, math.ceil(sum(visits.values()) / tiles))
+        shares = _by_region({at: math.ceil(visits[at] / blocks[at] / per_tile) for at in visits})
+        asking = asking.withColumn("share", _dealt(shares, "share"))
+        offered = offered.where(shares > 0).withColumn(
+            "share", F.explode(F.sequence(F.lit(0), shares - 1))
+        )
+        schema = (
+            f"{self.vector_schema}, region int, block int, floor double, scored long,"
+            f" ids array<long>, scores array<{self.kind}>"
+        )
+        tile = "region", "block", "share"
+        paired = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
+        return paired.applyInArrow(lambda left, right: self._search_tile(left, right), schema)
+
+    def _search_tile(self, asking: pa.Table, offered: pa.Table) -> pa.Table:
+        k, queries, block = self.k, Block(asking, self.width), Block(offered, self.width)
+        kind = block.vectors.dtype
+        reach = sum(np.sqrt(each.norms.max(initial=0)) for each in (queries, block))
+        if kind.kind == "i" and reach**2 >= 2**63:
+            # Python's integers can't wrap around, and a score beyond 64 bits fails below.
+            block.vectors = block.vectors.astype(object)
+
+        floors, scored, ids, scores = asking["floor"].to_pylist(), [], [], []
+        for query, floor in enumerate(floors):
+            rows, merits = block.survivors(queries, query, k, self.by_distance, floor)
+            scored.append(len(rows))
+            if len(rows) >= k:
+                last = np.partition(merits, -k)[-k]
+                rows, merits = rows[merits >= last], merits[merits >= last]
+                floors[query] = max(floor, float(last))
+            by_id = np.argsort(block.ids[rows])
+            best = by_id[np.argsort(-merits[by_id], kind="stable")[:k]]
+            ids.append(block.ids[rows[best]])
+            scores.append((0 - merits[best] if self.by_distance else merits[best]).astype(kind))
+        return pa.table(
+            {
+                **{name: asking[name] for name in ("vec_id", "embedding", "region", "block")},
+                "floor": pa.array(floors, pa.float64()),
+                "scored": pa.array(scored, pa.int64()),
+                "ids": pa.array(ids, pa.list_(pa.int64())),
+                "scores": pa.array(scores, pa.list_(pa.from_numpy_dtype(kind))),
+            }
+        )
+
+
+def _by_region(numbers: Mapping[int, int]) -> Column:
+    """The number that a row's region has, or 0."""
+    listed = ", ".join(str(numbers.get(each, 0)) for each in range(max(numbers, default=0) + 1))
+    return F.expr(f"ifnull(get(array({listed}), region), 0)")
+
+
+def _dealt(hands: Column, purpose: str) -> Column:
+    """One of so many hands for a vector. Copies under other ids go to other hands."""
+    return F.pmod(F.xxhash64("vec_id", "embedding", F.lit(purpose)), hands).cast("int")
 
 
 def _usable(vectors: DataFrame, kind: str) -> DataFrame:
@@ -143,26 +241,59 @@ def _usable(vectors: DataFrame, kind: str) -> DataFrame:
     return named.select(F.col("vec_id").cast("long"), embedding.alias("embedding"))
 
 
-def _deal(vectors: DataFrame, own: str, other: str, counts: dict[str, int], k: int) -> DataFrame:
-    """Put each vector in one block of its own side, and send it to every block of the other.
+def block_searches(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 20,
+    metric: Metric = "inner_product",
+    *,
+    components_per_block: int = COMPONENTS_PER_BLOCK,
+) -> DataFrame:
+    """The work behind ``top_k``: a row for each ``query_id`` and block that it had to search.
 
-    A ranking is the same with k repeats of a row as with more, so no more of them reach its block.
+    ``region`` and ``block`` name the block, ``scored`` counts its rows that no bound ruled out, and
+    ``ids`` and ``scores`` are the best k of those. This shows how well the bounds suit a table.
     """
-    repeat = F.row_number().over(Window.partitionBy("vec_id", "embedding").orderBy("vec_id"))
-    needed = vectors.withColumn("repeat", repeat).where(F.col("repeat") <= k)
-    return needed.select(
-        "vec_id",
-        "embedding",
-        F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(counts[own])).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))).alias(other),
+    if k < 1 or metric not in ("inner_product", "squared_distance"):
+        raise ValueError("k must be positive and the metric inner_product or squared_distance")
+    types = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
+    kind = "long" if all(isinstance(each, IntegralType) for each in types) else "double"
+    queries, candidates = _usable(queries, kind), _usable(candidates, kind)
+
+    marked = candidates.withColumn("offered", F.lit(True))
+    both = marked.unionByName(queries, allowMissingColumns=True)
+    rows, width = both.selectExpr("count(offered)", "greatest(max(size(embedding)), 1)").first()
+    per_block = math.ceil(components_per_block / width)
+    search = _Search(k, metric == "squared_distance", kind, width, per_block)
+
+    centres = regions.fit_centres(candidates, rows, rows // per_block + 1, search.outline)
+    offered = search.placed(candidates, centres, np.arange(regions.MOST_REGIONS))
+    boxes = regions.Boxes.around(offered, search.outline, 2 * search.outline_segments)
+    blocks = {int(at): math.ceil(size / per_block) for at, size in zip(boxes.regions, boxes.rows)}
+    block = _dealt(_by_region(blocks), "block")
+    offered = offered.withColumn("block", block)
+
+    asking = search.placed(queries.where(F.lit(rows > 0)), centres[list(blocks)], boxes.regions)
+    at_home = asking.withColumns({"block": block, "floor": F.lit(-math.inf)})
+    first = scratch.spool(search.visit(at_home, offered, blocks))
+    elsewhere = (
+        search.in_reach(first, boxes)
+        .withColumn("region", F.explode(F.col("reach").cast("array<int>")))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), _by_region(blocks) - 1)))
+        .where(F.array("region", "block") != F.col("home"))
+        .drop("reach", "home")
+    )
+    return first.unionByName(search.visit(elsewhere, offered, blocks)).select(
+        F.col("vec_id").alias("query_id"), "region", "block", "scored", "ids", "scores"
     )
 
 
+@scratch.spooled
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 20,
-    metric: Literal["inner_product", "squared_distance"] = "inner_product",
+    metric: Metric = "inner_product",
     *,
     components_per_block: int = COMPONENTS_PER_BLOCK,
 ) -> DataFrame:
@@ -177,32 +308,9 @@ def top_k(
     padded with zeros. A repeated candidate can be found twice, and queries that share an id share
     one ranking.
     """
-    if k < 1 or metric not in ("inner_product", "squared_distance"):
-        raise ValueError("k must be positive and the metric inner_product or squared_distance")
-    by_distance = metric == "squared_distance"
-    types = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
-    kind = "long" if all(isinstance(each, IntegralType) for each in types) else "double"
-    queries, candidates = _usable(queries, kind), _usable(candidates, kind)
-
-    sizes = [
-        side.agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width")).first()
-        for side in (queries, candidates)
-    ]
-    width = max(size["width"] or 1 for size in sizes)
-    across, down = (math.ceil(size["rows"] * width / components_per_block) or 1 for size in sizes)
-    # Splitting the queries further keeps all cores busy without weakening any query's floor.
-    across = max(across, 4 * queries.sparkSession.sparkContext.defaultParallelism // down)
-    counts = {"query_block": across, "candidate_block": down}
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search(Block(asking, width), Block(offered, width), k, by_distance)
-
-    found = (
-        _deal(queries, "query_block", "candidate_block", counts, k)
-        .groupBy(*counts)
-        .cogroup(_deal(candidates, "candidate_block", "query_block", counts, k).groupBy(*counts))
-        .applyInArrow(search, f"query_id long, vec_id long, score {kind}")
-    )
-    best_first = F.asc("score") if by_distance else F.desc("score")
+    pairs = block_searches(
+        queries, candidates, k, metric, components_per_block=components_per_block
+    ).select("query_id", F.inline(F.arrays_zip("ids", "scores")).alias("vec_id", "score"))
+    best_first = F.asc("score") if metric == "squared_distance" else F.desc("score")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
