@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.llm import corpus
-from watchfloor.llm import queries
+from watchfloor.llm import fingerprints, queries
 from watchfloor.llm.fingerprints import Scheme, fingerprint_documents, fingerprints_of, likeness
 
 
@@ -31,6 +31,14 @@ def test_an_empty_bin_borrows_from_the_first_filled_one_that_it_probes():
         assert dense[row, own] == least[row, donor]
 
 
+@pytest.mark.parametrize("scheme", [Scheme(), Scheme(bins=64, seed=9)])
+def test_short_texts_get_the_same_fingerprints_by_table_as_by_probing(monkeypatch, scheme):
+    texts = pa.array([None, *(corpus.prose(n, n) for n in range(0, 120, 3))])
+    by_table = scheme.of_texts(texts)
+    monkeypatch.setattr(fingerprints, "_MOST_TABLED_BINS", 0)
+    assert scheme.of_texts(texts) == by_table
+
+
 @pytest.mark.parametrize("scheme", [Scheme(), Scheme(bins=1024, bits=1), Scheme(bits=16, seed=7)])
 def test_likeness_estimates_the_jaccard_similarity_without_bias(spark, scheme):
     pairs = []

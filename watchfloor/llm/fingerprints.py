@@ -14,7 +14,7 @@ corpora and runs can be compared.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import count
 
 import numpy as np
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from watchfloor.llm import arrays
 
 _WORDS = pa.list_(pa.int64())
+# A table of every two bins takes 4 MB at this many. Schemes with more go without it.
+_MOST_TABLED_BINS = 1024
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,17 @@ class Scheme:
         return self._bin_of(arrays.mix(arrays.mix(tickets) + np.uint64(self.seed)))
 
     def densified(self, least: np.ndarray, filled: np.ndarray) -> np.ndarray:
-        """The minima with every empty bin filled from one that had a shingle of its own."""
-        dense, filled = least.flatten(), filled.ravel()
-        empty = np.flatnonzero(~filled)
+        """The minima with every empty bin filled from one that had a shingle of its own.
+
+        The fewer bins a text fills, the longer the others must probe. So short texts look up where
+        their probes would end.
+        """
+        short = (4 * filled.sum(axis=1) < self.bins) & (self.bins <= _MOST_TABLED_BINS)
+        dense = least.copy()
+        if short.any():
+            dense[short] = np.take_along_axis(least[short], self._donors(filled[short]), axis=1)
+        empty = np.flatnonzero(~filled & ~short[:, None])
+        dense, filled = dense.ravel(), filled.ravel()
         bins, attempts = empty % self.bins, count()
         while len(empty):
             donors = empty - bins + self.probes(next(attempts))[bins]
@@ -102,10 +112,31 @@ class Scheme:
             parts.append(pa.ListArray.from_arrays(offsets, words.ravel()))
         return pa.concat_arrays(parts).take(distinct.indices)
 
+    def _donors(self, filled: np.ndarray) -> np.ndarray:
+        """For each text and bin, the filled bin that it reaches first, which may be itself."""
+        arrivals = _arrivals(self)
+        return np.stack([arrivals[own].min(axis=0) for own in filled]) % self.bins
+
     def _bin_of(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> 32) * np.uint64(self.bins) >> 32).view(np.int64)
 
 
+@lru_cache(maxsize=4)
+def _arrivals(scheme: Scheme) -> np.ndarray:
+    """By donor and borrower: the number of probes that it takes to meet, * bins + the donor."""
+    bins = np.arange(scheme.bins)
+    probes = np.full((scheme.bins, scheme.bins), -1, np.int32)
+    probes[bins, bins] = 0
+    unmet, attempt = probes.size - scheme.bins, 0
+    while unmet:
+        donors = scheme.probes(attempt)
+        new = probes[donors, bins] < 0
+        attempt += 1
+        probes[donors[new], bins[new]] = attempt
+        unmet -= np.count_nonzero(new)
+    return probes * scheme.bins + bins[:, None].astype(np.int32)
+
+
 def fingerprints_of(*texts: Column | str, scheme: Scheme = Scheme()) -> Column:
     """An array with a fingerprint for each of a row's texts, itself an array of 64-bit words.
 
