@@ -23,6 +23,14 @@ def test_popcounts_give_the_exact_cross_products(rows, bounds):
     assert (whitening.moments(vectors) == exact.T @ exact).all()
 
 
+@pytest.mark.parametrize("planes", [12, 13, 24, 25, 37, 62])
+def test_full_planes_stay_exact_where_their_weights_spill_into_another_sum(planes):
+    vectors = np.full((5000, 3), 2**planes - 1)
+    vectors[0] = 0
+    exact = np.insert(vectors, 0, 1, axis=1).astype(object)
+    assert (whitening.moments(vectors) == exact.T @ exact).all()
+
+
 def test_the_report_of_sample_and_odd_rows_matches_brute_force(spark, corpus_dir, tmp_path):
     usable = [row[:2] for row in queries.read_table(spark, corpus_dir, "embeddings").collect()]
     usable += [(-n, usable[0][1]) for n in range(1, 200)]

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from watchfloor.sources import scratch
 _EXACT = pa.decimal128(38, 0)
 # Sums travel in two parts of this base, because a square of 64 bits alone fills a decimal.
 _BASE = 10**19
+# Counts of this many neighbouring weights share a 64-bit sum, which leaves room for 2**33 rows.
+_LIMB_BITS = 24
 
 
 def quantised(embedding: Column | str, steps: int, offset: int = 0) -> Column:
@@ -62,12 +65,14 @@ def moments(vectors: np.ndarray) -> np.ndarray:
     shifted = np.insert((vectors - lowest).view(np.uint64), 0, 1, axis=1)
     planes = bit_planes(shifted)
     depth, width, _ = planes.shape
-    by_weight = np.zeros((2 * depth - 1, width, width), np.int64)
+    limbs, shifts = np.divmod(np.add.outer(np.arange(depth), np.arange(depth)), _LIMB_BITS)
+    weights = np.stack([(limbs == limb) << shifts for limb in range(limbs.max() + 1)], axis=1)
+    by_limb = np.zeros((weights.shape[1], width, width), np.int64)
     for bit, dimension in np.ndindex(depth, width):
         both = np.bitwise_count(planes[bit, dimension] & planes[:, dimension:])
-        by_weight[bit : bit + depth, dimension, dimension:] += both.sum(axis=2, dtype=np.int64)
-    upper = sum(counts.astype(object) << weight for weight, counts in enumerate(by_weight))
-    products = upper + np.triu(upper, 1).T
+        by_limb[:, dimension, dimension:] += weights[bit] @ both.sum(axis=2, dtype=np.int64)
+    by_limb += np.triu(by_limb, 1).swapaxes(1, 2)
+    products = reduce(lambda high, low: (high << _LIMB_BITS) + low, by_limb[::-1].astype(object))
 
     shift, sums = np.insert(lowest, 0, 0).astype(object), products[0]
     return products + np.outer(shift, sums) + np.outer(sums + len(vectors) * shift, shift)
