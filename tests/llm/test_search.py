@@ -12,7 +12,7 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.llm import corpus
 from watchfloor.llm import queries
 from watchfloor.llm.regions import Boxes
-from watchfloor.llm.search import Block, block_searches, segment_statistics, top_k
+from watchfloor.llm.search import Block, Tile, block_searches, segment_statistics, top_k
 
 
 def brute_force(asking, offered, k, metric):
@@ -32,6 +32,10 @@ def table(spark, rows, kind="long"):
     return spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>").coalesce(2)
 
 
+def rows_scored(tile, asking):
+    return [len(tile.survivors(query, 10, -math.inf)[0]) for query in range(asking)]
+
+
 def test_the_bounds_tighten_and_never_exceed_the_distance():
     first, second = np.random.default_rng(0).normal(size=(2, 200, 50))
     bounds = [
@@ -45,14 +49,14 @@ def test_smooth_vectors_are_mostly_ruled_out_by_the_bounds():
     walks = np.random.default_rng(0).normal(size=(2000, 64)).cumsum(axis=1)
     block = Block(pa.table({"vec_id": range(2000), "embedding": walks.tolist()}), 64)
     for by_distance in (False, True):
-        scored = [len(block.survivors(block, query, 10, by_distance)[0]) for query in range(200)]
+        scored = rows_scored(Tile(block, block, by_distance), 200)
         assert scored[0] < 100 and np.mean(scored) < 50
 
 
 def test_the_finest_bound_rules_out_vectors_without_structure():
     noise = np.random.default_rng(0).normal(size=(8000, 64))
     block = Block(pa.table({"vec_id": range(8000), "embedding": noise.tolist()}), 64)
-    assert np.mean([len(block.survivors(block, query, 10, False)[0]) for query in range(50)]) < 3000
+    assert np.mean(rows_scored(Tile(block, block, False), 50)) < 3000
 
 
 @pytest.mark.parametrize("by_distance", [False, True])
@@ -115,6 +119,17 @@ def test_integer_scores_beyond_the_precision_of_doubles_are_exact(spark):
     assert_rows(top_k(table(spark, rows[:1]), table(spark, rows), 1), [(0, 1, 2, 2**62 + 2)])
 
 
+@pytest.mark.parametrize("by_distance", [False, True])
+@pytest.mark.parametrize("largest", [127, 128, 2**15, 2**31, 2**62])
+def test_narrow_storage_does_not_wrap_scores(largest, by_distance):
+    vectors = [[largest, -largest], [-largest, largest], [largest, largest - 1]]
+    block = Block(pa.table({"vec_id": range(3), "embedding": vectors}), 2)
+    rows, merits = Tile(block, block, by_distance).survivors(0, 2, -math.inf)
+    distances = [-8 * largest**2, -((2 * largest - 1) ** 2)]
+    due = distances if by_distance else [-2 * largest**2, largest]
+    assert dict(zip(rows.tolist(), merits.tolist())) == dict(zip([1, 2], due))
+
+
 def test_a_finite_vector_too_large_to_square_is_an_error(spark):
     vectors = table(spark, [(1, [1.0]), (2, [1e200])], "double")
     with pytest.raises(PySparkException, match="too large to square"):

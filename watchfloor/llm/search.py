@@ -40,6 +40,7 @@ _OUTLINE_SEGMENTS = 16
 # The share of the squared norms by which rounding might understate a bound.
 _ROUNDING = 1e-9
 _LARGEST_COMPONENT = 1e150
+_QUERIES_PER_PASS = 16
 _TILES_PER_CORE = 2
 
 
@@ -71,50 +72,73 @@ class Block:
             self.levels.append(segment_statistics(self.vectors, segments))
             segments *= _REFINEMENT
         self.levels.append(segment_statistics(self.vectors, finest))
+        self.score_type = self.vectors.dtype
+        if self.score_type.kind == "i":
+            # Survivors lie scattered, and the narrower they are, the sooner they are gathered.
+            extreme = min(self.vectors.min(initial=0), ~self.vectors.max(initial=0))
+            self.vectors = self.vectors.astype(np.min_scalar_type(extreme))
 
-    def survivors(
-        self, queries: Block, query: int, k: int, by_distance: bool, floor: float = -np.inf
-    ) -> tuple[np.ndarray, np.ndarray]:
+
+class Tile:
+    """Some queries and one block of candidates. It is quickest if they are asked in order."""
+
+    def __init__(self, queries: Block, block: Block, by_distance: bool) -> None:
+        self.queries, self.block, self.by_distance = queries, block, by_distance
+        reach = sum(np.sqrt(each.norms.max(initial=0)) for each in (queries, block))
+        # Python's integers can't wrap around.
+        may_wrap = block.score_type.kind == "i" and reach**2 >= 2**63
+        self._exact_type = object if may_wrap else block.score_type
+        self._passes: dict[int, tuple[int, np.ndarray]] = {}
+
+    def survivors(self, query: int, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
         """The rows that had to be scored exactly for one query, and their merits.
 
         Every other row has the query's own id, or is worse than ``floor`` or than k of these.
         """
-        alive = np.flatnonzero(self.ids != queries.ids[query])
-        rows, merits = alive[:0], np.empty(0, self.vectors.dtype)
+        alive = np.flatnonzero(self.block.ids != self.queries.ids[query])
+        rows, merits, levels = alive[:0], np.empty(0, self._exact_type), len(self.block.levels)
         for step in count():
-            if step < len(self.levels):
-                bounds = self.bounds(queries, query, alive, step, by_distance)
+            if step < levels:
+                bounds = self._bounds(query, alive, step)
             # Any k exact scores set a floor, and the most promising rows set a high one. Once no
             # finer bound is left, ever more of them are scored at a time.
-            wanted = k * _REFINEMENT ** max(step + 1 - len(self.levels), 0)
-            chosen = np.flatnonzero(bounds >= floor)
-            if len(chosen) > wanted:
-                chosen = chosen[np.argpartition(bounds[chosen], -wanted)[-wanted:]]
+            wanted = k * _REFINEMENT ** max(step + 1 - levels, 0)
+            bar = np.partition(bounds, -wanted)[-wanted] if len(alive) > wanted else floor
+            chosen = np.flatnonzero(bounds >= max(bar, floor))
             rows = np.append(rows, alive[chosen])
-            merits = np.append(merits, self.merits(queries, query, alive[chosen], by_distance))
+            merits = np.append(merits, self._merits(query, alive[chosen]))
             if len(merits) >= k:
                 floor = max(floor, float(np.partition(merits, -k)[-k]))
             hopeful = bounds >= floor
             hopeful[chosen] = False
-            alive, bounds = alive[hopeful], bounds[hopeful]
+            alive, bounds = alive.compress(hopeful), bounds.compress(hopeful)
             if not len(alive):
                 return rows, merits
 
-    def bounds(
-        self, queries: Block, query: int, rows: np.ndarray, level: int, by_distance: bool
-    ) -> np.ndarray:
+    def _bounds(self, query: int, rows: np.ndarray, level: int) -> np.ndarray:
         """The merits that some rows can't exceed, going by the statistics of one level."""
-        own, asked = self.levels[level], queries.levels[level][query]
-        # Gathering rows costs more than multiplying them, so it pays only for a few.
-        products = own[rows] @ asked if 4 * len(rows) < len(own) else (own @ asked)[rows]
-        norms = self.norms[rows] + queries.norms[query]
-        return (2 * products - norms if by_distance else products) + _ROUNDING * norms
-
-    def merits(self, queries: Block, query: int, rows: np.ndarray, by_distance: bool) -> np.ndarray:
+        if len(rows) * _QUERIES_PER_PASS < len(self.block.ids):
+            return self._ceilings(slice(query, query + 1), rows, level)[0]
+        # Beyond a few rows, gathering them costs more than sharing a pass over all.
+        first = query - query % _QUERIES_PER_PASS
+        if level not in self._passes or self._passes[level][0] != first:
+            sharing = slice(first, first + _QUERIES_PER_PASS)
+            self._passes[level] = first, self._ceilings(sharing, slice(None), level)
+        return self._passes[level][1][query - first].take(rows)
+
+    def _ceilings(self, asking: slice, rows: np.ndarray | slice, level: int) -> np.ndarray:
+        scale, share = (2, _ROUNDING - 1) if self.by_distance else (1, _ROUNDING)
+        bounds = scale * self.queries.levels[level][asking] @ self.block.levels[level][rows].T
+        bounds += share * self.block.norms[rows]
+        bounds += share * self.queries.norms[asking, None]
+        return bounds
+
+    def _merits(self, query: int, rows: np.ndarray) -> np.ndarray:
         """The exact scores of some rows for one query, signed so that more is better."""
-        vectors, asked = self.vectors.take(rows, axis=0), queries.vectors[query]
+        vectors = self.block.vectors.take(rows, axis=0)
+        asked = self.queries.vectors[query].astype(self._exact_type)
         # A matrix product rounds by position, which would break the ties between equal vectors.
-        if by_distance:
+        if self.by_distance:
             return -np.square(vectors - asked).sum(axis=1)
         return np.einsum("ij,j->i", vectors, asked)
 
@@ -193,16 +217,12 @@ class _Search:
         return paired.applyInArrow(lambda left, right: self._search_tile(left, right), schema)
 
     def _search_tile(self, asking: pa.Table, offered: pa.Table) -> pa.Table:
-        k, queries, block = self.k, Block(asking, self.width), Block(offered, self.width)
-        kind = block.vectors.dtype
-        reach = sum(np.sqrt(each.norms.max(initial=0)) for each in (queries, block))
-        if kind.kind == "i" and reach**2 >= 2**63:
-            # Python's integers can't wrap around, and a score beyond 64 bits fails below.
-            block.vectors = block.vectors.astype(object)
-
+        block = Block(offered, self.width)
+        tile = Tile(Block(asking, self.width), block, self.by_distance)
+        k, kind = self.k, block.score_type
         floors, scored, ids, scores = asking["floor"].to_pylist(), [], [], []
         for query, floor in enumerate(floors):
-            rows, merits = block.survivors(queries, query, k, self.by_distance, floor)
+            rows, merits = tile.survivors(query, k, floor)
             scored.append(len(rows))
             if len(rows) >= k:
                 last = np.partition(merits, -k)[-k]
