@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,28 @@ def test_readers_accept_exactly_their_format(spark, configure, read, ansi):
     assert by_key(values, "text", "value") == READINGS[read]
 
 
+def test_embedded_json_is_read_exactly_where_it_is_well_formed(spark):
+    whole = '{"id": "AL-1","case":120, "tenant":null}'
+    # Made up: that text with each character dropped, or with another put in its place or before it.
+    texts = {
+        whole[:place] + put + whole[place + dropped :]
+        for place in range(len(whole) + 1)
+        for put in ("", *'0,:"\\{} \n')
+        for dropped in (0, 1)
+    }
+
+    def well_formed(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    read = f"({json_text.read_json('text', ['id'])}) IS NOT NULL AS read"
+    found = spark.createDataFrame([(text,) for text in texts], "text string").selectExpr("*", read)
+    assert by_key(found, "text", "read") == {text: well_formed(text) for text in texts}
+
+
 def test_a_string_of_any_length_is_well_formed(spark):
     long_text = F.repeat(F.col("id").cast("string"), 21_000_000)
     payload = F.concat(F.lit('{"description": "'), long_text, F.lit('"}'))

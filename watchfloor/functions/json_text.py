@@ -34,6 +34,11 @@ _AROUND_KEY_END = (
 # A line that the parser may have printed anew: an object, an array or a double.
 _REPRINTED = r'(?md)^([\[{].*[\]}]|-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"?-?Infinity"?)$'
 
+# An object of nothing but strings without escapes, integers and nulls, which is surely well formed.
+_PLAIN_STRING = r'"[^"\\\x00-\x1F]*+"'
+_PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|null|[1-9][0-9]*+)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
+
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
@@ -144,4 +149,5 @@ def read_json(text: str, names: Sequence[str]) -> str:
     fields = ", ".join(f"'{name}', held[{place}]" for place, name in enumerate(names))
     texts = read_texts(text, names, dict.fromkeys(names, ()))
     read = f"transform(array({texts}), held -> named_struct({fields}))[0]"
-    return f"CASE WHEN {is_well_formed(text)} THEN {read} END"
+    # The pattern spares nearly every row one of its two parses.
+    return f"CASE WHEN {text} RLIKE r'{_PLAIN_OBJECT}' OR {is_well_formed(text)} THEN {read} END"
