@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from tests.compare import assert_rows, rows_of
 from tests.records import DataSet, sighting, system
 from watchfloor.operators import dashboard as cards
 from watchfloor.plans.build import build_analytics
@@ -123,6 +124,18 @@ def test_a_crowded_host_neither_stores_alerts_nor_holds_their_filters_back(
     assert "EqualTo(tenant_id,tn-001)" in plan(filtered_later).split("siem_alerts.parquet")[1]
 
 
+def test_only_an_inventory_too_large_to_broadcast_is_stored_for_the_alert_facts(
+    spark, worked_dir, plan, configure
+):
+    direct = tables.fact_alerts(spark, worked_dir)
+    assert "customer_systems.parquet" in plan(direct) and "spool-" not in plan(direct)
+    expected = rows_of(direct)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = tables.fact_alerts(spark, worked_dir)
+    assert "customer_systems.parquet" not in plan(stored)
+    assert_rows(stored, expected)
+
+
 def test_looking_up_ids_reads_no_payloads(spark, worked_dir, plan):
     text = plan(quality.dangling_references(spark, worked_dir))
     assert "ReadSchema: struct<source_alert_id:string,tenant_id:string>" in text

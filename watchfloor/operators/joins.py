@@ -75,8 +75,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFr
 
 
 def most_per_key(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The greatest number of rows that share a key without nulls."""
-    return rows.dropna(subset=list(keys)).groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    """The greatest number of rows that share a key without nulls.
+
+    Rows that are small enough to broadcast are counted by one task, which spares two shuffles.
+    """
+    keyed = (rows.coalesce(1) if fits_broadcast(rows) else rows).dropna(subset=list(keys))
+    [(most,)] = keyed.groupBy(*keys).count().agg(F.max("count")).collect()
+    return most or 0
 
 
 def expand(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from watchfloor.feeds import ALERTS, CASES, FEEDS, RUNS, SYSTEMS, Feed
 from watchfloor.layers import STAGING, STAGING_TABLE
 from watchfloor.operators import facts, joins, kpis, staging
-from watchfloor.operators.sizing import ROWS_PER_TASK
+from watchfloor.operators.sizing import ROWS_PER_TASK, fits_broadcast
 from watchfloor.parallel import run_all, run_each
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import DEFAULT_RULES, Rules
@@ -140,8 +140,13 @@ class Analytics:
         return facts.fact_alerts(alerts, cases, systems, self.rules, most_cases, most_systems)
 
     def _counted_hosts(self, systems: DataFrame) -> tuple[DataFrame, int]:
-        """The staged systems from a stored table, and the most of them that one host has."""
-        systems = systems if STAGING_TABLE[SYSTEMS] in self._given else scratch.spool(systems)
+        """The staged systems, and the most of them that one host has.
+
+        An inventory that is small enough to broadcast is quicker parsed again than stored.
+        """
+        stored = STAGING_TABLE[SYSTEMS] in self._given
+        if not stored and not fits_broadcast(self._given[SYSTEMS.name]):
+            systems = scratch.spool(systems)
         return systems, joins.most_per_key(systems, self.rules.match_on("hostname"))
 
     def _reviewing_cases(self) -> tuple[DataFrame, int]:
