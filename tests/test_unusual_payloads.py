@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import by_key, rows_of
-from tests.records import DataSet, at, delivery, millis, record, run
+from tests.records import DataSet, at, case, delivery, millis, record, run
 from watchfloor.feeds import ALERTS, CASES
-from watchfloor.queries import deliveries, quality, streams, tables, warehouse
+from watchfloor.queries import deliveries, incidents, quality, streams, tables, warehouse
 
 LONG_KEY = '"' + 'k\\"é' * 20_000 + '"'
 UNREAD_FIELDS = {
@@ -88,6 +88,15 @@ def test_audit_trails_and_run_arguments_have_no_limits_either(analyse):
     assert by_key(analytics["stg_runs"], "source_run_id", "case_id") == TITLES
 
 
+def test_an_audit_trail_of_megabytes_is_read_whole(spark, write):
+    entries = {str(second): {"user": "é" * 20, "action": "note"} for second in range(30_000)}
+    entries["86400"] = {"user": "last", "action": "case closed"}
+    folder = write(DataSet([case("long", modification_history=entries)]))
+    closings = rows_of(tables.stg_cases(spark, folder), "close_principal", "closed_at")
+    assert closings == [("last", at("1970-01-02"))]
+    assert incidents.case_history_entries(spark, folder).count() == len(entries)
+
+
 # Corrupted on purpose.
 UNREADABLE_FIELDS = {
     "cut off": '"x": ',

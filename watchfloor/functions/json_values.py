@@ -25,7 +25,8 @@ def _container(levels: int) -> str:
 _SHALLOW = _container(4)
 _VALUE = rf'{_STRING}|{_SHALLOW}|[\[{{]|[\]}}](?!\s*+\z)|[^\s,"\[\]{{}}]++'
 _TOKEN = rf"(?:\A\s*+[\[{{]|\G(?!\A))[\s,]*+{_KEY}(?:{_VALUE})"
-_DEPTH_AFTER = r"seen.depth + int(right(token, 1) IN ('[', '{')) - int(token RLIKE r'\A\s*+[\]}]')"
+_OPENS = "right(token, 1) IN ('[', '{')"
+_DEPTH_AFTER = rf"seen.depth + int({_OPENS}) - int(token RLIKE r'\A\s*+[\]}}]')"
 
 _WITH_EXPONENT = r"\A(-?)([0-9]++)\.?([0-9]*+)[eE]([+-]?0*[0-9]{1,7})\z"
 
@@ -36,10 +37,13 @@ def is_shallow(text: str) -> str:
 
 
 def members(text: str) -> str:
-    """The members of an object or the elements of an array, in order. Other values have none."""
+    """The members of an object or the elements of an array, in order. Other values have none.
+
+    Unless a member is deep, the tokens are the members, and listing them takes linear time.
+    """
     member = f"substr({text}, seen.start, seen.next + length(token) - seen.start)"
-    return f"""aggregate(
-        regexp_extract_all({text}, r'{_TOKEN}', 0),
+    joined = f"""aggregate(
+        tokens,
         named_struct('next', 1, 'depth', 0, 'start', 1, 'found', CAST(array() AS array<string>)),
         (seen, token) -> named_struct(
             'next', seen.next + length(token),
@@ -47,6 +51,8 @@ def members(text: str) -> str:
             'start', if({_DEPTH_AFTER} = 0, seen.next + length(token), seen.start),
             'found', if({_DEPTH_AFTER} = 0, concat(seen.found, array({member})), seen.found))
     ).found"""
+    return f"""transform(array(regexp_extract_all({text}, r'{_TOKEN}', 0)), tokens ->
+        if(exists(tokens, token -> {_OPENS}), {joined}, tokens))[0]"""
 
 
 def key_of(member: str) -> str:
