@@ -27,6 +27,7 @@ RECORD_COLUMNS = (
 )
 INVALID_JSON = "invalid_json"
 DUPLICATE_ID = "duplicate_id"
+DELETED = "deleted"
 
 
 def is_known_feed() -> Column:
@@ -63,6 +64,12 @@ def as_raw(records: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     return own.select(*feed.raw_schema.names, *keep)
 
 
+def as_deletions(records: DataFrame) -> DataFrame:
+    """The changes that take these records out of the raw tables. They carry no payload."""
+    gone = {"payload": F.lit(None).cast("string"), "outcome": F.lit(DELETED)}
+    return records.select(*RECORD_COLUMNS).withColumns(gone)
+
+
 def with_payload_digest(records: DataFrame) -> DataFrame:
     """Replace the payload by its SHA-256, for comparing loads without moving their text."""
     digested = records.withColumn("payload", F.sha2("payload", 256))

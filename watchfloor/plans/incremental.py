@@ -1,4 +1,4 @@
-"""Incremental refresh: bring the published analytics up to date with merged records.
+"""Incremental refresh: carry new, changed and deleted records into the published analytics.
 
 Only changed payloads are parsed, only the facts that they reach are recomputed, and only the
 months that held those are rewritten. The result equals a full rebuild from the same raw tables.
@@ -23,7 +23,6 @@ from watchfloor.operators.kpis import KPI_KEY, SHIFT_KEY, VOLUME_KEY
 from watchfloor.parallel import run_all, run_each
 from watchfloor.plans.build import build_analytics
 from watchfloor.plans.ingest import CHANGES
-from watchfloor.plans.layouts import LAYOUTS
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import Rules
 from watchfloor.sources import scratch
@@ -34,7 +33,7 @@ log = logging.getLogger(__name__)
 
 @scratch.tidying_up()
 def refresh_analytics(warehouse: Warehouse) -> Release:
-    """Apply every merge that the published analytics haven't seen, and publish the result.
+    """Apply each merge, backfill or archiving that the analytics haven't seen, and publish.
 
     The rules of the published build carry over. If the raw tables were fully reloaded since, or
     the analytics weren't built from them, there is nothing to build on and all is rebuilt.
@@ -57,14 +56,15 @@ def refresh_analytics(warehouse: Warehouse) -> Release:
 
 
 def _changes_since(warehouse: Warehouse, seen: int, latest: int) -> DataFrame | None:
-    """The last state of each record merged after a raw release; None if a reload came between."""
+    """Each record's last change after a raw release; None if a full reload came between."""
     releases = [warehouse.raw.release(number) for number in range(seen + 1, latest + 1)]
     if not releases or not all(CHANGES in release for release in releases):
         return None
-    changes = reduce(DataFrame.unionByName, [release[CHANGES] for release in releases])
     if len(releases) == 1:
-        return changes
-    return scratch.spool(deliveries.newest(changes, records.RECORD_KEY, F.col("extracted_at")))
+        return releases[0][CHANGES]
+    numbered = [each[CHANGES].withColumn("release", F.lit(each.number)) for each in releases]
+    changes = reduce(DataFrame.unionByName, numbered)
+    return scratch.spool(deliveries.newest(changes, records.RECORD_KEY, F.col("release")))
 
 
 class _RedoneAlerts(NamedTuple):
@@ -98,12 +98,17 @@ class _Refresh:
         self.before = before
         self.draft = draft
         self.rules = rules
+        # The ids of all records with a change, and the staged rows of those that still exist.
+        self.touched: dict[Feed, DataFrame] = {}
         self.changed: dict[Feed, DataFrame] = {}
 
     def apply(self, changes: DataFrame) -> None:
+        remaining = changes.where(F.col("outcome") != records.DELETED)
+
         def stage(feed: Feed) -> None:
-            staged = staging.stage(feed, records.as_raw(changes, feed))
-            self.changed[feed] = self._upsert(STAGING_TABLE[feed], staged)
+            ids = self.touched[feed] = records.as_raw(changes, feed).select(feed.id_column)
+            staged = staging.stage(feed, records.as_raw(remaining, feed))
+            self.changed[feed] = self._replace(STAGING_TABLE[feed], ids, staged)
 
         run_each(self.spark, stage, FEEDS)
         alerts, *_ = run_all(
@@ -111,29 +116,24 @@ class _Refresh:
         )
         run_all(self.spark, lambda: self._monthly(alerts), lambda: self._shifts(alerts))
 
-    def _upsert(self, name: str, rows: DataFrame) -> DataFrame:
+    def _replace(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Give some keys of a table these rows, of which a key may have none."""
         rows = scratch.spool(rows)
-        self.draft.upsert(name, rows, LAYOUTS[name])
+        self.draft.amend(name, removing=keys, adding=rows)
         return rows
 
     def _both_versions(self, feed: Feed) -> DataFrame:
         """A feed's changed records as they were staged before, and as they are now."""
-        new = self.changed[feed]
-        old = self.before[STAGING_TABLE[feed]].join(new, feed.id_column, "left_semi")
-        return old.unionByName(new)
+        old = self.before[STAGING_TABLE[feed]].join(self.touched[feed], feed.id_column, "left_semi")
+        return old.unionByName(self.changed[feed])
 
     def _links(self) -> None:
-        """Upsert the changed cases' links, unless one is gone, which takes a rewrite."""
-        name, cases = "stg_case_alert_links", self.changed[CASES]
-        unlinked = cases.where(F.col("source_alert_ref").isNull())
-        if self.before[name].join(unlinked, "source_case_id", "left_semi").isEmpty():
-            self._upsert(name, staging.stg_case_alert_links(cases))
-        else:
-            links = staging.stg_case_alert_links(self.draft["stg_cases"])
-            self.draft.write(name, links, LAYOUTS[name])
+        links = staging.stg_case_alert_links(self.changed[CASES])
+        self._replace("stg_case_alert_links", self.touched[CASES], links)
 
     def _systems(self) -> None:
-        self._upsert("fact_customer_systems", facts.fact_customer_systems(self.changed[SYSTEMS]))
+        systems = facts.fact_customer_systems(self.changed[SYSTEMS])
+        self._replace("fact_customer_systems", self.touched[SYSTEMS], systems)
 
     def _alerts(self) -> _RedoneAlerts:
         """Redo changed alerts, those that changed cases cite or cited, and those on moved hosts."""
@@ -143,8 +143,7 @@ class _Refresh:
         placements = self._both_versions(SYSTEMS).groupBy("system_id", *HOST).count()
         moved = placements.where(F.col("count") == 1)
         affected = scratch.spool(
-            self.changed[ALERTS]
-            .select(key)
+            self.touched[ALERTS]
             .union(self._both_versions(CASES).select("source_alert_ref"))
             .union(joins.restrict(alerts, moved, ["hostname"]).select(key))
             .distinct()
@@ -158,7 +157,9 @@ class _Refresh:
         old = self.before["fact_alerts"].join(affected, key, "left_semi")
         return _RedoneAlerts(
             *run_all(
-                self.spark, lambda: scratch.spool(old), lambda: self._upsert("fact_alerts", redone)
+                self.spark,
+                lambda: scratch.spool(old),
+                lambda: self._replace("fact_alerts", affected, redone),
             )
         )
 
@@ -166,10 +167,9 @@ class _Refresh:
         """Redo changed cases and those reached by changed alerts or runs, and then their runs."""
         key = "source_case_id"
         cases = self.draft["stg_cases"]
-        cited = self.changed[ALERTS].select(F.col("source_alert_id").alias("source_alert_ref"))
+        cited = self.touched[ALERTS].toDF("source_alert_ref")
         affected = scratch.spool(
-            self.changed[CASES]
-            .select(key)
+            self.touched[CASES]
             .union(cases.join(cited, "source_alert_ref", "left_semi").select(key))
             .union(self._both_versions(RUNS).select("case_id"))
             .distinct()
@@ -179,11 +179,12 @@ class _Refresh:
         cases, runs = run_each(self.spark, scratch.spool, [cases, runs])
         links = staging.stg_case_alert_links(cases)
         alerts = joins.restrict(self.draft["stg_alerts"], links, ["source_alert_id"])
-        incidents = self._upsert(
-            "fact_incidents", facts.fact_incidents(cases, alerts, runs, self.rules)
+        incidents = self._replace(
+            "fact_incidents", affected, facts.fact_incidents(cases, alerts, runs, self.rules)
         )
+        run_ids = self.touched[RUNS].union(runs.select(RUNS.id_column))
         runs = runs.unionByName(self.changed[RUNS].where(F.col("case_id").isNull()))
-        self._upsert("fact_automation_runs", facts.fact_automation_runs(runs, incidents))
+        self._replace("fact_automation_runs", run_ids, facts.fact_automation_runs(runs, incidents))
 
     def _shifts(self, alerts: _RedoneAlerts) -> None:
         name = "alert_reviews_by_shift"

@@ -18,7 +18,6 @@ from watchfloor.operators import records, staging
 from watchfloor.parallel import run_each
 from watchfloor.plans.build import draft_analytics
 from watchfloor.plans.ingest import CHANGES
-from watchfloor.plans.layouts import LAYOUTS
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.rules import Rules
 from watchfloor.sources import scratch
@@ -66,33 +65,36 @@ def archive_expired(warehouse: Warehouse, cutoff: datetime) -> None:
     Systems are held, as are cases that weren't closed by then, the alerts that any remaining case
     cites and the runs that name one. The archive is published first and keeps one row per record,
     so a job that stops before the raw tables follow can simply be run again.
+
+    Only the months that lose records are rewritten, and the next ``refresh_analytics`` takes those
+    records out of the analytics without a rebuild.
     """
     raw = warehouse.raw.published()
     old = F.col("source_event_time") < utc.instant(cutoff)
     found = _expired_ids(raw, cutoff)
     expired = dict(zip(found, run_each(warehouse.spark, scratch.spool, found.values())))
 
-    def old_rows(feed: Feed, how: str) -> DataFrame:
-        return raw[feed.name].where(old).join(expired[feed], feed.id_column, how)
+    def expired_rows(feed: Feed) -> DataFrame:
+        early = raw.during(feed.name, None, cutoff).where(old)
+        return early.join(expired[feed], feed.id_column, "left_semi")
 
-    leaving = records.as_records({feed.name: old_rows(feed, "left_semi") for feed in expired})
+    leaving = records.as_records({feed.name: expired_rows(feed) for feed in expired})
     dated = leaving.withColumn("event_month", utc.month_of("source_event_time"))
     archive = warehouse.archive.amendment()
     archive.upsert(ARCHIVED, dated, _ARCHIVE_LAYOUT)
     archive.publish()
 
     draft = warehouse.raw.amendment(raw)
-    draft.drop(CHANGES)
 
     def trim(feed: Feed) -> int:
         if feed in expired and not expired[feed].isEmpty():
-            rest = raw[feed.name].where(~old).unionByName(old_rows(feed, "left_anti"))
-            draft.write(feed.name, rest, LAYOUTS[feed.name])
+            draft.amend(feed.name, removing=expired[feed])
         moved = raw.rows_written(feed.name) - draft.rows_written(feed.name)
         log.info("%s: %d archived, %d held", feed.name, moved, draft[feed.name].where(old).count())
         return moved
 
     if sum(run_each(warehouse.spark, trim, FEEDS)):
+        draft.write(CHANGES, records.as_deletions(leaving))
         draft.publish()
 
 

@@ -7,9 +7,9 @@ therefore changed nothing that anyone can see, and nothing is ever overwritten::
     <root>/tables/<table>/<random name>/<partition>/*.parquet
     <root>/releases/0000000001.json
 
-An upsert writes its rows, along with the other rows of the partitions that hold their keys. The
-release then lists the new folders in place of those partitions' old ones, so a change to one month
-rewrites that month alone, and reading a table is always a plain scan.
+An upsert or a deletion writes anew the partitions that hold its keys. The release then lists the
+new folders in place of those partitions' old ones, so a change to one month rewrites that month
+alone, and reading a table is always a plain scan.
 
 A store expects one writer at a time. Of two drafts of the same release, the later is refused.
 """
@@ -151,17 +151,32 @@ class Draft(Release):
         if name not in self.tables:
             self.write(name, rows, layout)
             return
+        key = self.tables[name].layout.key
+        if layout.key != key:
+            raise ValueError(f"The key of {name} is {key}, not {layout.key}")
+        self.amend(name, removing=None if all_new else rows, adding=rows)
+
+    def amend(
+        self, name: str, *, removing: DataFrame | None = None, adding: DataFrame | None = None
+    ) -> None:
+        """Take the rows with some keys out of a table and put others in, with a single write.
+
+        ``removing`` needs only the key's columns. It is read twice, so it should be a stored table.
+        """
         table = self.tables[name]
-        if layout.key != table.layout.key:
-            raise ValueError(f"The key of {name} is {table.layout.key}, not {layout.key}")
+        if not table.layout.key:
+            raise ValueError(f"{name} has no key")
         spread = Counter(map(partition_of, table.folders))
         stale = {partition for partition in spread if spread[partition] >= FOLDERS_PER_PARTITION}
-        if table.folders and not all_new:
-            stale |= self._partitions_with_keys_of(table, rows)
+        if table.folders and removing is not None:
+            stale |= self._partitions_with_keys_of(table, removing)
         kept = [folder for folder in table.folders if partition_of(folder) not in stale]
+        rows = self._read(table, []) if adding is None else adding
         if stale:
             others = self._read(table, sorted(set(table.folders) - set(kept)))
-            rows = rows.unionByName(others.join(rows, list(layout.key), "left_anti"))
+            if removing is not None:
+                others = others.join(removing, list(table.layout.key), "left_anti")
+            rows = rows.unionByName(others)
         folders, count = self._write(name, rows, table.layout)
         if kept:
             count = None if stale or table.rows is None else table.rows + count
@@ -173,6 +188,15 @@ class Draft(Release):
         found = table.layout.with_keys_of(stored, rows).select(partition).distinct()
         return {unquote(each) for (each,) in found.collect()}
 
+    def drop_months(self, name: str, start: datetime, end: datetime) -> None:
+        """Leave out the folders that ``during`` reads for this span. No file is opened."""
+        table = self.tables[name]
+        if not table.layout.month_of:
+            raise ValueError(f"{name} isn't kept by month")
+        kept = [folder for folder in table.folders if not may_hold(folder, start, end)]
+        if kept != table.folders:
+            self.tables[name] = replace(table, folders=kept, rows=None)
+
     def drop(self, name: str) -> None:
         """Leave a table out of this release, if it has it. Its files stay."""
         self.tables.pop(name, None)
