@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.llm import corpus
+from watchfloor.llm import queries
 from watchfloor.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from watchfloor.llm.weighted_minhash import Sampler
 
@@ -91,5 +92,13 @@ def test_one_document_of_each_class_stays_even_if_most_rows_are_near_copies(spar
     assert rows_of(result, "doc_id", "text") == [rows[1], (7, "other"), (8, None), (None, "alone")]
 
 
+def test_the_ready_made_query_misses_no_similar_pair_of_the_sample(spark, sample_dir):
+    rows = rows_of(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    expected = [(doc_id, class_id) for doc_id, class_id, _ in brute_force(rows)]
+    texts = dict(rows)
+    assert any(texts[doc_id] != texts[class_id] for doc_id, class_id in expected)
+    assert_rows(queries.duplicate_classes(spark, sample_dir), expected)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(corpus.documents(spark, [])).count() == 0
