@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from watchfloor.feeds import CASES, FEEDS
 from watchfloor.operators import dashboard, extraction, records
 from watchfloor.plans import audit, build, exports, incremental, ingest, restatements, retention
+from watchfloor.plans.backfill import Months, backfill_months
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.queries.catalog import all_queries
 from watchfloor.rules import Rules
@@ -78,16 +79,29 @@ def rebuild(args: argparse.Namespace) -> None:
     build.build_analytics(_warehouse(args), rules=rules, run_id=args.run_id)
 
 
-def merge(args: argparse.Namespace) -> None:
-    """Merge collector deliveries, update the analytics and list the KPI values that changed."""
-    warehouse = _warehouse(args)
+def _refresh_and_restate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     earlier = warehouse.analytics.current().number
-    ingest.merge_deliveries(warehouse, readers.read_deliveries(warehouse.spark, args.deliveries))
     incremental.refresh_analytics(warehouse)
     if earlier:
         _deliver(restatements.since_release(warehouse, earlier), args)
 
 
+def merge(args: argparse.Namespace) -> None:
+    """Merge collector deliveries, update the analytics and list the KPI values that changed."""
+    warehouse = _warehouse(args)
+    ingest.merge_deliveries(warehouse, readers.read_deliveries(warehouse.spark, args.deliveries))
+    _refresh_and_restate(warehouse, args)
+
+
+def backfill(args: argparse.Namespace) -> None:
+    """Reload some months from exports, update the analytics and list the changed KPI values."""
+    warehouse, months = _warehouse(args), Months(args.first, args.last or args.first)
+    feeds = [_FEEDS[name] for name in args.feeds or _FEEDS]
+    offered = {it.name: readers.read_export(warehouse.spark, args.exports, it) for it in feeds}
+    backfill_months(warehouse, offered, months, args.extracted_at or datetime.now(UTC))
+    _refresh_and_restate(warehouse, args)
+
+
 def check(args: argparse.Namespace) -> int:
     """Run all data checks. The exit status is 1 if one that must be zero has findings."""
     findings = audit.quality_summary(_warehouse(args).tables()).collect()
@@ -233,6 +247,10 @@ def _parser() -> argparse.ArgumentParser:
     command(load, "--exports", "--warehouse", "--extracted-at")
     command(rebuild, "--warehouse", "--run-id", "--tenant-scoped")
     command(merge, "--deliveries", "--warehouse", "--output", "--rows")
+    months = command(backfill, "--exports", "--warehouse", "--extracted-at", "--output", "--rows")
+    months.add_argument("first", type=_month, help="the first month to reload, such as 2024-11")
+    months.add_argument("last", type=_month, nargs="?", help="the last one; by default the same")
+    months.add_argument("--feed", action="append", dest="feeds", choices=_FEEDS, help="repeatable")
     command(check, "--warehouse")
     command(sql, "--warehouse", "--output", "--rows").add_argument("statement")
     streaming = command(stream, "--deliveries", "--root", "--every", "--files-per-batch")

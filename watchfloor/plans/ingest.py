@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import FEEDS, Feed
@@ -22,7 +23,7 @@ from watchfloor.sources.store import Release
 
 log = logging.getLogger(__name__)
 
-# Beside the four feeds, the raw store keeps all rejected deliveries and the last merge's changes.
+# Beside the four feeds, the raw store keeps all rejected deliveries and what last changed.
 QUARANTINE = "quarantine"
 CHANGES = "changes"
 
@@ -46,6 +47,17 @@ class LoadRejected(ValueError):
         self.offered_rows = offered_rows
 
 
+def store_checked(
+    landed: DataFrame, feed: Feed, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, dict[tuple[str, str], int]]:
+    """Store a feed's rows with ``keep``, and count those that break each of its constraints."""
+    counts = {rule: F.count_if(broken) for rule, broken in records.row_rules(feed).items()}
+    stored, found = scratch.measure(landed, keep, **counts)
+    repeats = records.duplicate_ids(records.as_records({feed.name: stored})).collect()
+    found |= {records.DUPLICATE_ID: rows for _, rows in repeats}
+    return stored, {(feed.name, rule): rows for rule, rows in found.items() if rows}
+
+
 def reload_raw(
     warehouse: Warehouse,
     exports: Mapping[str, DataFrame],
@@ -65,15 +77,9 @@ def reload_raw(
     draft.drop(CHANGES)
 
     def write_and_check(feed: Feed) -> dict[tuple[str, str], int]:
-        checks = Observation()
-        counts = [
-            F.count_if(broken).alias(rule) for rule, broken in records.row_rules(feed).items()
-        ]
         landed = records.land(exports[feed.name], feed, extracted_at)
-        stored = draft.write(feed.name, landed.observe(checks, *counts), LAYOUTS[feed.name])
-        repeats = records.duplicate_ids(records.as_records({feed.name: stored})).collect()
-        found = checks.get | {records.DUPLICATE_ID: rows for _, rows in repeats}
-        return {(feed.name, rule): rows for rule, rows in found.items() if rows}
+        write = partial(draft.write, feed.name, layout=LAYOUTS[feed.name])
+        return store_checked(landed, feed, write)[1]
 
     violations = {}
     for found in run_each(warehouse.spark, write_and_check, FEEDS):

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import ALERTS
 from watchfloor.operators import deliveries, records
 from watchfloor.parallel import run_all
-from watchfloor.plans import build, incremental, ingest, landing, restatements
+from watchfloor.plans import backfill, build, incremental, ingest, landing, restatements
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources import readers, scratch
 from watchfloor.sources.readers import RawFolder
 
+BACKFILLED_MONTHS = backfill.Months(date(2024, 11, 1), date(2024, 12, 1))
+BACKFILLED_AT = datetime(2025, 2, 1, tzinfo=UTC)
+
 
 def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_deliveries(spark, readers.deliveries_in(data_dir))
@@ -73,6 +78,45 @@ def incremental_kpi_refresh(
     return incremental.refresh_analytics(warehouse)["kpi_monthly"]
 
 
+def _merged_warehouse(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, root)
+    ingest.adopt_raw(warehouse, RawFolder(spark, data_dir))
+    ingest.merge_deliveries(warehouse, _delivered(spark, data_dir))
+    return warehouse
+
+
+def backfill_raw_months(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    months: backfill.Months = BACKFILLED_MONTHS,
+    extracted_at: datetime = BACKFILLED_AT,
+) -> DataFrame:
+    """Merge the deliveries, restore some months from the exports, and tell each record's fate."""
+    warehouse = _merged_warehouse(spark, data_dir, root)
+    exports = readers.read_exports(spark, data_dir)
+    release = backfill.backfill_months(warehouse, exports, months, extracted_at)
+    return backfill.backfill_outcomes(release)
+
+
+def backfill_kpi_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    months: backfill.Months = BACKFILLED_MONTHS,
+    extracted_at: datetime = BACKFILLED_AT,
+) -> DataFrame:
+    """Carry a backfill, deletions included, into built analytics and return the published KPIs."""
+    warehouse = _merged_warehouse(spark, data_dir, root)
+    merged, exports = warehouse.raw.published(), readers.read_exports(spark, data_dir)
+    run_all(
+        spark,
+        lambda: build.build_analytics(warehouse, merged),
+        lambda: backfill.backfill_months(warehouse, exports, months, extracted_at),
+    )
+    return incremental.refresh_analytics(warehouse)["kpi_monthly"]
+
+
 def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly KPI values that merging the deliveries alters."""
     return restatements.preview(RawFolder(spark, data_dir), _delivered(spark, data_dir))
