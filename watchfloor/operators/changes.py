@@ -7,6 +7,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.operators import joins
+from watchfloor.operators.sizing import fits_broadcast
+from watchfloor.sources import scratch
+
 KINDS = ("inserted", "updated", "deleted")
 
 # Doubles that differ by less than this share of their size differ only in their rounding.
@@ -27,6 +31,36 @@ def _differs(name: str, kind: str) -> Column:
     return ~same
 
 
+def _fingerprint(table: DataFrame, names: Sequence[str]) -> Column:
+    """A hash of some columns. Spark's passes over nulls, so their places are spelt out."""
+    nested = [name for name, kind in table.dtypes if name in names and "<" in kind]
+    return F.xxhash64(*names, *map(F.isnull, names), *map(F.to_json, nested))
+
+
+def _may_differ(
+    before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both versions without most of their equal rows, for which only two hashes are shuffled."""
+
+    def hashed(table: DataFrame) -> DataFrame:
+        return table.withColumn(joins.KEY_HASH, _fingerprint(table, key))
+
+    def prints(table: DataFrame, name: str) -> DataFrame:
+        whole = _fingerprint(table, [*key, *compared])
+        return hashed(table).select(joins.KEY_HASH, whole.alias(name))
+
+    paired = prints(before, "old").join(prints(after, "new"), joins.KEY_HASH, "full")
+    unequal = paired.where("old IS DISTINCT FROM new").select(joins.KEY_HASH)
+    unequal, found = scratch.measure(unequal, scratch.spool, keys=F.count("*"))
+
+    def thinned(table: DataFrame) -> DataFrame:
+        # An unchanged key that passes does so in both versions, so it is still found equal.
+        rows = joins.thin_out(hashed(table), joins.KEY_HASH, unequal, joins.KEY_HASH, found["keys"])
+        return rows.drop(joins.KEY_HASH)
+
+    return thinned(before), thinned(after)
+
+
 def row_changes(
     before: DataFrame, after: DataFrame, key: Sequence[str], ignore: Collection[str] = ()
 ) -> DataFrame:
@@ -35,8 +69,13 @@ def row_changes(
     ``change`` is inserted, updated or deleted, and ``changed_columns`` names in order the columns
     of an update that differ, apart from those to ``ignore``. Keys must be unique in each version.
     Nulls equal each other, in keys too.
+
+    Large versions are read twice, so they should be stored. Their rows are compared in full only
+    where a key's 64-bit fingerprints differ, which misses a change with a chance of 2^-64.
     """
     compared = sorted(column for column in after.dtypes if column[0] not in (*key, *ignore))
+    if not (fits_broadcast(before) and fits_broadcast(after)):
+        before, after = _may_differ(before, after, key, [name for name, _ in compared])
     differing = F.array(*(F.when(_differs(name, kind), name) for name, kind in compared))
     change = (
         F.when(F.col("old").isNull(), "inserted")

@@ -12,6 +12,7 @@ from watchfloor.functions import utc
 from watchfloor.functions.caching import built_once
 from watchfloor.functions.labels import shift_name
 from watchfloor.operators import joins
+from watchfloor.operators.sizing import fits_broadcast
 from watchfloor.rules import DEFAULT_RULES, Rules
 
 # The published tables' columns, in order.
@@ -129,15 +130,28 @@ def _citations(cases: DataFrame) -> DataFrame:
 
 
 def attach_cases(
-    alerts: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES, most_cases: int | None = None
+    alerts: DataFrame,
+    cases: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    most_cases: int | None = None,
+    *,
+    stored: bool = False,
 ) -> DataFrame:
     """One row per alert and case that cites it, with ``linked_case_id`` null if none does.
 
-    Knowing the ``most_cases`` that can cite one alert may spare counting them.
+    Knowing the ``most_cases`` that can cite one alert may spare counting them. If both tables are
+    ``stored``, and so cheap to read twice, the alerts that no case cites skip the join's shuffle.
     """
     keys = rules.match_on("source_alert_id")
     citations = _citations(cases).select(*keys, "linked_case_id", "opened_at", "assigned_analyst")
-    return joins.expand(alerts, citations, keys, unique=True, most_matches=most_cases)
+
+    def linked(rows: DataFrame) -> DataFrame:
+        return joins.expand(rows, citations, keys, unique=True, most_matches=most_cases)
+
+    if not stored or fits_broadcast(citations):
+        return linked(alerts)
+    cited, uncited = joins.sieve(alerts, "source_alert_id", citations, "source_alert_id")
+    return linked(cited).unionByName(uncited, allowMissingColumns=True)
 
 
 def resolve_systems(
@@ -193,14 +207,17 @@ def fact_alerts(
     rules: Rules = DEFAULT_RULES,
     most_cases: int | None = None,
     most_systems: int | None = None,
+    *,
+    stored: bool = False,
 ) -> DataFrame:
     """One row per alert, citing case and matching system: two of each give four rows.
 
     Alerts that were staged with fewer columns give only the columns that follow from those.
     """
-    linked = attach_cases(alerts, cases, rules, most_cases)
-    derived = _derive_alert_columns(linked, F.col("linked_case_id").isNotNull(), rules)
-    return _arrange(resolve_systems(derived, systems, rules, most_systems), ALERT_COLUMNS)
+    linked = attach_cases(alerts, cases, rules, most_cases, stored=stored)
+    matched = resolve_systems(linked, systems, rules, most_systems)
+    derived = _derive_alert_columns(matched, F.col("linked_case_id").isNotNull(), rules)
+    return _arrange(derived, ALERT_COLUMNS)
 
 
 def weighted_alert_facts(

@@ -33,6 +33,8 @@ FILTER_BLOCKS = 2**19
 _BLOCK_WORDS = 8
 # Keys per block: the usual number lets 0.002 % of other keys pass, and the greatest 3 %.
 _USUAL_LOAD, _GREATEST_LOAD = 16, 64
+# The column that stands for a key of several columns in such a filter.
+KEY_HASH = "bloom_key"
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

@@ -112,10 +112,13 @@ class Analytics:
     def with_cited_alerts(self, cases: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
         """Some staged cases, and staged alerts that include all those that they cite.
 
-        Few alerts are ever cited, so the others are dropped before their payloads are parsed.
+        Few alerts are ever cited, so the others are dropped before they are parsed or shuffled.
         """
         if STAGING_TABLE[ALERTS] in self._given:
-            return cases, self.staged(ALERTS, *columns)
+            alerts = self.staged(ALERTS, *columns)
+            if STAGING_TABLE[CASES] in self._given and not fits_broadcast(alerts):
+                alerts = joins.thin_out(alerts, ALERTS.id_column, cases, "source_alert_ref")
+            return cases, alerts
         cases, found = scratch.measure(cases, scratch.spool, ids=F.count("source_alert_ref"))
         raw = self._given[ALERTS.name]
         cited = joins.thin_out(raw, ALERTS.id_column, cases, "source_alert_ref", found["ids"])
@@ -137,7 +140,10 @@ class Analytics:
             self._reviewing_cases,
             lambda: choose(self.staged(ALERTS, *(_ALERT_MATCHING + columns if columns else ALL))),
         )
-        return facts.fact_alerts(alerts, cases, systems, self.rules, most_cases, most_systems)
+        stored = all(STAGING_TABLE[feed] in self._given for feed in (ALERTS, CASES))
+        return facts.fact_alerts(
+            alerts, cases, systems, self.rules, most_cases, most_systems, stored=stored
+        )
 
     def _counted_hosts(self, systems: DataFrame) -> tuple[DataFrame, int]:
         """The staged systems, and the most of them that one host has.

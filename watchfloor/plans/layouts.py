@@ -21,7 +21,8 @@ def _raw(feed: Feed) -> Layout:
 
 
 def _staged(feed: Feed) -> Layout:
-    return Layout([feed.id_column], month_of=_TIMES[feed])
+    # These rows come from raw files that are already by month.
+    return Layout([feed.id_column], month_of=_TIMES[feed], shuffled=False)
 
 
 def _facts(feed: Feed) -> Layout:

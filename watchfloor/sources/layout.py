@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions import utc
@@ -21,6 +21,7 @@ from watchfloor.sources.files import Location
 FEW_IDS = 200
 
 _MONTH = "stored_month"
+_CODEC = "spark.sql.parquet.compression.codec"
 _SMALL_UNITS = {"parquet.block.size": 32 * 2**20, "parquet.page.row.count.limit": 2_000}
 _BLOOM_FILTER = {"enabled": "true", "fpp": "0.001", "candidates.number": "11"}
 
@@ -62,7 +63,7 @@ class Layout:
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*levels, *self.sort_by)
-        rows.write.options(**self._options()).partitionBy(*levels).parquet(target.uri)
+        rows.write.options(**self._options(target.spark)).partitionBy(*levels).parquet(target.uri)
 
         count = written.get["rows"]
         if not levels:
@@ -77,8 +78,11 @@ class Layout:
             stored = stored.where(F.col(self.lookup_by).isin(ids))
         return stored.join(rows, list(self.key), "left_semi")
 
-    def _options(self) -> dict[str, object]:
+    def _options(self, spark: SparkSession) -> dict[str, object]:
         options = dict(_SMALL_UNITS) if self.sort_by or self.lookup_by else {}
+        if spark.conf.get(_CODEC, None) is None:
+            # Payloads take twice the room with Spark's default.
+            options["compression"] = "zstd"
         if self.lookup_by:
             options["parquet.bloom.filter.adaptive.enabled"] = "true"
             for name, value in _BLOOM_FILTER.items():
