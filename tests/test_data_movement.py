@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import by_key
-from tests.records import LOADED_AT
+from tests.compare import assert_rows, by_key, rows_of
+from tests.records import LOADED_AT, delivery, sighting, write_deliveries
 from watchfloor.feeds import ALERTS
-from watchfloor.operators import changes, records
+from watchfloor.operators import changes, joins, records
 from watchfloor.plans import ingest
 from watchfloor.plans.build import build_analytics
+from watchfloor.plans.incremental import refresh_analytics
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources import readers, scratch
 from watchfloor.sources.store import TableStore
@@ -104,3 +105,29 @@ def test_tables_are_stored_in_zstd_unless_the_session_chooses(spark, tmp_path, c
     draft = TableStore(session, str(tmp_path)).replacement()
     files = draft.write("table", session.range(9)).inputFiles()
     assert files and all(file.endswith(f".{used}.parquet") for file in files)
+
+
+def revising(spark, alert_id, folder):
+    """A poll that revises one of the bulky alerts."""
+    poll = delivery(1, "2025-03-02", sighting(alert_id, "2024-03-09", tenant="revised"))
+    return readers.read_deliveries(spark, write_deliveries([poll], folder / "poll.parquet"))
+
+
+def test_a_merge_and_its_refresh_do_not_shuffle_the_rest_of_a_month(large, built, tmp_path):
+    warehouse, polls = built[0], revising(large, "id-7", tmp_path)
+    count = warehouse.analytics.published().rows_written("fact_alerts")
+    _, merging = shuffling(large, lambda: ingest.merge_deliveries(warehouse, polls))
+    release, refreshing = shuffling(large, lambda: refresh_analytics(warehouse))
+
+    revised = release["fact_alerts"].where("source_alert_id = 'id-7'")
+    assert rows_of(revised, "tenant_id") == [("revised",)]
+    assert release["fact_alerts"].count() == count
+    assert max(merging, refreshing) < BULK / 20
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one_with_null_repeated_and_narrower_keys(large, how):
+    table = large.range(3000).selectExpr("nullif(id % 1000, 0) one", "string(id % 2) two", "id")
+    few = large.range(90).selectExpr("int(nullif(id % 30, 0)) one", "'1' two", "id AS mark")
+    keys = ["one", "two"]
+    assert_rows(joins.sparse_join(table, few, keys, how), rows_of(table.join(few, keys, how)))

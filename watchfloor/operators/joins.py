@@ -191,6 +191,37 @@ def thin_out(
     return sieve(rows, key, wanted, wanted_key, count)[0]
 
 
+def _sieve_by(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``sieve`` for a key of any columns."""
+    # Equal values of different types have different hashes.
+    alike = (F.col(key).try_cast(table.schema[key].dataType) for key in keys)
+    hashes = wanted.select(F.xxhash64(*alike).alias(KEY_HASH))
+    hashed = table.withColumn(KEY_HASH, F.xxhash64(*keys))
+    passed, others = sieve(hashed, KEY_HASH, hashes, KEY_HASH)
+    return passed.drop(KEY_HASH), others.drop(KEY_HASH)
+
+
+def candidates(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that a join with some stored keys has to see: all, if it can broadcast those."""
+    return table if fits_broadcast(wanted.select(*keys)) else _sieve_by(table, wanted, keys)[0]
+
+
+def sparse_join(table: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A left, left_semi or left_anti join of stored tables, in which most left rows have no match.
+
+    Those rows aren't shuffled, even if the right side is too large to broadcast.
+    """
+    keys = list(keys)
+    few = few if how == "left" else few.select(*keys)
+    if fits_broadcast(few):
+        return table.join(few, keys, how)
+    passed, unmatched = _sieve_by(table, few, keys)
+    joined = passed.join(few, keys, how)
+    return joined if how == "left_semi" else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def fetch(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows of a large table whose ``key`` occurs in a stored list of any size.
 

@@ -67,6 +67,11 @@ def _changes_since(warehouse: Warehouse, seen: int, latest: int) -> DataFrame |
     return scratch.spool(deliveries.newest(changes, records.RECORD_KEY, F.col("release")))
 
 
+def _having(table: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows of a stored table that have one of some stored ids in a column."""
+    return joins.sparse_join(table, ids.toDF(column), [column], "left_semi")
+
+
 class _RedoneAlerts(NamedTuple):
     """The fact rows of the affected alerts, before and after."""
 
@@ -124,7 +129,7 @@ class _Refresh:
 
     def _both_versions(self, feed: Feed) -> DataFrame:
         """A feed's changed records as they were staged before, and as they are now."""
-        old = self.before[STAGING_TABLE[feed]].join(self.touched[feed], feed.id_column, "left_semi")
+        old = _having(self.before[STAGING_TABLE[feed]], feed.id_column, self.touched[feed])
         return old.unionByName(self.changed[feed])
 
     def _links(self) -> None:
@@ -141,20 +146,20 @@ class _Refresh:
         alerts, cases = self.draft["stg_alerts"], self.draft["stg_cases"]
         # A system whose two versions have the same host changes nothing for any alert.
         placements = self._both_versions(SYSTEMS).groupBy("system_id", *HOST).count()
-        moved = placements.where(F.col("count") == 1)
+        moved = scratch.spool(placements.where(F.col("count") == 1).select("hostname").distinct())
         affected = scratch.spool(
             self.touched[ALERTS]
             .union(self._both_versions(CASES).select("source_alert_ref"))
-            .union(joins.restrict(alerts, moved, ["hostname"]).select(key))
+            .union(_having(alerts, "hostname", moved).select(key))
             .distinct()
         )
         redone = facts.fact_alerts(
-            alerts.join(affected, key, "left_semi"),
-            cases.join(affected.toDF("source_alert_ref"), "source_alert_ref", "left_semi"),
+            _having(alerts, key, affected),
+            _having(cases, "source_alert_ref", affected),
             self.draft["stg_systems"],
             self.rules,
         )
-        old = self.before["fact_alerts"].join(affected, key, "left_semi")
+        old = _having(self.before["fact_alerts"], key, affected)
         return _RedoneAlerts(
             *run_all(
                 self.spark,
@@ -167,18 +172,18 @@ class _Refresh:
         """Redo changed cases and those reached by changed alerts or runs, and then their runs."""
         key = "source_case_id"
         cases = self.draft["stg_cases"]
-        cited = self.touched[ALERTS].toDF("source_alert_ref")
         affected = scratch.spool(
             self.touched[CASES]
-            .union(cases.join(cited, "source_alert_ref", "left_semi").select(key))
+            .union(_having(cases, "source_alert_ref", self.touched[ALERTS]).select(key))
             .union(self._both_versions(RUNS).select("case_id"))
             .distinct()
         )
-        runs = self.draft["stg_runs"].join(affected.toDF("case_id"), "case_id", "left_semi")
-        cases = cases.join(affected, key, "left_semi")
+        runs = _having(self.draft["stg_runs"], "case_id", affected)
+        cases = _having(cases, key, affected)
         cases, runs = run_each(self.spark, scratch.spool, [cases, runs])
         links = staging.stg_case_alert_links(cases)
-        alerts = joins.restrict(self.draft["stg_alerts"], links, ["source_alert_id"])
+        cited = scratch.spool(links.select(ALERTS.id_column).distinct())
+        alerts = _having(self.draft["stg_alerts"], ALERTS.id_column, cited)
         incidents = self._replace(
             "fact_incidents", affected, facts.fact_incidents(cases, alerts, runs, self.rules)
         )

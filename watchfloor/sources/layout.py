@@ -51,15 +51,21 @@ class Layout:
         for name in ("key", "partition_by", "sort_by"):
             object.__setattr__(self, name, tuple(getattr(self, name)))
 
-    def write(self, rows: DataFrame, target: Location) -> tuple[list[str], int]:
-        """Write rows to a new folder. Returns the partitions in it and the number of rows."""
+    def write(
+        self, rows: DataFrame, target: Location, filed: DataFrame | None = None
+    ) -> tuple[list[str], int]:
+        """Write rows to a new folder. Returns the partitions in it and the number of rows.
+
+        ``filed`` are further rows from folders with this layout, which therefore need no shuffle.
+        """
         levels, written = list(self.partition_by), Observation()
         if self.month_of:
-            day = utc.date_of(self.month_of)
-            rows = rows.withColumn(_MONTH, F.year(day) * 100 + F.month(day))
             levels.append(_MONTH)
+        rows = self._with_month(rows)
         if levels and self.shuffled:
             rows = rows.hint("rebalance", *levels)
+        if filed is not None:
+            rows = rows.unionByName(self._with_month(filed))
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*levels, *self.sort_by)
@@ -78,6 +84,12 @@ class Layout:
             stored = stored.where(F.col(self.lookup_by).isin(ids))
         return stored.join(rows, list(self.key), "left_semi")
 
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        if not self.month_of:
+            return rows
+        day = utc.date_of(self.month_of)
+        return rows.withColumn(_MONTH, F.year(day) * 100 + F.month(day))
+
     def _options(self, spark: SparkSession) -> dict[str, object]:
         options = dict(_SMALL_UNITS) if self.sort_by or self.lookup_by else {}
         if spark.conf.get(_CODEC, None) is None:

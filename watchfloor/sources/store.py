@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from watchfloor.operators import joins
+from watchfloor.operators.sizing import fits_broadcast
 from watchfloor.sources.files import Location
 from watchfloor.sources.layout import Layout, may_hold
 
@@ -161,7 +163,7 @@ class Draft(Release):
     ) -> None:
         """Take the rows with some keys out of a table and put others in, with a single write.
 
-        ``removing`` needs only the key's columns. It is read twice, so it should be a stored table.
+        ``removing`` needs only the key's columns. It is read repeatedly, so it should be stored.
         """
         table = self.tables[name]
         if not table.layout.key:
@@ -172,18 +174,24 @@ class Draft(Release):
             stale |= self._partitions_with_keys_of(table, removing)
         kept = [folder for folder in table.folders if partition_of(folder) not in stale]
         rows = self._read(table, []) if adding is None else adding
+        filed = None
         if stale:
-            others = self._read(table, sorted(set(table.folders) - set(kept)))
+            others = rewritten = self._read(table, sorted(set(table.folders) - set(kept)))
             if removing is not None:
-                others = others.join(removing, list(table.layout.key), "left_anti")
-            rows = rows.unionByName(others)
-        folders, count = self._write(name, rows, table.layout)
+                others = joins.sparse_join(others, removing, table.layout.key, "left_anti")
+            if fits_broadcast(rewritten):
+                # Shuffling so few rows costs little and merges their small files.
+                rows = rows.unionByName(others)
+            else:
+                filed = others
+        folders, count = self._write(name, rows, table.layout, filed)
         if kept:
             count = None if stale or table.rows is None else table.rows + count
         self.tables[name] = replace(table, folders=kept + folders, rows=count)
 
     def _partitions_with_keys_of(self, table: Table, rows: DataFrame) -> set[str]:
         stored = self._read(table, table.folders, F.col("_metadata.file_path").alias("/file"))
+        stored = joins.candidates(stored, rows, table.layout.key)
         partition = F.regexp_extract("/file", _PARTITION_OF_FILE, 1)
         found = table.layout.with_keys_of(stored, rows).select(partition).distinct()
         return {unquote(each) for (each,) in found.collect()}
@@ -216,9 +224,11 @@ class Draft(Release):
         release._scans.update(self._scans)
         return release
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout) -> tuple[list[str], int]:
+    def _write(
+        self, name: str, rows: DataFrame, layout: Layout, filed: DataFrame | None = None
+    ) -> tuple[list[str], int]:
         folder = self._store.new_folder(name)
-        partitions, count = layout.write(rows, self.root / folder)
+        partitions, count = layout.write(rows, self.root / folder, filed)
         return [f"{folder}/{partition}".rstrip("/") for partition in partitions], count
 
     def _to_json(self) -> str:
