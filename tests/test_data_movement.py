@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,11 +11,14 @@ from tests.compare import assert_rows, by_key, rows_of
 from tests.records import LOADED_AT, delivery, sighting, write_deliveries
 from watchfloor.feeds import ALERTS
 from watchfloor.operators import changes, joins, records
+from watchfloor.parallel import run_each
 from watchfloor.plans import ingest
+from watchfloor.plans.backfill import Months, backfill_months
 from watchfloor.plans.build import build_analytics
 from watchfloor.plans.incremental import refresh_analytics
 from watchfloor.plans.warehouse import Warehouse
 from watchfloor.sources import readers, scratch
+from watchfloor.sources.layout import Layout
 from watchfloor.sources.store import TableStore
 
 ROWS = 6_000
@@ -131,3 +135,31 @@ def test_a_sparse_join_equals_a_plain_one_with_null_repeated_and_narrower_keys(l
     few = large.range(90).selectExpr("int(nullif(id % 30, 0)) one", "'1' two", "id AS mark")
     keys = ["one", "two"]
     assert_rows(joins.sparse_join(table, few, keys, how), rows_of(table.join(few, keys, how)))
+
+
+def test_a_backfill_and_its_refresh_do_not_shuffle_the_rows_that_stay(large, built):
+    warehouse, march = built[0], Months(date(2024, 3, 1), date(2024, 3, 1))
+    count = warehouse.analytics.published().rows_written("fact_alerts")
+    exported = warehouse.raw.published()[ALERTS.name].where("source_alert_id != 'id-8'")
+
+    def backfill():
+        backfill_months(warehouse, {ALERTS.name: exported}, march, datetime(2025, 2, 1))
+        return refresh_analytics(warehouse)["fact_alerts"]
+
+    alerts, moved = shuffling(large, backfill)
+    assert alerts.where("source_alert_id = 'id-8'").isEmpty() and alerts.count() == count - 1
+    assert moved < BULK / 4
+
+
+def test_a_task_sorts_no_more_than_a_row_group_of_files(spark, tmp_path):
+    session = spark.newSession()
+    # On a large table, the number of cores no longer limits what a task reads.
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    source = session.range(3 * 17_000, numPartitions=3).selectExpr("id", f"{NOISE} AS text")
+    source.write.parquet(str(tmp_path / "source"), compression="none")
+    rows, settings = session.read.parquet(str(tmp_path / "source")), session.conf.getAll
+
+    draft = TableStore(session, str(tmp_path / "store")).replacement()
+    tables = run_each(session, lambda name: draft.write(name, rows, Layout(sort_by=["id"])), "ab")
+    assert [len(table.inputFiles()) for table in tables] == [3, 3]
+    assert session.conf.getAll == settings

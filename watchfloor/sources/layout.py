@@ -7,9 +7,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +24,36 @@ FEW_IDS = 200
 
 _MONTH = "stored_month"
 _CODEC = "spark.sql.parquet.compression.codec"
-_SMALL_UNITS = {"parquet.block.size": 32 * 2**20, "parquet.page.row.count.limit": 2_000}
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_ROW_GROUP_BYTES = 32 * 2**20
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
 _BLOOM_FILTER = {"enabled": "true", "fpp": "0.001", "candidates.number": "11"}
 
+# A session is listed once for each of its writes that are under way with short scans.
+_WRITING: list[SparkSession] = []
+_WRITING_LOCK = Lock()
+
+
+@contextmanager
+def _short_scans(spark: SparkSession) -> Iterator[None]:
+    """Give each task one row group's worth of files, unless the session has its own setting.
+
+    A task sorts what it writes, and rows take ten times the room in memory that they do in files.
+    With Spark's default of 128 MB, every row of a large table would be spilled on its way.
+    """
+    with _WRITING_LOCK:
+        if shortened := spark in _WRITING or spark.conf.get(_SCAN_BYTES, None) is None:
+            spark.conf.set(_SCAN_BYTES, _ROW_GROUP_BYTES)
+            _WRITING.append(spark)
+    try:
+        yield
+    finally:
+        if shortened:
+            with _WRITING_LOCK:
+                _WRITING.remove(spark)
+                if spark not in _WRITING:
+                    spark.conf.unset(_SCAN_BYTES)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -69,7 +98,9 @@ class Layout:
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*levels, *self.sort_by)
-        rows.write.options(**self._options(target.spark)).partitionBy(*levels).parquet(target.uri)
+        writer = rows.write.options(**self._options(target.spark)).partitionBy(*levels)
+        with _short_scans(target.spark):
+            writer.parquet(target.uri)
 
         count = written.get["rows"]
         if not levels:
@@ -91,7 +122,9 @@ class Layout:
         return rows.withColumn(_MONTH, F.year(day) * 100 + F.month(day))
 
     def _options(self, spark: SparkSession) -> dict[str, object]:
-        options = dict(_SMALL_UNITS) if self.sort_by or self.lookup_by else {}
+        options: dict[str, object] = {"parquet.block.size": _ROW_GROUP_BYTES}
+        if self.sort_by or self.lookup_by:
+            options |= _SMALL_PAGES
         if spark.conf.get(_CODEC, None) is None:
             # Payloads take twice the room with Spark's default.
             options["compression"] = "zstd"
