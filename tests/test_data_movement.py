@@ -163,3 +163,13 @@ def test_a_task_sorts_no_more_than_a_row_group_of_files(spark, tmp_path):
     tables = run_each(session, lambda name: draft.write(name, rows, Layout(sort_by=["id"])), "ab")
     assert [len(table.inputFiles()) for table in tables] == [3, 3]
     assert session.conf.getAll == settings
+
+
+def test_telling_the_outcomes_of_a_merge_does_not_shuffle_kept_records(large, raw, tmp_path):
+    warehouse = Warehouse(large)
+    count = records.as_records(ingest.adopt_raw(warehouse, raw)).count()
+    merged = ingest.merge_deliveries(warehouse, revising(large, "id-9", tmp_path))
+
+    told, moved = shuffling(large, lambda: rows_of(ingest.merge_outcomes(merged)))
+    assert [(row[1], row[-1]) for row in told if row[-1] != "kept"] == [("id-9", "updated")]
+    assert len(told) == count and moved < ROWS

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from watchfloor.feeds import FEEDS, Feed
 from watchfloor.functions import utc
 from watchfloor.operators import deliveries as delivery_ops
-from watchfloor.operators import records
+from watchfloor.operators import joins, records
 from watchfloor.parallel import run_each
 from watchfloor.plans.layouts import LAYOUTS
 from watchfloor.plans.warehouse import Warehouse
@@ -130,4 +130,5 @@ def merge_outcomes(release: Release) -> DataFrame:
     """Every record of a merged release, with whether it was inserted, updated or kept."""
     outcomes = release[CHANGES].select(*records.RECORD_KEY, "outcome")
     merged = records.with_payload_digest(records.as_records(release))
-    return merged.join(outcomes, list(records.RECORD_KEY), "left").fillna({"outcome": "kept"})
+    told = joins.sparse_join(merged, outcomes, records.RECORD_KEY, "left")
+    return told.fillna({"outcome": "kept"})
