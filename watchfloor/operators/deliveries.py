@@ -82,19 +82,24 @@ def newest(versions: DataFrame, keys: Sequence[str], order: Column | None = None
     return chosen.select(*keys, "chosen.*").select(*versions.columns)
 
 
-def changes(raw: Mapping[str, DataFrame], loadable: DataFrame) -> DataFrame:
+def changes(
+    raw: Mapping[str, DataFrame], loadable: DataFrame, count: int | None = None
+) -> DataFrame:
     """The records that loadable deliveries insert into or update in the raw tables.
 
     A record's newest delivery counts. It updates a stored row only if it was polled later, so
     applying the same deliveries again finds no changes. A few deliveries are looked up by their
-    ids, and more by a scan of the stored ids.
+    ids, and more by a scan of the stored ids. Knowing their ``count`` spares counting them.
     """
     stored = records.as_records(raw).select(*RECORD_KEY, F.col("extracted_at").alias("stored_at"))
     if (ids := few_ids(loadable, "record_id")) is not None:
         stored = stored.where(F.col("record_id").isin(ids))
     offered = newest(loadable, RECORD_KEY)
-    # While the delivered ids are few enough to broadcast, this spares shuffling the stored ones.
-    stored = stored.join(offered, list(RECORD_KEY), "left_semi")
+    # One filter keeps every feed's other ids out of the shuffle. A semi join would be planned for
+    # each feed apart, and each of those would read the deliveries again.
+    hashed = {joins.KEY_HASH: F.xxhash64(*RECORD_KEY)}
+    stored, delivered = stored.withColumns(hashed), loadable.withColumns(hashed)
+    stored = joins.thin_out(stored, joins.KEY_HASH, delivered, joins.KEY_HASH, count)
     outcome = F.when(F.col("stored_at").isNull(), "inserted").when(
         F.col("extracted_at") > F.col("stored_at"), "updated"
     )

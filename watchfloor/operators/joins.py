@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,24 @@ _BLOCK_WORDS = 8
 _USUAL_LOAD, _GREATEST_LOAD = 16, 64
 # The column that stands for a key of several columns in such a filter.
 KEY_HASH = "bloom_key"
+# The most keys that a filter holds at its usual load.
+USUAL_CAPACITY = FILTER_BLOCKS * _USUAL_LOAD
+# The keys that pass a filter by mistake are broadcast up to this number: 0.002 % of three billion.
+MOST_FALSE_HITS = 2**16
+
+
+@dataclass(frozen=True)
+class Keys:
+    """A stored list of keys without nulls or repeats, and its length."""
+
+    rows: DataFrame
+    count: int
+
+
+def stored_keys(rows: DataFrame) -> Keys:
+    """List some keys once for several joins, so that none has to derive or count them again."""
+    listed, found = scratch.measure(rows.dropna().distinct(), scratch.spool, keys=F.count("*"))
+    return Keys(listed, found["keys"])
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
@@ -154,16 +173,21 @@ def sieve(
     wanted_key: str,
     count: int | None = None,
     most_blocks: int = FILTER_BLOCKS,
+    unless: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be wanted and those whose key isn't, without shuffling any of them.
 
     The Bloom filter behind this is sized for the ``count`` of wanted keys, which are counted unless
     that is given. It lets through at most about 3 % of the other rows. If it would need over
     ``most_blocks`` for that, it isn't built and all rows pass.
+
+    ``unless`` is a condition, never null, for rows that are already known not to be wanted.
     """
     count = wanted.count() if count is None else count
     if count > most_blocks * _GREATEST_LOAD:
-        return rows, rows.limit(0)
+        if unless is None:
+            return rows, rows.limit(0)
+        return rows.where(~unless), rows.where(unless)
     blocks = min(math.ceil(count / _USUAL_LOAD) + 1, most_blocks)
     words = [f"bloom_word_{place}" for place in range(_BLOCK_WORDS)]
 
@@ -180,6 +204,8 @@ def sieve(
     )
     all_set = (F.expr(f"({word} & {bit}) != 0") for word, bit in zip(words, bits(key)))
     passes = reduce(operator.and_, all_set, block(key) == F.col("bloom_block"))
+    if unless is not None:
+        passes &= ~unless
     bloom = F.broadcast(bloom)
     return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
@@ -192,32 +218,57 @@ def thin_out(
 
 
 def _sieve_by(
-    table: DataFrame, wanted: DataFrame, keys: Sequence[str]
+    table: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    count: int | None,
+    false_hits: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``sieve`` for a key of any columns."""
+    """The ``sieve`` for a key of any columns. Given all its ``false_hits``, it is exact."""
     # Equal values of different types have different hashes.
     alike = (F.col(key).try_cast(table.schema[key].dataType) for key in keys)
     hashes = wanted.select(F.xxhash64(*alike).alias(KEY_HASH))
-    hashed = table.withColumn(KEY_HASH, F.xxhash64(*keys))
-    passed, others = sieve(hashed, KEY_HASH, hashes, KEY_HASH)
-    return passed.drop(KEY_HASH), others.drop(KEY_HASH)
-
-
-def candidates(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    hashed, unless = table.withColumn(KEY_HASH, F.xxhash64(*keys)), None
+    if false_hits is not None:
+        # They are looked up by hash and then compared in a struct, where nulls equal each other.
+        by_hash = false_hits.groupBy(F.xxhash64(*keys).alias(KEY_HASH))
+        listed = by_hash.agg(F.collect_set(F.struct(*keys)).alias("false_hits"))
+        hashed = hashed.join(F.broadcast(listed), KEY_HASH, "left")
+        unless = F.array_contains("false_hits", F.struct(*keys)).eqNullSafe(True)
+    passed, others = sieve(hashed, KEY_HASH, hashes, KEY_HASH, count, unless=unless)
+    return passed.drop(KEY_HASH, "false_hits"), others.drop(KEY_HASH, "false_hits")
+
+
+def candidates(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None = None
+) -> DataFrame:
     """The rows that a join with some stored keys has to see: all, if it can broadcast those."""
-    return table if fits_broadcast(wanted.select(*keys)) else _sieve_by(table, wanted, keys)[0]
+    if fits_broadcast(wanted.select(*keys)):
+        return table
+    return _sieve_by(table, wanted, keys, count)[0]
 
 
-def sparse_join(table: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def sparse_join(
+    table: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    count: int | None = None,
+    false_hits: DataFrame | None = None,
+) -> DataFrame:
     """A left, left_semi or left_anti join of stored tables, in which most left rows have no match.
 
-    Those rows aren't shuffled, even if the right side is too large to broadcast.
+    Those rows aren't shuffled, even if the right side is too large to broadcast. Knowing the
+    ``count`` of that side spares counting it. An anti join reads the table once, not twice, if it
+    is given the ``false_hits``: all the ``candidates`` for the same count that have no match.
     """
     keys = list(keys)
     few = few if how == "left" else few.select(*keys)
     if fits_broadcast(few):
         return table.join(few, keys, how)
-    passed, unmatched = _sieve_by(table, few, keys)
+    passed, unmatched = _sieve_by(table, few, keys, count, false_hits)
+    if how == "left_anti" and false_hits is not None:
+        return unmatched
     joined = passed.join(few, keys, how)
     return joined if how == "left_semi" else joined.unionByName(unmatched, allowMissingColumns=True)
 

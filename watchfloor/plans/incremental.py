@@ -30,6 +30,14 @@ from watchfloor.sources.store import Draft, Release
 
 log = logging.getLogger(__name__)
 
+# The staged columns by which a record's earlier version reached the facts of other records.
+_REFERENCES = {
+    ALERTS: (),
+    CASES: ("source_alert_ref",),
+    RUNS: ("case_id",),
+    SYSTEMS: ("system_id", *HOST),
+}
+
 
 @scratch.tidying_up()
 def refresh_analytics(warehouse: Warehouse) -> Release:
@@ -67,9 +75,27 @@ def _changes_since(warehouse: Warehouse, seen: int, latest: int) -> DataFrame |
     return scratch.spool(deliveries.newest(changes, records.RECORD_KEY, F.col("release")))
 
 
-def _having(table: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+def _having(table: DataFrame, column: str, ids: joins.Keys) -> DataFrame:
     """The rows of a stored table that have one of some stored ids in a column."""
-    return joins.sparse_join(table, ids.toDF(column), [column], "left_semi")
+    return joins.sparse_join(table, ids.rows.toDF(column), [column], "left_semi", ids.count)
+
+
+def _spool_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    rows, found = scratch.measure(rows, scratch.spool, rows=F.count("*"))
+    return rows, found["rows"]
+
+
+class _Reach(NamedTuple):
+    """The alerts and cases whose facts have to be redone, and the staged rows that this takes."""
+
+    alert_ids: joins.Keys
+    case_ids: joins.Keys
+    # At least the affected alerts and those that the affected cases cite.
+    alerts: DataFrame
+    cases: DataFrame
+    # The cases that cite an affected alert, and their number.
+    citing: DataFrame
+    citations: int
 
 
 class _RedoneAlerts(NamedTuple):
@@ -103,93 +129,99 @@ class _Refresh:
         self.before = before
         self.draft = draft
         self.rules = rules
-        # The ids of all records with a change, and the staged rows of those that still exist.
-        self.touched: dict[Feed, DataFrame] = {}
+        # The ids of all records with a change, the staged rows of those that still exist, and the
+        # references of the staged rows that they replace.
+        self.touched: dict[Feed, joins.Keys] = {}
         self.changed: dict[Feed, DataFrame] = {}
+        self.replaced: dict[Feed, DataFrame | None] = {}
 
     def apply(self, changes: DataFrame) -> None:
         remaining = changes.where(F.col("outcome") != records.DELETED)
 
         def stage(feed: Feed) -> None:
-            ids = self.touched[feed] = records.as_raw(changes, feed).select(feed.id_column)
+            ids = joins.stored_keys(records.as_raw(changes, feed).select(feed.id_column))
             staged = staging.stage(feed, records.as_raw(remaining, feed))
-            self.changed[feed] = self._replace(STAGING_TABLE[feed], ids, staged)
+            old, new = self._replace(STAGING_TABLE[feed], ids, staged, _REFERENCES[feed])
+            self.touched[feed], self.replaced[feed], self.changed[feed] = ids, old, new
 
         run_each(self.spark, stage, FEEDS)
-        alerts, *_ = run_all(
-            self.spark, self._alerts, self._incidents_and_runs, self._systems, self._links
+        reach, *_ = run_all(self.spark, self._reach, self._systems, self._links)
+        alerts, _ = run_all(
+            self.spark, lambda: self._alerts(reach), lambda: self._incidents_and_runs(reach)
         )
         run_all(self.spark, lambda: self._monthly(alerts), lambda: self._shifts(alerts))
 
-    def _replace(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Give some keys of a table these rows, of which a key may have none."""
+    def _replace(
+        self, name: str, keys: joins.Keys, rows: DataFrame, returning: Sequence[str] = ()
+    ) -> tuple[DataFrame | None, DataFrame]:
+        """Give some keys of a table these rows, of which a key may have none.
+
+        The ``returning`` columns of their old rows and the whole new rows come back spooled.
+        """
         rows = scratch.spool(rows)
-        self.draft.amend(name, removing=keys, adding=rows)
-        return rows
+        return self.draft.amend(name, removing=keys, adding=rows, returning=returning), rows
 
     def _both_versions(self, feed: Feed) -> DataFrame:
-        """A feed's changed records as they were staged before, and as they are now."""
-        old = _having(self.before[STAGING_TABLE[feed]], feed.id_column, self.touched[feed])
-        return old.unionByName(self.changed[feed])
+        """The references of a feed's changed records as they were before, and as they are now."""
+        return self.replaced[feed].unionByName(self.changed[feed].select(*_REFERENCES[feed]))
 
     def _links(self) -> None:
         links = staging.stg_case_alert_links(self.changed[CASES])
-        self._replace("stg_case_alert_links", self.touched[CASES], links)
+        self.draft.amend("stg_case_alert_links", removing=self.touched[CASES], adding=links)
 
     def _systems(self) -> None:
         systems = facts.fact_customer_systems(self.changed[SYSTEMS])
-        self._replace("fact_customer_systems", self.touched[SYSTEMS], systems)
+        self.draft.amend("fact_customer_systems", removing=self.touched[SYSTEMS], adding=systems)
 
-    def _alerts(self) -> _RedoneAlerts:
-        """Redo changed alerts, those that changed cases cite or cited, and those on moved hosts."""
-        key = "source_alert_id"
-        alerts, cases = self.draft["stg_alerts"], self.draft["stg_cases"]
+    def _affected_alerts(self) -> joins.Keys:
+        """Changed alerts, those that changed cases cite or cited, and those on moved hosts."""
         # A system whose two versions have the same host changes nothing for any alert.
         placements = self._both_versions(SYSTEMS).groupBy("system_id", *HOST).count()
-        moved = scratch.spool(placements.where(F.col("count") == 1).select("hostname").distinct())
-        affected = scratch.spool(
-            self.touched[ALERTS]
-            .union(self._both_versions(CASES).select("source_alert_ref"))
-            .union(_having(alerts, "hostname", moved).select(key))
-            .distinct()
-        )
+        moved = joins.stored_keys(placements.where(F.col("count") == 1).select("hostname"))
+        ids = self.touched[ALERTS].rows.union(self._both_versions(CASES))
+        if moved.count:
+            on_moved_hosts = _having(self.draft["stg_alerts"], "hostname", moved)
+            ids = ids.union(on_moved_hosts.select(ALERTS.id_column))
+        return joins.stored_keys(ids)
+
+    def _affected_cases(self, citing: DataFrame) -> joins.Keys:
+        """Changed cases, those that cite changed alerts, and those of changed runs, then or now."""
+        changed_alerts = self.touched[ALERTS].rows.toDF("source_alert_ref")
+        reached = citing.join(changed_alerts, "source_alert_ref", "left_semi")
+        ids = self.touched[CASES].rows.union(reached.select(CASES.id_column))
+        return joins.stored_keys(ids.union(self._both_versions(RUNS)))
+
+    def _reach(self) -> _Reach:
+        """Follow the changes to their facts. One scan fetches the alerts for both fact tables."""
+        key, staged_cases = ALERTS.id_column, self.draft["stg_cases"]
+        alert_ids = self._affected_alerts()
+        citing, citations = _spool_counted(_having(staged_cases, "source_alert_ref", alert_ids))
+        case_ids = self._affected_cases(citing)
+        cases, case_count = _spool_counted(_having(staged_cases, CASES.id_column, case_ids))
+        needed = alert_ids.rows.union(staging.stg_case_alert_links(cases).select(key))
+        most = alert_ids.count + case_count
+        alerts = scratch.spool(joins.thin_out(self.draft["stg_alerts"], key, needed, key, most))
+        return _Reach(alert_ids, case_ids, alerts, cases, citing, citations)
+
+    def _alerts(self, reach: _Reach) -> _RedoneAlerts:
         redone = facts.fact_alerts(
-            _having(alerts, key, affected),
-            _having(cases, "source_alert_ref", affected),
+            reach.alerts.join(reach.alert_ids.rows, ALERTS.id_column, "left_semi"),
+            reach.citing,
             self.draft["stg_systems"],
             self.rules,
+            most_cases=reach.citations,
         )
-        old = _having(self.before["fact_alerts"], key, affected)
-        return _RedoneAlerts(
-            *run_all(
-                self.spark,
-                lambda: scratch.spool(old),
-                lambda: self._replace("fact_alerts", affected, redone),
-            )
-        )
-
-    def _incidents_and_runs(self) -> None:
-        """Redo changed cases and those reached by changed alerts or runs, and then their runs."""
-        key = "source_case_id"
-        cases = self.draft["stg_cases"]
-        affected = scratch.spool(
-            self.touched[CASES]
-            .union(_having(cases, "source_alert_ref", self.touched[ALERTS]).select(key))
-            .union(self._both_versions(RUNS).select("case_id"))
-            .distinct()
-        )
-        runs = _having(self.draft["stg_runs"], "case_id", affected)
-        cases = _having(cases, key, affected)
-        cases, runs = run_each(self.spark, scratch.spool, [cases, runs])
-        links = staging.stg_case_alert_links(cases)
-        cited = scratch.spool(links.select(ALERTS.id_column).distinct())
-        alerts = _having(self.draft["stg_alerts"], ALERTS.id_column, cited)
-        incidents = self._replace(
-            "fact_incidents", affected, facts.fact_incidents(cases, alerts, runs, self.rules)
-        )
-        run_ids = self.touched[RUNS].union(runs.select(RUNS.id_column))
+        return _RedoneAlerts(*self._replace("fact_alerts", reach.alert_ids, redone, redone.columns))
+
+    def _incidents_and_runs(self, reach: _Reach) -> None:
+        """Redo the affected cases, and then their runs."""
+        runs = scratch.spool(_having(self.draft["stg_runs"], "case_id", reach.case_ids))
+        incidents = facts.fact_incidents(reach.cases, reach.alerts, runs, self.rules)
+        _, incidents = self._replace("fact_incidents", reach.case_ids, incidents)
+        run_ids = joins.stored_keys(self.touched[RUNS].rows.union(runs.select(RUNS.id_column)))
         runs = runs.unionByName(self.changed[RUNS].where(F.col("case_id").isNull()))
-        self._replace("fact_automation_runs", run_ids, facts.fact_automation_runs(runs, incidents))
+        redone = facts.fact_automation_runs(runs, incidents)
+        self.draft.amend("fact_automation_runs", removing=run_ids, adding=redone)
 
     def _shifts(self, alerts: _RedoneAlerts) -> None:
         name = "alert_reviews_by_shift"

@@ -28,6 +28,8 @@ QUARANTINE = "quarantine"
 CHANGES = "changes"
 
 _QUARANTINE_LAYOUT = Layout(["delivery_id"], month_of="extracted_at", shuffled=False)
+# Changes are applied feed by feed, and each feed reads only its own folder.
+_CHANGES_LAYOUT = Layout(partition_by=["feed"], shuffled=False)
 
 
 class LoadRejected(ValueError):
@@ -114,11 +116,20 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> Release:
     """
     stored = warehouse.raw.published()
     draft = warehouse.raw.amendment(stored)
-    screened = scratch.spool(delivery_ops.screen(deliveries))
-    loadable = F.col("reason").isNull()
-    changes = draft.write(CHANGES, delivery_ops.changes(stored, screened.where(loadable)))
-
-    upserts = [(feed.name, records.as_raw(changes, feed), LAYOUTS[feed.name]) for feed in FEEDS]
+    screened, loadable = delivery_ops.screen(deliveries), F.col("reason").isNull()
+    screened, found = scratch.measure(screened, scratch.spool, loadable=F.count_if(loadable))
+    changes, counts = scratch.measure(
+        delivery_ops.changes(stored, screened.where(loadable), found["loadable"]),
+        partial(draft.write, CHANGES, layout=_CHANGES_LAYOUT),
+        **{feed.name: F.count_if(F.col("feed") == feed.name) for feed in FEEDS},
+    )
+
+    def upsert_of(feed: Feed) -> tuple:
+        rows = records.as_raw(changes, feed)
+        ids = joins.Keys(rows.select(feed.id_column), counts[feed.name])
+        return feed.name, rows, LAYOUTS[feed.name], ids
+
+    upserts = list(map(upsert_of, FEEDS))
     upserts.append((QUARANTINE, screened.where(~loadable).distinct(), _QUARANTINE_LAYOUT))
     run_each(warehouse.spark, lambda upsert: draft.upsert(*upsert), upserts)
     release = draft.publish()

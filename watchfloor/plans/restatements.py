@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchfloor.feeds import Feed
 from watchfloor.layers import STAGING_TABLE
@@ -34,9 +35,10 @@ def preview(
     feeds = list(KPI_INPUTS)
 
     def find_changes() -> DataFrame:
-        loadable = scratch.spool(delivery_ops.accepted(deliveries, feeds))
+        loadable = delivery_ops.accepted(deliveries, feeds)
+        loadable, found = scratch.measure(loadable, scratch.spool, rows=F.count("*"))
         stored = {feed.name: raw[feed.name] for feed in feeds}
-        return scratch.spool(delivery_ops.changes(stored, loadable))
+        return scratch.spool(delivery_ops.changes(stored, loadable, found["rows"]))
 
     changes, before = run_all(
         spark, find_changes, lambda: Analytics(raw, rules).staged_once(KPI_INPUTS)

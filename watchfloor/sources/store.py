@@ -32,8 +32,9 @@ from pyspark.sql.types import StructType
 
 from watchfloor.operators import joins
 from watchfloor.operators.sizing import fits_broadcast
+from watchfloor.sources import scratch
 from watchfloor.sources.files import Location
-from watchfloor.sources.layout import Layout, may_hold
+from watchfloor.sources.layout import FEW_IDS, Layout, may_hold
 
 # A partition that only ever gains rows is rewritten too, once they lie in this many folders.
 FOLDERS_PER_PARTITION = 8
@@ -59,6 +60,15 @@ class Table:
         return cls(**entry | {"layout": Layout(**entry["layout"])})
 
 
+@dataclass(frozen=True)
+class _Found:
+    """Where a table has some keys, its rows with those, and the others that their filter passes."""
+
+    partitions: set[str]
+    rows: DataFrame | None = None
+    false_hits: DataFrame | None = None
+
+
 def _write_of(folder: str) -> str:
     return "/".join(folder.split("/")[:3])
 
@@ -142,11 +152,20 @@ class Draft(Release):
         self.tables[name] = Table(rows.schema.jsonValue(), layout, *self._write(name, rows, layout))
         return self[name]
 
-    def upsert(self, name: str, rows: DataFrame, layout: Layout, *, all_new: bool = False) -> None:
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout,
+        keys: joins.Keys | None = None,
+        *,
+        all_new: bool = False,
+    ) -> None:
         """Add rows in place of the stored ones with the same non-null key.
 
         An existing table keeps its layout. Unless the keys are known to be ``all_new``, it is
         searched for them. That reads ``rows`` again, so they should come from a stored table.
+        Giving their ``keys`` spares listing and counting those.
         """
         if not layout.key:
             raise ValueError("An upsert needs a layout with a key")
@@ -156,29 +175,46 @@ class Draft(Release):
         key = self.tables[name].layout.key
         if layout.key != key:
             raise ValueError(f"The key of {name} is {key}, not {layout.key}")
-        self.amend(name, removing=None if all_new else rows, adding=rows)
+        self.amend(name, removing=None if all_new else keys or rows, adding=rows)
 
     def amend(
-        self, name: str, *, removing: DataFrame | None = None, adding: DataFrame | None = None
-    ) -> None:
+        self,
+        name: str,
+        *,
+        removing: DataFrame | joins.Keys | None = None,
+        adding: DataFrame | None = None,
+        returning: Sequence[str] = (),
+    ) -> DataFrame | None:
         """Take the rows with some keys out of a table and put others in, with a single write.
 
         ``removing`` needs only the key's columns. It is read repeatedly, so it should be stored.
+        If ``returning`` names any columns, the result has those of the removed rows, spooled.
         """
         table = self.tables[name]
-        if not table.layout.key:
+        key, key_count = table.layout.key, None
+        if not key:
             raise ValueError(f"{name} has no key")
+        if isinstance(removing, DataFrame) and not fits_broadcast(removing.select(*key)):
+            removing = joins.stored_keys(removing.select(*key))
+        if isinstance(removing, joins.Keys):
+            removing, key_count = removing.rows, removing.count
+        if table.folders and removing is not None:
+            found = self._partitions_with_keys_of(table, removing, key_count, returning)
+        else:
+            found = _Found(set(), self._read(table, []))
+
         spread = Counter(map(partition_of, table.folders))
         stale = {partition for partition in spread if spread[partition] >= FOLDERS_PER_PARTITION}
-        if table.folders and removing is not None:
-            stale |= self._partitions_with_keys_of(table, removing)
+        stale |= found.partitions
         kept = [folder for folder in table.folders if partition_of(folder) not in stale]
         rows = self._read(table, []) if adding is None else adding
         filed = None
         if stale:
             others = rewritten = self._read(table, sorted(set(table.folders) - set(kept)))
             if removing is not None:
-                others = joins.sparse_join(others, removing, table.layout.key, "left_anti")
+                others = joins.sparse_join(
+                    others, removing, key, "left_anti", key_count, found.false_hits
+                )
             if fits_broadcast(rewritten):
                 # Shuffling so few rows costs little and merges their small files.
                 rows = rows.unionByName(others)
@@ -188,13 +224,40 @@ class Draft(Release):
         if kept:
             count = None if stale or table.rows is None else table.rows + count
         self.tables[name] = replace(table, folders=kept + folders, rows=count)
+        return found.rows.select(*returning) if returning else None
 
-    def _partitions_with_keys_of(self, table: Table, rows: DataFrame) -> set[str]:
+    def _partitions_with_keys_of(
+        self, table: Table, rows: DataFrame, count: int | None, returning: Sequence[str]
+    ) -> _Found:
+        """Search a table for some keys, and keep whatever else spares reading it again.
+
+        Keys that are too many to broadcast must be distinct and come with their ``count``.
+        """
+        layout, key = table.layout, list(table.layout.key)
         stored = self._read(table, table.folders, F.col("_metadata.file_path").alias("/file"))
-        stored = joins.candidates(stored, rows, table.layout.key)
+        stored = joins.candidates(stored, rows, key, count)
         partition = F.regexp_extract("/file", _PARTITION_OF_FILE, 1)
-        found = table.layout.with_keys_of(stored, rows).select(partition).distinct()
-        return {unquote(each) for (each,) in found.collect()}
+        # A lookup of a few ids skips most rows, so it wouldn't come across every false hit.
+        fewest = FEW_IDS if layout.lookup_by else 0
+        sieved = not fits_broadcast(rows.select(*key)) and fewest < count <= joins.USUAL_CAPACITY
+        if sieved:
+            hits = stored.join(rows.withColumn("/wanted", F.lit(True)), key, "left")
+        else:
+            hits = layout.with_keys_of(stored, rows).withColumn("/wanted", F.lit(True))
+        if not (sieved or returning):
+            named = hits.select(partition).distinct().collect()
+            return _Found({unquote(each) for (each,) in named})
+
+        wanted, columns = F.col("/wanted").isNotNull(), dict.fromkeys([*key, *returning, "/wanted"])
+        hits, seen = scratch.measure(
+            hits.select(*columns, partition.alias("/partition")),
+            scratch.spool,
+            partitions=F.collect_set(F.when(wanted, F.col("/partition"))),
+            false_hits=F.count_if(~wanted),
+        )
+        listed = sieved and seen["false_hits"] <= joins.MOST_FALSE_HITS
+        false_hits = hits.where(~wanted) if listed else None
+        return _Found(set(map(unquote, seen["partitions"])), hits.where(wanted), false_hits)
 
     def drop_months(self, name: str, start: datetime, end: datetime) -> None:
         """Leave out the folders that ``during`` reads for this span. No file is opened."""
