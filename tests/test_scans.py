@@ -13,8 +13,10 @@ from tests.compare import assert_rows, rows_of
 from tests.records import DataSet, delivery, sighting, system
 from tests.test_incremental import assert_equals_rebuild
 from watchfloor.feeds import FEEDS
+from watchfloor.layers import ROLLUPS
 from watchfloor.operators import deliveries, joins
 from watchfloor.plans import ingest
+from watchfloor.plans.analytics import Analytics
 from watchfloor.plans.build import build_analytics
 from watchfloor.plans.incremental import refresh_analytics
 from watchfloor.plans.warehouse import Warehouse
@@ -128,3 +130,22 @@ def test_a_refresh_keeps_alerts_with_null_and_repeated_ids_and_copes_with_empty_
         refresh_analytics(warehouse)["fact_alerts"].select("source_alert_id", "system_id"),
         [("twice", "added"), ("twice", None), (None, None), ("hostless", None)],
     )
+
+
+def test_the_tables_of_a_build_share_their_scans_of_the_alerts(large, awkward_dir):
+    raw = readers.RawFolder(large, awkward_dir)
+    _, scans = scanning(large, lambda: build_analytics(Warehouse(large), raw))
+    assert (scans["stg_alerts"], scans["fact_alerts"]) == (2, 2)
+
+
+@pytest.mark.parametrize("empty", [False, True], ids=["odd rows", "no rows"])
+def test_shared_scans_give_the_tables_that_are_derived_one_by_one(spark, large, write, empty):
+    stored = samples.awkward(seed=3).stored
+    odd = [*stored, *stored[::7], sighting(None, "2024-03-01"), sighting("lost", None, tenant=None)]
+    folder = write(DataSet([] if empty else odd))
+    built = build_analytics(Warehouse(large), readers.RawFolder(large, folder))
+    derived = Analytics.over(spark, folder)
+    for name in ("fact_alerts", "fact_incidents", *ROLLUPS):
+        expected = derived[name]
+        assert built[name].dtypes == expected.dtypes
+        assert_rows(built[name], rows_of(expected))

@@ -129,6 +129,24 @@ def _citations(cases: DataFrame) -> DataFrame:
     )
 
 
+def _reviewing_citations(cases: DataFrame, rules: Rules) -> DataFrame:
+    keys = rules.match_on("source_alert_id")
+    return _citations(cases).select(*keys, "linked_case_id", "opened_at", "assigned_analyst")
+
+
+def sieve_cited(
+    alerts: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES, count: int | None = None
+) -> Sequence[DataFrame]:
+    """The alerts that one of ``count`` stored cases may cite, and the others.
+
+    The result is empty if the cases can be broadcast, since then no alert is shuffled to meet them.
+    """
+    citations = _reviewing_citations(cases, rules)
+    if fits_broadcast(citations):
+        return ()
+    return joins.sieve(alerts, "source_alert_id", citations, "source_alert_id", count)
+
+
 def attach_cases(
     alerts: DataFrame,
     cases: DataFrame,
@@ -136,21 +154,24 @@ def attach_cases(
     most_cases: int | None = None,
     *,
     stored: bool = False,
+    sieved: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """One row per alert and case that cites it, with ``linked_case_id`` null if none does.
 
     Knowing the ``most_cases`` that can cite one alert may spare counting them. If both tables are
     ``stored``, and so cheap to read twice, the alerts that no case cites skip the join's shuffle.
+    A caller that has already ``sieved`` the alerts by the cited ids can give the two parts.
     """
-    keys = rules.match_on("source_alert_id")
-    citations = _citations(cases).select(*keys, "linked_case_id", "opened_at", "assigned_analyst")
+    keys, citations = rules.match_on("source_alert_id"), _reviewing_citations(cases, rules)
 
     def linked(rows: DataFrame) -> DataFrame:
         return joins.expand(rows, citations, keys, unique=True, most_matches=most_cases)
 
-    if not stored or fits_broadcast(citations):
+    if stored and not sieved:
+        sieved = sieve_cited(alerts, cases, rules)
+    if not sieved:
         return linked(alerts)
-    cited, uncited = joins.sieve(alerts, "source_alert_id", citations, "source_alert_id")
+    cited, uncited = sieved
     return linked(cited).unionByName(uncited, allowMissingColumns=True)
 
 
@@ -209,12 +230,13 @@ def fact_alerts(
     most_systems: int | None = None,
     *,
     stored: bool = False,
+    sieved: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """One row per alert, citing case and matching system: two of each give four rows.
 
     Alerts that were staged with fewer columns give only the columns that follow from those.
     """
-    linked = attach_cases(alerts, cases, rules, most_cases, stored=stored)
+    linked = attach_cases(alerts, cases, rules, most_cases, stored=stored, sieved=sieved)
     matched = resolve_systems(linked, systems, rules, most_systems)
     derived = _derive_alert_columns(matched, F.col("linked_case_id").isNotNull(), rules)
     return _arrange(derived, ALERT_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions import utc
 from watchfloor.functions.labels import FALSE_POSITIVE, TRUE_POSITIVE
 from watchfloor.operators import series
-from watchfloor.operators.facts import count_alerts
+from watchfloor.operators.facts import WEIGHT, count_alerts
 
 KPI_KEY = ("metric_month", "tenant_id")
 VOLUME_KEY = (*KPI_KEY, "source_product")
@@ -107,6 +107,12 @@ def alert_monthly(alerts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_alert_counts(alerts: DataFrame) -> DataFrame:
+    """The few weighted alert facts that give the same monthly measures and volumes as all."""
+    alike = alerts.groupBy(*VOLUME_KEY, "resolution", "escalated_to_incident")
+    return alike.agg(count_alerts(alerts).alias(WEIGHT))
+
+
 def active_months(rows: DataFrame, time: str) -> DataFrame:
     """The tenants and months of alerts or cases that a grid has to cover without counting them."""
     return rows.select(utc.month_of(time).alias("metric_month"), "tenant_id").distinct()

@@ -29,6 +29,9 @@ _CASE_REVIEW = (*_CASE_MATCHING, "opened_at", "assigned_analyst")
 ALL = ()
 KPI_INPUTS = {ALERTS: (*_ALERT_MATCHING, *ALERT_KPIS), CASES: ALL, SYSTEMS: ALL}
 
+# The two parts of the staged alerts, where a build has told them apart.
+_CITED, _UNCITED = "cited_alerts", "uncited_alerts"
+
 
 class Analytics:
     """The analytics tables by name. Those that aren't given are derived when asked for.
@@ -109,11 +112,27 @@ class Analytics:
         stored = run_each(staged[0].sparkSession, scratch.spool, staged)
         return self.given(**{STAGING_TABLE[feed]: table for feed, table in zip(missing, stored)})
 
+    def sieved_once(self, case_count: int) -> Analytics:
+        """The same stored analytics with the alerts that cases may cite set aside.
+
+        The incident facts and the alert facts both need those, and would each search all alerts.
+        """
+        # A crowded filter passes too many other alerts for them to be worth storing.
+        if case_count > joins.USUAL_CAPACITY:
+            return self
+        sieved = facts.sieve_cited(self["stg_alerts"], self["stg_cases"], self.rules, case_count)
+        if not sieved:
+            return self
+        cited, uncited = sieved
+        return self.given(**{_CITED: scratch.spool(cited), _UNCITED: uncited})
+
     def with_cited_alerts(self, cases: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
         """Some staged cases, and staged alerts that include all those that they cite.
 
         Few alerts are ever cited, so the others are dropped before they are parsed or shuffled.
         """
+        if _CITED in self._given:
+            return cases, self._given[_CITED]
         if STAGING_TABLE[ALERTS] in self._given:
             alerts = self.staged(ALERTS, *columns)
             if STAGING_TABLE[CASES] in self._given and not fits_broadcast(alerts):
@@ -141,8 +160,10 @@ class Analytics:
             lambda: choose(self.staged(ALERTS, *(_ALERT_MATCHING + columns if columns else ALL))),
         )
         stored = all(STAGING_TABLE[feed] in self._given for feed in (ALERTS, CASES))
+        sieved = [choose(self._given[part]) for part in (_CITED, _UNCITED) if part in self._given]
+        most = most_cases, most_systems
         return facts.fact_alerts(
-            alerts, cases, systems, self.rules, most_cases, most_systems, stored=stored
+            alerts, cases, systems, self.rules, *most, stored=stored, sieved=sieved
         )
 
     def _counted_hosts(self, systems: DataFrame) -> tuple[DataFrame, int]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.feeds import FEEDS
 from watchfloor.layers import ROLLUPS, STAGING_TABLE, TABLES
+from watchfloor.operators import kpis
 from watchfloor.parallel import run_each
 from watchfloor.plans.analytics import Analytics
 from watchfloor.plans.ingest import reload_raw
@@ -29,6 +30,7 @@ _STEPS = {
     "fact": (("fact_incidents", "fact_alerts", "fact_customer_systems"), ("fact_automation_runs",)),
     "rollup": (ROLLUPS,),
 }
+_MONTHLY_ROLLUPS = ("kpi_monthly", "alert_volume_by_source_monthly")
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,16 @@ def draft_analytics(
 
 
 def _write_together(draft: Draft, names: Sequence[str], tables: Analytics) -> None:
+    """Write some tables at once. What two of them need from all the alerts is stored first."""
+    if "fact_alerts" in names:
+        tables = tables.sieved_once(draft.rows_written("stg_cases"))
+    sources = dict.fromkeys(names, tables)
+    if "kpi_monthly" in names:
+        counts = scratch.spool(kpis.monthly_alert_counts(tables["fact_alerts"]))
+        sources |= dict.fromkeys(_MONTHLY_ROLLUPS, tables.given(fact_alerts=counts))
+
     def write(name: str) -> None:
-        draft.write(name, tables[name], LAYOUTS[name])
+        draft.write(name, sources[name][name], LAYOUTS[name])
 
     run_each(draft.root.spark, write, names)
 
