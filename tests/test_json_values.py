@@ -10,7 +10,8 @@ import pytest
 
 from tests.compare import by_key, rows_of
 from tests.records import DataSet, record
-from watchfloor.feeds import CASES
+from watchfloor.feeds import CASES, RUNS
+from watchfloor.functions import json_values
 from watchfloor.operators import records
 from watchfloor.queries.quality import EXTRACTED_PATHS, extract_payload_values
 from watchfloor.sources.readers import RawFolder
@@ -96,3 +97,57 @@ def test_nothing_is_cut_or_refused_for_depth_or_length(spark, write):
     found = extract_payload_values(spark, stored(write, **payloads), {CASES: ["a", key]})
     assert by_key(found.where("path = 'a'"), "record_id", "value_json") == nested
     assert rows_of(found.where("path != 'a'"), "value_text") == [(str(10**40),)] * 3
+
+
+def test_ordinary_objects_are_not_walked_token_by_token(spark, write, monkeypatch):
+    monkeypatch.setattr(json_values, "child", lambda text, _: f"string(raise_error({text}))")
+    payloads = {
+        "repeated": '{"a": 1.50, "b": {"a": 1, "a": "last"}, "a" : 1e3 }',
+        "only inside": '{"c": [{"a": 1}], "d": "{\\"a\\": \\u0031}", "b": {"a": [ ]}}',
+    }
+    assert_matches_brute_force(spark, stored(write, **payloads), {CASES: ["a", "b.a", "d", "x.y"]})
+
+
+def test_known_paths_give_what_the_walk_gives_even_in_malformed_text(spark):
+    whole = '{"a":1, "b":{"a":"x\\"", "\\u0061":[2]},"a":"é","c":null}'
+    # Made up: that text with each character dropped, or with another put in its place or before it.
+    texts = {
+        whole[:place] + put + whole[place + dropped :]
+        for place in range(len(whole) + 1)
+        for put in ("", *'a,:"\\{}[] \n')
+        for dropped in (0, 1)
+    }
+    rows = spark.createDataFrame(list(zip([*texts, None, "", "{}"])), "text string")
+    for path in ("a", "b", "b.a", "b.a.0", "c", "c.a"):
+        known = json_values.value_at_known("text", path)
+        walked = json_values.value_at("text", f"'{path}'")
+        found = rows_of(rows.selectExpr("text", f"{known} AS known", f"{walked} AS walked"))
+        assert [row for row in found if row[1] != row[2]] == []
+
+
+def test_keys_that_mean_something_in_sql_or_patterns_are_taken_literally(spark, write):
+    keys = ["it's", "${a}", "a$", "a|b", "\\E", "a/b", "@a-b:c #", "a\n"]
+    payload = json.dumps({key: place for place, key in enumerate(keys)}).replace("/", "\\/")
+    folder = stored(write, escaped=payload, plain='{"a": 1, "a$": 2, "@a-b:c #": 3}')
+    assert_matches_brute_force(spark, folder, {CASES: keys})
+
+
+def test_null_and_repeated_ids_and_missing_payloads_keep_their_rows(spark, write):
+    # Made up: the last payload has a line break where JSON allows none.
+    payloads = [(None, '{"a":""}'), ("x", '{"a":1}'), ("x", ""), ("broken", '{"a":"\n"}')]
+    cases = [record(CASES.name, name, "a", None, payload) for name, payload in payloads]
+    folder = write(DataSet([*cases, cases[1] | {"payload": None}]))
+    found = extract_payload_values(spark, folder, {CASES: ["a"], RUNS: []})
+    assert rows_of(found, "record_id", "json_type", "value_text") == [
+        ("broken", "string", None),
+        ("x", "absent", None),
+        ("x", "absent", None),
+        ("x", "number", "1"),
+        (None, "string", ""),
+    ]
+
+
+def test_a_path_may_have_any_number_of_steps(spark, write):
+    folder = stored(write, deep='{"a":' * 150 + "1e2" + "}" * 150)
+    paths = [".".join("a" * steps) for steps in (5, 6, 150, 151)]
+    assert_matches_brute_force(spark, folder, {CASES: paths})

Find payload values with one match per step (extract_payload_values)

Symptom: Reading a few values from each payload took 1768 CPU seconds a GB.
Evidence: All of it lay in one stage without a shuffle, where every path split the whole payload into tokens and ran several interpreted patterns on each token, even if the key occurred nowhere.
Fix: Use the paths when the query is planned: text that cannot hold a key is passed over, an ordinary object is matched once per step, and a string without escapes is not parsed. Other text is walked as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1839 -> 419 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 131 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10265 -> 1671 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 241 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1851 -> 401 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 132 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,24 +10,34 @@ building it from columns would take hundreds.
 
 from __future__ import annotations
 
+import re
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BEFORE_MEMBER = r"\A\s*+[\[{,]\s*+"
 _KEY = rf"(?:{_STRING}\s*+:\s*+)?+"
 
 
-def _container(levels: int) -> str:
-    inner = f"|{_container(levels - 1)}" if levels > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
+def _container(levels: int, string: str = _STRING) -> str:
+    inner = f"|{_container(levels - 1, string)}" if levels > 1 else ""
+    return rf'[\[{{](?:[^"\[\]{{}}]++|{string}{inner})*+[\]}}]'
 
 
 # A token is a whole member if that has few levels. A deeper one takes a token for each bracket
 # beyond those. Together they make up a container's text, short of its closing bracket.
-_SHALLOW = _container(4)
+_FEW_LEVELS = 4
+_SHALLOW = _container(_FEW_LEVELS)
 _VALUE = rf'{_STRING}|{_SHALLOW}|[\[{{]|[\]}}](?!\s*+\z)|[^\s,"\[\]{{}}]++'
 _TOKEN = rf"(?:\A\s*+[\[{{]|\G(?!\A))[\s,]*+{_KEY}(?:{_VALUE})"
 _OPENS = "right(token, 1) IN ('[', '{')"
 _DEPTH_AFTER = rf"seen.depth + int({_OPENS}) - int(token RLIKE r'\A\s*+[\]}}]')"
 
+# Java's matcher takes a run of characters in one tight loop only when it is written like this.
+_UNESCAPED = r'(?>[^"\\]*)'
+_STRING_IN_RUNS = rf'"{_UNESCAPED}(?:\\.{_UNESCAPED})*+"'
+_WHOLE_VALUE = rf'{_STRING_IN_RUNS}|{_container(_FEW_LEVELS, _STRING_IN_RUNS)}|[^\s,"\[\]{{}}]++'
+# JSON has only one other way to spell a character of such a key: by its code.
+_ORDINARY_KEY = re.compile(r"[\w @$#:-]+")
+
 _WITH_EXPONENT = r"\A(-?)([0-9]++)\.?([0-9]*+)[eE]([+-]?0*[0-9]{1,7})\z"
 
 
@@ -92,6 +102,37 @@ def value_at(text: str, path: str, read: str = "value") -> str:
     return f"aggregate(split({path}, '[.]'), {text}, {descend}, value -> {read})"
 
 
+def value_at_known(text: str, path: str) -> str:
+    """The same as ``value_at`` at a fraction of its cost, for a path that is given as it is."""
+    # The rest of a long path stays in one piece and is walked, so the plan doesn't grow with it.
+    first, *others = path.split(".", _FEW_LEVELS)
+    value = _known_child(text, first)
+    for step in others:
+        value = f"transform(array({value}), parent -> {_known_child('parent', step)})[0]"
+    return value
+
+
+def _known_child(text: str, step: str) -> str:
+    """Take one step. Text that can't hold its key is passed over, and most other text matched once.
+
+    The pattern fits an object with shallow members and unescaped keys, and its group keeps the last
+    value with this key. Anything else is walked token by token.
+    """
+    walked = value_at(text, f"string(X'{step.encode().hex()}')")
+    if step.isdigit() or not _ORDINARY_KEY.fullmatch(step):
+        return walked
+    member = rf'"\Q{step}\E"\s*+:\s*+({_WHOLE_VALUE})|"{_UNESCAPED}"\s*+:\s*+(?:{_WHOLE_VALUE})'
+    whole = rf"\A\s*+\{{(?:\s*+(?:{member})\s*+(?:,|(?=\}})))*+\}}\s*+\z"
+    return rf"""CASE WHEN contains({text}, '{step}"') OR contains({text}, r'\u') THEN
+        transform(array(get(regexp_extract_all({text}, r'{whole}'), 0)), found ->
+            CASE WHEN found IS NULL THEN {walked} WHEN found != '' THEN found END)[0] END"""
+
+
+def is_plain_string(value: str) -> str:
+    """Whether a value is a string whose content stands between its quotes as it is."""
+    return rf"""{value} RLIKE r'\A"[^"\\\x00-\x1F]*+"\z'"""
+
+
 def type_of(value: str) -> str:
     """A value's JSON type, or ``absent`` if there is no value."""
     return f"""CASE left({value}, 1)

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.feeds import Feed
 from watchfloor.functions import json_values
 from watchfloor.operators import records
 
-_DESCRIBED = f"""transform(array({json_values.type_of("value")}), kind -> named_struct(
-    'json_type', kind,
-    'value_text', CASE
-        WHEN kind = 'number' THEN {json_values.without_exponent("value")}
-        WHEN kind IN ('string', 'boolean') THEN {json_values.as_text("value")} END,
-    'value_json', CASE WHEN kind IN ('object', 'array') THEN value END))"""
+_VALUE_TEXT = f"""CASE
+    WHEN json_type = 'number' THEN {json_values.without_exponent("value")}
+    WHEN json_type = 'string' AND {json_values.is_plain_string("value")} THEN btrim(value, '"')
+    WHEN json_type IN ('string', 'boolean') THEN {json_values.as_text("value")} END"""
+_VALUE_JSON = "CASE WHEN json_type IN ('object', 'array') THEN value END"
+
+
+def _cut_out(path: str) -> Column:
+    value = F.expr(json_values.value_at_known("payload", path))
+    return F.struct(F.lit(path).alias("path"), value.alias("value"))
 
 
 def extract_payload_values(
@@ -30,10 +34,14 @@ def extract_payload_values(
     ``json_type`` is ``absent`` if the path leads nowhere. A string's content, a boolean or a number
     without an exponent is in ``value_text``, and an object or array in ``value_json``.
     """
-    listed = F.lit(None).cast("array<string>")
+    listed = F.lit(None).cast("array<struct<path: string, value: string>>")
     for feed, wanted in paths.items():
-        own = F.lit(list(dict.fromkeys(wanted)))
+        own = F.array(*map(_cut_out, dict.fromkeys(wanted)))
         listed = F.when(F.col("feed") == feed.name, own).otherwise(listed)
-    found = F.inline(F.expr(json_values.value_at("payload", "path", _DESCRIBED)))
     rows = records.as_records({feed.name: raw[feed.name] for feed in paths})
-    return rows.withColumn("path", F.explode(listed)).select(*records.RECORD_KEY, "path", found)
+    return (
+        rows.select(*records.RECORD_KEY, F.inline(listed))
+        .withColumn("json_type", F.expr(json_values.type_of("value")))
+        .withColumns({"value_text": F.expr(_VALUE_TEXT), "value_json": F.expr(_VALUE_JSON)})
+        .drop("value")
+    )
