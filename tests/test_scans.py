@@ -79,6 +79,43 @@ def test_removing_keys_searches_once_and_rewrites_once_and_loses_no_other_row(
     assert_rows(old, rows_of(rows.join(removing, "id", "left_semi"), "row"))
 
 
+@pytest.mark.parametrize("most", [3, 2**40], ids=["filtered", "too many keys for a filter"])
+def test_one_search_serves_an_amendment_and_a_fetch(large, tmp_path, most):
+    def table(*rows):
+        return large.createDataFrame(rows, "id string, part string")
+
+    def ids(*names):
+        return large.createDataFrame(list(zip(names)), "id string")
+
+    rewritten, untouched = "a b+%", "quiet"
+    staying = [("twice", rewritten), ("twice", untouched), (None, rewritten), ("far", rewritten)]
+    added = [("gone", "new")]
+    draft = TableStore(large, str(tmp_path)).replacement()
+    rows = table(*staying, ("gone", rewritten), ("gone", None))
+    draft.write("table", rows, Layout(["id"], partition_by=["part"]))
+    folders = set(draft.tables["table"].folders)
+    change = {"removing": joins.stored_keys(ids("gone")), "adding": table(*added), "most": most}
+
+    fetched, scans = scanning(
+        large, lambda: draft.amend_and_fetch("table", wanted=ids("gone", "twice", None), **change)
+    )
+    assert scans["table"] <= 2
+    assert_rows(draft["table"], staying + added)
+    assert_rows(fetched.where("id IN ('gone', 'twice')"), staying[:2] + added)
+    shared = folders & set(draft.tables["table"].folders)
+    assert list(map(partition_of, shared)) == [f"part={untouched}"]
+
+
+def test_an_empty_table_can_be_amended_and_fetched_from(large, tmp_path):
+    rows = large.range(3)
+    draft = TableStore(large, str(tmp_path)).replacement()
+    draft.write("table", rows.limit(0), Layout(["id"]))
+    keys = joins.stored_keys(rows)
+    fetched = draft.amend_and_fetch("table", removing=keys, adding=rows, wanted=rows, most=3)
+    assert_rows(fetched, rows_of(rows))
+    assert_rows(draft["table"], rows_of(rows))
+
+
 def test_null_keys_are_kept_when_they_are_false_hits(large):
     table = large.range(300).selectExpr("nullif(id % 100, 0) one", "string(id % 2) two", "id")
     few, keys = table.where("id < 30"), ["one", "two"]
@@ -117,7 +154,7 @@ def test_a_merge_and_its_refresh_do_not_look_for_the_same_rows_twice(large, writ
     assert set(map(partition_of, changes.folders)) == {f"feed={feed.name}" for feed in FEEDS}
     assert merging[ingest.CHANGES] <= 6 * len(FEEDS)
     assert refreshing[ingest.CHANGES] == 2 * len(FEEDS) + 1
-    assert (refreshing["stg_alerts"], refreshing["fact_alerts"]) == (4, 2)
+    assert (refreshing["stg_alerts"], refreshing["fact_alerts"]) == (3, 2)
     assert_equals_rebuild(warehouse)
 
 

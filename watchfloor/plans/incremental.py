@@ -32,7 +32,6 @@ log = logging.getLogger(__name__)
 
 # The staged columns by which a record's earlier version reached the facts of other records.
 _REFERENCES = {
-    ALERTS: (),
     CASES: ("source_alert_ref",),
     RUNS: ("case_id",),
     SYSTEMS: ("system_id", *HOST),
@@ -133,16 +132,20 @@ class _Refresh:
         # references of the staged rows that they replace.
         self.touched: dict[Feed, joins.Keys] = {}
         self.changed: dict[Feed, DataFrame] = {}
-        self.replaced: dict[Feed, DataFrame | None] = {}
+        self.replaced: dict[Feed, DataFrame] = {}
 
     def apply(self, changes: DataFrame) -> None:
         remaining = changes.where(F.col("outcome") != records.DELETED)
 
         def stage(feed: Feed) -> None:
             ids = joins.stored_keys(records.as_raw(changes, feed).select(feed.id_column))
-            staged = staging.stage(feed, records.as_raw(remaining, feed))
-            old, new = self._replace(STAGING_TABLE[feed], ids, staged, _REFERENCES[feed])
-            self.touched[feed], self.replaced[feed], self.changed[feed] = ids, old, new
+            staged = scratch.spool(staging.stage(feed, records.as_raw(remaining, feed)))
+            self.touched[feed], self.changed[feed] = ids, staged
+            # The staged alerts are amended once it is known which of them the facts need.
+            if feed != ALERTS:
+                self.replaced[feed] = self.draft.amend(
+                    STAGING_TABLE[feed], removing=ids, adding=staged, returning=_REFERENCES[feed]
+                )
 
         run_each(self.spark, stage, FEEDS)
         reach, *_ = run_all(self.spark, self._reach, self._systems, self._links)
@@ -180,7 +183,7 @@ class _Refresh:
         moved = joins.stored_keys(placements.where(F.col("count") == 1).select("hostname"))
         ids = self.touched[ALERTS].rows.union(self._both_versions(CASES))
         if moved.count:
-            on_moved_hosts = _having(self.draft["stg_alerts"], "hostname", moved)
+            on_moved_hosts = _having(self.before["stg_alerts"], "hostname", moved)
             ids = ids.union(on_moved_hosts.select(ALERTS.id_column))
         return joins.stored_keys(ids)
 
@@ -192,15 +195,22 @@ class _Refresh:
         return joins.stored_keys(ids.union(self._both_versions(RUNS)))
 
     def _reach(self) -> _Reach:
-        """Follow the changes to their facts. One scan fetches the alerts for both fact tables."""
+        """Follow the changes to their facts, and amend the staged alerts on the way.
+
+        One search finds both the alerts to replace and those that the two fact tables need.
+        """
         key, staged_cases = ALERTS.id_column, self.draft["stg_cases"]
         alert_ids = self._affected_alerts()
         citing, citations = _spool_counted(_having(staged_cases, "source_alert_ref", alert_ids))
         case_ids = self._affected_cases(citing)
         cases, case_count = _spool_counted(_having(staged_cases, CASES.id_column, case_ids))
-        needed = alert_ids.rows.union(staging.stg_case_alert_links(cases).select(key))
-        most = alert_ids.count + case_count
-        alerts = scratch.spool(joins.thin_out(self.draft["stg_alerts"], key, needed, key, most))
+        alerts = self.draft.amend_and_fetch(
+            "stg_alerts",
+            removing=self.touched[ALERTS],
+            adding=self.changed[ALERTS],
+            wanted=alert_ids.rows.union(staging.stg_case_alert_links(cases).select(key)),
+            most=alert_ids.count + case_count,
+        )
         return _Reach(alert_ids, case_ids, alerts, cases, citing, citations)
 
     def _alerts(self, reach: _Reach) -> _RedoneAlerts:

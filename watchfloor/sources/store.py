@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import reduce
@@ -78,6 +78,11 @@ def partition_of(folder: str) -> str:
     return "/".join(folder.split("/")[3:])
 
 
+def _scattered_partitions(table: Table) -> set[str]:
+    spread = Counter(map(partition_of, table.folders))
+    return {partition for partition in spread if spread[partition] >= FOLDERS_PER_PARTITION}
+
+
 class Release(Mapping[str, DataFrame]):
     """One consistent version of a store's tables, by name. Number 0 is the empty store."""
 
@@ -203,18 +208,64 @@ class Draft(Release):
         else:
             found = _Found(set(), self._read(table, []))
 
-        spread = Counter(map(partition_of, table.folders))
-        stale = {partition for partition in spread if spread[partition] >= FOLDERS_PER_PARTITION}
-        stale |= found.partitions
+        def remaining(rows: DataFrame) -> DataFrame:
+            if removing is None:
+                return rows
+            return joins.sparse_join(rows, removing, key, "left_anti", key_count, found.false_hits)
+
+        self._rewrite(name, found.partitions | _scattered_partitions(table), remaining, adding)
+        return found.rows.select(*returning) if returning else None
+
+    def amend_and_fetch(
+        self, name: str, *, removing: joins.Keys, adding: DataFrame, wanted: DataFrame, most: int
+    ) -> DataFrame:
+        """Like ``amend`` followed by ``joins.thin_out``, but one search of the table serves both.
+
+        The table's key is one column. ``wanted`` lists at ``most`` so many keys, among which must
+        be all those of ``removing``. It is read twice, like ``adding``, so both should be stored.
+        The result has at least the amended table's rows with a wanted key.
+        """
+        table = self.tables[name]
+        (key,), columns = table.layout.key, StructType.fromJson(table.schema).names
+        stored = self._read(table, table.folders, F.col("_metadata.file_path").alias("/file"))
+        passed = joins.thin_out(stored, key, wanted, key, most)
+        passed = passed.select(
+            *columns, F.regexp_extract("/file", _PARTITION_OF_FILE, 1).alias("/partition")
+        )
+        partition, removed = F.col("/partition"), F.col("/removed").isNotNull()
+        passed, seen = scratch.measure(
+            passed.join(removing.rows.withColumn("/removed", F.lit(True)), key, "left"),
+            scratch.spool,
+            partitions=F.collect_set(partition),
+            changed=F.collect_set(F.when(removed, partition)),
+        )
+        stale = set(map(unquote, seen["changed"])) | _scattered_partitions(table)
+        in_stale = partition.isin([each for each in seen["partitions"] if unquote(each) in stale])
+        staying = passed.where(~removed)
+
+        # The rewrite leaves out all rows that passed, and those that stay come from the spool.
+        def held_back(rows: DataFrame) -> DataFrame:
+            return joins.sieve(rows, key, wanted, key, most)[1]
+
+        put_back = staying.where(in_stale).select(*columns)
+        self._rewrite(name, stale, held_back, adding.unionByName(put_back))
+        return staying.select(*columns).unionByName(adding)
+
+    def _rewrite(
+        self,
+        name: str,
+        stale: set[str],
+        remaining: Callable[[DataFrame], DataFrame],
+        adding: DataFrame | None,
+    ) -> None:
+        """Replace some partitions by their ``remaining`` rows, and add others in the same write."""
+        table = self.tables[name]
         kept = [folder for folder in table.folders if partition_of(folder) not in stale]
         rows = self._read(table, []) if adding is None else adding
         filed = None
         if stale:
-            others = rewritten = self._read(table, sorted(set(table.folders) - set(kept)))
-            if removing is not None:
-                others = joins.sparse_join(
-                    others, removing, key, "left_anti", key_count, found.false_hits
-                )
+            rewritten = self._read(table, sorted(set(table.folders) - set(kept)))
+            others = remaining(rewritten)
             if fits_broadcast(rewritten):
                 # Shuffling so few rows costs little and merges their small files.
                 rows = rows.unionByName(others)
@@ -224,7 +275,6 @@ class Draft(Release):
         if kept:
             count = None if stale or table.rows is None else table.rows + count
         self.tables[name] = replace(table, folders=kept + folders, rows=count)
-        return found.rows.select(*returning) if returning else None
 
     def _partitions_with_keys_of(
         self, table: Table, rows: DataFrame, count: int | None, returning: Sequence[str]
