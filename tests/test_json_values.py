@@ -125,6 +125,35 @@ def test_known_paths_give_what_the_walk_gives_even_in_malformed_text(spark):
         assert [row for row in found if row[1] != row[2]] == []
 
 
+def test_the_paths_of_a_feed_share_one_match_of_its_payload(spark, write, monkeypatch):
+    monkeypatch.setattr(json_values, "_known_child", lambda text, _: f"string(raise_error({text}))")
+    keys = list("abcdefghijkl")
+    payloads = {
+        "all": json.dumps({key: [key] for key in keys}),
+        "some": ' {"l": "$1\\u001f", "a": 1, "z": {"b": 2}, "a" : "" }',
+        "none": "{}",
+    }
+    assert_matches_brute_force(spark, stored(write, **payloads), {CASES: keys})
+
+
+def test_paths_read_together_give_what_each_gives_alone_even_in_malformed_text(spark):
+    whole = '{"a":1, "b":{"a":"x\\"", "\\u0061":[2]},"a":"é","c":null}'
+    # Made up: that text damaged in every place, and texts that look like the result of a match.
+    texts = {
+        whole[:place] + put + whole[place + dropped :]
+        for place in range(len(whole) + 1)
+        for put in ("", *'a,:"\\{}[] \n\x1f')
+        for dropped in (0, 1)
+    }
+    texts |= {"\x1f1\x1f2\x1f3", "0\x1f1\x1f2\x1f3", '[{"a":1}]', "{}", "", None}
+    paths = ["a", "b", "b.a", "b.a.0", "b.", "c", "c.a", "0.a"]
+    together = json_values.values_at_known("text", paths)
+    alone = ", ".join(json_values.value_at_known("text", path) for path in paths)
+    rows = spark.createDataFrame(list(zip(texts)), "text string")
+    found = rows.selectExpr("text", f"{together} AS together", f"array({alone}) AS alone").collect()
+    assert [row for row in found if row.together != row.alone] == []
+
+
 def test_keys_that_mean_something_in_sql_or_patterns_are_taken_literally(spark, write):
     keys = ["it's", "${a}", "a$", "a|b", "\\E", "a/b", "@a-b:c #", "a\n"]
     payload = json.dumps({key: place for place, key in enumerate(keys)}).replace("/", "\\/")

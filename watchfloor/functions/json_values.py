Match a payload once for all its paths (extract_payload_values)

Symptom: Reading two to four values from each payload took 336 and 405 CPU seconds a GB in two runs.
Evidence: All of it lay in one stage without a shuffle, where each path searched the payload for its key and then matched the whole object again.
Fix: One match takes the first step of all of a feed's paths, and later steps see only the value that it found. Text that the match doesn't fit is read path by path, as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1839 -> 419 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 131 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10265 -> 1671 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 241 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1851 -> 401 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 132 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,6 +11,7 @@ building it from columns would take hundreds.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BEFORE_MEMBER = r"\A\s*+[\[{,]\s*+"
@@ -37,6 +38,8 @@ _STRING_IN_RUNS = rf'"{_UNESCAPED}(?:\\.{_UNESCAPED})*+"'
 _WHOLE_VALUE = rf'{_STRING_IN_RUNS}|{_container(_FEW_LEVELS, _STRING_IN_RUNS)}|[^\s,"\[\]{{}}]++'
 # JSON has only one other way to spell a character of such a key: by its code.
 _ORDINARY_KEY = re.compile(r"[\w @$#:-]+")
+# A control character, which well-formed JSON has only as an escape.
+_SEPARATOR = r"\u001F"
 
 _WITH_EXPONENT = r"\A(-?)([0-9]++)\.?([0-9]*+)[eE]([+-]?0*[0-9]{1,7})\z"
 
@@ -112,19 +115,58 @@ def value_at_known(text: str, path: str) -> str:
     return value
 
 
+def values_at_known(text: str, paths: Sequence[str]) -> str:
+    """An array with the ``value_at_known`` of each path. Their first steps share a single match.
+
+    The match turns an object into its wanted values, each after a separator. Text that it doesn't
+    fit, or that has separators of its own in their way, is read path by path.
+    """
+    one_by_one = f"array({', '.join(value_at_known(text, path) for path in paths)})"
+    first_steps = [path.partition(".")[0] for path in paths]
+    keys = list(dict.fromkeys(filter(_is_ordinary, first_steps)))
+    if sum(step in keys for step in first_steps) < 2:
+        return one_by_one
+    parts = {key: f"parts[{place}]" for place, key in enumerate(keys, 1)}
+
+    def from_parts(path: str) -> str:
+        first, dot, others = path.partition(".")
+        if first not in parts:
+            return value_at_known(text, path)
+        value = f"if({parts[first]} = '', NULL, {parts[first]})"
+        return value_at_known(value, others) if dot else value
+
+    groups = "".join(f"{_SEPARATOR}${place}" for place in range(1, len(keys) + 1))
+    cut = f"split(regexp_replace({text}, r'{_object_with(keys)}', '{groups}'), '{_SEPARATOR}')"
+    return f"""transform(array({cut}), parts -> if(
+        size(parts) = {len(keys) + 1} AND parts[0] = '' AND NOT startswith({text}, '{_SEPARATOR}'),
+        array({", ".join(map(from_parts, paths))}),
+        {one_by_one}))[0]"""
+
+
+def _is_ordinary(step: str) -> bool:
+    return not step.isdigit() and _ORDINARY_KEY.fullmatch(step) is not None
+
+
+def _object_with(keys: Sequence[str]) -> str:
+    """A pattern for an object with shallow members and unescaped keys.
+
+    It has a group for each of some ordinary keys, which keeps the last value with that key.
+    """
+    wanted = "|".join(rf'"\Q{key}\E"\s*+:\s*+({_WHOLE_VALUE})' for key in keys)
+    member = rf'{wanted}|"{_UNESCAPED}"\s*+:\s*+(?:{_WHOLE_VALUE})'
+    return rf"\A\s*+\{{(?:\s*+(?:{member})\s*+(?:,|(?=\}})))*+\}}\s*+\z"
+
+
 def _known_child(text: str, step: str) -> str:
     """Take one step. Text that can't hold its key is passed over, and most other text matched once.
 
-    The pattern fits an object with shallow members and unescaped keys, and its group keeps the last
-    value with this key. Anything else is walked token by token.
+    What the pattern doesn't fit is walked token by token.
     """
     walked = value_at(text, f"string(X'{step.encode().hex()}')")
-    if step.isdigit() or not _ORDINARY_KEY.fullmatch(step):
+    if not _is_ordinary(step):
         return walked
-    member = rf'"\Q{step}\E"\s*+:\s*+({_WHOLE_VALUE})|"{_UNESCAPED}"\s*+:\s*+(?:{_WHOLE_VALUE})'
-    whole = rf"\A\s*+\{{(?:\s*+(?:{member})\s*+(?:,|(?=\}})))*+\}}\s*+\z"
     return rf"""CASE WHEN contains({text}, '{step}"') OR contains({text}, r'\u') THEN
-        transform(array(get(regexp_extract_all({text}, r'{whole}'), 0)), found ->
+        transform(array(get(regexp_extract_all({text}, r'{_object_with([step])}'), 0)), found ->
             CASE WHEN found IS NULL THEN {walked} WHEN found != '' THEN found END)[0] END"""
 
 

@@ -16,11 +16,12 @@ _VALUE_TEXT = f"""CASE
     WHEN json_type = 'string' AND {json_values.is_plain_string("value")} THEN btrim(value, '"')
     WHEN json_type IN ('string', 'boolean') THEN {json_values.as_text("value")} END"""
 _VALUE_JSON = "CASE WHEN json_type IN ('object', 'array') THEN value END"
+_LISTED = "array<struct<path: string, value: string>>"
 
 
-def _cut_out(path: str) -> Column:
-    value = F.expr(json_values.value_at_known("payload", path))
-    return F.struct(F.lit(path).alias("path"), value.alias("value"))
+def _cut_out(paths: Sequence[str]) -> Column:
+    values = F.expr(json_values.values_at_known("payload", paths))
+    return F.arrays_zip(F.array(*map(F.lit, paths)), values).cast(_LISTED)
 
 
 def extract_payload_values(
@@ -34,9 +35,9 @@ def extract_payload_values(
     ``json_type`` is ``absent`` if the path leads nowhere. A string's content, a boolean or a number
     without an exponent is in ``value_text``, and an object or array in ``value_json``.
     """
-    listed = F.lit(None).cast("array<struct<path: string, value: string>>")
+    listed = F.lit(None).cast(_LISTED)
     for feed, wanted in paths.items():
-        own = F.array(*map(_cut_out, dict.fromkeys(wanted)))
+        own = _cut_out(list(dict.fromkeys(wanted)))
         listed = F.when(F.col("feed") == feed.name, own).otherwise(listed)
     rows = records.as_records({feed.name: raw[feed.name] for feed in paths})
     return (
